@@ -19,6 +19,7 @@ from pageloom.operators.students import flatten_students
 from pageloom.plans.inputs import (
     read_current_pages,
     read_flat_table,
+    read_owners,
     read_silver,
     read_tagged_pages,
 )
@@ -140,6 +141,11 @@ def silver_students(spark: SparkSession, data_dir: str) -> DataFrame:
     return students.withColumn("Workbooks", join_items("Workbooks"))
 
 
+def student_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map each student to the workbooks they list; one without any keeps a row with null."""
+    return read_owners(spark, data_dir)
+
+
 def union_workbooks(spark: SparkSession, data_dir: str, table_name: str = "Roles") -> DataFrame:
     """Stack all workbooks' copies of one table, with every column that any of them has."""
     pages = read_silver(spark, data_dir).where(F.col("table_name") == table_name)

@@ -1,22 +1,19 @@
 """The DuckDB SQL that states, apart from the Spark code, what each job returns.
 
 Each ``.sql`` file in this package is one SELECT, named for what it computes. It may read the input
-tables and, by their names, other such files. The tests hold every job to its statement.
+tables and, by their names, other such files. A line ``-- Reads: <name> as <other>`` makes all that
+it reads use ``name`` in place of ``other``. The tests hold every job to its statement.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from functools import cache
 from pathlib import Path
 
-_SOURCE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
-
-
-@cache
-def _selects() -> dict[str, str]:
-    paths = Path(__file__).parent.rglob("*.sql")
-    return {path.stem: path.read_text(encoding="utf-8").strip() for path in paths}
+_SOURCE = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
+_STAND_IN = re.compile(r"^-- Reads: (\w+) as (\w+)$", re.MULTILINE)
 
 
 def has_statement(name: str) -> bool:
@@ -24,16 +21,23 @@ def has_statement(name: str) -> bool:
     return name in _selects()
 
 
-def steps(name: str) -> dict[str, str]:
-    """The SELECT of ``name``, after those of all that it reads, in an order that can be run."""
-    ordered = {}
-    for source in _SOURCE_NAME.findall(_selects()[name]):
-        if has_statement(source) and source not in ordered:
-            ordered |= steps(source)
-    return ordered | {name: _selects()[name]}
-
-
 def statement(name: str) -> str:
     """One self-contained query for ``name`` over views of the input tables."""
-    parts = ",\n".join(f"{step} AS MATERIALIZED (\n{sql}\n)" for step, sql in steps(name).items())
+    stand_ins = {old: f"SELECT * FROM {new}" for new, old in _STAND_IN.findall(_selects()[name])}
+    steps = _steps(name, _selects() | stand_ins)
+    parts = ",\n".join(f"{step} AS MATERIALIZED (\n{sql}\n)" for step, sql in steps.items())
     return f"WITH {parts}\nSELECT * FROM {name}"
+
+
+@cache
+def _selects() -> dict[str, str]:
+    paths = Path(__file__).parent.rglob("*.sql")
+    return {path.stem: path.read_text(encoding="utf-8").strip() for path in paths}
+
+
+def _steps(name: str, selects: Mapping[str, str]) -> dict[str, str]:
+    ordered = {}
+    for source in _SOURCE.findall(selects[name]):
+        if source in selects and source not in ordered:
+            ordered |= _steps(source, selects)
+    return ordered | {name: selects[name]}

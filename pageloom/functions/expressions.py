@@ -24,8 +24,20 @@ def literal_map(pairs: Mapping) -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Apply ``body`` to ``value``, computing ``value`` once however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
+    """Apply ``body`` to ``value``, computing ``value`` once however often ``body`` uses it.
+
+    A fold over nothing binds the value without the deep copy that ``transform`` would make.
+    """
+    return F.aggregate(F.array(), value, lambda bound, _: bound, body)
+
+
+def unfused(column: str) -> str:
+    """SQL that passes a column through and keeps its projection out of whole-stage codegen.
+
+    Fused with its stage, a projection of dozens of map lookups becomes one method that is too long
+    for the JVM to compile. Any lambda makes Spark generate it on its own, in small methods.
+    """
+    return f"aggregate(array(), {quote(column)}, (kept, _) -> kept) AS {quote(column)}"
 
 
 def last_per_name(entries: Column) -> Column:

@@ -20,21 +20,7 @@ from pageloom.functions.json_text import parse_object
 from pageloom.functions.names import clean_property_name
 from pageloom.functions.text import join_items
 
-# ``files`` is declared as a string, which makes the parser hand the list over as compact JSON.
-PROPERTY_TYPE = """struct<
-    type: string,
-    title: array<struct<type: string, plain_text: string>>,
-    rich_text: array<struct<type: string, plain_text: string>>,
-    relation: array<struct<id: string>>,
-    has_more: boolean,
-    select: struct<name: string>,
-    url: string,
-    checkbox: boolean,
-    date: struct<start: string>,
-    number: double,
-    people: array<struct<name: string>>,
-    files: string
->"""
+_FRAGMENTS_TYPE = "array<struct<type: string, plain_text: string>>"
 FILES_TYPE = """array<struct<
     name: string, type: string, file: struct<url: string>, external: struct<url: string>
 >>"""
@@ -59,36 +45,47 @@ def _unless_empty(items: Column) -> Column:
 
 @dataclass(frozen=True)
 class Kind:
-    """A supported property kind: the slot it fills and how its payload gives the value."""
+    """A supported property kind: its payload's type, the slot it fills and how to get the value."""
 
+    payload_type: str
     slot: str
     decode: Callable[[Column], Column] = lambda payload: payload
 
 
 KINDS = {
-    "relation": Kind("items", lambda links: _unless_empty(links["id"])),
-    "title": Kind("text", first_text),
-    "rich_text": Kind("text", first_text),
-    "select": Kind("text", lambda option: option["name"]),
-    "date": Kind("text", lambda period: period["start"]),
-    "url": Kind("text"),
-    "files": Kind("text"),
-    "number": Kind("number"),
-    "checkbox": Kind("flag"),
-    "people": Kind("items", lambda people: _unless_empty(people["name"])),
+    "relation": Kind("array<struct<id: string>>", "items", lambda ids: _unless_empty(ids["id"])),
+    "title": Kind(_FRAGMENTS_TYPE, "text", first_text),
+    "rich_text": Kind(_FRAGMENTS_TYPE, "text", first_text),
+    "select": Kind("struct<name: string>", "text", lambda option: option["name"]),
+    "date": Kind("struct<start: string>", "text", lambda period: period["start"]),
+    "url": Kind("string", "text"),
+    # Declaring a list as a string makes the parser hand it over as compact JSON.
+    "files": Kind("string", "text"),
+    "number": Kind("double", "number"),
+    "checkbox": Kind("boolean", "flag"),
+    "people": Kind("array<struct<name: string>>", "items", lambda who: _unless_empty(who["name"])),
 }
 
 
 @cache
-def parse_properties(column: str = "properties") -> Column:
-    """A column of JSON text as a map from property name to property; null if unreadable."""
-    return parse_object(column, f"map<string, {PROPERTY_TYPE}>")
+def parse_properties(*kinds: str) -> Column:
+    """The JSON in ``properties`` as a map from property name to property; null if unreadable.
+
+    Every property has its ``type``, but only the payloads of the given ``kinds`` are read.
+    """
+    payloads = "".join(f", {kind}: {KINDS[kind].payload_type}" for kind in kinds)
+    prop = f"struct<type: string, has_more: boolean{payloads}>"
+    return parse_object("properties", f"map<string, {prop}>")
+
+
+def _supported_entries(properties: Column) -> Column:
+    return F.filter(F.map_entries(properties), lambda entry: entry["value"]["type"].isin(*KINDS))
 
 
 def supported_properties(properties: Column) -> Column:
     """The supported properties in order, each with its column ``name`` and own ``spelling``."""
     return F.transform(
-        F.filter(F.map_entries(properties), lambda entry: entry["value"]["type"].isin(*KINDS)),
+        _supported_entries(properties),
         lambda entry: F.struct(
             clean_property_name(entry["key"]).alias("name"),
             entry["key"].alias("spelling"),
@@ -105,27 +102,21 @@ def column_properties(properties: Column) -> Column:
 def decode_property(prop: Column) -> Column:
     """The cell of one supported property."""
     kind = prop["type"]
-    slots = [
-        F.coalesce(
-            *(
-                F.when(kind == name, rule.decode(prop[name]))
-                for name, rule in KINDS.items()
-                if rule.slot == slot
-            )
-        ).alias(slot)
-        for slot in SLOT_TYPES
-    ]
-    return F.struct(kind.alias("kind"), *slots)
+    slots = dict.fromkeys(SLOT_TYPES, F)
+    for name, rule in KINDS.items():
+        slots[rule.slot] = slots[rule.slot].when(kind == name, rule.decode(prop[name]))
+    return F.struct(kind.alias("kind"), *(value.alias(slot) for slot, value in slots.items()))
 
 
 def decode_cells(properties: Column) -> Column:
-    """A page's map from column name to cell."""
-    return F.map_from_entries(
-        F.transform(
-            column_properties(properties),
-            lambda entry: F.struct(entry["name"], decode_property(entry["property"])),
-        )
+    """A page's map from column name to cell; where two properties give one name, the later wins."""
+    cells = F.transform(
+        _supported_entries(properties),
+        lambda entry: F.struct(
+            clean_property_name(entry["key"]).alias("name"), decode_property(entry["value"])
+        ),
     )
+    return F.map_from_entries(last_per_name(cells))
 
 
 def page_label(properties: Column) -> Column:

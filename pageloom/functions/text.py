@@ -20,6 +20,11 @@ def trim(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def has_content(text: Column | str) -> Column:
+    """Whether text holds anything but white space; null for null."""
+    return F.rlike(text, F.lit(f"[^{WHITE_SPACE}]"))
+
+
 def ascii_lower(text: Column | str) -> Column:
     """Lower the case of A to Z only, as warehouses do when they compare column names."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -51,11 +51,6 @@ class Field:
         if self.join and (self.kind != "relation" or self.target is None):
             raise ValueError(f"column {self.name!r} has a join but is no relation with a target")
 
-    @property
-    def slot(self) -> str:
-        """The cell slot that holds this column's value, which fixes its type."""
-        return KINDS[self.kind].slot
-
 
 @dataclass(frozen=True)
 class Table:

@@ -30,7 +30,7 @@ CATALOG_COLUMNS = ["workbook_id", "table_id", "table_name"]
 
 def mark_unassigned(workbooks: DataFrame, mark: str = UNASSIGNED_MARK) -> DataFrame:
     """Each workbook once, ``unassigned`` if the first fragment of its Title contains ``mark``."""
-    marked = leading_title_fragment(parse_properties(), "Title").contains(mark)
+    marked = leading_title_fragment(parse_properties("title"), "Title").contains(mark)
     unassigned = F.coalesce(marked, F.lit(False)).alias("unassigned")
     return workbooks.select("workbook_id", unassigned).distinct()
 
@@ -198,7 +198,7 @@ def first_tables(edges: DataFrame, title: str) -> DataFrame:
 
 def first_pages_named(pages: DataFrame, name: str) -> DataFrame:
     """Per ``table_id``, the first landed page whose Name opens with the trimmed text ``name``."""
-    named = pages.where(trim(leading_title_fragment(parse_properties(), "Name")) == name)
+    named = pages.where(trim(leading_title_fragment(parse_properties("title"), "Name")) == name)
     return named.groupBy("table_id").agg(F.expr("min_by(page_id, struct(page_no, pos)) AS page_id"))
 
 

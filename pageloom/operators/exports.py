@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from pageloom.functions.expressions import quote, text_literal
+from pageloom.functions.expressions import quote, text_literal, unfused
+from pageloom.functions.json_text import is_json_object
 from pageloom.functions.names import unique_names
 from pageloom.functions.records import (
     COLUMN_TYPES,
@@ -21,26 +22,31 @@ from pageloom.functions.records import (
     parse_record,
     value_type,
 )
-from pageloom.functions.text import trim
+from pageloom.functions.text import has_content
 
 # The widest that a warehouse table may grow.
 MAX_COLUMNS = 10_000
 
 # Working columns of this library, whose names a record cannot be allowed to take.
-_RESERVED_NAMES = ("_page_id", "_version", "_latest", "_first", "_change", "_key_hash")
+_RESERVED_NAMES = ("_page_id", "_version", "_latest", "_first", "_change", "_key_hash", "_unusable")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Drop blank lines and add ``fields``, a record's values by name; null for a bad line."""
-    fields = fold_names(parse_record("line_text"))
+    """Add ``fields``, a record's values by name; null for a blank or bad line."""
     # A generator keeps later filters from being pushed down with their own copy of the parse.
-    return lines.where(trim("line_text") != "").withColumn("fields", F.explode(F.array(fields)))
+    return lines.withColumn("fields", F.explode(F.array(fold_names(parse_record("line_text")))))
 
 
-def field_profile(parsed: DataFrame, *group: str) -> DataFrame:
+def bad_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are neither blank nor records."""
+    return lines.where(has_content("line_text") & ~is_json_object("line_text"))
+
+
+def field_profile(lines: DataFrame, *group: str) -> DataFrame:
     """Per ``group`` and field name: its type, ``mixed`` or ``none``, and how often it is filled."""
     by_type = (
-        parsed.select(*group, F.explode("fields").alias("field_name", "value"))
+        parse_lines(lines)
+        .select(*group, F.explode("fields").alias("field_name", "value"))
         .groupBy(*group, "field_name", value_type(F.col("value")).alias("type"))
         .agg(F.count("*").alias("records"))
     )
@@ -54,20 +60,22 @@ def field_profile(parsed: DataFrame, *group: str) -> DataFrame:
     )
 
 
-def batch_profile(parsed: DataFrame) -> DataFrame:
+def batch_profile(lines: DataFrame) -> DataFrame:
     """Per ``load_id``: its ``records``, its ``bad_lines`` and the names and types in ``fields``.
 
     The list of fields stops one past ``MAX_COLUMNS``, which is enough to refuse the batch.
     """
     counted = (
-        parsed.select(
+        parse_lines(lines)
+        .select(
             "load_id",
-            F.expr("fields IS NULL AS is_bad"),
+            F.col("fields").isNotNull().alias("is_record"),
+            (F.col("fields").isNull() & has_content("line_text")).alias("is_bad"),
             F.posexplode_outer("fields").alias("place", "name", "value"),
         )
         .groupBy("load_id", "name", value_type(F.col("value")).alias("type"))
         .agg(
-            F.expr("count_if(coalesce(place, 0) = 0 AND NOT is_bad) AS records"),
+            F.expr("count_if(coalesce(place, 0) = 0 AND is_record) AS records"),
             F.expr("count_if(is_bad) AS bad_lines"),
         )
     )
@@ -108,31 +116,31 @@ def add_columns(schema: StructType, types: Mapping[str, str]) -> StructType:
     return StructType([*schema, *added])
 
 
-def is_mistyped(schema: StructType) -> Column:
-    """Whether a parsed record has a value of another type than the column of its name."""
+def to_rows(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The records as rows of ``schema``, each with its line's ``load_id``."""
+    return parse_lines(lines).where("fields IS NOT NULL").selectExpr(*map(_value_sql, schema))
+
+
+def judge_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Every line that is not blank as a row of ``schema``, followed by ``_unusable``.
+
+    That is null for a record that fits. Otherwise it holds the line and its ``reason``:
+    ``bad_line``, or ``mistyped`` if a value has another type than the column of its name.
+    """
     pairs = ", ".join(f"{text_literal(name)}, '{t}'" for name, t in record_types(schema).items())
     expected = F.expr(f"map({pairs})")
-    clashes = F.exists(
+    mistyped = F.exists(
         F.map_entries("fields"), lambda field: value_type(field["value"]) != expected[field["key"]]
     )
-    return F.coalesce(clashes, F.lit(False))
-
-
-def to_rows(parsed: DataFrame, schema: StructType) -> DataFrame:
-    """The records as rows of ``schema``, each with its line's ``load_id``."""
-
-    def value(column: StructField) -> str:
-        name = record_name(column)
-        source = "load_id" if name == "load_id" else f"fields[{text_literal(name)}]"
-        return f"CAST({source} AS {column.dataType.simpleString()}) AS {quote(column.name)}"
-
-    return parsed.where("fields IS NOT NULL").selectExpr(*map(value, schema))
+    reason = F.when(F.col("fields").isNull(), "bad_line").when(mistyped, "mistyped")
+    unusable = F.when(reason.isNotNull(), F.struct(*lines.columns, reason.alias("reason")))
+    judged = parse_lines(lines.where(has_content("line_text"))).withColumn("_unusable", unusable)
+    return judged.selectExpr(*map(_value_sql, schema), "_unusable")
 
 
 def infer_rows(lines: DataFrame) -> DataFrame:
     """The records of all lines as one typed table. A name with several types, or none, is text."""
-    parsed = parse_lines(lines)
-    fields = field_profile(parsed).where("field_name != 'load_id'").orderBy("field_name")
+    fields = field_profile(lines).where("field_name != 'load_id'").orderBy("field_name")
     found = fields.take(MAX_COLUMNS)
     if len(found) == MAX_COLUMNS:
         raise ValueError(f"the lines would make a table of more than {MAX_COLUMNS} columns")
@@ -140,4 +148,12 @@ def infer_rows(lines: DataFrame) -> DataFrame:
         row.field_name: row.field_type if row.field_type in COLUMN_TYPES else "text"
         for row in found
     }
-    return to_rows(parsed, add_columns(lines.select("load_id").schema, types))
+    return to_rows(lines, add_columns(lines.select("load_id").schema, types))
+
+
+def _value_sql(column: StructField) -> str:
+    name = record_name(column)
+    if name == "load_id":
+        return unfused(name)
+    data_type = column.dataType.simpleString()
+    return f"try_cast(fields[{text_literal(name)}] AS {data_type}) AS {quote(column.name)}"

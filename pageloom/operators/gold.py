@@ -76,7 +76,8 @@ def build_gold(
     """The sparse gold table: the rows of all stacked tables, each once per owner of its workbook.
 
     ``carry`` names further silver columns to bring along as ``<token>_<name>``. With ``only``, just
-    the pages that meet this condition get rows; the others can still be looked up.
+    the pages that meet this condition get rows; the others can still be looked up. Each entity is
+    joined to ``owners`` before it fans out, so they are best stored.
     """
     stacked = [table for table in template.values() if table.stacked]
     plain = [table for table in stacked if not table.relations]

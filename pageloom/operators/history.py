@@ -26,7 +26,7 @@ def version_history(table_pages: DataFrame) -> DataFrame:
             F.expr("min(fetch_id) AS first_fetch_id"),
         )
         .selectExpr(*PAGE_KEY, "last_edited_time AS valid_from", "first_fetch_id", "last_read.*")
-        .withColumn("label", page_label(parse_properties()))
+        .withColumn("label", page_label(parse_properties("title")))
     )
     ordered = with_running(
         versions,

@@ -27,8 +27,7 @@ class TwoWayLink:
 
 def link_edges(pages: DataFrame) -> DataFrame:
     """One row per raw page, relation column and list item, with ``pos`` and ``target_id``."""
-    relations = explode_properties(pages).where("property.type = 'relation'")
-    return relations.selectExpr(
+    return explode_properties(pages, "relation").selectExpr(
         "table_name",
         "page_id",
         "column_name",
@@ -39,10 +38,7 @@ def link_edges(pages: DataFrame) -> DataFrame:
 
 def classify_links(pages: DataFrame) -> DataFrame:
     """``link_edges`` with ``target_table`` and a ``link_state``: local, foreign or dangling."""
-    # An id has one current row per table that it is in, so the set holds a workbook or two.
-    targets = pages.groupBy(F.col("page_id").alias("target_id")).agg(
-        F.min("table_name").alias("target_table"), F.collect_set("workbook_id").alias("homes")
-    )
+    targets = _homes(pages).withColumnRenamed("page_id", "target_id")
     return skew_join(link_edges(pages), targets, "target_id", "left").selectExpr(
         "table_name",
         "page_id",
@@ -100,7 +96,7 @@ def _link_sides(pages: DataFrame, links: Sequence[TwoWayLink]) -> DataFrame:
     )
     return (
         pages.where(F.col("table_name").isin([table for _, _, table, _ in sides]))
-        .withColumn("columns", column_properties(parse_properties()))
+        .withColumn("columns", column_properties(parse_properties("relation")))
         .selectExpr("page_id", "table_name", f"inline(array({described}))")
         .where("side_table = table_name")
         .selectExpr(
@@ -115,20 +111,31 @@ def _link_sides(pages: DataFrame, links: Sequence[TwoWayLink]) -> DataFrame:
 
 def page_groups(pages: DataFrame) -> DataFrame:
     """Per page id, the least id of the pages that links connect it to, and that group's size."""
-    homes = materialize(pages.select("page_id", "workbook_id"))
-    edges = link_edges(pages).selectExpr("page_id AS source", "target_id AS target")
-    known_edges = skew_join(edges, homes.selectExpr("page_id AS target"), "target", "left_semi")
-    components = connected_components(known_edges).withColumnRenamed("node", "page_id")
+    nodes = materialize(_homes(pages).drop("target_table"))
+    edges = link_edges(pages).selectExpr("page_id AS source", "target_id AS target", "workbook_id")
+    known_edges = skew_join(edges, nodes.selectExpr("page_id AS target"), "target", "left_semi")
+    components = connected_components(known_edges, near="workbook_id").toDF("page_id", "component")
     members = materialize(
-        homes.join(components, "page_id", "left").selectExpr(
-            "page_id", "workbook_id", "coalesce(component, page_id) AS component"
+        nodes.join(components, "page_id", "left").selectExpr(
+            "page_id", "homes", "coalesce(component, page_id) AS component"
         )
     )
-    ids = members.select("page_id", "component").distinct()
-    sizes = ids.groupBy("component").agg(
-        F.expr("min(page_id) AS group_id"), F.expr("count(*) AS group_pages")
+    groups = (
+        members.selectExpr("*", "posexplode(homes) AS (pos, workbook_id)")
+        .groupBy("component", "workbook_id")
+        .agg(F.expr("min(page_id) AS least_id"), F.expr("count_if(pos = 0) AS pages"))
+        .groupBy("component")
+        .agg(
+            F.expr("min(least_id) AS group_id"),
+            F.expr("sum(pages) AS group_pages"),
+            F.expr("count(*) AS group_workbooks"),
+        )
     )
-    spreads = members.groupBy("component").agg(
-        F.expr("count(DISTINCT workbook_id) AS group_workbooks")
+    return skew_join(members, groups, "component").drop("component", "homes")
+
+
+def _homes(pages: DataFrame) -> DataFrame:
+    """Per page id, its least table and its workbooks: at most one for each table that it is in."""
+    return pages.groupBy("page_id").agg(
+        F.min("table_name").alias("target_table"), F.collect_set("workbook_id").alias("homes")
     )
-    return skew_join(ids, sizes.join(spreads, "component"), "component").drop("component")

@@ -13,9 +13,10 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pageloom.functions.expressions import quote, text_literal
+from pageloom.functions.expressions import let, quote, text_literal, unfused
 from pageloom.functions.names import SYSTEM_COLUMNS
 from pageloom.functions.properties import (
+    KINDS,
     column_properties,
     declared_value_sql,
     decode_cells,
@@ -56,14 +57,11 @@ def merge_pages(stored: DataFrame, landed: DataFrame) -> DataFrame:
 @cache
 def _decoded() -> Column:
     # A generator keeps later filters from being pushed down with their own copy of the parse.
-    return F.inline(
-        F.transform(
-            F.array(parse_properties()),
-            lambda properties: F.struct(
-                page_label(properties).alias("label"), decode_cells(properties).alias("cells")
-            ),
-        )
+    decoded = let(
+        parse_properties(*KINDS),
+        lambda page: F.struct(page_label(page).alias("label"), decode_cells(page).alias("cells")),
     )
+    return F.inline(F.array(decoded))
 
 
 def decode_pages(pages: DataFrame) -> DataFrame:
@@ -76,9 +74,13 @@ def explode_cells(silver: DataFrame) -> DataFrame:
     return silver.selectExpr("* EXCEPT (cells)", "explode(cells) AS (column_name, cell)")
 
 
-def explode_properties(pages: DataFrame) -> DataFrame:
-    """One row per raw page and column, with ``column_name`` and the undecoded ``property``."""
-    columns = pages.select("*", F.inline(column_properties(parse_properties())))
+def explode_properties(pages: DataFrame, *kinds: str) -> DataFrame:
+    """One row per raw page and column of these kinds, with its undecoded ``property``."""
+    wanted = F.filter(
+        column_properties(parse_properties(*kinds)),
+        lambda entry: entry["property"]["type"].isin(*kinds),
+    )
+    columns = pages.select("*", F.inline(wanted))
     return columns.selectExpr("* EXCEPT (properties, name)", "name AS column_name")
 
 
@@ -98,18 +100,21 @@ def flatten_together(
 ) -> DataFrame:
     """Several tables as one sparse table, with ``table_name`` and the silver columns in ``carry``.
 
-    Tables share a column if they have a field of that name, which must then be of one type.
+    Tables share a column if they have a field of that name, which must then be of one kind.
     """
-    cases, slots = defaultdict(list), {}
+    tables_with = defaultdict(list)
     for table_name, columns in fields.items():
         for column in columns:
-            if slots.setdefault(column.name, column.slot) != column.slot:
-                raise ValueError(f"the tables disagree on the type of {column.name!r}")
-            value = declared_value_sql(column.name, column.kind)
-            cases[column.name].append(f"WHEN {text_literal(table_name)} THEN {value}")
-    values = [f"CASE table_name {' '.join(cases[name])} END AS {quote(name)}" for name in cases]
+            tables_with[column.name, column.kind].append(text_literal(table_name))
+    if len({name for name, _ in tables_with}) < len(tables_with):
+        raise ValueError(f"the tables disagree on the kind of a column: {sorted(tables_with)}")
+    values = [
+        f"if(table_name IN ({', '.join(tables)}), {declared_value_sql(name, kind)}, NULL)"
+        f" AS {quote(name)}"
+        for (name, kind), tables in tables_with.items()
+    ]
     pages = silver.where(F.col("table_name").isin(*fields))
-    return pages.selectExpr("table_name", *SYSTEM_COLUMNS_SQL, *carry, *values)
+    return pages.selectExpr(unfused("table_name"), *SYSTEM_COLUMNS_SQL, *carry, *values)
 
 
 class FlatTables:

@@ -37,14 +37,17 @@ class Link:
 def expand(rows: DataFrame, *lists: str) -> DataFrame:
     """One row per combination of the lists' items, repeats kept; an empty list counts as one null.
 
-    A list of plain values leaves its item in the column. A list of structs is replaced by the
-    struct's fields, and these may be among the later ``lists``.
+    A list of plain values leaves its item in the column. A list of structs gives way to the
+    struct's fields, and these may be among the later ``lists``. Expanded columns come last.
     """
+    types = {column.name: column.dataType for column in rows.schema}
     for name in lists:
-        of_structs = isinstance(rows.schema[name].dataType.elementType, StructType)
-        column = quote(name)
-        items = f"inline_outer({column})" if of_structs else f"explode_outer({column}) AS {column}"
-        rows = rows.selectExpr(*(items if other == name else quote(other) for other in rows.columns))
+        column, item = quote(name), types[name].elementType
+        if isinstance(item, StructType):
+            types |= {field.name: field.dataType for field in item}
+            rows = rows.selectExpr(f"* EXCEPT ({column})", f"inline_outer({column})")
+        else:
+            rows = rows.selectExpr(f"* EXCEPT ({column})", f"explode_outer({column}) AS {column}")
     return rows
 
 

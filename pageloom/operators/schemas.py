@@ -66,7 +66,7 @@ def property_usage(pages: DataFrame) -> DataFrame:
 def property_spellings(pages: DataFrame) -> DataFrame:
     """How many raw pages get a column from each spelling of a property's name."""
     return (
-        explode_properties(pages)
+        explode_properties(pages, *KINDS)
         .groupBy("table_name", F.col("spelling").alias("property_name"), "column_name")
         .agg(F.count("*").alias("pages"))
     )

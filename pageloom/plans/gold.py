@@ -26,7 +26,7 @@ from pageloom.plans.inputs import (
     read_tagged_pages,
 )
 from pageloom.sources.json_lines import write_json_lines
-from pageloom.sources.scratch import output_path
+from pageloom.sources.scratch import materialize, output_path
 from pageloom.sources.tables import read_table
 from pageloom.template import ENTITIES, NAME, TEMPLATE
 
@@ -48,7 +48,7 @@ def build_gold_all_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the gold table with a further column for every property that owners added."""
     rows = build_gold_with_added(
         read_silver(spark, data_dir),
-        read_owners(spark, data_dir),
+        materialize(read_owners(spark, data_dir)),
         read_table(spark, data_dir, "entity_columns"),
     )
     return _join_assigners(rows)
@@ -217,7 +217,7 @@ def page_gold_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _gold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold.build_gold(read_silver(spark, data_dir), read_owners(spark, data_dir))
+    return gold.build_gold(read_silver(spark, data_dir), materialize(read_owners(spark, data_dir)))
 
 
 def _join_assigners(rows: DataFrame) -> DataFrame:

@@ -154,31 +154,25 @@ def union_workbooks(spark: SparkSession, data_dir: str, table_name: str = "Roles
 
 def file_attachments(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every file attached to a page, with its name and address."""
-    columns = explode_properties(read_current_pages(spark, data_dir))
+    columns = explode_properties(read_current_pages(spark, data_dir), "files")
     files = F.posexplode(F.from_json("property.files", FILES_TYPE)).alias("pos", "item")
-    return (
-        columns.where("property.type = 'files'")
-        .select("*", files)
-        .selectExpr(
-            "table_name",
-            "page_id",
-            "column_name",
-            "pos",
-            "workbook_id",
-            "item.name AS file_name",
-            "item.type AS file_type",
-            """CASE item.type WHEN 'file' THEN item.file.url
-                              WHEN 'external' THEN item.external.url END AS url""",
-        )
+    return columns.select("*", files).selectExpr(
+        "table_name",
+        "page_id",
+        "column_name",
+        "pos",
+        "workbook_id",
+        "item.name AS file_name",
+        "item.type AS file_type",
+        """CASE item.type WHEN 'file' THEN item.file.url
+                          WHEN 'external' THEN item.external.url END AS url""",
     )
 
 
 def recover_dropped_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the full text of the cells that lose content because silver keeps one fragment."""
-    texts = (
-        explode_properties(read_current_pages(spark, data_dir))
-        .where("property.type IN ('title', 'rich_text')")
-        .selectExpr("*", "if(property.type = 'title', property.title, property.rich_text) AS parts")
+    texts = explode_properties(read_current_pages(spark, data_dir), "title", "rich_text").selectExpr(
+        "*", "if(property.type = 'title', property.title, property.rich_text) AS parts"
     )
     compared = texts.select(
         "table_name",

@@ -13,11 +13,11 @@ from pageloom.plans.inputs import read_current_pages
 
 def values_of_kind(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     """One row per current page and column of a kind, with its ``value``; lists are joined."""
-    columns = explode_properties(read_current_pages(spark, data_dir))
+    columns = explode_properties(read_current_pages(spark, data_dir), kind)
     value = KINDS[kind].decode(F.col("property")[kind])
     if KINDS[kind].slot == "items":
         value = join_items(value)
-    return columns.where(F.col("property.type") == kind).select(
+    return columns.select(
         "table_name", "page_id", "column_name", "workbook_id", value.alias("value")
     )
 

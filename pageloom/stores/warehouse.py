@@ -70,16 +70,10 @@ class Warehouse:
         its column has by then, is ``rejected``. Any other is ``loaded`` and may add columns. Only
         names and types are needed to decide this; the records stay on the executors.
         """
-        parsed = exports.parse_lines(lines)
-        profiles = (
-            lines.select("load_id")
-            .distinct()
-            .join(exports.batch_profile(parsed), "load_id", "left")
-            .fillna(0, ["records", "bad_lines"])
-        )
+        profiles = exports.batch_profile(lines).orderBy("load_id").toLocalIterator()
         reports = []
-        for batches in batched(profiles.orderBy("load_id").toLocalIterator(), BATCHES_PER_APPEND):
-            reports += self._append(parsed, batches, skip_known_versions)
+        for batches in batched(profiles, BATCHES_PER_APPEND):
+            reports += self._append(lines, batches, skip_known_versions)
         rows = pa.Table.from_pylist([asdict(report) for report in reports], _REPORT_SCHEMA)
         return self.spark.createDataFrame(rows)
 
@@ -100,15 +94,12 @@ class Warehouse:
         Both tables remember the last batch they took, so a batch that comes again is ignored.
         """
         stored = self.table.read()
-        reason = F.when(F.col("fields").isNull(), "bad_line").when(
-            exports.is_mistyped(stored.schema), "mistyped"
-        )
-        judged = exports.parse_lines(lines).withColumn("reason", reason)
+        judged = materialize(exports.judge_lines(lines, stored.schema))
         if batch_id > self.set_aside.latest().marks.get("batch", -1):
-            unusable = judged.where("reason IS NOT NULL").drop("fields")
+            unusable = judged.where("_unusable IS NOT NULL").select("_unusable.*")
             self.set_aside.append(unusable, batch=batch_id)
         if batch_id > self.table.latest().marks.get("batch", -1):
-            rows = materialize(exports.to_rows(judged.where("reason IS NULL"), stored.schema))
+            rows = judged.where("_unusable IS NULL").drop("_unusable")
             outdated = materialize(versions.superseded_by(rows, stored))
             latest = skew_join(
                 versions.with_own_version(rows), outdated, versions.PAGE_VERSION, "left_anti"
@@ -127,7 +118,7 @@ class Warehouse:
         return replayed
 
     def _append(
-        self, parsed: DataFrame, batches: Sequence[Row], skip_known_versions: bool
+        self, lines: DataFrame, batches: Sequence[Row], skip_known_versions: bool
     ) -> list[BatchReport]:
         stored = self.table.read()
         schema, reports = stored.schema, []
@@ -142,11 +133,11 @@ class Warehouse:
             )
 
         if flawed := [report.load_id for report in reports if report.bad_lines]:
-            bad = parsed.where(F.col("load_id").isin(flawed) & F.col("fields").isNull())
-            self.set_aside.append(bad.drop("fields").withColumn("reason", F.lit("bad_line")))
+            bad = exports.bad_lines(lines.where(F.col("load_id").isin(flawed)))
+            self.set_aside.append(bad.withColumn("reason", F.lit("bad_line")))
         added = {}
         if loaded := [report.load_id for report in reports if report.outcome == "loaded"]:
-            rows = exports.to_rows(parsed.where(F.col("load_id").isin(loaded)), schema)
+            rows = exports.to_rows(lines.where(F.col("load_id").isin(loaded)), schema)
             if skip_known_versions:
                 rows = versions.drop_known_versions(materialize(rows), stored)
             added = dict(self.table.append(rows.to(schema)).groupBy("load_id").count().collect())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
@@ -9,13 +10,13 @@ from pyspark.sql import functions as F
 
 
 def quote(name: str) -> str:
-    """Quote a column name, which may hold dots, spaces or backticks when it comes from data."""
+    """Quote a column name that may hold dots, spaces or backticks."""
     return "`" + name.replace("`", "``") + "`"
 
 
 def text_literal(text: str) -> str:
-    """Write text as a Spark SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Write any text as a Spark SQL string literal, safe from ``${variable}`` substitution too."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
 
 
 def literal_map(pairs: Mapping) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from pageloom.functions.expressions import quote, text_literal, unfused
+from pageloom.functions.expressions import text_literal, unfused
 from pageloom.functions.json_text import is_json_object
 from pageloom.functions.names import unique_names
 from pageloom.functions.records import (
@@ -118,7 +118,8 @@ def add_columns(schema: StructType, types: Mapping[str, str]) -> StructType:
 
 def to_rows(lines: DataFrame, schema: StructType) -> DataFrame:
     """The records as rows of ``schema``, each with its line's ``load_id``."""
-    return parse_lines(lines).where("fields IS NOT NULL").selectExpr(*map(_value_sql, schema))
+    records = parse_lines(lines).where("fields IS NOT NULL")
+    return records.selectExpr(*map(_value_sql, schema)).toDF(*schema.names)
 
 
 def judge_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -135,7 +136,7 @@ def judge_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     reason = F.when(F.col("fields").isNull(), "bad_line").when(mistyped, "mistyped")
     unusable = F.when(reason.isNotNull(), F.struct(*lines.columns, reason.alias("reason")))
     judged = parse_lines(lines.where(has_content("line_text"))).withColumn("_unusable", unusable)
-    return judged.selectExpr(*map(_value_sql, schema), "_unusable")
+    return judged.selectExpr(*map(_value_sql, schema), "_unusable").toDF(*schema.names, "_unusable")
 
 
 def infer_rows(lines: DataFrame) -> DataFrame:
@@ -155,5 +156,4 @@ def _value_sql(column: StructField) -> str:
     name = record_name(column)
     if name == "load_id":
         return unfused(name)
-    data_type = column.dataType.simpleString()
-    return f"try_cast(fields[{text_literal(name)}] AS {data_type}) AS {quote(column.name)}"
+    return f"try_cast(fields[{text_literal(name)}] AS {column.dataType.simpleString()})"

@@ -84,7 +84,8 @@ def build_gold(
     builder = _Builder(silver, template, stacked, carry, only)
     packs = [builder.pack_plain(plain)] if plain else []
     packs += [builder.pack(table).labelled(table.token) for table in stacked if table.relations]
-    return stack_by_name([pack.owned_by(owners).expanded() for pack in packs])
+    rows = stack_by_name([pack.owned_by(owners).expanded() for pack in packs])
+    return rows.selectExpr(f"* EXCEPT ({', '.join(OWNER_COLUMNS)})", *OWNER_COLUMNS)
 
 
 @dataclass(frozen=True)

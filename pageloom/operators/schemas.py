@@ -128,11 +128,10 @@ def flatten_discovered(
     pages = silver.where(F.col("table_name") == table_name)
     found, overflows = most_filled_columns(pages, max_columns)
     names = unique_names((column.name for column in found), [*SYSTEM_COLUMNS, OVERFLOW_COLUMN])
-    values = [
-        f"{discovered_value_sql(column.name, column.slots)} AS {quote(name)}"
+    columns = [F.expr(sql) for sql in SYSTEM_COLUMNS_SQL] + [
+        F.expr(discovered_value_sql(column.name, column.slots)).alias(name)
         for column, name in zip(found, names)
     ]
-    columns = [F.expr(sql) for sql in (*SYSTEM_COLUMNS_SQL, *values)]
     if overflows:
         rest = remaining_cells("cells", [column.name for column in found])
         columns.append(rest.alias(OVERFLOW_COLUMN))

@@ -45,7 +45,7 @@ def keep_latest(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     latest = rows.groupBy(*key).agg(F.max(version).alias("_latest"))
     superseded = F.coalesce(F.col(version) < F.col("_latest"), F.lit(False))
     kept = skew_join(rows, latest, key, "left").where(~superseded)
-    return kept.selectExpr(*map(quote, rows.columns))
+    return kept.to(rows.schema)
 
 
 def drop_superseded(rows: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def drop_replays(rows: DataFrame, replayed: DataFrame) -> DataFrame:
     """Keep only the first load's rows of each of the ``replayed_versions``."""
     first_loads = replayed.selectExpr(*PAGE_VERSION, "first_load_id AS _first")
     joined = skew_join(with_own_version(rows), first_loads, PAGE_VERSION, "left")
-    return joined.where("_first IS NULL OR load_id = _first").selectExpr(*map(quote, rows.columns))
+    return joined.where("_first IS NULL OR load_id = _first").to(rows.schema)
 
 
 def drop_known_versions(incoming: DataFrame, stored: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def drop_known_versions(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     )
     joined = skew_join(versioned, first_loads, PAGE_VERSION, "left")
     kept = joined.where(f"NOT ({HAS_VERSION}) OR load_id = _first")
-    return kept.selectExpr(*map(quote, incoming.columns))
+    return kept.to(incoming.schema)
 
 
 def superseded_by(incoming: DataFrame, stored: DataFrame) -> DataFrame:
@@ -149,8 +149,10 @@ def stale_company_names(rows: DataFrame) -> DataFrame:
 
 def column_fill(rows: DataFrame) -> DataFrame:
     """How many of each entity's rows fill each column, and the size of the whole table."""
-    counts = ", ".join(f"{text_literal(name.lower())}, count({quote(name)})" for name in rows.columns)
-    entities = rows.groupBy("entity").agg(
+    aliases = {name: name if name == "entity" else f"c{at}" for at, name in enumerate(rows.columns)}
+    counts = ", ".join(f"{text_literal(name.lower())}, count({c})" for name, c in aliases.items())
+    by_entity = rows.toDF(*aliases.values()).groupBy("entity")
+    entities = by_entity.agg(
         F.expr(f"map({counts}) AS filled"), F.count("*").alias("entity_rows")
     )
     return (

@@ -70,6 +70,7 @@ class Warehouse:
         its column has by then, is ``rejected``. Any other is ``loaded`` and may add columns. Only
         names and types are needed to decide this; the records stay on the executors.
         """
+        self.start_with(lines.selectExpr("load_id", "string(NULL) AS entity").limit(0))
         profiles = exports.batch_profile(lines).orderBy("load_id").toLocalIterator()
         reports = []
         for batches in batched(profiles, BATCHES_PER_APPEND):

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageloom.operators.listings import (
+    STRETCH,
     Pick,
     accepted_responses,
-    distinct_responses,
     listings_of,
     one_fetch_per_source,
     parse_bodies,
@@ -46,7 +46,7 @@ def numbered_children(block_responses: DataFrame) -> DataFrame:
         materialize(_parsed_responses(block_responses, listings)),
         keys=["parent_id"],
         order="page_no",
-        chunk=F.expr("page_no div 1024"),
+        chunk=F.expr(f"page_no div {STRETCH}"),
         blocks_before=sum_before(F.size("results")),
     )
     numbered = _edges(responses).selectExpr("*", "int(blocks_before + pos) AS child_no")
@@ -73,7 +73,7 @@ def pick_child(edges: DataFrame, pick: Pick, parent: str, child: str, *also_by:
 
 
 def _parsed_responses(block_responses: DataFrame, listings: DataFrame) -> DataFrame:
-    accepted = accepted_responses(distinct_responses(block_responses), listings)
+    accepted = accepted_responses(block_responses, listings)
     parsed = parse_bodies(accepted, _BLOCK_FIELDS)
     return parsed.selectExpr("source_id AS parent_id", "fetch_id", "page_no", "results")
 

@@ -38,7 +38,7 @@ def landed_pages(query_responses: DataFrame, listings: DataFrame) -> DataFrame:
     """One row per whole page in the accepted responses of ``listings``.
 
     Whatever is known per table is joined to the small listings first, so the bodies go through a
-    single join. A repeated response repeats its pages; see ``distinct_responses``.
+    single join.
     """
     tags = [name for name in _LISTING_TAGS if name in listings.columns]
     accepted = accepted_responses(query_responses, listings)

@@ -19,6 +19,8 @@ from pageloom.functions.json_text import parse_object
 from pageloom.operators.joins import skew_join
 
 HTTP_OK = 200
+# The most responses of one listing that are handled together.
+STRETCH = 1024
 PAGE_STAMP_FIELDS = "id: string, created_time: string, last_edited_time: string"
 
 # ``F.min_by`` for the first of something, ``F.max_by`` for the last.
@@ -36,11 +38,6 @@ def with_origin(query_responses: DataFrame, block_responses: DataFrame) -> DataF
     return queries.unionByName(block_responses.withColumn("origin", F.lit("block")))
 
 
-def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Count a response that landed several times once."""
-    return responses.dropDuplicates([*listing_key(responses), "page_no"])
-
-
 def parse_bodies(responses: DataFrame, result_fields: str = PAGE_STAMP_FIELDS) -> DataFrame:
     """Add ``results``, ``has_more``, ``next_cursor`` and the error ``code`` of each body."""
     envelope = parse_object(
@@ -117,16 +114,26 @@ def one_fetch_per_source(listings: DataFrame, pick: Pick = F.max_by) -> DataFram
     )
 
 
-def accepted_responses(responses: DataFrame, listings: DataFrame) -> DataFrame:
-    """The accepted responses of the given listings, each with its listing's columns."""
-    joined = skew_join(responses, listings, listing_key(responses))
-    return joined.where("page_no < accepted_responses")
+def accepted_places(listings: DataFrame) -> DataFrame:
+    """One row per listing and accepted ``page_no``. A long listing is counted out by many tasks."""
+    last = "int(accepted_responses) - 1"
+    stretches = (
+        listings.where("accepted_responses > 0")
+        .selectExpr("*", f"explode(sequence(0, {last}, {STRETCH})) AS _start")
+        .repartition(*listing_key(listings), "_start")
+    )
+    places = f"explode(sequence(_start, least(_start + {STRETCH - 1}, {last}))) AS page_no"
+    return stretches.selectExpr("* EXCEPT (_start)", places)
+
 
+def accepted_responses(responses: DataFrame, listings: DataFrame, how: str = "inner") -> DataFrame:
+    """Each accepted response of the given listings once, with its listing's columns.
 
-def mark_accepted(responses: DataFrame, listings: DataFrame) -> DataFrame:
-    """All responses of the given listings, each with its listing's columns and ``accepted``."""
-    joined = skew_join(responses, listings, listing_key(responses))
-    return joined.selectExpr("*", "page_no < accepted_responses AS accepted")
+    Bodies are shuffled once, by response, which serves both to drop repeats and to join. With
+    ``how="left"`` the other responses are kept too, and with ``"left_anti"`` only they.
+    """
+    key = [*listing_key(responses), "page_no"]
+    return responses.dropDuplicates(key).join(accepted_places(listings), key, how)
 
 
 def describe_listings(headers: DataFrame) -> DataFrame:
@@ -134,11 +141,11 @@ def describe_listings(headers: DataFrame) -> DataFrame:
     headers = headers.distinct()
     listings = judge_listings(headers)
     return (
-        mark_accepted(headers, listings)
+        skew_join(headers, listings, listing_key(headers))
         .groupBy(*listings.columns)
         .agg(
-            F.expr("sum(if(accepted, result_count, 0)) AS accepted_results"),
-            F.expr("max(if(accepted, latest_edit, NULL)) AS latest_edit"),
+            F.expr("sum(if(page_no < accepted_responses, result_count, 0)) AS accepted_results"),
+            F.expr("max(if(page_no < accepted_responses, latest_edit, NULL)) AS latest_edit"),
             F.expr("max(if(page_no = accepted_responses - 1, next_cursor, NULL)) AS last_cursor"),
         )
     )
@@ -161,7 +168,9 @@ def validate_responses(responses: DataFrame) -> DataFrame:
     ``reason`` says why it is not accepted, else it is null. ``incomplete_at`` lists the places of
     the results of an accepted query response that are no whole pages.
     """
-    marked = mark_accepted(distinct_responses(responses), listings_of(responses))
+    marked = accepted_responses(responses, listings_of(responses), "left").selectExpr(
+        "*", "accepted_responses IS NOT NULL AS accepted"
+    )
     status = F.col("http_status")
     reason = (
         F.when(status.isNull(), "no_answer")

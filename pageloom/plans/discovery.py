@@ -11,7 +11,7 @@ from pageloom.operators import blocks, discovery
 from pageloom.operators.extraction import landed_pages
 from pageloom.operators.joins import skew_join
 from pageloom.operators.listings import listings_of, one_fetch_per_source
-from pageloom.plans.inputs import read_catalog, read_edges
+from pageloom.plans.inputs import read_catalog, read_edges, read_owners
 from pageloom.sources.json_lines import write_json_lines
 from pageloom.sources.scratch import materialize, output_path
 from pageloom.sources.tables import read_table
@@ -63,6 +63,31 @@ def template_table_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.check_table_names(materialize(read_catalog(spark, data_dir)), entity_columns)
 
 
+def workbook_ownership_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find workbooks whose gold rows would lack a student, come twice or not come at all.
+
+    The ``finding`` is the first that applies of ``unknown_workbook``, ``owned_but_unassigned``,
+    ``unowned``, ``listed_twice`` (by one student) and ``shared``.
+    """
+    listed = (
+        read_owners(spark, data_dir)
+        .where("workbook_id IS NOT NULL")
+        .groupBy("workbook_id")
+        .agg(F.count("*").alias("mentions"), F.count_distinct("student_id").alias("students"))
+    )
+    workbooks = discovery.mark_unassigned(read_table(spark, data_dir, "workbooks"))
+    findings = workbooks.join(listed, "workbook_id", "full").selectExpr(
+        "workbook_id",
+        """CASE WHEN unassigned IS NULL THEN 'unknown_workbook'
+                WHEN unassigned THEN if(students > 0, 'owned_but_unassigned', NULL)
+                WHEN students IS NULL THEN 'unowned'
+                WHEN mentions > students THEN 'listed_twice'
+                WHEN students > 1 THEN 'shared' END AS finding""",
+        "coalesce(students, 0) AS students",
+    )
+    return findings.where("finding IS NOT NULL")
+
+
 def find_tables_any_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search whole block trees for tables, and mark those that the fixed walk also finds."""
     workbooks, edges = read_table(spark, data_dir, "workbooks"), read_edges(spark, data_dir)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageloom.functions.text import join_items
+from pageloom.functions.times import seconds_between
 from pageloom.operators import extraction, listings
 from pageloom.operators.discovery import direct_tables
 from pageloom.operators.joins import skew_join
@@ -42,7 +43,7 @@ def extract_changed_pages(
     if count := incomplete.read().count():
         logger.warning("%d listings broke off; they are named in %s", count, incomplete.path)
 
-    pages = extraction.landed_pages(listings.distinct_responses(responses), wanted)
+    pages = extraction.landed_pages(responses, wanted)
     changed = VersionedTable(spark, output_path(spark, out_dir, "changed_pages"))
     changed.replace(extraction.edited_after_checkpoint(pages))
     return _count_properties(changed.read())
@@ -94,6 +95,36 @@ def advance_checkpoints(spark: SparkSession, data_dir: str, out_dir: str | None
     return store.advance(read_catalog(spark, data_dir), listings.describe_listings(headers))
 
 
+def edits_behind_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find landed edits that are not stored, yet not after their table's checkpoint either.
+
+    A strict checkpoint filter would lose them. ``seconds_behind`` shows how much overlap saves
+    them, or that a checkpoint has run ahead and must be set back.
+    """
+    responses = read_table(spark, data_dir, "query_responses")
+    tagged = extraction.tag_listings(listings.listings_of(responses), read_catalog(spark, data_dir))
+    wanted = extraction.with_checkpoints(tagged, read_table(spark, data_dir, "sync_checkpoints"))
+    stored = (
+        read_table(spark, data_dir, "table_pages")
+        .groupBy(*PAGE_KEY)
+        .agg(F.max("last_edited_time").alias("stored_edit"))
+    )
+    return (
+        newest_pages(extraction.landed_pages(responses, wanted))
+        .where("last_edited_time <= edited_after")
+        .join(stored, PAGE_KEY, "left")
+        .where("stored_edit IS NULL OR stored_edit < last_edited_time")
+        .select(
+            *PAGE_KEY,
+            "workbook_id",
+            "table_id",
+            "last_edited_time",
+            "stored_edit",
+            seconds_between("last_edited_time", "edited_after").alias("seconds_behind"),
+        )
+    )
+
+
 def listing_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every listing whether it arrived whole, and where a truncated one can be resumed."""
     headers = listings.response_headers(_all_responses(spark, data_dir))
@@ -142,7 +173,7 @@ def quarantine_responses(
 def usable_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the query responses that come before their listing's first failed or lost one."""
     responses = read_table(spark, data_dir, "query_responses")
-    places = responses.select("source_id", "fetch_id", "page_no", "landed_at").distinct()
+    places = responses.select("source_id", "fetch_id", "page_no", "landed_at")
     accepted = listings.accepted_responses(places, listings.listings_of(responses))
     return accepted.select(*places.columns)
 
@@ -150,14 +181,14 @@ def usable_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every page of every accepted query response, in the catalog or not."""
     responses = read_table(spark, data_dir, "query_responses")
-    return _count_properties(_pages_once(responses, listings.listings_of(responses)))
+    return _count_properties(extraction.landed_pages(responses, listings.listings_of(responses)))
 
 
 def scan_tagged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the landed pages of the catalog's tables, each stamped with its workbook."""
     responses = read_table(spark, data_dir, "query_responses")
     tagged = extraction.tag_listings(listings.listings_of(responses), read_catalog(spark, data_dir))
-    return _count_properties(_pages_once(responses, tagged))
+    return _count_properties(extraction.landed_pages(responses, tagged))
 
 
 def pages_after_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +196,8 @@ def pages_after_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = read_table(spark, data_dir, "query_responses")
     checkpoints = read_table(spark, data_dir, "sync_checkpoints")
     wanted = extraction.with_checkpoints(listings.listings_of(responses), checkpoints)
-    return _count_properties(extraction.edited_after_checkpoint(_pages_once(responses, wanted)))
+    pages = extraction.landed_pages(responses, wanted)
+    return _count_properties(extraction.edited_after_checkpoint(pages))
 
 
 def _all_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,10 +207,6 @@ def _all_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _pages_once(responses: DataFrame, wanted_listings: DataFrame) -> DataFrame:
-    return extraction.landed_pages(listings.distinct_responses(responses), wanted_listings)
-
-
 def _count_properties(pages: DataFrame) -> DataFrame:
     count = "coalesce(array_size(json_object_keys(properties)), 0) AS property_count"
     return pages.selectExpr("* EXCEPT (properties)", count)

@@ -21,6 +21,7 @@ from pageloom.operators.students import OWNER_COLUMNS, with_owners
 from pageloom.plans.inputs import (
     read_current_pages,
     read_flat_table,
+    read_gold,
     read_owners,
     read_silver,
     read_tagged_pages,
@@ -35,13 +36,13 @@ FANOUT_LIMIT = 100
 
 def build_gold_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the gold rows of all nineteen entities, each once per owner of its workbook."""
-    return _join_assigners(_gold_rows(spark, data_dir))
+    return _join_assigners(read_gold(spark, data_dir))
 
 
 def export_gold_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the gold table as JSON lines, nulls included, for a warehouse to load."""
     path = output_path(spark, out_dir, "gold_export")
-    return _join_assigners(write_json_lines(_gold_rows(spark, data_dir), path))
+    return _join_assigners(write_json_lines(read_gold(spark, data_dir), path))
 
 
 def build_gold_all_properties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,9 +217,5 @@ def page_gold_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("table_name", "page_id", "created_time", "last_edited_time")
 
 
-def _gold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold.build_gold(read_silver(spark, data_dir), materialize(read_owners(spark, data_dir)))
-
-
 def _join_assigners(rows: DataFrame) -> DataFrame:
     return rows.withColumn("Assigned_By", join_items("Assigned_By"))

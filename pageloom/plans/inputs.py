@@ -10,6 +10,7 @@ from pageloom.model import Field
 from pageloom.operators.blocks import children
 from pageloom.operators.discovery import build_catalog
 from pageloom.operators.extraction import tagged_pages
+from pageloom.operators.gold import build_gold
 from pageloom.operators.pages import FlatTables, decode_pages, flatten_table, newest_pages
 from pageloom.operators.students import workbook_owners
 from pageloom.sources.scratch import materialize
@@ -28,7 +29,7 @@ def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_tagged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newly landed raw pages of the catalog's tables, repeated responses included."""
+    """The newly landed raw pages of the catalog's tables."""
     responses = read_table(spark, data_dir, "query_responses")
     return tagged_pages(responses, read_catalog(spark, data_dir))
 
@@ -63,3 +64,8 @@ def declared_fields(columns: Mapping[str, Sequence[str]]) -> dict[str, list[Fiel
 def read_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per student and workbook that they list; one with null if they list none."""
     return workbook_owners(read_table(spark, data_dir, "students"))
+
+
+def read_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold table of the stored pages."""
+    return build_gold(read_silver(spark, data_dir), materialize(read_owners(spark, data_dir)))

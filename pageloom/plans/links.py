@@ -9,6 +9,7 @@ from pageloom.functions.expressions import quote
 from pageloom.operators import links
 from pageloom.operators.graphs import shortest_paths
 from pageloom.operators.joins import skew_join
+from pageloom.operators.pages import explode_properties
 from pageloom.operators.relations import distinct_links
 from pageloom.plans.inputs import read_current_pages, read_flat_table, read_flat_tables
 from pageloom.template import TEMPLATE
@@ -39,6 +40,14 @@ def back_reference_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.one_sided_links(read_current_pages(spark, data_dir), TWO_WAY_LINKS)
 
 
+def cut_off_relations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the relation cells that the API cut short. Gold lacks rows until they are fetched."""
+    relations = explode_properties(read_current_pages(spark, data_dir), "relation")
+    return relations.where("property.has_more").selectExpr(
+        "table_name", "page_id", "column_name", "workbook_id", "size(property.relation) AS listed"
+    )
+
+
 def linked_page_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the pages that links connect, to see which workbooks are entangled."""
     return links.page_groups(read_current_pages(spark, data_dir))

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pageloom.operators import exports, versions
-from pageloom.sources.scratch import output_path
+from pageloom.plans.inputs import read_gold
+from pageloom.sources.json_lines import read_export, write_json_lines
+from pageloom.sources.scratch import output_path, scratch_path
 from pageloom.sources.tables import read_table
 from pageloom.stores.warehouse import Warehouse
 
@@ -48,6 +50,16 @@ def load_and_dedup_warehouse(
     return _overview_with_later_columns(warehouse.table.read())
 
 
+def publish_gold(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export gold as JSON lines and upsert that export into the warehouse as its next load."""
+    warehouse = _open(spark, data_dir, out_dir)
+    (load_id,) = warehouse.table.read().selectExpr("coalesce(max(load_id), 0) + 1").first()
+    export = scratch_path(spark)
+    write_json_lines(read_gold(spark, data_dir), export, keep_nulls=False)
+    warehouse.upsert_batches(read_export(spark, export, load_id))
+    return overview(warehouse.table.read())
+
+
 def remove_replayed_rows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -60,10 +60,22 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by someone else")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a folder with a fresh name, which is removed again when the application ends."""
-    path = f"{parent.rstrip('/')}/pageloom-{uuid.uuid4().hex}"
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+class TemporaryFolder:
+    """A folder with a fresh name under ``parent``, removed at the latest when the JVM ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent.rstrip('/')}/pageloom-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder that this object made."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

@@ -6,12 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Spark's defaults would leave out null fields and cut times to milliseconds.
-WRITE_OPTIONS = {
-    "ignoreNullFields": "false",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timeZone": "UTC",
-}
+# Spark's default would cut times to milliseconds.
+_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -19,9 +15,10 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) ->
     return spark.read.json(path, schema, mode="FAILFAST")
 
 
-def write_json_lines(rows: DataFrame, path: str) -> DataFrame:
-    """Write one JSON object per row, nulls included, to a new folder; return what it holds."""
-    rows.write.options(**WRITE_OPTIONS).json(path)
+def write_json_lines(rows: DataFrame, path: str, keep_nulls: bool = True) -> DataFrame:
+    """Write one JSON object per row to a new folder, and return what that holds."""
+    writer = rows.write.option("timeZone", "UTC")
+    writer.json(path, timestampFormat=_TIME_FORMAT, ignoreNullFields=not keep_nulls)
     return read_json_lines(rows.sparkSession, path, rows.schema)
 
 

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pageloom.sources import files
+from pageloom.sources.files import TemporaryFolder
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[str, TemporaryFolder] = {}
+_scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,11 +29,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path that lasts as long as the Spark application."""
-    parent = shared_folder(spark)
-    if parent not in _application_folders:
-        _application_folders[parent] = files.make_temporary_folder(spark, parent)
-    return f"{_application_folders[parent]}/{uuid.uuid4().hex}"
+    """An unused path that lasts as long as the enclosing scope, or else the Spark application."""
+    folder = _scope_folder.get()
+    if folder is None:
+        parent = shared_folder(spark)
+        if parent not in _application_folders:
+            _application_folders[parent] = TemporaryFolder(spark, parent)
+        folder = _application_folders[parent]
+    return f"{folder.path}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that a block of code takes as soon as the block ends."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
 
 
 def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:

@@ -20,19 +20,21 @@ from pyspark.sql.types import StructType
 
 from pageloom.sources import files
 
+# The folder of rows that a change ``added``, and maybe one of keys that it ``removed`` from the
+# changes before it.
+Change = dict[str, str]
+
 
 @dataclass(frozen=True)
 class Version:
     """One published state of a table. Number 0 stands for a table that does not exist yet.
 
-    Each of ``changes`` may name a folder of ``added`` rows and a folder of keys that it ``removed``
-    from the changes before it. ``marks`` are numbers that a writer saves along with the data, such
-    as the last stream batch applied.
+    ``marks`` are numbers that a writer saves along with the data, such as the last stream batch.
     """
 
     number: int = 0
     schema: dict | None = None
-    changes: list[dict[str, str]] = field(default_factory=list)
+    changes: list[Change] = field(default_factory=list)
     marks: dict[str, int] = field(default_factory=dict)
 
 
@@ -40,7 +42,7 @@ class VersionedTable:
     """A table under ``path`` whose rows can be replaced, appended to, or removed by ``key``.
 
     ``with_key`` adds the key columns to rows that do not store them. A change costs as much as the
-    rows it touches; once ``max_changes`` have piled up, the table is rewritten as one.
+    rows it touches; once ``max_changes`` have piled up, the recent ones are merged.
     """
 
     def __init__(
@@ -107,7 +109,7 @@ class VersionedTable:
         return base, _grow(stored, rows.schema)
 
     def _apply(
-        self, base: Version, schema: StructType, change: dict[str, str], marks: dict[str, int]
+        self, base: Version, schema: StructType, change: Change, marks: dict[str, int]
     ) -> DataFrame:
         if base.number == 0:
             changes = [{"added": change["added"]}]
@@ -116,21 +118,38 @@ class VersionedTable:
         elif len(base.changes) < self._max_changes:
             changes = [*base.changes, change]
         else:
-            changes = [{"added": self._write(self._rows(schema, [*base.changes, change]))}]
+            changes = self._compact(schema, [*base.changes, change])
         self._publish(base, schema, changes, marks)
         return self._scan(schema, change["added"])
 
-    def _rows(self, schema: StructType, changes: list[dict[str, str]]) -> DataFrame:
+    def _compact(self, schema: StructType, changes: list[Change]) -> list[Change]:
+        """Merge the last changes, sparing each earlier one that outweighs all that follow it."""
+        sizes = [files.size_in_bytes(self.spark, self._data_path(c["added"])) for c in changes]
+        spared = 0
+        while spared < len(changes) // 2 and sizes[spared] > sum(sizes[spared + 1 :]):
+            spared += 1
+        recent = changes[spared:]
+        merged = {"added": self._write(self._rows(schema, recent).hint("rebalance"))}
+        if spared and any("removed" in change for change in recent):
+            keys = self._removed_keys(schema, recent).select(*self.key)
+            merged["removed"] = self._write(keys.distinct())
+        return [*changes[:spared], merged]
+
+    def _rows(self, schema: StructType, changes: list[Change]) -> DataFrame:
         if not any("removed" in change for change in changes):
             return self._scan(schema, *(change["added"] for change in changes))
         rows = self._with_key(self._numbered(schema, changes, "added")).alias("stored")
-        keys = self._numbered(rows.select(*self.key).schema, changes, "removed").alias("gone")
+        keys = self._removed_keys(schema, changes).alias("gone")
         matches = [F.col(f"stored.{name}") == F.col(f"gone.{name}") for name in self.key]
         removed_later = F.col("stored._change") < F.col("gone._change")
         live = rows.join(keys, [*matches, removed_later], "left_anti")
         return live.drop(*(set(live.columns) - set(schema.names)))
 
-    def _numbered(self, schema: StructType, changes: list[dict[str, str]], role: str) -> DataFrame:
+    def _removed_keys(self, schema: StructType, changes: list[Change]) -> DataFrame:
+        key_schema = self._with_key(self._scan(schema, changes[0]["added"])).select(*self.key).schema
+        return self._numbered(key_schema, changes, "removed")
+
+    def _numbered(self, schema: StructType, changes: list[Change], role: str) -> DataFrame:
         scans = [
             self._scan(schema, change[role]).withColumn("_change", F.lit(number))
             for number, change in enumerate(changes)
@@ -147,7 +166,7 @@ class VersionedTable:
         return folder
 
     def _publish(
-        self, base: Version, schema: StructType, changes: list[dict], marks: dict[str, int]
+        self, base: Version, schema: StructType, changes: list[Change], marks: dict[str, int]
     ) -> None:
         state = (schema.jsonValue(), changes, {**base.marks, **marks})
         if Version(base.number, *state) != base:

@@ -69,10 +69,9 @@ class StreamedSync:
         self.gold.refresh(self.silver, owners)
 
         later = responses.where((F.col("page_no") > 0) & (F.col("http_status") == listings.HTTP_OK))
-        early = listings.mark_accepted(later, touched).where("NOT accepted")
         self.waiting.delete_and_append(
-            listings.accepted_responses(held, touched),
-            listings.distinct_responses(early.select(*responses.columns)),
+            keys=listings.accepted_responses(held, touched),
+            rows=listings.accepted_responses(later, touched, "left_anti"),
         )
 
 

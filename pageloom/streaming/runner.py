@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from pageloom.sources import files
+from pageloom.sources.scratch import scratch_scope
 
 
 def run_stream(
@@ -23,12 +24,17 @@ def run_stream(
     the number -1, so that the store's tables exist.
     """
     spark, progress = stream.sparkSession, f"{store_path}/progress"
+
+    def apply_in_scope(batch: DataFrame, number: int) -> None:
+        with scratch_scope(spark):
+            apply_batch(batch, number)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply_batch).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(apply_in_scope).trigger(**trigger)
     query = writer.start(checkpointLocation=progress)
     try:
         query.awaitTermination()
     finally:
         query.stop()
     if not files.last_match(spark, f"{progress}/commits/[0-9]*"):
-        apply_batch(spark.createDataFrame([], stream.schema).limit(0), -1)
+        apply_in_scope(spark.createDataFrame([], stream.schema).limit(0), -1)

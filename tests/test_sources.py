@@ -11,7 +11,7 @@ from pageloom.plans.silver import build_silver_tables, refresh_silver_tables
 from pageloom.sources import files
 from pageloom.sources.datasets import TableDatasets
 from pageloom.sources.json_lines import write_json_lines
-from pageloom.sources.scratch import materialize, shared_folder
+from pageloom.sources.scratch import materialize, scratch_scope, shared_folder
 from pageloom.sources.tables import read_table
 from pageloom.sources.versioned import VersionedTable
 from tests import builders as b
@@ -46,6 +46,14 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_a_scope_frees_its_own_scratch_tables_only(spark):
+    outside = materialize(pairs(spark, a=1))
+    with scratch_scope(spark):
+        inside = materialize(outside).inputFiles()
+    assert inside and not any(files.exists(spark, path) for path in inside)
+    assert bag(outside) == {("a", 1): 1}
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
@@ -68,6 +76,16 @@ def test_changes_apply_in_order_before_and_after_compaction(spark, tmp_path):
     assert bag(table.read(2)) == {("a", 2): 1, ("b", 1): 1, ("c", 1): 1}
 
 
+def test_compaction_spares_a_large_base_and_remembers_what_was_removed_from_it(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), key=["key"], max_changes=2)
+    table.replace(spark.range(50_000).selectExpr("string(id) AS key", "0 AS value"))
+    (base,) = table.latest().changes
+    table.upsert(pairs(spark, **{"1": 1, "2": 1}))
+    table.delete_and_append(pairs(spark, **{"2": 0, "3": 0}), pairs(spark, new=2))
+    assert len(table.latest().changes) == 2 and table.latest().changes[0] == base
+    assert bag(table.read(), "value") == {(0,): 49_997, (1,): 1, (2,): 1}
+
+
 def test_an_empty_change_publishes_nothing_but_its_marks(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), key=["key"])
     table.replace(pairs(spark, a=1))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,8 +16,9 @@ _STRICT = {
 }
 
 
-def parse_object(text: Column | str, data_type: str) -> Column:
-    """Parse text that is exactly one well-formed JSON object; any other text gives null.
+@cache
+def parse_object(text: str, data_type: str) -> Column:
+    """Parse the column ``text`` where it is exactly one well-formed JSON object; else null.
 
     ``from_json`` alone ignores whatever follows the first value. The text is therefore parsed
     inside a frame whose closing field is reached only if the object ends where the text does.
@@ -35,6 +38,6 @@ def parse_object(text: Column | str, data_type: str) -> Column:
     return let(framed, only_value)
 
 
-def is_json_object(text: Column | str) -> Column:
+def is_json_object(text: str) -> Column:
     """Whether ``parse_object`` would accept the text; cheaper, as no value is built."""
     return parse_object(text, "struct<unused: boolean>").isNotNull()

@@ -102,10 +102,11 @@ def column_properties(properties: Column) -> Column:
 def decode_property(prop: Column) -> Column:
     """The cell of one supported property."""
     kind = prop["type"]
-    slots = dict.fromkeys(SLOT_TYPES, F)
+    cases: dict[str, Column] = {}
     for name, rule in KINDS.items():
-        slots[rule.slot] = slots[rule.slot].when(kind == name, rule.decode(prop[name]))
-    return F.struct(kind.alias("kind"), *(value.alias(slot) for slot, value in slots.items()))
+        when = cases[rule.slot].when if rule.slot in cases else F.when
+        cases[rule.slot] = when(kind == name, rule.decode(prop[name]))
+    return F.struct(kind.alias("kind"), *(cases[slot].alias(slot) for slot in SLOT_TYPES))
 
 
 def decode_cells(properties: Column) -> Column:
@@ -149,11 +150,6 @@ def discovered_value_sql(name: str, slots: Collection[str], cells: str = "cells"
     )
 
 
-def cell_slot(kind: Column) -> Column:
-    """The name of the slot that cells of a kind fill."""
-    return F.coalesce(*(F.when(kind == name, rule.slot) for name, rule in KINDS.items()))
-
-
 def is_filled(cell: Column) -> Column:
     """Whether a cell holds a value."""
     return (

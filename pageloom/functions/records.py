@@ -20,7 +20,7 @@ COLUMN_TYPES = {
 }
 
 
-def parse_record(line: Column | str) -> Column:
+def parse_record(line: str) -> Column:
     """A JSON line as a map from name to variant, in the line's order; null if unreadable."""
     return parse_object(line, "map<string, variant>")
 

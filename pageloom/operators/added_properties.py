@@ -46,7 +46,7 @@ def build_gold_with_added(
 ) -> DataFrame:
     """The rows and columns of ``build_gold``, followed by a column per added property.
 
-    Beyond the ``max_columns`` most filled ones, properties are kept as JSON in ``other_properties``.
+    All but the ``max_columns`` most filled ones are kept as JSON in ``other_properties``.
     """
     pages = materialize(_with_added_cells(silver, entity_columns, template))
     added = pages.selectExpr("table_name", "added AS cells")
@@ -67,7 +67,9 @@ def _added_map(table: Table) -> str:
     return quote(f"{table.token}_added")
 
 
-def _with_added_cells(silver: DataFrame, entity_columns: DataFrame, template: Template) -> DataFrame:
+def _with_added_cells(
+    silver: DataFrame, entity_columns: DataFrame, template: Template
+) -> DataFrame:
     """The pages of template tables with ``added``: cells neither declared as such nor dropped."""
     dropped = (
         entity_columns.where("dropped")
@@ -118,7 +120,9 @@ def _inherited_tables(template: Template) -> list[Table]:
     return [template[name] for name in sorted(names)]
 
 
-def _inherited_columns(found: Sequence[FoundColumn], template: Template) -> list[tuple[str, Column]]:
+def _inherited_columns(
+    found: Sequence[FoundColumn], template: Template
+) -> list[tuple[str, Column]]:
     columns = []
     for table in _inherited_tables(template):
         cells = f"if(entity = {text_literal(table.token)}, NULL, {_added_map(table)})"

@@ -23,6 +23,7 @@ from pageloom.operators.blocks import (
 )
 from pageloom.operators.graphs import shortest_paths
 from pageloom.operators.joins import skew_join
+from pageloom.sources.scratch import materialize
 from pageloom.template import SKIPPED_TABLES, SOURCE_PAGE_TITLE, UNASSIGNED_MARK
 
 CATALOG_COLUMNS = ["workbook_id", "table_id", "table_name"]
@@ -68,7 +69,7 @@ def find_source_pages(
     return skew_join(find_layouts(workbook_ids, edges), by_layout, "layout_id", "left")
 
 
-def list_tables(source_pages: DataFrame, edges: DataFrame, how: str = "inner") -> DataFrame:
+def list_tables(source_pages: DataFrame, edges: DataFrame) -> DataFrame:
     """One row per table block of each source page, with its place ``page_no`` and ``pos``."""
     tables = select_blocks(edges, TABLE_BLOCK).selectExpr(
         "parent_id AS source_page_id",
@@ -77,7 +78,7 @@ def list_tables(source_pages: DataFrame, edges: DataFrame, how: str = "inner") -
         "block_id AS table_id",
         "title AS table_name",
     )
-    return skew_join(source_pages, tables, "source_page_id", how)
+    return skew_join(source_pages, tables, "source_page_id")
 
 
 def build_catalog(workbooks: DataFrame, edges: DataFrame) -> DataFrame:
@@ -95,13 +96,14 @@ def without_skipped(tables: DataFrame, skipped: Sequence[str] = SKIPPED_TABLES)
 def nest_catalog(workbooks: DataFrame, edges: DataFrame) -> DataFrame:
     """Each workbook that has a source page, with the list of its ``tables`` in page order."""
     source_pages = find_source_pages(assigned_workbooks(workbooks), edges)
-    listed = list_tables(source_pages.where("source_page_id IS NOT NULL"), edges, "left")
-    return listed.groupBy("workbook_id").agg(
-        F.expr(
-            "transform(sort_array(collect_list(struct(page_no, pos, table_name, table_id))"
-            " FILTER (WHERE pos IS NOT NULL)),"
-            " item -> struct(item.table_name AS table_name, item.table_id AS table_id)) AS tables"
-        )
+    found = materialize(source_pages.where("source_page_id IS NOT NULL"))
+    in_page_order = F.expr(
+        "transform(sort_array(collect_list(struct(page_no, pos, table_name, table_id))),"
+        " item -> struct(item.table_name AS table_name, item.table_id AS table_id)) AS tables"
+    )
+    lists = list_tables(found, edges).groupBy("workbook_id").agg(in_page_order)
+    return found.join(lists, "workbook_id", "left").selectExpr(
+        "workbook_id", "coalesce(tables, array()) AS tables"
     )
 
 

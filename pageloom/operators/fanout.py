@@ -30,7 +30,8 @@ def forecast_role_rows(silver: DataFrame, owners: DataFrame) -> DataFrame:
     )
     domain_rows = parents.groupBy("Domain").agg(F.expr("count(DISTINCT struct(Name)) AS names"))
 
-    sizes = (f"greatest(size({quote(link.name)}), 1L)" for link in relations if link.name != "Domain")
+    other_lists = [quote(link.name) for link in relations if link.name != "Domain"]
+    sizes = (f"greatest(size({name}), 1L)" for name in other_lists)
     links = tables["Roles"].selectExpr(
         "id AS role_id",
         "workbook_id",

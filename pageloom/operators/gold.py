@@ -139,11 +139,11 @@ class _Builder:
 
     def pack_plain(self, tables: Sequence[Table]) -> _Pack:
         """Tables without relations need no union: one projection spreads them over gold."""
-        sources = defaultdict(list)
+        sources = defaultdict(list, entity=[], workbook_id=[])
         for table in tables:
             case = f"WHEN {text_literal(table.name)} THEN"
             sources["entity"].append(f"{case} {text_literal(table.token)}")
-            for name, gold_name in {"workbook_id": "workbook_id", **self._gold_names(table)}.items():
+            for name, gold_name in self._gold_names(table).items():
                 sources[gold_name].append(f"{case} {quote(name)}")
         columns = [
             f"CASE table_name {' '.join(cases)} END AS {quote(name)}"

@@ -70,7 +70,9 @@ def one_sided_links(pages: DataFrame, links: Sequence[TwoWayLink]) -> DataFrame:
         claims.groupBy("link_name", "from_id", "to_id")
         .agg(F.expr("any(is_forward) AS by_forward"), F.expr("count(*) AS claims"))
         .where("claims = 1")
-        .selectExpr("*", "NOT by_forward AS is_forward", "if(by_forward, to_id, from_id) AS page_id")
+        .selectExpr(
+            "*", "NOT by_forward AS is_forward", "if(by_forward, to_id, from_id) AS page_id"
+        )
     )
     return skew_join(unanswered, sides, ["link_name", "is_forward", "page_id"]).selectExpr(
         "link_name",

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pageloom.functions.expressions import let, literal_map, quote
+from pageloom.functions.expressions import let, literal_map
 from pageloom.functions.names import (
     GOLD_SUFFIXES,
     SYSTEM_COLUMNS,

@@ -19,7 +19,7 @@ _SYSTEM_TYPES = "id string, created_time timestamp, last_edited_time timestamp,
 
 
 def to_records(silver: DataFrame) -> DataFrame:
-    """Each page's ``table_name`` and ``record``. A column named like a system column is left out."""
+    """Each page's ``table_name`` and ``record``, less any column named like a system column."""
     system_values = (
         F.col("page_id"),
         iso_time("created_time"),

@@ -37,7 +37,9 @@ def with_own_version(rows: DataFrame, entities: Sequence[str] = ENTITIES) -> Dat
         )
         return f"CASE entity {cases} END"
 
-    return rows.selectExpr("*", f"{own('id')} AS _page_id", f"{own('last_edited_time')} AS _version")
+    return rows.selectExpr(
+        "*", f"{own('id')} AS _page_id", f"{own('last_edited_time')} AS _version"
+    )
 
 
 def keep_latest(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
@@ -73,7 +75,7 @@ def version_counts(rows: DataFrame) -> DataFrame:
 
 
 def replayed_versions(rows: DataFrame) -> DataFrame:
-    """The page versions that more than one load brought, with the rows of the first and the rest."""
+    """The page versions that several loads brought, with the rows of the first and the rest."""
     loads = (
         with_own_version(rows)
         .where(HAS_VERSION)
@@ -156,7 +158,9 @@ def column_fill(rows: DataFrame) -> DataFrame:
         F.expr(f"map({counts}) AS filled"), F.count("*").alias("entity_rows")
     )
     return (
-        entities.selectExpr("entity", "explode(filled) AS (column_name, filled_rows)", "entity_rows")
+        entities.selectExpr(
+            "entity", "explode(filled) AS (column_name, filled_rows)", "entity_rows"
+        )
         .where("filled_rows > 0")
         .select(
             "*",

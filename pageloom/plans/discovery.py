@@ -31,7 +31,9 @@ def discover_table_catalog(
     return catalog.read()
 
 
-def catalog_by_workbook(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def catalog_by_workbook(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Export one JSON record per workbook with the ordered list of its tables."""
     workbooks = read_table(spark, data_dir, "workbooks")
     nested = discovery.nest_catalog(workbooks, read_edges(spark, data_dir))

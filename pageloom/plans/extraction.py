@@ -87,7 +87,9 @@ def extract_direct_tables(
     )
 
 
-def advance_checkpoints(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def advance_checkpoints(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Save where each table's next extraction starts, holding back tables whose listing broke."""
     store = CheckpointStore(spark, output_path(spark, out_dir, "checkpoints"))
     store.start_with(read_table(spark, data_dir, "sync_checkpoints"))
@@ -152,7 +154,9 @@ def quarantine_responses(
     """
     validated = materialize(listings.validate_responses(_all_responses(spark, data_dir)))
     accepted = VersionedTable(spark, output_path(spark, out_dir, "accepted_responses"))
-    accepted.replace(validated.where("reason IS NULL").drop("reason", "error_code", "incomplete_at"))
+    accepted.replace(
+        validated.where("reason IS NULL").drop("reason", "error_code", "incomplete_at")
+    )
     quarantine = VersionedTable(spark, output_path(spark, out_dir, "quarantine"))
     quarantine.replace(
         validated.selectExpr(

@@ -146,7 +146,9 @@ def people_optional_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     people = tables["People"].selectExpr(
         "id AS PeopleID", "workbook_id", "Name AS PeopleName", "Notes", "Affiliated_Companies"
     )
-    companies = tables["Companies"].selectExpr("id AS CompaniesID", "Name AS CompaniesName", "Notes")
+    companies = tables["Companies"].selectExpr(
+        "id AS CompaniesID", "Name AS CompaniesName", "Notes"
+    )
     locations = tables["Locations"].selectExpr("id AS LocationsID", "City")
 
     rows = expand(people, "Affiliated_Companies")
@@ -165,7 +167,9 @@ def student_action_items(
     return _join_assigners(write_json_lines(rows, path))
 
 
-def gold_fanout_forecast(spark: SparkSession, data_dir: str, limit: int = FANOUT_LIMIT) -> DataFrame:
+def gold_fanout_forecast(
+    spark: SparkSession, data_dir: str, limit: int = FANOUT_LIMIT
+) -> DataFrame:
     """Tell how many gold rows each role will have without building them, and flag large ones."""
     forecast = forecast_role_rows(read_silver(spark, data_dir), read_owners(spark, data_dir))
     return forecast.selectExpr("*", f"coalesce(gold_rows > {limit}, true) AS over_limit")

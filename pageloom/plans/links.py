@@ -86,7 +86,8 @@ def domain_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def domain_role_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the roles in each domain, alone and together with all domains below it."""
-    tables = read_flat_tables(spark, data_dir, {"Domains": ["Name", "Parents"], "Roles": ["Domain"]})
+    columns = {"Domains": ["Name", "Parents"], "Roles": ["Domain"]}
+    tables = read_flat_tables(spark, data_dir, columns)
     domains = tables["Domains"]
     above = _ancestor_paths(domains).where("domain_id != ancestor_id").drop("hops")
     at_or_above = above.union(domains.select("id", "id"))

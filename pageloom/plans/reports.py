@@ -218,9 +218,9 @@ def interview_round_results(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("count(Prep_Hours) AS timed"),
         )
     )
-    cohorts = _student_workbooks(spark, data_dir).select("workbook_id", "Cohort").dropna().distinct()
+    cohorts = _student_workbooks(spark, data_dir).select("workbook_id", "Cohort").dropna()
     return (
-        skew_join(by_workbook, cohorts, "workbook_id")
+        skew_join(by_workbook, cohorts.distinct(), "workbook_id")
         .groupBy("Cohort", "round_name")
         .agg(
             F.expr("sum(interviews) AS interviews"),

@@ -48,7 +48,9 @@ ACTION_ITEM_FIELDS = (
 )
 
 
-def build_silver_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_silver_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write one JSON-lines dataset per table name, and return the written values one per row.
 
     Pages that are unreadable or have a column named like a system column are listed in
@@ -123,10 +125,9 @@ def merge_silver_snapshot(
 def silver_action_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the action items of all workbooks, with a column of each supported kind."""
     items = flatten_table(read_silver(spark, data_dir), "Action Items", ACTION_ITEM_FIELDS)
+    joined = items.withColumns({name: join_items(name) for name in ("Assigned_By", "Exercise")})
     names = [column.name for column in ACTION_ITEM_FIELDS]
-    return items.select("id", "workbook_id", "created_time", "last_edited_time", *names).withColumns(
-        {name: join_items(name) for name in ("Assigned_By", "Exercise")}
-    )
+    return joined.select("id", "workbook_id", "created_time", "last_edited_time", *names)
 
 
 def named_action_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +172,8 @@ def file_attachments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recover_dropped_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the full text of the cells that lose content because silver keeps one fragment."""
-    texts = explode_properties(read_current_pages(spark, data_dir), "title", "rich_text").selectExpr(
+    columns = explode_properties(read_current_pages(spark, data_dir), "title", "rich_text")
+    texts = columns.selectExpr(
         "*", "if(property.type = 'title', property.title, property.rich_text) AS parts"
     )
     compared = texts.select(

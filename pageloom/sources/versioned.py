@@ -146,8 +146,8 @@ class VersionedTable:
         return live.drop(*(set(live.columns) - set(schema.names)))
 
     def _removed_keys(self, schema: StructType, changes: list[Change]) -> DataFrame:
-        key_schema = self._with_key(self._scan(schema, changes[0]["added"])).select(*self.key).schema
-        return self._numbered(key_schema, changes, "removed")
+        keyed = self._with_key(self._scan(schema, changes[0]["added"]))
+        return self._numbered(keyed.select(*self.key).schema, changes, "removed")
 
     def _numbered(self, schema: StructType, changes: list[Change], role: str) -> DataFrame:
         scans = [

@@ -29,13 +29,15 @@ class EditActivity:
 
         Counting afresh, rather than adding, is what makes a repeated batch harmless.
         """
-        seen = materialize(pages.select(*_EDIT).distinct())
-        known = self._ledger.read() if self._ledger.exists() else seen.limit(0)
-        self._ledger.append(seen.join(known, _EDIT, "left_anti"))
-
         day = utc_day("last_edited_time").alias("edit_day")
-        touched = seen.select("workbook_id", day).distinct()
-        edits = skew_join(self._ledger.read().select("*", day), touched, _DAY, "left_semi")
+        seen = pages.select(*_EDIT, day).distinct()
+        if self._ledger.exists():
+            seen = materialize(seen)
+            touched = seen.select(*_DAY).distinct()
+            known = materialize(skew_join(self._ledger.read(), touched, _DAY, "left_semi"))
+            edits = known.unionByName(self._ledger.append(seen.join(known, _EDIT, "left_anti")))
+        else:
+            edits = self._ledger.append(seen)
         self.days.upsert(
             edits.groupBy(*_DAY).agg(
                 F.count("*").alias("edits"),

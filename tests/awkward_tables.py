@@ -16,8 +16,30 @@ WORKBOOKS = [f"w{n}" for n in range(9)]
 TABLE_NAMES = [*TEMPLATE, "LeetCode Problems", "", "roles", " Roles\t", "a/b=%", "Übung", "x" * 300]
 TEXTS = ["Acme", " acme ", "ÉCOLE", "école", "", "007", "a|b", "@Ann", "🙂", "q\"\\\n", "null"]
 TEXTS += ["\tOffer Evaluation ", "Offer Evaluation"]
-ODD_NAMES = ["id", "created time", "workbook_id", "a b", "a_b", "a'_b", "URL", "Url", "Q&A", "QA", ""]
-ODD_NAMES += ["v1.2 `x`", "Ä", "ä", "Notes", "Name'", "Description", "entity", "back\\slash", "${x}"]
+ODD_NAMES = [
+    "id",
+    "created time",
+    "workbook_id",
+    "a b",
+    "a_b",
+    "a'_b",
+    "URL",
+    "Url",
+    "Q&A",
+    "QA",
+    "",
+]
+ODD_NAMES += [
+    "v1.2 `x`",
+    "Ä",
+    "ä",
+    "Notes",
+    "Name'",
+    "Description",
+    "entity",
+    "back\\slash",
+    "${x}",
+]
 KINDS = ["title", "rich_text", "relation", "select", "date", "people", "files", "url", "number"]
 KINDS += ["checkbox", "formula", "status"]
 EDIT_HOURS = [0, 0.25, 0.5, 1.0001, 218.5, 222.99999, 1500]
@@ -32,7 +54,9 @@ ORDERLY_BLOCKS = [
     b.response("tidy", [b.block("drills", "child_database", "Exercises")], page_no=1),
     b.response("drill", [b.block(key, "child_database", "Offers") for key in ("o2", "o1")]),
 ]
-ORDERLY_RESULTS = [b.response("drills", [b.result("drill", {"Name": b.title("Offer Evaluation\n")})])]
+ORDERLY_RESULTS = [
+    b.response("drills", [b.result("drill", {"Name": b.title("Offer Evaluation\n")})])
+]
 
 
 def write_awkward_tables(folder: Path, seed: int) -> str:
@@ -45,7 +69,9 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
         workbooks=_with_repeats(rng, _workbooks() + [b.workbook("tidy")]),
         students=_with_repeats(rng, _students(rng)),
         sync_checkpoints=[
-            (f"t{n}", rng.choice([None, b.at(0.25), b.at(0.55), b.at(220)])) for n in range(0, 40, 2)
+            (
+                f"t{n}", rng.choice([None, b.at(0.25), b.at(0.55), b.at(220)])
+            ) for n in range(0, 40, 2)
         ],
         warehouse_rows=_warehouse_rows(rng),
         export_lines=_export_lines(rng),
@@ -137,7 +163,9 @@ def _listing(rng, source_id, fetch, items, flaws):
         body = {"results": part, "has_more": more, "next_cursor": rng.choice([None, f"c{page_no}"])}
         status = rng.choice([None, 429]) if rng.random() < flaws else 200
         if rng.random() < flaws or status == 429:
-            body = rng.choice([{"code": "slow_down"}, {"results": None}, {"results": "x", "code": "y"}])
+            body = rng.choice(
+                [{"code": "slow_down"}, {"results": None}, {"results": "x", "code": "y"}]
+            )
         if rng.random() >= flaws:
             spoiled = _maybe_spoiled(rng, body, flaws)
             yield b.response(source_id, spoiled, page_no, fetch=fetch, status=status)
@@ -145,7 +173,9 @@ def _listing(rng, source_id, fetch, items, flaws):
 
 def _query_responses(rng):
     def item(name):
-        found = b.result(rng.choice(_page_ids(name)), _properties(rng, name), rng.choice(EDIT_HOURS))
+        found = b.result(
+            rng.choice(_page_ids(name)), _properties(rng, name), rng.choice(EDIT_HOURS)
+        )
         if rng.random() < 0.1:
             del found[rng.choice(list(found))]
         elif rng.random() < 0.1:
@@ -166,13 +196,17 @@ def _block_responses(rng):
     tables.append(b.block("t3", "child_database", "Renamed"))
     layouts = [b.block(f"l{n}", "column_list", has_children=n > 0) for n in range(6)]
     columns = [b.block(f"c{n}", "column") for n in range(6)]
-    sources = [b.block(f"s{n}", "child_page", "Source Data" if n else "Source data") for n in range(6)]
+    sources = [
+        b.block(f"s{n}", "child_page", "Source Data" if n else "Source data") for n in range(6)
+    ]
     strays = [b.block("p", "paragraph"), {"id": "c1"}, b.block("w1", "toggle", has_children=False)]
     choices = {name: layouts + tables[:2] * 2 + tables[-2:] + strays for name in WORKBOOKS[:-1]}
     choices |= {item["id"]: columns + strays for item in layouts}
     choices |= {item["id"]: sources + strays for item in columns}
     lists = {parent: rng.choices(options, k=5) for parent, options in choices.items()}
-    lists |= {item["id"]: rng.choices(tables + strays, k=rng.choice([0, 30, 60])) for item in sources}
+    lists |= {
+        item["id"]: rng.choices(tables + strays, k=rng.choice([0, 30, 60])) for item in sources
+    }
     return [
         row
         for parent, items in lists.items()
@@ -197,7 +231,9 @@ def _students(rng):
         }
 
     return [
-        b.parent_row("student_id", f"u{n}", _maybe_spoiled(rng, properties(), 0.1)) for n in range(8)
+        b.parent_row(
+            "student_id", f"u{n}", _maybe_spoiled(rng, properties(), 0.1)
+        ) for n in range(8)
     ]
 
 
@@ -220,7 +256,9 @@ def _warehouse_rows(rng):
     texts = ["entity", "workbook_id", "studentuniversalid", "companiesname", "title", "stage"]
     others = ["load_id bigint", "base_salary double", "assigned_by array<string>", "done boolean"]
     rows = [
-        {name.lower(): value for name, value in _record(rng).items()} | {"load_id": rng.choice([1, 2, 9])}
+        {name.lower(): value for name, value in _record(rng).items()} | {
+            "load_id": rng.choice([1, 2, 9])
+        }
         for _ in range(90)
     ]
     schema = ", ".join([*others, *(f"{name} string" for name in texts), *own])

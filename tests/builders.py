@@ -79,7 +79,11 @@ def workbook(workbook_id, *title_parts):
 
 
 def student(name, *workbook_ids):
-    columns = {"Name": title(name), "Universal ID": text(f"0{name}"), "Workbooks": links(*workbook_ids)}
+    columns = {
+        "Name": title(name),
+        "Universal ID": text(f"0{name}"),
+        "Workbooks": links(*workbook_ids),
+    }
     return parent_row("student_id", name, columns)
 
 
@@ -99,7 +103,11 @@ def response(source_id, results, page_no=0, more=False, fetch=1, status=200):
     """A row of a response table. Anything but a list is taken as the raw body."""
     body = results
     if isinstance(results, list):
-        body = {"results": results, "has_more": more, "next_cursor": f"c{page_no}" if more else None}
+        body = {
+            "results": results,
+            "has_more": more,
+            "next_cursor": f"c{page_no}" if more else None,
+        }
     return {
         "source_id": source_id,
         "fetch_id": fetch,

@@ -16,7 +16,9 @@ from tests.duck import run_statement
 
 @pytest.fixture(params=["sample", "awkward"])
 def data_dir(request, spark, samples, tmp_path):
-    return str(samples / "sf0.1") if request.param == "sample" else write_awkward_tables(tmp_path, 3)
+    if request.param == "sample":
+        return str(samples / "sf0.1")
+    return write_awkward_tables(tmp_path, seed=3)
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
@@ -28,7 +30,9 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
 def test_delay_percentiles_are_within_one_percent_in_rank(spark, data_dir):
     exact = dict(bag(run_statement("sorted_landing_delays", data_dir)).keys())
     rows = approx_landing_delay(spark, data_dir).collect()
-    assert {row.table_name: row.edits for row in rows} == {name: len(d) for name, d in exact.items()}
+    assert {row.table_name: row.edits for row in rows} == {
+        name: len(d) for name, d in exact.items()
+    }
     for name, edits, *estimates in rows:
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
             low, high = max(floor((share - 0.01) * edits), 1), ceil((share + 0.01) * edits)
@@ -59,7 +63,8 @@ def test_a_target_at_the_threshold_is_found_among_more_ids_than_the_sketch_holds
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_pay_estimates_beat_the_mean_on_held_out_roles(spark, samples, scale):
     rows = estimate_market_base(spark, str(samples / scale)).collect()
-    known = dict(bag(run_statement("role_market_pay", samples / scale), "role_id", "market_base").keys())
+    quotes = run_statement("role_market_pay", samples / scale).to_pylist()
+    known = {row["role_id"]: row["market_base"] for row in quotes}
     assert {row.role_id: row.known_base for row in rows if row.known_base} == pytest.approx(known)
     assert all(isfinite(row.estimated_base) and row.estimated_base > 0 for row in rows)
 
@@ -92,7 +97,9 @@ def test_models_cope_with_awkward_pages(spark, tmp_path):
     ("test_from", "split", "pay", "chance"),
     [("2025-01-01T00:00:00Z", "train", 90.0, 1.0), ("2024-03-01T00:00:00Z", "test", None, None)],
 )
-def test_one_training_row_is_enough_and_none_gives_null(spark, tmp_path, test_from, split, pay, chance):
+def test_one_training_row_is_enough_and_none_gives_null(
+    spark, tmp_path, test_from, split, pay, chance
+):
     pages = [
         page("Market Compensation", "quote", {"Market Base": number(90)}),
         page("Roles", "paid", {"Market Compensation": links("quote")}),
@@ -101,7 +108,12 @@ def test_one_training_row_is_enough_and_none_gives_null(spark, tmp_path, test_fr
         page("Interviews", "planned", None),
     ]
     data_dir = land(tmp_path, table_pages=pages)
-    estimates = bag(estimate_market_base(spark, data_dir, test_from), "data_split", "estimated_base")
+    estimates = bag(
+        estimate_market_base(spark, data_dir, test_from), "data_split", "estimated_base"
+    )
     assert set(estimates) == {(split, pay), ("unlabeled", pay)}
     chances = predict_interview_outcome(spark, data_dir, test_from)
-    assert set(bag(chances, "data_split", "pass_probability")) == {(split, chance), ("unlabeled", chance)}
+    assert set(bag(chances, "data_split", "pass_probability")) == {
+        (split, chance),
+        ("unlabeled", chance),
+    }

@@ -3,7 +3,11 @@
 from datetime import timedelta
 
 from pageloom.operators import extraction, listings
-from pageloom.plans.extraction import advance_checkpoints, extract_changed_pages, quarantine_responses
+from pageloom.plans.extraction import (
+    advance_checkpoints,
+    extract_changed_pages,
+    quarantine_responses,
+)
 from pageloom.sources.versioned import VersionedTable
 from tests.builders import at, bag, frame, land, response, result, title, tree, workbook
 
@@ -11,7 +15,10 @@ from tests.builders import at, bag, frame, land, response, result, title, tree,
 def test_a_listing_counts_up_to_its_first_failed_or_lost_response(spark):
     responses = [
         *(response("whole", [], n, more=n < 2) for n in (2, 0, 1, 1)),
-        *(response("throttled", [], n, more=n < 2, status=s) for n, s in enumerate([200, 429, 200])),
+        *(
+            response("throttled", [], n, more=n < 2, status=s)
+            for n, s in enumerate([200, 429, 200])
+        ),
         *(response("gap", [], n, more=n < 3) for n in (0, 1, 3)),
         response("headless", [], 1),
         response("unanswered", None, status=None),
@@ -38,7 +45,12 @@ def test_all_responses_of_a_listing_are_read(spark):
 
 
 def test_the_checkpoint_filter_is_strict_unless_there_is_an_overlap(spark):
-    rows = [("before", at(1), at(2)), ("at", at(2), at(2)), ("after", at(3), at(2)), ("new", at(0), None)]
+    rows = [
+        ("before", at(1), at(2)),
+        ("at", at(2), at(2)),
+        ("after", at(3), at(2)),
+        ("new", at(0), None),
+    ]
     pages = frame(spark, "id string, last_edited_time timestamp, edited_after timestamp", rows)
     strict = extraction.edited_after_checkpoint(pages)
     assert set(bag(strict, "id")) == {("after",), ("new",)}

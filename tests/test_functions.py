@@ -3,7 +3,6 @@
 from datetime import UTC, date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from pageloom.functions.expressions import text_literal
 from pageloom.functions.json_text import is_json_object, parse_object
@@ -65,7 +64,10 @@ def test_times_are_cut_in_utc_across_clock_changes_and_before_the_epoch(spark):
 
 def test_naming_rules():
     assert token_of("Resumes & Profiles") == "ResumesProfiles"
-    assert [sanitize(name) for name in ("Resumes_&_Profiles", "a,b#@")] == ["Resumes__Profiles", "ab"]
+    assert [sanitize(name) for name in ("Resumes_&_Profiles", "a,b#@")] == [
+        "Resumes__Profiles",
+        "ab",
+    ]
     assert portable_name("v1.2_`Größe`&") == "v1_2__Größe_"
 
 

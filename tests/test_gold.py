@@ -19,7 +19,9 @@ from tests.duck import run_statement
 
 
 def named(table_name, page_id, workbook="w", **properties):
-    return page(table_name, page_id, {"Name": title(page_id.upper()), **properties}, workbook=workbook)
+    return page(
+        table_name, page_id, {"Name": title(page_id.upper()), **properties}, workbook=workbook
+    )
 
 
 DOMAINS = [
@@ -83,7 +85,14 @@ def test_a_role_has_a_row_per_company_and_distinct_parent_domain(gold):
 
 
 def test_lookups_add_no_rows_and_match_only_their_own_table(gold):
-    columns = ["City", "FunctionalUnitsName", "Market_Base", "RecruiterName", "DomainName", "LevelsID"]
+    columns = [
+        "City",
+        "FunctionalUnitsName",
+        "Market_Base",
+        "RecruiterName",
+        "DomainName",
+        "LevelsID",
+    ]
     assert gold("Roles", *columns) == {("Oslo", "UNIT", 100, "KIM", "C", None): 6, (None,) * 6: 1}
 
 
@@ -139,7 +148,11 @@ def test_the_template_matches_the_declared_sample_columns(spark, samples):
 
 @pytest.mark.parametrize(
     ("target", "join", "error"),
-    [("Typo", Inherit(), ValueError), ("A", LookUp({"Nme": "N"}), ValueError), ("A", Inherit(), CycleError)],
+    [
+        ("Typo", Inherit(), ValueError),
+        ("A", LookUp({"Nme": "N"}), ValueError),
+        ("A", Inherit(), CycleError),
+    ],
 )
 def test_a_faulty_template_is_refused(target, join, error):
     with pytest.raises(error):

@@ -50,7 +50,11 @@ def test_pages_are_filtered_in_the_scan_and_thinned_before_the_shuffle(spark, sa
 
 
 @pytest.mark.parametrize(
-    "job", [silver.named_action_items, silver.recover_dropped_text, reports.action_items_by_assigner]
+    "job", [
+        silver.named_action_items,
+        silver.recover_dropped_text,
+        reports.action_items_by_assigner,
+    ]
 )
 def test_filters_on_decoded_values_do_not_repeat_the_parse(spark, samples, job):
     assert final_plan(job(spark, str(samples / "sf0.001"))).count("from_json(") == 1

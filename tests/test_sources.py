@@ -23,7 +23,9 @@ def pairs(spark, **values):
 
 
 def written_records(folder):
-    lines = [line for path in Path(folder).glob("part-*") for line in path.read_bytes().splitlines()]
+    lines = [
+        line for path in Path(folder).glob("part-*") for line in path.read_bytes().splitlines()
+    ]
     return [json.loads(line) for line in lines]
 
 
@@ -38,7 +40,9 @@ def test_responses_can_land_as_json_lines(spark, tmp_path):
 def test_json_lines_keep_nulls_and_microseconds(spark, tmp_path):
     rows = frame(spark, "name string, at timestamp", [(None, b.at(0).replace(microsecond=7))])
     assert bag(write_json_lines(rows, f"{tmp_path}/out")) == bag(rows)
-    assert written_records(tmp_path / "out") == [{"name": None, "at": "2024-03-01T00:00:00.000007Z"}]
+    assert written_records(tmp_path / "out") == [
+        {"name": None, "at": "2024-03-01T00:00:00.000007Z"}
+    ]
 
 
 def test_scratch_tables_go_to_the_shared_folder(spark):
@@ -121,7 +125,12 @@ def test_a_published_file_is_never_replaced(spark, tmp_path):
 
 
 def test_silver_records_keep_nulls_and_lists_and_problems_are_reported(spark, tmp_path):
-    columns = {"Tags": b.links("x", "y"), "Note": b.text(), "Ref": b.text("007"), "id": b.text("own")}
+    columns = {
+        "Tags": b.links("x", "y"),
+        "Note": b.text(),
+        "Ref": b.text("007"),
+        "id": b.text("own"),
+    }
     pages = [b.page("a/b", "p", columns), b.page("", "unreadable", None)]
     build_silver_tables(spark, b.land(tmp_path / "in", table_pages=pages), str(tmp_path))
 
@@ -148,7 +157,9 @@ def test_a_refresh_leaves_the_files_of_other_tables_untouched(spark, tmp_path):
     datasets = TableDatasets(spark, f"{tmp_path}/silver_tables")
 
     def other_files():
-        return {path: path.stat().st_mtime_ns for path in Path(datasets.location("roles")).iterdir()}
+        return {
+            path: path.stat().st_mtime_ns for path in Path(datasets.location("roles")).iterdir()
+        }
 
     before = other_files()
     summary = refresh_silver_tables(spark, data_dir, str(tmp_path))

@@ -31,7 +31,9 @@ def stop_before_saving_progress(stream, store_path, apply_batch, every):
     runner.run_stream(stream, store_path, apply_and_stop, every)
 
 
-@pytest.mark.parametrize(("module", "name", "source"), STREAMS, ids=[name for _, name, _ in STREAMS])
+@pytest.mark.parametrize(
+    ("module", "name", "source"), STREAMS, ids=[name for _, name, _ in STREAMS]
+)
 def test_a_split_stream_with_a_replayed_batch_ends_right(
     spark, tmp_path, monkeypatch, module, name, source
 ):
@@ -54,7 +56,9 @@ def test_a_split_stream_with_a_replayed_batch_ends_right(
 def test_a_response_waits_for_the_one_before_it(spark, tmp_path, monkeypatch):
     sync = responses.StreamedSync(spark, str(tmp_path))
     monkeypatch.setattr(sync.gold, "refresh", lambda *_: None)
-    catalog = b.frame(spark, "workbook_id string, table_id string, table_name string", [("w", "t", "T")])
+    catalog = b.frame(
+        spark, "workbook_id string, table_id string, table_name string", [("w", "t", "T")]
+    )
 
     def arrives(page_no):
         row = b.response("t", [b.result(str(page_no))], page_no, more=True)

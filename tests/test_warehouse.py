@@ -42,9 +42,16 @@ def test_only_rows_below_the_greatest_version_go(spark):
 
 
 def test_a_looked_up_id_never_counts(spark):
-    rows = [(1, "Companies", "c", "1"), (1, "Companies", "c", "2"), (1, "Roles", "c", "0", "r", "1")]
+    rows = [
+        (1, "Companies", "c", "1"),
+        (1, "Companies", "c", "2"),
+        (1, "Roles", "c", "0", "r", "1"),
+    ]
     kept = versions.drop_superseded(frame(spark, COLUMNS, rows))
-    assert set(bag(kept, "entity", "companies_last_edited_time")) == {("Companies", "2"), ("Roles", "0")}
+    assert set(bag(kept, "entity", "companies_last_edited_time")) == {
+        ("Companies", "2"),
+        ("Roles", "0"),
+    }
 
 
 @pytest.mark.parametrize("batches_per_append", [2, 500])
@@ -145,5 +152,7 @@ def test_inferred_sample_rows_hold_every_value_of_every_record(spark, samples):
     assert Counter(
         (name, shown(value)) for row in rows for name, value in row.items() if value is not None
     ) == Counter(
-        (field["field_name"], shown(json.loads(field["value"]))) for field in fields if field["field_type"]
+        (
+            field["field_name"], shown(json.loads(field["value"]))
+        ) for field in fields if field["field_type"]
     )

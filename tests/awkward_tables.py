@@ -49,6 +49,10 @@ ORDERLY_PAGES = [
     b.page("Roles", "paid", {"Market Compensation": b.links("quote")}),
     b.page("Interviews", "held", {"Outcome": b.select("Passed")}),
 ]
+ORDERLY_STUDENTS = [
+    b.parent_row("student_id", key, {"Cohort": b.select("Fall"), "Workbooks": b.links(*owned)})
+    for key, owned in {"one": ["w0", "w1", "w0"], "two": ["w0"]}.items()
+]
 ORDERLY_BLOCKS = [
     *b.tree("tidy", {f"t{place}": name for place, name in enumerate(TABLE_NAMES)}),
     b.response("tidy", [b.block("drills", "child_database", "Exercises")], page_no=1),
@@ -67,7 +71,7 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
         query_responses=_with_repeats(rng, _query_responses(rng) + ORDERLY_RESULTS),
         block_responses=_with_repeats(rng, _block_responses(rng) + ORDERLY_BLOCKS),
         workbooks=_with_repeats(rng, _workbooks() + [b.workbook("tidy")]),
-        students=_with_repeats(rng, _students(rng)),
+        students=_with_repeats(rng, _students(rng) + ORDERLY_STUDENTS),
         sync_checkpoints=[
             (
                 f"t{n}", rng.choice([None, b.at(0.25), b.at(0.55), b.at(220)])

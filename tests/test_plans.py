@@ -24,7 +24,9 @@ def skewed(spark):
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
     return session.range(0, 30_000, 1, 8).selectExpr(
-        "if(id % 3 = 0, 'hot', string(id)) AS key", "id % 7 AS version", "sha1(string(id)) AS payload"
+        "if(id % 3 = 0, 'hot', string(id)) AS key",
+        "id % 7 AS version",
+        "sha1(string(id)) AS payload",
     )
 
 

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pageloom.operators.joins import skew_join
 from pageloom.operators.listings import (
     STRETCH,
-    Pick,
     accepted_responses,
+    latest_listings,
     listings_of,
-    one_fetch_per_source,
     parse_bodies,
 )
 from pageloom.operators.ordered import sum_before, with_running
@@ -28,20 +28,33 @@ _BLOCK_FIELDS = (
     f" {PAGE_BLOCK}: struct<title: string>, {TABLE_BLOCK}: struct<title: string>"
 )
 
+# ``F.min_by`` for the first of something, ``F.max_by`` for the last.
+Pick = Callable[[str, Column], Column]
+
 
 def listed_blocks(block_responses: DataFrame, listings: DataFrame) -> DataFrame:
     """One edge per block in the accepted responses of ``listings``, placed by page_no and pos."""
     return _edges(_parsed_responses(block_responses, listings))
 
 
-def children(block_responses: DataFrame, pick: Pick = F.max_by) -> DataFrame:
-    """The edges from each parent to the blocks of its latest (or first) listing."""
-    return listed_blocks(block_responses, one_fetch_per_source(listings_of(block_responses), pick))
+def children(block_responses: DataFrame) -> DataFrame:
+    """The edges from each parent to the blocks of its latest listing."""
+    return listed_blocks(block_responses, latest_listings(listings_of(block_responses)))
+
+
+def first_and_latest_children(block_responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The edges of each parent's first and of its latest listing, parsed together."""
+    edges = listed_blocks(block_responses, listings_of(block_responses))
+    spans = block_responses.groupBy(F.col("source_id").alias("parent_id")).agg(
+        F.min("fetch_id").alias("first_fetch"), F.max("fetch_id").alias("latest_fetch")
+    )
+    both = materialize(skew_join(edges, spans, "parent_id"))
+    return both.where("fetch_id = first_fetch"), both.where("fetch_id = latest_fetch")
 
 
 def numbered_children(block_responses: DataFrame) -> DataFrame:
     """``children`` with ``child_no``, each block's place among all children of its parent."""
-    listings = one_fetch_per_source(listings_of(block_responses))
+    listings = latest_listings(listings_of(block_responses))
     responses = with_running(
         materialize(_parsed_responses(block_responses, listings)),
         keys=["parent_id"],

@@ -211,13 +211,8 @@ def tables_at_any_depth(workbook_ids: DataFrame, edges: DataFrame) -> DataFrame:
         "parent_id AS source", "block_id AS target"
     )
     # Most blocks are leaves. Only those with children of their own take part in the search.
-    paths = shortest_paths(skew_join(steps, parents, "target", "left_semi"))
-    inner_blocks = skew_join(
-        paths.selectExpr("source AS workbook_id", "target AS parent_id", "hops"),
-        workbook_ids,
-        "workbook_id",
-        "left_semi",
-    )
+    paths = shortest_paths(skew_join(steps, parents, "target", "left_semi"), workbook_ids)
+    inner_blocks = paths.toDF("workbook_id", "parent_id", "hops")
     top_pages = workbook_ids.selectExpr("workbook_id", "workbook_id AS parent_id", "0 AS hops")
     tables = select_blocks(edges, TABLE_BLOCK).selectExpr(
         "parent_id", "block_id AS table_id", "title AS table_name"

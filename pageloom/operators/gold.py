@@ -19,13 +19,14 @@ from pageloom.operators.stacking import stack_by_name
 from pageloom.operators.students import OWNER_COLUMNS, with_owners
 from pageloom.template import TEMPLATE
 
+_TIMES = ("created_time", "last_edited_time")
 # The columns that a page keeps to itself when another inherits its gold rows.
-_NOT_INHERITED = ("created_time", "last_edited_time", "workbook_id")
+_NOT_INHERITED = (*_TIMES, "workbook_id")
 
 
 def format_times(pages: DataFrame) -> DataFrame:
     """Write both times of each page as gold time."""
-    return pages.withColumns({name: gold_time(name) for name in _NOT_INHERITED[:2]})
+    return pages.withColumns({name: gold_time(name) for name in _TIMES})
 
 
 def drop_back_links(rows: DataFrame, table: Table) -> DataFrame:
@@ -126,6 +127,7 @@ class _Builder:
         self._flat = FlatTables(pages, _fields_read(template, tables), [*carry, "_wanted"])
 
     def pack(self, table: Table) -> _Pack:
+        """A table's pages with all their joins done."""
         if table.name not in self._packs:
             names = self._gold_names(table)
             own = _Pack(
@@ -166,7 +168,8 @@ class _Builder:
             rows = pack.expanded().selectExpr(target_id, *map(quote, join.distinct_columns))
             return _Pack(rows.distinct(), [], list(join.distinct_columns))
         private = [table.gold_name(name) for name in _NOT_INHERITED]
-        rows = pack.rows.drop("_wanted", "_shard", *private).selectExpr("*", target_id)
+        rows = pack.rows.drop("_wanted", *private).selectExpr("*", target_id)
+        rows = rows.withColumnRenamed("_shard", f"_shard_of_{table.token}")
         return _Pack(rows, pack.lists, [name for name in pack.columns if name not in private])
 
     def _gold_names(self, table: Table) -> dict[str, str]:
@@ -183,6 +186,9 @@ class _Builder:
             name,
             "inner" if relation.join.required else "left",
         )
+        if shards := [column for column in target.rows.columns if column.startswith("_shard")]:
+            # The join has gathered the target's shards; they part again before they fan out.
+            rows = rows.repartition(table.gold_name("id"), *shards)
         lists = [other for other in own.lists if other != name]
         return _Pack(rows, lists + target.lists, own.columns + target.columns)
 

@@ -21,25 +21,33 @@ from pageloom.sources.scratch import materialize
 TASK_EDGES = 1_000_000
 
 
-def shortest_paths(edges: DataFrame) -> DataFrame:
+def shortest_paths(edges: DataFrame, starts: DataFrame | None = None) -> DataFrame:
     """Each ``source`` with every ``target`` it can reach, and the least ``hops``, at least one.
 
-    With all shortest paths of up to n hops known, each one of up to 2n hops is a shortest path of
-    exactly n hops followed by a known one. So every pass doubles the reach.
+    With all shortest paths of up to n hops known, each one of up to 2n hops is a known path and
+    then a stride of exactly n hops, so every pass doubles the reach. Given the distinct ``starts``
+    to search from, other nodes keep only their strides, and a pass over a tree is linear in it.
     """
-    known = newest = materialize(edges.selectExpr("source", "target", "1 AS hops").distinct())
-    reach = 1
-    while not (longest := newest.where(f"hops = {reach}")).isEmpty():
-        candidates = skew_join(
-            longest.selectExpr("source", "target AS via"),
-            known.selectExpr("source AS via", "target", f"hops + {reach} AS hops"),
-            "via",
+    steps = edges.selectExpr("source", "target", "1 AS hops").distinct()
+    if starts is None:
+        steps = steps.withColumn("is_start", F.lit(True))
+    else:
+        flags = starts.toDF("source").withColumn("is_start", F.lit(True))
+        steps = skew_join(steps, flags, "source", "left").fillna(False)
+
+    newest = materialize(steps)
+    known, reach = newest.where("is_start"), 1
+    while not (strides := newest.where(f"hops = {reach}")).where("is_start").isEmpty():
+        heads = known.unionByName(strides.where("NOT is_start")).withColumnRenamed("target", "via")
+        shortest = (
+            skew_join(heads, strides.selectExpr("source AS via", "target"), "via")
+            .groupBy("source", "target")
+            .agg(F.expr(f"min(hops) + {reach} AS hops"), F.expr("any(is_start) AS is_start"))
         )
-        shortest = candidates.groupBy("source", "target").agg(F.min("hops").alias("hops"))
         newest = materialize(shortest.join(known, ["source", "target"], "left_anti"))
-        known = known.unionByName(newest)
+        known = known.unionByName(newest.where("is_start"))
         reach *= 2
-    return known
+    return known.select("source", "target", "hops")
 
 
 def connected_components(edges: DataFrame, near: str, task_edges: int = TASK_EDGES) -> DataFrame:

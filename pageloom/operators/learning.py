@@ -62,7 +62,7 @@ def with_linked_traits(
         targets.selectExpr("table_name AS _source", "id AS _target", *taken),
     )
     traits = [
-        traits_of(f"{relation}.{name}", F.coalesce(F.col(relation)[name], F.array()))
+        traits_of(f"{relation}.{name}", F.col(relation)[name])
         for relation, names in columns.items()
         for name in names
     ]

@@ -10,8 +10,6 @@ Listings are judged on small headers, so response bodies are never gathered by l
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +21,6 @@ HTTP_OK = 200
 STRETCH = 1024
 PAGE_STAMP_FIELDS = "id: string, created_time: string, last_edited_time: string"
 
-# ``F.min_by`` for the first of something, ``F.max_by`` for the last.
-Pick = Callable[[Column | str, Column | str], Column]
-
 
 def listing_key(rows: DataFrame) -> list[str]:
     """The columns that identify a listing; ``origin`` is one where both kinds are mixed."""
@@ -107,10 +102,11 @@ def listings_of(responses: DataFrame) -> DataFrame:
     return judge_listings(response_headers(responses))
 
 
-def one_fetch_per_source(listings: DataFrame, pick: Pick = F.max_by) -> DataFrame:
-    """Each source's latest (or first) listing, even if that one failed."""
+def latest_listings(listings: DataFrame) -> DataFrame:
+    """Each source's latest listing, even if that one failed."""
     return listings.groupBy("source_id").agg(
-        *(pick(name, "fetch_id").alias(name) for name in ("accepted_responses", "fetch_id"))
+        F.expr("max(fetch_id) AS fetch_id"),
+        F.expr("max_by(accepted_responses, fetch_id) AS accepted_responses"),
     )
 
 

@@ -54,6 +54,12 @@ def merge_pages(stored: DataFrame, landed: DataFrame) -> DataFrame:
     return newest_pages(both)
 
 
+def properties_only_of(pages: DataFrame, table_names: Sequence[str]) -> DataFrame:
+    """Blank the properties of all other tables, so that these are neither shuffled nor parsed."""
+    kept = F.when(F.col("table_name").isin(*table_names), F.col("properties"))
+    return pages.withColumn("properties", kept)
+
+
 @cache
 def _decoded() -> Column:
     # A generator keeps later filters from being pushed down with their own copy of the parse.

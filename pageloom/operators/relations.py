@@ -18,7 +18,7 @@ from pageloom.functions.expressions import quote, text_literal
 from pageloom.operators.joins import skew_join
 
 # The most combinations that one row stands for when it is shuffled for the last time.
-SHARD_ROWS = 1000
+SHARD_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -100,7 +100,10 @@ def resolve_links(
         item = f"struct(_target AS {relations[slot]}{taken})"
         return f"collect_list(if(_slot = {slot}, {item}, NULL)) AS {relations[slot]}"
 
+    found = skew_join(items, targets, ["_source", "_target"], "left")
+    own = pages.drop(*(link.relation for link in links)).selectExpr(*key, "struct(*) AS _page")
     # The join scatters a page's links, so combining them before the shuffle would gain nothing.
-    found = skew_join(items, targets, ["_source", "_target"], "left").repartition(*key)
-    resolved = found.groupBy(*key).agg(*(F.expr(gathered(*pair)) for pair in enumerate(links)))
-    return pages.drop(*(link.relation for link in links)).join(resolved, list(key), "left")
+    by_page = found.unionByName(own, allowMissingColumns=True).repartition(*key).groupBy(*key)
+    lists = [F.expr(gathered(slot, link)) for slot, link in enumerate(links)]
+    resolved = by_page.agg(F.expr("any_value(_page) IGNORE NULLS AS _page"), *lists)
+    return resolved.selectExpr("_page.*", *relations)

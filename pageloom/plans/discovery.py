@@ -10,7 +10,7 @@ from pageloom.functions.text import join_items
 from pageloom.operators import blocks, discovery
 from pageloom.operators.extraction import landed_pages
 from pageloom.operators.joins import skew_join
-from pageloom.operators.listings import listings_of, one_fetch_per_source
+from pageloom.operators.listings import latest_listings, listings_of
 from pageloom.plans.inputs import read_catalog, read_edges, read_owners
 from pageloom.sources.json_lines import write_json_lines
 from pageloom.sources.scratch import materialize, output_path
@@ -53,10 +53,10 @@ def discovery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the tables added, removed or renamed between the first and the latest block listings."""
-    first_edges = blocks.children(read_table(spark, data_dir, "block_responses"), F.min_by)
+    eras = blocks.first_and_latest_children(read_table(spark, data_dir, "block_responses"))
     workbooks = read_table(spark, data_dir, "workbooks")
-    first_catalog = discovery.build_catalog(workbooks, materialize(first_edges))
-    return discovery.compare_catalogs(first_catalog, read_catalog(spark, data_dir))
+    old, new = (discovery.build_catalog(workbooks, edges) for edges in eras)
+    return discovery.compare_catalogs(old, new)
 
 
 def template_table_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,4 +214,4 @@ def find_page_by_title(spark: SparkSession, data_dir: str, name: str = EXERCISE_
 
 
 def _latest_pages(query_responses: DataFrame) -> DataFrame:
-    return landed_pages(query_responses, one_fetch_per_source(listings_of(query_responses)))
+    return landed_pages(query_responses, latest_listings(listings_of(query_responses)))

@@ -14,7 +14,7 @@ from pageloom.operators import gold
 from pageloom.operators.added_properties import build_gold_with_added
 from pageloom.operators.fanout import forecast_role_rows
 from pageloom.operators.joins import look_up
-from pageloom.operators.pages import FlatTables, decode_pages, merge_pages
+from pageloom.operators.pages import FlatTables, decode_pages, merge_pages, properties_only_of
 from pageloom.operators.relations import expand
 from pageloom.operators.staleness import Dependencies
 from pageloom.operators.students import OWNER_COLUMNS, with_owners
@@ -177,8 +177,10 @@ def gold_fanout_forecast(
 
 def gold_pages_to_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which gold pages the landed edits make stale, directly or through their lookups."""
-    stored = read_table(spark, data_dir, "table_pages")
-    merged = decode_pages(merge_pages(stored, read_tagged_pages(spark, data_dir)))
+    linking = [table.name for table in TEMPLATE.values() if table.joins]
+    stored = properties_only_of(read_table(spark, data_dir, "table_pages"), linking)
+    landed = properties_only_of(read_tagged_pages(spark, data_dir), linking)
+    merged = decode_pages(merge_pages(stored, landed))
     stale = Dependencies(merged, changed=F.col("changed")).stale_pages()
     return stale.select(
         token_column("table_name").alias("entity"), "page_id", "workbook_id", "hops"

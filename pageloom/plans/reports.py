@@ -11,10 +11,16 @@ from pyspark.sql import functions as F
 
 from pageloom.functions.text import trim
 from pageloom.operators.joins import skew_join
-from pageloom.operators.pages import FlatTables, flatten_together
+from pageloom.operators.pages import (
+    FlatTables,
+    decode_pages,
+    flatten_together,
+    newest_pages,
+    properties_only_of,
+)
 from pageloom.operators.relations import distinct_links
 from pageloom.operators.students import flatten_students
-from pageloom.plans.inputs import declared_fields, read_flat_table, read_flat_tables, read_silver
+from pageloom.plans.inputs import declared_fields, read_flat_table, read_flat_tables
 from pageloom.sources.tables import read_table
 
 REPORT_DAY = "2024-06-03"
@@ -48,8 +54,10 @@ def student_search_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         "offers": "table_name = 'Offers'",
         "accepted_offers": "Accepted",
     }
+    stored = read_table(spark, data_dir, "table_pages")
+    pages = newest_pages(properties_only_of(stored, ["Interviews", "Offers"]))
     by_workbook = (
-        flatten_together(read_silver(spark, data_dir), declared_fields(columns))
+        flatten_together(decode_pages(pages), declared_fields(columns))
         .groupBy("workbook_id")
         .agg(
             *(F.expr(f"count_if({test}) AS {name}") for name, test in counts.items()),

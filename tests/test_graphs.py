@@ -51,12 +51,14 @@ def mixed_edges():
     ]
 
 
-def test_shortest_paths_have_no_depth_limit(spark):
+@pytest.mark.parametrize("starts", [None, ["chain0", "chain33", "ring2", "r7", "r11", "unknown"]])
+def test_shortest_paths_have_no_depth_limit(spark, starts):
     edges = mixed_edges()
     neighbours = adjacency(edges)
-    assert bag(shortest_paths(frame(spark, "source string, target string", edges))) == {
+    start_rows = starts and frame(spark, "node string", [(start,) for start in starts])
+    assert bag(shortest_paths(frame(spark, "source string, target string", edges), start_rows)) == {
         (start, end, hops): 1
-        for start in list(neighbours)
+        for start in starts or list(neighbours)
         for end, hops in distances(neighbours, start).items()
     }
 

@@ -64,10 +64,10 @@ def test_filters_on_decoded_values_do_not_repeat_the_parse(spark, samples, job):
 
 def test_nothing_is_shuffled_after_roles_fan_out(spark, samples):
     plan = final_plan(gold.gold_roles(spark, str(samples / "sf0.001")))
-    above_the_last_join = plan[: plan.index("Join")]
-    assert above_the_last_join.count("Generate ") == 13
-    assert "Exchange" not in above_the_last_join
-    assert plan.count("Join ") == 3
+    after_the_last_shuffle = plan[: plan.index("Exchange")]
+    assert after_the_last_shuffle.count("Generate ") == 13
+    assert "Join" not in after_the_last_shuffle
+    assert plan.count("Join ") == 2
 
 
 def test_stream_batches_run_with_adaptive_execution(spark, samples, tmp_path):

@@ -34,8 +34,15 @@ from pageloom.template import ENTITIES, NAME, TEMPLATE
 FANOUT_LIMIT = 100
 
 
-def build_gold_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stack the gold rows of all nineteen entities, each once per owner of its workbook."""
+def build_gold_table(spark: SparkSession, data_dir: str, refuse_above: int = 0) -> DataFrame:
+    """Stack the gold rows of all nineteen entities, each once per owner of its workbook.
+
+    If ``refuse_above`` is set, the job fails beforehand when a role would get more rows than that.
+    """
+    if refuse_above:
+        forecast = gold_fanout_forecast(spark, data_dir, refuse_above)
+        if role := forecast.where("over_limit").first():
+            raise ValueError(f"role {role.role_id} would get more than {refuse_above} gold rows")
     return _join_assigners(read_gold(spark, data_dir))
 
 

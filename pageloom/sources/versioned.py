@@ -114,6 +114,7 @@ class VersionedTable:
         if base.number == 0:
             changes = [{"added": change["added"]}]
         elif self._scan(schema, *set(change.values())).isEmpty():
+            # Neither a row to add nor a key to remove.
             changes = base.changes
         elif len(base.changes) < self._max_changes:
             changes = [*base.changes, change]

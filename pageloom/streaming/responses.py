@@ -89,7 +89,11 @@ def stream_table_freshness(
 def stream_sync_gold(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep silver and gold current from a growing folder of responses; summarize gold by page."""
+    """Keep silver and gold current from a growing folder of responses; summarize gold by page.
+
+    The catalog and the students are read when the job starts, and responses of tables outside that
+    catalog are passed over. A new table must therefore be discovered before its pages land.
+    """
     path = output_path(spark, out_dir, "streamed_sync")
     sync = StreamedSync(spark, path)
     catalog, owners = materialize(read_catalog(spark, data_dir)), read_owners(spark, data_dir)

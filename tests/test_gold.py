@@ -10,7 +10,7 @@ from pageloom.model import Field, Inherit, LookUp, Table, join_depth, make_templ
 from pageloom.operators.added_properties import build_gold_with_added
 from pageloom.operators.fanout import forecast_role_rows
 from pageloom.operators.gold import build_entity, build_gold, prefix_columns
-from pageloom.plans.gold import build_gold_all_properties, gold_domains
+from pageloom.plans.gold import build_gold_all_properties, build_gold_table, gold_domains
 from pageloom.sources.tables import read_table
 from pageloom.template import NAME, TEMPLATE
 from tests import builders as b
@@ -131,6 +131,12 @@ def test_a_role_too_large_for_one_shard_keeps_every_combination(spark):
     assert bag(forecast, "combinations", "gold_rows") == {(12**4, 2 * 12**4): 1}
 
 
+def test_a_build_can_refuse_a_role_that_fans_out_too_far(spark, tmp_path):
+    data_dir = b.land(tmp_path, table_pages=WORKBOOK, students=[b.student("ann", "w")])
+    with pytest.raises(ValueError, match="role role would get more than 5"):
+        build_gold_table(spark, data_dir, refuse_above=5)
+
+
 def test_gold_names_must_stay_distinct(spark):
     with pytest.raises(ValueError, match="not distinct"):
         prefix_columns(b.frame(spark, "`Q&A` string, QA string", []), TEMPLATE["Roles"])

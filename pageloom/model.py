@@ -81,6 +81,11 @@ class Table:
         """The relations through which gold takes columns of other pages."""
         return [column for column in self.relations if column.join]
 
+    @property
+    def inherited_tables(self) -> list[str]:
+        """The tables whose gold rows this one inherits."""
+        return [link.target for link in self.joins if isinstance(link.join, Inherit)]
+
     @property
     def gold_names(self) -> dict[str, str]:
         """The gold name of each silver column that reaches gold, in gold's order."""
@@ -122,10 +127,7 @@ def make_template(*tables: Table) -> Template:
 
 def join_depth(template: Template) -> int:
     """The most links in a row that gold follows from one page. Circular inheritance is an error."""
-    inherited = {
-        table.name: [link.target for link in table.joins if isinstance(link.join, Inherit)]
-        for table in template.values()
-    }
+    inherited = {table.name: table.inherited_tables for table in template.values()}
     depths = {}
     for name in TopologicalSorter(inherited).static_order():
         beyond = max((depths[target] for target in inherited[name]), default=0)

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pageloom.functions.expressions import quote, text_literal
 from pageloom.functions.times import gold_time
-from pageloom.model import Field, Inherit, LookUp, Table, Template
+from pageloom.model import Field, LookUp, Table, Template
 from pageloom.operators.joins import skew_join
 from pageloom.operators.pages import FlatTables, flatten_table
-from pageloom.operators.relations import SHARD_ROWS, Link, expand, resolve_links, split_large_pages
+from pageloom.operators.relations import Link, expand, resolve_links, split_large_pages
 from pageloom.operators.stacking import stack_by_name
 from pageloom.operators.students import OWNER_COLUMNS, with_owners
+from pageloom.sources.scratch import materialize
 from pageloom.template import TEMPLATE
 
 _TIMES = ("created_time", "last_edited_time")
@@ -91,22 +92,31 @@ def build_gold(
 
 @dataclass(frozen=True)
 class _Pack:
-    """Gold rows before fan-out: expanding ``lists`` in this order gives rows of ``columns``."""
+    """Gold rows before fan-out: expanding ``lists`` in this order gives rows of ``columns``.
+
+    ``shard_key`` tells the shards of large pages apart. After a join on anything else they are
+    ``gathered`` in few tasks, and must part again before they fan out.
+    """
 
     rows: DataFrame
     lists: list[str]
     columns: list[str]
+    shard_key: tuple[str, ...] = ()
+    gathered: bool = False
 
     def labelled(self, entity: str) -> _Pack:
         rows = self.rows.selectExpr("*", f"{text_literal(entity)} AS entity")
-        return _Pack(rows, self.lists, ["entity", *self.columns])
+        return replace(self, rows=rows, columns=["entity", *self.columns])
 
     def owned_by(self, owners: DataFrame) -> _Pack:
         rows = with_owners(self.rows.where("_wanted"), owners)
-        return _Pack(rows, self.lists, [*self.columns, *OWNER_COLUMNS])
+        return replace(self, rows=rows, columns=[*self.columns, *OWNER_COLUMNS], gathered=True)
 
     def expanded(self) -> DataFrame:
-        return expand(self.rows, *self.lists).selectExpr(*map(quote, self.columns))
+        rows = self.rows
+        if self.gathered and self.shard_key:
+            rows = rows.repartition(*self.shard_key)
+        return expand(rows, *self.lists).selectExpr(*map(quote, self.columns))
 
 
 class _Builder:
@@ -116,13 +126,15 @@ class _Builder:
         self,
         silver: DataFrame,
         template: Template,
-        tables: Iterable[Table],
+        tables: Sequence[Table],
         carry: Sequence[str] = (),
         only: Column | None = None,
     ) -> None:
         self._template = template
         self._carry = carry
         self._packs: dict[str, _Pack] = {}
+        inherited = {name for table in tables for name in table.inherited_tables}
+        self._used_twice = inherited & {table.name for table in tables}
         pages = format_times(silver.withColumn("_wanted", F.lit(True) if only is None else only))
         self._flat = FlatTables(pages, _fields_read(template, tables), [*carry, "_wanted"])
 
@@ -169,8 +181,7 @@ class _Builder:
             return _Pack(rows.distinct(), [], list(join.distinct_columns))
         private = [table.gold_name(name) for name in _NOT_INHERITED]
         rows = pack.rows.drop("_wanted", *private).selectExpr("*", target_id)
-        rows = rows.withColumnRenamed("_shard", f"_shard_of_{table.token}")
-        return _Pack(rows, pack.lists, [name for name in pack.columns if name not in private])
+        return replace(pack, rows=rows, columns=[c for c in pack.columns if c not in private])
 
     def _gold_names(self, table: Table) -> dict[str, str]:
         return table.gold_names | {name: f"{table.token}_{name}" for name in self._carry}
@@ -186,11 +197,9 @@ class _Builder:
             name,
             "inner" if relation.join.required else "left",
         )
-        if shards := [column for column in target.rows.columns if column.startswith("_shard")]:
-            # The join has gathered the target's shards; they part again before they fan out.
-            rows = rows.repartition(table.gold_name("id"), *shards)
-        lists = [other for other in own.lists if other != name]
-        return _Pack(rows, lists + target.lists, own.columns + target.columns)
+        lists = [other for other in own.lists if other != name] + target.lists
+        shard_key = target.shard_key and (table.gold_name("id"), *target.shard_key)
+        return _Pack(rows, lists, own.columns + target.columns, shard_key, gathered=True)
 
     def _join_together(self, table: Table, own: _Pack) -> _Pack:
         """Resolve several relations in one join against all their targets."""
@@ -209,10 +218,12 @@ class _Builder:
                 columns += target.columns
         if page_links := [link for link in links if link.source in self._template]:
             targets.append(self._pages_for(page_links))
-        shards = split_large_pages(own.rows, own.lists, SHARD_ROWS)
-        key = [table.gold_name("id"), "_shard"]
+        key = (table.gold_name("id"), f"_shard_of_{table.token}")
+        shards = split_large_pages(own.rows, own.lists, shard=key[1])
         rows = resolve_links(shards, key, links, stack_by_name(targets))
-        return _Pack(rows, own.lists + inherited_lists, columns)
+        if table.name in self._used_twice:
+            rows = materialize(rows)
+        return _Pack(rows, own.lists + inherited_lists, columns, key)
 
     def _pages_for(self, links: Sequence[Link]) -> DataFrame:
         """The pages of all looked-up tables from a single scan."""
@@ -228,10 +239,9 @@ def _fields_read(template: Template, tables: Iterable[Table]) -> dict[str, list[
     while pending:
         table = pending.pop()
         read[table.name].update(table.gold_names)
+        pending += [template[name] for name in table.inherited_tables]
         for relation in table.joins:
-            if isinstance(relation.join, Inherit):
-                pending.append(template[relation.target])
-            else:
+            if isinstance(relation.join, LookUp):
                 read[relation.target].update(relation.join.columns)
     return {
         name: [column for column in table.kept_fields if column.name in read[name]]

@@ -57,8 +57,10 @@ def distinct_links(rows: DataFrame, relation: str, name: str) -> DataFrame:
     return rows.selectExpr(f"* EXCEPT ({quote(relation)})", items)
 
 
-def split_large_pages(pages: DataFrame, lists: Sequence[str], shard_rows: int) -> DataFrame:
-    """Cut each page into shards, told apart by ``_shard``, of at most ``shard_rows`` combinations.
+def split_large_pages(
+    pages: DataFrame, lists: Sequence[str], shard: str, shard_rows: int = SHARD_ROWS
+) -> DataFrame:
+    """Cut each page into shards, numbered in ``shard``, of at most ``shard_rows`` combinations.
 
     Combinations are numbered like an odometer whose first list turns fastest. A shard keeps as many
     leading lists whole as fit and one item of each other list, so the shards of a page expand to
@@ -68,12 +70,12 @@ def split_large_pages(pages: DataFrame, lists: Sequence[str], shard_rows: int) -
     strides = f"aggregate(array({sizes}), array(1L), (s, n) -> s || array(element_at(s, -1) * n))"
     shard_size = f"array_max(filter(_strides, stride -> stride <= {shard_rows}))"
     shards = pages.selectExpr("*", f"{strides} AS _strides").selectExpr(
-        "*", f"explode(sequence(0L, _strides[{len(lists)}] - 1, {shard_size})) AS _shard"
+        "*", f"explode(sequence(0L, _strides[{len(lists)}] - 1, {shard_size})) AS {shard}"
     )
     kept_items = {
         name: F.expr(
             f"if(_strides[{at + 1}] <= {shard_rows}, {quote(name)},"
-            f" slice({quote(name)}, int(_shard % _strides[{at + 1}] div _strides[{at}]) + 1, 1))"
+            f" slice({quote(name)}, int({shard} % _strides[{at + 1}] div _strides[{at}]) + 1, 1))"
         )
         for at, name in enumerate(lists)
     }

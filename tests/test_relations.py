@@ -20,13 +20,13 @@ id_lists = st.none() | st.lists(st.sampled_from(["x", "y", "z", None]), max_size
 def test_shards_expand_to_exactly_the_product_of_the_lists(spark, pages, shard_rows):
     schema = "id int, a array<string>, b array<string>, c array<string>"
     rows = frame(spark, schema, [(key, *lists) for key, lists in enumerate(pages)])
-    expanded = expand(split_large_pages(rows, LISTS, shard_rows), *LISTS).toArrow()
+    expanded = expand(split_large_pages(rows, LISTS, "shard", shard_rows), *LISTS).toArrow()
     assert bag(expanded, "id", *LISTS) == Counter(
         (key, *combination)
         for key, lists in enumerate(pages)
         for combination in product(*(items or [None] for items in lists))
     )
-    assert max(bag(expanded, "id", "_shard").values()) <= shard_rows
+    assert max(bag(expanded, "id", "shard").values()) <= shard_rows
 
 
 def test_a_column_on_both_sides_of_a_lookup_gets_suffixes(spark):

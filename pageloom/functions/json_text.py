@@ -14,6 +14,8 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "flawed",
 }
+# A UTF-16 surrogate pair in JSON escapes.
+_ESCAPED_PAIR = r"\\uD[89AB][0-9A-F]{2}\\uD[C-F][0-9A-F]{2}"
 
 
 @cache
@@ -41,3 +43,15 @@ def parse_object(text: str, data_type: str) -> Column:
 def is_json_object(text: str) -> Column:
     """Whether ``parse_object`` would accept the text; cheaper, as no value is built."""
     return parse_object(text, "struct<unused: boolean>").isNotNull()
+
+
+def unescape_astral(json_text: Column) -> Column:
+    """Write emoji and the like as themselves; of all non-ASCII text, Spark escapes only those."""
+    pieces = F.split(json_text, f"(?={_ESCAPED_PAIR})|(?<={_ESCAPED_PAIR})")
+
+    def unescape(piece: Column) -> Column:
+        code_units = F.unhex(F.replace(piece, F.lit(r"\u")))
+        is_pair = piece.rlike(f"^{_ESCAPED_PAIR}$")
+        return F.when(is_pair, F.decode(code_units, "UTF-16BE")).otherwise(piece)
+
+    return F.array_join(F.transform(pieces, unescape), "")

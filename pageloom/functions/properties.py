@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pageloom.functions.expressions import last_per_name, text_literal
-from pageloom.functions.json_text import parse_object
+from pageloom.functions.json_text import parse_object, unescape_astral
 from pageloom.functions.names import clean_property_name
 from pageloom.functions.text import join_items
 
@@ -60,7 +60,7 @@ KINDS = {
     "date": Kind("struct<start: string>", "text", lambda period: period["start"]),
     "url": Kind("string", "text"),
     # Declaring a list as a string makes the parser hand it over as compact JSON.
-    "files": Kind("string", "text"),
+    "files": Kind("string", "text", unescape_astral),
     "number": Kind("double", "number"),
     "checkbox": Kind("boolean", "flag"),
     "people": Kind("array<struct<name: string>>", "items", lambda who: _unless_empty(who["name"])),

@@ -112,19 +112,28 @@ def drop_known_versions(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     return kept.to(incoming.schema)
 
 
+def superseded_versions(rows: DataFrame) -> DataFrame:
+    """The page versions that are not their page's latest."""
+    return _below_latest(with_own_version(rows).select(*PAGE_VERSION))
+
+
 def superseded_by(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The versions, stored or incoming, of the incoming pages that are not their latest."""
-    arrived = with_own_version(incoming).select(*PAGE_VERSION).where(HAS_VERSION)
+    arrived = with_own_version(incoming).select(*PAGE_VERSION)
     held = with_own_version(stored).select(*PAGE_VERSION)
     touched = skew_join(held, arrived.select(*PAGE).distinct(), PAGE, "left_semi")
-    versions = touched.unionByName(arrived).distinct()
+    return _below_latest(touched.unionByName(arrived))
+
+
+def _below_latest(page_versions: DataFrame) -> DataFrame:
+    versions = page_versions.where(HAS_VERSION).distinct()
     latest = versions.groupBy(*PAGE).agg(F.max("_version").alias("_latest"))
     return skew_join(versions, latest, PAGE).where("_version < _latest").drop("_latest")
 
 
 def stale_company_names(rows: DataFrame) -> DataFrame:
     """The latest Roles and Offers rows that carry another name than their company has now."""
-    names = with_own_version(rows).where(HAS_VERSION)
+    names = with_own_version(rows, ["Companies", "Roles", "Offers"]).where(HAS_VERSION)
     companies = (
         names.where("entity = 'Companies'")
         .groupBy(F.col("_page_id").alias("companiesid"))

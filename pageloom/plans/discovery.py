@@ -105,7 +105,7 @@ def locate_exercise_table(
 ) -> DataFrame:
     """In every workbook with an Exercises table, find a named exercise and a table inside it."""
     workbooks, edges = read_table(spark, data_dir, "workbooks"), read_edges(spark, data_dir)
-    tables = discovery.direct_tables(workbooks, edges, ["Exercises"])
+    tables = materialize(discovery.direct_tables(workbooks, edges, ["Exercises"]))
     responses = skew_join(
         read_table(spark, data_dir, "query_responses"),
         tables.selectExpr("table_id AS source_id"),

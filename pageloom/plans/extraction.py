@@ -54,7 +54,7 @@ def extract_direct_tables(
 ) -> DataFrame:
     """Export the Exercises and Action Items that older workbooks keep under their top page."""
     workbooks = read_table(spark, data_dir, "workbooks")
-    catalog = direct_tables(workbooks, read_edges(spark, data_dir), DIRECT_TABLES)
+    catalog = materialize(direct_tables(workbooks, read_edges(spark, data_dir), DIRECT_TABLES))
     responses = skew_join(
         read_table(spark, data_dir, "query_responses"),
         catalog.selectExpr("table_id AS source_id"),

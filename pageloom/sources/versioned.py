@@ -96,6 +96,10 @@ class VersionedTable:
         change = {"added": self._write(rows), "removed": self._write(keys.select(*self.key))}
         return self._apply(base, schema, change, marks)
 
+    def compact(self) -> None:
+        """Rewrite the table as one change, so that readers need not look up removed keys."""
+        self.replace(self.read().hint("rebalance"))
+
     def unused_folders(self) -> list[str]:
         """The data folders that only older versions, or runs that failed, have a use for."""
         used = {folder for change in self.latest().changes for folder in change.values()}
@@ -119,11 +123,11 @@ class VersionedTable:
         elif len(base.changes) < self._max_changes:
             changes = [*base.changes, change]
         else:
-            changes = self._compact(schema, [*base.changes, change])
+            changes = self._merge_recent(schema, [*base.changes, change])
         self._publish(base, schema, changes, marks)
         return self._scan(schema, change["added"])
 
-    def _compact(self, schema: StructType, changes: list[Change]) -> list[Change]:
+    def _merge_recent(self, schema: StructType, changes: list[Change]) -> list[Change]:
         """Merge the last changes, sparing each earlier one that outweighs all that follow it."""
         sizes = [files.size_in_bytes(self.spark, self._data_path(c["added"])) for c in changes]
         spared = 0

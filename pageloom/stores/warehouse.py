@@ -82,11 +82,12 @@ class Warehouse:
         """Append the versions not yet loaded, then deduplicate if any batch was loaded.
 
         A page's latest version is never deleted, so one deduplication at the end leaves the same
-        rows as one after every batch.
+        rows as one after every batch. It stores only the keys to remove, not the whole table anew.
         """
         report = self.append_batches(lines, skip_known_versions=True)
         if not report.where("outcome = 'loaded'").isEmpty():
-            self.deduplicate()
+            stored = self.table.read()
+            self.table.delete_and_append(versions.superseded_versions(stored), stored.limit(0))
         return report
 
     def upsert_lines(self, lines: DataFrame, batch_id: int) -> None:
@@ -108,7 +109,7 @@ class Warehouse:
             self.table.delete_and_append(outdated, latest.to(rows.schema), batch=batch_id)
 
     def deduplicate(self) -> None:
-        """Delete the rows of all superseded page versions."""
+        """Write the table anew without the rows of superseded page versions."""
         self.table.replace(versions.drop_superseded(self.table.read()))
 
     def remove_replays(self) -> DataFrame:

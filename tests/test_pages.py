@@ -56,6 +56,12 @@ def test_empty_payloads_are_null_and_text_stays_text(spark):
     assert flattened(spark, columns) == [{"A": None, "B": None, "C": None, "D": "007"}]
 
 
+def test_files_are_compact_json_in_the_order_of_the_source(spark):
+    files = [{"type": "file", "name": "é🙂🙂 \\uD83D\\uDE42.pdf", "file": {"url": "a/b"}}]
+    compact = json.dumps(files, ensure_ascii=False, separators=(",", ":"))
+    assert flattened(spark, {"Files": prop("files", files)}) == [{"Files": compact}]
+
+
 def test_the_later_supported_property_wins_a_name(spark):
     columns = {"a b": number(1), "a_b": number(2), "a'_b": prop("status", {"name": "x"})}
     assert flattened(spark, columns) == [{"a_b": 2.0}]

@@ -89,6 +89,9 @@ def test_compaction_spares_a_large_base_and_remembers_what_was_removed_from_it(s
     assert len(table.latest().changes) == 2 and table.latest().changes[0] == base
     assert bag(table.read(), "value") == {(0,): 49_997, (1,): 1, (2,): 1}
 
+    table.compact()
+    assert (len(table.latest().changes), table.read().count()) == (1, 49_999)
+
 
 def test_an_empty_change_publishes_nothing_but_its_marks(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), key=["key"])

@@ -10,7 +10,7 @@ Listings are judged on small headers, so response bodies are never gathered by l
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageloom.functions.json_text import parse_object
@@ -44,11 +44,6 @@ def parse_bodies(responses: DataFrame, result_fields: str = PAGE_STAMP_FIELDS) -
     return responses.select("*", F.inline(F.array(envelope)))
 
 
-def is_good() -> Column:
-    """Whether a parsed response is good."""
-    return F.expr(f"http_status <=> {HTTP_OK} AND results IS NOT NULL")
-
-
 def is_whole_page_sql(result: str) -> str:
     """SQL that tells whether a query result has an id and both times."""
     return (
@@ -63,7 +58,7 @@ def response_headers(responses: DataFrame) -> DataFrame:
     return parse_bodies(responses).select(
         *listing_key(responses),
         "page_no",
-        is_good().alias("good"),
+        F.expr(f"http_status <=> {HTTP_OK} AND results IS NOT NULL AS good"),
         "has_more",
         "next_cursor",
         F.array_size("results").alias("result_count"),
@@ -129,7 +124,8 @@ def accepted_responses(responses: DataFrame, listings: DataFrame, how: str = "in
     ``how="left"`` the other responses are kept too, and with ``"left_anti"`` only they.
     """
     key = [*listing_key(responses), "page_no"]
-    return responses.dropDuplicates(key).join(accepted_places(listings), key, how)
+    # JSON compresses so well that Spark could take the bodies for small and broadcast them.
+    return responses.dropDuplicates(key).join(accepted_places(listings).hint("merge"), key, how)
 
 
 def describe_listings(headers: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ def resolve_links(
 
     ``targets`` has the columns ``_source``, ``_target`` (an id) and all that the links take. An id
     gives one struct per match, or one with nulls. Any number of relations costs one join, and what
-    is gathered per page is bounded by that page's own lists.
+    is gathered per page is just the matches of that page's own ids.
     """
     relations = [quote(link.relation) for link in links]
     sources = ", ".join(text_literal(link.source) for link in links)

@@ -6,20 +6,12 @@ one pass at most. Edges are rows of ``source`` and ``target``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageloom.operators.joins import skew_join
 from pageloom.sources.scratch import materialize
 
-# The most edges that a task holds in memory at a time.
-TASK_EDGES = 1_000_000
-
 
 def shortest_paths(edges: DataFrame, starts: DataFrame | None = None) -> DataFrame:
     """Each ``source`` with every ``target`` it can reach, and the least ``hops``, at least one.
@@ -50,25 +42,18 @@ def shortest_paths(edges: DataFrame, starts: DataFrame | None = None) -> DataFra
     return known.select("source", "target", "hops")
 
 
-def connected_components(edges: DataFrame, near: str, task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the edges with its ``component``, named by the id of one of its members.
 
-    Edges that agree in the column ``near`` tend to share nodes. They are brought together and
-    merged within tasks, which leaves only the few edges between tasks; a large group is split like
-    any other. While more than ``task_edges`` remain, they are shrunk by randomised contraction
-    (Bögeholz, Brand and Todor, ICDE 2020): each node merges into the neighbour with the least hash,
-    which removes a constant share of the nodes of any graph. One task finishes the bounded rest.
+    The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020) until no
+    edge is left: each node merges into the one with the least hash nearby, which removes a constant
+    share of the nodes of any graph. Every step is a partial aggregation or a join that Spark can
+    split, so a node may have any number of edges and a component any size.
     """
-    stars = materialize(_merge_in_tasks(edges.hint("rebalance", near), task_edges))
-    merges = [stars.groupBy("node").agg(F.min("leader").alias("leader"))]
-    edges = _undirected(
-        skew_join(stars.toDF("node", "source"), merges[0].toDF("node", "target"), "node")
-    )
-    while (remaining := edges.count()) > task_edges:
+    edges, merges = materialize(edges.select("source", "target")), []
+    while not merges or not edges.isEmpty():
         merges.append(_choose_leaders(edges, seed=len(merges)))
         edges = _contract(edges, merges[-1])
-    if remaining:
-        merges.append(_merge_in_tasks(edges.coalesce(1), task_edges))
 
     # A leader may itself merge into another node in the pass that chose it, so the merges are
     # composed from the last, smallest graph back to the first.
@@ -81,53 +66,22 @@ def connected_components(edges: DataFrame, near: str, task_edges: int = TASK_EDG
     return components
 
 
-def _merge_in_tasks(edges: DataFrame, task_edges: int) -> DataFrame:
-    """Each ``node`` with the least ``leader`` it reaches within a run of about ``task_edges``."""
-
-    # Both helpers are local so that they travel with the task and executors need no import.
-    def stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        ends = pa.chunked_array([batch[side] for side in (0, 1) for batch in batches])
-        nodes = ends.unique().sort()
-        pairs = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (pairs := pairs[:, pairs[0] != pairs[1]]).size:
-            np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
-            while not np.array_equal(root[root], root):
-                root = root[root]
-            pairs = root[pairs]
-        return pa.record_batch({"node": nodes, "leader": nodes.take(root)})
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        run = []
-        for batch in batches:
-            run.append(batch)
-            if sum(map(len, run)) >= task_edges:
-                yield stars(run)
-                run = []
-        if run:
-            yield stars(run)
-
-    return edges.select("source", "target").mapInArrow(merge, "node string, leader string")
-
-
-def _undirected(edges: DataFrame) -> DataFrame:
-    pairs = edges.where("source != target").selectExpr(
-        "least(source, target) AS source", "greatest(source, target) AS target"
-    )
-    return materialize(pairs.distinct())
-
-
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ends = edges.selectExpr(
-        "explode(array(source, target)) AS node",
-        f"if(xxhash64({seed}, source) < xxhash64({seed}, target), source, target) AS candidate",
-    )
-    leader = F.expr(f"min_by(candidate, xxhash64({seed}, candidate)) AS leader")
-    return materialize(ends.groupBy("node").agg(leader))
+    """Each ``node`` with the ``leader`` of least hash within two hops, so a star takes one pass."""
+    arcs = edges.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)")
+    own, other = (f"xxhash64({seed}, {end})" for end in ("node", "neighbour"))
+    least = F.expr(f"min(struct(xxhash64({seed}, leader), leader)).leader AS leader")
+    one_hop = arcs.selectExpr("node", f"if({own} < {other}, node, neighbour) AS leader")
+    nearest = one_hop.groupBy("node").agg(least).toDF("neighbour", "leader")
+    return materialize(skew_join(arcs, nearest, "neighbour").groupBy("node").agg(least))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The distinct edges between different leaders."""
     for end, other_end in (("source", "target"), ("target", "source")):
         joined = skew_join(edges, leaders.toDF(end, "leader"), end)
         edges = joined.selectExpr(f"leader AS {end}", other_end)
-    return _undirected(edges)
+    pairs = edges.where("source != target").selectExpr(
+        "least(source, target) AS source", "greatest(source, target) AS target"
+    )
+    return materialize(pairs.distinct())

@@ -116,7 +116,7 @@ def page_groups(pages: DataFrame) -> DataFrame:
     nodes = materialize(_homes(pages).drop("target_table"))
     edges = link_edges(pages).selectExpr("page_id AS source", "target_id AS target", "workbook_id")
     known_edges = skew_join(edges, nodes.selectExpr("page_id AS target"), "target", "left_semi")
-    components = connected_components(known_edges, near="workbook_id").toDF("page_id", "component")
+    components = connected_components(known_edges).toDF("page_id", "component")
     members = materialize(
         nodes.join(components, "page_id", "left").selectExpr(
             "page_id", "homes", "coalesce(component, page_id) AS component"

@@ -63,14 +63,11 @@ def test_shortest_paths_have_no_depth_limit(spark, starts):
     }
 
 
-@pytest.mark.parametrize("task_edges", [25, 1_000_000])
-def test_components_do_not_depend_on_how_edges_fall_into_tasks(spark, task_edges):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_components_are_contracted_until_no_edge_is_left(spark):
     edges = mixed_edges()
-    rows = [(*edge, place) for place, edge in enumerate(edges)]
-    scattered = frame(session, "source string, target string, place int", rows)
-    found = bag(connected_components(scattered, "place", task_edges), "component", "node")
+    components = connected_components(frame(spark, "source string, target string", edges))
+    assert "Coalesce" not in components._jdf.queryExecution().executedPlan().toString()
+    found = bag(components, "component", "node")
     nodes = {node for edge in edges for node in edge}
     assert found.total() == len(nodes)
     assert set(map(frozenset, adjacency(found).values())) == groups_of(nodes, edges)
@@ -79,7 +76,7 @@ def test_components_do_not_depend_on_how_edges_fall_into_tasks(spark, task_edges
 def test_graphs_without_edges_are_empty(spark):
     nothing = frame(spark, "source string, target string", [])
     assert shortest_paths(nothing).isEmpty()
-    assert connected_components(nothing, near="source").isEmpty()
+    assert connected_components(nothing).isEmpty()
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pageloom.functions.expressions import quote
 from pageloom.llm.kernels.text import BLOCK_BYTES, blocks_of
@@ -61,7 +62,7 @@ class Corpus:
 def map_blocks(
     rows: DataFrame,
     work: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
-    schema: str,
+    schema: StructType | str,
     column: str = "text",
     size: int = BLOCK_BYTES,
 ) -> DataFrame:

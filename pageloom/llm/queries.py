@@ -9,13 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageloom.llm.decontamination import find_contamination
+from pageloom.llm.embedding_dedup import Descent, embedding_groups
+from pageloom.llm.html.extraction import extract_main_text, train_labeller
 from pageloom.llm.jaccard_join import similarity_groups
+from pageloom.llm.language_id import identify_languages, train_language_model
 from pageloom.llm.packing import cut_pieces, pack_pieces
+from pageloom.llm.quality.classifier import classify_quality
 from pageloom.llm.substring_dedup import remove_repeats
 from pageloom.llm.suffix_dedup import remove_repeated_bytes
 from pageloom.sources.tables import read_table
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page."""
+    pages = read_table(spark, data_dir, "pages")
+    texts = extract_main_text(pages, train_labeller(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the words inside 20-word passages that occur earlier, and digest what is left."""
     cleaned = remove_repeats(read_table(spark, data_dir, "documents"), window=20)
@@ -66,3 +77,28 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose 3-word shingles have a Jaccard similarity of 0.9 or more."""
     docs = read_table(spark, data_dir, "documents")
     return similarity_groups(docs, shingle_words=3, threshold=0.9)
+
+
+def near_copy_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings whose cosine is 0.9 or more, and keep one of each group."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"), Descent(threshold=0.9))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, having learned from three quarters of them."""
+    held_out = F.expr("crc32(string(doc_id)) % 4 = 2")
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    model = train_language_model(docs.where("NOT held_out"))
+    return identify_languages(docs, model, carry=["doc_id", "held_out"])
+
+
+def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the documents that are labelled as good and not as toxic."""
+    labels = read_table(spark, data_dir, "labels")
+    return labels.where("quality = 1 AND NOT toxic <=> 1").select("doc_id")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by its perplexity under a model of the trusted ones."""
+    docs = read_table(spark, data_dir, "documents")
+    return classify_quality(docs, trusted_documents(spark, data_dir))

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pageloom.functions.expressions import quote
 from pageloom.llm.corpus import Corpus, map_blocks
 from pageloom.llm.kernels.arrays import (
     list_column,
@@ -63,10 +64,33 @@ def remove_repeats(docs: DataFrame | Corpus, window: int = WINDOW_WORDS) -> Data
     an empty table gives an empty result.
     """
     corpus = Corpus.of(docs)
-    spans = F.collect_list(F.struct("start", "length")).alias("spans")
-    repeats = find_repeats(corpus, window).groupBy("doc_id").agg(spans)
-    schema = "doc_id bigint, text string, n_words bigint, n_removed bigint"
-    return map_blocks(corpus.texts.join(repeats, "doc_id", "left"), _cut_words, schema)
+    return _cut_repeats(corpus.texts, find_repeats(corpus, window))
+
+
+def trim_documents(docs: DataFrame | Corpus, window: int = WINDOW_WORDS) -> DataFrame:
+    """The documents, with all their columns, after ``remove_repeats``.
+
+    One that lost no word is unchanged and one that lost all is dropped. The others get their new
+    ``text`` and, if there is such a column, its ``n_chars``.
+    """
+    corpus = Corpus.of(docs)
+    columns = {name: F.col("original")[name] for name in corpus.rows.columns}
+    original = F.struct(*(quote(name) for name in columns if name != "text")).alias("original")
+    rows = corpus.rows.select("doc_id", "text", original, F.isnull("text").alias("was_null"))
+    cut = _cut_repeats(rows, find_repeats(corpus, window)).where("n_removed = 0 OR n_removed < n_words")
+    columns["text"] = F.expr("if(was_null, NULL, text)")
+    if "n_chars" in columns:
+        recounted = F.length("text").cast(corpus.rows.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(F.col("n_removed") > 0, recounted).otherwise(columns["n_chars"])
+    return cut.select(*(column.alias(name) for name, column in columns.items()))
+
+
+def _cut_repeats(rows: DataFrame, repeats: DataFrame) -> DataFrame:
+    """The rows with their ``text`` cut, and with ``n_words`` and ``n_removed``."""
+    spans = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+    schema = rows.drop("text").schema.toNullable().add("text", "string")
+    schema = schema.add("n_words", "long").add("n_removed", "long")
+    return map_blocks(rows.join(spans, "doc_id", "left"), _cut_words, schema)
 
 
 def _probe_anchors(corpus: Corpus, anchor_words: int) -> DataFrame:
@@ -158,7 +182,7 @@ def _cut_words(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     removed = np.searchsorted(words.starts, ends) - np.searchsorted(words.starts, starts)
     yield pa.record_batch(
         {
-            "doc_id": block["doc_id"],
+            **{name: block[name] for name in block.column_names if name not in ("text", "spans")},
             "text": texts.without(starts, ends).view(pa.string()),
             "n_words": words.counts,
             "n_removed": np.bincount(texts.row_at(starts), removed, len(block)).astype(np.int64),

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pageloom.llm.corpus import Corpus
 from pageloom.llm.kernels.arrays import ranges
 from pageloom.llm.kernels.text import binary_column, blocks_of
-from pageloom.llm.tokenizing import CachingTokenizer, tokenizer_definition
+from pageloom.llm.tokenizing import CachingTokenizer, read_tokenizer
 from pageloom.llm.workspace import settle
 
 CAPACITY = 1024
@@ -63,12 +63,12 @@ def cut_pieces(
         raise ValueError("a sequence needs room for a token")
     texts = Corpus.of(docs).texts
     spark = texts.sparkSession
-    definition = spark.sparkContext.broadcast(tokenizer_definition(tokenizer_path))
+    definition = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = None
         for block in blocks_of(batches):
-            tokenizer = tokenizer or CachingTokenizer(definition.value)
+            tokenizer = tokenizer or CachingTokenizer(**definition.value)
             ids, counts = tokenizer.encode(block["text"])
             ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
             pieces = -(-counts // capacity)

@@ -2,55 +2,93 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from pageloom.llm.kernels.arrays import offsets_of, ranges
 from pageloom.llm.kernels.text import Texts, binary_column
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
+# The pattern by which byte-level BPE splits a text before it merges bytes.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Anything but Latin, Greek, Cyrillic and common punctuation, whose classes no Unicode version changes.
+_UNSETTLED_CHARACTER = r"[^\x01-\x{4FF}\x{2010}-\x{2027}]"
+_BETWEEN_WORDS, _BETWEEN_WORDS_ID = "\0", 2**31
 # The cache starts afresh when its words take more bytes than this.
 _CACHE_BYTES = 8 << 20
-_WORDS_PER_CALL = 2000
 
 
-def tokenizer_definition(path: str | None = None) -> str:
-    """The content of a tokenizer file; by default ``DEFAULT_TOKENIZER`` in ``$TOKENIZER_DIR``."""
+def read_tokenizer(path: str | None = None) -> dict:
+    """The arguments of a ``CachingTokenizer``; by default for a file in ``$TOKENIZER_DIR``."""
     if path is None and "TOKENIZER_DIR" not in os.environ:
         raise ValueError("give the path of a tokenizer file, or set TOKENIZER_DIR")
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    return file.read_text(encoding="utf-8")
+    definition = file.read_text(encoding="utf-8")
+    settings = json.loads(definition)
+    return {
+        "definition": definition,
+        "added_tokens": [token["content"] for token in settings["added_tokens"]],
+        "ranks": _merge_ranks(settings["model"]) if _is_plain_byte_bpe(settings) else None,
+    }
+
+
+def _is_plain_byte_bpe(settings: dict) -> bool:
+    """Whether texts are split by ``_SPLIT_PATTERN`` alone, so that a space starts a new word."""
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    return (
+        settings["normalizer"] is None
+        and (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
+        and splitter.get("use_regex", True)
+        and not splitter["add_prefix_space"]
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and not any(
+            token["lstrip"] or token["rstrip"] or re.search(r"^\w|\s", token["content"])
+            for token in settings["added_tokens"]
+        )
+    )
+
+
+def _merge_ranks(model: dict) -> dict[bytes, int] | None:
+    """The id of each token's bytes, if ids are in the order of the merges that make them."""
+    # In the file a printable byte stands for itself, and the others for the characters from U+0100.
+    hidden = [code for code in range(256) if not chr(code).isprintable() or code == 0x20]
+    byte_of = {256 + place: code for place, code in enumerate(hidden)}
+    singles = [chr(code) for code in range(256 + len(hidden)) if code not in hidden]
+    merged = ["".join(merge).replace(" ", "") for merge in model["merges"]]
+    ids = model["vocab"]
+    if not ids.keys() >= {*singles} or merged != sorted(merged, key=ids.get):
+        return None
+    return {token.translate(byte_of).encode("latin-1"): ids[token] for token in singles + merged}
 
 
 class CachingTokenizer:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated.
 
-    Byte-level BPE first splits a text by a pattern that starts a new word at a space, so such words
-    can be encoded apart and remembered. For any other kind of tokenizer a whole text is one word.
+    With the ``ranks`` of a byte-level BPE, words are encoded apart and remembered. Ordinary new words
+    are merged by ``tiktoken``, which applies the same merges several times faster. Without ranks, a
+    whole text is one word.
     """
 
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-        self._splits_at_spaces = (
-            tokenizer.normalizer is None
-            and isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and not any(
-                token.lstrip or token.rstrip or " " in token.content or token.content[0].isalpha()
-                for token in added
+    def __init__(self, definition: str, added_tokens: list[str], ranks: dict | None) -> None:
+        self._definition, self._merger = definition, None
+        self._unusual = "|".join([_UNSETTLED_CHARACTER, *(rf"\Q{text}\E" for text in added_tokens)])
+        if ranks:
+            self._merger = tiktoken.Encoding(
+                "words",
+                pat_str=_SPLIT_PATTERN,
+                mergeable_ranks=ranks,
+                special_tokens={_BETWEEN_WORDS: _BETWEEN_WORDS_ID},
             )
-        )
         self._forget()
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -62,13 +100,20 @@ class CachingTokenizer:
         ids = self._ids[ranges(offsets_of(self._counts)[entries], counts)]
         return ids, np.diff(offsets_of(counts)[first_words])
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def _split(self, column: pa.Array) -> tuple[pa.Array, np.ndarray]:
         texts = Texts.of(column)
         codes = np.delete(texts.codes, texts.starts + texts.lengths)
         borders = offsets_of(texts.lengths)
         opens = np.zeros(len(codes) + 1, bool)
-        if self._splits_at_spaces:
-            # Next to other white space, which may be any Unicode kind, a space is left alone.
+        if self._merger:
+            # Next to other white space, which may be of any Unicode kind, a space is left alone.
             after_visible = (codes[:-2] > 0x20) & (codes[:-2] < 0x7F)
             before_letter = (codes[2:] | 0x20) - np.uint8(ord("a")) < 26
             opens[1:-2] = (codes[1:-1] == 0x20) & (after_visible | before_letter)
@@ -85,19 +130,29 @@ class CachingTokenizer:
         entries = np.full(len(words), -1)
         entries[found[found >= 0]] = np.flatnonzero(found >= 0)
         missing = np.flatnonzero(entries < 0)
-        entries[missing] = len(self._words) + np.arange(len(missing))
-
-        new, ids, counts = words.take(missing), [self._ids], [self._counts]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            part = new.slice(first, _WORDS_PER_CALL).to_pylist()
-            strings = [word.decode(errors="replace") for word in part]
-            encoded = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.uint32))
-            counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(part)))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids, self._counts = np.concatenate(ids), np.concatenate(counts)
+
+        unusual = pc.match_substring_regex(words.take(missing).view(pa.string()), self._unusual)
+        unusual = unusual.to_numpy(zero_copy_only=False) | (self._merger is None)
+        for new, encode in ((missing[~unusual], self._merge), (missing[unusual], self._encode_each)):
+            if len(new):
+                entries[new] = len(self._words) + np.arange(len(new))
+                ids, counts = encode(words.take(new).to_numpy(zero_copy_only=False).tolist())
+                self._words = pa.concat_arrays([self._words, words.take(new)])
+                self._ids, self._counts = np.append(self._ids, ids), np.append(self._counts, counts)
         return entries
 
+    def _merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        text = _BETWEEN_WORDS.encode().join([*words, b""]).decode(errors="replace")
+        ids = self._merger.encode_to_numpy(text, allowed_special="all")
+        is_end = ids == _BETWEEN_WORDS_ID
+        return ids[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1
+
+    def _encode_each(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        texts = (word.decode(errors="replace") for word in words)
+        encoded = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
+        ids = [np.array(encoding.ids, np.uint32) for encoding in encoded]
+        return np.concatenate(ids), np.array([*map(len, ids)])
+
     def _forget(self) -> None:
         self._words = pa.array([], pa.binary())
         self._ids, self._counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)

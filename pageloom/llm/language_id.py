@@ -29,7 +29,7 @@ UNDETERMINED = "und"
 SAMPLE_SEGMENTS = 12_000
 SEGMENT_BYTES = 96
 
-_TRAINING_LANES, _READING_LANES = 48, 384
+_TRAINING_LANES, _READING_LANES = 48, 1024
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,7 @@ class LanguageModel:
 def train_language_model(
     docs: DataFrame,
     sample_segments: int = SAMPLE_SEGMENTS,
-    width: int = 16,
+    width: int = 8,
     steps: int = 200,
     seed: int = 0,
 ) -> LanguageModel:

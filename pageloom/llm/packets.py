@@ -38,7 +38,7 @@ def pack(
     shards, compressor = shards[order], zstandard.ZstdCompressor(level=1)
     firsts, counts = runs(shards)
     payloads = [
-        compressor.compress(planes[:, first:end].tobytes())
+        compressor.compress(planes[:, first:end].ravel())
         for first, end in zip(firsts.tolist(), (firsts + counts).tolist())
     ]
     return pa.record_batch({"shard": shards[firsts], "payload": pa.array(payloads, pa.binary())})

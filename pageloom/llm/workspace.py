@@ -4,29 +4,30 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pageloom.sources.scratch import scratch_path, scratch_scope
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # Spark would otherwise hold shuffle files until their plan is garbage-collected, and an
+    # operator of several steps would need the disk of all of them at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work block by block, so larger batches would only take memory outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
 
 
 def settle(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write rows to shared scratch space, free the shuffles behind them and read them back.
-
-    Spark would otherwise hold shuffle files until their plan is garbage-collected, and an operator
-    of several steps would need the disk of all of them at once.
-    """
+    """Write rows to shared scratch space, free the shuffles behind them and read them back."""
     spark = rows.sparkSession
     path = path or scratch_path(spark)
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with ExitStack() as restore:
+        for name, value in _STEP_SETTINGS.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
         rows.write.parquet(path)
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from functools import cache
 
 from pyspark.sql import Column
@@ -14,6 +15,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "flawed",
 }
+_MARK = f"end_{secrets.token_hex(8)}"
 # A UTF-16 surrogate pair in JSON escapes.
 _ESCAPED_PAIR = r"\\uD[89AB][0-9A-F]{2}\\uD[C-F][0-9A-F]{2}"
 
@@ -22,20 +24,24 @@ _ESCAPED_PAIR = r"\\uD[89AB][0-9A-F]{2}\\uD[C-F][0-9A-F]{2}"
 def parse_object(text: str, data_type: str) -> Column:
     """Parse the column ``text`` where it is exactly one well-formed JSON object; else null.
 
-    ``from_json`` alone ignores whatever follows the first value. The text is therefore parsed
-    inside a frame whose closing field is reached only if the object ends where the text does.
-    A field of an unexpected type is null and does not spoil its object.
+    ``data_type`` is a struct or a map. ``from_json`` alone ignores whatever follows the first value.
+    The text is therefore parsed as the first item of a list, whose marked second item is reached only
+    if the object ends where the text does. No text can know the mark, so none can forge or leave this
+    frame. A field of an unexpected type is null and does not spoil its object.
     """
+    is_struct = data_type.startswith("struct<")
+    marked_type = f"{data_type[:-1]}, {_MARK}: map<string, string>>" if is_struct else data_type
     framed = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        f"values array<{data_type}>, closed boolean, flawed string",
+        F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":{{}}}}]}}')),
+        f"{_MARK} array<{marked_type}>, flawed string",
         _STRICT,
     )
 
     def only_value(frame: Column) -> Column:
         well_formed = frame["flawed"].isNull() | F.try_parse_json(frame["flawed"]).isNotNull()
-        alone = frame["closed"] & (F.size(frame["values"]) == 1)
-        return F.when(alone & well_formed, F.get(frame["values"], 0))
+        value, closer = F.get(frame[_MARK], 0), F.get(frame[_MARK], 1)
+        alone = closer[_MARK].isNotNull()
+        return F.when(alone & well_formed, value.dropFields(_MARK) if is_struct else value)
 
     return let(framed, only_value)
 

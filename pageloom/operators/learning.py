@@ -1,8 +1,8 @@
 """Linear models over the traits of a page, trained with Spark ML.
 
 A *trait* is a text such as ``Level.Name=senior``. Every workbook has its own copy of each lookup
-page, so traits are built from what a linked page says and never from its id. Only the most common
-traits get a weight, which bounds the model; a rare or unseen one simply adds nothing.
+page, so traits are built from what a linked page says and never from its id. Traits are hashed to their
+weights, so every one counts however many there are; an unseen one adds nothing unless it collides.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -22,7 +22,7 @@ from pageloom.model import Table
 from pageloom.operators.pages import FlatTables
 from pageloom.operators.relations import Link, resolve_links
 
-MAX_TRAITS = 512
+TRAIT_SLOTS = 1 << 17
 # The penalty on a weight, as the number of rows that a trait needs to earn half of its effect.
 PRIOR_ROWS = 1.0
 
@@ -78,8 +78,10 @@ def estimate_amounts(rows: DataFrame, amount: str, estimate: str) -> DataFrame:
     if not (size := training.count()):
         return rows.withColumn(estimate, F.lit(None).cast("double"))
     stages = [
-        CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS),
-        LinearRegression(regParam=PRIOR_ROWS / size, standardization=False, solver="normal"),
+        HashingTF(inputCol="traits", outputCol="features", numFeatures=TRAIT_SLOTS),
+        LinearRegression(
+            regParam=PRIOR_ROWS / size, standardization=False, solver="l-bfgs", maxIter=50, tol=1e-4
+        ),
     ]
     scored = Pipeline(stages=stages).fit(training).transform(rows)
     return scored.select(*rows.columns, F.exp("prediction").alias(estimate))
@@ -97,7 +99,7 @@ def estimate_chances(
     if rate in (None, 0, 1):
         return rows.withColumn(estimate, F.lit(rate).cast("double"))
     stages = [
-        CountVectorizer(inputCol="traits", outputCol="trait_flags", vocabSize=MAX_TRAITS),
+        HashingTF(inputCol="traits", outputCol="trait_flags", numFeatures=TRAIT_SLOTS),
         VectorAssembler(inputCols=["trait_flags", *numbers], outputCol="features"),
         LogisticRegression(regParam=PRIOR_ROWS / size, standardization=False, maxIter=30, tol=1e-4),
     ]

@@ -25,8 +25,6 @@ PAY_TRAITS = {
     "Functional_Unit": ["Name"],
     "Remote_Status": ["Name"],
 }
-# More hours than this count as this many, so that a mistyped figure cannot tilt the model.
-MAX_PREP_HOURS = 40
 
 
 def estimate_market_base(
@@ -63,7 +61,8 @@ def predict_interview_outcome(
         "created_time",
         "traits",
         "CASE Outcome WHEN 'Passed' THEN true WHEN 'Failed' THEN false END AS passed",
-        f"least(greatest(Prep_Hours, 0), {MAX_PREP_HOURS}) AS hours",
+        # On a logarithmic scale a mistyped figure cannot tilt the model.
+        "log1p(greatest(Prep_Hours, 0)) AS hours",
         "double(Prep_Hours IS NULL) AS hours_unknown",
     ).withColumn("data_split", learning.split_by_age("passed", test_from))
     chances = learning.estimate_chances(

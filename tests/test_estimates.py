@@ -10,7 +10,7 @@ from pageloom.plans.links import approx_popular_link_targets
 from pageloom.plans.predictions import estimate_market_base, predict_interview_outcome
 from pageloom.plans.profiles import approx_column_cardinality, approx_landing_delay
 from tests.awkward_tables import write_awkward_tables
-from tests.builders import bag, land, links, number, page, select, title
+from tests.builders import at, bag, land, links, number, page, select, title
 from tests.duck import run_statement
 
 
@@ -74,6 +74,23 @@ def test_pay_estimates_beat_the_mean_on_held_out_roles(spark, samples, scale):
     assert error <= 0.7 * mean(abs(guess - row.known_base) for row in held_out)
 
 
+def test_pay_that_is_set_by_one_of_two_thousand_cities_is_learned(spark, tmp_path):
+    rng, pages = Random(1), []
+    for city in range(2000):
+        pages.append(page("Locations", f"l{city}", {"City": title(f"City {city}")}))
+        pay = {"Market Base": number(rng.uniform(50_000, 200_000))}
+        pages.append(page("Market Compensation", f"m{city}", pay))
+        columns = {"Location": links(f"l{city}"), "Market Compensation": links(f"m{city}")}
+        pages += [page("Roles", f"r{city}-{n}", columns) for n in range(6)]
+        pages[-1]["created_time"] = at(2000)
+    rows = estimate_market_base(spark, land(tmp_path, table_pages=pages)).collect()
+    guess = mean(row.known_base for row in rows if row.data_split == "train")
+    held_out = [row for row in rows if row.data_split == "test"]
+    error = mean(abs(row.estimated_base - row.known_base) for row in held_out)
+    assert len(held_out) == 2000
+    assert error <= 0.7 * mean(abs(guess - row.known_base) for row in held_out)
+
+
 @pytest.mark.parametrize(("scale", "least_area"), [("sf0.01", 0.6), ("sf0.1", 0.7)])
 def test_passed_interviews_rank_above_failed_ones_when_held_out(spark, samples, scale, least_area):
     rows = predict_interview_outcome(spark, str(samples / scale)).collect()

@@ -26,13 +26,7 @@ from pageloom.functions.properties import discovered_value_sql
 from pageloom.model import Inherit, Table, Template
 from pageloom.operators.gold import build_gold
 from pageloom.operators.joins import skew_join
-from pageloom.operators.schemas import (
-    MAX_FOUND_COLUMNS,
-    OVERFLOW_COLUMN,
-    FoundColumn,
-    most_filled_columns,
-    remaining_cells,
-)
+from pageloom.operators.schemas import FoundColumn, found_columns
 from pageloom.sources.scratch import materialize
 from pageloom.template import TEMPLATE
 
@@ -42,20 +36,13 @@ def build_gold_with_added(
     owners: DataFrame,
     entity_columns: DataFrame,
     template: Template = TEMPLATE,
-    max_columns: int = MAX_FOUND_COLUMNS,
 ) -> DataFrame:
-    """The rows and columns of ``build_gold``, followed by a column per added property.
-
-    All but the ``max_columns`` most filled ones are kept as JSON in ``other_properties``.
-    """
+    """The rows and columns of ``build_gold``, followed by a column per added property."""
     pages = materialize(_with_added_cells(silver, entity_columns, template))
-    added = pages.selectExpr("table_name", "added AS cells")
-    found, overflows = most_filled_columns(added, max_columns)
+    found = found_columns(pages.selectExpr("table_name", "added AS cells"))
     gold = build_gold(pages, owners, template, carry=["added"])
 
     columns = _own_columns(found, template) + _inherited_columns(found, template)
-    if overflows:
-        columns = _overflow_columns(found, template) + columns
     maps = {_added_map(table) for table in template.values()}
     declared = [name for name in gold.columns if quote(name) not in maps]
     names = unique_names((name for name, _ in columns), taken=declared)
@@ -135,17 +122,3 @@ def _inherited_columns(
             if column.table_name == table.name
         ]
     return columns
-
-
-def _overflow_columns(found: Sequence[FoundColumn], template: Template) -> list[tuple[str, Column]]:
-    def rest(table: Table) -> Column:
-        placed = [column.name for column in found if column.table_name == table.name]
-        return remaining_cells(_added_map(table), placed)
-
-    entity = F.col("entity")
-    own = [F.when(entity == t.token, rest(t)) for t in template.values() if t.stacked]
-    inherited = [
-        (f"{table.token}_{OVERFLOW_COLUMN}", F.when(entity != table.token, rest(table)))
-        for table in _inherited_tables(template)
-    ]
-    return [(OVERFLOW_COLUMN, F.coalesce(*own)), *inherited]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,7 +21,6 @@ from pageloom.functions.properties import (
     SLOT_TYPES,
     discovered_value_sql,
     is_filled,
-    json_values,
     parse_properties,
     supported_properties,
 )
@@ -32,10 +30,6 @@ from pageloom.operators.joins import skew_join
 from pageloom.operators.pages import SYSTEM_COLUMNS_SQL, explode_cells, explode_properties
 from pageloom.template import TEMPLATE
 
-# The most discovered columns that a wide table gets. Rarer ones share one column of JSON.
-MAX_FOUND_COLUMNS = 2000
-OVERFLOW_COLUMN = "other_properties"
-
 
 @dataclass(frozen=True, order=True)
 class FoundColumn:
@@ -100,42 +94,25 @@ def table_schemas(silver: DataFrame) -> DataFrame:
     )
 
 
-def most_filled_columns(silver: DataFrame, limit: int) -> tuple[list[FoundColumn], bool]:
-    """Up to ``limit`` columns, sorted by name, and whether less filled ones remain."""
-    ranked = column_kinds(silver).orderBy(F.desc("filled_pages"), "table_name", "column_name")
-    rows = ranked.take(limit + 1)
-    found = [
+def found_columns(silver: DataFrame) -> list[FoundColumn]:
+    """Every column of every table, sorted by name. This is schema, not data, and so is collected."""
+    return sorted(
         FoundColumn(row.table_name, row.column_name, frozenset(KINDS[k].slot for k in row.kinds))
-        for row in rows[:limit]
-    ]
-    return sorted(found), len(rows) > limit
-
-
-def remaining_cells(cells: str, placed: Collection[str]) -> Column:
-    """The cells whose names are not ``placed`` as one JSON object; null if there are none."""
-    rest = F.map_filter(cells, lambda name, _: ~name.isin(*placed))
-    return let(rest, lambda left: F.when(F.size(left) > 0, F.to_json(json_values(left))))
+        for row in column_kinds(silver).drop("filled_pages").collect()
+    )
 
 
-def flatten_discovered(
-    silver: DataFrame, table_name: str, max_columns: int = MAX_FOUND_COLUMNS
-) -> DataFrame:
+def flatten_discovered(silver: DataFrame, table_name: str) -> DataFrame:
     """One table of all workbooks with every column that any of them has.
 
     A column on whose type they disagree is text. One whose name is taken, ignoring case, gets a
     numbered suffix. Silver is read twice, so it is best stored.
     """
     pages = silver.where(F.col("table_name") == table_name)
-    found, overflows = most_filled_columns(pages, max_columns)
-    names = unique_names((column.name for column in found), [*SYSTEM_COLUMNS, OVERFLOW_COLUMN])
-    columns = [F.expr(sql) for sql in SYSTEM_COLUMNS_SQL] + [
-        F.expr(discovered_value_sql(column.name, column.slots)).alias(name)
-        for column, name in zip(found, names)
-    ]
-    if overflows:
-        rest = remaining_cells("cells", [column.name for column in found])
-        columns.append(rest.alias(OVERFLOW_COLUMN))
-    return pages.select(*columns)
+    found = found_columns(pages)
+    names = unique_names((column.name for column in found), SYSTEM_COLUMNS)
+    values = [discovered_value_sql(column.name, column.slots) for column in found]
+    return pages.selectExpr(*SYSTEM_COLUMNS_SQL, *values).toDF(*SYSTEM_COLUMNS, *names)
 
 
 def name_clashes(pages: DataFrame) -> DataFrame:

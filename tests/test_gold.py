@@ -1,6 +1,5 @@
 """Denormalizing a small workbook whose gold rows can be worked out by hand."""
 
-import json
 from graphlib import CycleError
 
 import pyarrow.compute as pc
@@ -171,13 +170,13 @@ SHOP = make_template(
 )
 
 
-def gold_with_added(spark, **options):
+def gold_with_added(spark, **more):
     shop = {"Size": text("big"), "Score": b.number(2), "URL": text("upper"), "Items": links("i")}
     item = {"Shop": links("s"), "Score": links("x"), "Url": text("mixed"), "id": text("mine")}
-    item |= {"Q&A": text("with"), "QA": b.prop("checkbox", True)}
+    item |= {"Q&A": text("with"), "QA": b.prop("checkbox", True), **more}
     silver = b.silver_of(spark, [named("Shops", "s", **shop), named("Items", "i", **item)])
     dropped = b.frame(spark, "entity_columns", [("Shops", "Items", "relation", "Items", True)])
-    rows = build_gold_with_added(silver, b.owners_of(spark), dropped, SHOP, **options).toArrow()
+    rows = build_gold_with_added(silver, b.owners_of(spark), dropped, SHOP).toArrow()
     added = rows.column_names[rows.column_names.index("StudentName") + 1 :]
     return {
         row["entity"]: {name: row[name] for name in added if row[name] is not None}
@@ -201,10 +200,10 @@ def test_added_properties_get_aligned_names_and_types(spark):
     }
 
 
-def test_added_properties_beyond_the_limit_are_kept_as_json(spark):
-    item = gold_with_added(spark, max_columns=3)["Items"]
-    assert json.loads(item["other_properties"]) == {"Url": "mixed", "id": "mine"}
-    assert json.loads(item["Shops_other_properties"]) == {"Size": "big", "Score": 2, "URL": "upper"}
+def test_every_added_property_gets_a_column_however_many_there_are(spark):
+    many = {f"c{n}": b.number(n) for n in range(2100)}
+    item = gold_with_added(spark, **many)["Items"]
+    assert [item[name] for name in many] == list(range(2100))
 
 
 def test_added_properties_leave_the_template_columns_of_the_sample_as_they_are(spark, samples):

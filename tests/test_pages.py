@@ -27,9 +27,9 @@ ONE_OF_EACH_KIND = {
 }
 
 
-def flattened(spark, *properties, **options):
+def flattened(spark, *properties):
     pages = [page("T", str(place), columns) for place, columns in enumerate(properties)]
-    table = flatten_discovered(silver_of(spark, pages), "T", **options).orderBy("id").toArrow()
+    table = flatten_discovered(silver_of(spark, pages), "T").orderBy("id").toArrow()
     return table.drop_columns(["id", "created_time", "last_edited_time", "workbook_id"]).to_pylist()
 
 
@@ -85,10 +85,9 @@ def test_awkward_names_lose_no_value(spark):
     ]
 
 
-def test_columns_beyond_the_limit_share_a_json_column(spark):
-    rows = flattened(spark, {"A": text("a")}, {"A": text("b"), "B": links("x")}, max_columns=1)
-    assert rows[0] == {"A": "a", "other_properties": None}
-    assert json.loads(rows[1]["other_properties"]) == {"B": ["x"]}
+def test_every_property_gets_a_typed_column_however_many_there_are(spark):
+    (row,) = flattened(spark, {f"c{n}": number(n) for n in range(2100)})
+    assert row == {f"c{n}": float(n) for n in range(2100)}
 
 
 def test_a_missing_retyped_or_unreadable_column_is_null(spark):

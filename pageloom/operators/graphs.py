@@ -19,8 +19,12 @@ def shortest_paths(edges: DataFrame, starts: DataFrame | None = None) -> DataFra
     With all shortest paths of up to n hops known, each one of up to 2n hops is a known path and
     then a stride of exactly n hops, so every pass doubles the reach. Given the distinct ``starts``
     to search from, other nodes keep only their strides, and a pass over a tree is linear in it.
+
+    If the edges have a list ``trail``, a path has the least of its shortest routes' joined lists.
     """
-    steps = edges.selectExpr("source", "target", "1 AS hops").distinct()
+    trail = ["trail"] if "trail" in edges.columns else []
+    least_trail = [F.min(name).alias(name) for name in trail]
+    steps = edges.groupBy("source", "target").agg(F.lit(1).alias("hops"), *least_trail)
     if starts is None:
         steps = steps.withColumn("is_start", F.lit(True))
     else:
@@ -31,15 +35,52 @@ def shortest_paths(edges: DataFrame, starts: DataFrame | None = None) -> DataFra
     known, reach = newest.where("is_start"), 1
     while not (strides := newest.where(f"hops = {reach}")).where("is_start").isEmpty():
         heads = known.unionByName(strides.where("NOT is_start")).withColumnRenamed("target", "via")
+        tails = strides.selectExpr("source AS via", "target", *(f"{name} AS rest" for name in trail))
         shortest = (
-            skew_join(heads, strides.selectExpr("source AS via", "target"), "via")
+            skew_join(heads, tails, "via")
             .groupBy("source", "target")
-            .agg(F.expr(f"min(hops) + {reach} AS hops"), F.expr("any(is_start) AS is_start"))
+            .agg(
+                F.expr(f"min(hops) + {reach} AS hops"),
+                F.expr("any(is_start) AS is_start"),
+                *(F.expr(f"min(struct(hops, {name} || rest AS t)).t AS {name}") for name in trail),
+            )
         )
         newest = materialize(shortest.join(known, ["source", "target"], "left_anti"))
         known = known.unionByName(newest.where("is_start"))
         reach *= 2
-    return known.select("source", "target", "hops")
+    return known.select("source", "target", "hops", *trail)
+
+
+def sums_from_below(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Sum each non-negative column of ``nodes`` over every ``node`` and all that reach it, once each.
+
+    Nodes with a single edge form trees, up which sums are passed by pointer doubling, with one row per
+    node. Paths are listed only from the tops of those trees and from nodes that lead into a ring.
+    """
+    amounts = [name for name in nodes.columns if name != "node"]
+    sums = [F.sum(name).alias(name) for name in amounts]
+    only_target = F.expr("if(min(target) = max(target), min(target), NULL) AS up")
+    parents = edges.groupBy(F.col("source").alias("node")).agg(only_target)
+    start = materialize(nodes.join(parents, "node", "left"))
+
+    # ``up`` is as far above a node as its sums reach below it, or null if ``top`` comes before.
+    state, before = start.withColumn("top", F.coalesce("up", "node")), None
+    while (climbing := state.where("up IS NOT NULL").count()) not in (0, before):
+        lifted = state.groupBy(F.col("up").alias("node")).agg(F.struct(*sums).alias("lifted"))
+        above = state.selectExpr("node AS up", "struct(up, top) AS above")
+        state = skew_join(state, above, "up", "left").join(lifted, "node", "left")
+        added = [f"{name} + coalesce(lifted.{name}, 0) AS {name}" for name in amounts]
+        state = state.selectExpr("node", *added, "above.up", "coalesce(above.top, top) AS top")
+        state, before = materialize(state), climbing
+
+    circling = start.join(state.where("up IS NOT NULL").select("node"), "node", "left_semi")
+    trees = state.where("up IS NULL").unionByName(circling.withColumn("top", F.col("node")))
+    tops = trees.where("node = top").select("top", *amounts)
+    paths = shortest_paths(edges, tops.select("top")).toDF("top", "node", "hops")
+    reached = trees.unionByName(skew_join(paths, tops, "top"), allowMissingColumns=True)
+    # A node on a ring through its own top is reached by its whole tree, not just by its own branch.
+    by_tree = reached.groupBy("node", "top").agg(*(F.max(name).alias(name) for name in amounts))
+    return by_tree.groupBy("node").agg(*sums)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -8,8 +8,15 @@ from pyspark.sql import functions as F
 from pageloom.functions.json_text import is_json_object
 from pageloom.functions.properties import page_label, parse_properties, text_or_items
 from pageloom.functions.times import hour_number
-from pageloom.operators.ordered import least_after, sum_before, with_previous, with_running
+from pageloom.operators.ordered import (
+    least_after,
+    sum_before,
+    with_previous,
+    with_range,
+    with_running,
+)
 from pageloom.operators.pages import PAGE_KEY, decode_pages, newest_pages
+from pageloom.sources.scratch import materialize
 
 _VERSION_KEY = [*PAGE_KEY, "last_edited_time"]
 
@@ -63,9 +70,8 @@ def value_changes(table_pages: DataFrame) -> DataFrame:
     versions = decode_pages(newest_pages(readable, _VERSION_KEY)).select(
         *PAGE_KEY, F.col("last_edited_time").alias("edited_at"), values.alias("after")
     )
-    pairs = with_previous(
-        versions, PAGE_KEY, "edited_at", hour_number("edited_at"), column="after", name="before"
-    )
+    ranged = with_range(materialize(versions), PAGE_KEY, "edited_at")
+    pairs = with_previous(ranged, PAGE_KEY, "edited_at", F.col("_range"), "after", name="before")
     slots = ("text", "number", "flag")
     both = "map_zip_with(before, after, (name, old, new) -> struct(old AS old, new AS new))"
     return (

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pageloom.sources.scratch import materialize
+
 
 @dataclass(frozen=True)
 class Running:
@@ -34,6 +36,12 @@ def least_after(value: Column) -> Running:
     return Running(value, F.min, F.least, F.desc)
 
 
+def with_range(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Add ``_range``, a chunk for any spread of ``order``: a group spans only as many as it fills."""
+    ranged = rows.repartitionByRange(*keys, order).withColumn("_range", F.spark_partition_id())
+    return materialize(ranged)
+
+
 def with_running(
     rows: DataFrame, keys: Sequence[str], order: str, chunk: Column, **columns: Running
 ) -> DataFrame:

@@ -127,13 +127,13 @@ class FlatTables:
     """Several flattened tables for the price of one pass over silver.
 
     ``flatten_together`` is written to scratch space as ``rows``. A job can then use any table any
-    number of times, reading only the columns it needs.
+    number of times, reading only that table's files and the columns it needs.
     """
 
     def __init__(
         self, silver: DataFrame, fields: Mapping[str, Sequence[Field]], carry: Sequence[str] = ()
     ) -> None:
-        self.rows = materialize(flatten_together(silver, fields, carry))
+        self.rows = materialize(flatten_together(silver, fields, carry), folder_per="table_name")
         self._columns = {
             table_name: [*SYSTEM_COLUMNS, *carry, *(column.name for column in columns)]
             for table_name, columns in fields.items()

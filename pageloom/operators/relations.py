@@ -93,7 +93,8 @@ def resolve_links(
     """
     relations = [quote(link.relation) for link in links]
     sources = ", ".join(text_literal(link.source) for link in links)
-    items = pages.selectExpr(
+    # All shards of a page are made in one task, and must part before their links multiply.
+    items = pages.repartition(*key).selectExpr(
         *key, f"posexplode(array({', '.join(relations)})) AS (_slot, _ids)"
     ).selectExpr(*key, "_slot", f"array({sources})[_slot] AS _source", "explode(_ids) AS _target")
 

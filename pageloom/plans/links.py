@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from pageloom.functions.expressions import quote
 from pageloom.operators import links
-from pageloom.operators.graphs import shortest_paths
+from pageloom.operators.graphs import shortest_paths, sums_from_below
 from pageloom.operators.joins import skew_join
 from pageloom.operators.pages import explode_properties
 from pageloom.operators.relations import distinct_links
 from pageloom.plans.inputs import read_current_pages, read_flat_table, read_flat_tables
+from pageloom.sources.scratch import materialize
 from pageloom.template import TEMPLATE
 
 TWO_WAY_LINKS = (
@@ -74,7 +75,7 @@ def approx_popular_link_targets(spark: SparkSession, data_dir: str) -> DataFrame
 def domain_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow parent links to any depth, and list all ancestors of each domain."""
     domains = read_flat_tables(spark, data_dir, {"Domains": ["Name", "Parents"]})["Domains"]
-    paths = _ancestor_paths(domains)
+    paths = shortest_paths(_parent_edges(domains)).toDF("domain_id", "ancestor_id", "hops")
     with_parent = paths.where("hops = 1").selectExpr("domain_id AS id", "true AS has_parent")
     ancestors = domains.join(with_parent.distinct(), "id", "left").selectExpr(
         "id AS ancestor_id", "Name AS ancestor_name", "has_parent IS NULL AS ancestor_is_root"
@@ -89,33 +90,39 @@ def domain_role_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = {"Domains": ["Name", "Parents"], "Roles": ["Domain"]}
     tables = read_flat_tables(spark, data_dir, columns)
     domains = tables["Domains"]
-    above = _ancestor_paths(domains).where("domain_id != ancestor_id").drop("hops")
-    at_or_above = above.union(domains.select("id", "id"))
+    edges = materialize(_parent_edges(domains))
 
     # Roles with the same domains reach the same ancestors, so they climb the tree as one row.
-    role_sets = tables["Roles"].groupBy(F.sort_array(F.array_distinct("Domain")).alias("listed"))
-    listings = role_sets.count().selectExpr("*", "explode(listed) AS domain_id")
-    role_counts = (
-        skew_join(listings, at_or_above, "domain_id")
-        .groupBy("ancestor_id", "listed", "count")
-        .agg(F.expr("any(domain_id = ancestor_id) AS is_direct"))
-        .groupBy("ancestor_id")
-        .agg(
-            F.expr("sum(if(is_direct, count, 0)) AS direct_roles"),
-            F.expr("sum(count) AS total_roles"),
-        )
+    listed = F.sort_array(F.array_distinct("Domain")).alias("listed")
+    role_sets = tables["Roles"].groupBy(listed).count()
+    listings = materialize(role_sets.selectExpr("*", "explode(listed) AS node"))
+    direct = listings.groupBy("node").agg(
+        F.expr("sum(count) AS direct_roles"), F.expr("sum(if(size(listed) = 1, count, 0)) AS alone")
     )
-    subdomains = above.groupBy("ancestor_id").agg(F.count("*").alias("subdomains"))
+    nodes = domains.selectExpr("id AS node", "workbook_id", "Name").join(direct, "node", "left")
+    below = sums_from_below(nodes.selectExpr("node", "1L AS size", "nvl(alone, 0) AS alone"), edges)
+
+    # Only a role in several domains could be counted twice, so only their paths are listed.
+    several = listings.where("size(listed) > 1").withColumnRenamed("node", "source")
+    starts = several.select("source").distinct()
+    paths = shortest_paths(edges, starts).drop("hops").union(starts.select("source", "source"))
+    reached = skew_join(several, paths, "source").selectExpr("target AS node", "listed", "count")
+    spread = reached.distinct().groupBy("node").agg(F.sum("count").alias("spread"))
     return (
-        domains.selectExpr("id AS ancestor_id", "workbook_id", "Name AS domain_name")
-        .join(subdomains, "ancestor_id", "left")
-        .join(role_counts, "ancestor_id", "left")
-        .withColumnRenamed("ancestor_id", "domain_id")
-        .fillna(0)
+        nodes.drop("alone")
+        .join(below, "node")
+        .join(spread, "node", "left")
+        .selectExpr(
+            "node AS domain_id",
+            "workbook_id",
+            "Name AS domain_name",
+            "size - 1 AS subdomains",
+            "nvl(direct_roles, 0) AS direct_roles",
+            "alone + nvl(spread, 0) AS total_roles",
+        )
     )
 
 
-def _ancestor_paths(domains: DataFrame) -> DataFrame:
+def _parent_edges(domains: DataFrame) -> DataFrame:
     steps = distinct_links(domains.selectExpr("id AS source", "Parents"), "Parents", "target")
-    known = skew_join(steps, domains.selectExpr("id AS target"), "target", "left_semi")
-    return shortest_paths(known).toDF("domain_id", "ancestor_id", "hops")
+    return skew_join(steps, domains.selectExpr("id AS target"), "target", "left_semi")

@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pageloom.operators.joins import skew_join
 from pageloom.sources import files
 from pageloom.sources.versioned import VersionedTable
 
@@ -36,21 +37,27 @@ class TableDatasets:
         """Replace the dataset of each ``table_name`` in ``tables`` with its ``record`` lines."""
         generation = uuid.uuid4().hex
         dataset = _dataset_name("table_name")
-        writer = records.select(dataset.alias("dataset"), "record").write.partitionBy("dataset")
-        writer.text(f"{self.records_path}/{generation}")
+        lines = records.select(dataset.alias("dataset"), "record").hint("rebalance", "dataset")
+        lines.write.partitionBy("dataset").text(f"{self.records_path}/{generation}")
         folder = F.concat(F.lit(f"{generation}/dataset="), dataset)
         self.index.upsert(tables.select("table_name").distinct().withColumn("folder", folder))
 
     def read(self) -> DataFrame:
         """The ``table_name`` and ``record`` of every line of every current dataset."""
         index = self.index.read()
-        generations = index.select(F.substring_index("folder", "/", 1)).distinct().collect()
-        paths = [f"{self.records_path}/{generation}" for (generation,) in generations]
+        live = {folder for (folder,) in index.select("folder").collect()}
+        # A table without records has no folder.
+        paths = [
+            f"{self.records_path}/{generation}/{name}"
+            for generation in {folder.partition("/")[0] for folder in live}
+            for name in files.child_names(self.spark, f"{self.records_path}/{generation}")
+            if f"{generation}/{name}" in live
+        ]
         last_three = F.substring_index("_metadata.file_path", "/", -3)
-        lines = self.spark.read.text(paths or self.records_path, recursiveFileLookup=True).select(
+        lines = self.spark.read.text(paths, recursiveFileLookup=True).select(
             F.substring_index(last_three, "/", 2).alias("folder"), F.col("value").alias("record")
         )
-        return lines.join(index, "folder").select("table_name", "record")
+        return skew_join(lines, index, "folder").select("table_name", "record")
 
     def location(self, table_name: str) -> str | None:
         """The folder that holds a table's current JSON lines, if it has any."""

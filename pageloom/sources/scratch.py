@@ -11,6 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pageloom.functions.expressions import quote
 from pageloom.sources.files import TemporaryFolder
 
 _application_folders: dict[str, TemporaryFolder] = {}
@@ -56,13 +57,17 @@ def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return f"{out_dir or scratch_path(spark)}/{name}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder_per: str | None = None) -> DataFrame:
     """Compute rows once and read them back from scratch space.
 
     Besides cutting the lineage, a written table lets each later reader take only its own columns,
-    and tells the optimizer a true size on which to decide about broadcasts.
+    and tells the optimizer a true size on which to decide about broadcasts. With
+    ``folder_per``, a column of few non-empty values, a filter on it reads only its own files.
     """
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    if folder_per is None:
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+    rows.hint("rebalance", folder_per).write.partitionBy(folder_per).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).selectExpr(*map(quote, rows.columns))

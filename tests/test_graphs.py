@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from pageloom.operators.graphs import connected_components, shortest_paths
+from pageloom.operators.graphs import connected_components, shortest_paths, sums_from_below
 from pageloom.plans.links import linked_page_groups
 from tests.awkward_tables import write_awkward_tables
 from tests.builders import bag, frame
@@ -73,6 +73,15 @@ def test_components_are_contracted_until_no_edge_is_left(spark):
     assert set(map(frozenset, adjacency(found).values())) == groups_of(nodes, edges)
 
 
+def test_sums_from_below_count_each_node_once_on_any_graph(spark):
+    edges = [*mixed_edges(), ("chain70", "r7"), ("tail", "ring3"), ("hub", "spoke1"), ("hub", "x")]
+    below = adjacency(map(reversed, edges))
+    nodes = {node for edge in edges for node in edge}
+    amounts = frame(spark, "node string, amount bigint", [(node, len(node)) for node in nodes])
+    sums = sums_from_below(amounts, frame(spark, "source string, target string", edges))
+    assert bag(sums) == {(node, sum(map(len, {node, *distances(below, node)}))): 1 for node in nodes}
+
+
 def test_graphs_without_edges_are_empty(spark):
     nothing = frame(spark, "source string, target string", [])
     assert shortest_paths(nothing).isEmpty()

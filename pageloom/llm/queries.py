@@ -69,7 +69,6 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(item_ids)) AS n_items",
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "contaminated",
-        "coalesce(array_max(matches.length), 0) AS longest_match",
     )
 
 

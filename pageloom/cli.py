@@ -25,7 +25,10 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--save", help="a new folder for the result; without, some is shown")
         command.add_argument("--format", choices=["parquet", "json"], default="parquet")
         for option in list(inspect.signature(job).parameters.values())[2:]:
-            command.add_argument(f"--{option.name.replace('_', '-')}", **_settings(option.default))
+            # A template is a Python value and has no option.
+            if option.name != "template":
+                flag = f"--{option.name.replace('_', '-')}"
+                command.add_argument(flag, **_settings(option.default))
     return parser
 
 

@@ -19,6 +19,11 @@ def text_literal(text: str) -> str:
     return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
 
 
+def bucket_sql(column: str, buckets: int = 32) -> str:
+    """SQL that deals the values of a column, however many or odd, into a fixed set of buckets."""
+    return f"pmod(xxhash64({quote(column)}), {buckets})"
+
+
 def literal_map(pairs: Mapping) -> Column:
     """A constant map column."""
     return F.create_map(*(F.lit(item) for pair in pairs.items() for item in pair))

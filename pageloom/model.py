@@ -125,6 +125,11 @@ def make_template(*tables: Table) -> Template:
     return template
 
 
+def entities_of(template: Template) -> tuple[str, ...]:
+    """The ``entity`` values of a template's gold table."""
+    return tuple(table.token for table in template.values() if table.stacked)
+
+
 def join_depth(template: Template) -> int:
     """The most links in a row that gold follows from one page. Circular inheritance is an error."""
     inherited = {table.name: table.inherited_tables for table in template.values()}

@@ -11,7 +11,7 @@ from pageloom.operators.joins import skew_join
 from pageloom.operators.listings import (
     STRETCH,
     accepted_responses,
-    latest_listings,
+    latest_fetches,
     listings_of,
     parse_bodies,
 )
@@ -23,9 +23,9 @@ TABLE_BLOCK = "child_database"
 PAGE_BLOCK = "child_page"
 LAYOUT_BLOCK = "column_list"
 
-_BLOCK_FIELDS = (
-    "id: string, type: string, has_children: boolean,"
-    f" {PAGE_BLOCK}: struct<title: string>, {TABLE_BLOCK}: struct<title: string>"
+_BLOCK = (
+    "struct<id: string, type: string, has_children: boolean,"
+    f" {PAGE_BLOCK}: struct<title: string>, {TABLE_BLOCK}: struct<title: string>>"
 )
 
 # ``F.min_by`` for the first of something, ``F.max_by`` for the last.
@@ -34,12 +34,13 @@ Pick = Callable[[str, Column], Column]
 
 def listed_blocks(block_responses: DataFrame, listings: DataFrame) -> DataFrame:
     """One edge per block in the accepted responses of ``listings``, placed by page_no and pos."""
-    return _edges(_parsed_responses(block_responses, listings))
+    return _edges(_blocks(_parsed_responses(block_responses, listings, _BLOCK)))
 
 
 def children(block_responses: DataFrame) -> DataFrame:
     """The edges from each parent to the blocks of its latest listing."""
-    return listed_blocks(block_responses, latest_listings(listings_of(block_responses)))
+    latest = latest_fetches(block_responses)
+    return listed_blocks(latest, listings_of(latest))
 
 
 def first_and_latest_children(block_responses: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -54,15 +55,20 @@ def first_and_latest_children(block_responses: DataFrame) -> tuple[DataFrame, Da
 
 def numbered_children(block_responses: DataFrame) -> DataFrame:
     """``children`` with ``child_no``, each block's place among all children of its parent."""
-    listings = latest_listings(listings_of(block_responses))
+    return _edges(numbered_blocks(block_responses, _BLOCK))
+
+
+def numbered_blocks(block_responses: DataFrame, block_type: str) -> DataFrame:
+    """Each ``block`` of a parent's latest listing, parsed as ``block_type``, with its ``child_no``."""
+    latest = latest_fetches(block_responses)
     responses = with_running(
-        materialize(_parsed_responses(block_responses, listings)),
+        materialize(_parsed_responses(latest, listings_of(latest), block_type)),
         keys=["parent_id"],
         order="page_no",
         chunk=F.expr(f"page_no div {STRETCH}"),
         blocks_before=sum_before(F.size("results")),
     )
-    numbered = _edges(responses).selectExpr("*", "int(blocks_before + pos) AS child_no")
+    numbered = _blocks(responses).selectExpr("*", "int(blocks_before + pos) AS child_no")
     return numbered.drop("blocks_before")
 
 
@@ -85,17 +91,18 @@ def pick_child(edges: DataFrame, pick: Pick, parent: str, child: str, *also_by:
     )
 
 
-def _parsed_responses(block_responses: DataFrame, listings: DataFrame) -> DataFrame:
-    accepted = accepted_responses(block_responses, listings)
-    parsed = parse_bodies(accepted, _BLOCK_FIELDS)
+def _parsed_responses(responses: DataFrame, listings: DataFrame, block_type: str) -> DataFrame:
+    parsed = parse_bodies(accepted_responses(responses, listings), block_type)
     return parsed.selectExpr("source_id AS parent_id", "fetch_id", "page_no", "results")
 
 
-def _edges(responses: DataFrame) -> DataFrame:
-    kept = [name for name in responses.columns if name != "results"]
-    return responses.selectExpr(*kept, "posexplode(results) AS (pos, block)").selectExpr(
-        *kept,
-        "pos",
+def _blocks(responses: DataFrame) -> DataFrame:
+    return responses.selectExpr("* EXCEPT (results)", "posexplode(results) AS (pos, block)")
+
+
+def _edges(blocks: DataFrame) -> DataFrame:
+    return blocks.selectExpr(
+        "* EXCEPT (block)",
         "block.id AS block_id",
         "block.type AS block_type",
         "block.has_children",

@@ -29,11 +29,15 @@ from pageloom.template import SKIPPED_TABLES, SOURCE_PAGE_TITLE, UNASSIGNED_MARK
 CATALOG_COLUMNS = ["workbook_id", "table_id", "table_name"]
 
 
-def mark_unassigned(workbooks: DataFrame, mark: str = UNASSIGNED_MARK) -> DataFrame:
-    """Each workbook once, ``unassigned`` if the first fragment of its Title contains ``mark``."""
+def is_unassigned(mark: str = UNASSIGNED_MARK) -> Column:
+    """Whether the first fragment of a workbook's Title contains ``mark``."""
     marked = leading_title_fragment(parse_properties("title"), "Title").contains(mark)
-    unassigned = F.coalesce(marked, F.lit(False)).alias("unassigned")
-    return workbooks.select("workbook_id", unassigned).distinct()
+    return F.coalesce(marked, F.lit(False))
+
+
+def mark_unassigned(workbooks: DataFrame, mark: str = UNASSIGNED_MARK) -> DataFrame:
+    """Each workbook once, with whether it is ``unassigned``."""
+    return workbooks.select("workbook_id", is_unassigned(mark).alias("unassigned")).distinct()
 
 
 def assigned_workbooks(workbooks: DataFrame, mark: str = UNASSIGNED_MARK) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from pageloom.functions.expressions import text_literal, unfused
-from pageloom.functions.json_text import is_json_object
 from pageloom.functions.names import unique_names
 from pageloom.functions.records import (
     COLUMN_TYPES,
@@ -24,11 +23,8 @@ from pageloom.functions.records import (
 )
 from pageloom.functions.text import has_content
 
-# The widest that a warehouse table may grow.
-MAX_COLUMNS = 10_000
-
 # Working columns of this library, whose names a record cannot be allowed to take.
-_RESERVED_NAMES = ("_page_id", "_version", "_latest", "_first", "_change", "_key_hash", "_unusable")
+_RESERVED_NAMES = "_page_id _version _latest _first _change _part _key_hash _unusable".split()
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -37,9 +33,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fields", F.explode(F.array(fold_names(parse_record("line_text")))))
 
 
-def bad_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are neither blank nor records."""
-    return lines.where(has_content("line_text") & ~is_json_object("line_text"))
+def parse_batches(lines: DataFrame) -> DataFrame:
+    """``parse_lines``, with ``line_text`` kept only for bad lines, so that it is cheap to store."""
+    is_bad = F.col("fields").isNull() & has_content("line_text")
+    return parse_lines(lines).withColumn("line_text", F.when(is_bad, F.col("line_text")))
 
 
 def field_profile(lines: DataFrame, *group: str) -> DataFrame:
@@ -60,18 +57,17 @@ def field_profile(lines: DataFrame, *group: str) -> DataFrame:
     )
 
 
-def batch_profile(lines: DataFrame) -> DataFrame:
-    """Per ``load_id``: its ``records``, its ``bad_lines`` and the names and types in ``fields``.
+def batch_profile(parsed: DataFrame) -> DataFrame:
+    """Per ``load_id`` of ``parse_batches``: its ``records``, its ``bad_lines`` and its ``signature``.
 
-    The list of fields stops one past ``MAX_COLUMNS``, which is enough to refuse the batch.
+    A signature is the sorted list of the names and types that the batch's values have.
     """
     counted = (
-        parse_lines(lines)
-        .select(
+        parsed.selectExpr(
             "load_id",
-            F.col("fields").isNotNull().alias("is_record"),
-            (F.col("fields").isNull() & has_content("line_text")).alias("is_bad"),
-            F.posexplode_outer("fields").alias("place", "name", "value"),
+            "fields IS NOT NULL AS is_record",
+            "line_text IS NOT NULL AS is_bad",
+            "posexplode_outer(fields) AS (place, name, value)",
         )
         .groupBy("load_id", "name", value_type(F.col("value")).alias("type"))
         .agg(
@@ -79,16 +75,11 @@ def batch_profile(lines: DataFrame) -> DataFrame:
             F.expr("count_if(is_bad) AS bad_lines"),
         )
     )
-    rank = "row_number() OVER (PARTITION BY load_id ORDER BY type NULLS LAST, name) AS rank"
-    listed = f"type IS NOT NULL AND rank <= {MAX_COLUMNS + 1}"
-    return (
-        counted.selectExpr("*", rank)
-        .groupBy("load_id")
-        .agg(
-            F.expr("sum(records) AS records"),
-            F.expr("sum(bad_lines) AS bad_lines"),
-            F.expr(f"collect_list(struct(name, type)) FILTER (WHERE {listed}) AS fields"),
-        )
+    fields = "collect_list(struct(name, type)) FILTER (WHERE type IS NOT NULL)"
+    return counted.groupBy("load_id").agg(
+        F.expr("sum(records) AS records"),
+        F.expr("sum(bad_lines) AS bad_lines"),
+        F.expr(f"sort_array({fields}) AS signature"),
     )
 
 
@@ -116,9 +107,9 @@ def add_columns(schema: StructType, types: Mapping[str, str]) -> StructType:
     return StructType([*schema, *added])
 
 
-def to_rows(lines: DataFrame, schema: StructType) -> DataFrame:
-    """The records as rows of ``schema``, each with its line's ``load_id``."""
-    records = parse_lines(lines).where("fields IS NOT NULL")
+def to_rows(parsed: DataFrame, schema: StructType) -> DataFrame:
+    """The records among parsed lines as rows of ``schema``, each with its line's ``load_id``."""
+    records = parsed.where("fields IS NOT NULL")
     return records.selectExpr(*map(_value_sql, schema)).toDF(*schema.names)
 
 
@@ -142,14 +133,11 @@ def judge_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 def infer_rows(lines: DataFrame) -> DataFrame:
     """The records of all lines as one typed table. A name with several types, or none, is text."""
     fields = field_profile(lines).where("field_name != 'load_id'").orderBy("field_name")
-    found = fields.take(MAX_COLUMNS)
-    if len(found) == MAX_COLUMNS:
-        raise ValueError(f"the lines would make a table of more than {MAX_COLUMNS} columns")
     types = {
         row.field_name: row.field_type if row.field_type in COLUMN_TYPES else "text"
-        for row in found
+        for row in fields.collect()
     }
-    return to_rows(lines, add_columns(lines.select("load_id").schema, types))
+    return to_rows(parse_lines(lines), add_columns(lines.select("load_id").schema, types))
 
 
 def _value_sql(column: StructField) -> str:

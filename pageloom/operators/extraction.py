@@ -22,6 +22,12 @@ from pageloom.operators.listings import (
 _LISTING_TAGS = ("workbook_id", "table_name", "edited_after")
 
 
+def wanted_responses(query_responses: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The responses of the tables that are extracted, picked out before any body is parsed."""
+    tables = without_skipped(catalog).selectExpr("table_id AS source_id")
+    return skew_join(query_responses, tables, "source_id", "left_semi")
+
+
 def tag_listings(listings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Give each listing the workbook and name of its table; drop those of other tables."""
     tables = without_skipped(catalog).withColumnRenamed("table_id", "source_id")
@@ -43,7 +49,7 @@ def landed_pages(query_responses: DataFrame, listings: DataFrame) -> DataFrame:
     tags = [name for name in _LISTING_TAGS if name in listings.columns]
     accepted = accepted_responses(query_responses, listings)
     return (
-        parse_bodies(accepted, f"{PAGE_STAMP_FIELDS}, properties: string")
+        parse_bodies(accepted, f"struct<{PAGE_STAMP_FIELDS}, properties: string>")
         .selectExpr(*tags, "source_id", "fetch_id", "page_no", "posexplode(results) AS (pos, page)")
         .where(is_whole_page_sql("page"))
         .selectExpr(
@@ -61,8 +67,12 @@ def landed_pages(query_responses: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def tagged_pages(query_responses: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The landed pages of the catalog's tables, with ``workbook_id`` and ``table_name``."""
-    return landed_pages(query_responses, tag_listings(listings_of(query_responses), catalog))
+    """The landed pages of the catalog's tables, with ``workbook_id`` and ``table_name``.
+
+    The catalog is read more than once, so it is best stored.
+    """
+    responses = wanted_responses(query_responses, catalog)
+    return landed_pages(responses, tag_listings(listings_of(responses), catalog))
 
 
 def edited_after_checkpoint(pages: DataFrame, overlap: timedelta = timedelta(0)) -> DataFrame:

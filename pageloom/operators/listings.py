@@ -33,12 +33,11 @@ def with_origin(query_responses: DataFrame, block_responses: DataFrame) -> DataF
     return queries.unionByName(block_responses.withColumn("origin", F.lit("block")))
 
 
-def parse_bodies(responses: DataFrame, result_fields: str = PAGE_STAMP_FIELDS) -> DataFrame:
+def parse_bodies(responses: DataFrame, item: str = f"struct<{PAGE_STAMP_FIELDS}>") -> DataFrame:
     """Add ``results``, ``has_more``, ``next_cursor`` and the error ``code`` of each body."""
     envelope = parse_object(
         "body",
-        f"struct<results: array<struct<{result_fields}>>,"
-        " has_more: boolean, next_cursor: string, code: string>",
+        f"struct<results: array<{item}>, has_more: boolean, next_cursor: string, code: string>",
     )
     # A generator keeps later filters from being pushed down with their own copy of the parse.
     return responses.select("*", F.inline(F.array(envelope)))
@@ -97,12 +96,10 @@ def listings_of(responses: DataFrame) -> DataFrame:
     return judge_listings(response_headers(responses))
 
 
-def latest_listings(listings: DataFrame) -> DataFrame:
-    """Each source's latest listing, even if that one failed."""
-    return listings.groupBy("source_id").agg(
-        F.expr("max(fetch_id) AS fetch_id"),
-        F.expr("max_by(accepted_responses, fetch_id) AS accepted_responses"),
-    )
+def latest_fetches(responses: DataFrame) -> DataFrame:
+    """The responses of each source's latest listing, even if that one failed. No body is parsed."""
+    latest = responses.groupBy("source_id").agg(F.max("fetch_id").alias("fetch_id"))
+    return skew_join(responses, latest, ["source_id", "fetch_id"], "left_semi")
 
 
 def accepted_places(listings: DataFrame) -> DataFrame:

@@ -7,12 +7,6 @@ WITH documents AS (
     LEFT JOIN (SELECT line_id, json_group_object(field_name, value) AS doc
                FROM record_fields GROUP BY ALL) USING (line_id)
     WHERE record IS NOT NULL
-), tokens AS (
-    SELECT unnest([
-        'Exercises', 'ActionItems', 'Locations', 'Domains', 'Levels', 'ResumesProfiles',
-        'RemoteStatus', 'Companies', 'People', 'BusinessUnits', 'FunctionalUnits',
-        'InterviewRounds', 'QuestionRetrospectives', 'BehavioralPatterns', 'BehavioralProblems',
-        'Roles', 'Requirements', 'Offers', 'Interviews']) AS token
 )
 SELECT line_id, load_id,
        doc ->> 'entity' AS entity,
@@ -27,4 +21,4 @@ SELECT line_id, load_id,
        if(json_type(doc, 'due_date') = 'VARCHAR', doc ->> 'due_date', NULL) AS due_date,
        if(json_type(doc, 'referral') = 'BOOLEAN', doc ->> 'referral', NULL)::BOOLEAN AS referral,
        try_cast((doc -> 'equity')::VARCHAR AS DOUBLE) AS equity
-FROM documents LEFT JOIN tokens ON token = (doc ->> 'entity')
+FROM documents LEFT JOIN gold_tokens ON token = (doc ->> 'entity')

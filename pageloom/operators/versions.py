@@ -26,7 +26,12 @@ HAS_VERSION = "_page_id IS NOT NULL AND _version IS NOT NULL"
 
 
 def with_own_version(rows: DataFrame, entities: Sequence[str] = ENTITIES) -> DataFrame:
-    """Add each row's ``_page_id`` and ``_version``; both are null for an unknown entity."""
+    """Add each row's ``_page_id`` and ``_version``; both are null for an unknown entity.
+
+    Rows that have the two columns keep them, which is how the rules here apply to other entities.
+    """
+    if "_version" in rows.columns:
+        return rows
     columns = {name.lower(): quote(name) for name in rows.columns}
 
     def own(silver_name: str) -> str:

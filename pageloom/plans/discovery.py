@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pageloom.functions.names import token_column
 from pageloom.functions.text import join_items
 from pageloom.operators import blocks, discovery
+from pageloom.operators.block_text import reading_order
 from pageloom.operators.extraction import landed_pages
 from pageloom.operators.joins import skew_join
-from pageloom.operators.listings import latest_listings, listings_of
+from pageloom.operators.listings import latest_fetches, listings_of
 from pageloom.plans.inputs import read_catalog, read_edges, read_owners
 from pageloom.sources.json_lines import write_json_lines
 from pageloom.sources.scratch import materialize, output_path
@@ -97,6 +98,12 @@ def find_tables_any_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.mark_cataloged(found, discovery.build_catalog(workbooks, edges))
 
 
+def extract_block_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the notes, headings and to-dos of every assigned workbook in reading order."""
+    responses = read_table(spark, data_dir, "block_responses")
+    return reading_order(materialize(workbooks_in_use(spark, data_dir)), responses)
+
+
 def locate_exercise_table(
     spark: SparkSession,
     data_dir: str,
@@ -214,4 +221,5 @@ def find_page_by_title(spark: SparkSession, data_dir: str, name: str = EXERCISE_
 
 
 def _latest_pages(query_responses: DataFrame) -> DataFrame:
-    return landed_pages(query_responses, latest_listings(listings_of(query_responses)))
+    latest = latest_fetches(query_responses)
+    return landed_pages(latest, listings_of(latest))

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pageloom.functions.properties import declared_value_sql
 from pageloom.functions.text import join_items
 from pageloom.functions.times import seconds_between
 from pageloom.operators import extraction, listings
-from pageloom.operators.discovery import direct_tables
-from pageloom.operators.joins import skew_join
+from pageloom.operators.discovery import direct_tables, is_unassigned
 from pageloom.operators.pages import PAGE_KEY, FlatTables, decode_pages, newest_pages
 from pageloom.operators.stacking import stack_by_name
 from pageloom.plans.inputs import read_catalog, read_edges
@@ -20,10 +20,13 @@ from pageloom.sources.scratch import materialize, output_path
 from pageloom.sources.tables import read_table
 from pageloom.sources.versioned import VersionedTable
 from pageloom.stores.checkpoints import CheckpointStore
+from pageloom.stores.parents import ParentTables
 from pageloom.template import DIRECT_TABLES, TEMPLATE
 
 logger = logging.getLogger(__name__)
 
+_PROPERTY_COUNT = "coalesce(array_size(json_object_keys(properties)), 0) AS property_count"
+
 
 def extract_changed_pages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -33,8 +36,7 @@ def extract_changed_pages(
     Every version and every re-read of a page is kept. Listings that broke off are stored beside
     them as ``incomplete_listings``.
     """
-    responses = read_table(spark, data_dir, "query_responses")
-    tagged = extraction.tag_listings(listings.listings_of(responses), read_catalog(spark, data_dir))
+    responses, tagged = _cataloged_responses(spark, data_dir)
     checkpoints = read_table(spark, data_dir, "sync_checkpoints")
     wanted = materialize(extraction.with_checkpoints(tagged, checkpoints))
 
@@ -55,12 +57,7 @@ def extract_direct_tables(
     """Export the Exercises and Action Items that older workbooks keep under their top page."""
     workbooks = read_table(spark, data_dir, "workbooks")
     catalog = materialize(direct_tables(workbooks, read_edges(spark, data_dir), DIRECT_TABLES))
-    responses = skew_join(
-        read_table(spark, data_dir, "query_responses"),
-        catalog.selectExpr("table_id AS source_id"),
-        "source_id",
-        "left_semi",
-    )
+    responses = read_table(spark, data_dir, "query_responses")
     pages = newest_pages(extraction.tagged_pages(responses, catalog), [*PAGE_KEY, "workbook_id"])
     fields = {title: TEMPLATE[title].fields for title in DIRECT_TABLES}
     tables = FlatTables(decode_pages(pages), fields, carry=["table_id"])
@@ -87,6 +84,33 @@ def extract_direct_tables(
     )
 
 
+def extract_parent_tables(
+    responses: DataFrame, students_source: str, workbooks_source: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store the student and workbook tables from landed responses, and describe each stored page."""
+    spark = responses.sparkSession
+    parents = ParentTables(spark, output_path(spark, out_dir, "parents"))
+    parents.update(responses, students_source, workbooks_source)
+    students, workbooks = parents.students.read(), parents.workbooks.read()
+
+    def described(pages: DataFrame, source_id: str, *more: Column | str) -> DataFrame:
+        counted = pages.selectExpr("*", _PROPERTY_COUNT)
+        return decode_pages(counted).select(
+            F.lit(source_id).alias("source_id"),
+            F.col(pages.columns[0]).alias("page_id"),
+            *("fetch_id", "created_time", "last_edited_time", "label", "property_count", *more),
+        )
+
+    student_rows = described(
+        students,
+        students_source,
+        F.expr(declared_value_sql("Universal_ID", "rich_text")).alias("Universal_ID"),
+        join_items(F.expr(declared_value_sql("Workbooks", "relation"))).alias("Workbooks"),
+    )
+    marked = workbooks.withColumn("unassigned", is_unassigned())
+    return stack_by_name([student_rows, described(marked, workbooks_source, "unassigned")])
+
+
 def advance_checkpoints(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -103,8 +127,7 @@ def edits_behind_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     A strict checkpoint filter would lose them. ``seconds_behind`` shows how much overlap saves
     them, or that a checkpoint has run ahead and must be set back.
     """
-    responses = read_table(spark, data_dir, "query_responses")
-    tagged = extraction.tag_listings(listings.listings_of(responses), read_catalog(spark, data_dir))
+    responses, tagged = _cataloged_responses(spark, data_dir)
     wanted = extraction.with_checkpoints(tagged, read_table(spark, data_dir, "sync_checkpoints"))
     stored = (
         read_table(spark, data_dir, "table_pages")
@@ -190,8 +213,7 @@ def scan_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_tagged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the landed pages of the catalog's tables, each stamped with its workbook."""
-    responses = read_table(spark, data_dir, "query_responses")
-    tagged = extraction.tag_listings(listings.listings_of(responses), read_catalog(spark, data_dir))
+    responses, tagged = _cataloged_responses(spark, data_dir)
     return _count_properties(extraction.landed_pages(responses, tagged))
 
 
@@ -204,6 +226,13 @@ def pages_after_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     return _count_properties(extraction.edited_after_checkpoint(pages))
 
 
+def _cataloged_responses(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The query responses of the extracted tables, and their tagged listings."""
+    catalog = materialize(read_catalog(spark, data_dir))
+    responses = extraction.wanted_responses(read_table(spark, data_dir, "query_responses"), catalog)
+    return responses, extraction.tag_listings(listings.listings_of(responses), catalog)
+
+
 def _all_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.with_origin(
         read_table(spark, data_dir, "query_responses"),
@@ -212,5 +241,4 @@ def _all_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _count_properties(pages: DataFrame) -> DataFrame:
-    count = "coalesce(array_size(json_object_keys(properties)), 0) AS property_count"
-    return pages.selectExpr("* EXCEPT (properties)", count)
+    return pages.selectExpr("* EXCEPT (properties)", _PROPERTY_COUNT)

@@ -16,7 +16,7 @@ from pageloom.operators.fanout import forecast_role_rows
 from pageloom.operators.joins import look_up
 from pageloom.operators.pages import FlatTables, decode_pages, merge_pages, properties_only_of
 from pageloom.operators.relations import expand
-from pageloom.operators.staleness import Dependencies
+from pageloom.operators.staleness import Dependencies, page_uses
 from pageloom.operators.students import OWNER_COLUMNS, with_owners
 from pageloom.plans.inputs import (
     read_current_pages,
@@ -188,7 +188,8 @@ def gold_pages_to_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = properties_only_of(read_table(spark, data_dir, "table_pages"), linking)
     landed = properties_only_of(read_tagged_pages(spark, data_dir), linking)
     merged = decode_pages(merge_pages(stored, landed))
-    stale = Dependencies(merged, changed=F.col("changed")).stale_pages()
+    uses = materialize(page_uses(merged, TEMPLATE, "workbook_id", "changed"))
+    stale = Dependencies(uses).stale_pages(uses.where("changed").drop("changed", "uses"))
     return stale.select(
         token_column("table_name").alias("entity"), "page_id", "workbook_id", "hops"
     ).where(F.col("entity").isin(*ENTITIES))

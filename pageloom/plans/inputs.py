@@ -31,7 +31,7 @@ def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_tagged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newly landed raw pages of the catalog's tables."""
     responses = read_table(spark, data_dir, "query_responses")
-    return tagged_pages(responses, read_catalog(spark, data_dir))
+    return tagged_pages(responses, materialize(read_catalog(spark, data_dir)))
 
 
 def read_current_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ WITH stored AS (
           FROM build_gold_table)
 )
 SELECT *
-FROM (SELECT * FROM stored
+FROM (SELECT * FROM stored ANTI JOIN exported USING (entity, page_id)
       UNION ALL
-      SELECT * FROM exported ANTI JOIN stored USING (entity, page_id, version_time))
+      SELECT * FROM exported)
 QUALIFY page_id IS NULL OR version_time IS NULL OR NOT EXISTS (SELECT 1 FROM exported)
      OR version_time = max(version_time) OVER (PARTITION BY entity, page_id)

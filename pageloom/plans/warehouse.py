@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pageloom.operators import exports, versions
-from pageloom.plans.inputs import read_gold
-from pageloom.sources.json_lines import read_export, write_json_lines
-from pageloom.sources.scratch import output_path, scratch_path
+from pageloom.plans.inputs import read_owners
+from pageloom.sources.scratch import output_path
 from pageloom.sources.tables import read_table
+from pageloom.stores.gold import GoldStore
+from pageloom.stores.loader import GoldLoader
+from pageloom.stores.silver import SilverStore
 from pageloom.stores.warehouse import Warehouse
 
 # Columns that only exports bring, with the type in which they are shown.
@@ -51,12 +53,13 @@ def load_and_dedup_warehouse(
 
 
 def publish_gold(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export gold as JSON lines and upsert that export into the warehouse as its next load."""
+    """Export the gold pages that changed since the last run, and replace them in the warehouse."""
+    path = output_path(spark, out_dir, "published")
+    silver, gold = SilverStore(spark, f"{path}/silver"), GoldStore(spark, f"{path}/gold")
+    silver.upsert(read_table(spark, data_dir, "table_pages"))
+    gold.refresh(silver, read_owners(spark, data_dir))
     warehouse = _open(spark, data_dir, out_dir)
-    (load_id,) = warehouse.table.read().selectExpr("coalesce(max(load_id), 0) + 1").first()
-    export = scratch_path(spark)
-    write_json_lines(read_gold(spark, data_dir), export, keep_nulls=False)
-    warehouse.upsert_batches(read_export(spark, export, load_id))
+    GoldLoader(gold, warehouse, f"{path}/exports").load()
     return overview(warehouse.table.read())
 
 
@@ -102,8 +105,7 @@ def warehouse_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_export_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the field names and types found in each export batch, from all of its records."""
-    parsed = exports.parse_lines(read_table(spark, data_dir, "export_lines"))
-    return exports.field_profile(parsed, "load_id")
+    return exports.field_profile(read_table(spark, data_dir, "export_lines"), "load_id")
 
 
 def typed_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:

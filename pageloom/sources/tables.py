@@ -44,6 +44,11 @@ def _locate(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
     raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.jsonl")
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds an input table."""
+    return any(files.exists(spark, f"{data_dir}/{name}.{ending}") for ending in ("parquet", "jsonl"))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table."""
     file_format, file_name = _locate(spark, data_dir, name)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 
@@ -19,23 +19,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pageloom.sources import files
+from pageloom.sources.scratch import materialize
 
 # The folder of rows that a change ``added``, and maybe one of keys that it ``removed`` from the
 # changes before it.
 Change = dict[str, str]
 
+_PART = "_part"
+
 
 @dataclass(frozen=True)
 class Version:
     """One published state of a table. Number 0 stands for a table that does not exist yet.
 
     ``marks`` are numbers that a writer saves along with the data, such as the last stream batch.
+    ``touched`` names the folders with the keys of all rows that differ from the version before; it is
+    ``None`` where any row may.
     """
 
     number: int = 0
     schema: dict | None = None
     changes: list[Change] = field(default_factory=list)
     marks: dict[str, int] = field(default_factory=dict)
+    touched: list[str] | None = field(default=None, compare=False)
 
 
 class VersionedTable:
@@ -43,6 +49,8 @@ class VersionedTable:
 
     ``with_key`` adds the key columns to rows that do not store them. A change costs as much as the
     rows it touches; once ``max_changes`` have piled up, the recent ones are merged.
+    ``partition`` is SQL for a short, non-null name of letters, digits and dashes. Rows are stored in a
+    folder per name, so that ``read_beside`` opens only some.
     """
 
     def __init__(
@@ -52,12 +60,14 @@ class VersionedTable:
         key: Sequence[str] = (),
         with_key: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         max_changes: int = 16,
+        partition: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.key = list(key)
         self._with_key = with_key
         self._max_changes = max_changes
+        self._partition = partition
 
     def latest(self) -> Version:
         """The last published version."""
@@ -68,17 +78,55 @@ class VersionedTable:
         """Whether any version was published."""
         return self.latest().number > 0
 
-    def read(self, number: int | None = None) -> DataFrame:
-        """The rows of a version, by default the latest. Later changes do not affect the result."""
+    def read(self, number: int | None = None, parts: Collection[str] | None = None) -> DataFrame:
+        """The rows of a version, by default the latest, in all partitions or only in ``parts``.
+
+        Later changes do not affect the result.
+        """
         version = self.latest() if number is None else self._load(self._version_path(number))
         if version.number == 0:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        return self._rows(StructType.fromJson(version.schema), version.changes)
+        return self._rows(StructType.fromJson(version.schema), version.changes, parts)
+
+    def read_beside(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+        """The rows of the partitions that ``rows`` would go to."""
+        parts = rows.selectExpr(f"string({self._partition})").distinct().collect()
+        return self.read(number, [part for (part,) in parts])
+
+    def keys_since(self, number: int) -> DataFrame | None:
+        """The distinct keys that versions after ``number`` touched; ``None`` if that may be any."""
+        later = range(number + 1, self.latest().number + 1)
+        touched = [self._load(self._version_path(version)).touched for version in later]
+        if None in touched:
+            return None
+        schema = self._with_key(self.read(parts=())).select(*self.key).schema
+        return self._scan(schema, *(folder for folders in touched for folder in folders)).distinct()
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of each partition together, so that writing them makes few files."""
+        if self._partition is None:
+            return rows.hint("rebalance")
+        parted = rows.withColumn(_PART, F.expr(self._partition))
+        return parted.hint("rebalance", _PART).drop(_PART)
 
     def replace(self, rows: DataFrame, **marks: int) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
         self._publish(self.latest(), rows.schema, [{"added": self._write(rows)}], marks)
 
+    def replace_if_changed(self, rows: DataFrame, ignoring: Sequence[str] = ()) -> None:
+        """``replace``, unless the table holds these distinct rows but for the ignored columns."""
+        if self.exists():
+            rows = materialize(rows)
+            both = rows.unionByName(self.read()).drop(*ignoring)
+            if both.groupBy(*both.columns).count().where("count = 1").isEmpty():
+                return
+        self.replace(rows)
+
+    def mark(self, **marks: int) -> None:
+        """Save marks without changing a row."""
+        base = self.latest()
+        self._publish(base, StructType.fromJson(base.schema), base.changes, marks, touched=[])
+
     def append(self, rows: DataFrame, **marks: int) -> DataFrame:
         """Add rows and return them as stored. New columns are null in older rows."""
         base, schema = self._prepare(rows)
@@ -91,14 +139,18 @@ class VersionedTable:
         return self._apply(base, schema, {"added": folder, "removed": folder}, marks)
 
     def delete_and_append(self, keys: DataFrame, rows: DataFrame, **marks: int) -> DataFrame:
-        """Remove the stored rows with ``keys`` and add ``rows``, in one step."""
+        """Remove the stored rows with ``keys`` and add ``rows``, in one step.
+
+        For ``keys_since`` to be right, ``keys`` must include those of the added rows.
+        """
         base, schema = self._prepare(rows)
-        change = {"added": self._write(rows), "removed": self._write(keys.select(*self.key))}
-        return self._apply(base, schema, change, marks)
+        removed = self._write(keys.select(*self.key), in_parts=False)
+        return self._apply(base, schema, {"added": self._write(rows), "removed": removed}, marks)
 
     def compact(self) -> None:
         """Rewrite the table as one change, so that readers need not look up removed keys."""
-        self.replace(self.read().hint("rebalance"))
+        rows = self.gather(self.read())
+        self._publish(self.latest(), rows.schema, [{"added": self._write(rows)}], {}, touched=[])
 
     def unused_folders(self) -> list[str]:
         """The data folders that only older versions, or runs that failed, have a use for."""
@@ -124,7 +176,8 @@ class VersionedTable:
             changes = [*base.changes, change]
         else:
             changes = self._merge_recent(schema, [*base.changes, change])
-        self._publish(base, schema, changes, marks)
+        touched = [change["removed"]] if base.number and "removed" in change else None
+        self._publish(base, schema, changes, marks, touched)
         return self._scan(schema, change["added"])
 
     def _merge_recent(self, schema: StructType, changes: list[Change]) -> list[Change]:
@@ -134,46 +187,67 @@ class VersionedTable:
         while spared < len(changes) // 2 and sizes[spared] > sum(sizes[spared + 1 :]):
             spared += 1
         recent = changes[spared:]
-        merged = {"added": self._write(self._rows(schema, recent).hint("rebalance"))}
+        merged = {"added": self._write(self.gather(self._rows(schema, recent)))}
         if spared and any("removed" in change for change in recent):
             keys = self._removed_keys(schema, recent).select(*self.key)
-            merged["removed"] = self._write(keys.distinct())
+            merged["removed"] = self._write(keys.distinct(), in_parts=False)
         return [*changes[:spared], merged]
 
-    def _rows(self, schema: StructType, changes: list[Change]) -> DataFrame:
+    def _rows(
+        self, schema: StructType, changes: list[Change], parts: Collection[str] | None = None
+    ) -> DataFrame:
         if not any("removed" in change for change in changes):
-            return self._scan(schema, *(change["added"] for change in changes))
-        rows = self._with_key(self._numbered(schema, changes, "added")).alias("stored")
+            return self._scan(schema, *(change["added"] for change in changes), parts=parts)
+        rows = self._with_key(self._numbered(schema, changes, "added", parts)).alias("stored")
         keys = self._removed_keys(schema, changes).alias("gone")
-        matches = [F.col(f"stored.{name}") == F.col(f"gone.{name}") for name in self.key]
+        matches = [F.expr(f"stored.{name} <=> gone.{name}") for name in self.key]
         removed_later = F.col("stored._change") < F.col("gone._change")
         live = rows.join(keys, [*matches, removed_later], "left_anti")
         return live.drop(*(set(live.columns) - set(schema.names)))
 
     def _removed_keys(self, schema: StructType, changes: list[Change]) -> DataFrame:
-        keyed = self._with_key(self._scan(schema, changes[0]["added"]))
+        keyed = self._with_key(self._scan(schema))
         return self._numbered(keyed.select(*self.key).schema, changes, "removed")
 
-    def _numbered(self, schema: StructType, changes: list[Change], role: str) -> DataFrame:
+    def _numbered(
+        self, schema: StructType, changes: list[Change], role: str, parts: Collection[str] | None = None
+    ) -> DataFrame:
         scans = [
-            self._scan(schema, change[role]).withColumn("_change", F.lit(number))
+            self._scan(schema, change[role], parts=parts).withColumn("_change", F.lit(number))
             for number, change in enumerate(changes)
             if role in change
         ]
         return reduce(DataFrame.union, scans)
 
-    def _scan(self, schema: StructType, *folders: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*map(self._data_path, folders))
-
-    def _write(self, rows: DataFrame) -> str:
-        folder = uuid.uuid4().hex
-        rows.write.parquet(self._data_path(folder))
+    def _scan(
+        self, schema: StructType, *folders: str, parts: Collection[str] | None = None
+    ) -> DataFrame:
+        paths = [self._data_path(folder) for folder in folders]
+        if parts is not None:
+            wanted = {f"{_PART}={part}" for part in parts}
+            paths = [
+                f"{path}/{name}"
+                for path in paths
+                for name in sorted(wanted.intersection(files.child_names(self.spark, path)))
+            ]
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _write(self, rows: DataFrame, in_parts: bool = True) -> str:
+        folder, writer = uuid.uuid4().hex, rows.write
+        if in_parts and self._partition:
+            writer = rows.withColumn(_PART, F.expr(self._partition)).write.partitionBy(_PART)
+        writer.parquet(self._data_path(folder))
         return folder
 
     def _publish(
-        self, base: Version, schema: StructType, changes: list[Change], marks: dict[str, int]
+        self,
+        base: Version,
+        schema: StructType,
+        changes: list[Change],
+        marks: dict[str, int],
+        touched: list[str] | None = None,
     ) -> None:
-        state = (schema.jsonValue(), changes, {**base.marks, **marks})
+        state = (schema.jsonValue(), changes, {**base.marks, **marks}, touched)
         if Version(base.number, *state) != base:
             text = json.dumps(asdict(Version(base.number + 1, *state)))
             files.publish_text(self.spark, self._version_path(base.number + 1), text)

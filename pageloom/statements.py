@@ -2,7 +2,9 @@
 
 Each ``.sql`` file in this package is one SELECT, named for what it computes. It may read the input
 tables and, by their names, other such files. A line ``-- Reads: <name> as <other>`` makes all that
-it reads use ``name`` in place of ``other``. The tests hold every job to its statement.
+it reads use ``name`` in place of ``other``, and holds within that file alone.
+
+The tests hold every job to its statement.
 """
 
 from __future__ import annotations
@@ -38,6 +40,8 @@ def _selects() -> dict[str, str]:
 def _steps(name: str, selects: Mapping[str, str]) -> dict[str, str]:
     ordered = {}
     for source in _SOURCE.findall(selects[name]):
-        if source in selects and source not in ordered:
+        if source in selects and _STAND_IN.search(selects[source]):
+            ordered[source] = statement(source)
+        elif source in selects and source not in ordered:
             ordered |= _steps(source, selects)
     return ordered | {name: selects[name]}

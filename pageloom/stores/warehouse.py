@@ -3,80 +3,92 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from itertools import batched
+from collections.abc import Mapping
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from pageloom.functions.expressions import bucket_sql, quote
 from pageloom.functions.text import ITEM_SEPARATOR
+from pageloom.model import Template, entities_of
 from pageloom.operators import exports, versions
 from pageloom.operators.joins import skew_join
+from pageloom.operators.ordered import sum_before, with_running
 from pageloom.sources.scratch import materialize
 from pageloom.sources.versioned import VersionedTable
+from pageloom.template import TEMPLATE
 
 logger = logging.getLogger(__name__)
 
-# Waiting batches are appended together, so the number of Spark jobs does not grow with theirs.
-BATCHES_PER_APPEND = 500
+# The running totals of a report are taken over this many load ids at a time.
+_LOADS_PER_CHUNK = 4096
+# The table's mark for a column that has held values of several types.
+_MIXED = "mixed "
 
-_REPORT_SCHEMA = pa.schema(
+_VERDICTS = pa.schema(
     {
-        "load_id": pa.int64(),
-        "outcome": pa.string(),
-        "records": pa.int64(),
-        "bad_lines": pa.int64(),
+        "digest": pa.string(),
+        "fits": pa.bool_(),
+        "first_load": pa.int64(),
         "new_columns": pa.string(),
-        "table_rows": pa.int64(),
-        "table_columns": pa.int32(),
+        "new_count": pa.int32(),
     }
 )
 
 
-@dataclass
-class BatchReport:
-    """What became of one batch, and the size of the table after it."""
-
-    load_id: int
-    outcome: str
-    records: int
-    bad_lines: int
-    new_columns: str
-    table_columns: int
-    table_rows: int = 0
-
-
 class Warehouse:
     """The table under ``path``, and beside it the lines that were set aside with a ``reason``."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, template: Template = TEMPLATE) -> None:
         self.spark = spark
+        self._keyed = partial(versions.with_own_version, entities=entities_of(template))
         self.table = VersionedTable(
-            spark, f"{path}/rows", key=versions.PAGE_VERSION, with_key=versions.with_own_version
+            spark, f"{path}/rows", versions.PAGE_VERSION, self._keyed, partition=bucket_sql("entity")
         )
         self.set_aside = VersionedTable(spark, f"{path}/set_aside")
 
-    def start_with(self, rows: DataFrame) -> None:
-        """Take over a table that was kept elsewhere, unless the warehouse has its own."""
+    def start_with(self, rows: DataFrame | None = None) -> None:
+        """Take over a table that was kept elsewhere, or start empty, unless there is one already."""
         if not self.table.exists():
-            self.table.replace(rows)
+            nothing = "SELECT bigint(NULL) AS load_id, string(NULL) AS entity LIMIT 0"
+            self.table.replace(self.spark.sql(nothing) if rows is None else self.table.gather(rows))
+
+    def read(self) -> DataFrame:
+        """The rows, each with its own ``_page_id`` and ``_version``."""
+        return self._keyed(self.table.read())
+
+    def column_types(self) -> dict[str, str]:
+        """The type of the values under each record name, or ``mixed`` for text made of several."""
+        marks, types = self.table.latest().marks, exports.record_types(self._schema())
+        return {name: "mixed" if _MIXED + name in marks else found for name, found in types.items()}
 
     def append_batches(self, lines: DataFrame, skip_known_versions: bool = False) -> DataFrame:
         """Append each ``load_id`` of ``lines`` in ascending order, and report on each.
 
         A batch without records is ``empty``. One that gives a name two types, or another type than
-        its column has by then, is ``rejected``. Any other is ``loaded`` and may add columns. Only
-        names and types are needed to decide this; the records stay on the executors.
+        its column has by then, is ``rejected``. Any other is ``loaded`` and may add columns. Lines
+        are parsed once and appended once, so the number of Spark jobs does not depend on the batches.
         """
-        self.start_with(lines.selectExpr("load_id", "string(NULL) AS entity").limit(0))
-        profiles = exports.batch_profile(lines).orderBy("load_id").toLocalIterator()
-        reports = []
-        for batches in batched(profiles, BATCHES_PER_APPEND):
-            reports += self._append(lines, batches, skip_known_versions)
-        rows = pa.Table.from_pylist([asdict(report) for report in reports], _REPORT_SCHEMA)
-        return self.spark.createDataFrame(rows)
+        self.start_with()
+        stored = self.table.read()
+        parsed = materialize(exports.parse_batches(lines))
+        digest = F.sha2(F.to_json("signature"), 256)
+        profiles = materialize(exports.batch_profile(parsed).withColumn("digest", digest))
+        schema, verdicts, has_bad_lines = _judge(profiles, stored.schema)
+        batches = skew_join(profiles.drop("signature"), verdicts, "digest")
+
+        if has_bad_lines:
+            bad = parsed.where("line_text IS NOT NULL").select(*lines.columns)
+            self.set_aside.append(bad.withColumn("reason", F.lit("bad_line")))
+        fitting = skew_join(parsed, batches.where("fits").select("load_id"), "load_id", "left_semi")
+        rows = exports.to_rows(fitting, schema)
+        if skip_known_versions:
+            rows = versions.drop_known_versions(self._keyed(materialize(rows)), self._keyed(stored))
+        added = self.table.append(self.table.gather(rows.to(schema))).groupBy("load_id").count()
+        return _report(batches.join(added, "load_id", "left"), stored)
 
     def upsert_batches(self, lines: DataFrame) -> DataFrame:
         """Append the versions not yet loaded, then deduplicate if any batch was loaded.
@@ -86,10 +98,45 @@ class Warehouse:
         """
         report = self.append_batches(lines, skip_known_versions=True)
         if not report.where("outcome = 'loaded'").isEmpty():
-            stored = self.table.read()
-            self.table.delete_and_append(versions.superseded_versions(stored), stored.limit(0))
+            superseded = versions.superseded_versions(self.read())
+            self.table.delete_and_append(superseded, self.table.read(parts=()))
         return report
 
+    def typed_rows(self, lines: DataFrame, types: Mapping[str, str]) -> tuple[DataFrame, dict]:
+        """Lines whose ``types`` are known as rows for the table, and the marks to store them with.
+
+        Nothing is refused: where a stored column has another type, it is first rewritten as text.
+        """
+        known, stored = self.column_types(), self.table.read()
+        mixed = {
+            name for name, found in types.items() if found == "mixed" or known.get(name, found) != found
+        }
+        retyped = {
+            column.name: _as_text(column)
+            for column in stored.schema
+            if exports.record_name(column) in mixed and column.dataType != StringType()
+        }
+        marks = {_MIXED + name: 1 for name in mixed}
+        if retyped:
+            columns = [retyped.get(name, F.col(quote(name))) for name in stored.columns]
+            self.table.replace(stored.select(*columns), **marks)
+        new = {name: "text" if name in mixed else types[name] for name in types if name not in known}
+        schema = exports.add_columns(self._schema(), new)
+        return exports.to_rows(exports.parse_lines(lines), schema).to(schema), marks
+
+    def replace_pages(self, pages: DataFrame, rows: DataFrame, **marks: int) -> None:
+        """In one step, put ``rows`` in place of all rows of ``pages`` and delete what is superseded.
+
+        Each page of ``rows`` has one version. Other pages are looked at only if something else wrote
+        the table since this last did.
+        """
+        latest = self.table.latest()
+        held = self._keyed(self.table.read_beside(pages)).select(*versions.PAGE_VERSION)
+        keys = skew_join(held, pages, versions.PAGE, "left_semi").distinct()
+        if latest.marks.get("deduplicated") != latest.number:
+            keys = keys.unionByName(versions.superseded_versions(self.read()))
+        self.table.delete_and_append(keys, rows, **marks, deduplicated=latest.number + 1)
+
     def upsert_lines(self, lines: DataFrame, batch_id: int) -> None:
         """Apply one stream batch to a deduplicated table, judging each line on its own.
 
@@ -102,64 +149,78 @@ class Warehouse:
             self.set_aside.append(unusable, batch=batch_id)
         if batch_id > self.table.latest().marks.get("batch", -1):
             rows = judged.where("_unusable IS NULL").drop("_unusable")
-            outdated = materialize(versions.superseded_by(rows, stored))
-            latest = skew_join(
-                versions.with_own_version(rows), outdated, versions.PAGE_VERSION, "left_anti"
-            )
-            self.table.delete_and_append(outdated, latest.to(rows.schema), batch=batch_id)
+            held = self._keyed(self.table.read_beside(rows))
+            outdated = materialize(versions.superseded_by(self._keyed(rows), held))
+            latest = skew_join(self._keyed(rows), outdated, versions.PAGE_VERSION, "left_anti")
+            latest = self.table.gather(latest.to(rows.schema))
+            self.table.delete_and_append(outdated, latest, batch=batch_id)
 
     def deduplicate(self) -> None:
         """Write the table anew without the rows of superseded page versions."""
-        self.table.replace(versions.drop_superseded(self.table.read()))
+        self.table.replace(self.table.gather(versions.drop_superseded(self.read())))
 
     def remove_replays(self) -> DataFrame:
         """Delete the rows that later loads brought again, and return the versions concerned."""
-        rows = self.table.read()
+        rows = self.read()
         replayed = materialize(versions.replayed_versions(rows))
-        self.table.replace(versions.drop_replays(rows, replayed))
+        kept = versions.drop_replays(rows, replayed).drop("_page_id", "_version")
+        self.table.replace(self.table.gather(kept))
         return replayed
 
-    def _append(
-        self, lines: DataFrame, batches: Sequence[Row], skip_known_versions: bool
-    ) -> list[BatchReport]:
-        stored = self.table.read()
-        schema, reports = stored.schema, []
-        for batch in batches:
-            outcome, new = _judge(batch, exports.record_types(schema))
-            schema = exports.add_columns(schema, new)
-            names = ITEM_SEPARATOR.join(new)
-            reports.append(
-                BatchReport(
-                    batch.load_id, outcome, batch.records, batch.bad_lines, names, len(schema)
-                )
-            )
-
-        if flawed := [report.load_id for report in reports if report.bad_lines]:
-            bad = exports.bad_lines(lines.where(F.col("load_id").isin(flawed)))
-            self.set_aside.append(bad.withColumn("reason", F.lit("bad_line")))
-        added = {}
-        if loaded := [report.load_id for report in reports if report.outcome == "loaded"]:
-            rows = exports.to_rows(lines.where(F.col("load_id").isin(loaded)), schema)
-            if skip_known_versions:
-                rows = versions.drop_known_versions(materialize(rows), stored)
-            added = dict(self.table.append(rows.to(schema)).groupBy("load_id").count().collect())
-
-        table_rows = stored.count()
-        for report in reports:
-            table_rows += added.get(report.load_id, 0)
-            report.table_rows = table_rows
-            logger.log(logging.WARNING if report.outcome == "rejected" else logging.INFO, report)
-        return reports
-
-
-def _judge(batch: Row, known: dict[str, str]) -> tuple[str, dict[str, str]]:
-    """A profiled batch's outcome, and the names and types of the columns it adds, sorted."""
-    if batch.records == 0:
-        return "empty", {}
-    types = dict(sorted(batch.fields))
-    new = {name: found for name, found in types.items() if name not in known}
-    mixed = len(types) < len(batch.fields)
-    retyped = any(known.get(name, found) != found for name, found in types.items())
-    if mixed or retyped or len(known) + len(new) > exports.MAX_COLUMNS:
-        return "rejected", {}
-    return "loaded", new
+    def _schema(self) -> StructType:
+        return self.table.read(parts=()).schema
+
+
+def _as_text(column: StructField) -> Column:
+    value = F.col(quote(column.name)).cast("variant").cast("string")
+    return value.alias(column.name, metadata=column.metadata)
+
+
+def _judge(profiles: DataFrame, schema: StructType) -> tuple[StructType, DataFrame, bool]:
+    """The schema after all batches, the verdict on each signature, and whether any line is bad.
+
+    Columns never change their type, so a signature fares the same in every batch as in its first.
+    Only the distinct signatures are collected, however many batches there are.
+    """
+    signatures = profiles.groupBy("digest", "signature").agg(
+        F.min("load_id").alias("first_load"), F.sum("bad_lines").alias("bad_lines")
+    )
+    known, added, verdicts, has_bad_lines = exports.record_types(schema), {}, [], False
+    for row in sorted(signatures.collect(), key=lambda row: row.first_load):
+        types = dict(row.signature)
+        retyped = any(known.get(name, found) != found for name, found in types.items())
+        fits = len(types) == len(row.signature) and not retyped
+        new = {name: found for name, found in types.items() if fits and name not in known}
+        known, added, has_bad_lines = known | new, added | new, has_bad_lines or row.bad_lines > 0
+        verdict = (row.digest, fits, row.first_load, ITEM_SEPARATOR.join(new), len(new))
+        verdicts.append(dict(zip(_VERDICTS.names, verdict)))
+        if not fits:
+            logger.warning("Load %d and any like it are rejected: a type clashes", row.first_load)
+    table = profiles.sparkSession.createDataFrame(pa.Table.from_pylist(verdicts, _VERDICTS))
+    return exports.add_columns(schema, added), table, has_bad_lines
+
+
+def _report(batches: DataFrame, before: DataFrame) -> DataFrame:
+    """What became of each batch, and the size of the table after it."""
+    growth = batches.selectExpr(
+        "load_id",
+        "CASE WHEN records = 0 THEN 'empty' WHEN fits THEN 'loaded' ELSE 'rejected' END AS outcome",
+        "records",
+        "bad_lines",
+        "if(load_id = first_load, new_columns, '') AS new_columns",
+        "if(load_id = first_load, new_count, 0) AS more_columns",
+        "coalesce(count, 0) AS more_rows",
+    )
+    totals = with_running(
+        growth,
+        keys=[],
+        order="load_id",
+        chunk=F.expr(f"load_id div {_LOADS_PER_CHUNK}"),
+        rows_before=sum_before(F.col("more_rows")),
+        columns_before=sum_before(F.col("more_columns")),
+    )
+    return totals.selectExpr(
+        *growth.columns[:5],
+        f"{before.count()} + rows_before + more_rows AS table_rows",
+        f"int({len(before.columns)} + columns_before + more_columns) AS table_columns",
+    )

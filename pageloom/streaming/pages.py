@@ -22,7 +22,7 @@ class EditActivity:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.days = VersionedTable(spark, f"{path}/days", key=_DAY)
-        self._ledger = VersionedTable(spark, f"{path}/edits")
+        self._ledger = VersionedTable(spark, f"{path}/edits", partition="edit_day")
 
     def add(self, pages: DataFrame) -> None:
         """Note the edits not seen before, then count the days that ``pages`` touch afresh.
@@ -34,10 +34,11 @@ class EditActivity:
         if self._ledger.exists():
             seen = materialize(seen)
             touched = seen.select(*_DAY).distinct()
-            known = materialize(skew_join(self._ledger.read(), touched, _DAY, "left_semi"))
-            edits = known.unionByName(self._ledger.append(seen.join(known, _EDIT, "left_anti")))
+            known = materialize(skew_join(self._ledger.read_beside(seen), touched, _DAY, "left_semi"))
+            new = self._ledger.gather(seen.join(known, _EDIT, "left_anti"))
+            edits = known.unionByName(self._ledger.append(new))
         else:
-            edits = self._ledger.append(seen)
+            edits = self._ledger.append(self._ledger.gather(seen))
         self.days.upsert(
             edits.groupBy(*_DAY).agg(
                 F.count("*").alias("edits"),

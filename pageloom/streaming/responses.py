@@ -1,36 +1,23 @@
-"""Streams over landed query responses, whose listings may arrive in any order."""
+"""Streams over landed responses, whose listings may arrive in any order."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from pageloom.model import Template
 from pageloom.operators import listings
-from pageloom.operators.extraction import landed_pages, tag_listings
-from pageloom.operators.joins import skew_join
+from pageloom.operators.discovery import build_catalog
 from pageloom.operators.versions import summarize_pages
+from pageloom.operators.warehouse_views import main_columns
 from pageloom.plans.inputs import read_catalog, read_owners
-from pageloom.sources.scratch import materialize, output_path
-from pageloom.sources.tables import stream_table
+from pageloom.sources.scratch import output_path, scratch_scope
+from pageloom.sources.tables import read_table, stream_table
 from pageloom.sources.versioned import VersionedTable
-from pageloom.stores.gold import GoldStore
-from pageloom.stores.silver import SilverStore
+from pageloom.stores.streamed import BlockTrees, HeaderLedger, StreamedSync
 from pageloom.streaming.runner import run_stream
-
-_LISTING = ["source_id", "fetch_id"]
-_RESPONSE = [*_LISTING, "page_no"]
-
-
-class HeaderLedger:
-    """The headers of all responses seen so far, by which listings are judged across batches."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = VersionedTable(spark, path)
-
-    def add(self, responses: DataFrame, key: list[str]) -> DataFrame:
-        """Note the responses, and return all headers that share their ``key``, repeats included."""
-        added = self._table.append(listings.response_headers(responses).distinct())
-        return skew_join(self._table.read(), added.select(*key).distinct(), key, "left_semi")
+from pageloom.template import TEMPLATE
 
 
 class TableFreshness:
@@ -46,35 +33,6 @@ class TableFreshness:
         self.table.upsert(listings.source_freshness(listings.describe_listings(headers)))
 
 
-class StreamedSync:
-    """Silver and gold under ``path``, fed by responses in any order.
-
-    A good response whose predecessors are missing waits in a table until they arrive. It leaves
-    only after silver has its pages, so a batch that fails halfway can simply be applied again.
-    """
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.silver = SilverStore(spark, f"{path}/silver")
-        self.gold = GoldStore(spark, f"{path}/gold")
-        self.waiting = VersionedTable(spark, f"{path}/waiting", key=_RESPONSE)
-        self._ledger = HeaderLedger(spark, f"{path}/headers")
-
-    def add(self, responses: DataFrame, catalog: DataFrame, owners: DataFrame) -> None:
-        """Apply these responses and the waiting ones that they let through."""
-        touched = materialize(listings.judge_listings(self._ledger.add(responses, _LISTING)))
-        held = self.waiting.read() if self.waiting.exists() else responses.limit(0)
-
-        candidates = responses.unionByName(held)
-        self.silver.upsert(landed_pages(candidates, tag_listings(touched, catalog)))
-        self.gold.refresh(self.silver, owners)
-
-        later = responses.where((F.col("page_no") > 0) & (F.col("http_status") == listings.HTTP_OK))
-        self.waiting.delete_and_append(
-            keys=listings.accepted_responses(held, touched),
-            rows=listings.accepted_responses(later, touched, "left_anti"),
-        )
-
-
 def stream_table_freshness(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -87,16 +45,83 @@ def stream_table_freshness(
 
 
 def stream_sync_gold(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    every: str | None = None,
+    template: Template = TEMPLATE,
 ) -> DataFrame:
     """Keep silver and gold current from a growing folder of responses; summarize gold by page.
 
-    The catalog and the students are read when the job starts, and responses of tables outside that
-    catalog are passed over. A new table must therefore be discovered before its pages land.
+    The catalog and the students are read anew for every batch. Pages of a table outside the catalog
+    are kept, and applied once it is discovered.
     """
     path = output_path(spark, out_dir, "streamed_sync")
-    sync = StreamedSync(spark, path)
-    catalog, owners = materialize(read_catalog(spark, data_dir)), read_owners(spark, data_dir)
-    responses = stream_table(spark, data_dir, "query_responses")
-    run_stream(responses, path, lambda batch, _: sync.add(batch, catalog, owners), every)
-    return summarize_pages(sync.gold.table.read())
+    sync = StreamedSync(spark, path, template)
+    _follow_queries(spark, data_dir, path, sync, every)
+    return summarize_pages(sync.gold.read())
+
+
+def incremental_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    every: str | None = None,
+    template: Template = TEMPLATE,
+) -> DataFrame:
+    """Do ``stream_sync_gold`` and load every batch's changes; summarize the warehouse by page."""
+    path = output_path(spark, out_dir, "streamed_loading")
+    sync = StreamedSync(spark, path, template, load=True)
+    _follow_queries(spark, data_dir, path, sync, every)
+    return summarize_pages(sync.warehouse.read())
+
+
+def stream_discover_and_load(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    every: str | None = None,
+    template: Template = TEMPLATE,
+) -> DataFrame:
+    """Keep the warehouse current from streams of block and query responses; return its rows.
+
+    Tables are discovered as their listings arrive. When a later listing renames one or takes it out of
+    the catalog, its pages and all that was looked up from them follow.
+    """
+    path = output_path(spark, out_dir, "streamed_discovery")
+    trees, sync = BlockTrees(spark, f"{path}/blocks"), StreamedSync(spark, path, template, load=True)
+
+    def apply(batch: DataFrame) -> None:
+        queries, blocks = (batch.where(f"origin = '{kind}'").drop("origin") for kind in ("query", "block"))
+        catalog = build_catalog(read_table(spark, data_dir, "workbooks"), trees.add(blocks))
+        sync.add(queries, catalog, read_owners(spark, data_dir))
+
+    streams = (stream_table(spark, data_dir, f"{kind}_responses") for kind in ("query", "block"))
+    _run_at_least_once(listings.with_origin(*streams), path, apply, every)
+    return main_columns(sync.warehouse.read())
+
+
+def _follow_queries(
+    spark: SparkSession, data_dir: str, path: str, sync: StreamedSync, every: str | None
+) -> None:
+    def apply(batch: DataFrame) -> None:
+        sync.add(batch, read_catalog(spark, data_dir), read_owners(spark, data_dir))
+
+    _run_at_least_once(stream_table(spark, data_dir, "query_responses"), path, apply, every)
+
+
+def _run_at_least_once(
+    stream: DataFrame, path: str, apply: Callable[[DataFrame], None], every: str | None
+) -> None:
+    """Run a stream. If nothing has landed, apply an empty batch: the static inputs may have changed."""
+    spark, is_idle = stream.sparkSession, True
+
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        nonlocal is_idle
+        is_idle = False
+        apply(batch)
+
+    run_stream(stream, path, apply_batch, every)
+    if is_idle:
+        with scratch_scope(spark):
+            apply(spark.createDataFrame([], stream.schema).limit(0))

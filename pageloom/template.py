@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pageloom.model import Field, Inherit, Join, LookUp, Table, make_template
+from pageloom.model import Field, Inherit, Join, LookUp, Table, entities_of, make_template
 
 # Titles by which discovery and extraction find their way through a workbook.
 UNASSIGNED_MARK = "Unassigned"
@@ -222,4 +222,4 @@ TEMPLATE = make_template(
 )
 
 # The ``entity`` values of the gold table.
-ENTITIES = tuple(table.token for table in TEMPLATE.values() if table.stacked)
+ENTITIES = entities_of(TEMPLATE)

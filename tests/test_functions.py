@@ -9,7 +9,9 @@ from pageloom.functions.json_text import is_json_object, parse_object
 from pageloom.functions.names import portable_name, sanitize, token_of, unique_names
 from pageloom.functions.text import ascii_lower, has_content, trim
 from pageloom.functions.times import gold_time, iso_time, utc_day
-from tests.builders import frame
+from pageloom.operators.exports import batch_profile, parse_batches
+from pageloom.operators.listings import listings_of
+from tests.builders import bag, export_lines, frame, page, response, silver_of
 
 
 def evaluate(spark, data_type, values, expression):
@@ -22,8 +24,21 @@ def test_only_one_well_formed_object_is_readable(spark):
     # Made-up ways for JSON text to be broken.
     broken = [None, "", "null", "7", "[{}]", '{"a": 1', '{"a": 1} x', "{}{}", "{},{}", "{}]", "{}}"]
     broken += ["{'a': 1}", '{"a": NaN}', '{"a": tru, "b": 1}', '{"a": 1,}', "<html></html>"]
-    verdicts = evaluate(spark, "string", readable + broken, is_json_object("value"))
-    assert verdicts == [True] * len(readable) + [False] * len(broken)
+    broken += ['{"a":1}],"x":[1', '{"a":1},{}],"x":[{}', '{"a":1},{}]}', '{"a":[{}', "{},null"]
+    as_map = parse_object("value", "map<string, variant>").isNotNull()
+    for is_readable in (is_json_object("value"), as_map):
+        verdicts = evaluate(spark, "string", readable + broken, is_readable)
+        assert verdicts == [True] * len(readable) + [False] * len(broken)
+
+
+def test_text_that_closes_its_own_frame_is_a_bad_line_a_bad_body_and_unreadable(spark):
+    # Made up to break out of whatever list the text is parsed in.
+    crafted = '{"results":[],"has_more":false}],"x":[1'
+    lines = frame(spark, "export_lines", export_lines({1: [crafted]}))
+    assert bag(batch_profile(parse_batches(lines)), "records", "bad_lines") == {(0, 1): 1}
+    responses = frame(spark, "query_responses", [response("t", crafted)])
+    assert bag(listings_of(responses), "accepted_responses", "complete") == {(0, False): 1}
+    assert bag(silver_of(spark, [page("T", "p", crafted)]), "cells") == {(None,): 1}
 
 
 def test_a_field_of_an_unexpected_type_does_not_spoil_its_object(spark):

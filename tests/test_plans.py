@@ -1,11 +1,13 @@
 """Properties of the physical plans that decide whether a job holds up at scale."""
 
+from itertools import takewhile
+
 import pytest
 from pyspark.sql import functions as F
 
 from pageloom.operators.joins import skew_join
 from pageloom.operators.versions import keep_latest
-from pageloom.plans import gold, reports, silver
+from pageloom.plans import discovery, extraction, gold, reports, silver, warehouse
 from pageloom.sources.tables import stream_table
 from pageloom.streaming.runner import run_stream
 
@@ -62,6 +64,29 @@ def test_filters_on_decoded_values_do_not_repeat_the_parse(spark, samples, job):
     assert final_plan(job(spark, str(samples / "sf0.001"))).count("from_json(") == 1
 
 
+def parses_above(plan, operator):
+    """Whether ``operator`` lies below every parse of response bodies in a plan."""
+    lines = [(len(line) - len(line.lstrip(" :+-")), line) for line in plan.splitlines()]
+    parses = [at for at, (_, line) in enumerate(lines) if "from_json(" in line]
+    below = (takewhile(lambda entry, at=at: entry[0] > lines[at][0], lines[at + 1 :]) for at in parses)
+    return bool(parses) and all(any(operator in line for _, line in branch) for branch in below)
+
+
+@pytest.mark.parametrize("job", [extraction.scan_tagged_pages, discovery.sub_pages_with_content])
+def test_responses_are_picked_by_table_or_fetch_before_they_are_parsed(spark, samples, job):
+    assert parses_above(final_plan(job(spark, str(samples / "sf0.001"))), "LeftSemi")
+
+
+def test_export_lines_are_parsed_once_to_infer_their_schema(spark, samples):
+    plan = final_plan(warehouse.infer_export_schema(spark, str(samples / "sf0.001")))
+    assert plan.count("from_json(") == 1
+
+
+def test_each_entity_of_gold_reads_only_the_files_of_its_tables(spark, samples):
+    plan = final_plan(gold.gold_interviews(spark, str(samples / "sf0.001")))
+    assert "FileScan" in plan and "PartitionFilters: []" not in plan
+
+
 def test_nothing_is_shuffled_after_roles_fan_out(spark, samples):
     plan = final_plan(gold.gold_roles(spark, str(samples / "sf0.001")))
     after_the_last_shuffle = plan[: plan.index("Exchange")]

@@ -19,6 +19,7 @@ STREAMS = [
     (pages, "stream_edit_activity", "table_pages"),
     (responses, "stream_table_freshness", "query_responses"),
     (responses, "stream_sync_gold", "query_responses"),
+    (responses, "stream_discover_and_load", "block_responses"),
     (exports, "stream_warehouse_load", "export_lines"),
 ]
 

@@ -4,13 +4,10 @@ import json
 from collections import Counter
 from random import Random
 
-import pytest
-
 from pageloom.operators import exports, versions
 from pageloom.plans.gold import export_gold_table
 from pageloom.plans.warehouse import typed_export_rows
 from pageloom.sources.json_lines import read_export
-from pageloom.stores import warehouse as warehouse_module
 from pageloom.stores.warehouse import Warehouse
 from tests.builders import bag, export_lines, frame
 from tests.duck import run_statement
@@ -54,9 +51,7 @@ def test_a_looked_up_id_never_counts(spark):
     }
 
 
-@pytest.mark.parametrize("batches_per_append", [2, 500])
-def test_batches_grow_the_table_or_leave_it_alone(spark, tmp_path, monkeypatch, batches_per_append):
-    monkeypatch.setattr(warehouse_module, "BATCHES_PER_APPEND", batches_per_append)
+def test_batches_grow_the_table_or_leave_it_alone(spark, tmp_path):
     warehouse = warehouse_with(spark, tmp_path, [(0, "Roles")])
     # The line in the second batch is broken on purpose.
     batches = {
@@ -91,11 +86,24 @@ def test_columns_remember_record_names_that_spark_would_confuse(spark, tmp_path)
     assert set(rows) == {(1.0, "x", True, "own"), (2.0, "x", True, "own")}
 
 
-def test_a_batch_that_would_make_the_table_too_wide_is_rejected(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(exports, "MAX_COLUMNS", 8)
-    batches = {1: [{f"c{n}": n} for n in range(30)], 2: [{"a": 1, "b": 2}]}
+def test_width_alone_never_rejects_a_batch(spark, tmp_path):
+    batches = {1: [{f"c{row}_{n}": n for n in range(1001)} for row in range(10)]}
     report = warehouse_with(spark, tmp_path, []).append_batches(lines_of(spark, batches))
-    assert set(bag(report, "outcome", "records")) == {("rejected", 30), ("loaded", 1)}
+    assert bag(report, "outcome", "table_rows", "table_columns") == {("loaded", 10, 10_016): 1}
+
+
+def test_the_number_of_spark_jobs_does_not_grow_with_the_batches(spark, tmp_path):
+    def jobs_for(count):
+        warehouse = warehouse_with(spark, tmp_path / str(count), [])
+        lines = lines_of(spark, {n: [{f"c{n % 3}": n}] for n in range(count)})
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"load {count}")
+        report = bag(warehouse.append_batches(lines), "load_id", "table_rows", "table_columns")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert sorted(report) == [(n, n + 1, min(7 + n, 9)) for n in range(count)]
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"load {count}"))
+
+    # Adaptive execution may plan a broadcast more or less.
+    assert jobs_for(9000) <= jobs_for(3) + 3
 
 
 def test_an_empty_export_skips_both_the_load_and_the_dedup(spark, tmp_path):

@@ -31,6 +31,7 @@ from pageloom.llm.quality.vocabulary import (
     SHAPES,
     START,
     TOKEN_BITS,
+    WORDS_PER_SHAPE,
     Vocabulary,
     count_vocabulary,
 )
@@ -38,8 +39,6 @@ from pageloom.llm.workspace import settle, shard_count
 from pageloom.operators.joins import skew_join
 
 ORDER = 3
-# A shape token stands for about this many words, which share its probability.
-WORDS_PER_SHAPE = 1000
 # The discounts of counts 1, 2 and above where there is too little text to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -73,15 +72,14 @@ class KneserNey:
         for length in range(order - 1, 0, -1):
             suffix = F.col("gram").bitwiseAND(_last(length)).alias("gram")
             levels.insert(0, settle(levels[0].groupBy(suffix).count()))
-        weights = _interpolate(levels, len(vocabulary))
+        weights = _interpolate(levels, vocabulary.n_words)
 
         is_short = F.col("gram").bitwiseAND(~_last(1)) == 0
         short = weights.where(is_short).toArrow()
         table = np.zeros((2, 1 << TOKEN_BITS), np.int64)
         np.add.at(table, _fold_and_token(short["gram"].to_numpy()), short["weight"].to_numpy())
-        # Column 0 is the empty context, which backs off to an even choice among all tokens.
-        table[:, END:] += table[:, :1] - round(_UNIT * math.log(len(vocabulary)))
-        table[:, SHAPES] -= round(_UNIT * math.log(WORDS_PER_SHAPE))
+        # Column 0 is the empty context, which backs off to an even choice among all words.
+        table[:, END:] += table[:, :1] - round(_UNIT * math.log(vocabulary.n_words))
         return cls(vocabulary, order, weights.where(~is_short), table.astype(np.int32))
 
     def score(self, corpus: Corpus) -> DataFrame:
@@ -195,7 +193,7 @@ def _discounts(levels: list[DataFrame]) -> list[Column]:
     return [F.lit(discounts(length, 0) + discounts(length, 1))[place] for length in range(len(levels))]
 
 
-def _interpolate(levels: list[DataFrame], n_tokens: int) -> DataFrame:
+def _interpolate(levels: list[DataFrame], n_words: int) -> DataFrame:
     """The ``weight`` of every ``gram``: a row for it as a seen n-gram, and one as a context."""
     fold = 1 << _FOLD_BIT
     context = F.expr(f"(gram & {fold}) | shiftright(gram & {fold - 1}, {TOKEN_BITS})")
@@ -206,7 +204,9 @@ def _interpolate(levels: list[DataFrame], n_tokens: int) -> DataFrame:
         contexts = settle(level.groupBy("context").agg(*sums))
         level = skew_join(level.drop("discount"), contexts, "context").drop("context")
         if shorter is None:
-            level = level.withColumn("backed_off", F.lit(1 / n_tokens))
+            is_shape = (F.col("gram") % fold).between(SHAPES[0], SHAPES[-1])
+            words = F.when(is_shape, WORDS_PER_SHAPE).otherwise(1)
+            level = level.withColumn("backed_off", words / n_words)
         else:
             level = level.withColumn("suffix", F.col("gram").bitwiseAND(_last(length)))
             level = skew_join(level, shorter, "suffix")

@@ -31,6 +31,8 @@ _KIND_OF = np.array(
     np.uint16,
 )
 SHAPES = range(DITTO + 1, DITTO + 1 + len(_BYTE_KINDS) ** 2)
+# A shape token stands for about this many words, which share its probability.
+WORDS_PER_SHAPE = 1000
 
 # A word is frequent if it is used once in this many bytes. Each use takes two bytes or more, so at
 # most 30,000 words are, and every token fits in ``TOKEN_BITS``.
@@ -44,9 +46,15 @@ class Vocabulary:
 
     hashes: np.ndarray
 
-    def __len__(self) -> int:
-        """The number of tokens that can follow another: all but ``START``."""
-        return SHAPES.stop - END + len(self.hashes)
+    @property
+    def tokens(self) -> range:
+        """The tokens that can follow another: all but ``START``."""
+        return range(END, SHAPES.stop + len(self.hashes))
+
+    @property
+    def n_words(self) -> int:
+        """The number of words that those tokens stand for."""
+        return len(self.tokens) + len(SHAPES) * (WORDS_PER_SHAPE - 1)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all texts, each from ``START`` to ``END``, and how many each has."""
@@ -69,13 +77,16 @@ class Vocabulary:
 
 
 def count_vocabulary(corpus: Corpus) -> Vocabulary:
-    """Count every word of every document and keep the frequent ones."""
+    """Count every word of every document and keep the frequent ones.
+
+    Copies within a block count once, so that a much copied text does not make its own words frequent.
+    """
     shards = shard_count(corpus.rows.sparkSession, corpus.likely_words, 2 * SHARD_RECORDS)
     least = max(_LEAST_USES, (corpus.n_bytes + corpus.n_docs) / _BYTES_PER_USE)
     layout = np.dtype([("word", "<i8"), ("uses", "<i4")])
 
     def count_block(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        words = np.sort(Texts.of(block["text"]).words().hashes())
+        words = np.sort(Texts.of(block["text"].unique()).words().hashes())
         firsts, uses = runs(words)
         yield pack(layout, words[firsts] % shards, {"word": words[firsts], "uses": uses})
 

@@ -9,19 +9,18 @@ import pytest
 
 from pageloom.llm.corpus import Corpus
 from pageloom.llm.quality.classifier import classify_quality
-from pageloom.llm.quality.kneser_ney import (
-    FALLBACK_DISCOUNTS,
-    WORDS_PER_SHAPE,
-    KneserNey,
-    modified_discounts,
-)
-from pageloom.llm.quality.vocabulary import DITTO, END, SHAPES, START
+from pageloom.llm.quality.kneser_ney import FALLBACK_DISCOUNTS, KneserNey, modified_discounts
+from pageloom.llm.quality.vocabulary import DITTO, END, SHAPES, START, WORDS_PER_SHAPE
 from pageloom.sources.tables import read_table
 from tests.builders import bag, frame
 from tests.llm.corpora import documents, prose, with_odd_rows
 
 
-def textbook_model(texts, order, n_tokens):
+def words_in(token):
+    return WORDS_PER_SHAPE if token in SHAPES else 1
+
+
+def textbook_model(texts, order, n_words):
     """The probability of an n-gram's last token, by interpolated modified Kneser-Ney."""
     counts = {order: Counter(gram for tokens in texts for gram in grams_of(tokens, order))}
     for length in range(order - 1, 0, -1):
@@ -33,7 +32,7 @@ def textbook_model(texts, order, n_tokens):
             followers[gram[:-1]][gram[-1]] = count, discounts[min(count, 3) - 1]
 
     def chance(gram):
-        lower = chance(gram[1:]) if len(gram) > 1 else 1 / n_tokens
+        lower = chance(gram[1:]) if len(gram) > 1 else words_in(gram[0]) / n_words
         if not (seen := followers[gram[:-1]]):
             return lower
         count, discount = seen.get(gram[-1], (0, 0))
@@ -63,17 +62,15 @@ def test_sharded_scores_equal_the_recursion_on_the_other_fold(spark, order):
 
     folds = dict(corpus.texts.selectExpr("doc_id", "pmod(xxhash64(text), 2)").collect())
     tokens = {n: model.vocabulary.encode(pa.array([text], pa.string()))[0].tolist() for n, text in texts.items()}
-    size = len(model.vocabulary)
+    size = model.vocabulary.n_words
     models = [textbook_model([tokens[n] for n in range(100) if folds[n] != f], order, size) for f in (0, 1)]
     context = (START,) * (order - 2) + (tokens[0][1],)
-    assert sum(models[0]((*context, token)) for token in range(END, END + size)) == pytest.approx(1)
+    assert sum(models[0]((*context, token)) for token in model.vocabulary.tokens) == pytest.approx(1)
     assert DITTO in tokens[152] and tokens[150] == [START, END]
 
     def perplexity(n):
-        chances = [
-            models[folds[n]](gram) / (WORDS_PER_SHAPE if gram[-1] in SHAPES else 1)
-            for gram in grams_of(tokens[n], order)
-        ]
+        grams = grams_of(tokens[n], order)
+        chances = [models[folds[n]](gram) / words_in(gram[-1]) for gram in grams]
         return math.exp(-sum(map(math.log, chances)) / len(chances))
 
     scores = model.score(corpus).collect()

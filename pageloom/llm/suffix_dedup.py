@@ -10,9 +10,9 @@ into shards such that equal strings always meet, and each shard is sorted by one
    highly repetitive text that prefix-free parsing is made for.
 3. A shard builds its suffix array, in which equal strings are neighbours, and compares their bytes.
 
-Passages with a seed of very many documents would overfill a shard. Each block of text sorts its own
-first, and sends on only the strings that it has not seen earlier, each by its own hash. Hashes decide
-only where a string is sorted, so the result is exact.
+Passages with a seed of very many documents are *crowded*: they would overfill a shard, and are dealt
+over several. Nearly all their strings are repeats even there. The few that are not go on, each by its
+own hash, to a second sort. Hashes decide only where a string is sorted, so the result is exact.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ from pageloom.llm.shared_keys import Places, find_shared
 from pageloom.llm.workspace import settle, shard_count, workspace
 
 MATCH_BYTES = 50
-# A seed of more documents than this is handled block by block first.
+# A seed of more documents than this is crowded.
 CROWDED_ABOVE = 512
 
 # The text that one suffix array is sized for.
@@ -52,9 +52,9 @@ _SHARD_BYTES = 1 << 19
 _STRETCH_BYTES = 1024
 # Arrays with an entry per byte stay in the processor's cache at this size.
 _SCAN_BYTES = 1 << 16
-_CROWDED = -1
 
-_SPANS = "doc_id bigint, start bigint, end bigint"
+# A span with its bytes and the route to its shard; or, without bytes, one that is known to repeat.
+_PASSAGES = "doc_id bigint, start bigint, end bigint, route bigint, crowded boolean, passage binary"
 
 
 def find_repeated_bytes(
@@ -67,19 +67,16 @@ def find_repeated_bytes(
     if length < 1:
         raise ValueError("a match needs at least one byte")
     corpus = Corpus.of(docs)
-    spark = corpus.rows.sparkSession
-    with workspace(spark) as keep:
+    with workspace(corpus.rows.sparkSession) as keep:
         routed = settle(_route_passages(corpus, length, crowded_above))
+        passages = map_blocks(corpus.texts.join(routed, "doc_id"), _cut_passages, _PASSAGES)
         (size,) = routed.select(F.inline("passages")).agg(F.sum("size")).first()
-        shards = shard_count(spark, size or 0, _SHARD_BYTES)
-        passages = map_blocks(
-            corpus.texts.join(routed, "doc_id").sortWithinPartitions("doc_id"),
-            lambda block: _cut_passages(block, length, shards),
-            f"{_SPANS}, shard bigint, passage binary",
-            size=_SHARD_BYTES,
-        )
-        by_shard = passages.groupBy("shard")
-        return keep(by_shard.applyInArrow(lambda shard: _sort_shard(shard, length), _SPANS))
+        judged = settle(_sort_shards(passages, size, length))
+
+        undecided = judged.where("passage IS NOT NULL")
+        (size,) = undecided.selectExpr("sum(end - start)").first()
+        repeats = judged.where("passage IS NULL").union(_sort_shards(undecided, size, length))
+        return keep(repeats.select("doc_id", "start", "end"))
 
 
 def remove_repeated_bytes(
@@ -120,60 +117,70 @@ def _route_passages(corpus: Corpus, length: int, crowded_above: int) -> DataFram
 
     def passages(found: Records) -> pa.Table:
         origin = chain(mix(found["first_id"]), mix(found["first_position"] // _STRETCH_BYTES))
-        route = np.where(found["count"] > crowded_above, _CROWDED, (origin >> 24).astype(np.int64))
+        # Powers of two, so that neighbouring seeds with nearly the same count still share a route.
+        ways = 1 << np.ceil(np.log2(np.maximum(found["count"] / crowded_above, 1))).astype(np.uint64)
+        route = (chain(origin, mix(found["doc_id"]) % ways) >> 32).astype(np.int64)
         strings_before = offsets_of(found["tag"])
-        firsts, counts = runs(found["doc_id"], route, found["position"] - strings_before[:-1])
+        gaps = found["position"] - strings_before[:-1]
+        firsts, counts = runs(found["doc_id"], route, ways, gaps)
         sizes = strings_before[firsts + counts] - strings_before[firsts] + length - 1
-        fields = [found["position"][firsts], sizes.astype(np.int32), route[firsts]]
+        fields = [found["position"][firsts], sizes.astype(np.int32), route[firsts], ways[firsts] > 1]
+        listed = pa.StructArray.from_arrays(fields, ["start", "size", "route", "crowded"])
         doc_id = found["doc_id"][firsts]
         firsts, counts = runs(doc_id)
-        listed = list_column(counts, pa.StructArray.from_arrays(fields, ["start", "size", "route"]))
-        return pa.table({"doc_id": doc_id[firsts], "passages": listed})
+        return pa.table({"doc_id": doc_id[firsts], "passages": list_column(counts, listed)})
 
-    schema = "doc_id bigint, passages array<struct<start int, size int, route bigint>>"
+    schema = "doc_id bigint, passages array<struct<start int, size int, route bigint, crowded boolean>>"
     expected = corpus.n_bytes * 2 / (choices + 1)
     return find_shared(corpus.texts, seeds, passages, schema, expected, count_documents=True)
 
 
-def _cut_passages(block: pa.RecordBatch, length: int, shards: int) -> Iterator[pa.RecordBatch]:
-    """Address a block's passages to their shards. A row without bytes is a span already decided."""
+def _cut_passages(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     texts = Texts.of(block["text"])
     row, listed = list_items(block["passages"])
-    start, size, route = (field.to_numpy().astype(np.int64) for field in listed.flatten())
-    passages = pa.record_batch(
+    start, size = (listed.field(name).to_numpy().astype(np.int64) for name in ("start", "size"))
+    yield pa.record_batch(
         {
-            "doc_id": block["doc_id"].to_numpy()[row],
+            "doc_id": block["doc_id"].take(row),
             "start": start,
             "end": start + size,
-            "shard": route % shards,
+            "route": listed.field("route"),
+            "crowded": listed.field("crowded"),
             "passage": texts.slices(texts.starts[row] + start, size),
         }
     )
-    yield passages.filter(route != _CROWDED)
-
-    for crowded in blocks_of([passages.filter(route == _CROWDED)], "passage", _SHARD_BYTES):
-        texts = Texts.of(crowded["passage"])
-        starts, is_repeat = _sorted_strings(texts, crowded["doc_id"].to_numpy(), length)
-        decided = _locate(crowded, texts, *merge_spans(starts[is_repeat], starts[is_repeat] + length))
-        nothing = pa.nulls(len(decided["doc_id"]), pa.binary())
-        anywhere = (mix(decided["doc_id"]) % shards).astype(np.int64)
-        yield pa.record_batch(decided | {"shard": anywhere, "passage": nothing})
-
-        starts = np.sort(starts[~is_repeat])
-        shard = (mix(string_hashes(texts.data, length)[starts]) % shards).astype(np.int64)
-        firsts, counts = runs(shard, starts - np.arange(len(starts)))
-        starts, sizes = starts[firsts], counts + length - 1
-        addressed = {"shard": shard[firsts], "passage": texts.slices(starts, sizes)}
-        yield pa.record_batch(_locate(crowded, texts, starts, starts + sizes) | addressed)
-
-
-def _sort_shard(shard: pa.Table, length: int) -> pa.Table:
-    decided = shard.filter(shard["passage"].is_null()).select(["doc_id", "start", "end"])
-    passages = shard.filter(shard["passage"].is_valid())
+
+
+def _sort_shards(passages: DataFrame, size: int | None, length: int) -> DataFrame:
+    """Sort passages of ``size`` bytes in all, as many shards of them as that takes."""
+    shards = shard_count(passages.sparkSession, size or 0, _SHARD_BYTES)
+    by_shard = passages.withColumn("route", F.col("route") % shards).groupBy("route")
+    return by_shard.applyInArrow(lambda shard: _sort_shard(shard, length), _PASSAGES)
+
+
+def _sort_shard(passages: pa.Table, length: int) -> pa.Table:
+    """The spans that repeat within a shard, and the crowded strings that might repeat elsewhere."""
     texts = Texts.of(passages["passage"])
     starts, is_repeat = _sorted_strings(texts, passages["doc_id"].to_numpy(), length)
-    spans = _locate(passages, texts, *merge_spans(starts[is_repeat], starts[is_repeat] + length))
-    return pa.concat_tables([decided, pa.table(spans, decided.schema)])
+
+    def spans(starts: np.ndarray, ends: np.ndarray, route: np.ndarray, data: pa.Array) -> pa.Table:
+        row = texts.row_at(starts)
+        shift = passages["start"].to_numpy()[row] - texts.starts[row]
+        placed = {"doc_id": passages["doc_id"].take(row), "start": starts + shift, "end": ends + shift}
+        return pa.table(placed | {"route": route, "crowded": np.zeros(len(row), bool), "passage": data})
+
+    firsts, ends = merge_spans(starts[is_repeat], starts[is_repeat] + length)
+    repeats = spans(firsts, ends, np.zeros_like(firsts), pa.nulls(len(firsts), pa.binary()))
+    is_crowded = np.repeat(passages["crowded"].to_numpy(), texts.lengths + 1)
+    if not is_crowded.any():
+        return repeats
+
+    starts = np.sort(starts[~is_repeat & is_crowded[starts]])
+    route = (string_hashes(texts.data, length)[starts] >> 32).astype(np.int64)
+    firsts, counts = runs(route, starts - np.arange(len(starts)))
+    starts, sizes = starts[firsts], counts + length - 1
+    undecided = spans(starts, starts + sizes, route[firsts], texts.slices(starts, sizes))
+    return pa.concat_tables([repeats, undecided])
 
 
 def _sorted_strings(texts: Texts, doc_ids: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -191,15 +198,6 @@ def _sorted_strings(texts: Texts, doc_ids: np.ndarray, length: int) -> tuple[np.
     return starts, doc_id > np.repeat(np.minimum.reduceat(doc_id, firsts), counts)
 
 
-def _locate(
-    passages: pa.RecordBatch | pa.Table, texts: Texts, starts: np.ndarray, ends: np.ndarray
-) -> dict[str, np.ndarray]:
-    """Turn spans of the passages' joined bytes into spans of their documents."""
-    row = texts.row_at(starts)
-    shift = passages["start"].to_numpy()[row] - texts.starts[row]
-    return {"doc_id": passages["doc_id"].to_numpy()[row], "start": starts + shift, "end": ends + shift}
-
-
 def _cut_bytes(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     texts = Texts.of(block["text"])
     row, spans = list_items(block["spans"])

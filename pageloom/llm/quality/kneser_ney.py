@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pageloom.llm.corpus import Corpus, map_blocks
-from pageloom.llm.kernels.arrays import mix, ranges, runs, stable_order
+from pageloom.llm.kernels.arrays import mix, ranges, runs, stable_order, sum_by
 from pageloom.llm.kernels.text import binary_column
 from pageloom.llm.packets import PACKETS, SHARD_RECORDS, pack, unpack
 from pageloom.llm.quality.vocabulary import (
@@ -34,6 +34,7 @@ from pageloom.llm.quality.vocabulary import (
     WORDS_PER_SHAPE,
     Vocabulary,
     count_vocabulary,
+    with_fold,
 )
 from pageloom.llm.workspace import settle, shard_count
 from pageloom.operators.joins import skew_join
@@ -43,7 +44,6 @@ ORDER = 3
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _FOLD_BIT = 4 * TOKEN_BITS
-_FOLD = "pmod(xxhash64(text), 2)"
 # Weights are whole millionths, so that their sums do not depend on the order of adding.
 _UNIT = 1_000_000
 _SHARD_GRAMS, _LEAST_SHARDS = 500_000, 8
@@ -116,7 +116,7 @@ class KneserNey:
             "payload",
             "false AS is_use",
         )
-        texts = corpus.texts.withColumn("fold", F.expr(_FOLD)).sortWithinPartitions("doc_id")
+        texts = with_fold(corpus.texts).sortWithinPartitions("doc_id")
         uses = map_blocks(texts, deal_uses, PACKETS).withColumn("is_use", F.lit(True))
         joined = model.union(uses).repartition("shard").sortWithinPartitions("shard", "is_use")
         parts = joined.mapInArrow(
@@ -169,7 +169,7 @@ def _count_grams(corpus: Corpus, trusted: DataFrame, vocabulary: Vocabulary, ord
         yield pa.record_batch({"gram": grams[firsts], "count": seen})
 
     # Tokens take a third of the bytes of their text, so they are what the join moves.
-    texts = corpus.texts.withColumn("fold", F.expr(_FOLD))
+    texts = with_fold(corpus.texts)
     encoded = map_blocks(texts, encode, "doc_id bigint, fold bigint, tokens binary")
     chosen = encoded.join(trusted.select("doc_id"), "doc_id", "left_semi")
     counts = map_blocks(chosen, count, "gram bigint, count bigint", "tokens")
@@ -236,7 +236,7 @@ def _add_weights(
             payloads = (packet[1].as_py() for packet in same_kind)
             if not is_use:
                 model = unpack(_WEIGHT, payloads)
-                grams, weights = _sum_by(model["gram"], model["weight"])
+                grams, weights = sum_by(model["gram"], model["weight"])
                 continue
             for payload in payloads:
                 uses = unpack(_USE, [payload])
@@ -245,13 +245,5 @@ def _add_weights(
                     wanted = uses["gram"] & _last(length)
                     found = np.minimum(np.searchsorted(grams, wanted), len(grams) - 1)
                     weight += weights[found] * (grams[found] == wanted)
-                sums = _sum_by(uses["doc_id"], weight * uses["uses"], uses["uses"])
+                sums = sum_by(uses["doc_id"], weight * uses["uses"], uses["uses"])
                 yield pa.record_batch(sums, ["doc_id", "weight", "tokens"])
-
-
-def _sum_by(keys: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
-    """The distinct keys in order, and each column's sum for them."""
-    order = stable_order(keys - keys.min())
-    firsts, _ = runs(keys[order])
-    sums = (np.add.reduceat(column[order], firsts, dtype=np.int64) for column in columns)
-    return [keys[order[firsts]], *sums]

@@ -14,9 +14,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pageloom.llm.corpus import Corpus, map_blocks
-from pageloom.llm.kernels.arrays import offsets_of, ranges, runs
+from pageloom.llm.kernels.arrays import offsets_of, ranges, runs, stable_order, sum_by
 from pageloom.llm.kernels.text import Texts
 from pageloom.llm.packets import PACKETS, SHARD_RECORDS, pack, unpack
 from pageloom.llm.workspace import settle, shard_count
@@ -76,25 +78,33 @@ class Vocabulary:
         return tokens, counts
 
 
+def with_fold(texts: DataFrame) -> DataFrame:
+    """Add each text's ``fold``, 0 or 1 by its hash, so that all its copies are in one."""
+    return texts.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(2)))
+
+
 def count_vocabulary(corpus: Corpus) -> Vocabulary:
-    """Count every word of every document and keep the frequent ones.
+    """Count every word of every document and keep those that are frequent in both folds.
 
-    Copies within a block count once, so that a much copied text does not make its own words frequent.
+    A much copied text is in one fold only, and so cannot make its own words frequent.
     """
     shards = shard_count(corpus.rows.sparkSession, corpus.likely_words, 2 * SHARD_RECORDS)
-    least = max(_LEAST_USES, (corpus.n_bytes + corpus.n_docs) / _BYTES_PER_USE)
-    layout = np.dtype([("word", "<i8"), ("uses", "<i4")])
+    least = max(_LEAST_USES, (corpus.n_bytes + corpus.n_docs) / _BYTES_PER_USE) / 2
+    layout = np.dtype([("word", "<i8"), ("uses", "<i4"), ("odd_uses", "<i4")])
 
     def count_block(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        words = np.sort(Texts.of(block["text"].unique()).words().hashes())
-        firsts, uses = runs(words)
-        yield pack(layout, words[firsts] % shards, {"word": words[firsts], "uses": uses})
+        words = Texts.of(block["text"]).words()
+        hashes, folds = words.hashes(), np.repeat(block["fold"].to_numpy(), words.counts)
+        order = stable_order(hashes)
+        firsts, uses = runs(hashes[order])
+        word, odd_uses = hashes[order[firsts]], np.add.reduceat(folds[order], firsts)
+        yield pack(layout, word % shards, {"word": word, "uses": uses, "odd_uses": odd_uses})
 
     def frequent(packets: pa.Table) -> pa.Table:
-        counts = pa.table(unpack(layout, packets["payload"].to_pylist()))
-        totals = counts.group_by("word", use_threads=False).aggregate([("uses", "sum")])
-        return totals.filter(pc.field("uses_sum") >= least).select(["word"])
+        counts = unpack(layout, packets["payload"].to_pylist())
+        word, uses, odd_uses = sum_by(*counts.values())
+        return pa.table({"word": word[np.minimum(odd_uses, uses - odd_uses) >= least]})
 
-    counted = map_blocks(corpus.texts, count_block, PACKETS).groupBy("shard")
+    counted = map_blocks(with_fold(corpus.texts), count_block, PACKETS).groupBy("shard")
     words = settle(counted.applyInArrow(frequent, "word bigint")).toArrow()
     return Vocabulary(np.sort(words["word"].to_numpy().view(np.uint64)))

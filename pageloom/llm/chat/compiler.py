@@ -1,8 +1,8 @@
 """Compiling a chat template: fold what is constant, then turn each node into a Python closure.
 
-A template is sandboxed by construction. It sees only strings, numbers, lists and dictionaries, a dot
-looks up a key and never an attribute, and it can call nothing but ``_FUNCTIONS``. No source text is
-ever evaluated as Python, and loops run only over lists that it is given or spells out.
+A template is sandboxed by construction. It sees only strings, numbers, lists and dictionaries, a
+dot looks up a key and never an attribute, and it can call nothing but ``_FUNCTIONS``. No source
+text is ever evaluated as Python, and loops run only over lists that it is given or spells out.
 """
 
 from __future__ import annotations
@@ -91,8 +91,8 @@ def compile_template(
 ) -> Render:
     """A function from variables to the rendered text and the spans of its ``generation`` blocks.
 
-    ``constants`` are variables that are known now, and ``filters`` are further pure functions. Spans
-    count code points. An unknown variable is none, which renders as nothing.
+    ``constants`` are variables that are known now, and ``filters`` are further pure functions.
+    Spans count code points. An unknown variable is none, which renders as nothing.
     """
     functions = {**_FUNCTIONS, **(filters or {})}
     try:

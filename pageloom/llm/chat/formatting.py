@@ -54,12 +54,13 @@ def format_conversations(
 
     The template sees ``messages``, each with a ``role`` and a ``content``. So that no task holds a
     conversation of any length, turns are numbered off in *stretches* of ``part_turns``, which
-    different tasks render, in parts of at most that many rows. A result row is one part; in the order
-    of ``stretch`` and ``part`` they make up the conversation, and ``is_whole`` marks the usual case
-    of only one. The template's variables ``opens`` and ``closes`` tell the first and the last.
+    different tasks render, in parts of at most that many rows. A result row is one part; in the
+    order of ``stretch`` and ``part`` they make up the conversation, and ``is_whole`` marks the
+    usual case of only one. The template's variables ``opens`` and ``closes`` tell the first and the
+    last.
 
-    A null role or text is empty. A turn without a number comes last, ties go by role and text, and a
-    repeated row is a repeated turn. Rows without a ``conv_id`` are left out, other columns are
+    A null role or text is empty. A turn without a number comes last, ties go by role and text, and
+    a repeated row is a repeated turn. Rows without a ``conv_id`` are left out, other columns are
     ignored, and an empty table gives an empty result.
     """
     render = compile_template(template, {**chatml.CONSTANTS, **(constants or {})}, chatml.FILTERS)
@@ -70,7 +71,9 @@ def format_conversations(
         "coalesce(string(role), '') AS role",
         "coalesce(string(text), '') AS content",
     )
-    ends = rows.groupBy("conv_id").agg(F.min("stretch").alias("first"), F.max("stretch").alias("last"))
+    ends = rows.groupBy("conv_id").agg(
+        F.min("stretch").alias("first"), F.max("stretch").alias("last")
+    )
     placed = skew_join(rows, settle(ends.where("first < last")), "conv_id", "left").selectExpr(
         *rows.columns,
         "first IS NULL OR stretch = first AS opens",
@@ -83,7 +86,8 @@ def format_conversations(
             following = next(chunks)
             while chunk := following:
                 following = next(chunks, None)
-                opens, closes = chunk[0]["opens"] and not number, chunk[0]["closes"] and not following
+                opens = chunk[0]["opens"] and not number
+                closes = chunk[0]["closes"] and not following
                 messages = [{"role": row["role"], "content": row["content"]} for row in chunk]
                 text, spans = render({"messages": messages, "opens": opens, "closes": closes})
                 yield dict(zip(_FORMATTED.names, (*key, number, opens and closes, text, spans)))
@@ -99,8 +103,8 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
     """Read conversations back from the default format, and digest their turns and their loss text.
 
     Digests equal to those of the input prove that the format loses nothing. A conversation in one
-    part is digested where it lies. Only the parts of a longer one are shuffled, to be streamed through
-    one hash, since SHA-256 cannot be computed in pieces.
+    part is digested where it lies. Only the parts of a longer one are shuffled, to be streamed
+    through one hash, since SHA-256 cannot be computed in pieces.
     """
     counted, hashed = ("n_turns", "loss_chars", "formatted_chars"), ("turns_sha256", "loss_sha256")
     placing = [_FORMATTED.field(name) for name in ("stretch", "part", "is_whole")]

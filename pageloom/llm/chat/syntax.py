@@ -1,8 +1,9 @@
 """The syntax tree of a chat template, and its parser.
 
 The language is the part of Jinja that chat templates use: ``{{ value }}``, ``{# comments #}``, the
-statements ``for``, ``if``, ``set`` and ``generation``, and a ``-`` inside a tag to strip the white space
-next to it. Every operator, index, filter and test becomes a ``Call`` of a function known by its name.
+statements ``for``, ``if``, ``set`` and ``generation``, and a ``-`` inside a tag to strip the white
+space next to it. Every operator, index, filter and test becomes a ``Call`` of a function known by
+its name.
 """
 
 from __future__ import annotations

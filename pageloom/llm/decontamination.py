@@ -58,11 +58,11 @@ def find_contamination(
 ) -> DataFrame:
     """Each ``doc_id`` with its verbatim ``matches`` of the benchmark's ``item_id`` and ``text``.
 
-    Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. A match
-    is as long as it can be and has ``window`` words or more, or all the words of a shorter item. It
-    has the word numbers ``start`` and ``item_start``, a ``length`` and the ``item_id`` as text. The
-    other columns are ``n_words``, ``n_hit`` (the words inside matches), the sorted ``item_ids`` and
-    ``contaminated``.
+    Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. A
+    match is as long as it can be and has ``window`` words or more, or all the words of a shorter
+    item. It has the word numbers ``start`` and ``item_start``, a ``length`` and the ``item_id`` as
+    text. The other columns are ``n_words``, ``n_hit`` (the words inside matches), the sorted
+    ``item_ids`` and ``contaminated``.
 
     A null text has no words, and texts of any length are read whole. Items that share an id count
     as one item, and a null id is the empty text. Null and repeated document ids follow
@@ -71,7 +71,9 @@ def find_contamination(
     if window < 1:
         raise ValueError("a window needs at least one word")
     texts = Corpus.of(docs).texts
-    passes = [_search_corpus(texts, items, window) for items in _item_blocks(benchmark, block_bytes)]
+    passes = [
+        _search_corpus(texts, items, window) for items in _item_blocks(benchmark, block_bytes)
+    ]
     return (
         reduce(DataFrame.union, passes)
         .groupBy("doc_id", "n_words")
@@ -211,7 +213,8 @@ class _SuffixArray:
         while len(unsettled):
             middle = (low[unsettled] + high[unsettled]) // 2
             start = self.order[middle]
-            found = self.symbols.take(start + depth, mode="clip") * (start + depth < self.ends[start])
+            found = self.symbols.take(start + depth, mode="clip")
+            found[start + depth >= self.ends[start]] = 0
             less = found < word[unsettled]
             low[unsettled[less]], high[unsettled[~less]] = middle[less] + 1, middle[~less]
             unsettled = unsettled[low[unsettled] < high[unsettled]]

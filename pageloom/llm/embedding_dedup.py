@@ -1,14 +1,15 @@
 """Finding near copies among embeddings by NN-descent (Dong, Charikar and Li, 2011).
 
-Each vector keeps a list of neighbours: its *links*, those at the threshold or above, and a few *spare*
-ones below it. Random hyperplanes give the first lists. Then, since a neighbour's neighbour is likely a
-neighbour, the members of each changed list are compared with each other and with those that list its
-owner, until a pass finds no new link. A list grows with its links, so no group is too large for it.
-Last, some vectors are compared with all; if too many of their links are missing, the search goes on.
-
-Equal vectors are searched as one. Linked vectors pool their lists, and a large pool is compared tile by
-tile, so a task's memory is bounded. Every link between different vectors is still listed, which makes
-the work for a group of near copies grow with the square of its size.
+Each vector keeps a list of neighbours: its *links*, those at the threshold or above, and a few
+*spare* ones below it. Random hyperplanes give the first lists. Then, since a neighbour's neighbour
+is likely a neighbour, the members of each changed list are compared with each other and with those
+that list its owner, until a pass finds no new link. A list grows with its links, so no group is too
+large for it. Last, some vectors are compared with all; if too many of their links are missing, the
+search goes on.
+
+Equal vectors are searched as one. Linked vectors pool their lists, and a large pool is compared
+tile by tile, so a task's memory is bounded. Every link between different vectors is still listed,
+which makes the work for a group of near copies grow with the square of its size.
 """
 
 from __future__ import annotations
@@ -54,8 +55,8 @@ class Descent:
 class NeighbourGraph:
     """The ``links`` (``id`` < ``neighbour``, ``cosine``) between distinct vectors.
 
-    ``members`` gives each ``vec_id`` the ``id`` that stands for its vector and that vector's number of
-    ``copies``. ``recall`` is the mean share of an audited vector's true links that were found.
+    ``members`` gives each ``vec_id`` the ``id`` that stands for its vector and that vector's number
+    of ``copies``. ``recall`` is the mean share of an audited vector's true links that were found.
     """
 
     links: DataFrame
@@ -64,7 +65,7 @@ class NeighbourGraph:
 
 
 def link_similar(vectors: DataFrame, descent: Descent = Descent()) -> NeighbourGraph:
-    """Search the ``embedding`` column for pairs whose cosine, in double precision, is high enough."""
+    """Search the ``embedding`` column for pairs with a high cosine in double precision."""
     if not 0 < descent.threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
     members, points = _distinct_vectors(vectors)
@@ -84,16 +85,17 @@ def link_similar(vectors: DataFrame, descent: Descent = Descent()) -> NeighbourG
 def embedding_groups(vectors: DataFrame, descent: Descent = Descent()) -> DataFrame:
     """Each ``vec_id`` with ``n_links``, ``component_id``, ``kept`` and the search's ``recall``.
 
-    A component is named by its least id, and that vector is kept. One that is null, empty or zero, or
-    has a null or non-finite component, links with nothing, and vectors of different lengths do not
-    link. A row without an id is left out; rows that share one are one row, with the greatest vector.
-    Other columns are ignored, and an empty table gives an empty result.
+    A component is named by its least id, and that vector is kept. One that is null, empty or zero,
+    or has a null or non-finite component, links with nothing, and vectors of different lengths do
+    not link. A row without an id is left out; rows that share one are one row, with the greatest
+    vector. Other columns are ignored, and an empty table gives an empty result.
     """
     with workspace(vectors.sparkSession) as keep:
         graph = link_similar(vectors, descent)
         arcs = graph.links.selectExpr("stack(2, id, neighbour, neighbour, id) AS (id, neighbour)")
         weights = graph.members.where("vec_id = id").selectExpr("id AS neighbour", "copies")
-        others = skew_join(arcs, weights, "neighbour").groupBy("id").agg(F.sum("copies").alias("others"))
+        weighted = skew_join(arcs, weights, "neighbour")
+        others = weighted.groupBy("id").agg(F.sum("copies").alias("others"))
         components = least_reachable(graph.links.select("id", "neighbour"))
         groups = with_component(skew_join(graph.members, others, "id", "left"), "id", components)
         return keep(
@@ -147,9 +149,12 @@ class _Search:
             for batch in batches:
                 for rows, units in unit_vectors(batch["embedding"]):
                     for table in range(tables):
-                        planes = np.random.default_rng([attempt, table]).normal(size=(units.shape[1], bits))
+                        rng = np.random.default_rng([attempt, table])
+                        planes = rng.normal(size=(units.shape[1], bits))
                         sides = (units @ planes > 0) @ (1 << np.arange(bits))
-                        yield pa.record_batch({"pool": table << bits | sides, "id": batch["id"].take(rows)})
+                        yield pa.record_batch(
+                            {"pool": table << bits | sides, "id": batch["id"].take(rows)}
+                        )
 
         self._compare(self.points.mapInArrow(buckets, "pool bigint, id bigint"))
 
@@ -165,7 +170,9 @@ class _Search:
 
     def links(self) -> DataFrame:
         """Each pair at the threshold or above, once."""
-        ends = F.least("id", "neighbour").alias("id"), F.greatest("id", "neighbour").alias("neighbour")
+        ends = F.least("id", "neighbour").alias("id"), F.greatest("id", "neighbour").alias(
+            "neighbour"
+        )
         linked = self.edges.where(F.col("cosine") >= self.descent.threshold)
         return settle(linked.groupBy(*ends).agg(F.max("cosine").alias("cosine")))
 
@@ -235,11 +242,14 @@ class _Search:
 
 def _tiles(pools: DataFrame, tile_size: int) -> DataFrame:
     """Split each large pool into ``side``s, and give every two sides a ``pool`` of their own."""
-    large = pools.groupBy("pool").agg(F.ceil(F.count("*") / tile_size).alias("sides")).where("sides > 2")
+    sides = F.ceil(F.count("*") / tile_size).alias("sides")
+    large = pools.groupBy("pool").agg(sides).where("sides > 2")
     return (
         skew_join(pools, settle(large), "pool", "left")
         .selectExpr("pool", "id", "coalesce(sides, 1) AS sides")
-        .selectExpr("*", "pmod(xxhash64(id), sides) AS side", "explode(sequence(0, sides - 1)) AS other")
+        .selectExpr(
+            "*", "pmod(xxhash64(id), sides) AS side", "explode(sequence(0, sides - 1)) AS other"
+        )
         .selectExpr(
             "xxhash64(pool, least(side, other), greatest(side, other)) AS pool",
             "id",

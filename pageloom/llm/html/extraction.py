@@ -2,8 +2,8 @@
 
 A bidirectional LSTM reads a page's whole sequence of leaves, so a short line counts as main text in
 the middle of an article and as a menu item beside other links. Nobody has labelled the pages, so it
-learns from a sample of those whose markup says where the article is, and from pages that are laid out
-anew around their words.
+learns from a sample of those whose markup says where the article is, and from pages that are laid
+out anew around their words.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ LAID_OUT_PAGES = 1000
 _PAGES_PER_STEP = 16
 _BLOCK_BYTES = 1 << 20
 # Words to lay pages out with when the sample has too few.
-_FILLER = "The survey of the northern valley began in spring, and its maps were drawn by hand.".split()
+_FILLER = "The survey of the northern valley began in spring, and took a year.".split()
 
 
 def train_labeller(
@@ -46,7 +46,9 @@ def train_labeller(
     """Fit the labeller to a sample of the ``html`` column that no order or partitioning affects."""
     share = sample_pages / max(1, pages.count())
     draw = F.expr(f"shiftrightunsigned(xxhash64({seed}, html), 11) / pow(2, 53)")
-    drawn = pages.select("html").where((F.octet_length("html") <= SAMPLE_PAGE_BYTES) & (draw < share))
+    drawn = pages.select("html").where(
+        (F.octet_length("html") <= SAMPLE_PAGE_BYTES) & (draw < share)
+    )
     sample = [read_leaves(html) for (html,) in drawn.distinct().orderBy(draw).take(sample_pages)]
 
     labelled = [(leaves, labels) for leaves in sample if (labels := labels_from_markup(leaves))]
@@ -61,7 +63,9 @@ def train_labeller(
     network = SequenceLstm.untrained(N_FEATURES, width, rng)
 
     def gradients() -> dict[str, np.ndarray]:
-        vectors, labels = zip(*(examples[n] for n in rng.integers(len(examples), size=_PAGES_PER_STEP)))
+        vectors, labels = zip(
+            *(examples[n] for n in rng.integers(len(examples), size=_PAGES_PER_STEP))
+        )
         lengths = np.array([len(page) for page in labels])
         return network.gradients(np.concatenate(vectors), lengths, np.concatenate(labels))
 
@@ -70,7 +74,7 @@ def train_labeller(
 
 
 def labels_from_markup(leaves: Sequence[Leaf]) -> list[bool] | None:
-    """Which leaves are main text, for a page that marks an article with a good share of its text."""
+    """Which leaves are main text, if the page marks a good share of its text as an article."""
 
     def is_main(path: int, landmark: int) -> bool:
         around = CHROME & ~REGION_BITS["header"] if path & TAG_BITS["h1"] else CHROME
@@ -89,9 +93,10 @@ def extract_main_text(
 ) -> DataFrame:
     """For each row, the ``carry`` columns and the main ``text`` of its ``html``, a block per line.
 
-    Pages of any length are read whole, and broken markup as a browser would. One that is null or has
-    no main text gives the empty text, and a leaf with even chances is left out. Repeated rows and null
-    ids stay as they are, other columns are ignored, and an empty table gives an empty result.
+    Pages of any length are read whole, and broken markup as a browser would. One that is null or
+    has no main text gives the empty text, and a leaf with even chances is left out. Repeated rows
+    and null ids stay as they are, other columns are ignored, and an empty table gives an empty
+    result.
     """
 
     def extract(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,7 @@
 """Training pages whose labels are known because they are laid out here, around the corpus's words.
 
-Markup can label only the pages that say where their article is. These pages add what those lack: the
-same parts under other names, in other places, and with no telling name at all.
+Markup can label only the pages that say where their article is. These pages add what those lack:
+the same parts under other names, in other places, and with no telling name at all.
 """
 
 from __future__ import annotations
@@ -18,7 +18,11 @@ _MAIN = "\ue000"
 
 # Stock phrases of the parts around an article.
 _PHRASES = {
-    "notice": ("We use cookies to improve your experience.", "Accept all cookies", "Privacy policy"),
+    "notice": (
+        "We use cookies to improve your experience.",
+        "Accept all cookies",
+        "Privacy policy",
+    ),
     "advert": ("Advertisement", "Sponsored content", "Buy now and save"),
     "form": ("Subscribe to our newsletter", "Your email address", "Sign up", "Search"),
     "comments": ("Comments", "3 comments", "Leave a reply", "What readers say"),
@@ -60,7 +64,8 @@ class _Page:
         if self.chance(0.25):
             title = self.region("header", title + self.region("extras", self.text(2, 5), True))
         style = self.rng.choices(["p", "div", "br"], [8, 1, 1])[0]
-        kinds, odds = [style, "h2", "h3", "ul", "blockquote", "pre", "table", "inset"], [20] + [1] * 7
+        kinds = [style, "h2", "h3", "ul", "blockquote", "pre", "table", "inset"]
+        odds = [20] + [1] * 7
         count = self.rng.choice([0, 1, 2, 3, 5, 8, 12, 25])
         body = "".join(map(self.passage, [style, *self.rng.choices(kinds, odds, k=count)]))
         if self.chance(0.3):
@@ -109,7 +114,9 @@ class _Page:
                 author, reply = self.rng.choice(["b", "span", "div", "a"]), "<a>Reply</a>"
                 comment = f"<{author}>{{}}</{author}><p>{{}}</p>{reply * self.chance(0.4)}"
                 comment = self.rng.choice(["<div>{}</div>", "<li>{}</li>"]).format(comment)
-                return heading + self.several(lambda: comment.format(self.text(1, 4), self.text(4, 90)))
+                return heading + self.several(
+                    lambda: comment.format(self.text(1, 4), self.text(4, 90))
+                )
             case "form" | "notice":
                 label = f"<label>{self.text(1, 3)}</label><input>" * (name == "form")
                 return f"{blurb}{label}" + f"<button>{self.text(1, 2)}</button>" * self.chance(0.6)

@@ -104,7 +104,8 @@ class _Reader(HTMLParser):
             return
         if tag == "a":
             self.handle_endtag("a")
-        while is_block and not self.unseen and self.current.block.tag in ("p", *_CLOSES.get(tag, ())):
+        closes = ("p", *_CLOSES.get(tag, ())) if is_block and not self.unseen else ()
+        while self.current.block.tag in closes:
             self.handle_endtag(self.current.block.tag)
         bits = markup.element_bits(tag, attrs)
         self.current = _Element(tag, bits, self.current, self.current.block, self.plain_chars)
@@ -129,14 +130,15 @@ class _Reader(HTMLParser):
             return
         self.pieces.append(data)
         if size := len(data.strip()):
-            self.holder = self.current if self.holder in (None, self.current) else self.current.block
+            holds_all = self.holder in (None, self.current)
+            self.holder = self.current if holds_all else self.current.block
             if self.open["a"]:
                 self.link_chars += size
             else:
                 self.plain_chars += size
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Skip ``<![...>`` as a browser does; the base class fails on kinds that it does not know."""
+        """Skip ``<![...>`` as a browser does; the base class fails on unknown kinds."""
         return self.parse_bogus_comment(i, report)
 
     def updatepos(self, i: int, j: int) -> int:

@@ -16,7 +16,7 @@ BLOCK_TAGS = (
 ).split()
 INLINE_TAGS = "a b code em i small span strong time".split()
 
-# For each part of a page, the tags and then the words of class names, ids and roles that suggest it.
+# For each part of a page, the tags and then the words of classes, ids and roles that suggest it.
 REGIONS = {
     "article": ("article", "article articlebody entry post story"),
     "main": ("main", "body content main prose text"),
@@ -30,8 +30,8 @@ REGIONS = {
     "sidebar": ("aside", "aside complementary rail side sidebar widget widgets"),
     "notice": (
         "dialog",
-        "alert announcement consent cookie cookies dialog disclaimer gdpr modal notice notification "
-        "overlay paywall popup privacy",
+        "alert announcement consent cookie cookies dialog disclaimer gdpr modal notice "
+        "notification overlay paywall popup privacy",
     ),
     "advert": (
         "",
@@ -57,7 +57,9 @@ PATH_BITS = len(TAG_BITS) + len(REGION_BITS)
 CHROME = sum(bit for name, bit in REGION_BITS.items() if name not in ("article", "main"))
 
 _BY_TAG = {tag: REGION_BITS[name] for name, (tags, _) in REGIONS.items() for tag in tags.split()}
-_BY_WORD = {word: REGION_BITS[name] for name, (_, words) in REGIONS.items() for word in words.split()}
+_BY_WORD = {
+    word: REGION_BITS[name] for name, (_, words) in REGIONS.items() for word in words.split()
+}
 _NAMING = frozenset({"class", "id", "itemprop", "role"})
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)

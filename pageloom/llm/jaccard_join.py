@@ -114,9 +114,10 @@ def _leaders(entries: DataFrame) -> DataFrame:
 class _PrefixIndex:
     """The stored tables of one join. A *token* is a shingle's place in the rare-first order.
 
-    ``sets`` has the ``size`` and the sorted ``tokens`` of each document that can have a link. Tokens
-    of only one document come first in the order and match nothing, so they are counted, not stored.
-    ``entries`` has one row per ``token`` in the prefix of a distinct set, with its ``position``.
+    ``sets`` has the ``size`` and the sorted ``tokens`` of each document that can have a link.
+    Tokens of only one document come first in the order and match nothing, so they are counted, not
+    stored. ``entries`` has one row per ``token`` in the prefix of a distinct set, with its
+    ``position``.
     """
 
     threshold: Fraction
@@ -163,7 +164,8 @@ class _PrefixIndex:
                 f" >= {top} * (size + other_size)"
             )
             .selectExpr(
-                "least(doc_id, other_doc_id) AS left_id", "greatest(doc_id, other_doc_id) AS right_id"
+                "least(doc_id, other_doc_id) AS left_id",
+                "greatest(doc_id, other_doc_id) AS right_id",
             )
             .distinct()
         )
@@ -222,7 +224,8 @@ def _rare_first(found: Records, threshold: Fraction) -> pa.Table:
     size = found["tag"][firsts].astype(np.int64)
     needed = -(-size * threshold.numerator // threshold.denominator)
     able = shared >= needed
-    doc_id, shared, in_prefix = found["doc_id"][firsts[able]], shared[able], (shared - needed + 1)[able]
+    doc_id, shared = found["doc_id"][firsts[able]], shared[able]
+    in_prefix = shared - needed[able] + 1
     found = take(found, ranges(firsts[able], shared))
 
     # The top byte is the document frequency in quarter octaves; the rest tells shingles apart.

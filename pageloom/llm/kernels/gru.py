@@ -1,7 +1,7 @@
 """A bidirectional gated recurrent network that gives a class to every byte of a string.
 
-Strings are the columns of an array of ``symbols`` (time by lane), padded with ``PAD``. Both directions
-advance together, as the second axis of the weights.
+Strings are the columns of an array of ``symbols`` (time by lane), padded with ``PAD``. Both
+directions advance together, as the second axis of the weights.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ class ByteGru:
         return self._classify(states, symbols)
 
     def gradients(self, symbols: np.ndarray, labels: np.ndarray) -> Weights:
-        """Backpropagate through time the mean cross-entropy of all positions, given each lane's class."""
+        """Backpropagate through time the mean cross-entropy, given each lane's class."""
         recur, output, rows = self.weights["recur"], self.weights["output"], _both_ways(symbols)
         after, gates, candidate, recalled = map(np.stack, zip(*self._steps(rows)))
         before = np.concatenate([np.zeros_like(after[:1]), after[:-1]])
@@ -77,7 +77,8 @@ class ByteGru:
         sums[2] = (direct * by_candidate).swapaxes(0, 1).reshape(sums[2].shape)
         rows = rows.swapaxes(0, 1).ravel()
         order = stable_order(rows)
-        sums, by_embed = sums.reshape(3, -1, self._width)[:, order], np.zeros_like(self.weights["embed"])
+        sums = sums.reshape(3, -1, self._width)[:, order]
+        by_embed = np.zeros_like(self.weights["embed"])
         for first, count in zip(*runs(rows[order])):
             by_embed[:, rows[order[first]]] = sums[:, first : first + count].sum(axis=1)
         return {
@@ -92,7 +93,7 @@ class ByteGru:
         return self.weights["recur"].shape[-1]
 
     def _steps(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Each step's new state, its two gates, its candidate, and what that recalled of the past."""
+        """Each step's new state, its two gates, its candidate, and what that recalled."""
         embed, recur = self.weights["embed"], self.weights["recur"]
         state = np.zeros((*rows.shape[1:], self._width), recur.dtype)
         for step in rows:
@@ -108,7 +109,8 @@ class ByteGru:
             yield state, gates, candidate, recalled[2]
 
     def _classify(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        forward, backward = self.weights["output"] @ states.reshape(2, -1, self._width).swapaxes(1, 2)
+        by_position = states.reshape(2, -1, self._width).swapaxes(1, 2)
+        forward, backward = self.weights["output"] @ by_position
         scores = forward + backward + self.weights["bias"]
         scores -= scores.max(axis=0)
         np.exp(scores, out=scores)

@@ -24,7 +24,7 @@ def random_weights(rng: np.random.Generator, scale: float, **shapes: tuple[int,
 
 
 def descend(weights: Weights, gradients: Callable[[], Weights], steps: int, rate: float) -> None:
-    """Improve ``weights`` in place by Adam, with clipped gradients and a rate that falls to zero."""
+    """Improve ``weights`` in place by Adam, with clipped gradients and a falling rate."""
     mean, square = ({name: np.zeros_like(values) for name, values in weights.items()} for _ in "ms")
     for step in range(1, steps + 1):
         found = gradients()

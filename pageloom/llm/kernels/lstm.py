@@ -1,7 +1,8 @@
 """A bidirectional LSTM that gives a yes-or-no label to every item of a sequence.
 
 Sequences lie end to end in one array of ``features`` and are told apart by their ``lengths``. They
-are read side by side, longest first, so each step works on those that are left and nothing is padded.
+are read side by side, longest first, so each step works on those that are left and nothing is
+padded.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ class _Pass:
 
 @dataclass(frozen=True)
 class SequenceLstm:
-    """``read`` and ``recur`` hold the input, forget and output gates and the candidate, in order."""
+    """``read`` and ``recur`` hold the input, forget and output gates, then the candidate."""
 
     weights: Weights
 
@@ -113,6 +114,7 @@ def _reading_order(lengths: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int
     longest_first = np.argsort(-lengths, kind="stable")
     starts, lengths = offsets_of(lengths)[longest_first], lengths[longest_first]
     time = ranges(0, lengths)
-    forward, backward = np.repeat(starts, lengths) + time, np.repeat(starts + lengths - 1, lengths) - time
+    forward = np.repeat(starts, lengths) + time
+    backward = np.repeat(starts + lengths - 1, lengths) - time
     steps = pairwise(offsets_of(np.bincount(time)).tolist())
     return np.stack([forward, backward])[:, stable_order(time)], list(steps)

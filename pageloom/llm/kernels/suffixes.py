@@ -9,7 +9,7 @@ from pageloom.llm.kernels.text import string_hashes
 
 
 def suffix_ranks(symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The rank, from 1, of every suffix of the strings that take ``lengths`` of the symbols in turn.
+    """The rank, from 1, of every suffix of the strings with these ``lengths``, laid end to end.
 
     Symbols are positive. A suffix ends with its string, and equal suffixes share a rank. Each pass
     doubles the depth compared and sorts only the suffixes that are still tied.
@@ -43,8 +43,8 @@ def suffix_ranks(symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def prefix_free_suffix_array(data: bytes, trigger_bytes: int = 6, period: int = 48) -> np.ndarray:
     """The suffix array of ``data`` by prefix-free parsing (Boucher et al., 2019).
 
-    A *trigger* is a string of ``trigger_bytes`` whose rolling hash falls in one ``period``-th of the
-    range. A *phrase* runs from one trigger through the next. Only the *dictionary* of distinct
+    A *trigger* is a string of ``trigger_bytes`` whose rolling hash falls in one ``period``-th of
+    the range. A *phrase* runs from one trigger through the next. Only the *dictionary* of distinct
     phrases and the *parse*, the text spelled in phrases, are suffix-sorted, and both are small when
     the text repeats itself. No phrase suffix longer than a trigger is a proper prefix of another,
     so two text suffixes compare as their phrase suffixes do, and then as the rest of their parses.
@@ -60,7 +60,9 @@ def prefix_free_suffix_array(data: bytes, trigger_bytes: int = 6, period: int =
     symbols[: len(data)] = np.frombuffer(data, np.uint8).astype(np.uint16) + 2
     spelled, numbers = symbols.tobytes(), {}
     borders = zip((2 * starts).tolist(), (2 * (starts + strides + trigger_bytes)).tolist())
-    parse = np.array([numbers.setdefault(spelled[start:end], len(numbers)) for start, end in borders])
+    parse = np.array(
+        [numbers.setdefault(spelled[start:end], len(numbers)) for start, end in borders]
+    )
 
     phrase_lengths = np.fromiter(map(len, numbers), np.int64, len(numbers)) // 2
     dictionary_ranks = suffix_ranks(np.frombuffer(b"".join(numbers), np.uint16), phrase_lengths)

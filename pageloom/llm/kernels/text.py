@@ -130,7 +130,9 @@ class Words:
             hashes[longer] = mix(hashes[longer]) ^ more
             longer = longer[left > 8]
         for word in longer:
-            hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : starts[word] + lengths[word]])
+            hashes[word] = xxhash.xxh3_64_intdigest(
+                data[starts[word] : starts[word] + lengths[word]]
+            )
         return mix(hashes) + lengths.view(np.uint64)
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:

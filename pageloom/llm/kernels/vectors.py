@@ -53,7 +53,9 @@ def _propose(members: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
                 cosines[(sides[:, :, None] * sides[:, None, :] > 0) | np.eye(size, dtype=bool)] = -2
                 place = np.maximum(size - room[chosen], 0)[:, :, None]
                 least = np.take_along_axis(np.sort(cosines), place, axis=2)
-                which, one, other = np.nonzero((cosines >= least) & (cosines > floor[chosen][:, :, None]))
+                which, one, other = np.nonzero(
+                    (cosines >= least) & (cosines > floor[chosen][:, :, None])
+                )
                 yield pa.record_batch(
                     {
                         "id": ids[chosen[which, one]],

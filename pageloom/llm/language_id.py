@@ -60,8 +60,9 @@ def train_language_model(
 ) -> LanguageModel:
     """Fit the network to ``text`` and ``lang``, on a sample with an even share for each language.
 
-    Rows without a language or without a letter teach nothing. Each sampled document gives one segment
-    from anywhere in it. The sample depends on the texts alone, not on their order or partitioning.
+    Rows without a language or without a letter teach nothing. Each sampled document gives one
+    segment from anywhere in it. The sample depends on the texts alone, not on their order or
+    partitioning.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = settle(labelled.groupBy("lang").count())
@@ -107,8 +108,8 @@ def identify_languages(
         if model.languages:
             chances = model.probabilities(Texts.of(block["text"].take(known)))
             best[known], score[known] = chances.argmax(axis=1), chances.max(axis=1)
-        carried = block.select(list(carry))
-        yield carried.append_column("lang_pred", names.take(best)).append_column("score", pa.array(score))
+        named = block.select(list(carry)).append_column("lang_pred", names.take(best))
+        yield named.append_column("score", pa.array(score))
 
     schema = f"{docs.select(*map(quote, carry)).schema.toDDL()}, lang_pred string, score double"
     return map_blocks(docs.select(*map(quote, dict.fromkeys([*carry, "text"]))), predict, schema)

@@ -47,7 +47,9 @@ def pack(
 def unpack(layout: np.dtype, payloads: Iterable[bytes]) -> Records:
     """The records of one or more packets, column by column."""
     expand = zstandard.ZstdDecompressor().decompress
-    parts = [np.frombuffer(expand(data), np.uint8).reshape(layout.itemsize, -1) for data in payloads]
+    parts = [
+        np.frombuffer(expand(data), np.uint8).reshape(layout.itemsize, -1) for data in payloads
+    ]
     records = {}
     for name, (kind, offset) in layout.fields.items():
         planes = np.concatenate([part[offset : offset + kind.itemsize] for part in parts], axis=1)

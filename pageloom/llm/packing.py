@@ -1,9 +1,9 @@
 """Packing documents into training sequences of even computing cost.
 
-With attention confined to each document, a piece of ``n`` tokens costs ``n`` in the dense layers and
-``n²`` in attention. Sequences of equal length can therefore take very different times, and a training
-step waits for its slowest. Pieces are placed longest first, each into the cheapest sequence that still
-has room for it.
+With attention confined to each document, a piece of ``n`` tokens costs ``n`` in the dense layers
+and ``n²`` in attention. Sequences of equal length can therefore take very different times, and a
+training step waits for its slowest. Pieces are placed longest first, each into the cheapest
+sequence that still has room for it.
 """
 
 from __future__ import annotations
@@ -36,7 +36,8 @@ _PLACED = "doc_id bigint, start bigint, sequence_id bigint, offset bigint, cost
 class AttentionCost:
     """The cost of a piece in units of one token's dense work.
 
-    A layer of width ``d`` spends about ``24 d²`` operations per token and ``4 d`` per pair of tokens.
+    A layer of width ``d`` spends about ``24 d²`` operations per token and ``4 d`` per pair of
+    tokens.
     """
 
     linear: float = 1.0
@@ -54,10 +55,10 @@ def cut_pieces(
 ) -> DataFrame:
     """Tokenize each document, close it with ``end_id`` and cut it every ``capacity`` tokens.
 
-    A row has ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids`` as little-endian unsigned
-    32-bit integers. A null or empty text gives one piece with ``end_id`` alone, and a text of any
-    length is tokenized whole. Null and repeated ids follow ``Corpus.of``, other columns are ignored,
-    and an empty table gives an empty result.
+    A row has ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids`` as little-endian
+    unsigned 32-bit integers. A null or empty text gives one piece with ``end_id`` alone, and a text
+    of any length is tokenized whole. Null and repeated ids follow ``Corpus.of``, other columns are
+    ignored, and an empty table gives an empty result.
     """
     if capacity < 1:
         raise ValueError("a sequence needs room for a token")
@@ -96,16 +97,18 @@ def pack_pieces(
 ) -> DataFrame:
     """Add to each row of ``cut_pieces`` its ``sequence_id``, its ``offset`` there and its ``cost``.
 
-    Only ``doc_id``, ``start`` and ``length`` are read; other columns are carried along, and replaced
-    if they have one of the three new names. Pieces of one length are placed in the order of
-    ``doc_id`` and ``start``, so the result does not depend on partitioning. Sequence ids are unique
-    but not consecutive.
+    Only ``doc_id``, ``start`` and ``length`` are read; other columns are carried along, and
+    replaced if they have one of the three new names. Pieces of one length are placed in the order
+    of ``doc_id`` and ``start``, so the result does not depend on partitioning. Sequence ids are
+    unique but not consecutive.
     """
     pieces = settle(pieces.drop("sequence_id", "offset", "cost"))
     pools = max(1, math.ceil(pieces.count() / pool_pieces))
 
     def place(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
+        pool = pool.sort_by(
+            [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
+        )
         lengths = pool["length"].to_numpy()
         costs = cost(lengths).astype(np.float64)
         sequences, offsets = assign(lengths.tolist(), costs.tolist(), capacity)
@@ -136,8 +139,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 def assign(lengths: list[int], costs: list[float], capacity: int) -> tuple[list[int], list[int]]:
     """The sequence and the offset of each piece, given in order of descending length.
 
-    It starts with the fewest sequences that could hold all tokens, and opens another only for a piece
-    that fits nowhere. A sequence waits in ``too_full`` until the pieces have shrunk to its free room.
+    It starts with the fewest sequences that could hold all tokens, and opens another only for a
+    piece that fits nowhere. A sequence waits in ``too_full`` until the pieces have shrunk to its
+    free room.
     """
     if lengths and lengths[0] > capacity:
         raise ValueError(f"a piece of {lengths[0]} tokens exceeds the capacity of {capacity}")

@@ -1,8 +1,8 @@
 """Keeping the documents whose perplexity is ordinary for trusted text in their language.
 
-Noise is far less predictable than prose, and stuttering or boilerplate far more, so there is a limit
-on either side. The limits come from quantiles of the trusted documents, not of the corpus: those would
-reject a fixed share of it however clean it is.
+Noise is far less predictable than prose, and stuttering or boilerplate far more, so there is a
+limit on either side. The limits come from quantiles of the trusted documents, not of the corpus:
+those would reject a fixed share of it however clean it is.
 """
 
 from __future__ import annotations

@@ -1,9 +1,10 @@
-"""An interpolated modified Kneser-Ney model (Chen and Goodman, 1998), estimated and applied by joins.
+"""An interpolated modified Kneser-Ney model (Chen and Goodman, 1998), made and applied by joins.
 
 An n-gram is one integer, with its last token in the lowest bits. The model is stored as a *weight*
-per n-gram: the log of its back-off mass as a context, and the log of the factor by which having been
-seen lifts it above backing off. A text's log-probability is then the plain sum of the weights of all
-its n-grams of all orders, so each shard of the model scores its part without knowing the others.
+per n-gram: the log of its back-off mass as a context, and the log of the factor by which having
+been seen lifts it above backing off. A text's log-probability is then the plain sum of the weights
+of all its n-grams of all orders, so each shard of the model scores its part without knowing the
+others.
 
 A model finds its own training text unusually likely. Texts therefore fall into two *folds* by their
 hash, each fold has a model, and every document is scored by that of the other fold.
@@ -85,9 +86,9 @@ class KneserNey:
     def score(self, corpus: Corpus) -> DataFrame:
         """Each ``doc_id`` with its ``n_words`` and its ``perplexity`` per word and closing token.
 
-        N-grams are sharded by their last two tokens, so all orders of one meet. A document sends each
-        distinct n-gram once. A shard is copied to several *slices* of the corpus, which splits the
-        uses of a common n-gram, and a task streams the uses past the weights that it holds.
+        N-grams are sharded by their last two tokens, so all orders of one meet. A document sends
+        each distinct n-gram once. A shard is copied to several *slices* of the corpus, which splits
+        the uses of a common n-gram, and a task streams the uses past the weights that it holds.
         """
         vocabulary, order, token_weights = self.vocabulary, self.order, self.token_weights
         shards = max(_LEAST_SHARDS, math.ceil(self.weights.count() / _SHARD_GRAMS))
@@ -156,14 +157,17 @@ def _grams(tokens: np.ndarray, counts: np.ndarray, folds: np.ndarray, order: int
     return grams
 
 
-def _count_grams(corpus: Corpus, trusted: DataFrame, vocabulary: Vocabulary, order: int) -> DataFrame:
+def _count_grams(
+    corpus: Corpus, trusted: DataFrame, vocabulary: Vocabulary, order: int
+) -> DataFrame:
     def encode(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         tokens, counts = vocabulary.encode(block["text"])
         yield block.drop_columns("text").append_column("tokens", binary_column(tokens, 2 * counts))
 
     def count(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         encoded = block["tokens"].to_pylist()
-        tokens, counts = np.frombuffer(b"".join(encoded), "<u2"), np.array([*map(len, encoded)]) // 2
+        tokens = np.frombuffer(b"".join(encoded), "<u2")
+        counts = np.array([*map(len, encoded)]) // 2
         grams = np.sort(_grams(tokens, counts, block["fold"].to_numpy(), order)[tokens != START])
         firsts, seen = runs(grams)
         yield pa.record_batch({"gram": grams[firsts], "count": seen})
@@ -190,7 +194,9 @@ def _discounts(levels: list[DataFrame]) -> list[Column]:
         return list(modified_discounts(*(seen.get((length, fold, n), 0) for n in range(1, 5))))
 
     place = 3 * fold + F.least("count", F.lit(3)).cast("int") - 1
-    return [F.lit(discounts(length, 0) + discounts(length, 1))[place] for length in range(len(levels))]
+    return [
+        F.lit(discounts(length, 0) + discounts(length, 1))[place] for length in range(len(levels))
+    ]
 
 
 def _interpolate(levels: list[DataFrame], n_words: int) -> DataFrame:

@@ -1,8 +1,8 @@
 """The tokens of the language model: frequent words, and the shapes of all others.
 
-Most distinct words occur once, and no count says anything about them. Their shape does: whether they
-open with a capital, or end in a comma, a digit or a symbol. A word that repeats the one before it is
-one more token, so that an n-gram model can see stuttering, whatever the word.
+Most distinct words occur once, and no count says anything about them. Their shape does: whether
+they open with a capital, or end in a comma, a digit or a symbol. A word that repeats the one before
+it is one more token, so that an n-gram model can see stuttering, whatever the word.
 """
 
 from __future__ import annotations
@@ -27,9 +27,21 @@ TOKEN_BITS = 15
 START, END, DITTO = 1, 2, 3
 
 # The kinds of a word's first and last byte. Lower-case letters and non-ASCII bytes are kind 0.
-_BYTE_KINDS = ("", string.ascii_uppercase, string.digits, ".", ",;:", "!?", "\"'()[]", "#$%&*+-/<=>@\\^_`{|}~")
+_BYTE_KINDS = (
+    "",
+    string.ascii_uppercase,
+    string.digits,
+    ".",
+    ",;:",
+    "!?",
+    "\"'()[]",
+    "#$%&*+-/<=>@\\^_`{|}~",
+)
 _KIND_OF = np.array(
-    [sum(kind for kind, members in enumerate(_BYTE_KINDS) if chr(code) in members) for code in range(256)],
+    [
+        sum(kind for kind, members in enumerate(_BYTE_KINDS) if chr(code) in members)
+        for code in range(256)
+    ],
     np.uint16,
 )
 SHAPES = range(DITTO + 1, DITTO + 1 + len(_BYTE_KINDS) ** 2)
@@ -62,9 +74,12 @@ class Vocabulary:
         """The tokens of all texts, each from ``START`` to ``END``, and how many each has."""
         words = Texts.of(column).words()
         codes, hashes = words.texts.codes, words.hashes()
-        first, last = _KIND_OF[codes[words.starts]], _KIND_OF[codes[words.starts + words.lengths - 1]]
+        first = _KIND_OF[codes[words.starts]]
+        last = _KIND_OF[codes[words.starts + words.lengths - 1]]
         known = pc.index_in(hashes, pa.array(self.hashes)).fill_null(-1).to_numpy()
-        inner = np.where(known < 0, SHAPES.start + first * len(_BYTE_KINDS) + last, SHAPES.stop + known)
+        inner = np.where(
+            known < 0, SHAPES.start + first * len(_BYTE_KINDS) + last, SHAPES.stop + known
+        )
         repeats = np.zeros(len(hashes) + 1, bool)
         repeats[1:-1] = hashes[1:] == hashes[:-1]
         repeats[words.offsets] = False

@@ -5,7 +5,8 @@ This is a group-by joined back to its input, done in two shuffles of packets:
 1. Each block of text reduces its fingerprints to one *tally* per distinct key and sends it to the
    key's shard. However common a key is, its shard gets one record per block.
 2. Each shard adds up its tallies and answers those whose key occurs more than once.
-3. Each block's answers meet its other occurrences of the same keys, which only pointed at the first.
+3. Each block's answers meet its other occurrences of the same keys, which only pointed at the
+   first.
 
 Rows are sorted before they are cut into blocks, so a task that is run again sends the same packets.
 """
@@ -34,8 +35,9 @@ class Places:
     """Where the 64-bit fingerprints ``key`` occur in a block, ordered by ``row`` and ``position``.
 
     ``tag`` is a number that comes back with the answer. If ``indexed`` is given, a key is answered
-    only if it is true somewhere. ``second_key``, an independent fingerprint of the same thing, makes
-    the shard number count as further key bits, so collisions do not grow likelier with the corpus.
+    only if it is true somewhere. ``second_key``, an independent fingerprint of the same thing,
+    makes the shard number count as further key bits, so collisions do not grow likelier with the
+    corpus.
     """
 
     key: np.ndarray

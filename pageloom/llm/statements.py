@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import string
 
-_LOWER_TEXT = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+_LOWER_TEXT = (
+    f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+)
 
 REPEATED_WORDS = r"""
 WITH words AS (
-    SELECT doc_id, unnest(listed) AS word, generate_subscripts(listed, 1) AS place, len(listed) AS size
+    SELECT doc_id, unnest(listed) AS word, generate_subscripts(listed, 1) AS place,
+           len(listed) AS size
     FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS listed FROM documents)
 ), windows AS (
     SELECT *, string_agg(word, ' ') OVER (
@@ -36,10 +39,11 @@ _ALPHANUMERIC_WORDS = rf"regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x2F\x3A-\x60
 
 BENCHMARK_OVERLAP = f"""
 WITH items AS (
-    SELECT item_id::VARCHAR AS item_id, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 13) AS size
+    SELECT item_id::VARCHAR AS item_id, {_ALPHANUMERIC_WORDS} AS words,
+           least(len(words), 13) AS size
     FROM benchmark
 ), windows AS (
-    SELECT item_id, size, item_place, array_to_string(words[item_place : item_place + size - 1], ' ')
+    SELECT item_id, size, array_to_string(words[item_place : item_place + size - 1], ' ')
         AS passage
     FROM (SELECT *, unnest(range(1, len(words) - size + 2)) AS item_place FROM items WHERE size > 0)
 ), docs AS (

@@ -77,7 +77,9 @@ def trim_documents(docs: DataFrame | Corpus, window: int = WINDOW_WORDS) -> Data
     columns = {name: F.col("original")[name] for name in corpus.rows.columns}
     original = F.struct(*(quote(name) for name in columns if name != "text")).alias("original")
     rows = corpus.rows.select("doc_id", "text", original, F.isnull("text").alias("was_null"))
-    cut = _cut_repeats(rows, find_repeats(corpus, window)).where("n_removed = 0 OR n_removed < n_words")
+    cut = _cut_repeats(rows, find_repeats(corpus, window)).where(
+        "n_removed = 0 OR n_removed < n_words"
+    )
     columns["text"] = F.expr("if(was_null, NULL, text)")
     if "n_chars" in columns:
         recounted = F.length("text").cast(corpus.rows.schema["n_chars"].dataType)
@@ -87,7 +89,9 @@ def trim_documents(docs: DataFrame | Corpus, window: int = WINDOW_WORDS) -> Data
 
 def _cut_repeats(rows: DataFrame, repeats: DataFrame) -> DataFrame:
     """The rows with their ``text`` cut, and with ``n_words`` and ``n_removed``."""
-    spans = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+    spans = repeats.groupBy("doc_id").agg(
+        F.collect_list(F.struct("start", "length")).alias("spans")
+    )
     schema = rows.drop("text").schema.toNullable().add("text", "string")
     schema = schema.add("n_words", "long").add("n_removed", "long")
     return map_blocks(rows.join(spans, "doc_id", "left"), _cut_words, schema)
@@ -150,7 +154,9 @@ def _extend_hits(corpus: Corpus, hits: DataFrame, anchor_words: int, window: int
 
 def _chain_steps(found: Records, window: int) -> pa.Table:
     """Join the steps that advance together in a document and in its source."""
-    is_first = (found["doc_id"] == found["first_id"]) & (found["position"] == found["first_position"])
+    is_first = (found["doc_id"] == found["first_id"]) & (
+        found["position"] == found["first_position"]
+    )
     steps = take(found, ~is_first)
     count = np.arange(len(steps["doc_id"]))
     firsts, lengths = runs(

@@ -10,9 +10,10 @@ into shards such that equal strings always meet, and each shard is sorted by one
    highly repetitive text that prefix-free parsing is made for.
 3. A shard builds its suffix array, in which equal strings are neighbours, and compares their bytes.
 
-Passages with a seed of very many documents are *crowded*: they would overfill a shard, and are dealt
-over several. Nearly all their strings are repeats even there. The few that are not go on, each by its
-own hash, to a second sort. Hashes decide only where a string is sorted, so the result is exact.
+Passages with a seed of very many documents are *crowded*: they would overfill a shard, and are
+dealt over several. Nearly all their strings are repeats even there. The few that are not go on,
+each by its own hash, to a second sort. Hashes decide only where a string is sorted, so the result
+is exact.
 """
 
 from __future__ import annotations
@@ -85,19 +86,20 @@ def remove_repeated_bytes(
     """Each ``doc_id`` with its ``n_bytes``, the maximal ``removed`` spans and the ``kept`` bytes.
 
     Strings are judged on the input, never cross documents, and do not count as repeats within one
-    document. ``kept`` is binary because a span may end inside a character. A null text is empty, and
-    a text of any length is read whole. Null and repeated ids follow ``Corpus.of``, other columns are
-    ignored, and an empty table gives an empty result.
+    document. ``kept`` is binary because a span may end inside a character. A null text is empty,
+    and a text of any length is read whole. Null and repeated ids follow ``Corpus.of``, other
+    columns are ignored, and an empty table gives an empty result.
     """
     corpus = Corpus.of(docs)
     found = find_repeated_bytes(corpus, length, crowded_above)
     spans = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    schema = "doc_id bigint, n_bytes bigint, removed array<struct<start bigint, end bigint>>, kept binary"
+    removed = "removed array<struct<start bigint, end bigint>>"
+    schema = f"doc_id bigint, n_bytes bigint, {removed}, kept binary"
     return map_blocks(corpus.texts.join(spans, "doc_id", "left"), _cut_bytes, schema)
 
 
 def _route_passages(corpus: Corpus, length: int, crowded_above: int) -> DataFrame:
-    """Per document, the ``passages`` that may hold a repeat, each with the ``route`` to its shard."""
+    """Per document, the ``passages`` that may hold a repeat, with the ``route`` to their shard."""
     seed_bytes = max(1, length * 3 // 5)
     choices = length - seed_bytes + 1
 
@@ -111,26 +113,35 @@ def _route_passages(corpus: Corpus, length: int, crowded_above: int) -> DataFram
             starts, row = ranges(texts.starts, strings), np.repeat(np.arange(len(part)), strings)
             firsts, counts = runs(least[starts], row)
             starts, row = starts[firsts], row[firsts]
-            parts.append((mix(least[starts]), row + rows_before, starts - texts.starts[row], counts))
+            parts.append(
+                (mix(least[starts]), row + rows_before, starts - texts.starts[row], counts)
+            )
             rows_before += len(part)
         return Places(*map(np.concatenate, zip(*parts)))
 
     def passages(found: Records) -> pa.Table:
         origin = chain(mix(found["first_id"]), mix(found["first_position"] // _STRETCH_BYTES))
         # Powers of two, so that neighbouring seeds with nearly the same count still share a route.
-        ways = 1 << np.ceil(np.log2(np.maximum(found["count"] / crowded_above, 1))).astype(np.uint64)
+        crowding = np.maximum(found["count"] / crowded_above, 1)
+        ways = 1 << np.ceil(np.log2(crowding)).astype(np.uint64)
         route = (chain(origin, mix(found["doc_id"]) % ways) >> 32).astype(np.int64)
         strings_before = offsets_of(found["tag"])
         gaps = found["position"] - strings_before[:-1]
         firsts, counts = runs(found["doc_id"], route, ways, gaps)
         sizes = strings_before[firsts + counts] - strings_before[firsts] + length - 1
-        fields = [found["position"][firsts], sizes.astype(np.int32), route[firsts], ways[firsts] > 1]
+        fields = [
+            found["position"][firsts],
+            sizes.astype(np.int32),
+            route[firsts],
+            ways[firsts] > 1,
+        ]
         listed = pa.StructArray.from_arrays(fields, ["start", "size", "route", "crowded"])
         doc_id = found["doc_id"][firsts]
         firsts, counts = runs(doc_id)
         return pa.table({"doc_id": doc_id[firsts], "passages": list_column(counts, listed)})
 
-    schema = "doc_id bigint, passages array<struct<start int, size int, route bigint, crowded boolean>>"
+    passage = "struct<start int, size int, route bigint, crowded boolean>"
+    schema = f"doc_id bigint, passages array<{passage}>"
     expected = corpus.n_bytes * 2 / (choices + 1)
     return find_shared(corpus.texts, seeds, passages, schema, expected, count_documents=True)
 
@@ -166,8 +177,14 @@ def _sort_shard(passages: pa.Table, length: int) -> pa.Table:
     def spans(starts: np.ndarray, ends: np.ndarray, route: np.ndarray, data: pa.Array) -> pa.Table:
         row = texts.row_at(starts)
         shift = passages["start"].to_numpy()[row] - texts.starts[row]
-        placed = {"doc_id": passages["doc_id"].take(row), "start": starts + shift, "end": ends + shift}
-        return pa.table(placed | {"route": route, "crowded": np.zeros(len(row), bool), "passage": data})
+        placed = {
+            "doc_id": passages["doc_id"].take(row),
+            "start": starts + shift,
+            "end": ends + shift,
+        }
+        return pa.table(
+            placed | {"route": route, "crowded": np.zeros(len(row), bool), "passage": data}
+        )
 
     firsts, ends = merge_spans(starts[is_repeat], starts[is_repeat] + length)
     repeats = spans(firsts, ends, np.zeros_like(firsts), pa.nulls(len(firsts), pa.binary()))
@@ -183,8 +200,10 @@ def _sort_shard(passages: pa.Table, length: int) -> pa.Table:
     return pa.concat_tables([repeats, undecided])
 
 
-def _sorted_strings(texts: Texts, doc_ids: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The start of every string in suffix order, and whether a smaller document has an equal one."""
+def _sorted_strings(
+    texts: Texts, doc_ids: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The start of every string in suffix order, and whether an earlier document has it."""
     strings = texts.lengths - length + 1
     row_of = np.full(len(texts.data), -1, np.int32)
     row_of[ranges(texts.starts, strings)] = np.repeat(np.arange(len(strings)), strings)

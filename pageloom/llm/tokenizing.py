@@ -21,7 +21,8 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # The pattern by which byte-level BPE splits a text before it merges bytes.
 _SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Anything but Latin, Greek, Cyrillic and common punctuation, whose classes no Unicode version changes.
+# Anything but Latin, Greek, Cyrillic and common punctuation, whose classes no Unicode version
+# changes.
 _UNSETTLED_CHARACTER = r"[^\x01-\x{4FF}\x{2010}-\x{2027}]"
 _BETWEEN_WORDS, _BETWEEN_WORDS_ID = "\0", 2**31
 # The cache starts afresh when its words take more bytes than this.
@@ -74,9 +75,9 @@ def _merge_ranks(model: dict) -> dict[bytes, int] | None:
 class CachingTokenizer:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated.
 
-    With the ``ranks`` of a byte-level BPE, words are encoded apart and remembered. Ordinary new words
-    are merged by ``tiktoken``, which applies the same merges several times faster. Without ranks, a
-    whole text is one word.
+    With the ``ranks`` of a byte-level BPE, words are encoded apart and remembered. Ordinary new
+    words are merged by ``tiktoken``, which applies the same merges several times faster. Without
+    ranks, a whole text is one word.
     """
 
     def __init__(self, definition: str, added_tokens: list[str], ranks: dict | None) -> None:
@@ -133,7 +134,10 @@ class CachingTokenizer:
 
         unusual = pc.match_substring_regex(words.take(missing).view(pa.string()), self._unusual)
         unusual = unusual.to_numpy(zero_copy_only=False) | (self._merger is None)
-        for new, encode in ((missing[~unusual], self._merge), (missing[unusual], self._encode_each)):
+        for new, encode in (
+            (missing[~unusual], self._merge),
+            (missing[unusual], self._encode_each),
+        ):
             if len(new):
                 entries[new] = len(self._words) + np.arange(len(new))
                 ids, counts = encode(words.take(new).to_numpy(zero_copy_only=False).tolist())

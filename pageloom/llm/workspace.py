@@ -40,5 +40,5 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
 
 
 def shard_count(spark: SparkSession, amount: float, per_shard: int) -> int:
-    """Enough shards to hold ``amount`` at ``per_shard`` each, and to use every shuffle partition."""
+    """Enough shards to hold ``amount`` at ``per_shard`` each, and one per shuffle partition."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(amount / per_shard))

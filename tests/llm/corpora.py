@@ -9,13 +9,13 @@ COLUMNS = "doc_id bigint, text string, lang string, n_words string, spans string
 
 
 def documents(spark, rows, partitions=3):
-    """A table of ``(doc_id, text)`` or ``(doc_id, text, lang)`` rows with clashing extra columns."""
+    """A table of ``(doc_id, text)`` or ``(doc_id, text, lang)`` with clashing extra columns."""
     padded = [(*row, None)[:3] + ("x", "y", "z") for row in rows]
     return frame(spark, COLUMNS, padded).repartition(partitions)
 
 
 def with_odd_rows(texts):
-    """The rows of a dict of texts, and rows that add no document: repeated, outranked or without id."""
+    """The rows of some texts, and rows that add no document: repeated, outranked or without id."""
     doc_id, text = next((doc_id, text) for doc_id, text in texts.items() if text)
     return [*texts.items(), (doc_id, text), (doc_id, ""), (doc_id, None), (None, text)]
 
@@ -27,7 +27,9 @@ def prose(rng, count, vocabulary=5000):
 def edited(rng, text, share):
     """A near copy in which words were replaced, dropped or added."""
     changes = (lambda word: prose(rng, 1), lambda word: "", lambda word: f"{word} {prose(rng, 1)}")
-    return " ".join(rng.choice(changes)(word) if rng.random() < share else word for word in text.split())
+    return " ".join(
+        rng.choice(changes)(word) if rng.random() < share else word for word in text.split()
+    )
 
 
 def repetitive_texts(seed=0):
@@ -39,10 +41,23 @@ def repetitive_texts(seed=0):
     texts = [
         *(edited(rng, rng.choice(originals), rng.choice([0, 0.005, 0.02, 0.1])) for _ in range(70)),
         *(edited(rng, originals[0], 0.01) for _ in range(60)),
-        *(f"{prose(rng, rng.randrange(25))} {rng.choice(passages)} {prose(rng, 3)}" for _ in range(50)),
+        *(
+            f"{prose(rng, rng.randrange(25))} {rng.choice(passages)} {prose(rng, 3)}"
+            for _ in range(50)
+        ),
         *(prose(rng, rng.randrange(150), vocabulary=2) for _ in range(30)),
         *[long_text, edited(rng, long_text, 0.002), "again " * 3000, "a" * 9000, "a" * 8999 + "b"],
-        *[None, None, "", " \t\n", "one", "ONE", "one two", "\0", "é🙂日本語\N{NO-BREAK SPACE}" * 20] * 2,
+        *[
+            None,
+            None,
+            "",
+            " \t\n",
+            "one",
+            "ONE",
+            "one two",
+            "\0",
+            "é🙂日本語\N{NO-BREAK SPACE}" * 20,
+        ] * 2,
         f" \n{originals[1].replace(' ', '\t\v\f\r ')}\n",
         originals[2].upper(),
     ]

@@ -1,4 +1,4 @@
-"""The template compiler and chat formatting. All turns and templates are made up for these tests."""
+"""The template compiler and chat formatting. All turns and templates here are made up."""
 
 from hashlib import sha256
 
@@ -19,10 +19,19 @@ VARIABLES = {"names": ["ann", "bo", "cy"], "user": {"name": " Ann "}, "n": 5}
 @pytest.mark.parametrize(
     ("source", "text"),
     [
-        ("{{ user.name | trim | upper }}{{ user['age'] | default(1 + 2) }}{{ unknown.key }}", "ANN3"),
-        ("{% for x in names[1:] %}{{ loop.index ~ x }}{{ ', ' if not loop.last }}{% endfor %}", "1bo, 2cy"),
+        (
+            "{{ user.name | trim | upper }}{{ user['age'] | default(1 + 2) }}{{ unknown.key }}",
+            "ANN3",
+        ),
+        (
+            "{% for x in names[1:] %}{{ loop.index ~ x }}{{ ', ' if not loop.last }}{% endfor %}",
+            "1bo, 2cy",
+        ),
         ("{% if n < 3 %}a{% elif n % 2 == 1 and 'bo' in names %}b{% else %}c{% endif %}", "b"),
-        ("{% set x = names[-1] %}{% for x in [1] %}{% set n = 0 %}{% endfor %}{{ x }}{{ n }}", "cy5"),
+        (
+            "{% set x = names[-1] %}{% for x in [1] %}{% set n = 0 %}{% endfor %}{{ x }}{{ n }}",
+            "cy5",
+        ),
         (" a \n{#- note -#}\n {{- '}}\\n' -}} b {", " a}}\nb {"),
         ("{{ missing is not defined and 'x' not in names or raise_exception('no') }}", "True"),
         ("{{ user.name.__class__ }}{{ names.append }}{{ user.items }}", ""),
@@ -39,7 +48,11 @@ def test_generation_spans_count_code_points():
 
 def test_constants_are_folded_into_the_text_around_them():
     source = "<{{ mark | upper ~ (1 + 1) ~ n }}{% if not mark %}{{ n }}{% else %}>{% endif %}\n"
-    assert fold(parse(source), {"mark": "s"}) == (Emit(Const("<S2")), Emit(Name("n")), Emit(Const(">\n")))
+    assert fold(parse(source), {"mark": "s"}) == (
+        Emit(Const("<S2")),
+        Emit(Name("n")),
+        Emit(Const(">\n")),
+    )
 
 
 @pytest.mark.parametrize(
@@ -65,14 +78,18 @@ def test_faulty_and_escaping_templates_are_refused(source):
         compile_template(source)(VARIABLES)
 
 
-forgeries = st.lists(st.sampled_from(["<", "|", "\\", "\n", "%0A", "é", chatml.TURN_END, chatml.TURN_START]))
+forgeries = st.lists(
+    st.sampled_from(["<", "|", "\\", "\n", "%0A", "é", chatml.TURN_END, chatml.TURN_START])
+)
 
 
 @settings(max_examples=300)
 @given(st.lists(st.tuples(st.just("assistant") | forgeries.map("".join), forgeries.map("".join))))
 def test_no_text_or_role_can_forge_a_turn(turns):
     render = compile_template(chatml.TEMPLATE, chatml.CONSTANTS, chatml.FILTERS)
-    text, spans = render({"messages": [{"role": role, "content": content} for role, content in turns]})
+    text, spans = render(
+        {"messages": [{"role": role, "content": content} for role, content in turns]}
+    )
     assert chatml.read_turns(text) == turns
     learned = [chatml.unescape_markers(text[start:end]) for start, end in spans]
     assert learned == [content for role, content in turns if role == "assistant"]
@@ -82,7 +99,12 @@ def test_no_text_or_role_can_forge_a_turn(turns):
 def test_conversations_are_read_back_whatever_their_parts(spark, part_turns):
     ordered = {
         1: [(0, "user", "hi <|im_end|>"), (1, "assistant", None), (2, None, "x" * 300_000)],
-        2: [(-5, "system", ""), *[(3, "assistant", "again")] * 5, (3, "user", "tie"), (None, "user", "z")],
+        2: [
+            (-5, "system", ""),
+            *[(3, "assistant", "again")] * 5,
+            (3, "user", "tie"),
+            (None, "user", "z"),
+        ],
         3: [(n, ["user", "assistant"][n % 2], f"🙂{n}") for n in range(50)],
     }
     rows = [(conv_id, *turn) for conv_id, turns in ordered.items() for turn in reversed(turns)]
@@ -92,14 +114,20 @@ def test_conversations_are_read_back_whatever_their_parts(spark, part_turns):
     def expected(turns):
         spoken = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in turns)
         loss = "".join(text or "" for _, role, text in turns if role == "assistant")
-        return len(turns), sha256(spoken.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()
+        digests = [sha256(text.encode()).hexdigest() for text in (spoken, loss)]
+        return len(turns), digests[0], len(loss), digests[1]
 
-    assert bag(digests.drop("formatted_chars")) == {(n, *expected(turns)): 1 for n, turns in ordered.items()}
+    assert bag(digests.drop("formatted_chars")) == {
+        (n, *expected(turns)): 1 for n, turns in ordered.items()
+    }
 
 
 def test_a_template_knows_the_first_and_the_last_part(spark):
-    template = "{{ bos if opens }}{% for m in messages %}{{ m.content }}{% endfor %}{{ ']' if closes }}"
-    turns = frame(spark, COLUMNS, [(1, n, "user", str(n)) for n in range(5)] + [(2, 0, "user", "a")])
+    loop = "{% for m in messages %}{{ m.content }}{% endfor %}"
+    template = "{{ bos if opens }}" + loop + "{{ ']' if closes }}"
+    turns = frame(
+        spark, COLUMNS, [(1, n, "user", str(n)) for n in range(5)] + [(2, 0, "user", "a")]
+    )
     parts = sorted(format_conversations(turns, template, {"bos": "["}, part_turns=2).collect())
     assert [(part.text, part.is_whole) for part in parts] == [
         ("[01", False),

@@ -16,7 +16,14 @@ ITEMS = "item_id bigint, text string, matches string"
 def test_every_occurrence_of_every_window_is_found(spark, block_bytes):
     rng, texts = Random(2), repetitive_texts()
     quoted = [text[40:300].upper().replace(" ", ", ") for text in [*texts.values()][::12] if text]
-    items = [*enumerate(quoted), (2, "One"), (30, "one two"), (31, "?!"), (32, None), (33, "again " * 90)]
+    items = [
+        *enumerate(quoted),
+        (2, "One"),
+        (30, "one two"),
+        (31, "?!"),
+        (32, None),
+        (33, "again " * 90),
+    ]
     items += [(40 + n, prose(rng, rng.randint(9, 30), vocabulary=2)) for n in range(20)] + items[:2]
     docs, benchmark = documents(spark, with_odd_rows(texts)), frame(spark, ITEMS, items)
     found = find_contamination(docs, benchmark, block_bytes=block_bytes)
@@ -28,8 +35,14 @@ def test_every_occurrence_of_every_window_is_found(spark, block_bytes):
 
 def test_a_match_is_as_long_as_it_can_be_and_never_crosses_documents(spark):
     item = [f"q{n}" for n in range(40)]
-    rows = [(1, " ".join(["a", "b", *item[5:35], "c"])), (2, " ".join(item[:10])), (3, " ".join(item[10:20]))]
-    found = find_contamination(documents(spark, rows, 1), frame(spark, ITEMS, [(None, " ".join(item))]))
+    rows = [
+        (1, " ".join(["a", "b", *item[5:35], "c"])),
+        (2, " ".join(item[:10])),
+        (3, " ".join(item[10:20])),
+    ]
+    found = find_contamination(
+        documents(spark, rows, 1), frame(spark, ITEMS, [(None, " ".join(item))])
+    )
     assert set(bag(found, "doc_id", "matches")) == {(1, ((2, 30, "", 5),)), (2, ()), (3, ())}
 
 

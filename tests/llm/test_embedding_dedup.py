@@ -18,12 +18,16 @@ def clustered_vectors():
     rng = np.random.default_rng(0)
     centres = rng.normal(size=(600, 32))
     pairs = centres[:150] + rng.normal(0, 0.4, (150, 32))
-    return np.concatenate([centres, pairs, centres[:5], centres[599] + rng.normal(0, 0.1, (150, 32))])
+    return np.concatenate(
+        [centres, pairs, centres[:5], centres[599] + rng.normal(0, 0.1, (150, 32))]
+    )
 
 
 def true_links(vectors):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    return {(int(one), int(other)) for one, other in np.argwhere(np.triu(units @ units.T >= 0.9, 1))}
+    return {
+        (int(one), int(other)) for one, other in np.argwhere(np.triu(units @ units.T >= 0.9, 1))
+    }
 
 
 def test_lists_grow_until_every_link_of_a_large_group_is_found(spark):

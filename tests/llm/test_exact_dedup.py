@@ -32,7 +32,12 @@ def test_a_hit_is_extended_to_the_whole_repeat_and_names_its_source(spark):
 
 
 def test_trimmed_documents_keep_their_columns_and_their_line_breaks(spark):
-    rows = [(1, "a b c", 5, "s"), (2, "x\na b c y\nz", 11, "t"), (3, "a b c", 5, "u"), (4, None, 9, None)]
+    rows = [
+        (1, "a b c", 5, "s"),
+        (2, "x\na b c y\nz", 11, "t"),
+        (3, "a b c", 5, "u"),
+        (4, None, 9, None),
+    ]
     docs = frame(spark, "doc_id int, text string, n_chars bigint, original string", rows)
     trimmed = trim_documents(docs, window=3)
     assert trimmed.dtypes == docs.dtypes

@@ -14,14 +14,18 @@ COLUMNS = "page_id bigint, url string, html string, text string"
 
 TITLE = "Harbour bridge reopens"
 FIRST = (
-    "The old harbour bridge reopened on Monday after two years of repairs, and the first trams crossed"
-    " it shortly before dawn while a small crowd watched from the quay and waved at the drivers."
+    "The old harbour bridge reopened on Monday after two years of repairs, and the first trams"
+    " crossed it shortly before dawn while a small crowd watched from the quay and waved at the"
+    " drivers."
 )
 SECOND = (
     "Engineers replaced every cable and most of the deck. The council expects the work to last for"
-    " sixty years, although the final bill, which is still being argued over, may be twice the estimate."
+    " sixty years, although the final bill, which is still being argued over, may be twice the"
+    " estimate."
+)
+COMMENT = (
+    "I crossed it this morning and cannot say that I noticed any difference at all, to be honest."
 )
-COMMENT = "I crossed it this morning and cannot say that I noticed any difference at all, to be honest."
 MENU = '<ul><li><a href="/">Home</a><li><a href="/n">News</a><li><a href="/s">Sport</a></ul>'
 STORY = f"<h1>{TITLE}</h1><p>{FIRST}</p><h2>Costs</h2><p>{SECOND}</p><p>It is toll free.</p>"
 STORY_TEXT = "\n".join([TITLE, FIRST, "Costs", SECOND, "It is toll free."])
@@ -29,17 +33,23 @@ STORY_TEXT = "\n".join([TITLE, FIRST, "Costs", SECOND, "It is toll free."])
 LAYOUTS = {
     "tags": f"""<header><p>The Daily Tide, since 1901</p><nav>{MENU}</nav></header>
         <main><article>{STORY}</article>
-        <section id="comments"><h3>2 comments</h3><article><p>{COMMENT}</p></article></section></main>
+        <section id="comments"><h3>2 comments</h3>
+        <article><p>{COMMENT}</p></article></section></main>
         <aside><h3>About us</h3><p>{COMMENT}</p></aside><footer><p>© The Daily Tide</p></footer>""",
     "classes": f"""<div class="cookie-banner">This site stores cookies. <button>OK</button></div>
-        <div class="layout has-sidebar"><div id="topNav">{MENU}</div><div class="post-body">{STORY}</div>
+        <div class="layout has-sidebar"><div id="topNav">{MENU}</div>
+        <div class="post-body">{STORY}</div>
         <div class="comment-list"><div class="comment"><b>Sam</b><p>{COMMENT}</p></div></div>
-        <div class="sidebar"><p>{COMMENT}</p></div></div><div class="site-footer">Made by us.</div>""",
-    "interrupted": f"""<nav>{MENU}</nav><article>{STORY.replace("<h2>", '<div class="ad">Buy boats</div><h2>')}
-        <form><label>Get our letter every week</label><input><button>Send</button></form></article>""",
+        <div class="sidebar"><p>{COMMENT}</p></div></div>
+        <div class="site-footer">Made by us.</div>""",
+    "interrupted": f"""<nav>{MENU}</nav><article>
+        {STORY.replace("<h2>", '<div class="ad">Buy boats</div><h2>')}
+        <form><label>Get our letter every week</label><input><button>Send</button></form>
+        </article>""",
     "nameless": f"""<div><div><a href="/">Tide</a></div>{MENU}</div><div class="x1">{STORY}</div>
         <div class="x2"><h4>More</h4>{MENU}</div><div class="x3">© 2024 The Daily Tide</div>""",
-    "table": f"<table><tr><td>{MENU}<td>{STORY}</table><center><a>Imprint</a> | <a>Contact</a></center>",
+    "table": f"""<table><tr><td>{MENU}<td>{STORY}</table>
+        <center><a>Imprint</a> | <a>Contact</a></center>""",
     "bare": STORY,
 }
 
@@ -50,7 +60,9 @@ def labeller(spark, samples):
 
 
 def extracted(spark, labeller, *pages):
-    rows = frame(spark, COLUMNS, [(number, None, html, "clash") for number, html in enumerate(pages)])
+    rows = frame(
+        spark, COLUMNS, [(number, None, html, "clash") for number, html in enumerate(pages)]
+    )
     return [row.text for row in sorted(extract_main_text(rows, labeller).collect())]
 
 
@@ -80,7 +92,9 @@ def test_held_out_sample_pages_give_exactly_their_article(spark, samples, labell
     pages = read_table(spark, str(samples / "sf0.01"), "pages")
     for html, text in extract_main_text(pages, labeller, carry=["html"]).collect():
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", html, re.DOTALL)[1])
-        assert text.split("\n") == [" ".join(unescape(block).split()) for block in blocks if block.strip()]
+        assert text.split("\n") == [
+            " ".join(unescape(block).split()) for block in blocks if block.strip()
+        ]
 
 
 def test_a_very_long_page_is_kept_whole(spark, labeller):

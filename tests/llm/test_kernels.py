@@ -19,7 +19,9 @@ thorough = settings(max_examples=150)
 @thorough
 @given(st.lists(st.integers(0, 5) | st.integers(2**64 - 6, 2**64 - 1)))
 def test_order_is_stable_even_for_keys_that_differ_in_their_last_bits(keys):
-    assert stable_order(np.array(keys, np.uint64)).tolist() == sorted(range(len(keys)), key=keys.__getitem__)
+    assert stable_order(np.array(keys, np.uint64)).tolist() == sorted(
+        range(len(keys)), key=keys.__getitem__
+    )
 
 
 def test_spans_that_touch_or_nest_are_merged():
@@ -28,7 +30,11 @@ def test_spans_that_touch_or_nest_are_merged():
 
 
 @thorough
-@given(st.lists(st.none() | st.lists(st.sampled_from(["a", "\0", "é", " ", "\n", "b" * 31])).map("".join)))
+@given(
+    st.lists(
+        st.none() | st.lists(st.sampled_from(["a", "\0", "é", " ", "\n", "b" * 31])).map("".join)
+    )
+)
 def test_words_are_split_and_hash_alike_only_if_equal(texts):
     words = Texts.of(pa.array(texts, pa.string())).words()
     expected = [(text or "").encode().split() for text in texts]
@@ -39,7 +45,9 @@ def test_words_are_split_and_hash_alike_only_if_equal(texts):
 
 def test_blocks_hold_whole_rows_in_order():
     texts = ["abc", None, "d" * 50, "", "ef", "ghijklmnop", "q"]
-    blocks = [block["text"].to_pylist() for block in blocks_of([pa.record_batch({"text": texts})], size=8)]
+    blocks = [
+        block["text"].to_pylist() for block in blocks_of([pa.record_batch({"text": texts})], size=8)
+    ]
     assert len(blocks) == 3 and sum(blocks, []) == texts
 
 
@@ -47,7 +55,9 @@ def test_packets_give_each_shard_its_records_in_order():
     layout = np.dtype([("id", "<i8"), ("flag", "u1"), ("same", "<u4")])
     records = {"id": np.array([-(2**63), 7, 2**40]), "flag": np.array([1, 0, 0]), "same": 70_000}
     packets = pack(layout, np.array([5, -2, 5]), records).to_pylist()
-    read = {p["shard"]: [v.tolist() for v in unpack(layout, [p["payload"]]).values()] for p in packets}
+    read = {
+        p["shard"]: [v.tolist() for v in unpack(layout, [p["payload"]]).values()] for p in packets
+    }
     assert read == {-2: [[7], [0], [70_000]], 5: [[-(2**63), 2**40], [1, 0], [70_000] * 2]}
 
 
@@ -55,7 +65,9 @@ def test_packets_give_each_shard_its_records_in_order():
 @given(st.lists(st.lists(st.sampled_from([1, 2, 2**20]), max_size=30), max_size=6))
 def test_suffix_ranks_order_suffixes_and_tie_equal_ones(strings):
     suffixes = [string[start:] for string in strings for start in range(len(string))]
-    ranks = suffix_ranks(np.array(sum(strings, []), np.int64), np.array([*map(len, strings)], np.int64))
+    ranks = suffix_ranks(
+        np.array(sum(strings, []), np.int64), np.array([*map(len, strings)], np.int64)
+    )
     assert ranks.tolist() == [sorted(suffixes).index(suffix) + 1 for suffix in suffixes]
 
 

@@ -25,8 +25,12 @@ def test_held_out_documents_are_recognised(docs, model):
 
 
 def test_the_whole_text_decides_and_not_its_opening(spark, docs, model):
-    english, german = (docs.where(f"lang = '{lang}' AND n_chars > 2000").first().text for lang in ("en", "de"))
-    (row,) = identify_languages(documents(spark, [(1, english[:2000] + german * 100)]), model).collect()
+    english, german = (
+        docs.where(f"lang = '{lang}' AND n_chars > 2000").first().text for lang in ("en", "de")
+    )
+    (row,) = identify_languages(
+        documents(spark, [(1, english[:2000] + german * 100)]), model
+    ).collect()
     assert row.lang_pred == "de"
 
 
@@ -34,11 +38,14 @@ def test_texts_without_a_letter_are_undetermined_and_every_row_stays(spark, mode
     rows = [(1, None), (1, None), (None, ""), (2, " 12 ²?! 🙂")]
     found = identify_languages(documents(spark, rows).selectExpr("*", "1 AS score"), model)
     assert bag(found) == {(1, "und", 0.0): 2, (None, "und", 0.0): 1, (2, "und", 0.0): 1}
-    assert identify_languages(documents(spark, [(1, "語")]), model).first().lang_pred in model.languages
+    foreign = identify_languages(documents(spark, [(1, "語")]), model)
+    assert foreign.first().lang_pred in model.languages
     assert identify_languages(documents(spark, []), model).isEmpty()
 
 
 @pytest.mark.parametrize(("lang", "expected"), [(None, ("und", 0.0)), ("xx", ("xx", 1.0))])
 def test_a_model_can_know_one_language_or_none(spark, lang, expected):
-    model = train_language_model(documents(spark, [(1, "some text", lang), (2, None, "yy"), (3, "1", "zz")]))
+    model = train_language_model(
+        documents(spark, [(1, "some text", lang), (2, None, "yy"), (3, "1", "zz")])
+    )
     assert bag(identify_languages(documents(spark, [(1, "more")]), model)) == {(1, *expected): 1}

@@ -57,7 +57,10 @@ def test_documents_can_be_read_back_from_their_sequences(spark, encode):
     texts = repetitive_texts()
     pieces = cut_pieces(documents(spark, with_odd_rows(texts)), capacity=256)
     packed = pack_pieces(pieces.selectExpr("*", "'clash' AS offset"), capacity=256, pool_pieces=400)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()}
+    sequences = {
+        row.sequence_id: np.frombuffer(row.ids, "<u4")
+        for row in assemble_sequences(packed).collect()
+    }
 
     read = defaultdict(list)
     for piece in sorted(packed.collect(), key=lambda piece: piece.start):
@@ -75,7 +78,10 @@ def test_each_piece_goes_to_the_cheapest_sequence_with_room():
     load, used, count = Counter(), Counter(), -(-sum(lengths) // 100)
     for length, cost, sequence, offset in zip(lengths, costs, *assign(lengths, costs, 100)):
         with_room = [other for other in range(count) if used[other] + length <= 100]
-        assert (sequence, offset) == (min(with_room, key=load.__getitem__, default=count), used[sequence])
+        assert (sequence, offset) == (
+            min(with_room, key=load.__getitem__, default=count),
+            used[sequence],
+        )
         load[sequence] += cost
         used[sequence] += length
         count = max(count, sequence + 1)

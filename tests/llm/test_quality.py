@@ -55,17 +55,26 @@ def test_discounts_follow_from_the_counts_of_counts():
 @pytest.mark.parametrize("order", [3, 4])
 def test_sharded_scores_equal_the_recursion_on_the_other_fold(spark, order):
     rng = Random(4)
-    texts = {n: f"{prose(rng, rng.randrange(60), 30)} Rare{n}, {prose(rng, 9, 4)}." for n in range(150)}
+    texts = {
+        n: f"{prose(rng, rng.randrange(60), 30)} Rare{n}, {prose(rng, 9, 4)}." for n in range(150)
+    }
     texts |= {150: None, 151: "", 152: prose(rng, 5000, 40)}
     corpus = Corpus.of(documents(spark, with_odd_rows(texts)))
     model = KneserNey.train(corpus, spark.range(100).toDF("doc_id"), order)
 
     folds = dict(corpus.texts.selectExpr("doc_id", "pmod(xxhash64(text), 2)").collect())
-    tokens = {n: model.vocabulary.encode(pa.array([text], pa.string()))[0].tolist() for n, text in texts.items()}
+    tokens = {
+        n: model.vocabulary.encode(pa.array([text], pa.string()))[0].tolist()
+        for n, text in texts.items()
+    }
     size = model.vocabulary.n_words
-    models = [textbook_model([tokens[n] for n in range(100) if folds[n] != f], order, size) for f in (0, 1)]
+    models = [
+        textbook_model([tokens[n] for n in range(100) if folds[n] != f], order, size)
+        for f in (0, 1)
+    ]
     context = (START,) * (order - 2) + (tokens[0][1],)
-    assert sum(models[0]((*context, token)) for token in model.vocabulary.tokens) == pytest.approx(1)
+    total = sum(models[0]((*context, token)) for token in model.vocabulary.tokens)
+    assert total == pytest.approx(1)
     assert DITTO in tokens[152] and tokens[150] == [START, END]
 
     def perplexity(n):
@@ -80,7 +89,9 @@ def test_sharded_scores_equal_the_recursion_on_the_other_fold(spark, order):
 
 
 def test_junk_goes_and_clean_documents_stay_among_those_not_learned_from(spark, samples):
-    docs, labels = (read_table(spark, str(samples / "sf0.1"), name) for name in ("documents", "labels"))
+    docs, labels = (
+        read_table(spark, str(samples / "sf0.1"), name) for name in ("documents", "labels")
+    )
     judged = classify_quality(docs, labels.where("quality = 1 AND doc_id % 2 = 0"))
     held_out = judged.join(labels, "doc_id").where("doc_id % 2 = 1 OR quality = 0")
     counts = bag(held_out, "quality", "keep")
@@ -90,7 +101,9 @@ def test_junk_goes_and_clean_documents_stay_among_those_not_learned_from(spark,
 
 
 def test_without_trusted_text_only_blank_documents_go(spark):
-    docs = documents(spark, [(1, "any words", "en"), (2, "any words", None), (3, " ", "en"), (4, None)])
+    docs = documents(
+        spark, [(1, "any words", "en"), (2, "any words", None), (3, " ", "en"), (4, None)]
+    )
     judged = classify_quality(docs, frame(spark, "doc_id bigint", [(None,), (9,), (9,)]))
     assert set(bag(judged, "doc_id", "keep")) == {(1, True), (2, True), (3, False), (4, False)}
 

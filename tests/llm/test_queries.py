@@ -35,9 +35,17 @@ def test_query_returns_what_its_statement_says(spark, samples, query, sql):
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, samples):
     data_dir = samples / "sf0.001"
-    table, items = (pq.read_table(data_dir / f"{name}.parquet") for name in ("documents", "benchmark"))
-    good = {row["doc_id"] for row in pq.read_table(data_dir / "labels.parquet").to_pylist() if row["quality"]}
-    first, second, *_ = [r["text"] for r in table.to_pylist() if r["doc_id"] in good and r["n_chars"] > 2000]
+    table, items = (
+        pq.read_table(data_dir / f"{name}.parquet") for name in ("documents", "benchmark")
+    )
+    good = {
+        row["doc_id"]
+        for row in pq.read_table(data_dir / "labels.parquet").to_pylist()
+        if row["quality"]
+    }
+    first, second, *_ = [
+        r["text"] for r in table.to_pylist() if r["doc_id"] in good and r["n_chars"] > 2000
+    ]
     own_words = " ".join(reversed(second.split()))
     planted = {
         901: "BUY!! NOW!! " * 40,
@@ -46,9 +54,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, samples):
         904: f"{items['text'][39]} {' '.join(second.split()[::3])}"[:900],
         905: None,
     }
-    rows = [{"doc_id": doc_id, "text": text} for doc_id, text in [*planted.items()] * 2 + [(None, first)]]
+    rows = [
+        {"doc_id": doc_id, "text": text}
+        for doc_id, text in [*planted.items()] * 2 + [(None, first)]
+    ]
     table = pa.concat_tables([table, pa.Table.from_pylist(rows, table.schema)])
-    docs = spark.createDataFrame(table).selectExpr("*", "7 AS keep", "8 AS component_id", "9 AS n_words")
+    docs = spark.createDataFrame(table).selectExpr(
+        "*", "7 AS keep", "8 AS component_id", "9 AS n_words"
+    )
 
     columns, kept = docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES[:-1]:

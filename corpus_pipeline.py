@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents that the one before kept, and all but the last return documents with
-the same columns. Rows with a null or a repeated ``doc_id`` follow ``Corpus.of`` in every stage, texts
-of any length are read whole, extra columns are carried along, and no documents give no rows.
+the same columns. Rows with a null or a repeated ``doc_id`` follow ``Corpus.of`` in every stage,
+texts of any length are read whole, extra columns are carried along, and no documents give no rows.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group with similar 5-word shingles; texts without words all stay."""
+    """Keep the least id of each group with similar 5-word shingles; blank texts all stay."""
     corpus = Corpus.of(docs)
     groups = similarity_groups(corpus, shingle_words=5, threshold=0.8)
     return corpus.without(groups.where("doc_id != component_id"))

@@ -24,10 +24,10 @@ _ESCAPED_PAIR = r"\\uD[89AB][0-9A-F]{2}\\uD[C-F][0-9A-F]{2}"
 def parse_object(text: str, data_type: str) -> Column:
     """Parse the column ``text`` where it is exactly one well-formed JSON object; else null.
 
-    ``data_type`` is a struct or a map. ``from_json`` alone ignores whatever follows the first value.
-    The text is therefore parsed as the first item of a list, whose marked second item is reached only
-    if the object ends where the text does. No text can know the mark, so none can forge or leave this
-    frame. A field of an unexpected type is null and does not spoil its object.
+    ``data_type`` is a struct or a map. ``from_json`` alone ignores whatever follows the first
+    value. The text is therefore parsed as the first item of a list, whose marked second item is
+    reached only if the object ends where the text does. No text can know the mark, so none can
+    forge or leave this frame. A field of an unexpected type is null and does not spoil its object.
     """
     is_struct = data_type.startswith("struct<")
     marked_type = f"{data_type[:-1]}, {_MARK}: map<string, string>>" if is_struct else data_type

@@ -18,12 +18,15 @@ def reading_order(workbook_ids: DataFrame, block_responses: DataFrame) -> DataFr
     """Every block with text in each workbook's tree, numbered by ``text_no`` as a reader meets it.
 
     A block that several paths lead to counts once, by the shortest and then the first of them, so
-    repeats and rings add nothing. ``page_id`` and ``page_title`` name the nearest sub-page above it.
+    repeats and rings add nothing. ``page_id`` and ``page_title`` name the nearest sub-page above
+    it.
     """
     edges = materialize(_edges(block_responses))
     parents = edges.selectExpr("source AS target").distinct()
     # Most blocks are leaves. Only those with children of their own take part in the search.
-    inner = skew_join(edges.where(f"NOT block_type <=> '{TABLE_BLOCK}'"), parents, "target", "left_semi")
+    inner = skew_join(
+        edges.where(f"NOT block_type <=> '{TABLE_BLOCK}'"), parents, "target", "left_semi"
+    )
     paths = shortest_paths(inner, workbook_ids).where("source != target")
     holders = paths.selectExpr("source AS workbook_id", "target AS source", "trail AS above").union(
         workbook_ids.selectExpr("workbook_id", "workbook_id", "array()")
@@ -44,7 +47,9 @@ def reading_order(workbook_ids: DataFrame, block_responses: DataFrame) -> DataFr
         .where("block_text != ''")
     )
     ranged = with_range(materialize(texts), ["workbook_id"], "path")
-    numbered = with_running(ranged, ["workbook_id"], "path", F.col("_range"), before=sum_before(F.lit(1)))
+    numbered = with_running(
+        ranged, ["workbook_id"], "path", F.col("_range"), before=sum_before(F.lit(1))
+    )
     return numbered.selectExpr(
         "workbook_id",
         "block_id",
@@ -58,7 +63,7 @@ def reading_order(workbook_ids: DataFrame, block_responses: DataFrame) -> DataFr
 
 
 def _edges(block_responses: DataFrame) -> DataFrame:
-    """Parent-child edges with the child's text, and as ``trail`` the step that a path takes there."""
+    """Parent-child edges with the child's text, and as ``trail`` a path's step to it."""
     # A block keeps its content under the name of its type, so its fields are read as a map.
     blocks = numbered_blocks(block_responses, "map<string, string>").select(
         "*", F.inline(F.array(F.from_json(F.expr("block[block['type']]"), _CONTENT)))

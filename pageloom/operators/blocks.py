@@ -59,7 +59,7 @@ def numbered_children(block_responses: DataFrame) -> DataFrame:
 
 
 def numbered_blocks(block_responses: DataFrame, block_type: str) -> DataFrame:
-    """Each ``block`` of a parent's latest listing, parsed as ``block_type``, with its ``child_no``."""
+    """Each ``block`` of a parent's latest listing, as a ``block_type``, with its ``child_no``."""
     latest = latest_fetches(block_responses)
     responses = with_running(
         materialize(_parsed_responses(latest, listings_of(latest), block_type)),

@@ -58,7 +58,7 @@ def field_profile(lines: DataFrame, *group: str) -> DataFrame:
 
 
 def batch_profile(parsed: DataFrame) -> DataFrame:
-    """Per ``load_id`` of ``parse_batches``: its ``records``, its ``bad_lines`` and its ``signature``.
+    """Per ``load_id`` of ``parse_batches``: its ``records``, ``bad_lines`` and ``signature``.
 
     A signature is the sorted list of the names and types that the batch's values have.
     """

@@ -35,7 +35,9 @@ def shortest_paths(edges: DataFrame, starts: DataFrame | None = None) -> DataFra
     known, reach = newest.where("is_start"), 1
     while not (strides := newest.where(f"hops = {reach}")).where("is_start").isEmpty():
         heads = known.unionByName(strides.where("NOT is_start")).withColumnRenamed("target", "via")
-        tails = strides.selectExpr("source AS via", "target", *(f"{name} AS rest" for name in trail))
+        tails = strides.selectExpr(
+            "source AS via", "target", *(f"{name} AS rest" for name in trail)
+        )
         shortest = (
             skew_join(heads, tails, "via")
             .groupBy("source", "target")
@@ -52,10 +54,11 @@ def shortest_paths(edges: DataFrame, starts: DataFrame | None = None) -> DataFra
 
 
 def sums_from_below(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Sum each non-negative column of ``nodes`` over every ``node`` and all that reach it, once each.
+    """Sum each non-negative column of ``nodes`` over every ``node`` and all that reach it.
 
-    Nodes with a single edge form trees, up which sums are passed by pointer doubling, with one row per
-    node. Paths are listed only from the tops of those trees and from nodes that lead into a ring.
+    Nodes with a single edge form trees, up which sums are passed by pointer doubling, with one row
+    per node. Paths are listed only from the tops of those trees and from nodes that lead into a
+    ring.
     """
     amounts = [name for name in nodes.columns if name != "node"]
     sums = [F.sum(name).alias(name) for name in amounts]

@@ -1,8 +1,9 @@
 """Linear models over the traits of a page, trained with Spark ML.
 
 A *trait* is a text such as ``Level.Name=senior``. Every workbook has its own copy of each lookup
-page, so traits are built from what a linked page says and never from its id. Traits are hashed to their
-weights, so every one counts however many there are; an unseen one adds nothing unless it collides.
+page, so traits are built from what a linked page says and never from its id. Traits are hashed to
+their weights, so every one counts however many there are; an unseen one adds nothing unless it
+collides.
 """
 
 from __future__ import annotations

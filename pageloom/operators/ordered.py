@@ -37,7 +37,7 @@ def least_after(value: Column) -> Running:
 
 
 def with_range(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Add ``_range``, a chunk for any spread of ``order``: a group spans only as many as it fills."""
+    """Add ``_range``, a chunk for any spread of ``order``. A group spans only those it fills."""
     ranged = rows.repartitionByRange(*keys, order).withColumn("_range", F.spark_partition_id())
     return materialize(ranged)
 

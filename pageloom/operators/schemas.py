@@ -95,7 +95,7 @@ def table_schemas(silver: DataFrame) -> DataFrame:
 
 
 def found_columns(silver: DataFrame) -> list[FoundColumn]:
-    """Every column of every table, sorted by name. This is schema, not data, and so is collected."""
+    """Every column of every table, sorted by name. Only names and kinds are collected."""
     return sorted(
         FoundColumn(row.table_name, row.column_name, frozenset(KINDS[k].slot for k in row.kinds))
         for row in column_kinds(silver).drop("filled_pages").collect()

@@ -87,7 +87,7 @@ def extract_direct_tables(
 def extract_parent_tables(
     responses: DataFrame, students_source: str, workbooks_source: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the student and workbook tables from landed responses, and describe each stored page."""
+    """Store the student and workbook tables from landed responses, and describe each page."""
     spark = responses.sparkSession
     parents = ParentTables(spark, output_path(spark, out_dir, "parents"))
     parents.update(responses, students_source, workbooks_source)

@@ -46,7 +46,9 @@ def _locate(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the folder holds an input table."""
-    return any(files.exists(spark, f"{data_dir}/{name}.{ending}") for ending in ("parquet", "jsonl"))
+    return any(
+        files.exists(spark, f"{data_dir}/{name}.{ending}") for ending in ("parquet", "jsonl")
+    )
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

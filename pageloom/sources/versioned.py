@@ -33,8 +33,8 @@ class Version:
     """One published state of a table. Number 0 stands for a table that does not exist yet.
 
     ``marks`` are numbers that a writer saves along with the data, such as the last stream batch.
-    ``touched`` names the folders with the keys of all rows that differ from the version before; it is
-    ``None`` where any row may.
+    ``touched`` names the folders with the keys of all rows that differ from the version before; it
+    is ``None`` where any row may.
     """
 
     number: int = 0
@@ -49,8 +49,8 @@ class VersionedTable:
 
     ``with_key`` adds the key columns to rows that do not store them. A change costs as much as the
     rows it touches; once ``max_changes`` have piled up, the recent ones are merged.
-    ``partition`` is SQL for a short, non-null name of letters, digits and dashes. Rows are stored in a
-    folder per name, so that ``read_beside`` opens only some.
+    ``partition`` is SQL for a short, non-null name of letters, digits and dashes. Rows are stored
+    in a folder per name, so that ``read_beside`` opens only some.
     """
 
     def __init__(
@@ -210,7 +210,11 @@ class VersionedTable:
         return self._numbered(keyed.select(*self.key).schema, changes, "removed")
 
     def _numbered(
-        self, schema: StructType, changes: list[Change], role: str, parts: Collection[str] | None = None
+        self,
+        schema: StructType,
+        changes: list[Change],
+        role: str,
+        parts: Collection[str] | None = None,
     ) -> DataFrame:
         scans = [
             self._scan(schema, change[role], parts=parts).withColumn("_change", F.lit(number))

@@ -32,8 +32,12 @@ class HeaderLedger:
 
     def add(self, responses: DataFrame, key: list[str]) -> DataFrame:
         """Note the responses, and return all headers that share their ``key``, repeats included."""
-        added = self._table.append(self._table.gather(listings.response_headers(responses).distinct()))
-        return skew_join(self._table.read_beside(added), added.select(*key).distinct(), key, "left_semi")
+        added = self._table.append(
+            self._table.gather(listings.response_headers(responses).distinct())
+        )
+        return skew_join(
+            self._table.read_beside(added), added.select(*key).distinct(), key, "left_semi"
+        )
 
 
 class BlockTrees:
@@ -51,9 +55,13 @@ class BlockTrees:
             sources = responses.select("source_id").distinct()
             held = skew_join(self._responses.read(), sources, "source_id", "left_semi")
             responses = responses.unionByName(held)
-        latest = self._responses.upsert(listings.latest_fetches(responses).dropDuplicates(_RESPONSE))
+        latest = self._responses.upsert(
+            listings.latest_fetches(responses).dropDuplicates(_RESPONSE)
+        )
         parents = latest.selectExpr("source_id AS parent_id").distinct()
-        self._edges.delete_and_append(parents, blocks.listed_blocks(latest, listings.listings_of(latest)))
+        self._edges.delete_and_append(
+            parents, blocks.listed_blocks(latest, listings.listings_of(latest))
+        )
         return self._edges.read()
 
 
@@ -61,8 +69,8 @@ class StreamedSync:
     """Silver, gold and, with ``load``, the warehouse under ``path``, fed by responses in any order.
 
     A good response whose predecessors are missing waits in a table until they arrive. The pages of
-    accepted responses are kept as ``landed``, whatever their table, so that silver can follow when the
-    catalog later gains, renames or loses one. ``catalog`` is the one that silver reflects.
+    accepted responses are kept as ``landed``, whatever their table, so that silver can follow when
+    the catalog later gains, renames or loses one. ``catalog`` is the one that silver reflects.
     """
 
     def __init__(
@@ -78,7 +86,7 @@ class StreamedSync:
         self._loader = GoldLoader(self.gold, self.warehouse, f"{path}/exports") if load else None
 
     def add(self, responses: DataFrame, catalog: DataFrame, owners: DataFrame) -> None:
-        """Apply these responses, the waiting ones that they let through, and the catalog's changes."""
+        """Apply these responses, the waiting ones they let through, and the catalog's changes."""
         touched = materialize(listings.judge_listings(self._ledger.add(responses, _LISTING)))
         held = self.waiting.read() if self.waiting.exists() else responses.limit(0)
         accepted = landed_pages(responses.unionByName(held), touched)
@@ -98,16 +106,21 @@ class StreamedSync:
         is_new = not self.catalog.exists()
         if not is_new:
             applied = self.catalog.read()
-            gained, lost = materialize(catalog.subtract(applied)), materialize(applied.subtract(catalog))
+            gained = materialize(catalog.subtract(applied))
+            lost = materialize(applied.subtract(catalog))
             if not gained.isEmpty():
                 tables = gained.select("table_id").distinct()
                 found = skew_join(self.landed.read_beside(gained), tables, "table_id", "left_semi")
                 pages, is_new = pages.unionByName(found), True
             if not lost.isEmpty():
                 # Another table may hold an older version of a withdrawn page, which then counts.
-                orphans = skew_join(self.silver.table.read_beside(lost), lost, CATALOG_COLUMNS, "left_semi")
+                orphans = skew_join(
+                    self.silver.table.read_beside(lost), lost, CATALOG_COLUMNS, "left_semi"
+                )
                 withdrawn = materialize(orphans.select(*PAGE_KEY))
-                rivals = skew_join(self.landed.read(), withdrawn.select("page_id"), "page_id", "left_semi")
+                rivals = skew_join(
+                    self.landed.read(), withdrawn.select("page_id"), "page_id", "left_semi"
+                )
                 pages, is_new = pages.unionByName(rivals), True
         self.silver.upsert(skew_join(pages, without_skipped(catalog), "table_id"), withdrawn)
         if is_new:

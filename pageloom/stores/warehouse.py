@@ -46,12 +46,16 @@ class Warehouse:
         self.spark = spark
         self._keyed = partial(versions.with_own_version, entities=entities_of(template))
         self.table = VersionedTable(
-            spark, f"{path}/rows", versions.PAGE_VERSION, self._keyed, partition=bucket_sql("entity")
+            spark,
+            f"{path}/rows",
+            versions.PAGE_VERSION,
+            self._keyed,
+            partition=bucket_sql("entity"),
         )
         self.set_aside = VersionedTable(spark, f"{path}/set_aside")
 
     def start_with(self, rows: DataFrame | None = None) -> None:
-        """Take over a table that was kept elsewhere, or start empty, unless there is one already."""
+        """Take over a table that was kept elsewhere, or start empty, unless there is one."""
         if not self.table.exists():
             nothing = "SELECT bigint(NULL) AS load_id, string(NULL) AS entity LIMIT 0"
             self.table.replace(self.spark.sql(nothing) if rows is None else self.table.gather(rows))
@@ -70,7 +74,8 @@ class Warehouse:
 
         A batch without records is ``empty``. One that gives a name two types, or another type than
         its column has by then, is ``rejected``. Any other is ``loaded`` and may add columns. Lines
-        are parsed once and appended once, so the number of Spark jobs does not depend on the batches.
+        are parsed once and appended once, so the number of Spark jobs does not depend on the
+        batches.
         """
         self.start_with()
         stored = self.table.read()
@@ -109,7 +114,9 @@ class Warehouse:
         """
         known, stored = self.column_types(), self.table.read()
         mixed = {
-            name for name, found in types.items() if found == "mixed" or known.get(name, found) != found
+            name
+            for name, found in types.items()
+            if found == "mixed" or known.get(name, found) != found
         }
         retyped = {
             column.name: _as_text(column)
@@ -120,15 +127,17 @@ class Warehouse:
         if retyped:
             columns = [retyped.get(name, F.col(quote(name))) for name in stored.columns]
             self.table.replace(stored.select(*columns), **marks)
-        new = {name: "text" if name in mixed else types[name] for name in types if name not in known}
+        new = {
+            name: "text" if name in mixed else types[name] for name in types if name not in known
+        }
         schema = exports.add_columns(self._schema(), new)
         return exports.to_rows(exports.parse_lines(lines), schema).to(schema), marks
 
     def replace_pages(self, pages: DataFrame, rows: DataFrame, **marks: int) -> None:
-        """In one step, put ``rows`` in place of all rows of ``pages`` and delete what is superseded.
+        """In one step, put ``rows`` in place of those of ``pages`` and delete what is superseded.
 
-        Each page of ``rows`` has one version. Other pages are looked at only if something else wrote
-        the table since this last did.
+        Each page of ``rows`` has one version. Other pages are looked at only if something else
+        wrote the table since this last did.
         """
         latest = self.table.latest()
         held = self._keyed(self.table.read_beside(pages)).select(*versions.PAGE_VERSION)

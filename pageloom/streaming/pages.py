@@ -34,7 +34,9 @@ class EditActivity:
         if self._ledger.exists():
             seen = materialize(seen)
             touched = seen.select(*_DAY).distinct()
-            known = materialize(skew_join(self._ledger.read_beside(seen), touched, _DAY, "left_semi"))
+            known = materialize(
+                skew_join(self._ledger.read_beside(seen), touched, _DAY, "left_semi")
+            )
             new = self._ledger.gather(seen.join(known, _EDIT, "left_anti"))
             edits = known.unionByName(self._ledger.append(new))
         else:

@@ -85,14 +85,17 @@ def stream_discover_and_load(
 ) -> DataFrame:
     """Keep the warehouse current from streams of block and query responses; return its rows.
 
-    Tables are discovered as their listings arrive. When a later listing renames one or takes it out of
-    the catalog, its pages and all that was looked up from them follow.
+    Tables are discovered as their listings arrive. When a later listing renames one or takes it out
+    of the catalog, its pages and all that was looked up from them follow.
     """
     path = output_path(spark, out_dir, "streamed_discovery")
-    trees, sync = BlockTrees(spark, f"{path}/blocks"), StreamedSync(spark, path, template, load=True)
+    trees = BlockTrees(spark, f"{path}/blocks")
+    sync = StreamedSync(spark, path, template, load=True)
 
     def apply(batch: DataFrame) -> None:
-        queries, blocks = (batch.where(f"origin = '{kind}'").drop("origin") for kind in ("query", "block"))
+        queries, blocks = (
+            batch.where(f"origin = '{kind}'").drop("origin") for kind in ("query", "block")
+        )
         catalog = build_catalog(read_table(spark, data_dir, "workbooks"), trees.add(blocks))
         sync.add(queries, catalog, read_owners(spark, data_dir))
 
@@ -113,7 +116,7 @@ def _follow_queries(
 def _run_at_least_once(
     stream: DataFrame, path: str, apply: Callable[[DataFrame], None], every: str | None
 ) -> None:
-    """Run a stream. If nothing has landed, apply an empty batch: the static inputs may have changed."""
+    """Run a stream. If nothing has landed, apply an empty batch: other inputs may have changed."""
     spark, is_idle = stream.sparkSession, True
 
     def apply_batch(batch: DataFrame, _: int) -> None:

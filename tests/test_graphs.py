@@ -79,7 +79,9 @@ def test_sums_from_below_count_each_node_once_on_any_graph(spark):
     nodes = {node for edge in edges for node in edge}
     amounts = frame(spark, "node string, amount bigint", [(node, len(node)) for node in nodes])
     sums = sums_from_below(amounts, frame(spark, "source string, target string", edges))
-    assert bag(sums) == {(node, sum(map(len, {node, *distances(below, node)}))): 1 for node in nodes}
+    assert bag(sums) == {
+        (node, sum(map(len, {node, *distances(below, node)}))): 1 for node in nodes
+    }
 
 
 def test_graphs_without_edges_are_empty(spark):

@@ -58,7 +58,9 @@ def test_the_warehouse_equals_a_full_build_after_every_kind_of_change(spark, tmp
         page("Levels", "elsewhere", {}, workbook="v"),
         page("Jobs", "job", {"Company": links("firm")}),
     ]
-    first = [response("levels", [result("reread", named("Same"), 1), result("new", {}, 1)], fetch=2)]
+    first = [
+        response("levels", [result("reread", named("Same"), 1), result("new", {}, 1)], fetch=2)
+    ]
     data_dir, out_dir = land_start(tmp_path / "in", stored, first), f"{tmp_path}/out"
     run = partial(incremental_load, spark, data_dir, out_dir, template=SMALL)
     sync = Sync(spark, f"{out_dir}/loading", template=SMALL)
@@ -67,7 +69,9 @@ def test_the_warehouse_equals_a_full_build_after_every_kind_of_change(spark, tmp
     assert bag(run(), "page_id", "loaded_now") == {("new", True): 1} | {
         (page_id, False): 1 for page_id in unchanged
     }
-    (exported,) = [part.read_text() for part in Path(out_dir).rglob("exports/*/part-*") if part.stat().st_size]
+    (exported,) = [
+        part.read_text() for part in Path(out_dir).rglob("exports/*/part-*") if part.stat().st_size
+    ]
     assert json.loads(exported).items() >= {"LevelsID": "new", "LevelsName": None}.items()
 
     second = [
@@ -81,7 +85,8 @@ def test_the_warehouse_equals_a_full_build_after_every_kind_of_change(spark, tmp
         run()
     assert bag(sync.checkpoints.read()) == checkpoints
 
-    assert bag(run().where("loaded_now"), "page_id", "companiesname", "levelsname", "studentname") == {
+    loaded = run().where("loaded_now")
+    assert bag(loaded, "page_id", "companiesname", "levelsname", "studentname") == {
         ("firm", "New", None, "ann"): 1,
         ("job", "New", None, "ann"): 1,
         ("level", None, "L4", "ann"): 1,
@@ -97,13 +102,26 @@ def test_the_warehouse_equals_a_full_build_after_every_kind_of_change(spark, tmp
 
 
 def test_added_properties_become_columns_in_the_run_that_first_sees_them(spark, tmp_path):
-    odd = {"Q&A": text("lost"), "qa": text(), "Load ID": text("x"), "ENTITY": text("x"), "#": text("x")}
+    odd = {
+        "Q&A": text("lost"),
+        "qa": text(),
+        "Load ID": text("x"),
+        "ENTITY": text("x"),
+        "#": text("x"),
+    }
     stored = [
         page("Companies", "firm", {"Size": number(3), "Link": text("a.example"), **odd}),
         page("Levels", "level", {"Rank": number(1)}),
     ]
-    fresh = {"size": text("big"), "Tags": links("x", "y"), "Ä": b.prop("checkbox", True), "ä": number(2)}
-    data_dir = land_start(tmp_path / "in", stored, [response("jobs", [result("job", fresh)], fetch=2)])
+    fresh = {
+        "size": text("big"),
+        "Tags": links("x", "y"),
+        "Ä": b.prop("checkbox", True),
+        "ä": number(2),
+    }
+    data_dir = land_start(
+        tmp_path / "in", stored, [response("jobs", [result("job", fresh)], fetch=2)]
+    )
     values = load_added_properties(spark, data_dir, str(tmp_path), template=SMALL)
     assert set(bag(values.drop("entity"))) == {
         ("firm", "size", "mixed", 1, None, None, None, "3.0"),
@@ -115,8 +133,10 @@ def test_added_properties_become_columns_in_the_run_that_first_sees_them(spark,
         ("job", "ä", "number", 1, None, 2.0, None, None),
     }
     path = f"{tmp_path}/loading_all_properties"
-    assert bag(Warehouse(spark, f"{path}/warehouse", SMALL).read(), "tags") == {(None,): 3, (("x", "y"),): 1}
-    assert dict(bag(VersionedTable(spark, f"{path}/name_problems").read(), "column_name", "problem").keys()) == {
+    rows = Warehouse(spark, f"{path}/warehouse", SMALL).read()
+    assert bag(rows, "tags") == {(None,): 3, (("x", "y"),): 1}
+    problems = VersionedTable(spark, f"{path}/name_problems").read()
+    assert dict(problems.select("column_name", "problem").collect()) == {
         "qa": "clash",
         "load_id": "left_out",
         "entity": "left_out",
@@ -139,7 +159,10 @@ def test_a_run_needs_nothing_but_landed_responses(spark, tmp_path):
 def test_a_listing_that_broke_off_never_replaces_a_parent_table(spark, tmp_path):
     parents = ParentTables(spark, str(tmp_path))
     whole = [response("s", [result("ann")], 0, more=True), response("s", [result("bo")], 1)]
-    broken = [response("s", [result("ann")], 0, True, fetch=2), response("s", {}, 1, fetch=2, status=429)]
+    broken = [
+        response("s", [result("ann")], 0, True, fetch=2),
+        response("s", {}, 1, fetch=2, status=429),
+    ]
     for responses in (whole, broken):
         parents.update(frame(spark, "query_responses", responses), "s", "w")
     assert set(bag(parents.students.read(), "student_id", "fetch_id")) == {("ann", 1), ("bo", 1)}
@@ -148,12 +171,16 @@ def test_a_listing_that_broke_off_never_replaces_a_parent_table(spark, tmp_path)
 
 
 def test_publishing_again_replaces_rows_whose_own_version_did_not_move(spark, tmp_path):
-    pages = [page("Companies", "firm", named("Old")), page("Roles", "role", {"Company": links("firm")})]
+    pages = [
+        page("Companies", "firm", named("Old")),
+        page("Roles", "role", {"Company": links("firm")}),
+    ]
     data_dir = land_start(tmp_path / "in", pages, [])
     publish_gold(spark, data_dir, str(tmp_path))
     b.land(tmp_path / "in", table_pages=[page("Companies", "firm", named("New"), fetch=2)])
     publish_gold(spark, data_dir, str(tmp_path))
-    assert bag(Warehouse(spark, f"{tmp_path}/warehouse").read(), "load_id", "_page_id", "companiesname") == {
+    rows = Warehouse(spark, f"{tmp_path}/warehouse").read()
+    assert bag(rows, "load_id", "_page_id", "companiesname") == {
         (4, "closed", None): 1,
         (6, "firm", "New"): 1,
         (6, "role", "New"): 1,
@@ -161,15 +188,21 @@ def test_publishing_again_replaces_rows_whose_own_version_did_not_move(spark, tm
 
 
 def test_a_new_owner_beside_a_misnamed_table_deletes_nothing(spark, tmp_path):
-    silver, gold = SilverStore(spark, f"{tmp_path}/silver"), GoldStore(spark, f"{tmp_path}/gold", SMALL)
-    silver.upsert(frame(spark, "table_pages", [page("Levels", "p", {}), page("Levels ", "p", {}, workbook="v")]))
+    silver = SilverStore(spark, f"{tmp_path}/silver")
+    gold = GoldStore(spark, f"{tmp_path}/gold", SMALL)
+    silver.upsert(
+        frame(
+            spark, "table_pages", [page("Levels", "p", {}), page("Levels ", "p", {}, workbook="v")]
+        )
+    )
     for students in ([], [b.student("bo", "v")]):
         gold.refresh(silver, b.owners_of(spark, *students))
     assert bag(gold.table.read(), "LevelsID", "workbook_id") == {("p", "w"): 1}
 
 
 def test_a_one_page_batch_reads_and_writes_only_what_it_concerns(spark, tmp_path):
-    silver, gold = SilverStore(spark, f"{tmp_path}/silver"), GoldStore(spark, f"{tmp_path}/gold", SMALL)
+    silver = SilverStore(spark, f"{tmp_path}/silver")
+    gold = GoldStore(spark, f"{tmp_path}/gold", SMALL)
 
     def apply(*pages):
         silver.upsert(frame(spark, "table_pages", pages))
@@ -179,7 +212,11 @@ def test_a_one_page_batch_reads_and_writes_only_what_it_concerns(spark, tmp_path
     apply(page("Companies", "firm", named("Firm")))
     # These files are overwritten with made-up rubbish, so that any read of them fails.
     levels = frame(spark, "table_name string, entity string", [("Levels", "Levels")])
-    unrelated = [path for table in (silver.table, gold.table) for path in table.read_beside(levels, 1).inputFiles()]
+    unrelated = [
+        path
+        for table in (silver.table, gold.table)
+        for path in table.read_beside(levels, 1).inputFiles()
+    ]
     for path in unrelated:
         Path(path.removeprefix("file://")).write_text("not Parquet")
 
@@ -215,7 +252,13 @@ def test_the_warehouse_follows_tables_that_are_found_renamed_and_removed(spark,
         response("jobs", [result("job", {"Company": links("firm")})]),
     ]
     way = b.tree("w", {})[:-1]
-    b.land(tmp_path / "in", workbooks=[b.workbook("w")], students=[], block_responses=way, query_responses=responses)
+    b.land(
+        tmp_path / "in",
+        workbooks=[b.workbook("w")],
+        students=[],
+        block_responses=way,
+        query_responses=responses,
+    )
     assert after_listing(1, jobs="Jobs", new="Companies", old="Companies") == [
         ("Companies", "firm", "Newer"),
         ("Jobs", "job", "Newer"),
@@ -229,14 +272,28 @@ def test_the_warehouse_follows_tables_that_are_found_renamed_and_removed(spark,
 
 
 def test_the_audit_counts_each_result_once_and_keeps_earlier_runs(spark, tmp_path):
-    items = [{"id": "bare"}, result("old", edited=1), result("twice", edited=2), result("twice", edited=2)]
+    items = [
+        {"id": "bare"},
+        result("old", edited=1),
+        result("twice", edited=2),
+        result("twice", edited=2),
+    ]
     listed = response("t", [*items, result("beaten", edited=3)], more=True)
-    responses = [listed, listed, response("t", [result("late")], page_no=2), response("t", None, fetch=2, status=500)]
+    responses = [
+        listed,
+        listed,
+        response("t", [result("late")], page_no=2),
+        response("t", None, fetch=2, status=500),
+    ]
     data_dir = b.land(
         tmp_path / "in",
         workbooks=[b.workbook("w")],
         block_responses=b.tree("w", {"t": "Roles", "huge": "LeetCode Problems"}),
-        query_responses=[*responses, response("huge", [result("h")]), response("stray", [result("s")])],
+        query_responses=[
+            *responses,
+            response("huge", [result("h")]),
+            response("stray", [result("s")]),
+        ],
         sync_checkpoints=[("t", b.at(1))],
         table_pages=[page("Roles", "beaten", {}, edited=4)],
     )

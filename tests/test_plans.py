@@ -68,7 +68,9 @@ def parses_above(plan, operator):
     """Whether ``operator`` lies below every parse of response bodies in a plan."""
     lines = [(len(line) - len(line.lstrip(" :+-")), line) for line in plan.splitlines()]
     parses = [at for at, (_, line) in enumerate(lines) if "from_json(" in line]
-    below = (takewhile(lambda entry, at=at: entry[0] > lines[at][0], lines[at + 1 :]) for at in parses)
+    below = (
+        takewhile(lambda entry, at=at: entry[0] > lines[at][0], lines[at + 1 :]) for at in parses
+    )
     return bool(parses) and all(any(operator in line for _, line in branch) for branch in below)
 
 

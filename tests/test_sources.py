@@ -169,5 +169,7 @@ def test_a_refresh_leaves_the_files_of_other_tables_untouched(spark, tmp_path):
     assert bag(summary, "table_name", "pages") == {("Roles", 2): 1, ("roles", 1): 1}
     assert other_files() == before
     assert datasets.location("Companies") is None
-    folders = {path.rpartition("/")[0] for path in datasets.read().inputFiles() if "/records/" in path}
+    folders = {
+        path.rpartition("/")[0] for path in datasets.read().inputFiles() if "/records/" in path
+    }
     assert folders == {f"file://{datasets.location(name)}" for name in ("Roles", "roles")}

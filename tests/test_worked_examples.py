@@ -7,7 +7,19 @@ import pytest
 
 from pageloom.jobs import all_jobs
 from tests import builders as b
-from tests.builders import at, bag, block, links, number, prop, response, result, select, text, title
+from tests.builders import (
+    at,
+    bag,
+    block,
+    links,
+    number,
+    prop,
+    response,
+    result,
+    select,
+    text,
+    title,
+)
 
 DAY = "2024-03-01T00:00:00"
 
@@ -20,7 +32,9 @@ def page(table_name, page_id, name=None, edited=0, fetch=1, workbook="w", **colu
 def task(page_id, name, assigners, due, done, workbook="w"):
     people = prop("people", [{"id": "u", "name": assigner} for assigner in assigners])
     columns = {"Assigned By": people, "Due Date": prop("date", due and {"start": due})}
-    return page("Action Items", page_id, name, workbook=workbook, Done=prop("checkbox", done), **columns)
+    return page(
+        "Action Items", page_id, name, workbook=workbook, Done=prop("checkbox", done), **columns
+    )
 
 
 def student(name, cohort, *workbook_ids):
@@ -29,7 +43,12 @@ def student(name, cohort, *workbook_ids):
 
 
 def note(block_id, *parts, kind="paragraph"):
-    return {"id": block_id, "type": kind, "has_children": False, kind: {"rich_text": b.fragments(parts)}}
+    return {
+        "id": block_id,
+        "type": kind,
+        "has_children": False,
+        kind: {"rich_text": b.fragments(parts)},
+    }
 
 
 SEARCH = {
@@ -60,11 +79,25 @@ SEARCH = {
         page("Domains", "ring2", "Hen", Parents=links("ring1")),
         page("Requirements", "q1", Roles_Satisfying=links("r1", "r2", "r3")),
         page("Requirements", "q2", Roles_Satisfying=links("r2")),
-        page("Offers", "o1", Role=links("r1"), Base_Salary=number(120), Accepted=prop("checkbox", True)),
+        page(
+            "Offers",
+            "o1",
+            Role=links("r1"),
+            Base_Salary=number(120),
+            Accepted=prop("checkbox", True),
+        ),
         page("Offers", "o2", workbook="v", Role=links("r3", "gone"), Base_Salary=number(300)),
         page("Interview Rounds", "phone", "Phone"),
-        page("Interviews", "i1", Round=links("phone"), Outcome=select("Passed"), Prep_Hours=number(4)),
-        page("Interviews", "i2", Round=links("phone"), Outcome=select("Failed"), Role=links("r1", "r2")),
+        page(
+            "Interviews", "i1", Round=links("phone"), Outcome=select("Passed"), Prep_Hours=number(4)
+        ),
+        page(
+            "Interviews",
+            "i2",
+            Round=links("phone"),
+            Outcome=select("Failed"),
+            Role=links("r1", "r2"),
+        ),
         page("Behavioral Patterns", "grit", "Grit", Description=text("Keep on")),
         page("Behavioral Patterns", "calm", "Calm"),
         page("Behavioral Problems", "p1", "Outage", Pattern=links("grit", "gone")),
@@ -85,10 +118,15 @@ SEARCH = {
 
 FILES = [{"name": "cv", "type": "external", "external": {"url": "u"}}, {"type": "file"}]
 DRIFT = {
-    "entity_columns": [("Roles", "Title", "title", None, False), ("Roles", "Size", "number", None, False)],
+    "entity_columns": [
+        ("Roles", "Title", "title", None, False),
+        ("Roles", "Size", "number", None, False),
+    ],
     "table_pages": [
         page("Roles", "r", "First", edited=1, fetch=3, Size=number(1)),
-        page("Roles", "r", "Second", edited=2, fetch=2, Size=text("one"), Company=links("c", "gone")),
+        page(
+            "Roles", "r", "Second", edited=2, fetch=2, Size=text("one"), Company=links("c", "gone")
+        ),
         page("Roles", "s", "Other", id=text("own"), **{"a b": number(1), "a_b": number(2)}),
         page(
             "Companies",
@@ -102,9 +140,15 @@ DRIFT = {
     ],
 }
 
-NOTES = [note("n1", "Hi ", "@Kim", kind="heading_1"), block("sub", "child_page", "Notes"), note("n4", "")]
+NOTES = [
+    note("n1", "Hi ", "@Kim", kind="heading_1"),
+    block("sub", "child_page", "Notes"),
+    note("n4", ""),
+]
 LANDING = {
-    "entity_columns": [(name, "Name", "title", None, False) for name in ("Roles", "Companies", "Levels")],
+    "entity_columns": [
+        (name, "Name", "title", None, False) for name in ("Roles", "Companies", "Levels")
+    ],
     "workbooks": [b.workbook("w"), b.workbook("spare", "Unassigned")],
     "block_responses": [
         *b.tree("w", {"firms": "Companies", "jobs": "Roles", "old": "Levels"})[1:],
@@ -118,7 +162,11 @@ LANDING = {
             "w-source",
             [
                 block(key, "child_database", name)
-                for key, name in {"firms": "Companies", "more": "Companies", "jobs": "roles "}.items()
+                for key, name in {
+                    "firms": "Companies",
+                    "more": "Companies",
+                    "jobs": "roles ",
+                }.items()
             ],
             fetch=2,
         ),
@@ -142,7 +190,10 @@ STORED_COLUMNS = (
 STORED = [
     (1, "Companies", "c", "1", "Old"),
     (2, "Companies", "c", "2", "New"),
-    *((load_id, "Roles", "c", None, name, "r", "1") for load_id, name in [(1, "Old")] * 2 + [(3, None)] * 2),
+    *(
+        (load_id, "Roles", "c", None, name, "r", "1")
+        for load_id, name in [(1, "Old")] * 2 + [(3, None)] * 2
+    ),
 ]
 
 # Per job: its input, its columns and its rows.
@@ -159,8 +210,8 @@ EXAMPLES = {
     ),
     "student_search_funnel": (
         "search",
-        "student_id string, Cohort string, roles bigint, interviews bigint, passed_interviews bigint,"
-        " offers bigint, accepted_offers bigint, best_salary double",
+        "student_id string, Cohort string, roles bigint, interviews bigint,"
+        " passed_interviews bigint, offers bigint, accepted_offers bigint, best_salary double",
         [
             ("ann", "A", 2, 2, 1, 1, 1, 120),
             ("bo", "A", 3, 2, 1, 2, 1, 300),
@@ -245,14 +296,26 @@ EXAMPLES = {
         " created_time string, last_edited_time string, Name string, Assigned_By string,"
         " Due_Date string, Done boolean",
         [
-            (None, name, "w", "a1", DAY, DAY, "Apply", "Kim|Kim|Lee", "2024-06-02T23:00:00-08:00", False)
+            (
+                None,
+                name,
+                "w",
+                "a1",
+                DAY,
+                DAY,
+                "Apply",
+                "Kim|Kim|Lee",
+                "2024-06-02T23:00:00-08:00",
+                False,
+            )
             for name in ("Ann", "Ann", "Bo")
         ],
     ),
     "page_version_history": (
         "drift",
-        "table_name string, page_id string, valid_from timestamp, valid_to timestamp, version_no int,"
-        " workbook_id string, label string, first_fetch_id bigint, landed_late boolean",
+        "table_name string, page_id string, valid_from timestamp, valid_to timestamp,"
+        " version_no int, workbook_id string, label string, first_fetch_id bigint,"
+        " landed_late boolean",
         [
             ("Roles", "r", at(1), at(2), 1, "w", "First", 3, True),
             ("Roles", "r", at(2), None, 2, "w", "Second", 2, False),
@@ -262,8 +325,9 @@ EXAMPLES = {
     ),
     "page_value_changes": (
         "drift",
-        "table_name string, page_id string, edited_at timestamp, column_name string, old_text string,"
-        " new_text string, old_number double, new_number double, old_flag boolean, new_flag boolean",
+        "table_name string, page_id string, edited_at timestamp, column_name string,"
+        " old_text string, new_text string, old_number double, new_number double,"
+        " old_flag boolean, new_flag boolean",
         [
             ("Roles", "r", at(2), "Title", "First", "Second", None, None, None, None),
             ("Roles", "r", at(2), "Size", None, "one", 1.0, None, None, None),
@@ -308,7 +372,10 @@ EXAMPLES = {
             ("Roles", "id", "Roles", "RolesID", False),
             ("Roles", "created_time", "Roles", "Roles_created_time", False),
             ("Roles", "last_edited_time", "Roles", "Roles_last_edited_time", False),
-            *(("Roles", n, "Roles", n, False) for n in ("workbook_id", "Title", "Size", "Company", "a_b")),
+            *(
+                ("Roles", n, "Roles", n, False)
+                for n in ("workbook_id", "Title", "Size", "Company", "a_b")
+            ),
         ],
     ),
     "discover_properties": (
@@ -360,7 +427,11 @@ EXAMPLES = {
         "entity string, page_id string, workbook_id string, hops int",
         [("Companies", "c", "w", 0), ("Roles", "r", "w", 1), ("Offers", "o", "w", 2)],
     ),
-    "find_page_by_title": ("landing", "table_id string, page_id string", [("firms", "c"), ("more", None)]),
+    "find_page_by_title": (
+        "landing",
+        "table_id string, page_id string",
+        [("firms", "c"), ("more", None)],
+    ),
     "extract_block_text": (
         "landing",
         "workbook_id string, block_id string, text_no int, depth int, block_type string,"
@@ -386,19 +457,22 @@ EXAMPLES = {
     ),
     "warehouse_stale_lookups": (
         "stored",
-        "entity string, page_id string, companiesid string, stored_name string, current_name string,"
-        " stale_rows bigint",
+        "entity string, page_id string, companiesid string, stored_name string,"
+        " current_name string, stale_rows bigint",
         [("Roles", "r", "c", "Old", "New", 2), ("Roles", "r", "c", None, "New", 2)],
     ),
     "warehouse_column_fill": (
         "stored",
-        "entity string, column_name string, filled_rows bigint, entity_rows bigint, fill_rate double,"
-        " table_rows bigint, table_columns int",
+        "entity string, column_name string, filled_rows bigint, entity_rows bigint,"
+        " fill_rate double, table_rows bigint, table_columns int",
         [
             *(("Companies", name, 2, 2, 1, 6, 7) for name in ("load_id", "entity", "companiesid")),
             ("Companies", "companies_last_edited_time", 2, 2, 1, 6, 7),
             ("Companies", "companiesname", 2, 2, 1, 6, 7),
-            *(("Roles", name, 4, 4, 1, 6, 7) for name in ("load_id", "entity", "companiesid", "rolesid")),
+            *(
+                ("Roles", name, 4, 4, 1, 6, 7)
+                for name in ("load_id", "entity", "companiesid", "rolesid")
+            ),
             ("Roles", "roles_last_edited_time", 4, 4, 1, 6, 7),
             ("Roles", "companiesname", 2, 4, 0.5, 6, 7),
         ],
@@ -411,14 +485,20 @@ def worked(request, spark, tmp_path_factory):
     """The selected jobs' columns and rows, computed a few at a time."""
     stored = {"warehouse_rows": b.arrow_table(STORED_COLUMNS, STORED)}
     inputs = {"search": SEARCH, "drift": DRIFT, "landing": LANDING, "stored": stored}
-    folders = {name: b.land(tmp_path_factory.mktemp(name), **tables) for name, tables in inputs.items()}
+    folders = {
+        name: b.land(tmp_path_factory.mktemp(name), **tables) for name, tables in inputs.items()
+    }
     jobs = all_jobs()
 
     def run(name):
         rows = jobs[name](spark, folders[EXAMPLES[name][0]])
         return ", ".join(map(" ".join, rows.dtypes)), bag(rows)
 
-    names = [item.callspec.params["name"] for item in request.session.items if "worked" in item.fixturenames]
+    names = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if "worked" in item.fixturenames
+    ]
     pool = ThreadPoolExecutor(max_workers=5)
     yield {name: pool.submit(run, name) for name in names}
     pool.shutdown(cancel_futures=True)

@@ -47,11 +47,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, samples):
         r["text"] for r in table.to_pylist() if r["doc_id"] in good and r["n_chars"] > 2000
     ]
     own_words = " ".join(reversed(second.split()))
+    # An item that an earlier document quotes would be cut out before decontamination sees it.
+    quoting = plain.contamination(dict(bag(table, "doc_id", "text").keys()), bag(items), 13)
+    quoted = {item_id for _, _, item_ids in quoting.values() for item_id in item_ids}
+    leak = next(text for item_id, text in bag(items) if str(item_id) not in quoted)
     planted = {
         901: "BUY!! NOW!! " * 40,
         902: f"{first} the",
         903: f"{own_words} {' '.join(first.split()[:60])}",
-        904: f"{items['text'][39]} {' '.join(second.split()[::3])}"[:900],
+        904: f"{leak} {' '.join(second.split()[::3])}"[:900],
         905: None,
     }
     rows = [

@@ -109,8 +109,10 @@ def add_columns(schema: StructType, types: Mapping[str, str]) -> StructType:
 
 def to_rows(parsed: DataFrame, schema: StructType) -> DataFrame:
     """The records among parsed lines as rows of ``schema``, each with its line's ``load_id``."""
-    records = parsed.where("fields IS NOT NULL")
-    return records.selectExpr(*map(_value_sql, schema)).toDF(*schema.names)
+    row = F.expr(f"struct({', '.join(map(_value_sql, schema))})").cast(schema.toNullable())
+    # The optimizer takes quadratic time over a projection of many computed columns, but not over
+    # the same columns from a generator.
+    return parsed.where("fields IS NOT NULL").select(F.inline(F.array(row)))
 
 
 def judge_lines(lines: DataFrame, schema: StructType) -> DataFrame:

@@ -92,7 +92,8 @@ class Warehouse:
         rows = exports.to_rows(fitting, schema)
         if skip_known_versions:
             rows = versions.drop_known_versions(self._keyed(materialize(rows)), self._keyed(stored))
-        added = self.table.append(self.table.gather(rows.to(schema))).groupBy("load_id").count()
+            rows = rows.drop("_page_id", "_version")
+        added = self.table.append(self.table.gather(rows)).groupBy("load_id").count()
         return _report(batches.join(added, "load_id", "left"), stored)
 
     def upsert_batches(self, lines: DataFrame) -> DataFrame:
@@ -131,7 +132,7 @@ class Warehouse:
             name: "text" if name in mixed else types[name] for name in types if name not in known
         }
         schema = exports.add_columns(self._schema(), new)
-        return exports.to_rows(exports.parse_lines(lines), schema).to(schema), marks
+        return exports.to_rows(exports.parse_lines(lines), schema), marks
 
     def replace_pages(self, pages: DataFrame, rows: DataFrame, **marks: int) -> None:
         """In one step, put ``rows`` in place of those of ``pages`` and delete what is superseded.

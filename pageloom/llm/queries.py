@@ -1,6 +1,7 @@
-"""Each operator applied to a whole table of an input folder, with digests in place of texts.
+"""Each operator applied to a whole table of an input folder.
 
-The digests let two runs, or two implementations, be compared without moving the texts.
+Some give digests in place of texts, which lets two runs, or two implementations, be compared
+without moving the texts.
 """
 
 from __future__ import annotations
@@ -8,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pageloom.llm.chat.formatting import format_conversations
 from pageloom.llm.decontamination import find_contamination
 from pageloom.llm.embedding_dedup import Descent, embedding_groups
 from pageloom.llm.html.extraction import extract_main_text, train_labeller
@@ -91,6 +93,11 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs, model, carry=["doc_id", "held_out"])
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render every conversation as training text, with the spans of the assistant's turns."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the documents that are labelled as good and not as toxic."""
     labels = read_table(spark, data_dir, "labels")

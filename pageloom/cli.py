@@ -5,18 +5,18 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pageloom.jobs import all_jobs
 from pageloom.session import build_session
 from pageloom.sources.json_lines import write_json_lines
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """One sub-command per job, with an option for each of the job's parameters."""
     parser = argparse.ArgumentParser(prog="pageloom")
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -32,9 +32,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job."""
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None
+) -> None:
+    """Run one of ``jobs``, by default the workbook jobs."""
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, path, file_format = (options.pop(name) for name in ("job", "save", "format"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("pageloom").setLevel(logging.INFO)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,13 +14,17 @@ from pageloom import plans, streaming
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of a job module that needs only a session and an input folder."""
-    modules = [
+    """The jobs of all job modules."""
+    return jobs_of(
         importlib.import_module(found.name)
         for package in (plans, streaming)
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
         if not found.name.endswith(".inputs")
-    ]
+    )
+
+
+def jobs_of(modules: Iterable[ModuleType]) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of these modules that needs only a session and an input folder."""
     return {
         name: function
         for module in modules

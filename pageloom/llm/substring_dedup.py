@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pageloom.functions.expressions import quote
 from pageloom.llm.corpus import Corpus, map_blocks
 from pageloom.llm.kernels.arrays import (
+    chain,
     list_column,
     list_items,
     merge_spans,
@@ -29,9 +30,10 @@ from pageloom.llm.kernels.arrays import (
     ranges,
     rolling,
     runs,
+    stable_order,
 )
 from pageloom.llm.kernels.text import Texts
-from pageloom.llm.packets import Records, take
+from pageloom.llm.packets import Records
 from pageloom.llm.shared_keys import Places, find_shared
 from pageloom.llm.workspace import settle, workspace
 
@@ -43,8 +45,9 @@ def find_repeats(docs: DataFrame | Corpus, window: int = WINDOW_WORDS) -> DataFr
 
     Words are runs of anything but ASCII white space, and earlier means in a smaller ``doc_id`` or
     further up in the same document. A row has ``doc_id``, ``start`` and ``length``, in words, and
-    the ``source_id`` and ``source_start`` of the first occurrence. A repeat runs on for as long as
-    its windows were first seen at that source, so repeats of different sources may overlap.
+    the ``source_id`` and ``source_start`` of its last use in that document, or else of its first in
+    the corpus. A repeat runs on for as long as its windows have that source, so repeats may
+    overlap.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
@@ -94,7 +97,8 @@ def _cut_repeats(rows: DataFrame, repeats: DataFrame) -> DataFrame:
     )
     schema = rows.drop("text").schema.toNullable().add("text", "string")
     schema = schema.add("n_words", "long").add("n_removed", "long")
-    return map_blocks(rows.join(spans, "doc_id", "left"), _cut_words, schema)
+    # Spans grow with the corpus, and compress so well that Spark could take them for a small table.
+    return map_blocks(rows.join(spans.hint("merge"), "doc_id", "left"), _cut_words, schema)
 
 
 def _probe_anchors(corpus: Corpus, anchor_words: int) -> DataFrame:
@@ -154,25 +158,29 @@ def _extend_hits(corpus: Corpus, hits: DataFrame, anchor_words: int, window: int
 
 def _chain_steps(found: Records, window: int) -> pa.Table:
     """Join the steps that advance together in a document and in its source."""
-    is_first = (found["doc_id"] == found["first_id"]) & (
-        found["position"] == found["first_position"]
-    )
-    steps = take(found, ~is_first)
-    count = np.arange(len(steps["doc_id"]))
+    doc_id, position = found["doc_id"], found["position"]
+    source_id, source_start = found["first_id"], found["first_position"]
+    # A window that its own document has had is matched with its last use there. Periodic text is
+    # then one repeat of itself, where matching with first uses would start anew in every period.
+    order = stable_order(chain(mix(source_id), mix(source_start)))
+    firsts, uses = runs(doc_id[order], source_id[order], source_start[order])
+    later = ranges(firsts + 1, uses - 1)
+    source_id[order[later]] = doc_id[order[later]]
+    source_start[order[later]] = position[order[later - 1]]
+
+    steps = np.flatnonzero((doc_id != source_id) | (position != source_start))
+    count = np.arange(len(steps))
     firsts, lengths = runs(
-        steps["doc_id"],
-        steps["first_id"],
-        steps["position"] - count,
-        steps["first_position"] - count,
+        doc_id[steps], source_id[steps], position[steps] - count, source_start[steps] - count
     )
-    opening = take(steps, firsts)
+    opening = steps[firsts]
     return pa.table(
         {
-            "doc_id": opening["doc_id"],
-            "start": opening["position"],
+            "doc_id": doc_id[opening],
+            "start": position[opening],
             "length": (lengths + window - 1).astype(np.int32),
-            "source_id": opening["first_id"],
-            "source_start": opening["first_position"],
+            "source_id": source_id[opening],
+            "source_start": source_start[opening],
         }
     )
 

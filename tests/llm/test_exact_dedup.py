@@ -31,6 +31,11 @@ def test_a_hit_is_extended_to_the_whole_repeat_and_names_its_source(spark):
     assert bag(find_repeats(docs)) == {(2, 1, 47, 1, 3): 1}
 
 
+def test_periodic_text_is_one_repeat_of_itself(spark):
+    docs = documents(spark, [(1, "tick tock " * 100), (2, "tick tock " * 50)])
+    assert set(bag(find_repeats(docs))) == {(1, 2, 198, 1, 0), (2, 0, 21, 1, 0), (2, 2, 98, 2, 0)}
+
+
 def test_trimmed_documents_keep_their_columns_and_their_line_breaks(spark):
     rows = [
         (1, "a b c", 5, "s"),

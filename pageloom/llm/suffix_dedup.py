@@ -10,10 +10,9 @@ into shards such that equal strings always meet, and each shard is sorted by one
    highly repetitive text that prefix-free parsing is made for.
 3. A shard builds its suffix array, in which equal strings are neighbours, and compares their bytes.
 
-Passages with a seed of very many documents are *crowded*: they would overfill a shard, and are
-dealt over several. Nearly all their strings are repeats even there. The few that are not go on,
-each by its own hash, to a second sort. Hashes decide only where a string is sorted, so the result
-is exact.
+A route with so many passages that they would overfill a shard is *crowded*, and is dealt over
+several. Nearly all its strings are repeats even there. The few that are not go on, each by its own
+hash, to a second sort. Hashes decide only where a string is sorted, so the result is exact.
 """
 
 from __future__ import annotations
@@ -42,10 +41,11 @@ from pageloom.llm.kernels.text import Texts, blocks_of, octets, string_hashes
 from pageloom.llm.packets import Records
 from pageloom.llm.shared_keys import Places, find_shared
 from pageloom.llm.workspace import settle, shard_count, workspace
+from pageloom.operators.joins import skew_join
 
 MATCH_BYTES = 50
-# A seed of more documents than this is crowded.
-CROWDED_ABOVE = 512
+# A route whose passages have more bytes than this is crowded.
+CROWDED_ABOVE = 2 << 20
 
 # The text that one suffix array is sized for.
 _SHARD_BYTES = 1 << 19
@@ -69,10 +69,11 @@ def find_repeated_bytes(
         raise ValueError("a match needs at least one byte")
     corpus = Corpus.of(docs)
     with workspace(corpus.rows.sparkSession) as keep:
-        routed = settle(_route_passages(corpus, length, crowded_above))
+        routed = settle(_route_passages(corpus, length))
         passages = map_blocks(corpus.texts.join(routed, "doc_id"), _cut_passages, _PASSAGES)
-        (size,) = routed.select(F.inline("passages")).agg(F.sum("size")).first()
-        judged = settle(_sort_shards(passages, size, length))
+        listed = routed.select(F.inline("passages"))
+        (size,) = listed.agg(F.sum("size")).first()
+        judged = settle(_sort_shards(_split_routes(passages, listed, crowded_above), size, length))
 
         undecided = judged.where("passage IS NOT NULL")
         (size,) = undecided.selectExpr("sum(end - start)").first()
@@ -98,7 +99,7 @@ def remove_repeated_bytes(
     return map_blocks(corpus.texts.join(spans, "doc_id", "left"), _cut_bytes, schema)
 
 
-def _route_passages(corpus: Corpus, length: int, crowded_above: int) -> DataFrame:
+def _route_passages(corpus: Corpus, length: int) -> DataFrame:
     """Per document, the ``passages`` that may hold a repeat, with the ``route`` to their shard."""
     seed_bytes = max(1, length * 3 // 5)
     choices = length - seed_bytes + 1
@@ -121,26 +122,18 @@ def _route_passages(corpus: Corpus, length: int, crowded_above: int) -> DataFram
 
     def passages(found: Records) -> pa.Table:
         origin = chain(mix(found["first_id"]), mix(found["first_position"] // _STRETCH_BYTES))
-        # Powers of two, so that neighbouring seeds with nearly the same count still share a route.
-        crowding = np.maximum(found["count"] / crowded_above, 1)
-        ways = 1 << np.ceil(np.log2(crowding)).astype(np.uint64)
-        route = (chain(origin, mix(found["doc_id"]) % ways) >> 32).astype(np.int64)
+        route = origin.view(np.int64)
         strings_before = offsets_of(found["tag"])
         gaps = found["position"] - strings_before[:-1]
-        firsts, counts = runs(found["doc_id"], route, ways, gaps)
+        firsts, counts = runs(found["doc_id"], route, gaps)
         sizes = strings_before[firsts + counts] - strings_before[firsts] + length - 1
-        fields = [
-            found["position"][firsts],
-            sizes.astype(np.int32),
-            route[firsts],
-            ways[firsts] > 1,
-        ]
-        listed = pa.StructArray.from_arrays(fields, ["start", "size", "route", "crowded"])
+        fields = [found["position"][firsts], sizes.astype(np.int32), route[firsts]]
+        listed = pa.StructArray.from_arrays(fields, ["start", "size", "route"])
         doc_id = found["doc_id"][firsts]
         firsts, counts = runs(doc_id)
         return pa.table({"doc_id": doc_id[firsts], "passages": list_column(counts, listed)})
 
-    passage = "struct<start int, size int, route bigint, crowded boolean>"
+    passage = "struct<start int, size int, route bigint>"
     schema = f"doc_id bigint, passages array<{passage}>"
     expected = corpus.n_bytes * 2 / (choices + 1)
     return find_shared(corpus.texts, seeds, passages, schema, expected, count_documents=True)
@@ -156,16 +149,25 @@ def _cut_passages(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             "start": start,
             "end": start + size,
             "route": listed.field("route"),
-            "crowded": listed.field("crowded"),
+            "crowded": np.zeros(len(row), bool),
             "passage": texts.slices(texts.starts[row] + start, size),
         }
     )
 
 
+def _split_routes(passages: DataFrame, sizes: DataFrame, crowded_above: int) -> DataFrame:
+    """Mark the passages of each crowded route, and deal them over routes of half that size."""
+    ways = F.ceil(2 * F.sum("size") / crowded_above).alias("ways")
+    crowded = settle(sizes.groupBy("route").agg(ways).where("ways > 2"))
+    route = F.expr("xxhash64(route, pmod(xxhash64(doc_id, start), ways))")
+    dealt = skew_join(passages, crowded, "route", "left")
+    return dealt.withColumns({"route": route, "crowded": F.isnotnull("ways")}).to(passages.schema)
+
+
 def _sort_shards(passages: DataFrame, size: int | None, length: int) -> DataFrame:
     """Sort passages of ``size`` bytes in all, as many shards of them as that takes."""
     shards = shard_count(passages.sparkSession, size or 0, _SHARD_BYTES)
-    by_shard = passages.withColumn("route", F.col("route") % shards).groupBy("route")
+    by_shard = passages.withColumn("route", F.pmod("route", F.lit(shards))).groupBy("route")
     return by_shard.applyInArrow(lambda shard: _sort_shard(shard, length), _PASSAGES)
 
 

@@ -49,7 +49,7 @@ def test_trimmed_documents_keep_their_columns_and_their_line_breaks(spark):
     assert set(bag(trimmed)) == {rows[0], (2, "x\ny\nz", 5, "t"), rows[3]}
 
 
-@pytest.mark.parametrize(("length", "crowded_above"), [(50, 512), (50, 3), (6, 20)])
+@pytest.mark.parametrize(("length", "crowded_above"), [(50, 1 << 21), (50, 300), (6, 2000)])
 def test_the_bytes_that_earlier_documents_hold_are_removed(spark, length, crowded_above):
     docs = documents(spark, with_odd_rows(TEXTS))
     rows = remove_repeated_bytes(docs, length, crowded_above).collect()

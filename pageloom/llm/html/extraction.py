@@ -32,7 +32,7 @@ LAID_OUT_PAGES = 1000
 _PAGES_PER_STEP = 16
 _BLOCK_BYTES = 1 << 20
 # Words to lay pages out with when the sample has too few.
-_FILLER = "The survey of the northern valley began in spring, and took a year.".split()
+_FILLER = "The mapping of the northern valley began in spring, and took a year.".split()
 
 
 def train_labeller(

@@ -89,7 +89,7 @@ class VersionedTable:
         return self._rows(StructType.fromJson(version.schema), version.changes, parts)
 
     def read_beside(self, rows: DataFrame, number: int | None = None) -> DataFrame:
-        """The rows of the partitions that ``rows`` would go to."""
+        """The rows of the partitions that ``rows`` would go to, and any stored without one."""
         parts = rows.selectExpr(f"string({self._partition})").distinct().collect()
         return self.read(number, [part for (part,) in parts])
 
@@ -228,14 +228,17 @@ class VersionedTable:
     ) -> DataFrame:
         paths = [self._data_path(folder) for folder in folders]
         if parts is not None:
-            wanted = {f"{_PART}={part}" for part in parts}
-            paths = [
-                f"{path}/{name}"
-                for path in paths
-                for name in sorted(wanted.intersection(files.child_names(self.spark, path)))
-            ]
+            paths = [found for path in paths if parts for found in self._part_paths(path, parts)]
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
+    def _part_paths(self, path: str, parts: Collection[str]) -> list[str]:
+        """Where a data folder keeps these partitions: anywhere, if it was written without any."""
+        names = files.child_names(self.spark, path)
+        if any(name.endswith(".parquet") for name in names):
+            return [path]
+        wanted = {f"{_PART}={part}" for part in parts}
+        return [f"{path}/{name}" for name in sorted(wanted.intersection(names))]
+
     def _write(self, rows: DataFrame, in_parts: bool = True) -> str:
         folder, writer = uuid.uuid4().hex, rows.write
         if in_parts and self._partition:

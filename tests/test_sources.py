@@ -173,3 +173,11 @@ def test_a_refresh_leaves_the_files_of_other_tables_untouched(spark, tmp_path):
         path.rpartition("/")[0] for path in datasets.read().inputFiles() if "/records/" in path
     }
     assert folders == {f"file://{datasets.location(name)}" for name in ("Roles", "roles")}
+
+
+def test_rows_stored_before_a_table_had_partitions_are_still_found(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path), ["key"]).replace(pairs(spark, a=1, b=2))
+    table = VersionedTable(spark, str(tmp_path), ["key"], partition="key")
+    table.upsert(pairs(spark, b=3, c=4))
+    assert bag(table.read_beside(pairs(spark, a=0, b=0))) == {("a", 1): 1, ("b", 3): 1}
+    assert table.read(parts=()).isEmpty()

@@ -8,6 +8,7 @@ import pytest
 
 from pageloom.model import Field, LookUp, Table, make_template
 from pageloom.operators.gold import build_gold
+from pageloom.operators.staleness import tables_to_search
 from pageloom.plans.sync import incremental_load, load_added_properties, sync_run_audit
 from pageloom.plans.warehouse import publish_gold
 from pageloom.sources.versioned import VersionedTable
@@ -228,6 +229,44 @@ def test_a_one_page_batch_reads_and_writes_only_what_it_concerns(spark, tmp_path
     assert bag(written, "JobsID", "CompaniesName") == {("job0", "Firm"): 1}
 
 
+def test_an_edit_does_not_read_the_links_of_tables_that_it_cannot_reach(spark, tmp_path):
+    level = Field("Level", "relation", "Levels", LookUp({"Name": "LevelsName"}))
+    template = make_template(*SMALL.values(), Table("Ladders", (NAME, level)))
+    silver = SilverStore(spark, f"{tmp_path}/silver")
+    gold = GoldStore(spark, f"{tmp_path}/gold", template)
+
+    def apply(*pages):
+        silver.upsert(frame(spark, "table_pages", pages))
+        gold.refresh(silver, b.owners_of(spark))
+
+    apply(page("Levels", "level", named("L3")))
+    apply(page("Ladders", "ladder", {"Level": links("level")}))
+    (ladder_links,) = gold.links.read().inputFiles()
+    # This file is overwritten with made-up rubbish, so that any read of it fails.
+    Path(ladder_links.removeprefix("file://")).write_text("not Parquet")
+
+    apply(page("Jobs", "job", {"Company": links("firm")}))
+    apply(page("Companies", "firm", named("Firm")))
+    assert bag(gold.read(), "_page_id", "CompaniesName", "LevelsName") == {
+        ("level", None, "L3"): 1,
+        ("ladder", None, "L3"): 1,
+        ("firm", "Firm", None): 1,
+        ("job", "Firm", None): 1,
+    }
+
+
+@pytest.mark.parametrize(
+    ("edited", "searched"),
+    [
+        ("Action Items", set()),
+        ("Behavioral Patterns", {"Behavioral Problems"}),
+        ("Not In The Template", set()),
+    ],
+)
+def test_the_template_tells_whose_links_an_edit_concerns(edited, searched):
+    assert tables_to_search([edited]) == searched
+
+
 def test_a_table_discovered_after_its_pages_landed_is_not_lost(spark, tmp_path):
     *way, tables = b.tree("w", TABLES)
     responses = [response("companies", [result("firm")])]

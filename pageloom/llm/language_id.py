@@ -51,6 +51,25 @@ class LanguageModel:
         return np.minimum(totals / np.maximum(texts.lengths, 1)[:, None], 1)
 
 
+def draw_segments(docs: DataFrame, most: int = SAMPLE_SEGMENTS, seed: int = 0) -> DataFrame:
+    """At most ``most`` rows of ``lang`` and ``segment``, about as many for each language."""
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    place = f"pmod(xxhash64(text), greatest(octet_length(text) - {SEGMENT_BYTES - 1}, 1))"
+    segments = labelled.selectExpr(
+        "lang",
+        f"substring(binary(text), int({place}) + 1, {SEGMENT_BYTES}) AS segment",
+        f"shiftrightunsigned(xxhash64({seed}, text), 11) / pow(2, 53) AS draw",
+    )
+    # Copies share their draw. Counting them would thin out the other texts of their language.
+    sizes = settle(segments.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")))
+    share = most / max(1, sizes.count())
+    ranked = skew_join(segments, sizes, "lang").selectExpr(
+        "draw * texts AS rank", "lang", "segment"
+    )
+    drawn = ranked.where(F.col("rank") < share).distinct()
+    return drawn.orderBy(*drawn.columns).limit(most).drop("rank")
+
+
 def train_language_model(
     docs: DataFrame,
     sample_segments: int = SAMPLE_SEGMENTS,
@@ -61,21 +80,10 @@ def train_language_model(
     """Fit the network to ``text`` and ``lang``, on a sample with an even share for each language.
 
     Rows without a language or without a letter teach nothing. Each sampled document gives one
-    segment from anywhere in it. The sample depends on the texts alone, not on their order or
-    partitioning.
+    segment from anywhere in it, and copies of a text count once. The sample depends on the texts
+    alone, not on their order or partitioning.
     """
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = settle(labelled.groupBy("lang").count())
-    share = sample_segments / max(1, sizes.count())
-    place = f"pmod(xxhash64(text), greatest(octet_length(text) - {SEGMENT_BYTES - 1}, 1))"
-    segments = labelled.selectExpr(
-        "lang",
-        f"substring(binary(text), int({place}) + 1, {SEGMENT_BYTES}) AS segment",
-        f"shiftrightunsigned(xxhash64({seed}, text), 11) / pow(2, 53) AS draw",
-    )
-    drawn = skew_join(segments, sizes, "lang").where(F.col("draw") * F.col("count") < share)
-    sample = drawn.distinct().orderBy("draw", "lang", "segment").limit(sample_segments).toArrow()
-
+    sample = draw_segments(docs, sample_segments, seed).toArrow()
     languages, labels = np.unique(np.array(sample["lang"].to_pylist(), str), return_inverse=True)
     rng, texts = np.random.default_rng(seed), Texts.of(sample["segment"])
     network = ByteGru.untrained(len(languages), width, rng)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from pageloom.llm.language_id import identify_languages, train_language_model
+from pageloom.llm.language_id import draw_segments, identify_languages, train_language_model
 from pageloom.sources.tables import read_table
 from tests.builders import bag
 from tests.llm.corpora import documents
@@ -49,3 +49,14 @@ def test_a_model_can_know_one_language_or_none(spark, lang, expected):
         documents(spark, [(1, "some text", lang), (2, None, "yy"), (3, "1", "zz")])
     )
     assert bag(identify_languages(documents(spark, [(1, "more")]), model)) == {(1, *expected): 1}
+
+
+def test_a_large_group_of_copies_does_not_thin_out_the_sample_of_its_language(spark):
+    texts = spark.range(400).selectExpr(
+        "concat('text ', id) AS text", "if(id < 200, 'xx', 'yy') AS lang"
+    )
+    copies = spark.range(20_000).selectExpr("'text 0' AS text", "'xx' AS lang")
+    sample = draw_segments(texts.union(copies), most=100)
+    assert bag(sample) == bag(draw_segments(texts, most=100))
+    shares = bag(sample, "lang")
+    assert len(shares) == 2 and min(shares.values()) >= 35 and shares.total() <= 100

@@ -3,6 +3,9 @@
 Noise is far less predictable than prose, and stuttering or boilerplate far more, so there is a
 limit on either side. The limits come from quantiles of the trusted documents, not of the corpus:
 those would reject a fixed share of it however clean it is.
+
+The lower limit applies to the perplexity of the words without their context. A good text whose near
+copy was learned from is as predictable as stuttering, but only once its word order is looked at.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageloom.llm.corpus import Corpus
-from pageloom.llm.quality.kneser_ney import ORDER, KneserNey
+from pageloom.llm.quality.kneser_ney import ORDER, perplexities
 from pageloom.llm.workspace import settle, workspace
 from pageloom.operators.joins import skew_join
 
@@ -31,8 +34,9 @@ def classify_quality(
     quantiles: tuple[float, float] = QUANTILES,
     slack: float = SLACK,
 ) -> DataFrame:
-    """Each ``doc_id`` with ``lang``, ``n_words``, ``perplexity``, its two limits and ``keep``.
+    """Each ``doc_id`` with ``lang``, ``n_words``, two perplexities, their limits and ``keep``.
 
+    ``least_perplexity`` limits ``word_perplexity``, and ``most_perplexity`` limits ``perplexity``.
     ``trusted`` lists by ``doc_id`` the documents to learn from. Copies count once in the quantiles,
     and a perplexity at a limit passes. A null or blank text is never kept, and one of any length is
     scored whole. A null language takes the limits of all languages, and without trusted text there
@@ -41,12 +45,14 @@ def classify_quality(
     """
     corpus = Corpus.of(docs)
     with workspace(corpus.rows.sparkSession) as keep:
-        scores = KneserNey.train(corpus, trusted, order).score(corpus)
+        scores = perplexities(corpus, trusted, order)
         scores = settle(scores.join(corpus.rows.select("doc_id", "lang"), "doc_id"))
         standard = scores.where("n_words > 0").join(trusted.select("doc_id"), "doc_id", "left_semi")
-        usual = F.percentile_approx("perplexity", list(quantiles), 100_000).alias("usual")
+        least = F.percentile_approx("word_perplexity", quantiles[0], 100_000)
+        most = F.percentile_approx("perplexity", quantiles[1], 100_000)
+        usual = F.array(least, most).alias("usual")
         ranges = settle(
-            standard.select("lang", "perplexity")
+            standard.select("lang", "perplexity", "word_perplexity")
             .distinct()
             .rollup("lang")
             .agg(usual, F.count("*").alias("texts"), F.grouping("lang").alias("pooled"))
@@ -59,8 +65,11 @@ def classify_quality(
             "lang",
             "n_words",
             "perplexity",
+            "word_perplexity",
             (usual[0] / slack).alias("least_perplexity"),
             (usual[1] * slack).alias("most_perplexity"),
         )
-        passes = "n_words > 0 AND perplexity BETWEEN least_perplexity AND most_perplexity"
+        passes = (
+            "n_words > 0 AND word_perplexity >= least_perplexity AND perplexity <= most_perplexity"
+        )
         return keep(judged.withColumn("keep", F.expr(passes)))

@@ -1,10 +1,10 @@
 """An interpolated modified Kneser-Ney model (Chen and Goodman, 1998), made and applied by joins.
 
-An n-gram is one integer, with its last token in the lowest bits. The model is stored as a *weight*
-per n-gram: the log of its back-off mass as a context, and the log of the factor by which having
-been seen lifts it above backing off. A text's log-probability is then the plain sum of the weights
-of all its n-grams of all orders, so each shard of the model scores its part without knowing the
-others.
+An n-gram is counted as a column per token, the last one first, and looked up by a 64-bit hash. The
+model is stored as two *weights* per n-gram: the log of its ``back_off`` mass as a context, and the
+log of the ``lift`` above backing off that having been seen gives it. A text's log-probability is
+then the plain sum of the weights of all its n-grams of all orders, so each shard of the model
+scores its part without knowing the others. Words are sharded too, and back off to their shape.
 
 A model finds its own training text unusually likely. Texts therefore fall into two *folds* by their
 hash, each fold has a model, and every document is scored by that of the other fold.
@@ -25,109 +25,157 @@ from pyspark.sql import functions as F
 
 from pageloom.llm.corpus import Corpus, map_blocks
 from pageloom.llm.kernels.arrays import mix, ranges, runs, stable_order, sum_by
-from pageloom.llm.kernels.text import binary_column
 from pageloom.llm.packets import PACKETS, SHARD_RECORDS, pack, unpack
 from pageloom.llm.quality.vocabulary import (
     END,
-    SHAPES,
+    SHAPE_BITS,
+    SHAPE_MASK,
     START,
-    TOKEN_BITS,
-    WORDS_PER_SHAPE,
-    Vocabulary,
-    count_vocabulary,
+    encode,
+    shape_chances,
     with_fold,
 )
-from pageloom.llm.workspace import settle, shard_count
+from pageloom.llm.workspace import settle, shard_count, workspace
 from pageloom.operators.joins import skew_join
+from pageloom.sources.scratch import scratch_path, scratch_scope
 
 ORDER = 3
 # The discounts of counts 1, 2 and above where there is too little text to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-_FOLD_BIT = 4 * TOKEN_BITS
 # Weights are whole millionths, so that their sums do not depend on the order of adding.
 _UNIT = 1_000_000
 _SHARD_GRAMS, _LEAST_SHARDS = 500_000, 8
+# A large model is interpolated in parts, so that only one part's joins are on disk at a time.
+_PART_GRAMS, _MOST_PARTS = 1_000_000, 6
+# Above this size the folds take turns, so that only one's model is on disk at a time.
+_BOTH_FOLDS_BYTES = 64 << 20
 
-_WEIGHT = np.dtype([("gram", "<i8"), ("weight", "<i4")])
-_USE = np.dtype([("gram", "<i8"), ("doc_id", "<i8"), ("uses", "<i4")])
+_TOKENS = ("token", "back_1", "back_2", "back_3")
+# The hash of an n-gram is the XOR of its tokens, each rotated by this many bits per place.
+_TURN = 13
+_FOLD_AND_SHAPE = 1 << SHAPE_BITS | SHAPE_MASK
+_FOLD = f"int(shiftright(token, {SHAPE_BITS}) & 1)"
+
+_WEIGHT = np.dtype([("gram", "<u8"), ("lift", "<i4"), ("back_off", "<i4")])
+_USE = np.dtype([("gram", "<u8"), ("doc_id", "<i8"), ("uses", "<i4")])
 
 
 @dataclass(frozen=True)
 class KneserNey:
-    """The ``weights`` of n-grams of two tokens or more, and per fold those of the single tokens."""
+    """The ``weights`` of the n-grams of each ``length``, and those of the shapes of each fold."""
 
-    vocabulary: Vocabulary
     order: int
     weights: DataFrame
-    token_weights: np.ndarray
+    shape_weights: np.ndarray
 
     @classmethod
     def train(cls, corpus: Corpus, trusted: DataFrame, order: int = ORDER) -> KneserNey:
         """Estimate the model from all documents whose ``doc_id`` is in ``trusted``, unpruned."""
         if not 2 <= order <= 4:
             raise ValueError("the order must be 2, 3 or 4")
-        vocabulary = count_vocabulary(corpus)
-        # Below the top order, an n-gram counts once for each different token that precedes it.
-        levels = [_count_grams(corpus, trusted, vocabulary, order)]
-        for length in range(order - 1, 0, -1):
-            suffix = F.col("gram").bitwiseAND(_last(length)).alias("gram")
-            levels.insert(0, settle(levels[0].groupBy(suffix).count()))
-        weights = _interpolate(levels, vocabulary.n_words)
-
-        is_short = F.col("gram").bitwiseAND(~_last(1)) == 0
-        short = weights.where(is_short).toArrow()
-        table = np.zeros((2, 1 << TOKEN_BITS), np.int64)
-        np.add.at(table, _fold_and_token(short["gram"].to_numpy()), short["weight"].to_numpy())
-        # Column 0 is the empty context, which backs off to an even choice among all words.
-        table[:, END:] += table[:, :1] - round(_UNIT * math.log(vocabulary.n_words))
-        return cls(vocabulary, order, weights.where(~is_short), table.astype(np.int32))
+        spark = corpus.rows.sparkSession
+        folder = scratch_path(spark)
+        with scratch_scope(spark):
+            # Below the top order, an n-gram counts once for each different token that precedes it.
+            levels = [_count_grams(corpus, trusted, order)]
+            for length in range(order - 1, 0, -1):
+                levels.insert(0, settle(levels[0].groupBy(*_TOKENS[:length]).count()))
+            discounts = _discounts(levels)
+            words, shape_weights = _interpolate_words(levels[0], discounts[0])
+            weights = [settle(_hashed(words, _TOKENS[:1], lift="lift"), f"{folder}/words")]
+
+            # An n-gram shares its last token but one with its context and its suffix.
+            parts = min(_MOST_PARTS, math.ceil(levels[-1].count() / _PART_GRAMS))
+            for part in range(parts):
+                chosen = f"pmod(xxhash64(back_1), {parts}) = {part}"
+                with scratch_scope(spark):
+                    longer = [level.where(chosen) for level in levels[1:]]
+                    found = _interpolate(words, longer, discounts[1:])
+                    weights.append(settle(found, f"{folder}/{part}"))
+        return cls(order, reduce(DataFrame.union, weights), shape_weights)
 
     def score(self, corpus: Corpus) -> DataFrame:
         """Each ``doc_id`` with its ``n_words`` and its ``perplexity`` per word and closing token.
 
-        N-grams are sharded by their last two tokens, so all orders of one meet. A document sends
-        each distinct n-gram once. A shard is copied to several *slices* of the corpus, which splits
-        the uses of a common n-gram, and a task streams the uses past the weights that it holds.
+        ``word_perplexity`` is that of the lowest order alone, which ignores what precedes a word.
+        The orders are summed one after another, so that only one's uses are on disk at a time.
+        """
+        per_token = f"{_UNIT} / (max(tokens) - 1)"
+        with workspace(corpus.rows.sparkSession) as keep:
+            sums = [
+                settle(self._sum_order(corpus, length)).withColumn("length", F.lit(length))
+                for length in range(1, self.order + 1)
+            ]
+            by_document = reduce(DataFrame.union, sums).groupBy("doc_id")
+            return keep(
+                by_document.agg(
+                    F.expr("max(tokens) - 2 AS n_words"),
+                    F.expr(f"exp(-sum(lift + back_off) / {per_token}) AS perplexity"),
+                    F.expr(f"exp(-min_by(lift, length) / {per_token}) AS word_perplexity"),
+                )
+            )
+
+    def _sum_order(self, corpus: Corpus, length: int) -> DataFrame:
+        """Each ``doc_id`` with its ``tokens`` and the weights of its n-grams of one length.
+
+        N-grams are sharded by their hash, and a document sends each distinct one once. A shard is
+        copied to several *slices* of the corpus, which splits the uses of a common n-gram, and a
+        task streams the uses past the weights that it holds.
         """
-        vocabulary, order, token_weights = self.vocabulary, self.order, self.token_weights
-        shards = max(_LEAST_SHARDS, math.ceil(self.weights.count() / _SHARD_GRAMS))
+        weights = self.weights.where(f"length = {length}").drop("length")
+        shape_weights = self.shape_weights if length == 1 else None
+        shards = max(_LEAST_SHARDS, math.ceil(weights.count() / _SHARD_GRAMS))
         tasks = shard_count(corpus.rows.sparkSession, corpus.likely_words, 4 * SHARD_RECORDS)
         slices = max(tasks // shards, math.ceil(corpus.n_docs / SHARD_RECORDS), 1)
 
-        def shard_of(grams: np.ndarray) -> np.ndarray:
-            return mix(grams & _last(2)) % shards
-
         def deal_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 records = {name: batch[name].to_numpy() for name in _WEIGHT.names}
-                yield pack(_WEIGHT, shard_of(records["gram"]), records)
+                yield pack(_WEIGHT, mix(records["gram"]) % shards, records)
 
         def deal_uses(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            ids, (tokens, counts) = block["doc_id"].to_numpy(), vocabulary.encode(block["text"])
-            grams = _grams(tokens, counts, 1 - block["fold"].to_numpy(), order)
+            ids, (tokens, counts) = block["doc_id"].to_numpy(), encode(block["text"])
+            grams, *earlier = _grams(tokens, counts, 1 - block["fold"].to_numpy(), length)
+            for back, before in enumerate(earlier, 1):
+                grams ^= before << _TURN * back | before >> (64 - _TURN * back)
             in_order = stable_order(grams)
             grams, doc_id = grams[in_order], np.repeat(ids, counts)[in_order]
             firsts, uses = runs(grams, doc_id)
             records = {"gram": grams[firsts], "doc_id": doc_id[firsts], "uses": uses}
-            yield pack(_USE, shard_of(records["gram"]) + shards * (mix(ids[:1]) % slices), records)
+            shard = mix(records["gram"]) % shards + shards * (mix(ids[:1]) % slices)
+            yield pack(_USE, shard, records)
 
-        model = self.weights.mapInArrow(deal_weights, PACKETS).selectExpr(
+        model = weights.mapInArrow(deal_weights, PACKETS).selectExpr(
             f"explode(sequence(shard, {shards * slices - 1}L, {shards}L)) AS shard",
             "payload",
             "false AS is_use",
         )
-        texts = with_fold(corpus.texts).sortWithinPartitions("doc_id")
-        uses = map_blocks(texts, deal_uses, PACKETS).withColumn("is_use", F.lit(True))
-        joined = model.union(uses).repartition("shard").sortWithinPartitions("shard", "is_use")
-        parts = joined.mapInArrow(
-            lambda batches: _add_weights(batches, order, token_weights),
-            "doc_id bigint, weight bigint, tokens bigint",
-        )
-        return parts.groupBy("doc_id").agg(
-            F.expr("sum(tokens) - 2 AS n_words"),
-            F.expr(f"exp(-sum(weight) / {_UNIT} / (sum(tokens) - 1)) AS perplexity"),
+        uses = map_blocks(with_fold(corpus.texts), deal_uses, PACKETS)
+        joined = model.union(uses.withColumn("is_use", F.lit(True)))
+        sums = (
+            joined.repartition("shard")
+            .sortWithinPartitions("shard", "is_use")
+            .mapInArrow(
+                lambda batches: _add_weights(batches, shape_weights),
+                "doc_id bigint, lift bigint, back_off bigint, tokens bigint",
+            )
         )
+        return sums.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in sums.columns[1:]))
+
+
+def perplexities(corpus: Corpus, trusted: DataFrame, order: int = ORDER) -> DataFrame:
+    """``KneserNey.score`` of a corpus under the model of its own ``trusted`` documents."""
+    turns = [(corpus, corpus)]
+    if corpus.n_bytes > _BOTH_FOLDS_BYTES:
+        folds = (with_fold(corpus.texts).where(f"fold = {fold}") for fold in (0, 1))
+        even, odd = (Corpus(rows, corpus.n_docs // 2, corpus.n_bytes // 2) for rows in folds)
+        turns = [(even, odd), (odd, even)]
+    scores = []
+    for learned, scored in turns:
+        with workspace(corpus.rows.sparkSession) as keep:
+            scores.append(keep(KneserNey.train(learned, trusted, order).score(scored)))
+    return reduce(DataFrame.union, scores)
 
 
 def modified_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
@@ -139,50 +187,44 @@ def modified_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
-def _last(length: int) -> int:
-    """The mask that keeps an n-gram's fold and its last tokens."""
-    return 1 << _FOLD_BIT | (1 << TOKEN_BITS * length) - 1
+def _grams(
+    tokens: np.ndarray, counts: np.ndarray, folds: np.ndarray, length: int
+) -> list[np.ndarray]:
+    """Each token and those before it, marked with a fold; ``START`` fills in before a text."""
+    place, fold = ranges(0, counts), np.repeat(folds.astype(np.uint64) << SHAPE_BITS, counts)
+    return [np.where(place < back, START, np.roll(tokens, back)) | fold for back in range(length)]
 
 
-def _fold_and_token(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return grams >> _FOLD_BIT, grams & (1 << TOKEN_BITS) - 1
+def _hashed(
+    rows: DataFrame, tokens: tuple[str, ...], lift: str = "0", back_off: str = "0"
+) -> DataFrame:
+    """The ``length``, hash and weights of the n-grams that these columns spell."""
+    turned = (
+        f"(shiftleft({name}, {_TURN * back}) | shiftrightunsigned({name}, {64 - _TURN * back}))"
+        for back, name in enumerate(tokens[1:], 1)
+    )
+    gram = " ^ ".join([tokens[0], *turned])
+    return rows.selectExpr(
+        f"{len(tokens)} AS length", f"{gram} AS gram", f"{lift} AS lift", f"{back_off} AS back_off"
+    )
 
 
-def _grams(tokens: np.ndarray, counts: np.ndarray, folds: np.ndarray, order: int) -> np.ndarray:
-    """The n-gram that ends at each token; ``START`` fills the places before its text."""
-    tokens, place = tokens.astype(np.int64), ranges(0, counts)
-    grams = np.repeat(folds << _FOLD_BIT, counts) | tokens
-    for back in range(1, order):
-        grams |= np.where(place < back, START, np.roll(tokens, back)) << TOKEN_BITS * back
-    return grams
+def _count_grams(corpus: Corpus, trusted: DataFrame, order: int) -> DataFrame:
+    names = list(_TOKENS[:order])
 
+    def spell(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        tokens, counts = encode(block["text"])
+        grams = _grams(tokens, counts, block["fold"].to_numpy(), order)
+        yield pa.record_batch([column[tokens != START].view(np.int64) for column in grams], names)
 
-def _count_grams(
-    corpus: Corpus, trusted: DataFrame, vocabulary: Vocabulary, order: int
-) -> DataFrame:
-    def encode(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        tokens, counts = vocabulary.encode(block["text"])
-        yield block.drop_columns("text").append_column("tokens", binary_column(tokens, 2 * counts))
-
-    def count(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        encoded = block["tokens"].to_pylist()
-        tokens = np.frombuffer(b"".join(encoded), "<u2")
-        counts = np.array([*map(len, encoded)]) // 2
-        grams = np.sort(_grams(tokens, counts, block["fold"].to_numpy(), order)[tokens != START])
-        firsts, seen = runs(grams)
-        yield pa.record_batch({"gram": grams[firsts], "count": seen})
-
-    # Tokens take a third of the bytes of their text, so they are what the join moves.
-    texts = with_fold(corpus.texts)
-    encoded = map_blocks(texts, encode, "doc_id bigint, fold bigint, tokens binary")
-    chosen = encoded.join(trusted.select("doc_id"), "doc_id", "left_semi")
-    counts = map_blocks(chosen, count, "gram bigint, count bigint", "tokens")
-    return settle(counts.groupBy("gram").agg(F.sum("count").alias("count")))
+    chosen = with_fold(corpus.texts.join(trusted.select("doc_id"), "doc_id", "left_semi"))
+    grams = map_blocks(chosen, spell, ", ".join(f"{name} bigint" for name in names))
+    return settle(grams.groupBy(names).count())
 
 
 def _discounts(levels: list[DataFrame]) -> list[Column]:
     """For each level of counts, the discount of a row."""
-    fold = F.shiftright("gram", _FOLD_BIT).cast("int")
+    fold = F.expr(_FOLD)
     rare = [
         level.where("count <= 4").select(F.lit(length).alias("length"), fold.alias("fold"), "count")
         for length, level in enumerate(levels)
@@ -199,57 +241,69 @@ def _discounts(levels: list[DataFrame]) -> list[Column]:
     ]
 
 
-def _interpolate(levels: list[DataFrame], n_words: int) -> DataFrame:
-    """The ``weight`` of every ``gram``: a row for it as a seen n-gram, and one as a context."""
-    fold = 1 << _FOLD_BIT
-    context = F.expr(f"(gram & {fold}) | shiftright(gram & {fold - 1}, {TOKEN_BITS})")
-    weights, shorter = [], None
-    for length, (level, discount) in enumerate(zip(levels, _discounts(levels))):
-        level = level.withColumns({"discount": discount, "context": context})
-        sums = F.expr("sum(count) AS total"), F.expr("sum(discount) / sum(count) AS spare")
-        contexts = settle(level.groupBy("context").agg(*sums))
-        level = skew_join(level.drop("discount"), contexts, "context").drop("context")
-        if shorter is None:
-            is_shape = (F.col("gram") % fold).between(SHAPES[0], SHAPES[-1])
-            words = F.when(is_shape, WORDS_PER_SHAPE).otherwise(1)
-            level = level.withColumn("backed_off", words / n_words)
-        else:
-            level = level.withColumn("suffix", F.col("gram").bitwiseAND(_last(length)))
-            level = skew_join(level, shorter, "suffix")
+def _interpolate_words(level: DataFrame, discount: Column) -> tuple[DataFrame, np.ndarray]:
+    """Each ``token`` with its ``lift`` and probability, and per fold the weights of the shapes."""
+    place = F.expr(f"int(token & {_FOLD_AND_SHAPE})")
+    sums = np.zeros((3, _FOLD_AND_SHAPE + 1))
+    for row in level.groupBy(place).agg(F.count("*"), F.sum("count"), F.sum(discount)).collect():
+        sums[:, row[0]] = row[1:]
+    seen, counts, discounted = sums.reshape(3, 2, -1)
+    total = counts.sum(axis=1)
+    spare = np.divide(discounted.sum(axis=1), total, out=np.ones(2), where=total > 0)
+    floors = np.array([spare[fold] * shape_chances(seen[fold]) for fold in (0, 1)])
+    # No text has to predict its own start.
+    floors[:, :END] = 1
+
+    floor = F.lit(floors.ravel())[place]
+    chance = (F.col("count") - discount) / F.lit(total)[F.expr(_FOLD)] + floor
+    lift = _weight_of(chance / floor).alias("lift")
+    words = settle(level.select("token", lift, chance.alias("backed_off")))
+    return words, np.rint(np.log(floors.ravel()) * _UNIT).astype(np.int64)
+
+
+def _interpolate(words: DataFrame, levels: list[DataFrame], discounts: list[Column]) -> DataFrame:
+    """The weights from the levels above words: a row per seen n-gram, and one per context."""
+    weights, shorter = [], words.drop("lift")
+    for length, (level, discount) in enumerate(zip(levels, discounts), 2):
+        tokens, is_top = _TOKENS[:length], length > len(levels)
+        sums = F.sum("count").alias("total"), (F.sum(discount) / F.sum("count")).alias("spare")
+        contexts = settle(level.groupBy(*tokens[1:]).agg(*sums))
+        level = skew_join(skew_join(level, contexts, tokens[1:]), shorter, tokens[:-1])
 
         floor = F.col("spare") * F.col("backed_off")
         chance = (F.col("count") - discount) / F.col("total") + floor
-        is_top = length == len(levels) - 1
-        needed = [] if is_top else [chance.alias("backed_off")]
-        seen = settle(level.select("gram", _weight_of(chance / floor), *needed))
-        shorter = seen.drop("weight").withColumnRenamed("gram", "suffix")
-        weights += [seen.select("gram", "weight"), contexts.select("context", _weight_of("spare"))]
+        lift = _weight_of(chance / floor).alias("lift")
+        seen = level.select(*tokens, lift, chance.alias("backed_off"))
+        seen = seen if is_top else settle(seen)
+        shorter, contexts = seen.drop("lift"), contexts.withColumn("back_off", _weight_of("spare"))
+        weights.append(_hashed(seen, tokens, lift="lift"))
+        weights.append(_hashed(contexts, tokens[1:], back_off="back_off"))
     return reduce(DataFrame.union, weights)
 
 
 def _weight_of(factor: Column | str) -> Column:
-    return F.rint(F.log(factor) * _UNIT).cast("int").alias("weight")
+    return F.rint(F.log(factor) * _UNIT).cast("int")
 
 
 def _add_weights(
-    batches: Iterator[pa.RecordBatch], order: int, token_weights: np.ndarray
+    batches: Iterator[pa.RecordBatch], shape_weights: np.ndarray | None
 ) -> Iterator[pa.RecordBatch]:
     """Sum, per document, the weights of its uses. Each shard's weights come before its uses."""
     packets = (packet for batch in batches for packet in zip(*batch.columns))
     for _, shard in groupby(packets, key=lambda packet: packet[0].as_py()):
-        grams, weights = np.zeros(1, np.int64), np.zeros(1, np.int64)
+        grams, weights = np.zeros(1, np.uint64), np.zeros((2, 1), np.int64)
         for is_use, same_kind in groupby(shard, key=lambda packet: packet[2].as_py()):
             payloads = (packet[1].as_py() for packet in same_kind)
             if not is_use:
                 model = unpack(_WEIGHT, payloads)
-                grams, weights = sum_by(model["gram"], model["weight"])
+                grams, *weights = sum_by(model["gram"], model["lift"], model["back_off"])
                 continue
             for payload in payloads:
                 uses = unpack(_USE, [payload])
-                weight = token_weights[_fold_and_token(uses["gram"])].astype(np.int64)
-                for length in range(2, order + 1):
-                    wanted = uses["gram"] & _last(length)
-                    found = np.minimum(np.searchsorted(grams, wanted), len(grams) - 1)
-                    weight += weights[found] * (grams[found] == wanted)
-                sums = sum_by(uses["doc_id"], weight * uses["uses"], uses["uses"])
-                yield pa.record_batch(sums, ["doc_id", "weight", "tokens"])
+                found = np.minimum(np.searchsorted(grams, uses["gram"]), len(grams) - 1)
+                hits = uses["uses"] * (grams[found] == uses["gram"])
+                lift, back_off = (weight[found] * hits for weight in weights)
+                if shape_weights is not None:
+                    lift += shape_weights[uses["gram"] & _FOLD_AND_SHAPE] * uses["uses"]
+                sums = sum_by(uses["doc_id"], lift, back_off, uses["uses"])
+                yield pa.record_batch(sums, ["doc_id", "lift", "back_off", "tokens"])

@@ -1,29 +1,27 @@
-"""The tokens of the language model: frequent words, and the shapes of all others.
+"""The tokens of the language model: every word is its own, however rare.
 
-Most distinct words occur once, and no count says anything about them. Their shape does: whether
-they open with a capital, or end in a comma, a digit or a symbol. A word that repeats the one before
-it is one more token, so that an n-gram model can see stuttering, whatever the word.
+A token is a hash of its word, so no list of words is needed to encode a text. Its lowest bits hold
+the word's *shape*: whether it opens with a capital, or ends in a comma, a digit or a symbol. That
+is all there is to know of a word that was never seen. A word that repeats the one before it is one
+more token, so that an n-gram model can see stuttering, whatever the word.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageloom.llm.corpus import Corpus, map_blocks
-from pageloom.llm.kernels.arrays import offsets_of, ranges, runs, stable_order, sum_by
+from pageloom.llm.kernels.arrays import mix, offsets_of, ranges
 from pageloom.llm.kernels.text import Texts
-from pageloom.llm.packets import PACKETS, SHARD_RECORDS, pack, unpack
-from pageloom.llm.workspace import settle, shard_count
 
-TOKEN_BITS = 15
+# The bit above a token's shape is left clear for the fold of a model.
+SHAPE_BITS = 7
+SHAPE_MASK = (1 << SHAPE_BITS) - 1
+# Each of these tokens is a shape of its own.
 START, END, DITTO = 1, 2, 3
 
 # The kinds of a word's first and last byte. Lower-case letters and non-ASCII bytes are kind 0.
@@ -45,81 +43,36 @@ _KIND_OF = np.array(
     np.uint16,
 )
 SHAPES = range(DITTO + 1, DITTO + 1 + len(_BYTE_KINDS) ** 2)
-# A shape token stands for about this many words, which share its probability.
+# Besides those that were seen, this many words are taken to share the probability of a shape.
 WORDS_PER_SHAPE = 1000
 
-# A word is frequent if it is used once in this many bytes. Each use takes two bytes or more, so at
-# most 30,000 words are, and every token fits in ``TOKEN_BITS``.
-_BYTES_PER_USE = 60_000
-_LEAST_USES = 20
 
+def encode(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of all texts, each from ``START`` to ``END``, and how many each has."""
+    words = Texts.of(column).words()
+    codes, hashes = words.texts.codes, words.hashes()
+    first = _KIND_OF[codes[words.starts]]
+    last = _KIND_OF[codes[words.starts + words.lengths - 1]]
+    inner = mix(hashes) << (SHAPE_BITS + 1) | (SHAPES.start + first * len(_BYTE_KINDS) + last)
+    repeats = np.zeros(len(hashes) + 1, bool)
+    repeats[1:-1] = hashes[1:] == hashes[:-1]
+    repeats[words.offsets] = False
+    inner[repeats[:-1]] = DITTO
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The sorted hashes of the frequent words."""
+    counts = words.counts + 2
+    offsets = offsets_of(counts)
+    tokens = np.full(offsets[-1], END, np.uint64)
+    tokens[offsets[:-1]] = START
+    tokens[ranges(offsets[:-1] + 1, words.counts)] = inner
+    return tokens, counts
 
-    hashes: np.ndarray
 
-    @property
-    def tokens(self) -> range:
-        """The tokens that can follow another: all but ``START``."""
-        return range(END, SHAPES.stop + len(self.hashes))
-
-    @property
-    def n_words(self) -> int:
-        """The number of words that those tokens stand for."""
-        return len(self.tokens) + len(SHAPES) * (WORDS_PER_SHAPE - 1)
-
-    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of all texts, each from ``START`` to ``END``, and how many each has."""
-        words = Texts.of(column).words()
-        codes, hashes = words.texts.codes, words.hashes()
-        first = _KIND_OF[codes[words.starts]]
-        last = _KIND_OF[codes[words.starts + words.lengths - 1]]
-        known = pc.index_in(hashes, pa.array(self.hashes)).fill_null(-1).to_numpy()
-        inner = np.where(
-            known < 0, SHAPES.start + first * len(_BYTE_KINDS) + last, SHAPES.stop + known
-        )
-        repeats = np.zeros(len(hashes) + 1, bool)
-        repeats[1:-1] = hashes[1:] == hashes[:-1]
-        repeats[words.offsets] = False
-        inner[repeats[:-1]] = DITTO
-
-        counts = words.counts + 2
-        offsets = offsets_of(counts)
-        tokens = np.full(offsets[-1], END, "<u2")
-        tokens[offsets[:-1]] = START
-        tokens[ranges(offsets[:-1] + 1, words.counts)] = inner
-        return tokens, counts
+def shape_chances(seen: np.ndarray) -> np.ndarray:
+    """The probability of a word by its shape alone, from the distinct words ``seen`` per shape."""
+    shares = (seen + 1) / (seen.sum() + SHAPES.stop - END)
+    return shares / np.where(np.arange(len(seen)) < SHAPES.start, 1, seen + WORDS_PER_SHAPE)
 
 
 def with_fold(texts: DataFrame) -> DataFrame:
     """Add each text's ``fold``, 0 or 1 by its hash, so that all its copies are in one."""
     return texts.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(2)))
-
-
-def count_vocabulary(corpus: Corpus) -> Vocabulary:
-    """Count every word of every document and keep those that are frequent in both folds.
-
-    A much copied text is in one fold only, and so cannot make its own words frequent.
-    """
-    shards = shard_count(corpus.rows.sparkSession, corpus.likely_words, 2 * SHARD_RECORDS)
-    least = max(_LEAST_USES, (corpus.n_bytes + corpus.n_docs) / _BYTES_PER_USE) / 2
-    layout = np.dtype([("word", "<i8"), ("uses", "<i4"), ("odd_uses", "<i4")])
-
-    def count_block(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        words = Texts.of(block["text"]).words()
-        hashes, folds = words.hashes(), np.repeat(block["fold"].to_numpy(), words.counts)
-        order = stable_order(hashes)
-        firsts, uses = runs(hashes[order])
-        word, odd_uses = hashes[order[firsts]], np.add.reduceat(folds[order], firsts)
-        yield pack(layout, word % shards, {"word": word, "uses": uses, "odd_uses": odd_uses})
-
-    def frequent(packets: pa.Table) -> pa.Table:
-        counts = unpack(layout, packets["payload"].to_pylist())
-        word, uses, odd_uses = sum_by(*counts.values())
-        return pa.table({"word": word[np.minimum(odd_uses, uses - odd_uses) >= least]})
-
-    counted = map_blocks(with_fold(corpus.texts), count_block, PACKETS).groupBy("shard")
-    words = settle(counted.applyInArrow(frequent, "word bigint")).toArrow()
-    return Vocabulary(np.sort(words["word"].to_numpy().view(np.uint64)))

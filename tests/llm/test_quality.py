@@ -10,17 +10,21 @@ import pytest
 from pageloom.llm.corpus import Corpus
 from pageloom.llm.quality.classifier import classify_quality
 from pageloom.llm.quality.kneser_ney import FALLBACK_DISCOUNTS, KneserNey, modified_discounts
-from pageloom.llm.quality.vocabulary import DITTO, END, SHAPES, START, WORDS_PER_SHAPE
+from pageloom.llm.quality.vocabulary import (
+    DITTO,
+    END,
+    SHAPE_MASK,
+    SHAPES,
+    START,
+    WORDS_PER_SHAPE,
+    encode,
+)
 from pageloom.sources.tables import read_table
 from tests.builders import bag, frame
 from tests.llm.corpora import documents, prose, with_odd_rows
 
 
-def words_in(token):
-    return WORDS_PER_SHAPE if token in SHAPES else 1
-
-
-def textbook_model(texts, order, n_words):
+def textbook_model(texts, order):
     """The probability of an n-gram's last token, by interpolated modified Kneser-Ney."""
     counts = {order: Counter(gram for tokens in texts for gram in grams_of(tokens, order))}
     for length in range(order - 1, 0, -1):
@@ -30,9 +34,14 @@ def textbook_model(texts, order, n_words):
         discounts = modified_discounts(*(Counter(level.values())[n] for n in range(1, 5)))
         for gram, count in level.items():
             followers[gram[:-1]][gram[-1]] = count, discounts[min(count, 3) - 1]
+    shapes = Counter(token & SHAPE_MASK for (token,) in counts[1])
+
+    def by_shape(shape):
+        share = (shapes[shape] + 1) / (shapes.total() + len([END, DITTO, *SHAPES]))
+        return share / (shapes[shape] + WORDS_PER_SHAPE if shape in SHAPES else 1)
 
     def chance(gram):
-        lower = chance(gram[1:]) if len(gram) > 1 else words_in(gram[0]) / n_words
+        lower = chance(gram[1:]) if len(gram) > 1 else by_shape(gram[0] & SHAPE_MASK)
         if not (seen := followers[gram[:-1]]):
             return lower
         count, discount = seen.get(gram[-1], (0, 0))
@@ -52,8 +61,9 @@ def test_discounts_follow_from_the_counts_of_counts():
     assert modified_discounts(3, 0, 0, 0) == modified_discounts(9, 1, 50, 0) == FALLBACK_DISCOUNTS
 
 
-@pytest.mark.parametrize("order", [3, 4])
-def test_sharded_scores_equal_the_recursion_on_the_other_fold(spark, order):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_sharded_scores_equal_the_recursion_on_the_other_fold(spark, monkeypatch, order):
+    monkeypatch.setattr("pageloom.llm.quality.kneser_ney._PART_GRAMS", 2500)
     rng = Random(4)
     texts = {
         n: f"{prose(rng, rng.randrange(60), 30)} Rare{n}, {prose(rng, 9, 4)}." for n in range(150)
@@ -63,29 +73,43 @@ def test_sharded_scores_equal_the_recursion_on_the_other_fold(spark, order):
     model = KneserNey.train(corpus, spark.range(100).toDF("doc_id"), order)
 
     folds = dict(corpus.texts.selectExpr("doc_id", "pmod(xxhash64(text), 2)").collect())
-    tokens = {
-        n: model.vocabulary.encode(pa.array([text], pa.string()))[0].tolist()
-        for n, text in texts.items()
-    }
-    size = model.vocabulary.n_words
-    models = [
-        textbook_model([tokens[n] for n in range(100) if folds[n] != f], order, size)
-        for f in (0, 1)
-    ]
+    tokens = {n: encode(pa.array([text], pa.string()))[0].tolist() for n, text in texts.items()}
+    learned = [[tokens[n] for n in range(100) if folds[n] != f] for f in (0, 1)]
+    models = [textbook_model(fold, order) for fold in learned]
     context = (START,) * (order - 2) + (tokens[0][1],)
-    total = sum(models[0]((*context, token)) for token in model.vocabulary.tokens)
+    seen = {token for text in learned[0] for token in text[1:]} | {DITTO}
+    total = sum(models[0]((*context, token)) for token in seen)
+    total += sum(WORDS_PER_SHAPE * models[0]((*context, unseen)) for unseen in SHAPES)
     assert total == pytest.approx(1)
     assert DITTO in tokens[152] and tokens[150] == [START, END]
 
-    def perplexity(n):
-        grams = grams_of(tokens[n], order)
-        chances = [models[folds[n]](gram) / words_in(gram[-1]) for gram in grams]
+    def perplexity(n, length=order):
+        grams = [gram[-length:] for gram in grams_of(tokens[n], order)]
+        chances = [models[folds[n]](gram) for gram in grams]
         return math.exp(-sum(map(math.log, chances)) / len(chances))
 
     scores = model.score(corpus).collect()
     assert {row.doc_id: row.n_words for row in scores} == {n: len(tokens[n]) - 2 for n in texts}
     expected = {n: perplexity(n) for n in texts}
     assert {row.doc_id: row.perplexity for row in scores} == pytest.approx(expected, rel=1e-5)
+    expected = {n: perplexity(n, 1) for n in texts}
+    assert {row.doc_id: row.word_perplexity for row in scores} == pytest.approx(expected, rel=1e-5)
+
+
+def test_each_of_many_rare_words_is_learned_with_its_neighbours(spark):
+    # Made-up words: 40,000 of one shape, each used once in either fold.
+    lines = [" ".join(f"w{n}x" for n in range(at, at + 100)) for at in range(0, 40_000, 100)]
+    padded = frame(spark, "text string", [(line + " " * n,) for line in lines for n in range(30)])
+    folded = padded.selectExpr("trim(text)", "pmod(xxhash64(text), 2)", "text").collect()
+    learned = {(line, fold): text for line, fold, text in folded}.values()
+    probes = [lines[-1], " ".join(reversed(lines[-1].split())), lines[-1].replace("w", "v")]
+
+    docs = documents(spark, enumerate(learned))
+    model = KneserNey.train(Corpus.of(docs), docs)
+    scores = model.score(Corpus.of(documents(spark, enumerate(probes)))).orderBy("doc_id")
+    in_order, backwards, unseen = (row.perplexity for row in scores.collect())
+    assert 100 * in_order < backwards != pytest.approx(unseen)
+    assert model.weights.where("length = 1").select("gram").distinct().count() == 2 * 40_002
 
 
 def test_junk_goes_and_clean_documents_stay_among_those_not_learned_from(spark, samples):

@@ -1,11 +1,15 @@
 """Keeping the documents whose perplexity is ordinary for trusted text in their language.
 
 Noise is far less predictable than prose, and stuttering or boilerplate far more, so there is a
-limit on either side. The limits come from quantiles of the trusted documents, not of the corpus:
+limit on either side. The limits are outer quantiles of the trusted documents, not of the corpus:
 those would reject a fixed share of it however clean it is.
 
 The lower limit applies to the perplexity of the words without their context. A good text whose near
 copy was learned from is as predictable as stuttering, but only once its word order is looked at.
+
+Word salad is no less predictable than many a short good text, but context does not help to predict
+it. A text's *disorder* is by how much the log ratio of its two perplexities exceeds that of most
+trusted texts, times the root of its length, since a mean over few words strays further by chance.
 """
 
 from __future__ import annotations
@@ -20,9 +24,9 @@ from pageloom.llm.quality.kneser_ney import ORDER, perplexities
 from pageloom.llm.workspace import settle, workspace
 from pageloom.operators.joins import skew_join
 
-QUANTILES = (0.1, 0.9)
-# The factor by which a perplexity may lie beyond those quantiles.
-SLACK = 3.5
+QUANTILES = (0.005, 0.995)
+# The share of trusted texts whose disorder is zero or less.
+ORDERLY = 0.9
 # A language with fewer distinct trusted texts takes the quantiles of all languages together.
 LEAST_TRUSTED = 30
 
@@ -32,44 +36,66 @@ def classify_quality(
     trusted: DataFrame,
     order: int = ORDER,
     quantiles: tuple[float, float] = QUANTILES,
-    slack: float = SLACK,
 ) -> DataFrame:
-    """Each ``doc_id`` with ``lang``, ``n_words``, two perplexities, their limits and ``keep``.
+    """Each ``doc_id`` with ``lang``, ``n_words``, three measures, their limits and ``keep``.
+
+    ``least_perplexity`` limits ``word_perplexity``, ``most_perplexity`` limits ``perplexity``, and
+    ``most_disorder`` limits ``disorder``.
 
-    ``least_perplexity`` limits ``word_perplexity``, and ``most_perplexity`` limits ``perplexity``.
     ``trusted`` lists by ``doc_id`` the documents to learn from. Copies count once in the quantiles,
-    and a perplexity at a limit passes. A null or blank text is never kept, and one of any length is
+    and a measure at its limit passes. A null or blank text is never kept, and one of any length is
     scored whole. A null language takes the limits of all languages, and without trusted text there
     are none. Null and repeated ids follow ``Corpus.of``, other columns are ignored, and an empty
     table gives an empty result.
     """
-    corpus = Corpus.of(docs)
+    corpus, (low, high) = Corpus.of(docs), quantiles
     with workspace(corpus.rows.sparkSession) as keep:
         scores = perplexities(corpus, trusted, order)
-        scores = settle(scores.join(corpus.rows.select("doc_id", "lang"), "doc_id"))
-        standard = scores.where("n_words > 0").join(trusted.select("doc_id"), "doc_id", "left_semi")
-        least = F.percentile_approx("word_perplexity", quantiles[0], 100_000)
-        most = F.percentile_approx("perplexity", quantiles[1], 100_000)
-        usual = F.array(least, most).alias("usual")
-        ranges = settle(
-            standard.select("lang", "perplexity", "word_perplexity")
-            .distinct()
-            .rollup("lang")
-            .agg(usual, F.count("*").alias("texts"), F.grouping("lang").alias("pooled"))
-        )
-        pooled = ranges.where("pooled = 1 AND texts > 0").first()
-        by_language = ranges.where(f"texts >= {LEAST_TRUSTED}").select("lang", "usual")
-        usual = F.coalesce("usual", F.lit(pooled.usual if pooled else [0.0, math.inf]))
-        judged = skew_join(scores, by_language, "lang", "left").select(
-            "doc_id",
-            "lang",
-            "n_words",
-            "perplexity",
-            "word_perplexity",
-            (usual[0] / slack).alias("least_perplexity"),
-            (usual[1] * slack).alias("most_perplexity"),
+        scores = _with_quantiles(
+            scores.join(corpus.rows.select("doc_id", "lang"), "doc_id").selectExpr(
+                "*", "ln(perplexity / word_perplexity) AS ratio"
+            ),
+            trusted,
+            least_perplexity=("word_perplexity", low, 0.0),
+            most_perplexity=("perplexity", high, math.inf),
+            usual_ratio=("ratio", ORDERLY, 0.0),
         )
-        passes = (
-            "n_words > 0 AND word_perplexity >= least_perplexity AND perplexity <= most_perplexity"
+        scores = scores.selectExpr("*", "(ratio - usual_ratio) * sqrt(n_words + 1) AS disorder")
+        scores = _with_quantiles(scores, trusted, most_disorder=("disorder", high, math.inf))
+        return keep(
+            scores.selectExpr(
+                "doc_id",
+                "lang",
+                "n_words",
+                "perplexity",
+                "word_perplexity",
+                "disorder",
+                "least_perplexity",
+                "most_perplexity",
+                "most_disorder",
+                "n_words > 0 AND word_perplexity >= least_perplexity"
+                " AND perplexity <= most_perplexity AND disorder <= most_disorder AS keep",
+            )
         )
-        return keep(judged.withColumn("keep", F.expr(passes)))
+
+
+def _with_quantiles(
+    scores: DataFrame, trusted: DataFrame, **wanted: tuple[str, float, float]
+) -> DataFrame:
+    """Add quantiles of each language's trusted texts, given as (measure, share, default)."""
+    scores = settle(scores)
+    standard = scores.where("n_words > 0").join(trusted.select("doc_id"), "doc_id", "left_semi")
+    measures, shares, defaults = zip(*wanted.values())
+    usual = F.array(*(F.percentile_approx(*pair, 100_000) for pair in zip(measures, shares)))
+    ranges = settle(
+        standard.drop("doc_id")
+        .distinct()
+        .rollup("lang")
+        .agg(usual.alias("usual"), F.count("*").alias("texts"), F.grouping("lang").alias("pooled"))
+    )
+    pooled = ranges.where("pooled = 1 AND texts > 0").first()
+    by_language = ranges.where(f"texts >= {LEAST_TRUSTED}").select("lang", "usual")
+    usual = F.coalesce("usual", F.lit(pooled.usual if pooled else list(defaults)))
+    return skew_join(scores, by_language, "lang", "left").select(
+        *scores.columns, *(usual[place].alias(name) for place, name in enumerate(wanted))
+    )

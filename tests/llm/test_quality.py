@@ -1,6 +1,7 @@
 """The Kneser-Ney model against its textbook recursion, and the classifier on held-out labels."""
 
 import math
+import string
 from collections import Counter, defaultdict
 from random import Random
 
@@ -9,7 +10,12 @@ import pytest
 
 from pageloom.llm.corpus import Corpus
 from pageloom.llm.quality.classifier import classify_quality
-from pageloom.llm.quality.kneser_ney import FALLBACK_DISCOUNTS, KneserNey, modified_discounts
+from pageloom.llm.quality.kneser_ney import (
+    FALLBACK_DISCOUNTS,
+    KneserNey,
+    modified_discounts,
+    perplexities,
+)
 from pageloom.llm.quality.vocabulary import (
     DITTO,
     END,
@@ -96,6 +102,15 @@ def test_sharded_scores_equal_the_recursion_on_the_other_fold(spark, monkeypatch
     assert {row.doc_id: row.word_perplexity for row in scores} == pytest.approx(expected, rel=1e-5)
 
 
+def test_folds_that_take_turns_give_the_same_scores(spark, monkeypatch):
+    rng = Random(5)
+    texts = {n: prose(rng, rng.randrange(40), 30) for n in range(60)} | {60: None}
+    corpus, trusted = Corpus.of(documents(spark, texts.items())), spark.range(40).toDF("doc_id")
+    together = bag(perplexities(corpus, trusted, 2))
+    monkeypatch.setattr("pageloom.llm.quality.kneser_ney._BOTH_FOLDS_BYTES", 0)
+    assert bag(perplexities(corpus, trusted, 2)) == together and len(together) == len(texts)
+
+
 def test_each_of_many_rare_words_is_learned_with_its_neighbours(spark):
     # Made-up words: 40,000 of one shape, each used once in either fold.
     lines = [" ".join(f"w{n}x" for n in range(at, at + 100)) for at in range(0, 40_000, 100)]
@@ -124,6 +139,44 @@ def test_junk_goes_and_clean_documents_stay_among_those_not_learned_from(spark,
     assert len(bag(judged, "lang", "most_perplexity")) == len(bag(judged, "most_perplexity")) == 4
 
 
+@pytest.mark.parametrize(
+    "scale",
+    [
+        "sf0.1",
+        pytest.param(
+            "sf0.01",
+            marks=pytest.mark.xfail(
+                reason="with a few hundred trusted texts, a sixth of the word salad passes",
+                raises=AssertionError,
+                strict=True,
+            ),
+        ),
+    ],
+)
+def test_shuffled_words_and_random_letters_go(spark, samples, scale):
+    docs, labels = (
+        read_table(spark, str(samples / scale), name) for name in ("documents", "labels")
+    )
+    docs, trusted = docs.select("doc_id", "text", "lang"), labels.where("quality = 1")
+    originals = docs.join(trusted, "doc_id", "left_semi").where("length(text) > 1000")
+    # Good texts are corrupted on purpose: these rows are made up for the test.
+    rng, rows = Random(0), []
+    for _, text, lang in sorted(originals.collect()):
+        words = rng.sample(text.split(), len(text.split()))
+        letters = ("".join(rng.choices(string.ascii_lowercase, k=len(word))) for word in words)
+        for corrupted in (words, letters):
+            rows.append((-1 - len(rows), " ".join(corrupted), lang))
+    made_up = frame(spark, "doc_id bigint, text string, lang string", rows)
+    kept = dict(classify_quality(docs.union(made_up), trusted).select("doc_id", "keep").collect())
+
+    def share_kept(chosen):
+        return sum(kept[row[0]] for row in chosen) / len(chosen)
+
+    assert share_kept(rows[::2]) <= 0.1
+    assert share_kept(rows[1::2]) <= 0.02
+    assert share_kept(originals.collect()) >= 0.98
+
+
 def test_without_trusted_text_only_blank_documents_go(spark):
     docs = documents(
         spark, [(1, "any words", "en"), (2, "any words", None), (3, " ", "en"), (4, None)]

@@ -4,8 +4,8 @@ Each vector keeps a list of neighbours: its *links*, those at the threshold or a
 *spare* ones below it. Random hyperplanes give the first lists. Then, since a neighbour's neighbour
 is likely a neighbour, the members of each changed list are compared with each other and with those
 that list its owner, until a pass finds no new link. A list grows with its links, so no group is too
-large for it. Last, some vectors are compared with all; if too many of their links are missing, the
-search goes on.
+large for it. Last, a fixed share of the vectors is compared with all; if too many of their links
+are missing, the search goes on.
 
 Equal vectors are searched as one. Linked vectors pool their lists, and a large pool is compared
 tile by tile, so a task's memory is bounded. Every link between different vectors is still listed,
@@ -36,7 +36,7 @@ _EDGES = "id bigint, neighbour bigint, cosine double"
 
 @dataclass(frozen=True)
 class Descent:
-    """How to search. ``audit_queries`` bounds the only rows that are collected and broadcast."""
+    """How to search. ``audit_queries`` sizes the only rows that are collected and broadcast."""
 
     threshold: float = 0.9
     spare_neighbours: int = 6
@@ -49,6 +49,8 @@ class Descent:
     least_recall: float = 0.95
     audit_queries: int = 2000
     most_attempts: int = 5
+    # The audit takes as many blocks of about ``audit_queries`` vectors as cover this share of all.
+    audit_share: float = 0.02
 
 
 @dataclass(frozen=True)
@@ -56,12 +58,13 @@ class NeighbourGraph:
     """The ``links`` (``id`` < ``neighbour``, ``cosine``) between distinct vectors.
 
     ``members`` gives each ``vec_id`` the ``id`` that stands for its vector and that vector's number
-    of ``copies``. ``recall`` is the mean share of an audited vector's true links that were found.
+    of ``copies``. ``recall`` is the mean share of an audited vector's true links that were found,
+    or ``None`` if no audited vector has one.
     """
 
     links: DataFrame
     members: DataFrame
-    recall: float
+    recall: float | None
 
 
 def link_similar(vectors: DataFrame, descent: Descent = Descent()) -> NeighbourGraph:
@@ -75,7 +78,10 @@ def link_similar(vectors: DataFrame, descent: Descent = Descent()) -> NeighbourG
         while search.refine():
             pass
         links = search.links()
-        if (recall := search.audit(links, attempt)) >= descent.least_recall:
+        if (recall := search.audit(links, attempt)) is None:
+            logger.warning("The recall is unknown: no audited vector has a near copy")
+            break
+        if recall >= descent.least_recall:
             break
     else:
         logger.warning("The neighbour search ended with a recall of only %.3f", recall)
@@ -88,7 +94,8 @@ def embedding_groups(vectors: DataFrame, descent: Descent = Descent()) -> DataFr
     A component is named by its least id, and that vector is kept. One that is null, empty or zero,
     or has a null or non-finite component, links with nothing, and vectors of different lengths do
     not link. A row without an id is left out; rows that share one are one row, with the greatest
-    vector. Other columns are ignored, and an empty table gives an empty result.
+    vector. Other columns are ignored, and an empty table gives an empty result. The recall is null
+    if the audit met no link to measure it by.
     """
     with workspace(vectors.sparkSession) as keep:
         graph = link_similar(vectors, descent)
@@ -104,8 +111,7 @@ def embedding_groups(vectors: DataFrame, descent: Descent = Descent()) -> DataFr
                 "copies - 1 + coalesce(others, 0) AS n_links",
                 "component_id",
                 "vec_id = component_id AS kept",
-                f"double({graph.recall}) AS recall",
-            )
+            ).withColumn("recall", F.lit(graph.recall).cast("double"))
         )
 
 
@@ -176,11 +182,21 @@ class _Search:
         linked = self.edges.where(F.col("cosine") >= self.descent.threshold)
         return settle(linked.groupBy(*ends).agg(F.max("cosine").alias("cosine")))
 
-    def audit(self, links: DataFrame, attempt: int) -> float:
-        """The recall of ``links`` for a sample of vectors, each compared with all others."""
-        threshold, limit = self.descent.threshold, self.descent.audit_queries
+    def audit(self, links: DataFrame, attempt: int) -> float | None:
+        """The recall of ``links`` for a random share of the vectors, if any of them has a link."""
+        block_size = self.descent.audit_queries
         draw = F.expr(f"shiftrightunsigned(xxhash64({attempt}, id), 11) / pow(2, 53)")
-        sample = self.points.where(draw * self.size < limit).orderBy(draw).limit(limit).toArrow()
+        ends = links.selectExpr("explode(array(id, neighbour)) AS id")
+        total, measured = 0.0, 0
+        for block in range(math.ceil(self.size * self.descent.audit_share / block_size)):
+            chosen = F.floor(draw * self.size / block_size) == block
+            shares = self._found_shares(self.points.where(chosen).toArrow(), ends.where(chosen))
+            total, measured = total + math.fsum(shares), measured + len(shares)
+        return total / measured if measured else None
+
+    def _found_shares(self, sample: pa.Table, ends: DataFrame) -> list[float]:
+        """For each vector of ``sample`` that has true links, the share of them among ``ends``."""
+        threshold = self.descent.threshold
         ids, grouped = sample["id"].to_numpy(), unit_vectors(sample["embedding"].combine_chunks())
         by_length = {units.shape[1]: (ids[rows], units) for rows, units in grouped}
         queries = self.points.sparkSession.sparkContext.broadcast(by_length)
@@ -195,11 +211,10 @@ class _Search:
 
         counted = self.points.mapInArrow(true_links, "id bigint, near bigint").groupBy("id")
         expected = counted.agg((F.sum("near") - 1).alias("expected")).where("expected > 0")
-        found = links.selectExpr("explode(array(id, neighbour)) AS id").groupBy("id").count()
-        shares = expected.join(found, "id", "left")
-        (recall,) = shares.selectExpr("avg(least(coalesce(count, 0) / expected, 1))").first()
-        queries.unpersist()
-        return 1.0 if recall is None else recall
+        both = expected.join(ends.groupBy("id").count(), "id", "left")
+        shares = both.selectExpr("least(coalesce(count, 0) / expected, 1)").collect()
+        queries.destroy()
+        return [share for (share,) in shares]
 
     def _compare(self, pools: DataFrame) -> None:
         """Compare the members of each pool and merge what they find into the lists."""

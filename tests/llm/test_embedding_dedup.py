@@ -6,7 +6,7 @@ import math
 import numpy as np
 import pytest
 
-from pageloom.llm.embedding_dedup import Descent, embedding_groups, link_similar
+from pageloom.llm.embedding_dedup import Descent, _Search, embedding_groups, link_similar
 from tests.builders import bag, frame
 from tests.llm import plain
 
@@ -56,5 +56,28 @@ def test_the_audit_measures_what_a_weak_search_misses(spark, caplog):
     assert "recall of only" in caplog.text
 
 
+def test_the_audit_grows_with_the_table(spark):
+    centres = np.random.default_rng(1).normal(size=(2500, 64))
+    vectors = np.concatenate([centres, centres + 0.01])
+    points = frame(spark, "id bigint, embedding array<double>", enumerate(vectors.tolist()))
+    search, audited = _Search(points, Descent(audit_queries=25)), []
+    measure = search._found_shares
+
+    def recording(sample, ends):
+        audited.append(sample["id"].to_pylist())
+        return measure(sample, ends)
+
+    search._found_shares = recording
+    recall = search.audit(spark.range(1000).selectExpr("id", "id + 2500 AS neighbour"), 0)
+    ids = [n for block in audited for n in block]
+    assert len(set(ids)) == len(ids) > 75 and max(map(len, audited)) < 50
+    assert recall == pytest.approx(np.mean([n % 2500 < 1000 for n in ids]))
+
+
+def test_a_recall_that_no_link_measures_is_null(spark):
+    groups = embedding_groups(frame(spark, COLUMNS, enumerate(np.eye(4).tolist())))
+    assert bag(groups, "n_links", "recall") == {(0, None): 4}
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert embedding_groups(frame(spark, COLUMNS, [])).isEmpty()

@@ -16,6 +16,7 @@ from pageloom.llm.kernels.arrays import mix, offsets_of, ranges, rolling, runs
 BLOCK_BYTES = 2 << 20
 
 WHITE_SPACE = b" \t\n\v\f\r"
+NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
 # Words up to this length are hashed eight bytes at a time, all at once; longer ones one by one.
 _SHORT_WORD = 64

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pageloom.llm.alignment.links import align_tokens
+from pageloom.llm.alignment.support import count_pairs, pair_support
 from pageloom.llm.chat.formatting import format_conversations
 from pageloom.llm.decontamination import find_contamination
 from pageloom.llm.embedding_dedup import Descent, embedding_groups
@@ -17,8 +19,11 @@ from pageloom.llm.jaccard_join import similarity_groups
 from pageloom.llm.language_id import identify_languages, train_language_model
 from pageloom.llm.packing import cut_pieces, pack_pieces
 from pageloom.llm.quality.classifier import classify_quality
+from pageloom.llm.resampling import draw_documents
 from pageloom.llm.substring_dedup import remove_repeats
 from pageloom.llm.suffix_dedup import remove_repeated_bytes
+from pageloom.llm.toxicity import score_toxicity, train_toxicity_model
+from pageloom.llm.workspace import settle, workspace
 from pageloom.sources.tables import read_table
 
 
@@ -108,3 +113,39 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by its perplexity under a model of the trusted ones."""
     docs = read_table(spark, data_dir, "documents")
     return classify_quality(docs, trusted_documents(spark, data_dir))
+
+
+def drawn_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark, and draw five in a hundred."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    drawn = draw_documents(docs, benchmark, percent=5, least_words=20, seed=42)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity, having learned from the labels of four fifths of them."""
+    held_out = F.expr("crc32(string(doc_id)) % 5 = 0")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out)
+    model = train_toxicity_model(docs.join(labels.distinct(), "doc_id"))
+    marked = docs.withColumn("held_out", held_out)
+    return score_toxicity(marked, model, carry=["doc_id", "held_out"])
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align every document's tokens under two tokenizers, and tell how common its links are."""
+    with workspace(spark) as keep:
+        aligned = settle(
+            align_tokens(read_table(spark, data_dir, "documents")).selectExpr(
+                "* EXCEPT (groups)", "if(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256"
+            )
+        )
+        support = pair_support(aligned, settle(count_pairs(aligned)))
+        return keep(
+            aligned.join(support, "doc_id", "left").selectExpr(
+                *("doc_id", "n_a", "n_b", "n_groups", "n_links"),
+                "zeroifnull(n_best) AS n_best",
+                "zeroifnull(count_sum) AS count_sum",
+                "groups_sha256",
+            )
+        )

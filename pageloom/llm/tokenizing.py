@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import os
 import re
+from abc import ABC, abstractmethod
+from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
 
@@ -27,22 +29,43 @@ _UNSETTLED_CHARACTER = r"[^\x01-\x{4FF}\x{2010}-\x{2027}]"
 _BETWEEN_WORDS, _BETWEEN_WORDS_ID = "\0", 2**31
 # The cache starts afresh when its words take more bytes than this.
 _CACHE_BYTES = 8 << 20
+# In a file a printable byte stands for itself, and the others for the characters from U+0100.
+_HIDDEN = [code for code in range(256) if not chr(code).isprintable() or code == 0x20]
+_BYTE_OF = {256 + place: code for place, code in enumerate(_HIDDEN)}
 
+# The ids of some texts or words, end to end, and how many each has.
+Encoded = tuple[np.ndarray, np.ndarray]
+Encoder = Callable[[list[bytes]], Encoded]
 
-def read_tokenizer(path: str | None = None) -> dict:
-    """The arguments of a ``CachingTokenizer``; by default for a file in ``$TOKENIZER_DIR``."""
+
+def tokenizer_file(path: str | None, default_name: str) -> Path:
+    """The file at ``path``, or else the one called ``default_name`` in ``$TOKENIZER_DIR``."""
     if path is None and "TOKENIZER_DIR" not in os.environ:
         raise ValueError("give the path of a tokenizer file, or set TOKENIZER_DIR")
-    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    definition = file.read_text(encoding="utf-8")
-    settings = json.loads(definition)
+    return Path(path) if path else Path(os.environ["TOKENIZER_DIR"], default_name)
+
+
+def read_tokenizer(path: str | None = None, special_tokens: bool = True) -> dict:
+    """The arguments of a ``CachingTokenizer``; by default for a file in ``$TOKENIZER_DIR``.
+
+    Without ``special_tokens``, their strings inside a text are ordinary text.
+    """
+    settings = json.loads(tokenizer_file(path, DEFAULT_TOKENIZER).read_text(encoding="utf-8"))
+    settings["added_tokens"] = [
+        token for token in settings["added_tokens"] if special_tokens or not token["special"]
+    ]
     return {
-        "definition": definition,
+        "definition": json.dumps(settings),
         "added_tokens": [token["content"] for token in settings["added_tokens"]],
         "ranks": _merge_ranks(settings["model"]) if _is_plain_byte_bpe(settings) else None,
     }
 
 
+def entry_bytes(entry: str) -> bytes:
+    """The bytes that an entry of a byte-level vocabulary stands for."""
+    return entry.translate(_BYTE_OF).encode("latin-1", errors="replace")
+
+
 def _is_plain_byte_bpe(settings: dict) -> bool:
     """Whether texts are split by ``_SPLIT_PATTERN`` alone, so that a space starts a new word."""
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
@@ -61,38 +84,21 @@ def _is_plain_byte_bpe(settings: dict) -> bool:
 
 def _merge_ranks(model: dict) -> dict[bytes, int] | None:
     """The id of each token's bytes, if ids are in the order of the merges that make them."""
-    # In the file a printable byte stands for itself, and the others for the characters from U+0100.
-    hidden = [code for code in range(256) if not chr(code).isprintable() or code == 0x20]
-    byte_of = {256 + place: code for place, code in enumerate(hidden)}
-    singles = [chr(code) for code in range(256 + len(hidden)) if code not in hidden]
+    singles = [chr(code) for code in range(256 + len(_HIDDEN)) if code not in _HIDDEN]
     merged = ["".join(merge).replace(" ", "") for merge in model["merges"]]
     ids = model["vocab"]
     if not ids.keys() >= {*singles} or merged != sorted(merged, key=ids.get):
         return None
-    return {token.translate(byte_of).encode("latin-1"): ids[token] for token in singles + merged}
+    return {entry_bytes(token): ids[token] for token in singles + merged}
 
 
-class CachingTokenizer:
-    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated.
+class WordCache(ABC):
+    """Encodes texts word by word, where no token can span two words, and remembers the words."""
 
-    With the ``ranks`` of a byte-level BPE, words are encoded apart and remembered. Ordinary new
-    words are merged by ``tiktoken``, which applies the same merges several times faster. Without
-    ranks, a whole text is one word.
-    """
-
-    def __init__(self, definition: str, added_tokens: list[str], ranks: dict | None) -> None:
-        self._definition, self._merger = definition, None
-        self._unusual = "|".join([_UNSETTLED_CHARACTER, *(rf"\Q{text}\E" for text in added_tokens)])
-        if ranks:
-            self._merger = tiktoken.Encoding(
-                "words",
-                pat_str=_SPLIT_PATTERN,
-                mergeable_ranks=ranks,
-                special_tokens={_BETWEEN_WORDS: _BETWEEN_WORDS_ID},
-            )
+    def __init__(self) -> None:
         self._forget()
 
-    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, column: pa.Array) -> Encoded:
         """The ids of all texts, end to end, and how many each has. A null text has none."""
         words, first_words = self._split(column)
         coded = words.dictionary_encode()
@@ -101,23 +107,20 @@ class CachingTokenizer:
         ids = self._ids[ranges(offsets_of(self._counts)[entries], counts)]
         return ids, np.diff(offsets_of(counts)[first_words])
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+    @abstractmethod
+    def _opens_word(self, codes: np.ndarray) -> np.ndarray | bool:
+        """Whether a word may start at each byte but the first and the last."""
+
+    @abstractmethod
+    def _encoders(self, words: pa.Array) -> list[tuple[np.ndarray, Encoder]]:
+        """Masks that divide new words among the functions that encode them."""
 
     def _split(self, column: pa.Array) -> tuple[pa.Array, np.ndarray]:
         texts = Texts.of(column)
         codes = np.delete(texts.codes, texts.starts + texts.lengths)
         borders = offsets_of(texts.lengths)
         opens = np.zeros(len(codes) + 1, bool)
-        if self._merger:
-            # Next to other white space, which may be of any Unicode kind, a space is left alone.
-            after_visible = (codes[:-2] > 0x20) & (codes[:-2] < 0x7F)
-            before_letter = (codes[2:] | 0x20) - np.uint8(ord("a")) < 26
-            opens[1:-2] = (codes[1:-1] == 0x20) & (after_visible | before_letter)
+        opens[1:-2] = self._opens_word(codes)
         opens[borders] = True
         cuts = np.flatnonzero(opens)
         return binary_column(codes, np.diff(cuts)), np.searchsorted(cuts, borders)
@@ -132,31 +135,67 @@ class CachingTokenizer:
         entries[found[found >= 0]] = np.flatnonzero(found >= 0)
         missing = np.flatnonzero(entries < 0)
 
-        unusual = pc.match_substring_regex(words.take(missing).view(pa.string()), self._unusual)
-        unusual = unusual.to_numpy(zero_copy_only=False) | (self._merger is None)
-        for new, encode in (
-            (missing[~unusual], self._merge),
-            (missing[unusual], self._encode_each),
-        ):
-            if len(new):
+        for chosen, encode in self._encoders(words.take(missing)):
+            if len(new := missing[chosen]):
                 entries[new] = len(self._words) + np.arange(len(new))
                 ids, counts = encode(words.take(new).to_numpy(zero_copy_only=False).tolist())
                 self._words = pa.concat_arrays([self._words, words.take(new)])
                 self._ids, self._counts = np.append(self._ids, ids), np.append(self._counts, counts)
         return entries
 
-    def _merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def _forget(self) -> None:
+        self._words = pa.array([], pa.binary())
+        self._ids, self._counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+
+class CachingTokenizer(WordCache):
+    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated.
+
+    With the ``ranks`` of a byte-level BPE, words are encoded apart and remembered. Ordinary new
+    words are merged by ``tiktoken``, which applies the same merges several times faster. Without
+    ranks, a whole text is one word.
+    """
+
+    def __init__(self, definition: str, added_tokens: list[str], ranks: dict | None) -> None:
+        super().__init__()
+        self._definition, self._merger = definition, None
+        self._unusual = "|".join([_UNSETTLED_CHARACTER, *(rf"\Q{text}\E" for text in added_tokens)])
+        if ranks:
+            self._merger = tiktoken.Encoding(
+                "words",
+                pat_str=_SPLIT_PATTERN,
+                mergeable_ranks=ranks,
+                special_tokens={_BETWEEN_WORDS: _BETWEEN_WORDS_ID},
+            )
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    def _opens_word(self, codes: np.ndarray) -> np.ndarray | bool:
+        if self._merger is None:
+            return False
+        # Next to other white space, which may be of any Unicode kind, a space is left alone.
+        after_visible = (codes[:-2] > 0x20) & (codes[:-2] < 0x7F)
+        before_letter = (codes[2:] | 0x20) - np.uint8(ord("a")) < 26
+        return (codes[1:-1] == 0x20) & (after_visible | before_letter)
+
+    def _encoders(self, words: pa.Array) -> list[tuple[np.ndarray, Encoder]]:
+        unusual = pc.match_substring_regex(words.view(pa.string()), self._unusual)
+        unusual = unusual.to_numpy(zero_copy_only=False) | (self._merger is None)
+        return [(~unusual, self._merge), (unusual, self._encode_each)]
+
+    def _merge(self, words: list[bytes]) -> Encoded:
         text = _BETWEEN_WORDS.encode().join([*words, b""]).decode(errors="replace")
         ids = self._merger.encode_to_numpy(text, allowed_special="all")
         is_end = ids == _BETWEEN_WORDS_ID
         return ids[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1
 
-    def _encode_each(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_each(self, words: list[bytes]) -> Encoded:
         texts = (word.decode(errors="replace") for word in words)
         encoded = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
         ids = [np.array(encoding.ids, np.uint32) for encoding in encoded]
         return np.concatenate(ids), np.array([*map(len, ids)])
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.binary())
-        self._ids, self._counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)

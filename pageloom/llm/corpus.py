@@ -14,6 +14,9 @@ from pageloom.functions.expressions import quote
 from pageloom.llm.kernels.text import BLOCK_BYTES, blocks_of
 from pageloom.llm.workspace import settle
 
+# The most rows of ids and labels that are broadcast, at some 50 bytes each.
+BROADCAST_IDS = 4_000_000
+
 
 @dataclass(frozen=True)
 class Corpus:
@@ -59,6 +62,12 @@ class Corpus:
         return kept.select(*map(quote, self.rows.columns))
 
 
+def as_lookup(labels: DataFrame) -> DataFrame:
+    """Store narrow rows that texts are to be joined with; if they are few, no text will move."""
+    stored = settle(labels.distinct())
+    return F.broadcast(stored) if stored.count() <= BROADCAST_IDS else stored
+
+
 def map_blocks(
     rows: DataFrame,
     work: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pageloom.llm.alignment.links import align_tokens
 from pageloom.llm.alignment.support import count_pairs, pair_support
 from pageloom.llm.chat.formatting import format_conversations
+from pageloom.llm.corpus import as_lookup
 from pageloom.llm.decontamination import find_contamination
 from pageloom.llm.embedding_dedup import Descent, embedding_groups
 from pageloom.llm.html.extraction import extract_main_text, train_labeller
@@ -127,7 +128,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.expr("crc32(string(doc_id)) % 5 = 0")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out)
-    model = train_toxicity_model(docs.join(labels.distinct(), "doc_id"))
+    model = train_toxicity_model(docs.join(as_lookup(labels), "doc_id"))
     marked = docs.withColumn("held_out", held_out)
     return score_toxicity(marked, model, carry=["doc_id", "held_out"])
 

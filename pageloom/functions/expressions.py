@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,9 +19,16 @@ def text_literal(text: str) -> str:
     return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
 
 
-def bucket_sql(column: str, buckets: int = 32) -> str:
-    """SQL that deals the values of a column, however many or odd, into a fixed set of buckets."""
-    return f"pmod(xxhash64({quote(column)}), {buckets})"
+def folder_name(value: str) -> str:
+    """A name of lower-case letters, digits and dashes, which any file system takes."""
+    return re.sub("[^a-z0-9]+", "-", value.lower()) or "-"
+
+
+def folder_name_sql(column: str, known: Iterable[str], others: int = 4) -> str:
+    """SQL for a safe folder name: its own for each ``known`` value, one of a few for the rest."""
+    cases = "".join(f"WHEN {text_literal(name)} THEN '{folder_name(name)}' " for name in known)
+    rest = f"concat('other-', pmod(xxhash64({quote(column)}), {others}))"
+    return f"CASE {quote(column)} {cases}ELSE {rest} END" if cases else rest
 
 
 def literal_map(pairs: Mapping) -> Column:

@@ -18,6 +18,8 @@ COLUMN_TYPES = {
     "list": T.ArrayType(T.StringType()),
     "object": T.MapType(T.StringType(), T.StringType()),
 }
+# How Spark's name for a variant's type starts, for all of these but numbers.
+_VARIANT_TYPES = {"STRING": "text", "BOOLEAN": "flag", "ARRAY": "list", "OBJECT": "object"}
 
 
 def parse_record(line: str) -> Column:
@@ -37,13 +39,17 @@ def fold_names(record: Column) -> Column:
 def value_type(value: Column) -> Column:
     """Which of ``COLUMN_TYPES`` a variant has; null for a JSON null."""
     found = F.schema_of_variant(value)
-    return (
-        F.when(found == "STRING", "text")
-        .when(found == "BOOLEAN", "flag")
-        .when(found.startswith("ARRAY"), "list")
-        .when(found.startswith("OBJECT"), "object")
-        .when(found != "VOID", "number")
-    )
+    named = F.when(found == "VOID", None)
+    for start, name in _VARIANT_TYPES.items():
+        named = named.when(found.startswith(start), name)
+    return named.when(found.isNotNull(), "number")
+
+
+def value_type_sql(value: str) -> str:
+    """``value_type`` as SQL."""
+    cases = " ".join(f"WHEN '{start}' THEN '{name}'" for start, name in _VARIANT_TYPES.items())
+    found = f"coalesce(substring_index(schema_of_variant({value}), '<', 1), 'VOID')"
+    return f"CASE {found} {cases} WHEN 'VOID' THEN NULL ELSE 'number' END"
 
 
 def column_value_type(data_type: T.DataType) -> str:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from pageloom.operators.joins import skew_join
 from pageloom.operators.listings import (
+    IS_GOOD_SQL,
+    RESPONSE,
     STRETCH,
     accepted_responses,
     latest_fetches,
@@ -37,6 +39,18 @@ def listed_blocks(block_responses: DataFrame, listings: DataFrame) -> DataFrame:
     return _edges(_blocks(_parsed_responses(block_responses, listings, _BLOCK)))
 
 
+def parse_block_responses(block_responses: DataFrame) -> DataFrame:
+    """Each response with its blocks as ``results``, and what ``judge_listings`` needs of it."""
+    parsed = parse_bodies(block_responses, _BLOCK)
+    return parsed.selectExpr(*RESPONSE, f"{IS_GOOD_SQL} AS good", "has_more", "results")
+
+
+def edges_of(parsed_responses: DataFrame) -> DataFrame:
+    """One edge per block in the results of ``parse_block_responses``."""
+    listed = parsed_responses.selectExpr("source_id AS parent_id", "fetch_id", "page_no", "results")
+    return _edges(_blocks(listed))
+
+
 def children(block_responses: DataFrame) -> DataFrame:
     """The edges from each parent to the blocks of its latest listing."""
     latest = latest_fetches(block_responses)

@@ -8,8 +8,9 @@ it is joined to the next.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pageloom.functions.properties import leading_title_fragment, parse_properties
@@ -93,8 +94,8 @@ def build_catalog(workbooks: DataFrame, edges: DataFrame) -> DataFrame:
 
 def without_skipped(tables: DataFrame, skipped: Sequence[str] = SKIPPED_TABLES) -> DataFrame:
     """Leave out the rows of tables that are never extracted."""
-    name = F.col("table_name")
-    return tables.where(name.isNull() | ~name.isin(*skipped))
+    # Spark takes only plain comparisons for selective, and builds Bloom filters only behind those.
+    return reduce(lambda rows, name: rows.where(~rows.table_name.eqNullSafe(name)), skipped, tables)
 
 
 def nest_catalog(workbooks: DataFrame, edges: DataFrame) -> DataFrame:
@@ -152,6 +153,46 @@ def compare_catalogs(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def changed_rows(old: DataFrame, new: DataFrame, *doubtful: DataFrame) -> DataFrame:
+    """The whole rows that are in just one of two catalogs, and any that are ``doubtful``.
+
+    Their ``change`` is ``gained`` if they are in the new catalog, and ``lost`` if not.
+    """
+    sides = [
+        rows.select(*CATALOG_COLUMNS, F.lit(side).alias("side"))
+        for side, rows in enumerate([old, new, *doubtful])
+    ]
+    rows = reduce(DataFrame.union, sides).groupBy(*CATALOG_COLUMNS)
+    compared = rows.agg(
+        F.expr("if(any(side = 1), 'gained', 'lost') AS change"),
+        F.expr("any(side = 0) != any(side = 1) OR any(side > 1) AS differs"),
+    )
+    return compared.where("differs").drop("differs")
+
+
+def explain_changes(changes: DataFrame) -> DataFrame:
+    """Add to ``changed_rows`` a ``reason``: ``renamed``, ``reassigned``, ``added`` or ``removed``."""
+    in_workbook = Window.partitionBy("table_id", "workbook_id")
+    is_renamed = F.min("change").over(in_workbook) != F.max("change").over(in_workbook)
+    marked = changes.withColumn("renamed", is_renamed)
+    tables = marked.where("NOT renamed").groupBy("table_id")
+    moves = tables.agg(F.expr("min(change) != max(change) AS reassigned"))
+    return skew_join(marked, moves, "table_id", "left").selectExpr(
+        *changes.columns,
+        """CASE WHEN renamed THEN 'renamed'
+                WHEN reassigned THEN 'reassigned'
+                WHEN change = 'gained' THEN 'added'
+                ELSE 'removed' END AS reason""",
+    )
+
+
+def with_table_ids(pages: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add the ``table_id`` of the only table of a page's name in its workbook, or else null."""
+    place = ["workbook_id", "table_name"]
+    only_id = F.expr("if(min(table_id) = max(table_id), min(table_id), NULL) AS table_id")
+    return skew_join(pages, catalog.groupBy(*place).agg(only_id), place, "left")
+
+
 def check_table_names(catalog: DataFrame, entity_columns: DataFrame) -> DataFrame:
     """Per workbook, the template tables ``missing`` or ``doubled`` and the ``unknown`` ones.
 

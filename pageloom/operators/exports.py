@@ -6,7 +6,8 @@ white space, a *record* if it is one JSON object, and *bad* otherwise.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +21,15 @@ from pageloom.functions.records import (
     fold_names,
     parse_record,
     value_type,
+    value_type_sql,
 )
 from pageloom.functions.text import has_content
 
 # Working columns of this library, whose names a record cannot be allowed to take.
-_RESERVED_NAMES = "_page_id _version _latest _first _change _part _key_hash _unusable".split()
+_RESERVED_NAMES = """
+    _page_id _version _latest _first _write _bucket _part _key_hash _unusable
+    _other_entity _other__page_id _other__version
+""".split()
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -99,17 +104,34 @@ def add_columns(schema: StructType, types: Mapping[str, str]) -> StructType:
     Spark ignores more than ASCII case in column names, so a column may need another name than its
     records have. It then remembers theirs.
     """
-    names = unique_names(types, taken=[*schema.names, *_RESERVED_NAMES])
-    added = [
-        StructField(name, COLUMN_TYPES[found], metadata={"record_name": original})
-        for name, (original, found) in zip(names, types.items())
-    ]
-    return StructType([*schema, *added])
+    return _extended(schema, [(name, name, found) for name, found in types.items()])
+
+
+def add_typed_columns(schema: StructType, types: Mapping[str, Collection[str]]) -> StructType:
+    """The schema with a column for each record name and each of its types.
+
+    A name's first type has the plain name, and later ones have their own appended: ``size_text``.
+    """
+    stored = {(record_name(column), column_value_type(column.dataType)) for column in schema}
+    named, added = {name for name, _ in stored}, []
+    for name, own_types in types.items():
+        for found in sorted(own_types):
+            if (name, found) not in stored:
+                added.append((f"{name}_{found}" if name in named else name, name, found))
+                named.add(name)
+    return _extended(schema, added)
+
+
+def names_of_several_types(schema: StructType) -> set[str]:
+    """The record names that have more than one column."""
+    return {name for name, columns in Counter(map(record_name, schema)).items() if columns > 1}
 
 
 def to_rows(parsed: DataFrame, schema: StructType) -> DataFrame:
     """The records among parsed lines as rows of ``schema``, each with its line's ``load_id``."""
-    row = F.expr(f"struct({', '.join(map(_value_sql, schema))})").cast(schema.toNullable())
+    shared = names_of_several_types(schema)
+    values = (_value_sql(column, record_name(column) in shared) for column in schema)
+    row = F.expr(f"struct({', '.join(values)})").cast(schema.toNullable())
     # The optimizer takes quadratic time over a projection of many computed columns, but not over
     # the same columns from a generator.
     return parsed.where("fields IS NOT NULL").select(F.inline(F.array(row)))
@@ -142,8 +164,22 @@ def infer_rows(lines: DataFrame) -> DataFrame:
     return to_rows(parse_lines(lines), add_columns(lines.select("load_id").schema, types))
 
 
-def _value_sql(column: StructField) -> str:
+def _extended(schema: StructType, columns: list[tuple[str, str, str]]) -> StructType:
+    """Add columns, each given by its wanted name, its record name and its type."""
+    names = unique_names((wanted for wanted, *_ in columns), [*schema.names, *_RESERVED_NAMES])
+    added = [
+        StructField(name, COLUMN_TYPES[found], metadata={"record_name": original})
+        for name, (_, original, found) in zip(names, columns)
+    ]
+    return StructType([*schema, *added])
+
+
+def _value_sql(column: StructField, own_type_only: bool = False) -> str:
     name = record_name(column)
     if name == "load_id":
         return unfused(name)
-    return f"try_cast(fields[{text_literal(name)}] AS {column.dataType.simpleString()})"
+    value = f"fields[{text_literal(name)}]"
+    cast = f"try_cast({value} AS {column.dataType.simpleString()})"
+    if not own_type_only:
+        return cast
+    return f"if({value_type_sql(value)} = '{column_value_type(column.dataType)}', {cast}, NULL)"

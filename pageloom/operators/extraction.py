@@ -1,31 +1,35 @@
-"""From accepted query responses to raw pages, and the checkpoints that limit them."""
+"""From query responses to bronze rows and raw pages, and the checkpoints that limit them."""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pageloom.operators.discovery import without_skipped
 from pageloom.operators.joins import skew_join
 from pageloom.operators.listings import (
+    LISTING,
     PAGE_STAMP_FIELDS,
-    accepted_responses,
+    RESPONSE,
+    header_columns,
     is_whole_page_sql,
-    listings_of,
     parse_bodies,
     source_freshness,
 )
 
-# What a listing may have been joined with, and passes on to its pages.
-_LISTING_TAGS = ("workbook_id", "table_name", "edited_after")
+# The columns of a raw page, after those that it is tagged with.
+RAW_PAGE = [
+    *("table_id", "fetch_id", "page_no", "pos"),
+    *("page_id", "created_time", "last_edited_time", "properties"),
+]
 
 
-def wanted_responses(query_responses: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The responses of the tables that are extracted, picked out before any body is parsed."""
+def of_extracted_tables(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The rows whose ``source_id`` is a table that is extracted."""
     tables = without_skipped(catalog).selectExpr("table_id AS source_id")
-    return skew_join(query_responses, tables, "source_id", "left_semi")
+    return skew_join(rows, tables, "source_id", "left_semi")
 
 
 def tag_listings(listings: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -40,24 +44,38 @@ def with_checkpoints(listings: DataFrame, checkpoints: DataFrame) -> DataFrame:
     return skew_join(listings, by_source, "source_id", "left")
 
 
-def landed_pages(query_responses: DataFrame, listings: DataFrame) -> DataFrame:
-    """One row per whole page in the accepted responses of ``listings``.
+def with_overlap(checkpoints: DataFrame, overlap: timedelta) -> DataFrame:
+    """Set every ``edited_after`` back by ``overlap``."""
+    return checkpoints.withColumn("edited_after", F.col("edited_after") - F.lit(overlap))
 
-    Whatever is known per table is joined to the small listings first, so the bodies go through a
-    single join.
+
+def pick_responses(responses: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each response whose key is in ``wanted`` once, with the other columns of ``wanted``.
+
+    The choice is made on keys alone, so bodies are shuffled once, by response, which serves both to
+    drop repeats and to join and has no hot key. On large inputs Spark first passes them through a
+    runtime Bloom filter of the wanted ``source_id``s.
+    """
+    # JSON compresses so well that Spark could take the bodies for small and broadcast them.
+    return responses.dropDuplicates(RESPONSE).join(wanted.hint("merge"), RESPONSE)
+
+
+def bronze_rows(responses: DataFrame) -> DataFrame:
+    """Parse each distinct response once, into rows of two kinds that keep its ``edited_after``.
+
+    One of ``kind`` ``response`` is its header. If it is good, each whole page in it gives one of
+    kind ``page``, whether or not the responses before it have arrived.
     """
-    tags = [name for name in _LISTING_TAGS if name in listings.columns]
-    accepted = accepted_responses(query_responses, listings)
+    parsed = parse_bodies(responses, f"struct<{PAGE_STAMP_FIELDS}, properties: string>")
+    items = "posexplode(array_prepend(if(good, results, array()), NULL)) AS (place, page)"
     return (
-        parse_bodies(accepted, f"struct<{PAGE_STAMP_FIELDS}, properties: string>")
-        .selectExpr(*tags, "source_id", "fetch_id", "page_no", "posexplode(results) AS (pos, page)")
-        .where(is_whole_page_sql("page"))
+        parsed.select(*RESPONSE, "edited_after", *header_columns(), "results")
+        .selectExpr("* EXCEPT (results)", items)
+        .where(f"place = 0 OR {is_whole_page_sql('page')}")
         .selectExpr(
-            *tags,
-            "source_id AS table_id",
-            "fetch_id",
-            "page_no",
-            "pos",
+            "if(place = 0, 'response', 'page') AS kind",
+            "* EXCEPT (place, page)",
+            "nullif(place, 0) - 1 AS pos",
             "page.id AS page_id",
             "try_cast(page.created_time AS timestamp) AS created_time",
             "try_cast(page.last_edited_time AS timestamp) AS last_edited_time",
@@ -66,19 +84,31 @@ def landed_pages(query_responses: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
-def tagged_pages(query_responses: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The landed pages of the catalog's tables, with ``workbook_id`` and ``table_name``.
+def accepted_pages(page_rows: DataFrame, listings: DataFrame) -> DataFrame:
+    """The bronze pages in accepted responses of ``listings``, with their listing's columns.
 
-    The catalog is read more than once, so it is best stored.
+    Whatever is known per table is best joined to the small listings first, so that the pages go
+    through this join alone.
     """
-    responses = wanted_responses(query_responses, catalog)
-    return landed_pages(responses, tag_listings(listings_of(responses), catalog))
+    pages = skew_join(page_rows, listings, LISTING)
+    accepted = pages.where("page_no >= 0 AND page_no < accepted_responses")
+    return accepted.withColumnRenamed("source_id", "table_id")
+
+
+def is_past_checkpoint() -> Column:
+    """Whether a page was edited strictly after its ``edited_after``, or has none."""
+    return F.isnull("edited_after") | (F.col("last_edited_time") > F.col("edited_after"))
 
 
-def edited_after_checkpoint(pages: DataFrame, overlap: timedelta = timedelta(0)) -> DataFrame:
-    """Keep the pages edited strictly after their ``edited_after`` less ``overlap``, if any."""
-    start = F.col("edited_after") - F.lit(overlap)
-    return pages.where(start.isNull() | (F.col("last_edited_time") > start)).drop("edited_after")
+def edited_after_checkpoint(pages: DataFrame, earliest: Column | None = None) -> DataFrame:
+    """Keep the pages that are past their checkpoint.
+
+    Parquet cannot compare two columns. Given a constant that is no later than any ``edited_after``,
+    it can skip the row groups in which every page has a checkpoint and none was edited after that.
+    """
+    if earliest is not None:
+        pages = pages.where(F.isnull("edited_after") | (F.col("last_edited_time") > earliest))
+    return pages.where(is_past_checkpoint())
 
 
 def next_checkpoints(
@@ -87,7 +117,8 @@ def next_checkpoints(
     """Where each table's next extraction starts.
 
     Only complete listings move a checkpoint, since the lost part of a broken one may hold older
-    edits. A table whose latest listing broke off is marked as ``held_back``.
+    edits. A table whose latest listing broke off is ``held_back``; one without a listing stays as
+    it was.
     """
     extracted = without_skipped(catalog).selectExpr("table_id", "true AS extracted").distinct()
     freshness = source_freshness(described_listings).withColumnRenamed("source_id", "table_id")
@@ -96,5 +127,5 @@ def next_checkpoints(
         "table_id",
         "edited_after AS previous_checkpoint",
         "greatest(edited_after, if(extracted, fresh_until, NULL)) AS next_checkpoint",
-        "coalesce(lagging, false) AS held_back",
+        "coalesce(lagging, held_back, false) AS held_back",
     )

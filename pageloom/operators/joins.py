@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pageloom.functions.expressions import quote
 
@@ -31,6 +32,13 @@ def skew_join(
     return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
 
 
+def null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An inner, left, semi or anti join on same-named columns, in which null matches null."""
+    theirs = {key: f"_other_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(renamed)) for key, renamed in theirs.items()]
+    return rows.join(other.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, key: str, table_key: str, optional: bool = False
 ) -> DataFrame:

@@ -10,7 +10,7 @@ Listings are judged on small headers, so response bodies are never gathered by l
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pageloom.functions.json_text import parse_object
@@ -21,6 +21,12 @@ HTTP_OK = 200
 STRETCH = 1024
 PAGE_STAMP_FIELDS = "id: string, created_time: string, last_edited_time: string"
 
+LISTING = ["source_id", "fetch_id"]
+RESPONSE = [*LISTING, "page_no"]
+JUDGED_LISTING = [*LISTING, "responses", "accepted_responses", "complete"]
+HEADER = ["good", "has_more", "next_cursor", "result_count", "latest_edit"]
+IS_GOOD_SQL = f"http_status <=> {HTTP_OK} AND results IS NOT NULL"
+
 
 def listing_key(rows: DataFrame) -> list[str]:
     """The columns that identify a listing; ``origin`` is one where both kinds are mixed."""
@@ -52,20 +58,19 @@ def is_whole_page_sql(result: str) -> str:
     )
 
 
-def response_headers(responses: DataFrame) -> DataFrame:
-    """What is needed of each response to judge its listing, without the body."""
-    return parse_bodies(responses).select(
-        *listing_key(responses),
-        "page_no",
-        F.expr(f"http_status <=> {HTTP_OK} AND results IS NOT NULL AS good"),
-        "has_more",
-        "next_cursor",
-        F.array_size("results").alias("result_count"),
-        F.expr(
-            f"array_max(transform(filter(results, page -> {is_whole_page_sql('page')}),"
-            " page -> timestamp(page.last_edited_time))) AS latest_edit"
-        ),
+def header_columns() -> list[Column]:
+    """The ``HEADER`` of a parsed response: what is needed of it to judge its listing."""
+    latest_edit = (
+        f"array_max(transform(filter(results, page -> {is_whole_page_sql('page')}),"
+        " page -> timestamp(page.last_edited_time)))"
     )
+    values = (IS_GOOD_SQL, "has_more", "next_cursor", "array_size(results)", latest_edit)
+    return [F.expr(value).alias(name) for value, name in zip(values, HEADER)]
+
+
+def response_headers(responses: DataFrame) -> DataFrame:
+    """The key and the header of each response, without the body."""
+    return parse_bodies(responses).select(*listing_key(responses), "page_no", *header_columns())
 
 
 def judge_listings(headers: DataFrame) -> DataFrame:
@@ -125,8 +130,11 @@ def accepted_responses(responses: DataFrame, listings: DataFrame, how: str = "in
     return responses.dropDuplicates(key).join(accepted_places(listings).hint("merge"), key, how)
 
 
-def describe_listings(headers: DataFrame) -> DataFrame:
-    """``judge_listings`` plus ``accepted_results``, their ``latest_edit`` and ``last_cursor``."""
+def describe_listings(headers: DataFrame, *more: Column) -> DataFrame:
+    """``judge_listings`` plus ``accepted_results``, their ``latest_edit`` and ``last_cursor``.
+
+    ``more`` are further aggregates over each listing's headers.
+    """
     headers = headers.distinct()
     listings = judge_listings(headers)
     return (
@@ -136,6 +144,7 @@ def describe_listings(headers: DataFrame) -> DataFrame:
             F.expr("sum(if(page_no < accepted_responses, result_count, 0)) AS accepted_results"),
             F.expr("max(if(page_no < accepted_responses, latest_edit, NULL)) AS latest_edit"),
             F.expr("max(if(page_no = accepted_responses - 1, next_cursor, NULL)) AS last_cursor"),
+            *more,
         )
     )
 

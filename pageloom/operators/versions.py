@@ -28,9 +28,9 @@ HAS_VERSION = "_page_id IS NOT NULL AND _version IS NOT NULL"
 def with_own_version(rows: DataFrame, entities: Sequence[str] = ENTITIES) -> DataFrame:
     """Add each row's ``_page_id`` and ``_version``; both are null for an unknown entity.
 
-    Rows that have the two columns keep them, which is how the rules here apply to other entities.
+    Rows that have a ``_page_id`` stay as they are, which is how the rules apply to other entities.
     """
-    if "_version" in rows.columns:
+    if "_page_id" in rows.columns:
         return rows
     columns = {name.lower(): quote(name) for name in rows.columns}
 
@@ -118,7 +118,7 @@ def drop_known_versions(incoming: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def superseded_versions(rows: DataFrame) -> DataFrame:
-    """The page versions that are not their page's latest."""
+    """The page versions that are not their page's latest, each with the ``count`` of its rows."""
     return _below_latest(with_own_version(rows).select(*PAGE_VERSION))
 
 
@@ -131,7 +131,7 @@ def superseded_by(incoming: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _below_latest(page_versions: DataFrame) -> DataFrame:
-    versions = page_versions.where(HAS_VERSION).distinct()
+    versions = page_versions.where(HAS_VERSION).groupBy(*PAGE_VERSION).count()
     latest = versions.groupBy(*PAGE).agg(F.max("_version").alias("_latest"))
     return skew_join(versions, latest, PAGE).where("_version < _latest").drop("_latest")
 

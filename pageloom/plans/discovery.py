@@ -9,7 +9,6 @@ from pageloom.functions.names import token_column
 from pageloom.functions.text import join_items
 from pageloom.operators import blocks, discovery
 from pageloom.operators.block_text import reading_order
-from pageloom.operators.extraction import landed_pages
 from pageloom.operators.joins import skew_join
 from pageloom.operators.listings import latest_fetches, listings_of
 from pageloom.plans.inputs import read_catalog, read_edges, read_owners
@@ -17,6 +16,7 @@ from pageloom.sources.json_lines import write_json_lines
 from pageloom.sources.scratch import materialize, output_path
 from pageloom.sources.tables import read_table
 from pageloom.sources.versioned import VersionedTable
+from pageloom.stores.bronze import parse_responses
 from pageloom.template import DIRECT_TABLES
 
 EXERCISE_NAME = "Offer Evaluation"
@@ -221,5 +221,4 @@ def find_page_by_title(spark: SparkSession, data_dir: str, name: str = EXERCISE_
 
 
 def _latest_pages(query_responses: DataFrame) -> DataFrame:
-    latest = latest_fetches(query_responses)
-    return landed_pages(latest, listings_of(latest))
+    return parse_responses(latest_fetches(query_responses)).pages()

@@ -19,6 +19,7 @@ from pageloom.sources.json_lines import write_json_lines
 from pageloom.sources.scratch import materialize, output_path
 from pageloom.sources.tables import read_table
 from pageloom.sources.versioned import VersionedTable
+from pageloom.stores.bronze import BronzeStore, Landed, parse_responses
 from pageloom.stores.checkpoints import CheckpointStore
 from pageloom.stores.parents import ParentTables
 from pageloom.template import DIRECT_TABLES, TEMPLATE
@@ -36,18 +37,17 @@ def extract_changed_pages(
     Every version and every re-read of a page is kept. Listings that broke off are stored beside
     them as ``incomplete_listings``.
     """
-    responses, tagged = _cataloged_responses(spark, data_dir)
-    checkpoints = read_table(spark, data_dir, "sync_checkpoints")
-    wanted = materialize(extraction.with_checkpoints(tagged, checkpoints))
+    catalog = materialize(read_catalog(spark, data_dir))
+    landed = _under_checkpoints(spark, data_dir, catalog)
 
     incomplete = VersionedTable(spark, output_path(spark, out_dir, "incomplete_listings"))
-    incomplete.replace(wanted.where("NOT complete"))
+    broken = landed.listings.where("NOT complete").select(*listings.JUDGED_LISTING, "edited_after")
+    incomplete.replace(extraction.tag_listings(broken, catalog))
     if count := incomplete.read().count():
         logger.warning("%d listings broke off; they are named in %s", count, incomplete.path)
 
-    pages = extraction.landed_pages(responses, wanted)
     changed = VersionedTable(spark, output_path(spark, out_dir, "changed_pages"))
-    changed.replace(extraction.edited_after_checkpoint(pages))
+    changed.replace(landed.changed_pages(catalog))
     return _count_properties(changed.read())
 
 
@@ -57,8 +57,8 @@ def extract_direct_tables(
     """Export the Exercises and Action Items that older workbooks keep under their top page."""
     workbooks = read_table(spark, data_dir, "workbooks")
     catalog = materialize(direct_tables(workbooks, read_edges(spark, data_dir), DIRECT_TABLES))
-    responses = read_table(spark, data_dir, "query_responses")
-    pages = newest_pages(extraction.tagged_pages(responses, catalog), [*PAGE_KEY, "workbook_id"])
+    landed = parse_responses(read_table(spark, data_dir, "query_responses"), catalog)
+    pages = newest_pages(landed.pages(catalog), [*PAGE_KEY, "workbook_id"])
     fields = {title: TEMPLATE[title].fields for title in DIRECT_TABLES}
     tables = FlatTables(decode_pages(pages), fields, carry=["table_id"])
 
@@ -127,15 +127,14 @@ def edits_behind_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     A strict checkpoint filter would lose them. ``seconds_behind`` shows how much overlap saves
     them, or that a checkpoint has run ahead and must be set back.
     """
-    responses, tagged = _cataloged_responses(spark, data_dir)
-    wanted = extraction.with_checkpoints(tagged, read_table(spark, data_dir, "sync_checkpoints"))
+    catalog = materialize(read_catalog(spark, data_dir))
     stored = (
         read_table(spark, data_dir, "table_pages")
         .groupBy(*PAGE_KEY)
         .agg(F.max("last_edited_time").alias("stored_edit"))
     )
     return (
-        newest_pages(extraction.landed_pages(responses, wanted))
+        newest_pages(_under_checkpoints(spark, data_dir, catalog).pages(catalog, "edited_after"))
         .where("last_edited_time <= edited_after")
         .join(stored, PAGE_KEY, "left")
         .where("stored_edit IS NULL OR stored_edit < last_edited_time")
@@ -205,32 +204,37 @@ def usable_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted.select(*places.columns)
 
 
-def scan_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every page of every accepted query response, in the catalog or not."""
-    responses = read_table(spark, data_dir, "query_responses")
-    return _count_properties(extraction.landed_pages(responses, listings.listings_of(responses)))
+def scan_landed_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """List every page of every accepted query response, in the catalog or not.
+
+    The pages are kept as ``bronze``, so the next run parses only the responses that landed since.
+    """
+    bronze = BronzeStore(spark, output_path(spark, out_dir, "bronze"))
+    bronze.add(read_table(spark, data_dir, "query_responses"))
+    return _count_properties(bronze.since().pages())
 
 
-def scan_tagged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the landed pages of the catalog's tables, each stamped with its workbook."""
-    responses, tagged = _cataloged_responses(spark, data_dir)
-    return _count_properties(extraction.landed_pages(responses, tagged))
+def scan_tagged_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """List the landed pages of the catalog's tables, each stamped with its workbook.
+
+    It shares ``bronze`` with ``scan_landed_pages``, but adds no response of another table to it.
+    """
+    catalog = materialize(read_catalog(spark, data_dir))
+    bronze = BronzeStore(spark, output_path(spark, out_dir, "bronze"))
+    bronze.add(read_table(spark, data_dir, "query_responses"), catalog)
+    return _count_properties(bronze.since().pages(catalog))
 
 
 def pages_after_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the landed pages of any table that were edited after its checkpoint."""
-    responses = read_table(spark, data_dir, "query_responses")
-    checkpoints = read_table(spark, data_dir, "sync_checkpoints")
-    wanted = extraction.with_checkpoints(listings.listings_of(responses), checkpoints)
-    pages = extraction.landed_pages(responses, wanted)
-    return _count_properties(extraction.edited_after_checkpoint(pages))
+    return _count_properties(_under_checkpoints(spark, data_dir).changed_pages())
 
 
-def _cataloged_responses(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The query responses of the extracted tables, and their tagged listings."""
-    catalog = materialize(read_catalog(spark, data_dir))
-    responses = extraction.wanted_responses(read_table(spark, data_dir, "query_responses"), catalog)
-    return responses, extraction.tag_listings(listings.listings_of(responses), catalog)
+def _under_checkpoints(
+    spark: SparkSession, data_dir: str, catalog: DataFrame | None = None
+) -> Landed:
+    responses = read_table(spark, data_dir, "query_responses")
+    return parse_responses(responses, catalog, read_table(spark, data_dir, "sync_checkpoints"))
 
 
 def _all_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pageloom.model import Field
 from pageloom.operators.blocks import children
 from pageloom.operators.discovery import build_catalog
-from pageloom.operators.extraction import tagged_pages
 from pageloom.operators.gold import build_gold
 from pageloom.operators.pages import FlatTables, decode_pages, flatten_table, newest_pages
 from pageloom.operators.students import workbook_owners
 from pageloom.sources.scratch import materialize
 from pageloom.sources.tables import read_table
+from pageloom.stores.bronze import parse_responses
 from pageloom.template import TEMPLATE
 
 
@@ -30,8 +30,8 @@ def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_tagged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newly landed raw pages of the catalog's tables."""
-    responses = read_table(spark, data_dir, "query_responses")
-    return tagged_pages(responses, materialize(read_catalog(spark, data_dir)))
+    catalog = materialize(read_catalog(spark, data_dir))
+    return parse_responses(read_table(spark, data_dir, "query_responses"), catalog).pages(catalog)
 
 
 def read_current_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The default INT96 has no statistics, so a time filter could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # These let a catalog or an index that is too large to broadcast still thin out the scan that it
+    # is joined with: by a Bloom filter of at most 8 MB, or by pruning partitions.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "2g",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "256m",
+    "spark.sql.optimizer.dynamicPartitionPruning.reuseBroadcastOnly": "false",
     # A gold build generates hundreds of classes; these let later builds use them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

@@ -13,11 +13,12 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageloom.operators.joins import skew_join
 from pageloom.sources import files
 from pageloom.sources.versioned import VersionedTable
 
 _STUB_LENGTH = 40
+# An index whose files take no more than this is broadcast.
+_SMALL_INDEX_BYTES = 16 << 20
 
 
 def _dataset_name(table_name: str) -> Column:
@@ -25,8 +26,12 @@ def _dataset_name(table_name: str) -> Column:
     return F.concat_ws("-", stub, F.md5(table_name))
 
 
+def _folder(generation: Column, dataset: Column) -> Column:
+    return F.concat(F.lit("generation="), generation, F.lit("/dataset="), dataset).alias("folder")
+
+
 class TableDatasets:
-    """The datasets under ``path``, each in a folder ``records/<generation>/dataset=<name>``."""
+    """The datasets under ``path``, each a partition ``records/generation=<id>/dataset=<name>``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -35,29 +40,27 @@ class TableDatasets:
 
     def overwrite(self, tables: DataFrame, records: DataFrame) -> None:
         """Replace the dataset of each ``table_name`` in ``tables`` with its ``record`` lines."""
-        generation = uuid.uuid4().hex
-        dataset = _dataset_name("table_name")
+        generation, dataset = uuid.uuid4().hex, _dataset_name("table_name")
         lines = records.select(dataset.alias("dataset"), "record").hint("rebalance", "dataset")
-        lines.write.partitionBy("dataset").text(f"{self.records_path}/{generation}")
-        folder = F.concat(F.lit(f"{generation}/dataset="), dataset)
-        self.index.upsert(tables.select("table_name").distinct().withColumn("folder", folder))
+        lines.write.partitionBy("dataset").text(f"{self.records_path}/generation={generation}")
+        names = tables.select("table_name").distinct()
+        self.index.upsert(names.select("table_name", _folder(F.lit(generation), dataset)))
 
     def read(self) -> DataFrame:
-        """The ``table_name`` and ``record`` of every line of every current dataset."""
-        index = self.index.read()
-        live = {folder for (folder,) in index.select("folder").collect()}
-        # A table without records has no folder.
-        paths = [
-            f"{self.records_path}/{generation}/{name}"
-            for generation in {folder.partition("/")[0] for folder in live}
-            for name in files.child_names(self.spark, f"{self.records_path}/{generation}")
-            if f"{generation}/{name}" in live
-        ]
-        last_three = F.substring_index("_metadata.file_path", "/", -3)
-        lines = self.spark.read.text(paths, recursiveFileLookup=True).select(
-            F.substring_index(last_three, "/", 2).alias("folder"), F.col("value").alias("record")
+        """The ``table_name`` and ``record`` of every line of every current dataset.
+
+        The lines are joined to the index on their partition, so dynamic partition pruning opens
+        only current datasets, and after a filter on ``table_name`` only those that pass it.
+        """
+        lines = self.spark.read.schema("value string, generation string, dataset string")
+        lines = lines.text(self.records_path).select(
+            _folder(F.col("generation"), F.col("dataset")), F.col("value").alias("record")
         )
-        return skew_join(lines, index, "folder").select("table_name", "record")
+        # Spark prunes only through a side that has a filter, even if every row passes it.
+        index = self.index.read().where("table_name >= ''")
+        if files.size_in_bytes(self.spark, *index.inputFiles()) <= _SMALL_INDEX_BYTES:
+            index = F.broadcast(index)
+        return lines.join(index, "folder").select("table_name", "record")
 
     def location(self, table_name: str) -> str | None:
         """The folder that holds a table's current JSON lines, if it has any."""

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -24,11 +26,17 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob, in order."""
+    system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(location) or ()]
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path that sorts last among those matching a glob, if any."""
     system, location = _locate(spark, pattern)
-    matches = system.globStatus(location)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+    found = system.globStatus(location)
+    return found[len(found) - 1].getPath().toString() if found else None
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
@@ -60,10 +68,23 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by someone else")
 
 
-def size_in_bytes(spark: SparkSession, folder: str) -> int:
-    """The size of all files in a folder."""
-    system, location = _locate(spark, folder)
-    return system.getContentSummary(location).getLength()
+def size_in_bytes(spark: SparkSession, *uris: str) -> int:
+    """The total size of the files that ``DataFrame.inputFiles`` names."""
+    located = (_locate(spark, unquote(uri)) for uri in uris)
+    return sum(system.getFileStatus(location).getLen() for system, location in located)
+
+
+def stamp(spark: SparkSession, path: str) -> int:
+    """A number that changes when a file at or under ``path`` is added, removed or written."""
+    system, location = _locate(spark, path)
+    folders, found = [location], []
+    while folders:
+        for status in system.listStatus(folders.pop()):
+            if status.isDirectory():
+                folders.append(status.getPath())
+            else:
+                found.append((str(status.getPath()), status.getLen(), status.getModificationTime()))
+    return int.from_bytes(hashlib.sha256(repr(sorted(found)).encode()).digest()[:8])
 
 
 class TemporaryFolder:

@@ -58,6 +58,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.load(path, file_format, SCHEMAS.get(name), mode="FAILFAST")
 
 
+def table_stamp(spark: SparkSession, data_dir: str, name: str) -> int:
+    """A number that stays the same as long as an input table's files do. No row is read."""
+    return files.stamp(spark, f"{data_dir}/{_locate(spark, data_dir, name)[1]}")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:

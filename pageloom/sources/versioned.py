@@ -1,56 +1,68 @@
-"""A Parquet table that changes all at once or not at all.
+"""A partitioned Parquet table that changes all at once or not at all.
 
-Plain Parquet cannot delete rows, and overwriting a folder exposes a half-written table. Here every
-change goes to new folders and then publishes a numbered file that names the folders in use. A
-reader sees the last published version; a run that fails publishes nothing. A table has one writer
-at a time, and nothing is ever deleted: ``unused_folders`` tells a retention job what may go.
+Overwriting a folder exposes a half-written table. Here every write goes to a folder of its own,
+``data/_write=<id>/``, and then a small pointer file names the partitions that make up the table. A
+reader sees the last pointer; a run that fails publishes none. Reading is one plain Parquet scan,
+whose partitions Spark discovers and prunes. Rows are removed by writing their partitions anew.
+
+A table has one writer at a time, and nothing is ever deleted: ``unused_folders`` tells a retention
+job what may go.
 """
 
 from __future__ import annotations
 
 import json
+import math
+import sys
 import uuid
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
-from functools import reduce
+from collections.abc import Callable, Container, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from pageloom.functions.expressions import text_literal
+from pageloom.operators.joins import null_safe_join
 from pageloom.sources import files
 from pageloom.sources.scratch import materialize
 
-# The folder of rows that a change ``added``, and maybe one of keys that it ``removed`` from the
-# changes before it.
-Change = dict[str, str]
+BUCKETS_SETTING = "spark.pageloom.buckets"
+# Unless that is set, a new table gets a bucket for this many shuffle partitions.
+_PARTITIONS_PER_BUCKET = 200
 
-_PART = "_part"
+_WRITE, _BUCKET, _PART = "_write", "_bucket", "_part"
 
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. Number 0 stands for a table that does not exist yet.
+    """The content of a pointer file. Number 0 stands for a table that does not exist yet.
 
-    ``marks`` are numbers that a writer saves along with the data, such as the last stream batch.
-    ``touched`` names the folders with the keys of all rows that differ from the version before; it
-    is ``None`` where any row may.
+    ``layout`` gives the SQL of each partition column, and ``live`` the partitions in use, each as
+    its write's id and its values. ``marks`` are numbers that a writer saves along with the data,
+    such as the last stream batch. ``changed_in`` is the last version that did more than save marks.
     """
 
     number: int = 0
-    schema: dict | None = None
-    changes: list[Change] = field(default_factory=list)
+    changed_in: int = 0
+    schema: dict = field(default_factory=StructType().jsonValue)
+    layout: dict[str, str] = field(default_factory=dict)
+    live: list[str] = field(default_factory=list)
     marks: dict[str, int] = field(default_factory=dict)
-    touched: list[str] | None = field(default=None, compare=False)
+
+
+def after(number: int) -> range:
+    """The numbers of all versions that follow one."""
+    return range(number + 1, sys.maxsize)
 
 
 class VersionedTable:
     """A table under ``path`` whose rows can be replaced, appended to, or removed by ``key``.
 
-    ``with_key`` adds the key columns to rows that do not store them. A change costs as much as the
-    rows it touches; once ``max_changes`` have piled up, the recent ones are merged.
-    ``partition`` is SQL for a short, non-null name of letters, digits and dashes. Rows are stored
-    in a folder per name, so that ``read_beside`` opens only some.
+    Rows are partitioned by ``partition``, SQL for a short, non-null name of letters, digits and
+    dashes, and by a hash bucket of the column ``spread_by``. Both must follow from the key, and
+    both stay as they are until the table is replaced. ``with_key`` adds the key columns to rows
+    that do not store them, and ``sort_by`` is SQL for the order within each file.
     """
 
     def __init__(
@@ -59,221 +71,200 @@ class VersionedTable:
         path: str,
         key: Sequence[str] = (),
         with_key: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        max_changes: int = 16,
         partition: str | None = None,
+        spread_by: str | None = None,
+        sort_by: Sequence[str] = (),
     ) -> None:
-        self.spark = spark
-        self.path = path
-        self.key = list(key)
-        self._with_key = with_key
-        self._max_changes = max_changes
-        self._partition = partition
+        self.spark, self.path, self.key = spark, path, list(key)
+        self._with_key, self._sort_by, self._layout = with_key, sort_by, {}
+        self.buckets = _bucket_count(spark) if spread_by else 1
+        if self.buckets > 1:
+            self._layout[_BUCKET] = f"string(pmod(xxhash64({spread_by}), {self.buckets}))"
+        if partition:
+            self._layout[_PART] = f"string({partition})"
 
     def latest(self) -> Version:
         """The last published version."""
         path = files.last_match(self.spark, f"{self.path}/versions/*.json")
-        return self._load(path) if path else Version()
+        return self._load(path) if path else Version(layout=self._layout)
+
+    def version(self, number: int | None = None) -> Version:
+        """A published version, by default the last."""
+        version = self.latest() if number is None else self._load(self._pointer_path(number))
+        if version.number == 0:
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        return version
 
     def exists(self) -> bool:
         """Whether any version was published."""
         return self.latest().number > 0
 
-    def read(self, number: int | None = None, parts: Collection[str] | None = None) -> DataFrame:
-        """The rows of a version, by default the latest, in all partitions or only in ``parts``.
+    def schema(self) -> StructType:
+        """The columns of all writes together, known without opening a file of any."""
+        return StructType.fromJson(self.version().schema)
+
+    def read(
+        self,
+        number: int | None = None,
+        parts: Container[str] | None = None,
+        written_by: Container[int] = after(0),
+    ) -> DataFrame:
+        """The rows of a version, by default the latest. Later changes do not affect the result.
 
-        Later changes do not affect the result.
+        ``parts`` narrows it to some values of ``partition``, and ``written_by`` to the files that
+        some versions wrote, which hold the rows they copied as well.
         """
-        version = self.latest() if number is None else self._load(self._version_path(number))
-        if version.number == 0:
-            raise FileNotFoundError(f"no table has been written to {self.path}")
-        return self._rows(StructType.fromJson(version.schema), version.changes, parts)
+        version = self.version(number)
+        chosen = [name for name in version.live if int(name.partition("-")[0]) in written_by]
+        if parts is not None:
+            chosen = [name for name in chosen if name.rpartition("/")[2] in parts]
+        return self._scan(version, chosen)
 
     def read_beside(self, rows: DataFrame, number: int | None = None) -> DataFrame:
-        """The rows of the partitions that ``rows`` would go to, and any stored without one."""
-        parts = rows.selectExpr(f"string({self._partition})").distinct().collect()
-        return self.read(number, [part for (part,) in parts])
-
-    def keys_since(self, number: int) -> DataFrame | None:
-        """The distinct keys that versions after ``number`` touched; ``None`` if that may be any."""
-        later = range(number + 1, self.latest().number + 1)
-        touched = [self._load(self._version_path(version)).touched for version in later]
-        if None in touched:
-            return None
-        schema = self._with_key(self.read(parts=())).select(*self.key).schema
-        return self._scan(schema, *(folder for folders in touched for folder in folders)).distinct()
+        """``read`` with a filter on the partitions that ``rows`` belong in."""
+        version = self.version(number)
+        chosen = self._partitions_of(rows, version) if version.layout else version.live
+        return self._scan(version, chosen)
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring the rows of each partition together, so that writing them makes few files."""
-        if self._partition is None:
-            return rows.hint("rebalance")
-        parted = rows.withColumn(_PART, F.expr(self._partition))
-        return parted.hint("rebalance", _PART).drop(_PART)
+        layout = self.latest().layout
+        return self._partitioned(rows, layout).hint("rebalance", *layout).drop(*layout)
 
     def replace(self, rows: DataFrame, **marks: int) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._publish(self.latest(), rows.schema, [{"added": self._write(rows)}], marks)
-
-    def replace_if_changed(self, rows: DataFrame, ignoring: Sequence[str] = ()) -> None:
-        """``replace``, unless the table holds these distinct rows but for the ignored columns."""
-        if self.exists():
-            rows = materialize(rows)
-            both = rows.unionByName(self.read()).drop(*ignoring)
-            if both.groupBy(*both.columns).count().where("count = 1").isEmpty():
-                return
-        self.replace(rows)
+        base = self.latest()
+        new = replace(base, schema=rows.schema.jsonValue(), layout=self._layout)
+        self._publish(base, replace(new, live=self._write(rows, new)), marks)
 
     def mark(self, **marks: int) -> None:
         """Save marks without changing a row."""
-        base = self.latest()
-        self._publish(base, StructType.fromJson(base.schema), base.changes, marks, touched=[])
+        base = self.version()
+        self._publish(base, base, marks)
 
     def append(self, rows: DataFrame, **marks: int) -> DataFrame:
         """Add rows and return them as stored. New columns are null in older rows."""
-        base, schema = self._prepare(rows)
-        return self._apply(base, schema, {"added": self._write(rows)}, marks)
-
-    def upsert(self, rows: DataFrame, **marks: int) -> DataFrame:
-        """Add rows in place of all stored rows with their keys, and return them as stored."""
-        base, schema = self._prepare(rows)
-        folder = self._write(self._with_key(rows))
-        return self._apply(base, schema, {"added": folder, "removed": folder}, marks)
+        base = self.latest()
+        new = _with_columns(base, rows.schema)
+        written = self._write(rows, new)
+        if not new.layout and self._scan(new, written).isEmpty():
+            written = []
+        self._publish(base, replace(new, live=base.live + written), marks)
+        return self._scan(new, written)
+
+    def upsert(self, rows: DataFrame, **marks: int) -> None:
+        """Add rows in place of all stored rows with their keys."""
+        if self.latest().live:
+            rows = materialize(rows)
+        self.delete_and_append(self._with_key(rows), rows, **marks)
 
-    def delete_and_append(self, keys: DataFrame, rows: DataFrame, **marks: int) -> DataFrame:
+    def delete_and_append(self, keys: DataFrame, rows: DataFrame, **marks: int) -> None:
         """Remove the stored rows with ``keys`` and add ``rows``, in one step.
 
-        For ``keys_since`` to be right, ``keys`` must include those of the added rows.
+        The other rows of the keys' partitions are copied, and no other partition is read. ``keys``
+        are read twice, so they are best stored.
         """
-        base, schema = self._prepare(rows)
-        removed = self._write(keys.select(*self.key), in_parts=False)
-        return self._apply(base, schema, {"added": self._write(rows), "removed": removed}, marks)
-
-    def compact(self) -> None:
-        """Rewrite the table as one change, so that readers need not look up removed keys."""
-        rows = self.gather(self.read())
-        self._publish(self.latest(), rows.schema, [{"added": self._write(rows)}], {}, touched=[])
-
-    def unused_folders(self) -> list[str]:
-        """The data folders that only older versions, or runs that failed, have a use for."""
-        used = {folder for change in self.latest().changes for folder in change.values()}
-        stored = files.child_names(self.spark, f"{self.path}/data")
-        return [self._data_path(folder) for folder in sorted(set(stored) - used)]
-
-    def _prepare(self, rows: DataFrame) -> tuple[Version, StructType]:
-        """The version to build on and the schema after adding ``rows``."""
         base = self.latest()
-        stored = StructType.fromJson(base.schema) if base.number else StructType()
-        return base, _grow(stored, rows.schema)
+        touched = self._partitions_of(keys, base)
+        if not touched:
+            self.append(self.gather(rows), **marks)
+            return
+        new, stored = _with_columns(base, rows.schema), self._scan(base, touched)
+        kept = null_safe_join(self._with_key(stored), keys.select(*self.key), self.key, "left_anti")
+        kept = kept.drop(*(set(kept.columns) - set(stored.columns)))
+        written = self._write(self.gather(kept.unionByName(rows, allowMissingColumns=True)), new)
+        self._publish(base, replace(new, live=sorted({*base.live} - {*touched}) + written), marks)
 
-    def _apply(
-        self, base: Version, schema: StructType, change: Change, marks: dict[str, int]
-    ) -> DataFrame:
-        if base.number == 0:
-            changes = [{"added": change["added"]}]
-        elif self._scan(schema, *set(change.values())).isEmpty():
-            # Neither a row to add nor a key to remove.
-            changes = base.changes
-        elif len(base.changes) < self._max_changes:
-            changes = [*base.changes, change]
-        else:
-            changes = self._merge_recent(schema, [*base.changes, change])
-        touched = [change["removed"]] if base.number and "removed" in change else None
-        self._publish(base, schema, changes, marks, touched)
-        return self._scan(schema, change["added"])
-
-    def _merge_recent(self, schema: StructType, changes: list[Change]) -> list[Change]:
-        """Merge the last changes, sparing each earlier one that outweighs all that follow it."""
-        sizes = [files.size_in_bytes(self.spark, self._data_path(c["added"])) for c in changes]
-        spared = 0
-        while spared < len(changes) // 2 and sizes[spared] > sum(sizes[spared + 1 :]):
-            spared += 1
-        recent = changes[spared:]
-        merged = {"added": self._write(self.gather(self._rows(schema, recent)))}
-        if spared and any("removed" in change for change in recent):
-            keys = self._removed_keys(schema, recent).select(*self.key)
-            merged["removed"] = self._write(keys.distinct(), in_parts=False)
-        return [*changes[:spared], merged]
-
-    def _rows(
-        self, schema: StructType, changes: list[Change], parts: Collection[str] | None = None
-    ) -> DataFrame:
-        if not any("removed" in change for change in changes):
-            return self._scan(schema, *(change["added"] for change in changes), parts=parts)
-        rows = self._with_key(self._numbered(schema, changes, "added", parts)).alias("stored")
-        keys = self._removed_keys(schema, changes).alias("gone")
-        matches = [F.expr(f"stored.{name} <=> gone.{name}") for name in self.key]
-        removed_later = F.col("stored._change") < F.col("gone._change")
-        live = rows.join(keys, [*matches, removed_later], "left_anti")
-        return live.drop(*(set(live.columns) - set(schema.names)))
-
-    def _removed_keys(self, schema: StructType, changes: list[Change]) -> DataFrame:
-        keyed = self._with_key(self._scan(schema))
-        return self._numbered(keyed.select(*self.key).schema, changes, "removed")
-
-    def _numbered(
-        self,
-        schema: StructType,
-        changes: list[Change],
-        role: str,
-        parts: Collection[str] | None = None,
-    ) -> DataFrame:
-        scans = [
-            self._scan(schema, change[role], parts=parts).withColumn("_change", F.lit(number))
-            for number, change in enumerate(changes)
-            if role in change
-        ]
-        return reduce(DataFrame.union, scans)
-
-    def _scan(
-        self, schema: StructType, *folders: str, parts: Collection[str] | None = None
-    ) -> DataFrame:
-        paths = [self._data_path(folder) for folder in folders]
-        if parts is not None:
-            paths = [found for path in paths if parts for found in self._part_paths(path, parts)]
-        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
-
-    def _part_paths(self, path: str, parts: Collection[str]) -> list[str]:
-        """Where a data folder keeps these partitions: anywhere, if it was written without any."""
-        names = files.child_names(self.spark, path)
-        if any(name.endswith(".parquet") for name in names):
-            return [path]
-        wanted = {f"{_PART}={part}" for part in parts}
-        return [f"{path}/{name}" for name in sorted(wanted.intersection(names))]
-
-    def _write(self, rows: DataFrame, in_parts: bool = True) -> str:
-        folder, writer = uuid.uuid4().hex, rows.write
-        if in_parts and self._partition:
-            writer = rows.withColumn(_PART, F.expr(self._partition)).write.partitionBy(_PART)
-        writer.parquet(self._data_path(folder))
-        return folder
-
-    def _publish(
-        self,
-        base: Version,
-        schema: StructType,
-        changes: list[Change],
-        marks: dict[str, int],
-        touched: list[str] | None = None,
-    ) -> None:
-        state = (schema.jsonValue(), changes, {**base.marks, **marks}, touched)
-        if Version(base.number, *state) != base:
-            text = json.dumps(asdict(Version(base.number + 1, *state)))
-            files.publish_text(self.spark, self._version_path(base.number + 1), text)
+    def unused_folders(self) -> list[str]:
+        """The partition folders that only older versions, or runs that failed, have a use for."""
+        version = self.version()
+        live, unused = set(version.live), []
+        writes = {name.partition("/")[0] for name in live}
+        for name in files.child_names(self.spark, f"{self.path}/data"):
+            write = name.partition("=")[2]
+            found = self._written(write, version) if write in writes else [write]
+            unused += [self._folder(name, version) for name in found if name not in live]
+        return sorted(unused)
+
+    def _scan(self, version: Version, partitions: Sequence[str]) -> DataFrame:
+        levels = [_WRITE, *version.layout]
+        columns = [*StructType.fromJson(version.schema)]
+        schema = StructType(columns + [StructField(name, StringType()) for name in levels])
+        if not partitions:
+            return self.spark.read.schema(StructType(columns)).parquet().limit(0)
+
+        writes = sorted({self._folder(name.partition("/")[0], version) for name in partitions})
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+        live = f"{_joined(levels)} IN ({', '.join(map(text_literal, partitions))})"
+        if _PART in version.layout:
+            # Always true. It lets Spark derive a partition filter from, say, ``entity = 'Roles'``.
+            live += f" AND {_PART} = {version.layout[_PART]}"
+        return reader.parquet(*writes).where(live).drop(*levels)
+
+    def _partitions_of(self, rows: DataFrame, version: Version) -> list[str]:
+        """The live partitions that rows belong in. The layout bounds what is collected."""
+        if not version.live:
+            return []
+        values = self._with_key(rows).selectExpr(_joined(["''", *version.layout.values()]))
+        wanted = {found[1:] for (found,) in values.distinct().collect()}
+        return [name for name in version.live if name.partition("/")[2] in wanted]
+
+    def _partitioned(self, rows: DataFrame, layout: dict[str, str]) -> DataFrame:
+        keyed = self._with_key(rows) if _BUCKET in layout else rows
+        placed = keyed.selectExpr("*", *(f"{sql} AS {name}" for name, sql in layout.items()))
+        return placed.drop(*(set(keyed.columns) - set(rows.columns)))
+
+    def _write(self, rows: DataFrame, version: Version) -> list[str]:
+        write = f"{version.number + 1:012d}-{uuid.uuid4().hex[:12]}"
+        rows = self._partitioned(rows, version.layout)
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*version.layout, *map(F.expr, self._sort_by))
+        rows.write.partitionBy(*version.layout).parquet(self._folder(write, version))
+        return self._written(write, version)
+
+    def _written(self, write: str, version: Version) -> list[str]:
+        """The partitions that a write made."""
+        depth = len(version.layout) + 1
+        pattern = self._folder("/".join([write, *["*"] * (depth - 1)]), version)
+        folders = (path.split("/")[-depth:] for path in files.matches(self.spark, pattern))
+        return ["/".join(level.partition("=")[2] for level in levels) for levels in folders]
+
+    def _publish(self, base: Version, new: Version, marks: dict[str, int]) -> None:
+        number = base.number + 1
+        changed_in = number if new != base or number == 1 else base.changed_in
+        new = replace(new, changed_in=changed_in, marks=base.marks | marks)
+        if new != base:
+            text = json.dumps(asdict(replace(new, number=number)))
+            files.publish_text(self.spark, self._pointer_path(number), text)
 
     def _load(self, path: str) -> Version:
         return Version(**json.loads(files.read_text(self.spark, path)))
 
-    def _version_path(self, number: int) -> str:
+    def _pointer_path(self, number: int) -> str:
         return f"{self.path}/versions/{number:012d}.json"
 
-    def _data_path(self, folder: str) -> str:
-        return f"{self.path}/data/{folder}"
+    def _folder(self, partition: str, version: Version) -> str:
+        levels = zip([_WRITE, *version.layout], partition.split("/"))
+        return "/".join([f"{self.path}/data", *(f"{name}={value}" for name, value in levels)])
+
+
+def _bucket_count(spark: SparkSession) -> int:
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    chosen = spark.conf.get(BUCKETS_SETTING, None)
+    return int(chosen) if chosen else math.ceil(partitions / _PARTITIONS_PER_BUCKET)
+
+
+def _joined(values: Sequence[str]) -> str:
+    return f"concat_ws('/', {', '.join(values)})"
 
 
-def _grow(stored: StructType, incoming: StructType) -> StructType:
-    """The stored columns followed by the new ones; a change of type is refused."""
+def _with_columns(version: Version, incoming: StructType) -> Version:
+    """The version with the new columns after its own; a change of type is refused."""
+    stored = StructType.fromJson(version.schema)
     known = {column.name.lower(): column.dataType.simpleString() for column in stored}
     for column in incoming:
         was, now = known.get(column.name.lower()), column.dataType.simpleString()
         if was not in (None, now):
             raise TypeError(f"column {column.name!r} is stored as {was} and cannot take {now}")
-    return StructType([*stored, *(col for col in incoming if col.name.lower() not in known)])
+    added = [column for column in incoming if column.name.lower() not in known]
+    return replace(version, schema=StructType([*stored, *added]).jsonValue())

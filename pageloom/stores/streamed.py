@@ -2,126 +2,90 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageloom.functions.expressions import bucket_sql
 from pageloom.model import Template
-from pageloom.operators import blocks, listings
-from pageloom.operators.discovery import CATALOG_COLUMNS, without_skipped
-from pageloom.operators.extraction import landed_pages
+from pageloom.operators import listings
+from pageloom.operators.gold_records import name_problems
 from pageloom.operators.joins import skew_join
-from pageloom.operators.pages import PAGE_KEY
-from pageloom.sources.scratch import materialize
 from pageloom.sources.versioned import VersionedTable
-from pageloom.stores.gold import GoldStore
-from pageloom.stores.loader import GoldLoader
-from pageloom.stores.silver import SilverStore
-from pageloom.stores.warehouse import Warehouse
+from pageloom.stores.catalog import Discovered
+from pageloom.stores.layers import Layers
 from pageloom.template import TEMPLATE
 
-_LISTING = ["source_id", "fetch_id"]
-_RESPONSE = [*_LISTING, "page_no"]
+logger = logging.getLogger(__name__)
 
 
 class HeaderLedger:
     """The headers of all responses seen so far, by which listings are judged across batches."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = VersionedTable(spark, path, partition=bucket_sql("source_id"))
-
-    def add(self, responses: DataFrame, key: list[str]) -> DataFrame:
-        """Note the responses, and return all headers that share their ``key``, repeats included."""
-        added = self._table.append(
-            self._table.gather(listings.response_headers(responses).distinct())
-        )
-        return skew_join(
-            self._table.read_beside(added), added.select(*key).distinct(), key, "left_semi"
-        )
-
-
-class BlockTrees:
-    """The children of every block by its latest listing, and that listing's responses so far."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._responses = VersionedTable(spark, f"{path}/responses", key=["source_id"])
-        self._edges = VersionedTable(spark, f"{path}/edges", key=["parent_id"])
+        self._table = VersionedTable(spark, path, spread_by="source_id")
 
     def add(self, responses: DataFrame) -> DataFrame:
-        """List anew the children of the blocks that these responses are about; return all edges."""
-        if self._edges.exists() and responses.isEmpty():
-            return self._edges.read()
-        if self._responses.exists():
-            sources = responses.select("source_id").distinct()
-            held = skew_join(self._responses.read(), sources, "source_id", "left_semi")
-            responses = responses.unionByName(held)
-        latest = self._responses.upsert(
-            listings.latest_fetches(responses).dropDuplicates(_RESPONSE)
-        )
-        parents = latest.selectExpr("source_id AS parent_id").distinct()
-        self._edges.delete_and_append(
-            parents, blocks.listed_blocks(latest, listings.listings_of(latest))
-        )
-        return self._edges.read()
+        """Note the responses, and return all headers of their sources, repeats included."""
+        headers = listings.response_headers(responses).distinct()
+        added = self._table.append(self._table.gather(headers))
+        sources = added.select("source_id").distinct()
+        return skew_join(self._table.read_beside(added), sources, "source_id", "left_semi")
 
 
-class StreamedSync:
-    """Silver, gold and, with ``load``, the warehouse under ``path``, fed by responses in any order.
+class StreamedSync(Layers):
+    """The stores under ``path``, fed by responses in any order and without checkpoints.
 
-    A good response whose predecessors are missing waits in a table until they arrive. The pages of
-    accepted responses are kept as ``landed``, whatever their table, so that silver can follow when
-    the catalog later gains, renames or loses one. ``catalog`` is the one that silver reflects.
+    A stream sees a response only once, so bronze takes those of every table, and silver follows
+    when the catalog later gains, renames or loses one. With ``keep_added``, the warehouse gets a
+    column for each added name and type, and ``name_problems`` lists the names that need a look.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, template: Template = TEMPLATE, load: bool = False
+        self,
+        spark: SparkSession,
+        path: str,
+        template: Template = TEMPLATE,
+        keep_added: bool = False,
+        load: bool = False,
     ) -> None:
-        self.catalog = VersionedTable(spark, f"{path}/catalog")
-        self.landed = VersionedTable(spark, f"{path}/landed", partition=bucket_sql("table_id"))
-        self.silver = SilverStore(spark, f"{path}/silver")
-        self.gold = GoldStore(spark, f"{path}/gold", template)
-        self.warehouse = Warehouse(spark, f"{path}/warehouse", template)
-        self.waiting = VersionedTable(spark, f"{path}/waiting", key=_RESPONSE)
-        self._ledger = HeaderLedger(spark, f"{path}/headers")
-        self._loader = GoldLoader(self.gold, self.warehouse, f"{path}/exports") if load else None
-
-    def add(self, responses: DataFrame, catalog: DataFrame, owners: DataFrame) -> None:
-        """Apply these responses, the waiting ones they let through, and the catalog's changes."""
-        touched = materialize(listings.judge_listings(self._ledger.add(responses, _LISTING)))
-        held = self.waiting.read() if self.waiting.exists() else responses.limit(0)
-        accepted = landed_pages(responses.unionByName(held), touched)
-        self._update_silver(self.landed.append(self.landed.gather(accepted)), catalog)
-        self.gold.refresh(self.silver, owners)
-        if self._loader:
-            self._loader.load()
-
-        later = responses.where((F.col("page_no") > 0) & (F.col("http_status") == listings.HTTP_OK))
-        self.waiting.delete_and_append(
-            keys=listings.accepted_responses(held, touched),
-            rows=listings.accepted_responses(later, touched, "left_anti"),
-        )
-
-    def _update_silver(self, pages: DataFrame, catalog: DataFrame) -> None:
-        catalog, withdrawn = materialize(catalog.select(*CATALOG_COLUMNS)), None
-        is_new = not self.catalog.exists()
-        if not is_new:
-            applied = self.catalog.read()
-            gained = materialize(catalog.subtract(applied))
-            lost = materialize(applied.subtract(catalog))
-            if not gained.isEmpty():
-                tables = gained.select("table_id").distinct()
-                found = skew_join(self.landed.read_beside(gained), tables, "table_id", "left_semi")
-                pages, is_new = pages.unionByName(found), True
-            if not lost.isEmpty():
-                # Another table may hold an older version of a withdrawn page, which then counts.
-                orphans = skew_join(
-                    self.silver.table.read_beside(lost), lost, CATALOG_COLUMNS, "left_semi"
-                )
-                withdrawn = materialize(orphans.select(*PAGE_KEY))
-                rivals = skew_join(
-                    self.landed.read(), withdrawn.select("page_id"), "page_id", "left_semi"
-                )
-                pages, is_new = pages.unionByName(rivals), True
-        self.silver.upsert(skew_join(pages, without_skipped(catalog), "table_id"), withdrawn)
-        if is_new:
-            self.catalog.replace(catalog)
+        super().__init__(spark, path, template, keep_added, load, keep_types=True)
+        self.name_problems = VersionedTable(spark, f"{path}/name_problems")
+        self._template, self._reports_names = template, keep_added and load
+
+    def add(
+        self,
+        responses: DataFrame,
+        found: Discovered | None,
+        owners: DataFrame,
+        owners_stamp: int | None = None,
+    ) -> None:
+        """Apply these responses, the waiting ones they let through, and what discovery ``found``."""
+        with self.running() as run:
+            run.phase = "extract"
+            update = self.catalog.compare(found)
+            if not self.bronze.table.exists() or not responses.isEmpty():
+                self.bronze.add(responses)
+            parsed = self.bronze.table.latest().number
+            done = self.silver.table.latest().marks.get("bronze", 0)
+            landed = self.bronze.since(done) if done < parsed else None
+            self._update_silver(update, landed, bronze=parsed)
+            self._update_gold(run, owners, owners_stamp)
+            run.phase = "save"
+            if self._reports_names:
+                self._report_names()
+            self.catalog.save(update)
+
+    def _report_names(self) -> None:
+        """Add each ``column_name`` that is newly ``left_out``, a ``clash`` or of ``several_types``."""
+        reported = self.name_problems.latest().marks.get("silver", 0)
+        stored = self.silver.table.latest().changed_in
+        if reported == stored:
+            return
+        pages, gold_columns = self.silver.written_since(reported), self.gold.table.schema().names
+        names = F.lit(self.warehouse.names_of_several_types()).cast("array<string>")
+        found = name_problems(pages, gold_columns, self._template).select("column_name", "problem")
+        found = found.union(pages.sparkSession.range(1).select(F.explode(names), F.lit("several_types")))
+        new = found.subtract(self.name_problems.read()) if reported else found.distinct()
+        if count := self.name_problems.append(new, silver=stored).count():
+            logger.warning("%d added names need a look; see %s", count, self.name_problems.path)

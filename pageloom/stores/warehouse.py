@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from pageloom.functions.expressions import bucket_sql, quote
+from pageloom.functions.expressions import folder_name_sql, quote
 from pageloom.functions.text import ITEM_SEPARATOR
 from pageloom.model import Template, entities_of
 from pageloom.operators import exports, versions
@@ -25,32 +27,40 @@ logger = logging.getLogger(__name__)
 
 # The running totals of a report are taken over this many load ids at a time.
 _LOADS_PER_CHUNK = 4096
-# The table's mark for a column that has held values of several types.
-_MIXED = "mixed "
+# The signatures of batches that are fetched at a time.
+_SIGNATURES_AT_ONCE = 1000
+# The table's marks for a column that has held values of several types, and for an entity's rows.
+_MIXED, _ROWS = "mixed ", "rows "
+# Rows of no template entity are counted under this name.
+OTHER_ENTITIES = ""
 
-_VERDICTS = pa.schema(
-    {
-        "digest": pa.string(),
-        "fits": pa.bool_(),
-        "first_load": pa.int64(),
-        "new_columns": pa.string(),
-        "new_count": pa.int32(),
-    }
-)
+_GROWTH = pa.schema({"load_id": pa.int64(), "new_columns": pa.string(), "new_count": pa.int32()})
 
 
 class Warehouse:
-    """The table under ``path``, and beside it the lines that were set aside with a ``reason``."""
+    """The table under ``path``, and beside it the lines that were set aside with a ``reason``.
 
-    def __init__(self, spark: SparkSession, path: str, template: Template = TEMPLATE) -> None:
-        self.spark = spark
-        self._keyed = partial(versions.with_own_version, entities=entities_of(template))
+    It is partitioned by entity and by a bucket of the page id. Deleting rows writes just their
+    partitions anew, so that readers get a plain scan. When gold brings a name in several types, its
+    column becomes text; with ``keep_types`` the name gets a column for each type instead.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        template: Template = TEMPLATE,
+        keep_types: bool = False,
+    ) -> None:
+        self.spark, self.entities, self._keep_types = spark, entities_of(template), keep_types
+        self._keyed = partial(versions.with_own_version, entities=self.entities)
         self.table = VersionedTable(
             spark,
             f"{path}/rows",
             versions.PAGE_VERSION,
             self._keyed,
-            partition=bucket_sql("entity"),
+            partition=folder_name_sql("entity", self.entities),
+            spread_by="_page_id",
         )
         self.set_aside = VersionedTable(spark, f"{path}/set_aside")
 
@@ -64,10 +74,19 @@ class Warehouse:
         """The rows, each with its own ``_page_id`` and ``_version``."""
         return self._keyed(self.table.read())
 
-    def column_types(self) -> dict[str, str]:
-        """The type of the values under each record name, or ``mixed`` for text made of several."""
-        marks, types = self.table.latest().marks, exports.record_types(self._schema())
-        return {name: "mixed" if _MIXED + name in marks else found for name, found in types.items()}
+    def row_counts(self) -> dict[str, int]:
+        """The rows of each entity. Loads keep a tally, so only other writers cause a count."""
+        latest, names = self.table.latest(), (*self.entities, OTHER_ENTITIES)
+        if self._is_tidy():
+            return {name: latest.marks.get(_ROWS + name, 0) for name in names}
+        counted = self._count(self.table.read().selectExpr("entity", "1 AS count"))
+        return {name: counted[name] for name in names}
+
+    def names_of_several_types(self) -> list[str]:
+        """The record names whose values have come in more than one type."""
+        marks = self.table.latest().marks
+        mixed = {mark.removeprefix(_MIXED) for mark in marks if mark.startswith(_MIXED)}
+        return sorted(mixed | exports.names_of_several_types(self.table.schema()))
 
     def append_batches(self, lines: DataFrame, skip_known_versions: bool = False) -> DataFrame:
         """Append each ``load_id`` of ``lines`` in ascending order, and report on each.
@@ -75,77 +94,81 @@ class Warehouse:
         A batch without records is ``empty``. One that gives a name two types, or another type than
         its column has by then, is ``rejected``. Any other is ``loaded`` and may add columns. Lines
         are parsed once and appended once, so the number of Spark jobs does not depend on the
-        batches.
+        batches. Unless one is loaded, nothing is written to the table.
         """
         self.start_with()
         stored = self.table.read()
         parsed = materialize(exports.parse_batches(lines))
-        digest = F.sha2(F.to_json("signature"), 256)
-        profiles = materialize(exports.batch_profile(parsed).withColumn("digest", digest))
-        schema, verdicts, has_bad_lines = _judge(profiles, stored.schema)
-        batches = skew_join(profiles.drop("signature"), verdicts, "digest")
+        profiles = materialize(exports.batch_profile(parsed))
+        schema, growth, totals = _judge(profiles, stored.schema)
+        batches = profiles.withColumn("fits", _fits(schema))
 
-        if has_bad_lines:
+        if totals["bad_lines"]:
             bad = parsed.where("line_text IS NOT NULL").select(*lines.columns)
             self.set_aside.append(bad.withColumn("reason", F.lit("bad_line")))
-        fitting = skew_join(parsed, batches.where("fits").select("load_id"), "load_id", "left_semi")
-        rows = exports.to_rows(fitting, schema)
-        if skip_known_versions:
-            rows = versions.drop_known_versions(self._keyed(materialize(rows)), self._keyed(stored))
-            rows = rows.drop("_page_id", "_version")
-        added = self.table.append(self.table.gather(rows)).groupBy("load_id").count()
-        return _report(batches.join(added, "load_id", "left"), stored)
+        added = stored.limit(0)
+        if totals["records"]:
+            loaded = batches.where("fits").select("load_id")
+            rows = exports.to_rows(skew_join(parsed, loaded, "load_id", "left_semi"), schema)
+            if skip_known_versions:
+                rows = self._keyed(materialize(rows))
+                rows = versions.drop_known_versions(rows, self._keyed(stored))
+            added = self.table.append(self.table.gather(rows.drop("_page_id", "_version")))
+        sizes = added.groupBy("load_id").count()
+        return _report(batches.join(growth, "load_id", "left").join(sizes, "load_id", "left"), stored)
 
     def upsert_batches(self, lines: DataFrame) -> DataFrame:
         """Append the versions not yet loaded, then deduplicate if any batch was loaded.
 
         A page's latest version is never deleted, so one deduplication at the end leaves the same
-        rows as one after every batch. It stores only the keys to remove, not the whole table anew.
+        rows as one after every batch.
         """
         report = self.append_batches(lines, skip_known_versions=True)
         if not report.where("outcome = 'loaded'").isEmpty():
-            superseded = versions.superseded_versions(self.read())
-            self.table.delete_and_append(superseded, self.table.read(parts=()))
+            self.deduplicate()
         return report
 
-    def typed_rows(self, lines: DataFrame, types: Mapping[str, str]) -> tuple[DataFrame, dict]:
+    def typed_rows(self, lines: DataFrame, types: Mapping[str, set[str]]) -> tuple[DataFrame, dict]:
         """Lines whose ``types`` are known as rows for the table, and the marks to store them with.
 
-        Nothing is refused: where a stored column has another type, it is first rewritten as text.
+        Nothing is refused. Unless types are kept apart, a stored column that meets another type is
+        first rewritten as text.
         """
-        known, stored = self.column_types(), self.table.read()
-        mixed = {
-            name
-            for name, found in types.items()
-            if found == "mixed" or known.get(name, found) != found
-        }
-        retyped = {
-            column.name: _as_text(column)
-            for column in stored.schema
-            if exports.record_name(column) in mixed and column.dataType != StringType()
-        }
-        marks = {_MIXED + name: 1 for name in mixed}
-        if retyped:
-            columns = [retyped.get(name, F.col(quote(name))) for name in stored.columns]
-            self.table.replace(stored.select(*columns), **marks)
-        new = {
-            name: "text" if name in mixed else types[name] for name in types if name not in known
-        }
-        schema = exports.add_columns(self._schema(), new)
+        marks = {}
+        if not self._keep_types:
+            known, mixed = exports.record_types(self.table.schema()), self.names_of_several_types()
+            mixed = set(mixed) | {
+                name for name, found in types.items() if found != {known.get(name, min(found))}
+            }
+            types = {name: {"text"} if name in mixed else found for name, found in types.items()}
+            marks = {_MIXED + name: 1 for name in mixed}
+            self._retype_as_text(mixed, marks)
+        schema = exports.add_typed_columns(self.table.schema(), types)
         return exports.to_rows(exports.parse_lines(lines), schema), marks
 
-    def replace_pages(self, pages: DataFrame, rows: DataFrame, **marks: int) -> None:
+    def replace_pages(
+        self, pages: DataFrame, rows: DataFrame, sizes: Mapping[str, int], **marks: int
+    ) -> Counter[str]:
         """In one step, put ``rows`` in place of those of ``pages`` and delete what is superseded.
 
-        Each page of ``rows`` has one version. Other pages are looked at only if something else
-        wrote the table since this last did.
+        Each page of ``rows`` has one version, and ``sizes`` counts them by entity. Returns the same
+        count of the rows deleted. Other pages are looked at only if something else wrote the table
+        since this last did.
         """
-        latest = self.table.latest()
-        held = self._keyed(self.table.read_beside(pages)).select(*versions.PAGE_VERSION)
-        keys = skew_join(held, pages, versions.PAGE, "left_semi").distinct()
-        if latest.marks.get("deduplicated") != latest.number:
-            keys = keys.unionByName(versions.superseded_versions(self.read()))
-        self.table.delete_and_append(keys, rows, **marks, deduplicated=latest.number + 1)
+        held = self._keyed(self.table.read_beside(pages)) if self._is_tidy() else self.read()
+        held = held.select(*versions.PAGE_VERSION)
+        going = skew_join(held, pages, versions.PAGE, "left_semi")
+        going = going.groupBy(*versions.PAGE_VERSION).count()
+        if not self._is_tidy():
+            others = skew_join(held, pages, versions.PAGE, "left_anti")
+            going = going.unionByName(versions.superseded_versions(others))
+        going = materialize(going)
+
+        deleted = self._count(going)
+        for name, before in self.row_counts().items():
+            marks[_ROWS + name] = before + sizes.get(name, 0) - deleted[name]
+        self.table.delete_and_append(going, rows, **marks, tidied_in=self.table.latest().number + 1)
+        return deleted
 
     def upsert_lines(self, lines: DataFrame, batch_id: int) -> None:
         """Apply one stream batch to a deduplicated table, judging each line on its own.
@@ -162,12 +185,13 @@ class Warehouse:
             held = self._keyed(self.table.read_beside(rows))
             outdated = materialize(versions.superseded_by(self._keyed(rows), held))
             latest = skew_join(self._keyed(rows), outdated, versions.PAGE_VERSION, "left_anti")
-            latest = self.table.gather(latest.to(rows.schema))
-            self.table.delete_and_append(outdated, latest, batch=batch_id)
+            self.table.delete_and_append(outdated, latest.to(rows.schema), batch=batch_id)
 
     def deduplicate(self) -> None:
-        """Write the table anew without the rows of superseded page versions."""
-        self.table.replace(self.table.gather(versions.drop_superseded(self.read())))
+        """Delete the rows of superseded page versions. Partitions without any stay as they are."""
+        superseded = materialize(versions.superseded_versions(self.read()))
+        if not superseded.isEmpty():
+            self.table.delete_and_append(superseded, self.table.read(parts=()))
 
     def remove_replays(self) -> DataFrame:
         """Delete the rows that later loads brought again, and return the versions concerned."""
@@ -177,8 +201,26 @@ class Warehouse:
         self.table.replace(self.table.gather(kept))
         return replayed
 
-    def _schema(self) -> StructType:
-        return self.table.read(parts=()).schema
+    def _is_tidy(self) -> bool:
+        """Whether ``replace_pages`` was the last to change rows, so that its tally holds."""
+        latest = self.table.latest()
+        return latest.marks.get("tidied_in", 0) >= latest.changed_in
+
+    def _count(self, rows: DataFrame) -> Counter[str]:
+        """The sum of ``count`` for each of the template's entities, and for all others together."""
+        entity = F.when(F.col("entity").isin(*self.entities), F.col("entity"))
+        return Counter(dict(rows.groupBy(entity.otherwise(OTHER_ENTITIES)).sum("count").collect()))
+
+    def _retype_as_text(self, names: set[str], marks: dict[str, int]) -> None:
+        retyped = {
+            column.name: _as_text(column)
+            for column in self.table.schema()
+            if exports.record_name(column) in names and column.dataType != StringType()
+        }
+        if retyped:
+            stored = self.table.read()
+            columns = [retyped.get(name, F.col(quote(name))) for name in stored.columns]
+            self.table.replace(stored.select(*columns), **marks)
 
 
 def _as_text(column: StructField) -> Column:
@@ -186,28 +228,49 @@ def _as_text(column: StructField) -> Column:
     return value.alias(column.name, metadata=column.metadata)
 
 
-def _judge(profiles: DataFrame, schema: StructType) -> tuple[StructType, DataFrame, bool]:
-    """The schema after all batches, the verdict on each signature, and whether any line is bad.
+def _judge(profiles: DataFrame, schema: StructType) -> tuple[StructType, DataFrame, Counter[str]]:
+    """The schema after all batches, the columns that each adds, and totals over all of them.
 
-    Columns never change their type, so a signature fares the same in every batch as in its first.
-    Only the distinct signatures are collected, however many batches there are.
+    The totals are of ``bad_lines`` and of the ``records`` to load. Columns never change their type,
+    so a signature fares the same in every batch as in its first, and only the new columns are held.
     """
-    signatures = profiles.groupBy("digest", "signature").agg(
-        F.min("load_id").alias("first_load"), F.sum("bad_lines").alias("bad_lines")
-    )
-    known, added, verdicts, has_bad_lines = exports.record_types(schema), {}, [], False
-    for row in sorted(signatures.collect(), key=lambda row: row.first_load):
+    known, added, growth, totals = exports.record_types(schema), {}, [], Counter()
+    for row in _signatures(profiles):
         types = dict(row.signature)
-        retyped = any(known.get(name, found) != found for name, found in types.items())
-        fits = len(types) == len(row.signature) and not retyped
-        new = {name: found for name, found in types.items() if fits and name not in known}
-        known, added, has_bad_lines = known | new, added | new, has_bad_lines or row.bad_lines > 0
-        verdict = (row.digest, fits, row.first_load, ITEM_SEPARATOR.join(new), len(new))
-        verdicts.append(dict(zip(_VERDICTS.names, verdict)))
-        if not fits:
+        totals["bad_lines"] += row.bad_lines
+        if any(known.get(name, types[name]) != found for name, found in row.signature):
             logger.warning("Load %d and any like it are rejected: a type clashes", row.first_load)
-    table = profiles.sparkSession.createDataFrame(pa.Table.from_pylist(verdicts, _VERDICTS))
-    return exports.add_columns(schema, added), table, has_bad_lines
+            continue
+        totals["records"] += row.records
+        if new := {name: found for name, found in types.items() if name not in known}:
+            known, added = known | new, added | new
+            entry = (row.first_load, ITEM_SEPARATOR.join(new), len(new))
+            growth.append(dict(zip(_GROWTH.names, entry)))
+    table = profiles.sparkSession.createDataFrame(pa.Table.from_pylist(growth, _GROWTH))
+    return exports.add_columns(schema, added), table, totals
+
+
+def _signatures(profiles: DataFrame) -> Iterator[Row]:
+    """The distinct signatures in the order of their first loads, a bounded number at a time."""
+    signatures = left = profiles.groupBy("signature").agg(
+        F.min("load_id").alias("first_load"),
+        F.sum("records").alias("records"),
+        F.sum("bad_lines").alias("bad_lines"),
+    )
+    while True:
+        rows = left.orderBy("first_load").limit(_SIGNATURES_AT_ONCE).collect()
+        yield from rows
+        if len(rows) < _SIGNATURES_AT_ONCE:
+            return
+        left = signatures.where(F.col("first_load") > rows[-1].first_load)
+
+
+def _fits(schema: StructType) -> Column:
+    """Whether every name and type in a batch's ``signature`` is that of a column."""
+    columns = [f"{found} {name}" for name, found in exports.record_types(schema).items()]
+    fields = F.expr("transform(signature, field -> concat(field.type, ' ', field.name))")
+    known = F.from_json(F.lit(json.dumps(columns)), "array<string>")
+    return F.size(F.array_except(fields, known)) == 0
 
 
 def _report(batches: DataFrame, before: DataFrame) -> DataFrame:
@@ -217,8 +280,8 @@ def _report(batches: DataFrame, before: DataFrame) -> DataFrame:
         "CASE WHEN records = 0 THEN 'empty' WHEN fits THEN 'loaded' ELSE 'rejected' END AS outcome",
         "records",
         "bad_lines",
-        "if(load_id = first_load, new_columns, '') AS new_columns",
-        "if(load_id = first_load, new_count, 0) AS more_columns",
+        "coalesce(new_columns, '') AS new_columns",
+        "coalesce(new_count, 0) AS more_columns",
         "coalesce(count, 0) AS more_rows",
     )
     totals = with_running(

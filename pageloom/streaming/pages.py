@@ -21,7 +21,7 @@ class EditActivity:
     """Daily edit counts under ``path``, with the ledger of edits that keeps them exact."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.days = VersionedTable(spark, f"{path}/days", key=_DAY)
+        self.days = VersionedTable(spark, f"{path}/days", _DAY, partition="trunc(edit_day, 'MM')")
         self._ledger = VersionedTable(spark, f"{path}/edits", partition="edit_day")
 
     def add(self, pages: DataFrame) -> None:

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pageloom.model import Template
 from pageloom.operators import listings
-from pageloom.operators.discovery import build_catalog
 from pageloom.operators.versions import summarize_pages
-from pageloom.operators.warehouse_views import main_columns
-from pageloom.plans.inputs import read_catalog, read_owners
+from pageloom.operators.warehouse_views import added_values, main_columns
+from pageloom.plans.inputs import read_owners
 from pageloom.sources.scratch import output_path, scratch_scope
-from pageloom.sources.tables import read_table, stream_table
+from pageloom.sources.tables import read_table, stream_table, table_stamp
 from pageloom.sources.versioned import VersionedTable
-from pageloom.stores.streamed import BlockTrees, HeaderLedger, StreamedSync
+from pageloom.stores.block_trees import BlockTrees
+from pageloom.stores.streamed import HeaderLedger, StreamedSync
 from pageloom.streaming.runner import run_stream
 from pageloom.template import TEMPLATE
 
@@ -24,12 +24,12 @@ class TableFreshness:
     """How fresh each queried table is, kept under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = VersionedTable(spark, f"{path}/tables", key=["source_id"])
+        self.table = VersionedTable(spark, f"{path}/tables", ["source_id"], spread_by="source_id")
         self._ledger = HeaderLedger(spark, f"{path}/headers")
 
     def add(self, responses: DataFrame) -> None:
         """Judge the tables that these responses belong to afresh."""
-        headers = self._ledger.add(responses, ["source_id"])
+        headers = self._ledger.add(responses)
         self.table.upsert(listings.source_freshness(listings.describe_listings(headers)))
 
 
@@ -53,12 +53,11 @@ def stream_sync_gold(
 ) -> DataFrame:
     """Keep silver and gold current from a growing folder of responses; summarize gold by page.
 
-    The catalog and the students are read anew for every batch. Pages of a table outside the catalog
-    are kept, and applied once it is discovered.
+    Block listings, workbooks and students are looked at again only when their files change. Pages
+    of a table outside the catalog are kept, and applied once it is discovered.
     """
-    path = output_path(spark, out_dir, "streamed_sync")
-    sync = StreamedSync(spark, path, template)
-    _follow_queries(spark, data_dir, path, sync, every)
+    sync = StreamedSync(spark, output_path(spark, out_dir, "streamed_sync"), template)
+    _follow(spark, data_dir, sync, every)
     return summarize_pages(sync.gold.read())
 
 
@@ -70,9 +69,8 @@ def incremental_stream(
     template: Template = TEMPLATE,
 ) -> DataFrame:
     """Do ``stream_sync_gold`` and load every batch's changes; summarize the warehouse by page."""
-    path = output_path(spark, out_dir, "streamed_loading")
-    sync = StreamedSync(spark, path, template, load=True)
-    _follow_queries(spark, data_dir, path, sync, every)
+    sync = StreamedSync(spark, output_path(spark, out_dir, "streamed_loading"), template, load=True)
+    _follow(spark, data_dir, sync, every)
     return summarize_pages(sync.warehouse.read())
 
 
@@ -89,28 +87,51 @@ def stream_discover_and_load(
     of the catalog, its pages and all that was looked up from them follow.
     """
     path = output_path(spark, out_dir, "streamed_discovery")
-    trees = BlockTrees(spark, f"{path}/blocks")
     sync = StreamedSync(spark, path, template, load=True)
+    _follow(spark, data_dir, sync, every)
+    return main_columns(sync.warehouse.read())
+
+
+def stream_added_properties(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    every: str | None = None,
+    template: Template = TEMPLATE,
+) -> DataFrame:
+    """Do ``stream_discover_and_load`` with a warehouse column for every property that owners add.
+
+    A name gets its column in the batch that first brings it, and one more for each further type, so
+    no batch is refused and no stored row is retyped. It returns the stored value of each added
+    column of each page.
+    """
+    path = output_path(spark, out_dir, "streamed_all_properties")
+    sync = StreamedSync(spark, path, template, keep_added=True, load=True)
+    _follow(spark, data_dir, sync, every)
+    return added_values(sync.warehouse.read(), sync.gold.table.schema().names).selectExpr(
+        *("entity", "page_id", "column_name", "workbook_id", "version_time", "stored_rows"),
+        *("column_type AS value_type", "text_value", "number_value", "flag_value"),
+    )
+
+
+def _follow(spark: SparkSession, data_dir: str, sync: StreamedSync, every: str | None) -> None:
+    """Apply query and block responses as they land."""
+    trees = BlockTrees(spark, f"{sync.path}/blocks")
 
     def apply(batch: DataFrame) -> None:
         queries, blocks = (
             batch.where(f"origin = '{kind}'").drop("origin") for kind in ("query", "block")
         )
-        catalog = build_catalog(read_table(spark, data_dir, "workbooks"), trees.add(blocks))
-        sync.add(queries, catalog, read_owners(spark, data_dir))
+        with sync.running() as run:
+            # Stamps are taken first, so that a file which lands meanwhile is noticed next time.
+            stamps = {name: table_stamp(spark, data_dir, name) for name in ("workbooks", "students")}
+            workbooks = read_table(spark, data_dir, "workbooks")
+            run.phase = "discover"
+            with trees.discover(blocks, workbooks, stamps["workbooks"]) as found:
+                sync.add(queries, found, read_owners(spark, data_dir), stamps["students"])
 
     streams = (stream_table(spark, data_dir, f"{kind}_responses") for kind in ("query", "block"))
-    _run_at_least_once(listings.with_origin(*streams), path, apply, every)
-    return main_columns(sync.warehouse.read())
-
-
-def _follow_queries(
-    spark: SparkSession, data_dir: str, path: str, sync: StreamedSync, every: str | None
-) -> None:
-    def apply(batch: DataFrame) -> None:
-        sync.add(batch, read_catalog(spark, data_dir), read_owners(spark, data_dir))
-
-    _run_at_least_once(stream_table(spark, data_dir, "query_responses"), path, apply, every)
+    _run_at_least_once(listings.with_origin(*streams), sync.path, apply, every)
 
 
 def _run_at_least_once(

@@ -11,11 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pageloom.model import Field, LookUp, Table, make_template
 from pageloom.operators.pages import decode_pages, newest_pages
 from pageloom.operators.students import workbook_owners
 from pageloom.sources.tables import SCHEMAS
+from pageloom.template import NAME
 
 START = datetime(2024, 3, 1, tzinfo=UTC)
+CATALOG = "workbook_id string, table_id string, table_name string"
+
+# A template with one lookup, for tests that run a whole sync several times.
+COMPANY = Field("Company", "relation", "Companies", LookUp({"Name": "CompaniesName"}))
+SMALL = make_template(
+    Table("Companies", (NAME,)), Table("Levels", (NAME,)), Table("Jobs", (NAME, COMPANY))
+)
 
 
 def at(hours: float) -> datetime:
@@ -35,6 +44,10 @@ def title(*parts):
     return prop("title", fragments(parts))
 
 
+def named(name, **more):
+    return {"Name": title(name), **more}
+
+
 def text(*parts):
     return prop("rich_text", fragments(parts))
 

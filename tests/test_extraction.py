@@ -9,6 +9,7 @@ from pageloom.plans.extraction import (
     quarantine_responses,
 )
 from pageloom.sources.versioned import VersionedTable
+from pageloom.stores.bronze import parse_responses
 from tests.builders import at, bag, frame, land, response, result, title, tree, workbook
 
 
@@ -41,7 +42,7 @@ def test_all_responses_of_a_listing_are_read(spark):
         for n, size in enumerate([100, 100, 5])
     ]
     responses = frame(spark, "query_responses", rows)
-    assert extraction.landed_pages(responses, listings.listings_of(responses)).count() == 205
+    assert parse_responses(responses).pages().count() == 205
 
 
 def test_the_checkpoint_filter_is_strict_unless_there_is_an_overlap(spark):
@@ -54,7 +55,8 @@ def test_the_checkpoint_filter_is_strict_unless_there_is_an_overlap(spark):
     pages = frame(spark, "id string, last_edited_time timestamp, edited_after timestamp", rows)
     strict = extraction.edited_after_checkpoint(pages)
     assert set(bag(strict, "id")) == {("after",), ("new",)}
-    overlapping = extraction.edited_after_checkpoint(pages, timedelta(minutes=5))
+    set_back = extraction.with_overlap(pages, timedelta(minutes=5))
+    overlapping = extraction.edited_after_checkpoint(set_back)
     assert set(bag(overlapping, "id")) == {("at",), ("after",), ("new",)}
 
 

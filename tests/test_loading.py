@@ -11,7 +11,7 @@ from pageloom.operators.gold import build_gold
 from pageloom.operators.staleness import tables_to_search
 from pageloom.plans.sync import incremental_load, load_added_properties, sync_run_audit
 from pageloom.plans.warehouse import publish_gold
-from pageloom.sources.versioned import VersionedTable
+from pageloom.sources.versioned import BUCKETS_SETTING, VersionedTable
 from pageloom.stores.gold import GoldStore
 from pageloom.stores.parents import ParentTables
 from pageloom.stores.silver import SilverStore
@@ -20,20 +20,13 @@ from pageloom.stores.warehouse import Warehouse
 from pageloom.streaming.responses import stream_discover_and_load, stream_sync_gold
 from pageloom.template import NAME
 from tests import builders as b
-from tests.builders import bag, frame, links, number, page, response, result, text, title
+from tests.builders import SMALL, bag, frame, links, named, number, page, response, result, text
+from tests.watching import spoil, stored_files
 
-COMPANY = Field("Company", "relation", "Companies", LookUp({"Name": "CompaniesName"}))
-SMALL = make_template(
-    Table("Companies", (NAME,)), Table("Levels", (NAME,)), Table("Jobs", (NAME, COMPANY))
-)
 TABLES = {"companies": "Companies", "levels": "Levels", "jobs": "Jobs"}
 CLOSED_ROWS = "load_id bigint, entity string, levelsid string, levels_last_edited_time string"
 
 
-def named(name, **more):
-    return {"Name": title(name), **more}
-
-
 def land_start(folder, pages, responses):
     return b.land(
         folder,
@@ -47,10 +40,6 @@ def land_start(folder, pages, responses):
     )
 
 
-def published(folder):
-    return sorted(Path(folder).rglob("versions/*.json"))
-
-
 def test_the_warehouse_equals_a_full_build_after_every_kind_of_change(spark, tmp_path, monkeypatch):
     stored = [
         page("Companies", "firm", named("Old")),
@@ -97,9 +86,9 @@ def test_the_warehouse_equals_a_full_build_after_every_kind_of_change(spark, tmp
     full = build_gold(sync.silver.table.read(), owners, SMALL)
     assert bag(sync.warehouse.table.read().where("load_id > 4").select(*full.columns)) == bag(full)
 
-    before = published(out_dir)
+    before = stored_files(out_dir)
     assert run().where("loaded_now").isEmpty()
-    assert published(out_dir) == before
+    assert stored_files(out_dir) == before
 
 
 def test_added_properties_become_columns_in_the_run_that_first_sees_them(spark, tmp_path):
@@ -146,7 +135,7 @@ def test_added_properties_become_columns_in_the_run_that_first_sees_them(spark,
 
 
 def test_a_run_needs_nothing_but_landed_responses(spark, tmp_path):
-    student = {"Name": title("ann"), "Workbooks": links("w")}
+    student = named("ann", Workbooks=links("w"))
     responses = [
         response("people", [result("s", student)]),
         response("books", [result("w")]),
@@ -202,6 +191,8 @@ def test_a_new_owner_beside_a_misnamed_table_deletes_nothing(spark, tmp_path):
 
 
 def test_a_one_page_batch_reads_and_writes_only_what_it_concerns(spark, tmp_path):
+    spark = spark.newSession()
+    spark.conf.set(BUCKETS_SETTING, "1000")
     silver = SilverStore(spark, f"{tmp_path}/silver")
     gold = GoldStore(spark, f"{tmp_path}/gold", SMALL)
 
@@ -211,20 +202,13 @@ def test_a_one_page_batch_reads_and_writes_only_what_it_concerns(spark, tmp_path
 
     apply(page("Levels", "level", {}), *(page("Jobs", f"job{n}", {}) for n in range(9)))
     apply(page("Companies", "firm", named("Firm")))
-    # These files are overwritten with made-up rubbish, so that any read of them fails.
-    levels = frame(spark, "table_name string, entity string", [("Levels", "Levels")])
-    unrelated = [
-        path
-        for table in (silver.table, gold.table)
-        for path in table.read_beside(levels, 1).inputFiles()
-    ]
-    for path in unrelated:
-        Path(path.removeprefix("file://")).write_text("not Parquet")
+    unrelated = list(tmp_path.rglob("_part=levels/*.parquet"))
+    spoil(unrelated)
 
     apply(page("Jobs", "job0", {"Company": links("firm")}, edited=1))
     assert len(unrelated) == 2
     for table in (silver.table, gold.links, gold.table):
-        written = spark.read.parquet(f"{table.path}/data/{table.latest().changes[-1]['added']}")
+        written = table.read(written_by=[table.latest().number])
         assert written.count() == 1
     assert bag(written, "JobsID", "CompaniesName") == {("job0", "Firm"): 1}
 
@@ -242,8 +226,7 @@ def test_an_edit_does_not_read_the_links_of_tables_that_it_cannot_reach(spark, t
     apply(page("Levels", "level", named("L3")))
     apply(page("Ladders", "ladder", {"Level": links("level")}))
     (ladder_links,) = gold.links.read().inputFiles()
-    # This file is overwritten with made-up rubbish, so that any read of it fails.
-    Path(ladder_links.removeprefix("file://")).write_text("not Parquet")
+    spoil([ladder_links])
 
     apply(page("Jobs", "job", {"Company": links("firm")}))
     apply(page("Companies", "firm", named("Firm")))

@@ -10,11 +10,7 @@ from pageloom.operators.versions import keep_latest
 from pageloom.plans import discovery, extraction, gold, reports, silver, warehouse
 from pageloom.sources.tables import stream_table
 from pageloom.streaming.runner import run_stream
-
-
-def final_plan(rows):
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+from tests.watching import final_plan, written_plans
 
 
 @pytest.fixture
@@ -76,7 +72,10 @@ def parses_above(plan, operator):
 
 @pytest.mark.parametrize("job", [extraction.scan_tagged_pages, discovery.sub_pages_with_content])
 def test_responses_are_picked_by_table_or_fetch_before_they_are_parsed(spark, samples, job):
-    assert parses_above(final_plan(job(spark, str(samples / "sf0.001"))), "LeftSemi")
+    with written_plans() as plans:
+        plans.append(final_plan(job(spark, str(samples / "sf0.001"))))
+    parsing = [plan for plan in plans if "_responses.parquet" in plan]
+    assert parsing and all(parses_above(plan, "LeftSemi") for plan in parsing)
 
 
 def test_export_lines_are_parsed_once_to_infer_their_schema(spark, samples):

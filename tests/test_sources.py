@@ -1,18 +1,18 @@
-"""Input tables, scratch space, versioned tables and JSON-lines datasets."""
+"""Input tables, scratch space and JSON-lines datasets."""
 
+import gzip
 import json
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import PySparkException
 
 from pageloom.plans.silver import build_silver_tables, refresh_silver_tables
 from pageloom.sources import files
 from pageloom.sources.datasets import TableDatasets
 from pageloom.sources.json_lines import write_json_lines
 from pageloom.sources.scratch import materialize, scratch_scope, shared_folder
-from pageloom.sources.tables import read_table
+from pageloom.sources.tables import read_table, table_stamp
 from pageloom.sources.versioned import VersionedTable
 from tests import builders as b
 from tests.builders import bag, frame
@@ -65,61 +65,6 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_changes_apply_in_order_before_and_after_compaction(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), key=["key"], max_changes=3)
-    table.upsert(pairs(spark, a=1, b=1, c=1))
-    table.upsert(pairs(spark, a=2))
-    table.delete_and_append(pairs(spark, a=0, b=0), pairs(spark, b=3))
-    assert bag(table.read()) == {("b", 3): 1, ("c", 1): 1}
-    assert table.unused_folders() == []
-
-    table.append(pairs(spark, a=4, c=1))
-    assert bag(table.read()) == {("a", 4): 1, ("b", 3): 1, ("c", 1): 2}
-    assert len(table.latest().changes) == 1
-    assert len(table.unused_folders()) == 5
-    assert bag(table.read(2)) == {("a", 2): 1, ("b", 1): 1, ("c", 1): 1}
-
-
-def test_compaction_spares_a_large_base_and_remembers_what_was_removed_from_it(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), key=["key"], max_changes=2)
-    table.replace(spark.range(50_000).selectExpr("string(id) AS key", "0 AS value"))
-    (base,) = table.latest().changes
-    table.upsert(pairs(spark, **{"1": 1, "2": 1}))
-    table.delete_and_append(pairs(spark, **{"2": 0, "3": 0}), pairs(spark, new=2))
-    assert len(table.latest().changes) == 2 and table.latest().changes[0] == base
-    assert bag(table.read(), "value") == {(0,): 49_997, (1,): 1, (2,): 1}
-
-    table.compact()
-    assert (len(table.latest().changes), table.read().count()) == (1, 49_999)
-
-
-def test_an_empty_change_publishes_nothing_but_its_marks(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), key=["key"])
-    table.replace(pairs(spark, a=1))
-    table.upsert(pairs(spark))
-    assert table.latest().number == 1
-    table.append(pairs(spark), batch=4)
-    assert (len(table.latest().changes), table.latest().marks) == (1, {"batch": 4})
-
-
-def test_columns_can_be_added_but_not_retyped(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path))
-    table.append(frame(spark, "a int", [(1,)]))
-    table.append(frame(spark, "a int, b string", [(2, "x")]))
-    with pytest.raises(TypeError, match="'a' is stored as int"):
-        table.append(frame(spark, "a string", [("3",)]))
-    assert bag(table.read()) == {(1, None): 1, (2, "x"): 1}
-    assert table.unused_folders() == []
-
-
-def test_a_failed_write_leaves_the_old_table_readable(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path))
-    table.replace(pairs(spark, a=1, b=0))
-    with pytest.raises(PySparkException):
-        table.replace(table.read().selectExpr("key", "int(1 / value) AS value"))
-    assert bag(table.read()) == {("a", 1): 1, ("b", 0): 1}
-
-
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     files.publish_text(spark, f"{tmp_path}/1.json", "first é")
     with pytest.raises(FileExistsError):
@@ -169,15 +114,34 @@ def test_a_refresh_leaves_the_files_of_other_tables_untouched(spark, tmp_path):
     assert bag(summary, "table_name", "pages") == {("Roles", 2): 1, ("roles", 1): 1}
     assert other_files() == before
     assert datasets.location("Companies") is None
-    folders = {
-        path.rpartition("/")[0] for path in datasets.read().inputFiles() if "/records/" in path
-    }
-    assert folders == {f"file://{datasets.location(name)}" for name in ("Roles", "roles")}
 
 
-def test_rows_stored_before_a_table_had_partitions_are_still_found(spark, tmp_path):
-    VersionedTable(spark, str(tmp_path), ["key"]).replace(pairs(spark, a=1, b=2))
-    table = VersionedTable(spark, str(tmp_path), ["key"], partition="key")
-    table.upsert(pairs(spark, b=3, c=4))
-    assert bag(table.read_beside(pairs(spark, a=0, b=0))) == {("a", 1): 1, ("b", 3): 1}
-    assert table.read(parts=()).isEmpty()
+@pytest.mark.parametrize("small_index_bytes", [0, 1 << 20], ids=["large index", "small index"])
+def test_replaced_and_unwanted_datasets_stay_unread(spark, tmp_path, monkeypatch, small_index_bytes):
+    monkeypatch.setattr("pageloom.sources.datasets._SMALL_INDEX_BYTES", small_index_bytes)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    datasets = TableDatasets(session, str(tmp_path))
+
+    def overwrite(**records):
+        lines = frame(session, "table_name string, record string", [*records.items()] * 5000)
+        datasets.overwrite(lines, lines)
+
+    def make_unreadable(table_name):
+        # A made-up archive that is cut off, so that any read of its folder fails.
+        Path(datasets.location(table_name), "cut.txt.gz").write_bytes(gzip.compress(b"x")[:12])
+
+    overwrite(a="old", b="kept")
+    make_unreadable("a")
+    overwrite(a="new")
+    assert bag(datasets.read()) == {("a", "new"): 5000, ("b", "kept"): 5000}
+    make_unreadable("b")
+    assert bag(datasets.read().where("table_name = 'a'")) == {("a", "new"): 5000}
+
+
+def test_a_stamp_changes_only_with_the_files_of_its_table(spark, tmp_path):
+    data_dir = b.land(tmp_path, students=[], workbooks=[])
+    stamps = [table_stamp(spark, data_dir, "students")]
+    for landing in ("workbooks", "students"):
+        stamps.append(table_stamp(spark, b.land(tmp_path, **{landing: []}), "students"))
+    assert stamps[0] == stamps[1] != stamps[2]

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pageloom.sources.versioned import VersionedTable
+from pageloom.stores.catalog import Discovered
 from pageloom.stores.warehouse import Warehouse
 from pageloom.streaming import exports, pages, responses, runner
 from tests import builders as b
@@ -20,6 +21,7 @@ STREAMS = [
     (responses, "stream_table_freshness", "query_responses"),
     (responses, "stream_sync_gold", "query_responses"),
     (responses, "stream_discover_and_load", "block_responses"),
+    (responses, "stream_added_properties", "query_responses"),
     (exports, "stream_warehouse_load", "export_lines"),
 ]
 
@@ -57,14 +59,12 @@ def test_a_split_stream_with_a_replayed_batch_ends_right(
 def test_a_response_waits_for_the_one_before_it(spark, tmp_path, monkeypatch):
     sync = responses.StreamedSync(spark, str(tmp_path))
     monkeypatch.setattr(sync.gold, "refresh", lambda *_: None)
-    catalog = b.frame(
-        spark, "workbook_id string, table_id string, table_name string", [("w", "t", "T")]
-    )
+    catalog = Discovered(b.frame(spark, b.CATALOG, [("w", "t", "T")]))
 
     def arrives(page_no):
         row = b.response("t", [b.result(str(page_no))], page_no, more=True)
         sync.add(b.frame(spark, "query_responses", [row]), catalog, b.owners_of(spark))
-        return sync.silver.table.read().count(), sync.waiting.read().count()
+        return sync.silver.table.read().count(), sync.bronze.waiting().count()
 
     assert [arrives(page_no) for page_no in (2, 0, 1)] == [(0, 1), (1, 1), (3, 0)]
 

@@ -11,6 +11,7 @@ from pageloom.sources.json_lines import read_export
 from pageloom.stores.warehouse import Warehouse
 from tests.builders import bag, export_lines, frame
 from tests.duck import run_statement
+from tests.watching import final_plan, spoil, stored_files
 
 COLUMNS = (
     "load_id bigint, entity string, companiesid string, companies_last_edited_time string,"
@@ -108,8 +109,31 @@ def test_the_number_of_spark_jobs_does_not_grow_with_the_batches(spark, tmp_path
 
 def test_an_empty_export_skips_both_the_load_and_the_dedup(spark, tmp_path):
     warehouse = warehouse_with(spark, tmp_path, [(0, "Companies", "c", v) for v in "12"])
-    warehouse.upsert_batches(lines_of(spark, {1: [" "]}))
+    before = stored_files(tmp_path)
+    warehouse.upsert_batches(lines_of(spark, {1: [" "], 2: [{"entity": 5}]}))
     assert (warehouse.table.latest().number, warehouse.table.read().count()) == (1, 2)
+    assert stored_files(tmp_path) == before
+
+
+def test_an_upsert_rewrites_only_its_entity_and_leaves_a_plain_pruned_scan(spark, tmp_path):
+    stored = [(0, "Companies", "c", "1"), (0, "Companies", "d", "1"), (0, "Roles"), (0, "a/b")]
+    warehouse = warehouse_with(spark, tmp_path, stored)
+    warehouse.upsert_batches(lines_of(spark, {1: [company("c", "2") | {"Size": 3}]}))
+    assert bag(warehouse.table.read(written_by=[1]), "entity") == {("Roles",): 1, ("a/b",): 1}
+
+    spoil(tmp_path.glob("rows/data/_write=*001-*/*/*.parquet"))
+    companies = warehouse.read().where("entity = 'Companies'")
+    assert bag(companies, "_page_id", "_version", "size") == {("c", "2", 3): 1, ("d", "1", None): 1}
+    plan = final_plan(companies)
+    assert "Join" not in plan and "= companies)" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_batches_are_judged_alike_however_many_signatures_they_have(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pageloom.stores.warehouse._SIGNATURES_AT_ONCE", 2)
+    records = [{"a": 1}, {"a": "x", "b": 1}, {"b": True}, {"a": 2, "b": False}, {"b": 1}, {"a": 3}]
+    lines = lines_of(spark, {load_id: [record] for load_id, record in enumerate(records)})
+    report = warehouse_with(spark, tmp_path, []).append_batches(lines).where("outcome = 'loaded'")
+    assert set(bag(report, "load_id", "new_columns")) == {(0, "a"), (2, "b"), (3, ""), (5, "")}
 
 
 def test_upserting_batches_together_equals_applying_them_one_by_one(spark, tmp_path):

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pageloom.functions.names import token_of
 from pageloom.functions.properties import FILES_TYPE, first_text, full_text
 from pageloom.functions.text import join_items
 from pageloom.model import Field
-from pageloom.operators import silver_records
+from pageloom.operators import conform, silver_records
 from pageloom.operators.discovery import without_skipped
 from pageloom.operators.pages import decode_pages, explode_properties, flatten_table, merge_pages
 from pageloom.operators.schemas import flatten_discovered
@@ -122,6 +124,30 @@ def merge_silver_snapshot(
     )
 
 
+def conform_to_template(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit all workbooks to the template, recovering the tables and columns that owners respelled.
+
+    It writes a typed dataset for each template table, and per workbook the ``names`` that were
+    mapped or left unmatched. It returns the written values, one per row, with how each was found.
+    """
+    path = output_path(spark, out_dir, "conformed")
+    tables = conform.declared_tables(read_table(spark, data_dir, "entity_columns"))
+    pages = conform.conform_pages(read_current_pages(spark, data_dir), tables)
+    pages = materialize(pages, folder_per="table_name")
+
+    values = []
+    for name, fields in tables.items():
+        dataset = VersionedTable(spark, f"{path}/tables/{token_of(name)}")
+        dataset.replace(conform.typed_table(pages, name, fields))
+        values.append(conform.table_values(dataset.read(), name, fields))
+
+    names = VersionedTable(spark, f"{path}/names")
+    names.replace(conform.name_report(pages))
+    if count := names.read().where("matched_by != 'none'").count():
+        logger.info("%d respelled names were mapped; see %s", count, names.path)
+    return reduce(DataFrame.union, values)
+
+
 def silver_action_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the action items of all workbooks, with a column of each supported kind."""
     items = flatten_table(read_silver(spark, data_dir), "Action Items", ACTION_ITEM_FIELDS)

@@ -156,13 +156,15 @@ def _match(candidates: Column, column: Column) -> Column:
         "spelling": lambda candidate: candidate["loose"] == ascii_lower(column["name"]),
         "title": lambda candidate: column["kind"] == "title",
     }
+    of_kind = F.filter(candidates, lambda candidate: candidate["cell"]["kind"] == column["kind"])
 
     def match(rule: str, name: Column, cell: Column) -> Column:
-        return F.struct(F.lit(rule).alias("matched_by"), name.alias("found_name"), cell.alias("cell"))
+        matched_by = F.lit(rule).alias("matched_by")
+        return F.struct(matched_by, name.alias("found_name"), cell.alias("cell"))
 
     def by_rule(rule: str) -> Column:
-        fitting = F.filter(candidates, lambda c: (c["cell"]["kind"] == column["kind"]) & rules[rule](c))
-        matches = F.transform(fitting, lambda c: match(rule, c["found_name"], c["cell"]))
+        fitting = F.filter(of_kind, rules[rule])
+        matches = F.transform(fitting, lambda one: match(rule, one["found_name"], one["cell"]))
         return F.try_element_at(matches, F.lit(-1))
 
     return F.coalesce(*map(by_rule, rules), match("none", F.lit(None), F.lit(None)))

@@ -171,7 +171,7 @@ def changed_rows(old: DataFrame, new: DataFrame, *doubtful: DataFrame) -> DataFr
 
 
 def explain_changes(changes: DataFrame) -> DataFrame:
-    """Add to ``changed_rows`` a ``reason``: ``renamed``, ``reassigned``, ``added`` or ``removed``."""
+    """Give ``changed_rows`` a ``reason``: renamed, reassigned, added or removed."""
     in_workbook = Window.partitionBy("table_id", "workbook_id")
     is_renamed = F.min("change").over(in_workbook) != F.max("change").over(in_workbook)
     marked = changes.withColumn("renamed", is_renamed)

@@ -124,7 +124,9 @@ def merge_silver_snapshot(
     )
 
 
-def conform_to_template(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def conform_to_template(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Fit all workbooks to the template, recovering the tables and columns that owners respelled.
 
     It writes a typed dataset for each template table, and per workbook the ``names`` that were

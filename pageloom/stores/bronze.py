@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +15,9 @@ from pageloom.operators.listings import HEADER, LISTING, RESPONSE, describe_list
 from pageloom.sources.scratch import materialize, scratch_path
 from pageloom.sources.versioned import VersionedTable, after
 
-TAGS = ["workbook_id", "table_name"]
+_TAGS = ["workbook_id", "table_name"]
+# The table's mark for the greatest ``fetch_id`` that a version added.
+_LAST_FETCH = "last fetch in {}"
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,7 @@ class Landed:
         if catalog is None:
             return extraction.accepted_pages(rows, listings).select(*RAW_PAGE, *more)
         tagged = materialize(extraction.tag_listings(listings, catalog))
-        return extraction.accepted_pages(rows, tagged).select(*TAGS, *RAW_PAGE, *more)
+        return extraction.accepted_pages(rows, tagged).select(*_TAGS, *RAW_PAGE, *more)
 
 
 class BronzeStore:
@@ -76,27 +78,27 @@ class BronzeStore:
         else:
             wanted = extraction.with_checkpoints(wanted, checkpoints)
 
-        version = self.table.latest().number
-        if version:
-            seen = self._headers().where(F.col("fetch_id") >= _first_fetch(responses).scalar())
+        version, marks = self.table.latest().number + 1, {}
+        if version > 1:
+            seen = self._headers_from(_fetch_span(responses)[0])
             wanted = materialize(wanted.join(seen, RESPONSE, "left_anti"))
-            (first_fetch,) = _first_fetch(wanted).first()
+            first_fetch, marks[_LAST_FETCH.format(version)] = _fetch_span(wanted)
             if first_fetch is None:
                 return
             responses = responses.where(F.col("fetch_id") >= first_fetch)
         rows = extraction.bronze_rows(extraction.pick_responses(responses, wanted))
-        self.table.append(rows.withColumn("written_in", F.lit(version + 1)))
+        self.table.append(rows.withColumn("written_in", F.lit(version)), **marks)
 
     def since(self, number: int = 0) -> Landed:
         """The listings that got a response after a version.
 
         Later listings of their tables are described too, but are not ``wanted`` for their pages.
         """
-        headers = self._headers()
+        headers = self._headers(after(number))
         if number:
-            new = self._headers(since=number)
-            recent = headers.where(F.col("fetch_id") >= _first_fetch(new).scalar())
-            headers = skew_join(recent, new.select("source_id").distinct(), "source_id", "left_semi")
+            sources = headers.select("source_id").distinct()
+            recent = self._headers_from(_fetch_span(headers)[0])
+            headers = skew_join(recent, sources, "source_id", "left_semi")
         return self._landed(headers, F.max("written_in") > number)
 
     def of_tables(self, tables: DataFrame) -> Landed:
@@ -116,10 +118,22 @@ class BronzeStore:
         judged = skew_join(headers.where("good"), judge_listings(headers), LISTING)
         return judged.where("page_no >= accepted_responses").select(*RESPONSE)
 
-    def _headers(self, since: int = 0) -> DataFrame:
-        rows = self.table.read(written_by=after(since)).where("kind = 'response'")
+    def _headers(self, versions: Container[int] = after(0)) -> DataFrame:
+        rows = self.table.read(written_by=versions).where("kind = 'response'")
         return rows.select(*RESPONSE, *HEADER, "edited_after", "written_in")
 
+    def _headers_from(self, fetch_id: int | None) -> DataFrame:
+        """The headers of a fetch and all later ones. A long history adds nothing to the cost."""
+        if fetch_id is None:
+            return self._headers(())
+        latest = self.table.latest()
+        versions = {
+            version
+            for version in range(latest.number + 1)
+            if latest.marks.get(_LAST_FETCH.format(version), fetch_id) >= fetch_id
+        }
+        return self._headers(versions).where(F.col("fetch_id") >= fetch_id)
+
     def _landed(self, headers: DataFrame, wanted: Column | bool) -> Landed:
         listings = materialize(
             describe_listings(
@@ -146,5 +160,5 @@ def parse_responses(
     return bronze.since()
 
 
-def _first_fetch(rows: DataFrame) -> DataFrame:
-    return rows.agg(F.min("fetch_id"))
+def _fetch_span(rows: DataFrame) -> tuple[int | None, int | None]:
+    return rows.agg(F.min("fetch_id"), F.max("fetch_id")).first()

@@ -60,7 +60,7 @@ class StreamedSync(Layers):
         owners: DataFrame,
         owners_stamp: int | None = None,
     ) -> None:
-        """Apply these responses, the waiting ones they let through, and what discovery ``found``."""
+        """Apply these responses, the waiting ones they let through, and what was ``found``."""
         with self.running() as run:
             run.phase = "extract"
             update = self.catalog.compare(found)
@@ -77,7 +77,7 @@ class StreamedSync(Layers):
             self.catalog.save(update)
 
     def _report_names(self) -> None:
-        """Add each ``column_name`` that is newly ``left_out``, a ``clash`` or of ``several_types``."""
+        """Add each name that is newly ``left_out``, a ``clash`` or of ``several_types``."""
         reported = self.name_problems.latest().marks.get("silver", 0)
         stored = self.silver.table.latest().changed_in
         if reported == stored:
@@ -85,7 +85,8 @@ class StreamedSync(Layers):
         pages, gold_columns = self.silver.written_since(reported), self.gold.table.schema().names
         names = F.lit(self.warehouse.names_of_several_types()).cast("array<string>")
         found = name_problems(pages, gold_columns, self._template).select("column_name", "problem")
-        found = found.union(pages.sparkSession.range(1).select(F.explode(names), F.lit("several_types")))
+        retyped = pages.sparkSession.range(1).select(F.explode(names), F.lit("several_types"))
+        found = found.union(retyped)
         new = found.subtract(self.name_problems.read()) if reported else found.distinct()
         if count := self.name_problems.append(new, silver=stored).count():
             logger.warning("%d added names need a look; see %s", count, self.name_problems.path)

@@ -114,8 +114,8 @@ class Warehouse:
                 rows = self._keyed(materialize(rows))
                 rows = versions.drop_known_versions(rows, self._keyed(stored))
             added = self.table.append(self.table.gather(rows.drop("_page_id", "_version")))
-        sizes = added.groupBy("load_id").count()
-        return _report(batches.join(growth, "load_id", "left").join(sizes, "load_id", "left"), stored)
+        batches = batches.join(growth, "load_id", "left")
+        return _report(batches.join(added.groupBy("load_id").count(), "load_id", "left"), stored)
 
     def upsert_batches(self, lines: DataFrame) -> DataFrame:
         """Append the versions not yet loaded, then deduplicate if any batch was loaded.

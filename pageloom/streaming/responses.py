@@ -124,11 +124,12 @@ def _follow(spark: SparkSession, data_dir: str, sync: StreamedSync, every: str |
         )
         with sync.running() as run:
             # Stamps are taken first, so that a file which lands meanwhile is noticed next time.
-            stamps = {name: table_stamp(spark, data_dir, name) for name in ("workbooks", "students")}
+            workbooks_stamp = table_stamp(spark, data_dir, "workbooks")
+            owners_stamp = table_stamp(spark, data_dir, "students")
             workbooks = read_table(spark, data_dir, "workbooks")
             run.phase = "discover"
-            with trees.discover(blocks, workbooks, stamps["workbooks"]) as found:
-                sync.add(queries, found, read_owners(spark, data_dir), stamps["students"])
+            with trees.discover(blocks, workbooks, workbooks_stamp) as found:
+                sync.add(queries, found, read_owners(spark, data_dir), owners_stamp)
 
     streams = (stream_table(spark, data_dir, f"{kind}_responses") for kind in ("query", "block"))
     _run_at_least_once(listings.with_origin(*streams), sync.path, apply, every)

@@ -69,7 +69,7 @@ def test_a_late_response_lets_stored_pages_through_and_reads_no_others(spark, tm
 def test_without_broadcasts_bodies_pass_a_bloom_filter_and_one_shuffle(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", "0")
+    session.conf.set("spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", 0)
     tables = [("w", "t", "Roles"), ("v", "t", None), ("w", "huge", "LeetCode Problems")]
     catalog = materialize(frame(session, CATALOG, tables))
     rows = [response(table, [result(f"in {table}")]) for table in ("t", "t", "huge", "stray")]

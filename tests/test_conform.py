@@ -18,7 +18,8 @@ DECLARED = [
 def test_the_first_rule_that_finds_a_property_of_the_right_kind_decides(spark, tmp_path):
     exact = {"Base Salary": number(None), "base salary": number(1), "Name": title("A")}
     respelled = {" base_salary\t": number(2), "BASE SALARY": number(3), "Offer": title("B")}
-    retyped = {"Base Salary": text("4"), "Name": text("C"), "ROLE": links(), "Sum": prop("formula", 1)}
+    retyped = {"Base Salary": text("4"), "Name": text("C"), "ROLE": links()}
+    retyped["Sum"] = prop("formula", 1)
     pages = [
         page("Offers", "exact", exact),
         page(" OFFERS\N{NO-BREAK SPACE}", "respelled", respelled, workbook="v"),

@@ -126,7 +126,7 @@ def test_discovery_in_batches_ends_in_the_catalog_of_one_whole_walk(spark, tmp_p
     )
     Random(0).shuffle(responses)
     trees, catalog = BlockTrees(spark, f"{tmp_path}/blocks"), CatalogStore(spark, str(tmp_path))
-    at_first = [b.workbook(name, "Unassigned" if name == "w0" else "") for name in ("w0", "w4", "w5")]
+    at_first = [b.workbook("w0", "Unassigned"), b.workbook("w4"), b.workbook("w5")]
 
     for batch, stamp in ((responses[::3], 0), (responses[1::3], 1), (responses[2::3], 1)):
         listed = frame(spark, "workbooks", workbooks if stamp else at_first)
@@ -154,7 +154,7 @@ def test_a_one_page_batch_does_no_discovery_and_counts_no_table(spark, tmp_path,
         workbooks=[b.workbook("w")],
         students=[b.student("ann", "w")],
         block_responses=b.tree("w", {"levels": "Levels", "firms": "Companies"}),
-        query_responses=[response("levels", [result("level")]), response("firms", [result("firm")])],
+        query_responses=[response(f"{name}s", [result(name)]) for name in ("level", "firm")],
     )
     incremental_stream(spark, data_dir, str(tmp_path), template=SMALL)
     edit = response("firms", [result("firm", named("New"), edited=1)], fetch=2)

@@ -116,9 +116,9 @@ def test_a_refresh_leaves_the_files_of_other_tables_untouched(spark, tmp_path):
     assert datasets.location("Companies") is None
 
 
-@pytest.mark.parametrize("small_index_bytes", [0, 1 << 20], ids=["large index", "small index"])
-def test_replaced_and_unwanted_datasets_stay_unread(spark, tmp_path, monkeypatch, small_index_bytes):
-    monkeypatch.setattr("pageloom.sources.datasets._SMALL_INDEX_BYTES", small_index_bytes)
+@pytest.mark.parametrize("small_bytes", [0, 1 << 20], ids=["large index", "small index"])
+def test_replaced_and_unwanted_datasets_stay_unread(spark, tmp_path, monkeypatch, small_bytes):
+    monkeypatch.setattr("pageloom.sources.datasets._SMALL_INDEX_BYTES", small_bytes)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     datasets = TableDatasets(session, str(tmp_path))

@@ -51,7 +51,8 @@ def test_any_changes_leave_the_rows_that_a_plain_list_would_hold(bucketed, tmp_p
 
 
 def test_a_change_reads_and_writes_only_its_own_partition(bucketed, tmp_path):
-    table = VersionedTable(bucketed, str(tmp_path), ["kind", "id"], partition="kind", spread_by="id")
+    key = ["kind", "id"]
+    table = VersionedTable(bucketed, str(tmp_path), key, partition="kind", spread_by="id")
     rows = bucketed.range(100).selectExpr("if(id % 2 = 0, 'a', 'b') AS kind", "id", "0 AS value")
     table.replace(table.gather(rows))
     edit = rows.where("id = 7").selectExpr("kind", "id", "1 AS value")

@@ -125,7 +125,8 @@ def test_an_upsert_rewrites_only_its_entity_and_leaves_a_plain_pruned_scan(spark
     companies = warehouse.read().where("entity = 'Companies'")
     assert bag(companies, "_page_id", "_version", "size") == {("c", "2", 3): 1, ("d", "1", None): 1}
     plan = final_plan(companies)
-    assert "Join" not in plan and "= companies)" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "Join" not in plan
+    assert "= companies)" in plan.split("PartitionFilters: [")[1].split("]")[0]
 
 
 def test_batches_are_judged_alike_however_many_signatures_they_have(spark, tmp_path, monkeypatch):

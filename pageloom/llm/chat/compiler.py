@@ -85,18 +85,20 @@ _FAULTS = (TypeError, KeyError, ZeroDivisionError)
 
 
 def compile_template(
-    source: str,
+    source: str | tuple,
     constants: Mapping[str, object] | None = None,
     filters: Mapping[str, Callable] | None = None,
 ) -> Render:
     """A function from variables to the rendered text and the spans of its ``generation`` blocks.
 
-    ``constants`` are variables that are known now, and ``filters`` are further pure functions.
-    Spans count code points. An unknown variable is none, which renders as nothing.
+    ``source`` is a template or its parsed statements. ``constants`` are variables that are known
+    now, and ``filters`` are further pure functions. Spans count code points. An unknown variable is
+    none, which renders as nothing.
     """
     functions = {**_FUNCTIONS, **(filters or {})}
     try:
-        run = _block(fold(parse(source), constants or {}, functions), functions)
+        body = parse(source) if isinstance(source, str) else source
+        run = _block(fold(body, constants or {}, functions), functions)
     except RecursionError:
         raise TemplateError("the template is nested too deeply") from None
 

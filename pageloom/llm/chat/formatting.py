@@ -14,6 +14,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from pageloom.llm.chat import chatml
 from pageloom.llm.chat.compiler import compile_template
+from pageloom.llm.chat.splitting import in_parts
+from pageloom.llm.chat.syntax import parse
 from pageloom.llm.kernels.text import blocks_of
 from pageloom.llm.workspace import settle
 from pageloom.operators.joins import skew_join
@@ -56,17 +58,21 @@ def format_conversations(
     conversation of any length, turns are numbered off in *stretches* of ``part_turns``, which
     different tasks render, in parts of at most that many rows. A result row is one part; in the
     order of ``stretch`` and ``part`` they make up the conversation, and ``is_whole`` marks the
-    usual case of only one. The template's variables ``opens`` and ``closes`` tell the first and the
-    last.
+    usual case of only one. The text does not depend on ``part_turns``: a template that needs more
+    than its own part, such as ``messages[0]`` or ``loop.index``, gets each conversation whole.
 
     A null role or text is empty. A turn without a number comes last, ties go by role and text, and
     a repeated row is a repeated turn. Rows without a ``conv_id`` are left out, other columns are
     ignored, and an empty table gives an empty result.
     """
-    render = compile_template(template, {**chatml.CONSTANTS, **(constants or {})}, chatml.FILTERS)
+    constants = {**chatml.CONSTANTS, **(constants or {})}
+    render, stretch = compile_template(template, constants, chatml.FILTERS), "0L"
+    if split := in_parts(parse(template)):
+        render = compile_template(split, constants, chatml.FILTERS)
+        stretch = f"coalesce(bigint(turn) DIV {part_turns}, {2**63 - 1})"
     rows = turns.where("conv_id IS NOT NULL").selectExpr(
         "bigint(conv_id) AS conv_id",
-        f"coalesce(bigint(turn) DIV {part_turns}, {2**63 - 1}) AS stretch",
+        f"{stretch} AS stretch",
         "turn",
         "coalesce(string(role), '') AS role",
         "coalesce(string(text), '') AS content",
@@ -81,8 +87,8 @@ def format_conversations(
     )
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for key, stretch in groupby(_rows(batches, "content"), itemgetter("conv_id", "stretch")):
-            chunks, number = batched(stretch, part_turns), 0
+        for key, own in groupby(_rows(batches, "content"), itemgetter("conv_id", "stretch")):
+            chunks, number = batched(own, part_turns) if split else iter([list(own)]), 0
             following = next(chunks)
             while chunk := following:
                 following = next(chunks, None)
@@ -103,8 +109,8 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
     """Read conversations back from the default format, and digest their turns and their loss text.
 
     Digests equal to those of the input prove that the format loses nothing. A conversation in one
-    part is digested where it lies. Only the parts of a longer one are shuffled, to be streamed
-    through one hash, since SHA-256 cannot be computed in pieces.
+    part is digested where it lies, and only its digests are shuffled. The texts of a longer one are
+    shuffled too, to be streamed through one hash, since SHA-256 cannot be computed in pieces.
     """
     counted, hashed = ("n_turns", "loss_chars", "formatted_chars"), ("turns_sha256", "loss_sha256")
     placing = [_FORMATTED.field(name) for name in ("stretch", "part", "is_whole")]

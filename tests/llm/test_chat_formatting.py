@@ -137,5 +137,23 @@ def test_a_template_knows_the_first_and_the_last_part(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    ("before", "inside", "is_split"),
+    [
+        ("", "{{ '<s>' if loop.first }}{{ m.content }}{{ '</s>' if loop.last }}", True),
+        ("{% set d = '.' %}[", "{% for c in [d, m.role] %}{{ loop.index ~ c }}{% endfor %}", True),
+        ("", "{{ loop.index }}/{{ loop.length }}", False),
+        ("{{ messages[0].content }}", "{{ m.content }}", False),
+    ],
+)
+def test_a_template_renders_alike_however_turns_are_split(spark, before, inside, is_split):
+    template = before + "{% for m in messages %}" + inside + "{% endfor %}]"
+    turns = frame(spark, COLUMNS, [(1, n, "user", str(n)) for n in range(1, 6)])
+    parts = sorted(format_conversations(turns, template, part_turns=2).collect())
+    messages = [{"role": "user", "content": str(n)} for n in range(1, 6)]
+    whole, _ = compile_template(template)({"messages": messages})
+    assert ("".join(part.text for part in parts), len(parts)) == (whole, 3 if is_split else 1)
+
+
 def test_an_empty_table_has_no_conversations(spark):
     assert digest_conversations(format_conversations(frame(spark, COLUMNS, []))).isEmpty()

@@ -5,7 +5,7 @@ Each vector keeps a list of neighbours: its *links*, those at the threshold or a
 is likely a neighbour, the members of each changed list are compared with each other and with those
 that list its owner, until a pass finds no new link. A list grows with its links, so no group is too
 large for it. Last, a fixed share of the vectors is compared with all; if too many of their links
-are missing, the search goes on.
+are missing, the search goes on, and in the end compares every pair rather than fall short.
 
 Equal vectors are searched as one. Linked vectors pool their lists, and a large pool is compared
 tile by tile, so a task's memory is bounded. Every link between different vectors is still listed,
@@ -48,6 +48,7 @@ class Descent:
     first_recall: float = 0.98
     least_recall: float = 0.95
     audit_queries: int = 2000
+    # After so many attempts below ``least_recall`` the search turns exact; with 0 at once.
     most_attempts: int = 5
     # The audit takes as many blocks of about ``audit_queries`` vectors as cover this share of all.
     audit_share: float = 0.02
@@ -84,7 +85,9 @@ def link_similar(vectors: DataFrame, descent: Descent = Descent()) -> NeighbourG
         if recall >= descent.least_recall:
             break
     else:
-        logger.warning("The neighbour search ended with a recall of only %.3f", recall)
+        logger.warning("Comparing all pairs of %d vectors, tile by tile", search.size)
+        search.exhaust()
+        links, recall = search.links(), 1.0
     return NeighbourGraph(links, members, recall)
 
 
@@ -162,7 +165,7 @@ class _Search:
                             {"pool": table << bits | sides, "id": batch["id"].take(rows)}
                         )
 
-        self._compare(self.points.mapInArrow(buckets, "pool bigint, id bigint"))
+        self._compare(self.points.mapInArrow(buckets, "pool bigint, id bigint"), self._with_room())
 
     def refine(self) -> bool:
         """Make one pass over the lists that changed, and tell whether it found a link."""
@@ -171,9 +174,15 @@ class _Search:
         spare = self.edges.where(F.col("is_new") & (F.col("cosine") < self.descent.threshold))
         homes = self.lists.selectExpr("id AS neighbour", "pool")
         listing = skew_join(spare, homes, "neighbour").select("pool", "id")
-        self._compare(listed.union(listing).unionByName(pivots).distinct())
+        self._compare(listed.union(listing).unionByName(pivots).distinct(), self._with_room())
         return self.n_links > before
 
+    def exhaust(self) -> None:
+        """Find every link, by making all vectors one pool in which only links are proposed."""
+        floor = F.lit(math.nextafter(self.descent.threshold, 0))
+        points = self.points.withColumns({"room": F.lit(2**31 - 1), "floor": floor})
+        self._compare(self.points.selectExpr("0L AS pool", "id"), points)
+
     def links(self) -> DataFrame:
         """Each pair at the threshold or above, once."""
         ends = F.least("id", "neighbour").alias("id"), F.greatest("id", "neighbour").alias(
@@ -216,14 +225,18 @@ class _Search:
         queries.destroy()
         return [share for (share,) in shares]
 
-    def _compare(self, pools: DataFrame) -> None:
+    def _with_room(self) -> DataFrame:
+        """The points, each with the ``room`` in its list and the ``floor`` for entering it."""
+        spare = self.descent.spare_neighbours
+        if self.lists is None:
+            return self.points.withColumns({"room": F.lit(spare), "floor": F.lit(-1.0)})
+        room = (spare + self.descent.growth * F.col("links")).cast("int").alias("room")
+        known = self.points.join(self.lists.select("id", room, "floor"), "id", "left")
+        return known.fillna({"room": spare, "floor": -1.0})
+
+    def _compare(self, pools: DataFrame, points: DataFrame) -> None:
         """Compare the members of each pool and merge what they find into the lists."""
         descent, spare = self.descent, self.descent.spare_neighbours
-        points = self.points.withColumns({"room": F.lit(spare), "floor": F.lit(-1.0)})
-        if self.lists is not None:
-            room = (spare + descent.growth * F.col("links")).cast("int").alias("room")
-            known = self.points.join(self.lists.select("id", room, "floor"), "id", "left")
-            points = known.fillna({"room": spare, "floor": -1.0})
         members = skew_join(_tiles(settle(pools), descent.tile_size), points.hint("merge"), "id")
         proposals = (
             members.withColumn("pool", F.xxhash64("pool", F.size("embedding")))

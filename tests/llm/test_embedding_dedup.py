@@ -1,6 +1,5 @@
 """NN-descent on made-up vectors, compared with all pairs."""
 
-import logging
 import math
 
 import numpy as np
@@ -45,15 +44,29 @@ def test_lists_grow_until_every_link_of_a_large_group_is_found(spark):
     }
 
 
-def test_the_audit_measures_what_a_weak_search_misses(spark, caplog):
-    vectors = clustered_vectors()[:750]
-    weak = Descent(spare_neighbours=1, bucket_size=8, first_recall=0.1, most_attempts=1)
-    with caplog.at_level(logging.WARNING):
-        graph = link_similar(frame(spark, COLUMNS, enumerate(vectors.tolist())), weak)
-    found, links = set(bag(graph.links, "id", "neighbour")), true_links(vectors)
+def test_the_audit_measures_what_a_weak_search_misses_and_tiles_find_it(spark, monkeypatch):
+    vectors, audits, audit = clustered_vectors()[:750], [], _Search.audit
+
+    def recording(search, found, attempt):
+        audits.append((set(bag(found, "id", "neighbour")), audit(search, found, attempt)))
+        return audits[-1][1]
+
+    monkeypatch.setattr(_Search, "audit", recording)
+    weak = Descent(
+        spare_neighbours=1, bucket_size=8, tile_size=99, first_recall=0.1, most_attempts=1
+    )
+    graph = link_similar(frame(spark, COLUMNS, enumerate(vectors.tolist())), weak)
+    ((found, recall),), links = audits, true_links(vectors)
     assert found < links
-    assert graph.recall == pytest.approx(len(found) / len(links))
-    assert "recall of only" in caplog.text
+    assert recall == pytest.approx(len(found) / len(links))
+    assert (set(bag(graph.links, "id", "neighbour")), graph.recall) == (links, 1)
+
+
+def test_the_exact_search_links_very_long_vectors_right_at_the_threshold(spark):
+    rows = [(1, [1.0, 0, 0, 0]), (2, [1.0, 1, 1, 1]), (3, [-0.001, 1, 0, 0])]
+    padded = frame(spark, COLUMNS, [(n, vector + [0.0] * 50_000) for n, vector in rows])
+    graph = link_similar(padded, Descent(threshold=0.5, most_attempts=0))
+    assert bag(graph.links) == {(1, 2, 0.5): 1}
 
 
 def test_the_audit_grows_with_the_table(spark):

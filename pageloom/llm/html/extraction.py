@@ -9,7 +9,7 @@ out anew around their words.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import compress, islice
+from itertools import compress
 from random import Random
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pageloom.functions.expressions import quote
 from pageloom.llm.corpus import map_blocks
 from pageloom.llm.html.layouts import lay_out
-from pageloom.llm.html.leaves import N_FEATURES, Leaf, leaf_vectors, read_leaves
+from pageloom.llm.html.leaves import N_FEATURES, Leaf, leaf_vectors, read_leaves, text_of
 from pageloom.llm.html.markup import CHROME, REGION_BITS, TAG_BITS
 from pageloom.llm.kernels.learning import descend
 from pageloom.llm.kernels.lstm import SequenceLstm
@@ -31,30 +31,33 @@ LAID_OUT_PAGES = 1000
 
 _PAGES_PER_STEP = 16
 _BLOCK_BYTES = 1 << 20
-# Words to lay pages out with when the sample has too few.
+# Words to lay pages out with besides those of the sample, which may have none.
 _FILLER = "The mapping of the northern valley began in spring, and took a year.".split()
 
 
 def train_labeller(
     pages: DataFrame,
     sample_pages: int = SAMPLE_PAGES,
+    sample_page_bytes: int = SAMPLE_PAGE_BYTES,
     laid_out_pages: int = LAID_OUT_PAGES,
     width: int = 16,
     steps: int = 400,
     seed: int = 0,
 ) -> SequenceLstm:
-    """Fit the labeller to a sample of the ``html`` column that no order or partitioning affects."""
+    """Fit the labeller to a sample of the ``html`` column that no order or partitioning affects.
+
+    The sample has at most ``sample_pages`` pages of at most ``sample_page_bytes``, each read whole.
+    """
     share = sample_pages / max(1, pages.count())
     draw = F.expr(f"shiftrightunsigned(xxhash64({seed}, html), 11) / pow(2, 53)")
     drawn = pages.select("html").where(
-        (F.octet_length("html") <= SAMPLE_PAGE_BYTES) & (draw < share)
+        (F.octet_length("html") <= sample_page_bytes) & (draw < share)
     )
     sample = [read_leaves(html) for (html,) in drawn.distinct().orderBy(draw).take(sample_pages)]
 
     labelled = [(leaves, labels) for leaves in sample if (labels := labels_from_markup(leaves))]
     prose = (leaf.text for leaves, labels in labelled for leaf in compress(leaves, labels))
-    words = list(islice((word for text in prose for word in text.split()[:200]), 50_000))
-    words = [word[:30] for word in words] + _FILLER * (100 if len(words) < 1000 else 0)
+    words = [word for text in prose for word in text.split()] + _FILLER * 100
     layouts = Random(seed)
     labelled += [lay_out(words, layouts) for _ in range(laid_out_pages)]
     examples = [(leaf_vectors(leaves), np.array(labels)) for leaves, labels in labelled]
@@ -95,16 +98,17 @@ def extract_main_text(
 
     Pages of any length are read whole, and broken markup as a browser would. One that is null or
     has no main text gives the empty text, and a leaf with even chances is left out. Repeated rows
-    and null ids stay as they are, other columns are ignored, and an empty table gives an empty
-    result.
+    and null ids stay as they are, a carried column called ``text`` gives way to the new one, other
+    columns are ignored, and an empty table gives an empty result.
     """
+    carry = [name for name in carry if name.lower() != "text"]
 
     def extract(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         read = [read_leaves(html) for html in block["html"].to_pylist()]
         vectors = leaf_vectors([leaf for leaves in read for leaf in leaves])
         chances = labeller.probabilities(vectors, np.array([len(leaves) for leaves in read]))
         is_main = iter((chances > 0.5).tolist())
-        texts = ["\n".join(leaf.text for leaf in leaves if next(is_main)) for leaves in read]
+        texts = [text_of([leaf for leaf in leaves if next(is_main)]) for leaves in read]
         yield block.select(list(carry)).append_column("text", pa.array(texts, pa.string()))
 
     schema = f"{pages.select(*map(quote, carry)).schema.toDDL()}, text string"

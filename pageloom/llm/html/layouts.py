@@ -11,7 +11,7 @@ from html import escape
 from random import Random
 
 from pageloom.llm.html.leaves import Leaf, read_leaves
-from pageloom.llm.html.markup import REGIONS
+from pageloom.llm.html.markup import INLINE_REGIONS, REGIONS
 
 # A private-use character that opens every block of main text until the labels are read off.
 _MAIN = "\ue000"
@@ -29,6 +29,8 @@ _PHRASES = {
     "extras": ("Related articles", "Share this", "Read more", "You may also like"),
     "footer": ("All rights reserved.", "Copyright © 2024", "Terms of use", "Contact us"),
 }
+# Words that name a part of a page, but just as well what a section of an article is about.
+_TOPICS = " ".join(REGIONS[name][1] for name in ("notice", "form", "menu", "footer")).split()
 
 
 def lay_out(words: Sequence[str], rng: Random) -> tuple[list[Leaf], list[bool]]:
@@ -64,8 +66,8 @@ class _Page:
         if self.chance(0.25):
             title = self.region("header", title + self.region("extras", self.text(2, 5), True))
         style = self.rng.choices(["p", "div", "br"], [8, 1, 1])[0]
-        kinds = [style, "h2", "h3", "ul", "blockquote", "pre", "table", "inset"]
-        odds = [20] + [1] * 7
+        kinds = [style, "h2", "h3", "ul", "blockquote", "pre", "table", "inset", "section", "inline"]
+        odds = [20] + [1] * 9
         count = self.rng.choice([0, 1, 2, 3, 5, 8, 12, 25])
         body = "".join(map(self.passage, [style, *self.rng.choices(kinds, odds, k=count)]))
         if self.chance(0.3):
@@ -80,6 +82,14 @@ class _Page:
             case "inset":
                 name = self.rng.choice(["advert", "advert", "extras", "form", "sidebar", "notice"])
                 return self.region(name, self.filling(name), True)
+            case "section":
+                paragraphs = "".join(map(self.passage, "p" * self.rng.randint(1, 3)))
+                content = self.passage(self.rng.choice(["h2", "h3"])) + paragraphs
+                return f'<section id="{self.rng.choice(_TOPICS)}">{content}</section>'
+            case "inline":
+                name = self.rng.choice(REGIONS[self.rng.choice(INLINE_REGIONS)][1].split())
+                aside = f'<span class="{name}">{self.text(1, 6)}</span>'
+                return f"<p>{self.prose(60)} {aside} {self.prose(30) * self.chance(0.5)}</p>"
             case "h2" | "h3":
                 return f"<{kind}>{_MAIN}{self.text(1, 9)}</{kind}>"
             case "ul":
@@ -140,7 +150,8 @@ class _Page:
             content = self.region(self.rng.choice(["article", "main"]), content)
         if word and "<" not in content and self.chance(0.3):
             tag = "p"
-        return f'<{tag} class="{word}">{content}</{tag}>'
+        naming = "id" if word not in ("", *_TOPICS) and self.chance(0.5) else "class"
+        return f'<{tag} {naming}="{word}">{content}</{tag}>'
 
     def wrap(self, content: str) -> str:
         frames = ["{}", "<div>{}</div>", '<div id="content">{}</div>', "<table><tr><td>{}</table>"]

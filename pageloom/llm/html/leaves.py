@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -34,11 +35,17 @@ _CLOSES = {
 
 
 class Leaf(NamedTuple):
-    """A block's text, the bits of all elements around it, and measures of its place in the page."""
+    """A run of text, the bits of all elements around it, and measures of its place in the page.
+
+    A leaf is a whole ``line`` of the result, unless an inline element that may be an advert cuts
+    that into several. ``spaced`` is its text with the white space that it had.
+    """
 
     text: str
     path: int
     layout: tuple[float, ...]
+    line: int
+    spaced: str
 
 
 def read_leaves(html: str | None) -> list[Leaf]:
@@ -49,6 +56,12 @@ def read_leaves(html: str | None) -> list[Leaf]:
     return reader.leaves()
 
 
+def text_of(leaves: Iterable[Leaf]) -> str:
+    """Some of a page's leaves in order, a block per line."""
+    lines = groupby(leaves, key=lambda leaf: leaf.line)
+    return "\n".join(" ".join("".join(leaf.spaced for leaf in line).split()) for _, line in lines)
+
+
 def leaf_vectors(leaves: Sequence[Leaf]) -> np.ndarray:
     """One row per leaf: its tag path, its hashed words, its layout measures and its size."""
     count = len(leaves)
@@ -69,13 +82,17 @@ def leaf_vectors(leaves: Sequence[Leaf]) -> np.ndarray:
 
 @dataclass(eq=False)
 class _Element:
-    """``start`` and ``end`` count the page's characters outside links before its two tags."""
+    """``start`` and ``end`` count the page's characters outside links before its two tags.
+
+    ``block`` is the nearest block element around it, and ``unit`` the nearest that bounds a leaf.
+    """
 
     tag: str
     bits: int
     parent: _Element | None
     block: _Element | None
     start: int
+    unit: _Element | None = None
     end: int = 0
     own_text: int = 0
     holds_title: bool = False
@@ -88,13 +105,15 @@ class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.current = _Element("", 0, None, None, 0)
-        self.current.block = self.current.parent = self.current
+        self.current.block = self.current.parent = self.current.unit = self.current
         self.elements = [self.current]
         self.open = Counter()
         self.unseen = self.plain_chars = self.link_chars = 0
         self.pieces: list[str] = []
         self.holder: _Element | None = None
         self.blocks: list[tuple[str, _Element, float]] = []
+        self.spacing: list[tuple[int, str]] = []
+        self.line = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag in _BLOCKS
@@ -108,9 +127,13 @@ class _Reader(HTMLParser):
         while self.current.block.tag in closes:
             self.handle_endtag(self.current.block.tag)
         bits = markup.element_bits(tag, attrs)
+        if bits & markup.INLINE_CHROME and not self.unseen:
+            self._end_leaf()
         self.current = _Element(tag, bits, self.current, self.current.block, self.plain_chars)
         if is_block:
             self.current.block = self.current
+        is_unit = is_block or bits & markup.INLINE_CHROME
+        self.current.unit = self.current if is_unit else self.current.parent.unit
         self.elements.append(self.current)
         self.open[tag] += 1
         self.unseen += tag in markup.UNSEEN
@@ -121,6 +144,8 @@ class _Reader(HTMLParser):
             element, closed = self.current, self.current.tag
             if element.block is element and not self.unseen:
                 self._end_block()
+            elif element.unit is element and not self.unseen:
+                self._end_leaf()
             element.end, self.current = self.plain_chars, element.parent
             self.open[closed] -= 1
             self.unseen -= closed in markup.UNSEEN
@@ -131,7 +156,7 @@ class _Reader(HTMLParser):
         self.pieces.append(data)
         if size := len(data.strip()):
             holds_all = self.holder in (None, self.current)
-            self.holder = self.current if holds_all else self.current.block
+            self.holder = self.current if holds_all else self.current.unit
             if self.open["a"]:
                 self.link_chars += size
             else:
@@ -167,7 +192,7 @@ class _Reader(HTMLParser):
             box = holder.block.parent.block
             shares = min(box.own_text / total, 1), (box.end - box.start) / total
             layout = (linked, *shares, box is previous, holder.under_title, place < title)
-            leaves.append(Leaf(text, holder.bits, layout))
+            leaves.append(Leaf(text, holder.bits, layout, *self.spacing[place]))
             previous = box
         return leaves
 
@@ -182,7 +207,13 @@ class _Reader(HTMLParser):
         return 0
 
     def _end_block(self) -> None:
+        self._end_leaf()
+        self.pieces, self.line = [], self.line + 1
+
+    def _end_leaf(self) -> None:
         if self.holder is not None:
-            text = " ".join("".join(self.pieces).split())
+            spaced = "".join(self.pieces)
+            text = " ".join(spaced.split())
             self.blocks.append((text, self.holder, min(self.link_chars / len(text), 1)))
-        self.pieces, self.holder, self.link_chars = [], None, 0
+            self.spacing.append((self.line, spaced))
+            self.pieces, self.holder, self.link_chars = [], None, 0

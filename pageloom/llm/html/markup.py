@@ -52,10 +52,16 @@ REGIONS = {
 
 TAG_BITS = {tag: 1 << place for place, tag in enumerate([*BLOCK_TAGS, *INLINE_TAGS])}
 REGION_BITS = {name: 1 << place for place, name in enumerate(REGIONS, len(TAG_BITS))}
-PATH_BITS = len(TAG_BITS) + len(REGION_BITS)
+# Marks a section or heading with an id, which often just repeats a word of its title.
+ANCHOR_BIT = 1 << len(TAG_BITS) + len(REGION_BITS)
+PATH_BITS = ANCHOR_BIT.bit_length()
 # The regions around the main text.
 CHROME = sum(bit for name, bit in REGION_BITS.items() if name not in ("article", "main"))
+# The regions that may also lie within a line of text.
+INLINE_REGIONS = ("advert", "hidden")
+INLINE_CHROME = sum(REGION_BITS[name] for name in INLINE_REGIONS)
 
+_ANCHORS = frozenset("h1 h2 h3 h4 h5 h6 section".split())
 _BY_TAG = {tag: REGION_BITS[name] for name, (tags, _) in REGIONS.items() for tag in tags.split()}
 _BY_WORD = {
     word: REGION_BITS[name] for name, (_, words) in REGIONS.items() for word in words.split()
@@ -69,6 +75,8 @@ def element_bits(tag: str, attributes: list[tuple[str, str | None]]) -> int:
     """The bit of an element's tag and those of the regions that it suggests."""
     bits = TAG_BITS.get(tag, 0) | _BY_TAG.get(tag, 0)
     for name, value in attributes:
+        if name == "id" and tag in _ANCHORS:
+            bits |= ANCHOR_BIT
         if name in _NAMING and tag not in ("html", "body"):
             for word in _NAME_WORD.findall(value or ""):
                 bits |= _BY_WORD.get(word.lower(), 0)

@@ -6,7 +6,7 @@ from html import unescape
 import pytest
 
 from pageloom.llm.html.extraction import extract_main_text, train_labeller
-from pageloom.llm.html.leaves import read_leaves
+from pageloom.llm.html.leaves import read_leaves, text_of
 from pageloom.sources.tables import read_table
 from tests.builders import bag, frame
 
@@ -51,6 +51,11 @@ LAYOUTS = {
     "table": f"""<table><tr><td>{MENU}<td>{STORY}</table>
         <center><a>Imprint</a> | <a>Contact</a></center>""",
     "bare": STORY,
+    "misleading id": f"""<nav>{MENU}</nav><article><h1>{TITLE}</h1><p>{FIRST}</p>
+        <section id="privacy"><h2>Costs</h2><p>{SECOND}</p></section><p>It is toll free.</p>
+        <section id="comments"><h3>Comments</h3><p>{COMMENT}</p></section></article>""",
+    "inline advert": f"""<nav>{MENU}</nav><article>
+        {STORY.replace(" trams", ' <span class="ad">Buy <b>boats</b></span> trams')}</article>""",
 }
 
 
@@ -83,6 +88,12 @@ def test_leaves_are_the_visible_blocks(html, texts):
     assert [leaf.text for leaf in read_leaves(html)] == texts
 
 
+def test_the_leaves_of_one_block_are_joined_as_they_were_written():
+    leaves = read_leaves('<p>a<i class="ad">b</i> <i hidden>c</i>d <p>e')
+    assert [leaf.text for leaf in leaves] == list("abcde")
+    assert text_of(leaves) == "ab cd\ne"
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_layouts_unlike_those_of_the_sample(spark, labeller, layout):
     assert extracted(spark, labeller, LAYOUTS[layout]) == [STORY_TEXT]

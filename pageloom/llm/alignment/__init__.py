@@ -1 +1 @@
-"""Matching the tokens that two tokenizers give one text, as distilling across vocabularies needs."""
+"""Matching the tokens that two tokenizers give one text, for distilling across vocabularies."""

@@ -28,8 +28,8 @@ def pair_support(
     """Per ``doc_id`` with links: ``n_best`` of them are best pairs, and their ``count_sum``.
 
     Both inputs are read more than once, so they are best stored. If the ``counts`` are too many to
-    broadcast, only the pairs with more than a ``broadcast_pairs``-th of all uses are, of which there
-    cannot be too many. The others are joined by a shuffle, in which no key is then hot.
+    broadcast, only the pairs with more than a ``broadcast_pairs``-th of all uses are, of which
+    there cannot be too many. The others are joined by a shuffle, in which no key is then hot.
     """
     n_pairs, n_uses = counts.agg(F.count("*"), F.sum("documents")).first()
     rare_up_to = 0 if n_pairs <= broadcast_pairs else n_uses // broadcast_pairs

@@ -34,8 +34,8 @@ def plain_tokens():
     b = SentencePieceProcessor(model_file=f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
 
     def piece_bytes(number):
-        piece = b.id_to_piece(number)
-        return bytes([int(piece[3:5], 16)]) if b.is_byte(number) else piece.replace("▁", " ").encode()
+        piece = b.id_to_piece(number).replace("▁", " ")
+        return bytes([int(piece[3:5], 16)]) if b.is_byte(number) else piece.encode()
 
     def tokens(text):
         b_ids = b.encode(text or "")

@@ -56,6 +56,9 @@ class TableDatasets:
         lines = lines.text(self.records_path).select(
             _folder(F.col("generation"), F.col("dataset")), F.col("value").alias("record")
         )
+        if not files.last_match(self.spark, f"{self.records_path}/*/dataset=*"):
+            # Without any partition, the text source would refuse their columns.
+            lines = lines.limit(0)
         # Spark prunes only through a side that has a filter, even if every row passes it.
         index = self.index.read().where("table_name >= ''")
         if files.size_in_bytes(self.spark, *index.inputFiles()) <= _SMALL_INDEX_BYTES:

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pageloom.operators import blocks, discovery
-from pageloom.plans.sync import incremental_load
+from pageloom.plans.sync import follow_catalog_changes, incremental_load
 from pageloom.sources.versioned import BUCKETS_SETTING
 from pageloom.stores.block_trees import BlockTrees
 from pageloom.stores.catalog import CatalogStore
@@ -78,6 +78,12 @@ def test_batch_and_stream_agree_after_a_rename_a_reassignment_and_a_removal(spar
         }
 
 
+@pytest.mark.parametrize("job", [follow_catalog_changes, stream_added_properties])
+def test_empty_tables_give_an_empty_warehouse(spark, tmp_path, job):
+    nothing = dict.fromkeys(["workbooks", "students", "block_responses", "query_responses"], [])
+    assert not bag(job(spark, b.land(tmp_path, **nothing), template=SMALL))
+
+
 def test_a_withdrawn_page_gives_way_to_the_newest_that_was_taken(spark, tmp_path, monkeypatch):
     _, run = silver_only(spark, tmp_path, monkeypatch)
     main, spare = {"main": "Levels"}, {"spare": "Levels"}

@@ -131,6 +131,8 @@ def test_replaced_and_unwanted_datasets_stay_unread(spark, tmp_path, monkeypatch
         # A made-up archive that is cut off, so that any read of its folder fails.
         Path(datasets.location(table_name), "cut.txt.gz").write_bytes(gzip.compress(b"x")[:12])
 
+    overwrite()
+    assert not bag(datasets.read())
     overwrite(a="old", b="kept")
     make_unreadable("a")
     overwrite(a="new")

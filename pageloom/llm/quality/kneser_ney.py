@@ -3,8 +3,8 @@
 An n-gram is counted as a column per token, the last one first, and looked up by a 64-bit hash. The
 model is stored as two *weights* per n-gram: the log of its ``back_off`` mass as a context, and the
 log of the ``lift`` above backing off that having been seen gives it. A text's log-probability is
-then the plain sum of the weights of all its n-grams of all orders, so each shard of the model
-scores its part without knowing the others. Words are sharded too, and back off to their shape.
+then the plain sum of the weights of all its n-grams of all orders: one join and one aggregation,
+whose rows grow in proportion to the corpus. Words are joined too, and back off to their shape.
 
 A model finds its own training text unusually likely. Texts therefore fall into two *folds* by their
 hash, each fold has a model, and every document is scored by that of the other fold.
@@ -16,16 +16,14 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pageloom.llm.corpus import Corpus, map_blocks
-from pageloom.llm.kernels.arrays import mix, ranges, runs, stable_order, sum_by
-from pageloom.llm.packets import PACKETS, SHARD_RECORDS, pack, unpack
+from pageloom.llm.corpus import Corpus, as_lookup, map_blocks
+from pageloom.llm.kernels.arrays import ranges, runs, stable_order
 from pageloom.llm.quality.vocabulary import (
     END,
     SHAPE_BITS,
@@ -35,7 +33,7 @@ from pageloom.llm.quality.vocabulary import (
     shape_chances,
     with_fold,
 )
-from pageloom.llm.workspace import settle, shard_count, workspace
+from pageloom.llm.workspace import part_count, settle, workspace
 from pageloom.operators.joins import skew_join
 from pageloom.sources.scratch import scratch_path, scratch_scope
 
@@ -45,29 +43,25 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 # Weights are whole millionths, so that their sums do not depend on the order of adding.
 _UNIT = 1_000_000
-_SHARD_GRAMS, _LEAST_SHARDS = 500_000, 8
-# A large model is interpolated in parts, so that only one part's joins are on disk at a time.
-_PART_GRAMS, _MOST_PARTS = 1_000_000, 6
-# Above this size the folds take turns, so that only one's model is on disk at a time.
-_BOTH_FOLDS_BYTES = 64 << 20
+# Joins are done in parts, so that only one part's shuffles are on disk at a time. A part gives each
+# shuffle partition about this many n-grams of the model, or uses of them.
+_PARTITION_GRAMS, _PARTITION_USES = 150_000, 1_000_000
 
 _TOKENS = ("token", "back_1", "back_2", "back_3")
 # The hash of an n-gram is the XOR of its tokens, each rotated by this many bits per place.
 _TURN = 13
 _FOLD_AND_SHAPE = 1 << SHAPE_BITS | SHAPE_MASK
 _FOLD = f"int(shiftright(token, {SHAPE_BITS}) & 1)"
-
-_WEIGHT = np.dtype([("gram", "<u8"), ("lift", "<i4"), ("back_off", "<i4")])
-_USE = np.dtype([("gram", "<u8"), ("doc_id", "<i8"), ("uses", "<i4")])
+# Set in the hash of a shape, which would otherwise equal a token that is a shape of its own.
+_IS_SHAPE = 1 << 62
 
 
 @dataclass(frozen=True)
 class KneserNey:
-    """The ``weights`` of the n-grams of each ``length``, and those of the shapes of each fold."""
+    """The ``weights`` of the n-grams of each ``length``. Those of length 0 are of shapes."""
 
     order: int
     weights: DataFrame
-    shape_weights: np.ndarray
 
     @classmethod
     def train(cls, corpus: Corpus, trusted: DataFrame, order: int = ORDER) -> KneserNey:
@@ -82,97 +76,79 @@ class KneserNey:
             for length in range(order - 1, 0, -1):
                 levels.insert(0, settle(levels[0].groupBy(*_TOKENS[:length]).count()))
             discounts = _discounts(levels)
-            words, shape_weights = _interpolate_words(levels[0], discounts[0])
-            weights = [settle(_hashed(words, _TOKENS[:1], lift="lift"), f"{folder}/words")]
+            words, shapes = _interpolate_words(levels[0], discounts[0])
+            lowest = _hashed(words, _TOKENS[:1], lift="lift").union(shapes)
+            weights = [settle(lowest, f"{folder}/words")]
 
             # An n-gram shares its last token but one with its context and its suffix.
-            parts = min(_MOST_PARTS, math.ceil(levels[-1].count() / _PART_GRAMS))
+            parts = part_count(spark, levels[-1].count(), _PARTITION_GRAMS)
             for part in range(parts):
                 chosen = f"pmod(xxhash64(back_1), {parts}) = {part}"
                 with scratch_scope(spark):
                     longer = [level.where(chosen) for level in levels[1:]]
                     found = _interpolate(words, longer, discounts[1:])
                     weights.append(settle(found, f"{folder}/{part}"))
-        return cls(order, reduce(DataFrame.union, weights), shape_weights)
+        return cls(order, reduce(DataFrame.union, weights))
 
     def score(self, corpus: Corpus) -> DataFrame:
         """Each ``doc_id`` with its ``n_words`` and its ``perplexity`` per word and closing token.
 
         ``word_perplexity`` is that of the lowest order alone, which ignores what precedes a word.
-        The orders are summed one after another, so that only one's uses are on disk at a time.
         """
-        per_token = f"{_UNIT} / (max(tokens) - 1)"
-        with workspace(corpus.rows.sparkSession) as keep:
-            sums = [
-                settle(self._sum_order(corpus, length)).withColumn("length", F.lit(length))
-                for length in range(1, self.order + 1)
-            ]
+        spark, per_token = corpus.rows.sparkSession, f"{_UNIT} / (sum(tokens) - 1)"
+        parts = max(1, part_count(spark, self.order * corpus.likely_words, _PARTITION_USES))
+        with workspace(spark) as keep:
+            sums = [settle(self._sum_weights(corpus, part, parts)) for part in range(parts)]
             by_document = reduce(DataFrame.union, sums).groupBy("doc_id")
             return keep(
                 by_document.agg(
-                    F.expr("max(tokens) - 2 AS n_words"),
-                    F.expr(f"exp(-sum(lift + back_off) / {per_token}) AS perplexity"),
-                    F.expr(f"exp(-min_by(lift, length) / {per_token}) AS word_perplexity"),
+                    F.expr("sum(tokens) - 2 AS n_words"),
+                    F.expr(f"exp(-sum(weight) / {per_token}) AS perplexity"),
+                    F.expr(f"exp(-sum(word_weight) / {per_token}) AS word_perplexity"),
                 )
             )
 
-    def _sum_order(self, corpus: Corpus, length: int) -> DataFrame:
-        """Each ``doc_id`` with its ``tokens`` and the weights of its n-grams of one length.
-
-        N-grams are sharded by their hash, and a document sends each distinct one once. A shard is
-        copied to several *slices* of the corpus, which splits the uses of a common n-gram, and a
-        task streams the uses past the weights that it holds.
-        """
-        weights = self.weights.where(f"length = {length}").drop("length")
-        shape_weights = self.shape_weights if length == 1 else None
-        shards = max(_LEAST_SHARDS, math.ceil(weights.count() / _SHARD_GRAMS))
-        tasks = shard_count(corpus.rows.sparkSession, corpus.likely_words, 4 * SHARD_RECORDS)
-        slices = max(tasks // shards, math.ceil(corpus.n_docs / SHARD_RECORDS), 1)
-
-        def deal_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                records = {name: batch[name].to_numpy() for name in _WEIGHT.names}
-                yield pack(_WEIGHT, mix(records["gram"]) % shards, records)
-
-        def deal_uses(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            ids, (tokens, counts) = block["doc_id"].to_numpy(), encode(block["text"])
-            grams, *earlier = _grams(tokens, counts, 1 - block["fold"].to_numpy(), length)
-            for back, before in enumerate(earlier, 1):
-                grams ^= before << _TURN * back | before >> (64 - _TURN * back)
-            in_order = stable_order(grams)
-            grams, doc_id = grams[in_order], np.repeat(ids, counts)[in_order]
-            firsts, uses = runs(grams, doc_id)
-            records = {"gram": grams[firsts], "doc_id": doc_id[firsts], "uses": uses}
-            shard = mix(records["gram"]) % shards + shards * (mix(ids[:1]) % slices)
-            yield pack(_USE, shard, records)
-
-        model = weights.mapInArrow(deal_weights, PACKETS).selectExpr(
-            f"explode(sequence(shard, {shards * slices - 1}L, {shards}L)) AS shard",
-            "payload",
-            "false AS is_use",
+    def _sum_weights(self, corpus: Corpus, part: int, parts: int) -> DataFrame:
+        """Per ``doc_id``, the weights of those of its n-grams whose hash is in one part."""
+        weights = self.weights.where(f"shiftrightunsigned(gram, 32) % {parts} = {part}")
+        # Both sides come straight from a shuffle, so Spark splits the uses of a common n-gram.
+        matched = gram_uses(corpus, self.order, part, parts).join(weights.hint("merge"), "gram")
+        return matched.groupBy("doc_id").agg(
+            F.expr("sum(if(length = 0, uses, 0)) AS tokens"),
+            F.expr("sum(if(length <= 1, uses * lift, 0)) AS word_weight"),
+            F.expr("sum(uses * (lift + back_off)) AS weight"),
         )
-        uses = map_blocks(with_fold(corpus.texts), deal_uses, PACKETS)
-        joined = model.union(uses.withColumn("is_use", F.lit(True)))
-        sums = (
-            joined.repartition("shard")
-            .sortWithinPartitions("shard", "is_use")
-            .mapInArrow(
-                lambda batches: _add_weights(batches, shape_weights),
-                "doc_id bigint, lift bigint, back_off bigint, tokens bigint",
-            )
-        )
-        return sums.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in sums.columns[1:]))
+
+
+def gram_uses(corpus: Corpus, order: int, part: int = 0, parts: int = 1) -> DataFrame:
+    """Each ``doc_id`` with the ``uses`` of its distinct shapes and n-grams, for the other fold."""
+
+    def count(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        tokens, counts = encode(block["text"])
+        ids = np.repeat(block["doc_id"].to_numpy(), counts)
+        words, *earlier = _grams(tokens, counts, 1 - block["fold"].to_numpy(), order)
+        hashes = [words & _FOLD_AND_SHAPE | _IS_SHAPE, words]
+        for back, before in enumerate(earlier, 1):
+            hashes.append(hashes[-1] ^ (before << _TURN * back | before >> (64 - _TURN * back)))
+        for grams in hashes:
+            chosen = np.flatnonzero((grams >> 32).astype(np.uint32) % parts == part)
+            chosen = chosen[stable_order(grams[chosen])]
+            firsts, uses = runs(grams[chosen], ids[chosen])
+            columns = [ids[chosen[firsts]], grams[chosen[firsts]].view(np.int64), uses]
+            yield pa.record_batch(columns, ["doc_id", "gram", "uses"])
+
+    return map_blocks(with_fold(corpus.texts), count, "doc_id bigint, gram bigint, uses bigint")
 
 
 def perplexities(corpus: Corpus, trusted: DataFrame, order: int = ORDER) -> DataFrame:
-    """``KneserNey.score`` of a corpus under the model of its own ``trusted`` documents."""
-    turns = [(corpus, corpus)]
-    if corpus.n_bytes > _BOTH_FOLDS_BYTES:
-        folds = (with_fold(corpus.texts).where(f"fold = {fold}") for fold in (0, 1))
-        even, odd = (Corpus(rows, corpus.n_docs // 2, corpus.n_bytes // 2) for rows in folds)
-        turns = [(even, odd), (odd, even)]
+    """``KneserNey.score`` of a corpus under the model of its own ``trusted`` documents.
+
+    The folds take turns, so that only one's model is on disk at a time.
+    """
+    folds = (with_fold(corpus.texts).where(f"fold = {fold}") for fold in (0, 1))
+    even, odd = (Corpus(rows, corpus.n_docs // 2, corpus.n_bytes // 2) for rows in folds)
     scores = []
-    for learned, scored in turns:
+    for learned, scored in ((even, odd), (odd, even)):
         with workspace(corpus.rows.sparkSession) as keep:
             scores.append(keep(KneserNey.train(learned, trusted, order).score(scored)))
     return reduce(DataFrame.union, scores)
@@ -217,8 +193,8 @@ def _count_grams(corpus: Corpus, trusted: DataFrame, order: int) -> DataFrame:
         grams = _grams(tokens, counts, block["fold"].to_numpy(), order)
         yield pa.record_batch([column[tokens != START].view(np.int64) for column in grams], names)
 
-    chosen = with_fold(corpus.texts.join(trusted.select("doc_id"), "doc_id", "left_semi"))
-    grams = map_blocks(chosen, spell, ", ".join(f"{name} bigint" for name in names))
+    chosen = corpus.texts.join(as_lookup(trusted.select("doc_id")), "doc_id", "left_semi")
+    grams = map_blocks(with_fold(chosen), spell, ", ".join(f"{name} bigint" for name in names))
     return settle(grams.groupBy(names).count())
 
 
@@ -241,7 +217,7 @@ def _discounts(levels: list[DataFrame]) -> list[Column]:
     ]
 
 
-def _interpolate_words(level: DataFrame, discount: Column) -> tuple[DataFrame, np.ndarray]:
+def _interpolate_words(level: DataFrame, discount: Column) -> tuple[DataFrame, DataFrame]:
     """Each ``token`` with its ``lift`` and probability, and per fold the weights of the shapes."""
     place = F.expr(f"int(token & {_FOLD_AND_SHAPE})")
     sums = np.zeros((3, _FOLD_AND_SHAPE + 1))
@@ -258,7 +234,9 @@ def _interpolate_words(level: DataFrame, discount: Column) -> tuple[DataFrame, n
     chance = (F.col("count") - discount) / F.lit(total)[F.expr(_FOLD)] + floor
     lift = _weight_of(chance / floor).alias("lift")
     words = settle(level.select("token", lift, chance.alias("backed_off")))
-    return words, np.rint(np.log(floors.ravel()) * _UNIT).astype(np.int64)
+    shapes = level.sparkSession.range(floors.size, numPartitions=1).toDF("token")
+    shapes = shapes.select(F.expr(f"token | {_IS_SHAPE}"), _weight_of(floor)).toDF("gram", "lift")
+    return words, shapes.selectExpr("0 AS length", "gram", "lift", "0 AS back_off")
 
 
 def _interpolate(words: DataFrame, levels: list[DataFrame], discounts: list[Column]) -> DataFrame:
@@ -283,27 +261,3 @@ def _interpolate(words: DataFrame, levels: list[DataFrame], discounts: list[Colu
 
 def _weight_of(factor: Column | str) -> Column:
     return F.rint(F.log(factor) * _UNIT).cast("int")
-
-
-def _add_weights(
-    batches: Iterator[pa.RecordBatch], shape_weights: np.ndarray | None
-) -> Iterator[pa.RecordBatch]:
-    """Sum, per document, the weights of its uses. Each shard's weights come before its uses."""
-    packets = (packet for batch in batches for packet in zip(*batch.columns))
-    for _, shard in groupby(packets, key=lambda packet: packet[0].as_py()):
-        grams, weights = np.zeros(1, np.uint64), np.zeros((2, 1), np.int64)
-        for is_use, same_kind in groupby(shard, key=lambda packet: packet[2].as_py()):
-            payloads = (packet[1].as_py() for packet in same_kind)
-            if not is_use:
-                model = unpack(_WEIGHT, payloads)
-                grams, *weights = sum_by(model["gram"], model["lift"], model["back_off"])
-                continue
-            for payload in payloads:
-                uses = unpack(_USE, [payload])
-                found = np.minimum(np.searchsorted(grams, uses["gram"]), len(grams) - 1)
-                hits = uses["uses"] * (grams[found] == uses["gram"])
-                lift, back_off = (weight[found] * hits for weight in weights)
-                if shape_weights is not None:
-                    lift += shape_weights[uses["gram"] & _FOLD_AND_SHAPE] * uses["uses"]
-                sums = sum_by(uses["doc_id"], lift, back_off, uses["uses"])
-                yield pa.record_batch(sums, ["doc_id", "lift", "back_off", "tokens"])

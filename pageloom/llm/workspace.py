@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,15 +20,17 @@ _STEP_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
 }
 
+# By session: the steps that are running, and the values that the first of them found.
+_running_steps: Counter[SparkSession] = Counter()
+_own_settings: dict[SparkSession, dict[str, str]] = {}
+_settings_lock = threading.Lock()
+
 
 def settle(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write rows to shared scratch space, free the shuffles behind them and read them back."""
     spark = rows.sparkSession
     path = path or scratch_path(spark)
-    with ExitStack() as restore:
-        for name, value in _STEP_SETTINGS.items():
-            restore.callback(spark.conf.set, name, spark.conf.get(name))
-            spark.conf.set(name, value)
+    with _step_settings(spark):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -41,4 +45,33 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
 
 def shard_count(spark: SparkSession, amount: float, per_shard: int) -> int:
     """Enough shards to hold ``amount`` at ``per_shard`` each, and one per shuffle partition."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(amount / per_shard))
+    return max(_shuffle_partitions(spark), math.ceil(amount / per_shard))
+
+
+def part_count(spark: SparkSession, amount: float, per_partition: int) -> int:
+    """The parts to shuffle ``amount`` in, so that each gives a partition ``per_partition``."""
+    return math.ceil(amount / (per_partition * _shuffle_partitions(spark)))
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply the settings for as long as any step of a session is running."""
+    with _settings_lock:
+        if spark not in _own_settings:
+            _own_settings[spark] = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
+            for name, value in _STEP_SETTINGS.items():
+                spark.conf.set(name, value)
+        _running_steps[spark] += 1
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            _running_steps[spark] -= 1
+            if not _running_steps[spark]:
+                del _running_steps[spark]
+                for name, value in _own_settings.pop(spark).items():
+                    spark.conf.set(name, value)

@@ -27,8 +27,6 @@ from pageloom.operators.joins import skew_join
 QUANTILES = (0.005, 0.995)
 # The share of trusted texts whose disorder is zero or less.
 ORDERLY = 0.9
-# A language with fewer distinct trusted texts takes the quantiles of all languages together.
-LEAST_TRUSTED = 30
 
 
 def classify_quality(
@@ -44,15 +42,16 @@ def classify_quality(
 
     ``trusted`` lists by ``doc_id`` the documents to learn from. Copies count once in the quantiles,
     and a measure at its limit passes. A null or blank text is never kept, and one of any length is
-    scored whole. A null language takes the limits of all languages, and without trusted text there
-    are none. Null and repeated ids follow ``Corpus.of``, other columns are ignored, and an empty
-    table gives an empty result.
+    scored whole. A language without trusted text takes the limits of all languages together, as
+    does a null or absent ``lang``; without any trusted text there are none. Null and repeated ids
+    follow ``Corpus.of``, other columns are ignored, and an empty table gives an empty result.
     """
     corpus, (low, high) = Corpus.of(docs), quantiles
+    lang = "lang" if "lang" in corpus.rows.columns else "string(NULL) AS lang"
     with workspace(corpus.rows.sparkSession) as keep:
         scores = perplexities(corpus, trusted, order)
         scores = _with_quantiles(
-            scores.join(corpus.rows.select("doc_id", "lang"), "doc_id").selectExpr(
+            scores.join(corpus.rows.selectExpr("doc_id", lang), "doc_id").selectExpr(
                 "*", "ln(perplexity / word_perplexity) AS ratio"
             ),
             trusted,
@@ -94,7 +93,7 @@ def _with_quantiles(
         .agg(usual.alias("usual"), F.count("*").alias("texts"), F.grouping("lang").alias("pooled"))
     )
     pooled = ranges.where("pooled = 1 AND texts > 0").first()
-    by_language = ranges.where(f"texts >= {LEAST_TRUSTED}").select("lang", "usual")
+    by_language = ranges.where("lang IS NOT NULL").select("lang", "usual")
     usual = F.coalesce("usual", F.lit(pooled.usual if pooled else list(defaults)))
     return skew_join(scores, by_language, "lang", "left").select(
         *scores.columns, *(usual[place].alias(name) for place, name in enumerate(wanted))

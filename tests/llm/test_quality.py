@@ -13,6 +13,7 @@ from pageloom.llm.quality.classifier import classify_quality
 from pageloom.llm.quality.kneser_ney import (
     FALLBACK_DISCOUNTS,
     KneserNey,
+    gram_uses,
     modified_discounts,
     perplexities,
 )
@@ -69,7 +70,8 @@ def test_discounts_follow_from_the_counts_of_counts():
 
 @pytest.mark.parametrize("order", [2, 3, 4])
 def test_sharded_scores_equal_the_recursion_on_the_other_fold(spark, monkeypatch, order):
-    monkeypatch.setattr("pageloom.llm.quality.kneser_ney._PART_GRAMS", 2500)
+    monkeypatch.setattr("pageloom.llm.quality.kneser_ney._PARTITION_GRAMS", 300)
+    monkeypatch.setattr("pageloom.llm.quality.kneser_ney._PARTITION_USES", 1500)
     rng = Random(4)
     texts = {
         n: f"{prose(rng, rng.randrange(60), 30)} Rare{n}, {prose(rng, 9, 4)}." for n in range(150)
@@ -102,15 +104,37 @@ def test_sharded_scores_equal_the_recursion_on_the_other_fold(spark, monkeypatch
     assert {row.doc_id: row.word_perplexity for row in scores} == pytest.approx(expected, rel=1e-5)
 
 
-def test_folds_that_take_turns_give_the_same_scores(spark, monkeypatch):
+def test_folds_that_take_turns_give_the_same_scores(spark):
     rng = Random(5)
     texts = {n: prose(rng, rng.randrange(40), 30) for n in range(60)} | {60: None}
     corpus, trusted = Corpus.of(documents(spark, texts.items())), spark.range(40).toDF("doc_id")
-    together = bag(perplexities(corpus, trusted, 2))
-    monkeypatch.setattr("pageloom.llm.quality.kneser_ney._BOTH_FOLDS_BYTES", 0)
+    together = bag(KneserNey.train(corpus, trusted, 2).score(corpus))
     assert bag(perplexities(corpus, trusted, 2)) == together and len(together) == len(texts)
 
 
+def test_the_rows_that_are_joined_grow_in_proportion_to_the_corpus(spark):
+    text = " ".join(f"w{n}" for n in range(100))
+
+    def rows_for(count, parts):
+        corpus = Corpus.of(documents(spark, [(n, text) for n in range(count)]))
+        return sum(gram_uses(corpus, 3, part, parts).count() for part in range(parts))
+
+    # Three n-grams end at each of a text's 102 tokens, and those have three shapes.
+    assert [rows_for(10, 1), rows_for(50, 3)] == [10 * 309, 50 * 309]
+
+
+def test_a_language_has_its_own_limits_unless_it_has_no_trusted_text(spark):
+    rng = Random(6)
+    rows = [(n, prose(rng, 40, 30), "en") for n in range(40)] + [(40, prose(rng, 40), "xx")]
+    rows += [(41, rows[40][1], "xx"), (42, rows[0][1], "yy"), (43, rows[0][1], None)]
+    judged = classify_quality(documents(spark, rows), spark.range(41).toDF("doc_id"), order=2)
+    by_id = {row.doc_id: row for row in judged.collect()}
+    # The copy of a language's only trusted text lies exactly at all of its limits.
+    assert by_id[41].keep and by_id[41].perplexity == by_id[41].most_perplexity
+    pooled = (by_id[0].least_perplexity, by_id[40].most_perplexity)
+    assert {(by_id[n].least_perplexity, by_id[n].most_perplexity) for n in (42, 43)} == {pooled}
+
+
 def test_each_of_many_rare_words_is_learned_with_its_neighbours(spark):
     # Made-up words: 40,000 of one shape, each used once in either fold.
     lines = [" ".join(f"w{n}x" for n in range(at, at + 100)) for at in range(0, 40_000, 100)]
@@ -186,5 +210,5 @@ def test_without_trusted_text_only_blank_documents_go(spark):
 
 
 def test_an_empty_table_gives_no_rows(spark):
-    nothing = documents(spark, [])
+    nothing = documents(spark, []).drop("lang")
     assert classify_quality(nothing, nothing).isEmpty()

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pageloom.llm.corpus import Corpus
 from pageloom.llm.decontamination import remove_contaminated
 from pageloom.llm.jaccard_join import similarity_groups
+from pageloom.llm.packing import assemble_sequences, cut_pieces
 from pageloom.llm.quality.classifier import classify_quality
 from pageloom.llm.queries import packing_plan, trusted_documents
 from pageloom.llm.substring_dedup import trim_documents
@@ -57,9 +58,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, writing each result as Parquet for the next to read."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, writing each result as Parquet for the next to read.
+
+    It returns where each piece of each document lies. Given a new ``out_dir``, it keeps there each
+    stage's result under the stage's name, and the token ids to train on as ``sequences``.
+    """
+    docs = cleaned = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        cleaned, docs = docs, settle(stage(spark, docs, sf_dir), out_dir and f"{out_dir}/{name}")
+    if out_dir:
+        places = docs.select("doc_id", "start", "sequence_id", "offset", "cost")
+        placed = cut_pieces(cleaned).join(places, ["doc_id", "start"])
+        settle(assemble_sequences(placed), f"{out_dir}/sequences")
     return docs

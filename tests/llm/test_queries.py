@@ -1,9 +1,16 @@
 """The queries against their SQL, and the pipeline on documents with made-up planted cases."""
 
+import hashlib
+import os
+import zlib
+from collections import defaultdict
+
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from pageloom.llm import queries, statements
@@ -33,6 +40,33 @@ def test_query_returns_what_its_statement_says(spark, samples, query, sql):
     assert bag(rows) == bag(expected)
 
 
+def texts_in(path):
+    return dict(bag(pq.read_table(path), "doc_id", "text").keys())
+
+
+def test_the_digests_of_repeated_bytes_equal_those_of_the_plain_version(spark, samples):
+    texts = texts_in(samples / "sf0.001" / "documents.parquet")
+    sizes = {doc_id: len(text.encode()) for doc_id, text in texts.items()}
+    assert bag(queries.repeated_bytes(spark, str(samples / "sf0.001"))) == {
+        (n, sizes[n], sizes[n] - len(kept), len(spans), hashlib.sha256(kept).hexdigest()): 1
+        for n, (spans, kept) in plain.kept_bytes(texts, 50).items()
+    }
+
+
+def test_the_stored_sequences_hold_the_tokens_of_the_cleaned_texts(spark, samples, tmp_path):
+    pieces = corpus_pipeline.run(spark, str(samples / "sf0.001"), str(tmp_path))
+    stored = bag(pq.read_table(tmp_path / "sequences"), "sequence_id", "ids")
+    sequences, ids = {n: np.frombuffer(data, "<u4") for n, data in stored}, defaultdict(list)
+    for piece in pieces.orderBy("start").collect():
+        own = sequences[piece.sequence_id][piece.offset :][: piece.length]
+        assert (piece.start, piece.ids_crc32) == (len(ids[piece.doc_id]), zlib.crc32(own))
+        ids[piece.doc_id] += own.tolist()
+
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    decoded = {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()}
+    assert decoded == texts_in(tmp_path / "decontamination") != {}
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, samples):
     data_dir = samples / "sf0.001"
     table, items = (

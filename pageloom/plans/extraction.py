@@ -41,7 +41,7 @@ def extract_changed_pages(
     landed = _under_checkpoints(spark, data_dir, catalog)
 
     incomplete = VersionedTable(spark, output_path(spark, out_dir, "incomplete_listings"))
-    broken = landed.listings.where("NOT complete").select(*listings.JUDGED_LISTING, "edited_after")
+    broken = listings.judge_listings(landed.headers).where("NOT complete")
     incomplete.replace(extraction.tag_listings(broken, catalog))
     if count := incomplete.read().count():
         logger.warning("%d listings broke off; they are named in %s", count, incomplete.path)

@@ -22,9 +22,9 @@ _LAST_FETCH = "last fetch in {}"
 
 @dataclass(frozen=True)
 class Landed:
-    """Some described ``listings`` and the bronze rows among which their pages are."""
+    """The ``headers`` of some listings, and the bronze rows among which their pages are."""
 
-    listings: DataFrame
+    headers: DataFrame
     page_rows: DataFrame
     earliest_checkpoint: Column
 
@@ -41,11 +41,11 @@ class Landed:
         return self._accepted(rows, catalog, ())
 
     def _accepted(self, rows: DataFrame, catalog: DataFrame | None, more: Sequence) -> DataFrame:
-        listings = self.listings.where("wanted").select(*LISTING, "accepted_responses")
-        if catalog is None:
-            return extraction.accepted_pages(rows, listings).select(*RAW_PAGE, *more)
-        tagged = materialize(extraction.tag_listings(listings, catalog))
-        return extraction.accepted_pages(rows, tagged).select(*_TAGS, *RAW_PAGE, *more)
+        listings, tags = judge_listings(self.headers).select(*LISTING, "accepted_responses"), []
+        if catalog is not None:
+            listings, tags = extraction.tag_listings(listings, catalog), _TAGS
+        pages = extraction.accepted_pages(rows, materialize(listings))
+        return pages.select(*tags, *RAW_PAGE, *more)
 
 
 class BronzeStore:
@@ -90,21 +90,17 @@ class BronzeStore:
         self.table.append(rows.withColumn("written_in", F.lit(version)), **marks)
 
     def since(self, number: int = 0) -> Landed:
-        """The listings that got a response after a version.
+        """The listings that got a response after a version."""
+        return self._landed(self._headers_around(number, LISTING))
 
-        Later listings of their tables are described too, but are not ``wanted`` for their pages.
-        """
-        headers = self._headers(after(number))
-        if number:
-            sources = headers.select("source_id").distinct()
-            recent = self._headers_from(_fetch_span(headers)[0])
-            headers = skew_join(recent, sources, "source_id", "left_semi")
-        return self._landed(headers, F.max("written_in") > number)
+    def listings_since(self, number: int) -> DataFrame:
+        """Describe those listings and any later ones of their tables, as checkpoints need."""
+        return describe_listings(self._headers_around(number, ["source_id"]))
 
     def of_tables(self, tables: DataFrame) -> Landed:
         """All listings of each ``table_id``."""
         sources = tables.selectExpr("table_id AS source_id").distinct()
-        return self._landed(skew_join(self._headers(), sources, "source_id", "left_semi"), True)
+        return self._landed(skew_join(self._headers(), sources, "source_id", "left_semi"))
 
     def tables_holding(self, pages: DataFrame) -> DataFrame:
         """The ``table_id`` under which each ``page_id`` has landed, repeats included."""
@@ -134,21 +130,19 @@ class BronzeStore:
         }
         return self._headers(versions).where(F.col("fetch_id") >= fetch_id)
 
-    def _landed(self, headers: DataFrame, wanted: Column | bool) -> Landed:
-        listings = materialize(
-            describe_listings(
-                headers,
-                F.lit(wanted).alias("wanted"),
-                F.collect_set("written_in").alias("written_in"),
-                F.min("edited_after").alias("edited_after"),
-            )
-        )
-        places = listings.where("wanted").selectExpr("explode(written_in) AS version", "*")
-        versions, earliest = places.selectExpr(
-            "collect_set(version)", "unix_micros(min(edited_after))"
-        ).first()
+    def _headers_around(self, number: int, key: list[str]) -> DataFrame:
+        """The headers added after a version, and those as recent that share a ``key`` with one."""
+        new = self._headers(after(number))
+        if number == 0:
+            return new
+        recent = self._headers_from(_fetch_span(new)[0])
+        return skew_join(recent, new.select(*key).distinct(), key, "left_semi")
+
+    def _landed(self, headers: DataFrame) -> Landed:
+        bounds = headers.selectExpr("collect_set(written_in)", "unix_micros(min(edited_after))")
+        versions, earliest = bounds.first()
         rows = self.table.read(written_by=set(versions)).where("kind = 'page'")
-        return Landed(listings, rows, F.timestamp_micros(F.lit(earliest).cast("bigint")))
+        return Landed(headers, rows, F.timestamp_micros(F.lit(earliest).cast("bigint")))
 
 
 def parse_responses(

@@ -66,10 +66,8 @@ class StreamedSync(Layers):
             update = self.catalog.compare(found)
             if not self.bronze.table.exists() or not responses.isEmpty():
                 self.bronze.add(responses)
-            parsed = self.bronze.table.latest().number
             done = self.silver.table.latest().marks.get("bronze", 0)
-            landed = self.bronze.since(done) if done < parsed else None
-            self._update_silver(update, landed, bronze=parsed)
+            self._update_silver(update, done, bronze=self.bronze.table.latest().number)
             self._update_gold(run, owners, owners_stamp)
             run.phase = "save"
             if self._reports_names:

@@ -121,11 +121,13 @@ class Warehouse:
         """Append the versions not yet loaded, then deduplicate if any batch was loaded.
 
         A page's latest version is never deleted, so one deduplication at the end leaves the same
-        rows as one after every batch.
+        rows as one after every batch. Partitions without a superseded row stay as they are.
         """
         report = self.append_batches(lines, skip_known_versions=True)
         if not report.where("outcome = 'loaded'").isEmpty():
-            self.deduplicate()
+            superseded = materialize(versions.superseded_versions(self.read()))
+            if not superseded.isEmpty():
+                self.table.delete_and_append(superseded, self.table.read(parts=()))
         return report
 
     def typed_rows(self, lines: DataFrame, types: Mapping[str, set[str]]) -> tuple[DataFrame, dict]:
@@ -188,10 +190,8 @@ class Warehouse:
             self.table.delete_and_append(outdated, latest.to(rows.schema), batch=batch_id)
 
     def deduplicate(self) -> None:
-        """Delete the rows of superseded page versions. Partitions without any stay as they are."""
-        superseded = materialize(versions.superseded_versions(self.read()))
-        if not superseded.isEmpty():
-            self.table.delete_and_append(superseded, self.table.read(parts=()))
+        """Write the table anew without the rows of superseded page versions."""
+        self.table.replace(self.table.gather(versions.drop_superseded(self.read())))
 
     def remove_replays(self) -> DataFrame:
         """Delete the rows that later loads brought again, and return the versions concerned."""

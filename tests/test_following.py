@@ -111,6 +111,18 @@ def test_a_change_that_is_undone_after_a_stop_is_undone_in_silver(spark, tmp_pat
     assert bag(sync.catalog.read(), "table_name") == {("Levels",): 1}
 
 
+def test_a_table_is_held_back_until_its_latest_listing_is_whole(spark, tmp_path, monkeypatch):
+    sync, run = silver_only(spark, tmp_path, monkeypatch)
+
+    def after(*responses):
+        run({"t": "Levels"}, *responses)
+        return set(bag(sync.checkpoints.table.read(), "next_checkpoint", "held_back"))
+
+    assert after(response("t", [result("a", edited=5)], more=True, fetch=2)) == {(None, True)}
+    assert after(response("t", [result("b", edited=1)], fetch=1)) == {(at(1), True)}
+    assert after(response("t", [], page_no=1, fetch=2)) == {(at(5), False)}
+
+
 def test_pages_that_were_taken_over_move_with_their_table(spark, tmp_path, monkeypatch):
     sync, run = silver_only(spark, tmp_path, monkeypatch)
     tables = [("w", "t", "Level"), ("w", "one", "Jobs"), ("w", "two", "Jobs")]

@@ -20,17 +20,44 @@ _STEP_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
 }
 
-# By session: the steps that are running, and the values that the first of them found.
-_running_steps: Counter[SparkSession] = Counter()
-_own_settings: dict[SparkSession, dict[str, str]] = {}
-_settings_lock = threading.Lock()
+
+class _RunningSteps:
+    """Keeps the step settings on for as long as any step of a session is running."""
+
+    def __init__(self) -> None:
+        self._lock, self._counts, self._own_values = threading.Lock(), Counter(), {}
+
+    def __reduce__(self) -> tuple:
+        """Task code that mentions ``settle`` takes this along, and must get no lock or session."""
+        return type(self), ()
+
+    @contextmanager
+    def step(self, spark: SparkSession) -> Iterator[None]:
+        """Run a block as one step."""
+        with self._lock:
+            if spark not in self._own_values:
+                self._own_values[spark] = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
+                for name, value in _STEP_SETTINGS.items():
+                    spark.conf.set(name, value)
+            self._counts[spark] += 1
+        try:
+            yield
+        finally:
+            with self._lock:
+                self._counts -= Counter([spark])
+                if spark not in self._counts:
+                    for name, value in self._own_values.pop(spark).items():
+                        spark.conf.set(name, value)
+
+
+_running = _RunningSteps()
 
 
 def settle(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write rows to shared scratch space, free the shuffles behind them and read them back."""
     spark = rows.sparkSession
     path = path or scratch_path(spark)
-    with _step_settings(spark):
+    with _running.step(spark):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -55,23 +82,3 @@ def part_count(spark: SparkSession, amount: float, per_partition: int) -> int:
 
 def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-@contextmanager
-def _step_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply the settings for as long as any step of a session is running."""
-    with _settings_lock:
-        if spark not in _own_settings:
-            _own_settings[spark] = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
-            for name, value in _STEP_SETTINGS.items():
-                spark.conf.set(name, value)
-        _running_steps[spark] += 1
-    try:
-        yield
-    finally:
-        with _settings_lock:
-            _running_steps[spark] -= 1
-            if not _running_steps[spark]:
-                del _running_steps[spark]
-                for name, value in _own_settings.pop(spark).items():
-                    spark.conf.set(name, value)

@@ -45,7 +45,7 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _UNIT = 1_000_000
 # Joins are done in parts, so that only one part's shuffles are on disk at a time. A part gives each
 # shuffle partition about this many n-grams of the model, or uses of them.
-_PARTITION_GRAMS, _PARTITION_USES = 150_000, 1_000_000
+_PARTITION_GRAMS, _PARTITION_USES = 75_000, 1_000_000
 
 _TOKENS = ("token", "back_1", "back_2", "back_3")
 # The hash of an n-gram is the XOR of its tokens, each rotated by this many bits per place.

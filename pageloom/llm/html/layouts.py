@@ -66,7 +66,8 @@ class _Page:
         if self.chance(0.25):
             title = self.region("header", title + self.region("extras", self.text(2, 5), True))
         style = self.rng.choices(["p", "div", "br"], [8, 1, 1])[0]
-        kinds = [style, "h2", "h3", "ul", "blockquote", "pre", "table", "inset", "section", "inline"]
+        kinds = [style, "h2", "h3", "ul", "blockquote", "pre", "table"]
+        kinds += ["inset", "section", "inline"]
         odds = [20] + [1] * 9
         count = self.rng.choice([0, 1, 2, 3, 5, 8, 12, 25])
         body = "".join(map(self.passage, [style, *self.rng.choices(kinds, odds, k=count)]))

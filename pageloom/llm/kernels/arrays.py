@@ -71,14 +71,6 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return firsts, np.diff(firsts, append=len(opens))
 
 
-def sum_by(keys: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
-    """The distinct keys in order, and each column's sum for them."""
-    order = stable_order(keys - keys.min())
-    firsts, _ = runs(keys[order])
-    sums = (np.add.reduceat(column[order], firsts, dtype=np.int64) for column in columns)
-    return [keys[order[firsts]], *sums]
-
-
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """The borders of consecutive pieces with these lengths, from 0 to their sum."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

@@ -12,7 +12,6 @@ hash, each fold has a model, and every document is scored by that of the other f
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce

@@ -2,7 +2,6 @@
 
 from datetime import timedelta
 
-import pyarrow.parquet as pq
 import pytest
 
 from pageloom.operators.extraction import with_overlap

@@ -3,13 +3,14 @@
 Each vector keeps a list of neighbours: its *links*, those at the threshold or above, and a few
 *spare* ones below it. Random hyperplanes give the first lists. Then, since a neighbour's neighbour
 is likely a neighbour, the members of each changed list are compared with each other and with those
-that list its owner, until a pass finds no new link. A list grows with its links, so no group is too
-large for it. Last, a fixed share of the vectors is compared with all; if too many of their links
-are missing, the search goes on, and in the end compares every pair rather than fall short.
-
-Equal vectors are searched as one. Linked vectors pool their lists, and a large pool is compared
-tile by tile, so a task's memory is bounded. Every link between different vectors is still listed,
-which makes the work for a group of near copies grow with the square of its size.
+that list its owner, until a pass finds no new link. Last, a fixed share of the vectors is compared
+with all; if too many of their links are missing, the search goes on, and in the end compares every
+pair rather than fall short.
+
+A list that fills with links is enlarged, up to a bound. Beyond it the vector is *crowded*: of its
+further links only the connections are kept, and at the end all its links are counted exactly, tile
+by tile, against its component. So the stored rows grow in proportion to a group of near copies,
+although the cosines still grow with its square. Equal vectors are searched as one.
 """
 
 from __future__ import annotations
@@ -21,50 +22,58 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pageloom.llm.groups import least_reachable, with_component
 from pageloom.llm.kernels.vectors import compare_pools, unit_vectors
+from pageloom.llm.vector_tiles import count_links, split_pools, sum_counts
 from pageloom.llm.workspace import settle, workspace
 from pageloom.operators.joins import skew_join
 
 logger = logging.getLogger(__name__)
 
+# An edge without a cosine says that ``id`` is crowded, and connected with ``neighbour``.
 _EDGES = "id bigint, neighbour bigint, cosine double"
 
 
 @dataclass(frozen=True)
 class Descent:
-    """How to search. ``audit_queries`` sizes the only rows that are collected and broadcast."""
+    """How to search."""
 
     threshold: float = 0.9
     spare_neighbours: int = 6
-    # A list may gain this many neighbours in one pool for each link that it has.
-    growth: int = 32
+    # The links of a vector that has more are counted instead of listed.
+    most_links: int = 32
     bucket_size: int = 256
+    # The vectors on each side of a tile that proposes neighbours, and of one that only counts.
     tile_size: int = 512
+    counting_tile_size: int = 2048
     # The chance that the hyperplanes alone bring a pair at the threshold together.
     first_recall: float = 0.98
     least_recall: float = 0.95
-    audit_queries: int = 2000
     # After so many attempts below ``least_recall`` the search turns exact; with 0 at once.
     most_attempts: int = 5
-    # The audit takes as many blocks of about ``audit_queries`` vectors as cover this share of all.
+    # The audit takes this share of the vectors, but no fewer than about ``audit_queries``.
     audit_share: float = 0.02
+    audit_queries: int = 2000
 
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """The ``links`` (``id`` < ``neighbour``, ``cosine``) between distinct vectors.
+    """What a search found among distinct vectors.
 
     ``members`` gives each ``vec_id`` the ``id`` that stands for its vector and that vector's number
-    of ``copies``. ``recall`` is the mean share of an audited vector's true links that were found,
-    or ``None`` if no audited vector has one.
+    of ``copies``. ``links`` (``id`` < ``neighbour``, ``cosine``) may lack those between two crowded
+    vectors, whereas ``components`` and ``degrees`` (see ``count_links``) cover all. ``recall`` is
+    the mean share of an audited vector's true links that were found, or ``None`` if no audited
+    vector has one.
     """
 
-    links: DataFrame
     members: DataFrame
+    links: DataFrame
+    components: DataFrame
+    degrees: DataFrame
     recall: float | None
 
 
@@ -78,17 +87,14 @@ def link_similar(vectors: DataFrame, descent: Descent = Descent()) -> NeighbourG
         search.seed(attempt)
         while search.refine():
             pass
-        links = search.links()
-        if (recall := search.audit(links, attempt)) is None:
+        links, components, degrees = search.findings()
+        if (recall := search.audit(degrees, attempt)) is None:
             logger.warning("The recall is unknown: no audited vector has a near copy")
-            break
-        if recall >= descent.least_recall:
-            break
-    else:
-        logger.warning("Comparing all pairs of %d vectors, tile by tile", search.size)
-        search.exhaust()
-        links, recall = search.links(), 1.0
-    return NeighbourGraph(links, members, recall)
+        if recall is None or recall >= descent.least_recall:
+            return NeighbourGraph(members, links, components, degrees, recall)
+    logger.warning("Comparing all pairs of %d vectors, tile by tile", search.size)
+    search.exhaust()
+    return NeighbourGraph(members, *search.findings(), 1.0)
 
 
 def embedding_groups(vectors: DataFrame, descent: Descent = Descent()) -> DataFrame:
@@ -102,12 +108,8 @@ def embedding_groups(vectors: DataFrame, descent: Descent = Descent()) -> DataFr
     """
     with workspace(vectors.sparkSession) as keep:
         graph = link_similar(vectors, descent)
-        arcs = graph.links.selectExpr("stack(2, id, neighbour, neighbour, id) AS (id, neighbour)")
-        weights = graph.members.where("vec_id = id").selectExpr("id AS neighbour", "copies")
-        weighted = skew_join(arcs, weights, "neighbour")
-        others = weighted.groupBy("id").agg(F.sum("copies").alias("others"))
-        components = least_reachable(graph.links.select("id", "neighbour"))
-        groups = with_component(skew_join(graph.members, others, "id", "left"), "id", components)
+        counted = skew_join(graph.members, graph.degrees, "id", "left")
+        groups = with_component(counted, "id", graph.components)
         return keep(
             groups.selectExpr(
                 "vec_id",
@@ -119,7 +121,7 @@ def embedding_groups(vectors: DataFrame, descent: Descent = Descent()) -> DataFr
 
 
 def _distinct_vectors(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The members of ``NeighbourGraph``, and the ``id`` and ``embedding`` of each usable vector."""
+    """The members of ``NeighbourGraph``, and each usable vector with its ``id`` and ``copies``."""
     usable = (
         "forall(embedding, x -> abs(double(x)) < double('inf')) AND exists(embedding, x -> x != 0)"
     )
@@ -137,16 +139,20 @@ def _distinct_vectors(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
         members.selectExpr("vec_id", "coalesce(id, vec_id) AS id", "coalesce(copies, 1) AS copies")
     )
     points = rows.where("digest IS NOT NULL").join(members.where("vec_id = id"), "vec_id")
-    return members, settle(points.select("id", "embedding"))
+    return members, settle(points.select("id", "embedding", "copies"))
 
 
 class _Search:
-    """The neighbour lists of ``points``, as ``edges``, and a row of ``lists`` that sums each up."""
+    """The neighbour lists of ``points``, as ``edges``, and a row of ``lists`` that sums each up.
+
+    ``bridges`` connect what was connected only by links for which no list had room.
+    """
 
     def __init__(self, points: DataFrame, descent: Descent) -> None:
         self.points, self.descent, self.size = points, descent, points.count()
         self.edges = points.sparkSession.createDataFrame([], _EDGES).limit(0)
-        self.lists, self.n_links = None, 0
+        self.bridges = self.edges.select("id", "neighbour")
+        self.lists, self.n_links, self.n_crowded = None, 0, 0
 
     def seed(self, attempt: int) -> None:
         """Compare the vectors that lie on the same side of each of some random hyperplanes."""
@@ -165,7 +171,7 @@ class _Search:
                             {"pool": table << bits | sides, "id": batch["id"].take(rows)}
                         )
 
-        self._compare(self.points.mapInArrow(buckets, "pool bigint, id bigint"), self._with_room())
+        self._compare(self.points.mapInArrow(buckets, "pool bigint, id bigint"))
 
     def refine(self) -> bool:
         """Make one pass over the lists that changed, and tell whether it found a link."""
@@ -174,113 +180,110 @@ class _Search:
         spare = self.edges.where(F.col("is_new") & (F.col("cosine") < self.descent.threshold))
         homes = self.lists.selectExpr("id AS neighbour", "pool")
         listing = skew_join(spare, homes, "neighbour").select("pool", "id")
-        self._compare(listed.union(listing).unionByName(pivots).distinct(), self._with_room())
+        self._compare(listed.union(listing).unionByName(pivots).distinct())
         return self.n_links > before
 
     def exhaust(self) -> None:
-        """Find every link, by making all vectors one pool in which only links are proposed."""
-        floor = F.lit(math.nextafter(self.descent.threshold, 0))
-        points = self.points.withColumns({"room": F.lit(2**31 - 1), "floor": floor})
-        self._compare(self.points.selectExpr("0L AS pool", "id"), points)
-
-    def links(self) -> DataFrame:
-        """Each pair at the threshold or above, once."""
-        ends = F.least("id", "neighbour").alias("id"), F.greatest("id", "neighbour").alias(
-            "neighbour"
+        """Find every link, by making all vectors one pool."""
+        self._compare(self.points.selectExpr("0L AS pool", "id"), links_only=True)
+
+    def findings(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The ``links``, ``components`` and ``degrees`` of ``NeighbourGraph`` as they stand."""
+        linked = self.edges.where(F.col("cosine") >= self.descent.threshold).selectExpr(
+            "least(id, neighbour) AS id", "greatest(id, neighbour) AS neighbour", "cosine"
         )
-        linked = self.edges.where(F.col("cosine") >= self.descent.threshold)
-        return settle(linked.groupBy(*ends).agg(F.max("cosine").alias("cosine")))
-
-    def audit(self, links: DataFrame, attempt: int) -> float | None:
-        """The recall of ``links`` for a random share of the vectors, if any of them has a link."""
-        block_size = self.descent.audit_queries
-        draw = F.expr(f"shiftrightunsigned(xxhash64({attempt}, id), 11) / pow(2, 53)")
-        ends = links.selectExpr("explode(array(id, neighbour)) AS id")
-        total, measured = 0.0, 0
-        for block in range(math.ceil(self.size * self.descent.audit_share / block_size)):
-            chosen = F.floor(draw * self.size / block_size) == block
-            shares = self._found_shares(self.points.where(chosen).toArrow(), ends.where(chosen))
-            total, measured = total + math.fsum(shares), measured + len(shares)
-        return total / measured if measured else None
-
-    def _found_shares(self, sample: pa.Table, ends: DataFrame) -> list[float]:
-        """For each vector of ``sample`` that has true links, the share of them among ``ends``."""
-        threshold = self.descent.threshold
-        ids, grouped = sample["id"].to_numpy(), unit_vectors(sample["embedding"].combine_chunks())
-        by_length = {units.shape[1]: (ids[rows], units) for rows, units in grouped}
-        queries = self.points.sparkSession.sparkContext.broadcast(by_length)
-
-        def true_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for _, units in unit_vectors(batch["embedding"]):
-                    if asked := queries.value.get(units.shape[1]):
-                        tiles = np.array_split(units, -(-len(units) // 1000))
-                        near = sum((tile @ asked[1].T >= threshold).sum(axis=0) for tile in tiles)
-                        yield pa.record_batch({"id": asked[0], "near": near}).filter(near > 0)
-
-        counted = self.points.mapInArrow(true_links, "id bigint, near bigint").groupBy("id")
-        expected = counted.agg((F.sum("near") - 1).alias("expected")).where("expected > 0")
-        both = expected.join(ends.groupBy("id").count(), "id", "left")
-        shares = both.selectExpr("least(coalesce(count, 0) / expected, 1)").collect()
-        queries.destroy()
-        return [share for (share,) in shares]
-
-    def _with_room(self) -> DataFrame:
-        """The points, each with the ``room`` in its list and the ``floor`` for entering it."""
-        spare = self.descent.spare_neighbours
+        links = settle(linked.groupBy("id", "neighbour").agg(F.max("cosine").alias("cosine")))
+        ties = self.edges.where("cosine IS NULL").select("id", "neighbour").union(self.bridges)
+        components = settle(least_reachable(links.drop("cosine").union(ties)))
+        return links, components, settle(self._degrees(links, components))
+
+    def audited(self, attempt: int) -> Column:
+        """Whether an ``id`` is among the random vectors by which an attempt is judged."""
+        share = max(self.descent.audit_share, self.descent.audit_queries / max(self.size, 1))
+        return F.expr(f"shiftrightunsigned(xxhash64({attempt}, id), 11) / pow(2, 53)") < share
+
+    def audit(self, degrees: DataFrame, attempt: int) -> float | None:
+        """The recall of the audited vectors, if any has a link, by one tiled join with all."""
+        chosen = self.audited(attempt)
+        everything = self.points.withColumns({"pool": F.size("embedding"), "asks": chosen})
+        expected = self._count(everything).where(chosen).selectExpr("id", "links AS expected")
+        both = expected.join(degrees, "id", "left")
+        return settle(both.selectExpr("avg(least(zeroifnull(links) / expected, 1))")).first()[0]
+
+    def _degrees(self, links: DataFrame, components: DataFrame) -> DataFrame:
+        """Count the links of crowded vectors in their components, and take the rest as listed."""
+        arcs = links.selectExpr("stack(2, id, neighbour, neighbour, id) AS (id, neighbour)")
+        points = self._with_state()
+        roomy = points.where("NOT crowded")
+        weights = roomy.selectExpr("id AS neighbour", "1L AS links", "copies AS others")
+        listed = sum_counts(skew_join(arcs, weights, "neighbour"))
+        if not self.n_crowded:
+            return listed
+        connected = points.join(components.toDF("id", "pool"), "id")
+        counted = self._count(connected.withColumnRenamed("crowded", "asks"))
+        return sum_counts(listed.join(roomy, "id", "left_semi").union(counted))
+
+    def _count(self, points: DataFrame) -> DataFrame:
+        return count_links(points, self.descent.threshold, self.descent.counting_tile_size)
+
+    def _with_state(self) -> DataFrame:
+        """The points, with the ``floor`` for entering their lists and whether they are crowded."""
+        unknown = {"floor": -1.0, "crowded": False}
         if self.lists is None:
-            return self.points.withColumns({"room": F.lit(spare), "floor": F.lit(-1.0)})
-        room = (spare + self.descent.growth * F.col("links")).cast("int").alias("room")
-        known = self.points.join(self.lists.select("id", room, "floor"), "id", "left")
-        return known.fillna({"room": spare, "floor": -1.0})
+            return self.points.withColumns({name: F.lit(value) for name, value in unknown.items()})
+        return self.points.join(self.lists.select("id", *unknown), "id", "left").fillna(unknown)
 
-    def _compare(self, pools: DataFrame, points: DataFrame) -> None:
+    def _compare(self, pools: DataFrame, links_only: bool = False) -> None:
         """Compare the members of each pool and merge what they find into the lists."""
-        descent, spare = self.descent, self.descent.spare_neighbours
-        members = skew_join(_tiles(settle(pools), descent.tile_size), points.hint("merge"), "id")
-        proposals = (
-            members.withColumn("pool", F.xxhash64("pool", F.size("embedding")))
+        threshold, most_links = self.descent.threshold, self.descent.most_links
+        spare = 0 if links_only else self.descent.spare_neighbours
+        tiles = split_pools(settle(pools), self.descent.tile_size)
+        self._merge(
+            skew_join(tiles, self._with_state().drop("copies").hint("merge"), "id")
+            .withColumn("pool", F.xxhash64("pool", F.size("embedding")))
             .repartition("pool")
             .sortWithinPartitions("pool", "id")
-            .mapInArrow(compare_pools, _EDGES)
+            .mapInArrow(lambda rows: compare_pools(rows, threshold, spare, most_links), _EDGES)
         )
 
-        is_link = F.col("cosine") >= descent.threshold
+    def _merge(self, proposals: DataFrame) -> None:
+        """Keep the best of each list, and tie the links that overflow to the least of them."""
+        spare = self.descent.spare_neighbours
+        is_link = F.col("cosine") >= self.descent.threshold
+        room = F.when(is_link, self.descent.most_links).when(~is_link, spare).otherwise(0)
         ranked = Window.partitionBy("id", is_link).orderBy(F.desc("cosine"), "neighbour")
-        self.edges = settle(
+        alike = Window.partitionBy("id", "stays")
+        rows = settle(
             self.edges.withColumn("is_new", F.lit(False))
             .union(proposals.withColumn("is_new", F.lit(True)))
             .repartition("id")
-            .groupBy("id", "neighbour")
+            .groupBy("id", "neighbour", F.isnull("cosine"))
             .agg(F.max("cosine").alias("cosine"), F.every("is_new").alias("is_new"))
-            .withColumn("stays", is_link | (F.row_number().over(ranked) <= spare))
-            .where("stays")
-            .drop("stays")
+            .withColumn("stays", F.row_number().over(ranked) <= room)
+            .where(F.col("stays") | F.isnull("cosine") | is_link)
+            .withColumn("hub", F.min("neighbour").over(alike))
+            .withColumn("all_new", F.every("is_new").over(alike))
+            .selectExpr(
+                "stack(2,"
+                " false, id, if(stays, neighbour, hub), if(stays, cosine, NULL),"
+                " if(stays, is_new, all_new),"
+                " true, if(stays, NULL, nullif(neighbour, hub)), hub, NULL, false"
+                ") AS (is_bridge, id, neighbour, cosine, is_new)"
+            )
+            .where("id IS NOT NULL")
+            .distinct()
         )
+        self.edges = rows.where("NOT is_bridge").drop("is_bridge")
+        self.bridges = self.bridges.union(rows.where("is_bridge").select("id", "neighbour"))
+        connects = F.isnull("cosine") | is_link
         self.lists = settle(
             self.edges.groupBy("id").agg(
-                F.count_if(is_link).alias("links"),
+                F.count_if(connects).alias("links"),
+                F.some(F.isnull("cosine")).alias("crowded"),
                 F.when(F.count_if(~is_link) == spare, F.min("cosine")).alias("floor"),
-                F.least("id", F.min(F.when(is_link, F.col("neighbour")))).alias("pool"),
+                F.least("id", F.min(F.when(connects, F.col("neighbour")))).alias("pool"),
                 F.some("is_new").alias("changed"),
             )
         )
-        self.n_links = self.lists.agg(F.sum("links")).first()[0] or 0
-
-
-def _tiles(pools: DataFrame, tile_size: int) -> DataFrame:
-    """Split each large pool into ``side``s, and give every two sides a ``pool`` of their own."""
-    sides = F.ceil(F.count("*") / tile_size).alias("sides")
-    large = pools.groupBy("pool").agg(sides).where("sides > 2")
-    return (
-        skew_join(pools, settle(large), "pool", "left")
-        .selectExpr("pool", "id", "coalesce(sides, 1) AS sides")
-        .selectExpr(
-            "*", "pmod(xxhash64(id), sides) AS side", "explode(sequence(0, sides - 1)) AS other"
-        )
-        .selectExpr(
-            "xxhash64(pool, least(side, other), greatest(side, other)) AS pool",
-            "id",
-            "int(sign(side - other)) AS side",
-        )
-    )
+        totals = self.lists.selectExpr("zeroifnull(sum(links))", "count_if(crowded)")
+        self.n_links, self.n_crowded = totals.first()

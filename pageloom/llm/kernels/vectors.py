@@ -24,25 +24,76 @@ def unit_vectors(column: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]
         yield rows, vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def compare_pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Propose to each ``id`` the ``room`` nearest others of its ``pool`` that beat its ``floor``.
+def compare_pools(
+    batches: Iterator[pa.RecordBatch], threshold: float, spare: int, most_links: int
+) -> Iterator[pa.RecordBatch]:
+    """Propose to each ``id`` its links in its ``pool``, and ``spare`` more above its ``floor``.
 
-    Rows come sorted by pool. Those with the same non-zero ``side`` are not compared.
+    A vector that is ``crowded``, or has more than ``most_links`` here, gets one row without a
+    cosine instead: to the first vector of the pool that its links lead to. Rows come sorted by
+    pool. Those with the same non-zero ``side`` are not compared.
     """
     unfinished = []
     for batch in batches:
         rows = pa.concat_batches([*unfinished, batch])
         last = runs(rows["pool"].to_numpy())[0][-1]
-        yield from _propose(rows.slice(0, last))
+        yield from _propose(rows.slice(0, last), threshold, spare, most_links)
         unfinished = [rows.slice(last)]
     for rows in unfinished:
-        yield from _propose(rows)
+        yield from _propose(rows, threshold, spare, most_links)
 
 
-def _propose(members: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def count_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    """Count the ``links`` between a tile's rows that are ``asking`` and its other rows.
+
+    ``others`` weighs each link by the ``copies`` at its far end. A vector that ``asks`` is among
+    the other rows too, and is counted only where it is asking.
+    """
+    ids, asks, asking, copies = (tile[n].to_numpy() for n in ("id", "asks", "asking", "copies"))
+    weights = np.column_stack([np.ones(len(ids)), copies])
+    totals = np.zeros_like(weights)
+    for rows, units in unit_vectors(tile["embedding"].combine_chunks()):
+        left, right = rows[asking[rows]], rows[~asking[rows]]
+        linked = units[asking[rows]] @ units[~asking[rows]].T >= threshold
+        linked = (linked & (ids[left, None] != ids[right])).astype(np.float64)
+        totals[left], totals[right] = linked @ weights[right], linked.T @ weights[left]
+    links, others = totals.astype(np.int64).T
+    counts = pa.table({"id": ids, "links": links, "others": others})
+    return counts.filter((links > 0) & (asks == asking))
+
+
+def _propose(
+    members: pa.RecordBatch, threshold: float, spare: int, most_links: int
+) -> Iterator[pa.RecordBatch]:
+    ids, floor = members["id"].to_numpy(), members["floor"].to_numpy()
+    was_crowded = members["crowded"].to_numpy(zero_copy_only=False)
+    for rows, cosines in _pool_cosines(members):
+        linked = cosines >= threshold
+        links = linked.sum(axis=2)
+        crowded = was_crowded[rows] | (links > most_links)
+
+        has_room = ~crowded & (spare + links > 0)
+        owners, listed = rows[has_room], cosines[has_room]
+        place = np.maximum(rows.shape[1] - spare - links[has_room], 0)[:, None]
+        least = np.take_along_axis(np.sort(listed), place, axis=1)
+        one, other = np.nonzero((listed >= least) & (listed > floor[owners, None]))
+        neighbours = rows[np.nonzero(has_room)[0][one], other]
+        yield _edges(ids[owners[one]], ids[neighbours], listed[one, other])
+
+        which, one = np.nonzero(crowded & (links > 0))
+        if len(one):
+            firsts = rows[which, _first_reachable(linked)[which, one]]
+            yield _edges(ids[rows[which, one]], ids[firsts], pa.nulls(len(one), pa.float64()))
+
+
+def _edges(ids: np.ndarray, ends: np.ndarray, cosines: np.ndarray | pa.Array) -> pa.RecordBatch:
+    return pa.record_batch({"id": ids, "neighbour": ends, "cosine": cosines})
+
+
+def _pool_cosines(members: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Stacks of equally large pools: their rows, and their cosines with -2 where none is wanted."""
     for rows, units in unit_vectors(members["embedding"]):
-        names = ("pool", "id", "side", "room", "floor")
-        pool, ids, side, room, floor = (members[name].to_numpy()[rows] for name in names)
+        pool, side = (members[name].to_numpy()[rows] for name in ("pool", "side"))
         firsts, sizes = runs(pool)
         for size in np.unique(sizes[sizes > 1]):
             alike, step = firsts[sizes == size], max(1, _COSINES // size**2)
@@ -51,15 +102,16 @@ def _propose(members: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
                 vectors, sides = units[chosen], side[chosen]
                 cosines = vectors @ vectors.swapaxes(1, 2)
                 cosines[(sides[:, :, None] * sides[:, None, :] > 0) | np.eye(size, dtype=bool)] = -2
-                place = np.maximum(size - room[chosen], 0)[:, :, None]
-                least = np.take_along_axis(np.sort(cosines), place, axis=2)
-                which, one, other = np.nonzero(
-                    (cosines >= least) & (cosines > floor[chosen][:, :, None])
-                )
-                yield pa.record_batch(
-                    {
-                        "id": ids[chosen[which, one]],
-                        "neighbour": ids[chosen[which, other]],
-                        "cosine": cosines[which, one, other],
-                    }
-                )
+                yield rows[chosen], cosines
+
+
+def _first_reachable(linked: np.ndarray) -> np.ndarray:
+    """For a stack of adjacency matrices, the first row that each row is connected with."""
+    pools, size, _ = linked.shape
+    firsts = np.tile(np.arange(size, dtype=np.int32), (pools, 1))
+    while True:
+        nearer = np.minimum(firsts, np.where(linked, firsts[:, None, :], size).min(axis=2))
+        nearer = np.take_along_axis(nearer, nearer, axis=1)
+        if (nearer == firsts).all():
+            return firsts
+        firsts = nearer

@@ -29,12 +29,12 @@ def true_links(vectors):
     }
 
 
-def test_lists_grow_until_every_link_of_a_large_group_is_found(spark):
+def test_every_link_of_a_large_group_is_counted(spark):
     vectors = clustered_vectors()
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     extremes = [(-2, [1e-200, 0.0]), (-1, [1e200, 1.0])]
     rows = [*enumerate([*vectors.tolist(), *unusable]), *extremes, (None, [1.0, 0.0]), (-1, None)]
-    descent = Descent(growth=4, bucket_size=128, tile_size=40, first_recall=0.9999)
+    descent = Descent(bucket_size=128, tile_size=40, counting_tile_size=100, first_recall=0.9999)
     groups = embedding_groups(frame(spark, COLUMNS, rows + rows[:3]), descent)
 
     links, ids = true_links(vectors) | {(-2, -1)}, range(-2, len(vectors) + len(unusable))
@@ -47,8 +47,9 @@ def test_lists_grow_until_every_link_of_a_large_group_is_found(spark):
 def test_the_audit_measures_what_a_weak_search_misses_and_tiles_find_it(spark, monkeypatch):
     vectors, audits, audit = clustered_vectors()[:750], [], _Search.audit
 
-    def recording(search, found, attempt):
-        audits.append((set(bag(found, "id", "neighbour")), audit(search, found, attempt)))
+    def recording(search, degrees, attempt):
+        listed = bag(search.edges.where("cosine >= 0.9"), "id", "neighbour")
+        audits.append(({tuple(sorted(ends)) for ends in listed}, audit(search, degrees, attempt)))
         return audits[-1][1]
 
     monkeypatch.setattr(_Search, "audit", recording)
@@ -69,22 +70,51 @@ def test_the_exact_search_links_very_long_vectors_right_at_the_threshold(spark):
     assert bag(graph.links) == {(1, 2, 0.5): 1}
 
 
+def search_of(spark, vectors, descent):
+    points = frame(spark, "id bigint, embedding array<double>", enumerate(vectors.tolist()))
+    return _Search(points.selectExpr("*", "1L AS copies"), descent)
+
+
 def test_the_audit_grows_with_the_table(spark):
     centres = np.random.default_rng(1).normal(size=(2500, 64))
-    vectors = np.concatenate([centres, centres + 0.01])
-    points = frame(spark, "id bigint, embedding array<double>", enumerate(vectors.tolist()))
-    search, audited = _Search(points, Descent(audit_queries=25)), []
-    measure = search._found_shares
-
-    def recording(sample, ends):
-        audited.append(sample["id"].to_pylist())
-        return measure(sample, ends)
-
-    search._found_shares = recording
-    recall = search.audit(spark.range(1000).selectExpr("id", "id + 2500 AS neighbour"), 0)
-    ids = [n for block in audited for n in block]
-    assert len(set(ids)) == len(ids) > 75 and max(map(len, audited)) < 50
-    assert recall == pytest.approx(np.mean([n % 2500 < 1000 for n in ids]))
+    search = search_of(spark, np.concatenate([centres, centres + 0.01]), Descent(audit_queries=25))
+    found = spark.range(5000).where("id % 2500 < 1000").selectExpr("id", "1L AS links")
+    ids = [n for (n,) in bag(search.points.where(search.audited(0)), "id")]
+    assert 75 < len(ids) < 150
+    assert search.audit(found, 0) == pytest.approx(np.mean([n % 2500 < 1000 for n in ids]))
+
+
+def test_thousands_of_near_copies_are_counted_exactly_from_a_few_rows_each(spark):
+    rng = np.random.default_rng(2)
+    vectors = 1 + rng.normal(0, 0.25, (5000, 32))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = (units @ units.T >= 0.9).sum(axis=1) - 1
+    assert expected.min() < 4000 < expected.mean()
+
+    search = search_of(spark, vectors, Descent())
+    search.seed(0)
+    search.refine()
+    _, components, degrees = search.findings()
+    assert bag(degrees, "id", "links") == dict.fromkeys(enumerate(expected.tolist()), 1)
+    assert bag(components, "component_id") == {(0,): 5000}
+    assert search.edges.count() + search.bridges.count() < 10 * 5000
+
+
+@pytest.mark.parametrize("tile_size", [3, 512])
+def test_full_lists_lose_no_connection_between_tight_groups(spark, tile_size):
+    # Bundles 25 degrees apart link only at their rims, far down every list; the last is alone.
+    bundles = [start + np.linspace(0, 3, 12) for start in (0, 28, 56, 120)]
+    angles = np.radians(np.random.default_rng(3).permutation(np.concatenate([*bundles, [3, 84.7]])))
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)])
+    descent = Descent(most_links=4, tile_size=tile_size, counting_tile_size=7, most_attempts=0)
+    groups = embedding_groups(frame(spark, COLUMNS, enumerate(vectors.tolist())), descent)
+
+    links = true_links(vectors)
+    least = plain.components(range(len(vectors)), links)
+    assert len(set(least.values())) == 2
+    assert bag(groups, "vec_id", "n_links", "component_id") == {
+        (n, sum(n in link for link in links), least[n]): 1 for n in least
+    }
 
 
 def test_a_recall_that_no_link_measures_is_null(spark):

@@ -3,15 +3,21 @@
 A Spark row costs several times the bytes of a word. A task therefore sends all that a block of text
 has for one shard as a single row, a *packet*. Its records are stored byte plane by byte plane, so
 that ids, positions and counts, whose high bytes hardly vary, compress to almost nothing.
+
+With very many shards a block would have only a record or two for each. ``Relays`` then keeps
+packets large by passing them on in several steps.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
 
 from pageloom.llm.kernels.arrays import runs, stable_order
 
@@ -19,6 +25,8 @@ PACKETS = "shard bigint, payload binary"
 
 # The records that one shard is sized for.
 SHARD_RECORDS = 1_000_000
+# The most shards that one sender deals its records over in one shuffle.
+FAN_OUT = 1024
 
 Records = dict[str, np.ndarray]
 
@@ -63,3 +71,59 @@ def unpack(layout: np.dtype, payloads: Iterable[bytes]) -> Records:
 def take(records: Records, rows: np.ndarray) -> Records:
     """The chosen rows of every column."""
     return {name: values[rows] for name, values in records.items()}
+
+
+@dataclass(frozen=True)
+class Relays:
+    """The way to one of ``shards`` in steps of bounded fan-out, as in a butterfly network.
+
+    Each step exchanges one more leading digit of the sender's number for that of the addressee, so
+    a relay holds about one shard's worth of records. ``spans`` are the place values of those
+    digits, and there are none if a sender may reach all shards itself.
+    """
+
+    shards: int
+    spans: tuple[int, ...]
+
+    @classmethod
+    def between(cls, shards: int) -> Relays:
+        """The fewest steps that keep within ``FAN_OUT``, all of the same width."""
+        steps = 1
+        while FAN_OUT**steps < shards:
+            steps += 1
+        width = min(FAN_OUT, math.ceil(shards ** (1 / steps)))
+        return cls(shards, tuple(width**step for step in range(steps - 1, 0, -1)))
+
+    def send(
+        self, layout: np.dtype, sender: int, to: np.ndarray, records: Mapping[str, np.ndarray | int]
+    ) -> pa.RecordBatch:
+        """``pack`` records for the first step on the way ``to`` their shards."""
+        if not self.spans:
+            return pack(layout, to, records)
+        span = self.spans[0]
+        via = to.astype(np.int64) % self.shards // span * span + sender % span
+        return pack(_addressed(layout), via, {**records, "to": to})
+
+    def forward(self, layout: np.dtype, packets: pa.Table) -> pa.Table:
+        """Merge the packets of one relay and send them on. Those of a negative shard just pass."""
+        if (relay := packets["shard"][0].as_py()) < 0:
+            return packets
+        records = unpack(_addressed(layout), packets["payload"].to_pylist())
+        return pa.table(self.onward.send(layout, relay, records["to"], records))
+
+    def carry(self, layout: np.dtype, packets: DataFrame) -> DataFrame:
+        """Take sent packets through all relays, after which each bears its addressee's number."""
+        if not self.spans:
+            return packets
+        by_relay = packets.groupBy("shard")
+        passed = by_relay.applyInArrow(lambda held: self.forward(layout, held), PACKETS)
+        return self.onward.carry(layout, passed)
+
+    @property
+    def onward(self) -> Relays:
+        """The way that is left after the first step."""
+        return Relays(self.shards, self.spans[1:])
+
+
+def _addressed(layout: np.dtype) -> np.dtype:
+    return np.dtype([*layout.descr, ("to", "<i8")])

@@ -1,6 +1,6 @@
 """Telling every place in a corpus how often, and where first, its fingerprint occurs.
 
-This is a group-by joined back to its input, done in two shuffles of packets:
+This is a group-by joined back to its input, done in two exchanges of packets:
 
 1. Each block of text reduces its fingerprints to one *tally* per distinct key and sends it to the
    key's shard. However common a key is, its shard gets one record per block.
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from pageloom.llm.corpus import map_blocks
 from pageloom.llm.kernels.arrays import mix, offsets_of, ranges, runs, stable_order
-from pageloom.llm.packets import PACKETS, SHARD_RECORDS, Records, pack, take, unpack
+from pageloom.llm.packets import PACKETS, SHARD_RECORDS, Records, Relays, pack, take, unpack
 from pageloom.llm.workspace import shard_count
 
 _PLACE = [("doc_id", "<i8"), ("position", "<i4"), ("tag", "<i4")]
@@ -64,18 +64,19 @@ def find_shared(
     ``first_position``. With ``count_documents`` a key counts once per document. Keys of one shard
     that agree in ``key_bits`` bits are taken as equal.
     """
-    shards = shard_count(rows.sparkSession, expected_keys, SHARD_RECORDS)
+    relays = Relays.between(shard_count(rows.sparkSession, expected_keys, SHARD_RECORDS))
 
     def tally(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         ids = block["doc_id"].to_numpy()
-        return _tally(ids, extract(block), shards, key_bits, count_documents)
+        return _tally(ids, extract(block), relays, key_bits, count_documents)
 
     def hand_over(packets: pa.Table) -> pa.Table:
         return deliver(_follow_pointers(unpack(_ANSWER, packets["payload"].to_pylist())))
 
     tallies = map_blocks(rows.sortWithinPartitions("doc_id"), tally, PACKETS)
-    answers = tallies.groupBy("shard").applyInArrow(_answer, PACKETS)
-    return answers.groupBy("shard").applyInArrow(hand_over, schema)
+    by_shard = relays.carry(_TALLY, tallies).groupBy("shard")
+    answers = by_shard.applyInArrow(lambda packets: _answer(packets, relays), PACKETS)
+    return relays.carry(_ANSWER, answers).groupBy("shard").applyInArrow(hand_over, schema)
 
 
 def _mailbox(block: np.ndarray) -> np.ndarray:
@@ -84,7 +85,7 @@ def _mailbox(block: np.ndarray) -> np.ndarray:
 
 
 def _tally(
-    ids: np.ndarray, places: Places, shards: int, key_bits: int, count_documents: bool
+    ids: np.ndarray, places: Places, relays: Relays, key_bits: int, count_documents: bool
 ) -> Iterator[pa.RecordBatch]:
     """A block's tallies, and to its own mailbox a pointer from each later place to the first."""
     size, block = len(places.key), int(mix(ids[:1])[0] >> 32)
@@ -114,16 +115,16 @@ def _tally(
     if places.indexed is not None:
         tallies["indexed"] = np.bincount(first_of[places.indexed], minlength=size)[heads] > 0
     spread = places.key if places.second_key is None else places.second_key
-    yield pack(_TALLY, mix(spread[heads]) % shards, tallies)
+    yield relays.send(_TALLY, block, mix(spread[heads]) % relays.shards, tallies)
 
     first = located(first_of[tails])
     pointers = {"count": 0, "first_id": first["doc_id"], "first_position": first["position"]}
     yield pack(_ANSWER, _mailbox(np.full(len(tails), block)), located(tails) | pointers)
 
 
-def _answer(packets: pa.Table) -> pa.Table:
+def _answer(packets: pa.Table, relays: Relays) -> pa.Table:
     """Answer the tallies of one shard. Pointers on the way to their mailbox pass through."""
-    if packets["shard"][0].as_py() < 0:
+    if (shard := packets["shard"][0].as_py()) < 0:
         return packets
     tallies = unpack(_TALLY, packets["payload"].to_pylist())
     order = stable_order(tallies["key"])
@@ -147,7 +148,7 @@ def _answer(packets: pa.Table) -> pa.Table:
     answers["first_position"] = least(np.where(in_first, answers["position"], 2**31 - 1))
     # In the order in which they came, answers compress as well as their tallies did.
     answers = take(answers, stable_order(order))
-    return pa.table(pack(_ANSWER, _mailbox(answers["block"]), answers))
+    return pa.table(relays.send(_ANSWER, shard, _mailbox(answers["block"]), answers))
 
 
 def _follow_pointers(records: Records) -> Records:

@@ -32,6 +32,7 @@ from pageloom.llm.kernels.arrays import (
     runs,
     stable_order,
 )
+from pageloom.llm.kernels.sets import SortedSets, overlap_bounds, overlaps
 from pageloom.llm.kernels.text import Texts, binary_column
 from pageloom.llm.packets import Records, take
 from pageloom.llm.shared_keys import Places, find_shared
@@ -247,31 +248,13 @@ def _rare_first(found: Records, threshold: Fraction) -> pa.Table:
 
 
 def _verify(pairs: pa.RecordBatch, threshold: Fraction) -> Iterator[pa.RecordBatch]:
+    """Apply the suffix filter to a block of pairs, and count the overlap of those that pass."""
     top, bottom = threshold.as_integer_ratio()
-
-    def similarity(pair: dict) -> float | None:
-        left, right = (np.frombuffer(pair[f"{side}_tokens"], "<i8") for side in ("left", "right"))
-        total = pair["left_size"] + pair["right_size"]
-        needed = -(-top * total // (top + bottom))
-        if overlap_bound(left, right, _SUFFIX_DEPTH) < needed:
-            return None
-        merged = np.sort(np.concatenate([left, right]), kind="stable")
-        overlap = np.count_nonzero(merged[1:] == merged[:-1])
-        return overlap / (total - overlap) if overlap >= needed else None
-
-    scores = pa.array(map(similarity, pairs.to_pylist()), pa.float64())
+    left, right = SortedSets.of(pairs["left_tokens"]), SortedSets.of(pairs["right_tokens"])
+    total = pairs["left_size"].to_numpy() + pairs["right_size"].to_numpy()
+    needed = -(-top * total // (top + bottom))
+    passed = np.flatnonzero(overlap_bounds(left, right, _SUFFIX_DEPTH) >= needed)
+    overlap = np.zeros(len(pairs), np.int64)
+    overlap[passed] = overlaps(left.take(passed), right.take(passed))
+    scores = pa.array(overlap / (total - overlap), mask=overlap < needed)
     yield pairs.select(["left_id", "right_id"]).append_column("similarity", scores)
-
-
-def overlap_bound(left: np.ndarray, right: np.ndarray, depth: int) -> int:
-    """The suffix filter: the most that two sorted sets can share, from a few binary searches.
-
-    Both are split at the middle token of one, and each half shares at most its shorter side.
-    """
-    if depth == 0 or not len(left) or not len(right):
-        return min(len(left), len(right))
-    middle = len(left) // 2
-    split = int(right.searchsorted(left[middle]))
-    shared = int(split < len(right) and right[split] == left[middle])
-    below = overlap_bound(left[:middle], right[:split], depth - 1)
-    return below + shared + overlap_bound(left[middle + 1 :], right[split + shared :], depth - 1)

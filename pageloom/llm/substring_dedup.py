@@ -5,9 +5,10 @@ a whole window holds one. The rolling window of that size at every word probes t
 then extended to both sides, and nothing else in the corpus is looked at again.
 
 An anchor that thousands of documents share would make millions of pairs if each hit were extended
-against each of its places. So hits and anchors are extended alike, a word at a time, and every step
-is matched by fingerprint with the earliest anchor that still agrees. Consecutive steps against one
-source add up to a maximal repeat. A step is wrongly matched with a chance of about 1 in 10^13.
+against each of its places. So a hit first picks its source: hits and anchors are widened alike to
+whole windows, a step of one word at a time, and every step is matched by fingerprint with the
+earliest anchor that still agrees. Consecutive steps against one source are then compared with it
+word by word, and extended to a maximal exact repeat. A fingerprint alone never removes a word.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ from pageloom.llm.kernels.arrays import (
 )
 from pageloom.llm.kernels.text import Texts
 from pageloom.llm.packets import Records
+from pageloom.llm.repeat_extension import REPEATS, extend_repeats
 from pageloom.llm.shared_keys import Places, find_shared
 from pageloom.llm.workspace import settle, workspace
 
@@ -41,13 +43,13 @@ WINDOW_WORDS = 20
 
 
 def find_repeats(docs: DataFrame | Corpus, window: int = WINDOW_WORDS) -> DataFrame:
-    """The passages of ``window`` words or more that also start earlier in the corpus.
+    """Maximal exact repeats that cover every run of ``window`` words which also starts earlier.
 
     Words are runs of anything but ASCII white space, and earlier means in a smaller ``doc_id`` or
     further up in the same document. A row has ``doc_id``, ``start`` and ``length``, in words, and
-    the ``source_id`` and ``source_start`` of its last use in that document, or else of its first in
-    the corpus. A repeat runs on for as long as its windows have that source, so repeats may
-    overlap.
+    the ``source_id`` and ``source_start`` of the same words. The source is where one of its windows
+    was last used in that document, or else first in the corpus. A repeat runs on to both sides for
+    as long as it agrees with that source, so repeats of different sources may overlap.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
@@ -55,7 +57,8 @@ def find_repeats(docs: DataFrame | Corpus, window: int = WINDOW_WORDS) -> DataFr
     anchor_words = (window + 1) // 2
     with workspace(corpus.rows.sparkSession) as keep:
         hits = settle(_probe_anchors(corpus, anchor_words))
-        return keep(_extend_hits(corpus, hits, anchor_words, window))
+        likely = settle(_pick_sources(corpus, hits, anchor_words, window))
+        return keep(extend_repeats(corpus.texts, likely, window))
 
 
 def remove_repeats(docs: DataFrame | Corpus, window: int = WINDOW_WORDS) -> DataFrame:
@@ -120,7 +123,9 @@ def _probe_anchors(corpus: Corpus, anchor_words: int) -> DataFrame:
     return find_shared(corpus.texts, probes, by_document, schema, corpus.likely_words, key_bits=32)
 
 
-def _extend_hits(corpus: Corpus, hits: DataFrame, anchor_words: int, window: int) -> DataFrame:
+def _pick_sources(corpus: Corpus, hits: DataFrame, anchor_words: int, window: int) -> DataFrame:
+    """The runs of windows around the hits whose fingerprints one earlier place has too."""
+
     def extensions(block: pa.RecordBatch) -> Places:
         words = Texts.of(block["text"]).words()
         rows, positions = list_items(block["hits"])
@@ -150,7 +155,7 @@ def _extend_hits(corpus: Corpus, hits: DataFrame, anchor_words: int, window: int
         corpus.texts.join(hits, "doc_id"),
         extensions,
         lambda found: _chain_steps(found, window),
-        "doc_id bigint, start int, length int, source_id bigint, source_start int",
+        REPEATS,
         min((n_hits or 0) * anchor_words, corpus.likely_words),
         key_bits=64,
     )

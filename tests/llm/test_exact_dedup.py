@@ -4,6 +4,7 @@ from random import Random
 
 import pytest
 
+from pageloom.llm.repeat_extension import REPEATS, extend_repeats
 from pageloom.llm.substring_dedup import find_repeats, remove_repeats, trim_documents
 from pageloom.llm.suffix_dedup import remove_repeated_bytes
 from tests.builders import bag, frame
@@ -33,7 +34,34 @@ def test_a_hit_is_extended_to_the_whole_repeat_and_names_its_source(spark):
 
 def test_periodic_text_is_one_repeat_of_itself(spark):
     docs = documents(spark, [(1, "tick tock " * 100), (2, "tick tock " * 50)])
-    assert set(bag(find_repeats(docs))) == {(1, 2, 198, 1, 0), (2, 0, 21, 1, 0), (2, 2, 98, 2, 0)}
+    assert set(bag(find_repeats(docs))) == {(1, 2, 198, 1, 0), (2, 0, 100, 1, 0), (2, 2, 98, 2, 0)}
+
+
+@pytest.mark.parametrize("window", [20, 3])
+def test_every_repeat_is_exact_maximal_and_listed_once(spark, window):
+    # A mark that equals nothing else stands before and after each text.
+    words = {key: [object(), *plain.words_of(text), object()] for key, text in TEXTS.items()}
+    repeats = bag(find_repeats(documents(spark, with_odd_rows(TEXTS)), window))
+    assert set(repeats.values()) == {1}
+    for doc_id, start, length, source_id, source_start in repeats:
+        own = words[doc_id][start : start + length + 2]
+        source = words[source_id][source_start : source_start + length + 2]
+        assert (source_id, source_start) < (doc_id, start) and length >= window
+        assert [a == b for a, b in zip(own, source)] == [False, *[True] * length, False]
+
+
+def test_a_short_match_grows_through_several_rounds_to_the_ends_of_its_texts(spark):
+    text = prose(Random(1), 3000)
+    docs = documents(spark, [(1, f"a b {text}"), (2, f"{text} c")]).select("doc_id", "text")
+    likely = frame(spark, REPEATS, [(2, 900, 5, 1, 902), (2, 2100, 5, 1, 2102)] * 2)
+    assert bag(extend_repeats(docs, likely, 5)) == {(2, 0, 3000, 1, 2): 1}
+
+
+def test_a_false_match_is_cut_down_to_the_words_that_agree(spark):
+    texts = ["a b c d e f g h i", "a b c X e f g h Y", "a b X d e Y g h Z"]
+    docs = documents(spark, enumerate(texts)).select("doc_id", "text")
+    likely = frame(spark, REPEATS, [(1, 0, 9, 0, 0), (2, 0, 9, 0, 0)])
+    assert bag(extend_repeats(docs, likely, 3)) == {(1, 0, 3, 0, 0): 1, (1, 4, 4, 0, 4): 1}
 
 
 def test_trimmed_documents_keep_their_columns_and_their_line_breaks(spark):

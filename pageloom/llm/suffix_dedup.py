@@ -12,12 +12,15 @@ into shards such that equal strings always meet, and each shard is sorted by one
 
 A route with so many passages that they would overfill a shard is *crowded*, and is dealt over
 several. Nearly all its strings are repeats even there. The few that are not go on, each by its own
-hash, to a second sort. Hashes decide only where a string is sorted, so the result is exact.
+hash, to a further sort, whose routes are split in the same way. Hashes decide only where a string
+is sorted, so the result is exact.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -44,11 +47,11 @@ from pageloom.llm.workspace import settle, shard_count, workspace
 from pageloom.operators.joins import skew_join
 
 MATCH_BYTES = 50
-# A route whose passages have more bytes than this is crowded.
-CROWDED_ABOVE = 2 << 20
 
 # The text that one suffix array is sized for.
 _SHARD_BYTES = 1 << 19
+# Splitting a smaller route would pass on more bytes, as single strings, than it has.
+_LEAST_CROWD_BYTES = 1 << 16
 # Seeds that first occur within this many bytes of one document go to one shard.
 _STRETCH_BYTES = 1024
 # Arrays with an entry per byte stay in the processor's cache at this size.
@@ -59,11 +62,12 @@ _PASSAGES = "doc_id bigint, start bigint, end bigint, route bigint, crowded bool
 
 
 def find_repeated_bytes(
-    docs: DataFrame | Corpus, length: int = MATCH_BYTES, crowded_above: int = CROWDED_ABOVE
+    docs: DataFrame | Corpus, length: int = MATCH_BYTES, crowded_above: int | None = None
 ) -> DataFrame:
     """Spans of UTF-8 bytes covered by strings of ``length`` that a smaller ``doc_id`` holds too.
 
-    A row has ``doc_id``, ``start`` and ``end``. Spans of one document may overlap.
+    A row has ``doc_id``, ``start`` and ``end``. Spans of one document may overlap. A route is
+    crowded if it has more bytes than ``crowded_above``, by default more than an average shard.
     """
     if length < 1:
         raise ValueError("a match needs at least one byte")
@@ -71,18 +75,13 @@ def find_repeated_bytes(
     with workspace(corpus.rows.sparkSession) as keep:
         routed = settle(_route_passages(corpus, length))
         passages = map_blocks(corpus.texts.join(routed, "doc_id"), _cut_passages, _PASSAGES)
-        listed = routed.select(F.inline("passages"))
-        (size,) = listed.agg(F.sum("size")).first()
-        judged = settle(_sort_shards(_split_routes(passages, listed, crowded_above), size, length))
-
-        undecided = judged.where("passage IS NOT NULL")
-        (size,) = undecided.selectExpr("sum(end - start)").first()
-        repeats = judged.where("passage IS NULL").union(_sort_shards(undecided, size, length))
+        sizes = routed.select(F.inline("passages"))
+        repeats = reduce(DataFrame.union, _sort_in_passes(passages, sizes, length, crowded_above))
         return keep(repeats.select("doc_id", "start", "end"))
 
 
 def remove_repeated_bytes(
-    docs: DataFrame | Corpus, length: int = MATCH_BYTES, crowded_above: int = CROWDED_ABOVE
+    docs: DataFrame | Corpus, length: int = MATCH_BYTES, crowded_above: int | None = None
 ) -> DataFrame:
     """Each ``doc_id`` with its ``n_bytes``, the maximal ``removed`` spans and the ``kept`` bytes.
 
@@ -155,18 +154,36 @@ def _cut_passages(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     )
 
 
-def _split_routes(passages: DataFrame, sizes: DataFrame, crowded_above: int) -> DataFrame:
+def _sort_in_passes(
+    passages: DataFrame, sizes: DataFrame, length: int, crowded_above: int | None
+) -> Iterator[DataFrame]:
+    """The repeats that each pass finds. What a crowded route leaves open goes on to the next."""
+    largest_before = math.inf
+    while True:
+        routes = settle(sizes.groupBy("route").agg(F.sum("size").alias("size")))
+        size, largest = routes.agg(F.sum("size"), F.max("size")).fillna(0).first()
+        shards = shard_count(passages.sparkSession, size, _SHARD_BYTES)
+        limit = crowded_above or max(size // shards, _LEAST_CROWD_BYTES)
+        # A route that splitting does not shrink is what one document repeats within itself.
+        if largest <= limit or largest > largest_before / 2:
+            yield _sort_shards(passages, shards, length)
+            return
+        judged = settle(_sort_shards(_split_routes(passages, routes, limit), shards, length))
+        yield judged.where("passage IS NULL")
+        passages, largest_before = judged.where("passage IS NOT NULL"), largest
+        sizes = passages.selectExpr("route", "end - start AS size")
+
+
+def _split_routes(passages: DataFrame, routes: DataFrame, crowded_above: int) -> DataFrame:
     """Mark the passages of each crowded route, and deal them over routes of half that size."""
-    ways = F.ceil(2 * F.sum("size") / crowded_above).alias("ways")
-    crowded = settle(sizes.groupBy("route").agg(ways).where("ways > 2"))
+    ways = F.ceil(2 * F.col("size") / crowded_above).alias("ways")
+    crowded = settle(routes.select("route", ways).where("ways > 2"))
     route = F.expr("xxhash64(route, pmod(xxhash64(doc_id, start), ways))")
     dealt = skew_join(passages, crowded, "route", "left")
     return dealt.withColumns({"route": route, "crowded": F.isnotnull("ways")}).to(passages.schema)
 
 
-def _sort_shards(passages: DataFrame, size: int | None, length: int) -> DataFrame:
-    """Sort passages of ``size`` bytes in all, as many shards of them as that takes."""
-    shards = shard_count(passages.sparkSession, size or 0, _SHARD_BYTES)
+def _sort_shards(passages: DataFrame, shards: int, length: int) -> DataFrame:
     by_shard = passages.withColumn("route", F.pmod("route", F.lit(shards))).groupBy("route")
     return by_shard.applyInArrow(lambda shard: _sort_shard(shard, length), _PASSAGES)
 

@@ -36,3 +36,34 @@ def spoil(paths):
 def stored_files(folder):
     """All that lies under a folder but the run log, to which every run adds."""
     return {path for path in Path(folder).rglob("*") if "run_log" not in path.parts}
+
+
+@contextmanager
+def without_broadcasts(spark):
+    """Plan a block as for tables that are too large for Spark to broadcast of its own accord."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        yield
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@contextmanager
+def shuffled_columns():
+    """Collect the column names of every shuffle behind the Parquet writes in a block."""
+    names, write = [], DataFrameWriter.parquet
+
+    def visit(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.executedPlan()
+        if node.nodeName() == "Exchange":
+            names.extend(node.schema().fieldNames())
+        for place in range(node.children().size()):
+            visit(node.children().apply(place))
+
+    def note_and_write(writer, *arguments, **options):
+        visit(writer._df._jdf.queryExecution().executedPlan())
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield names

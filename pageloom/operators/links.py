@@ -113,13 +113,18 @@ def _link_sides(pages: DataFrame, links: Sequence[TwoWayLink]) -> DataFrame:
 
 def page_groups(pages: DataFrame) -> DataFrame:
     """Per page id, the least id of the pages that links connect it to, and that group's size."""
-    nodes = materialize(_homes(pages).drop("target_table"))
+    # The search shuffles every edge several times, so it runs on numbers in place of the long ids.
+    homes = _homes(pages).drop("target_table").where("page_id IS NOT NULL")
+    nodes = materialize(homes.withColumn("node", F.monotonically_increasing_id()))
     edges = link_edges(pages).selectExpr("page_id AS source", "target_id AS target")
-    known_edges = skew_join(edges, nodes.selectExpr("page_id AS target"), "target", "left_semi")
-    components = connected_components(known_edges).toDF("page_id", "component")
+    for end, other_end in (("target", "source"), ("source", "target")):
+        numbered = skew_join(edges, nodes.selectExpr(f"page_id AS {end}", "node"), end)
+        edges = numbered.selectExpr(f"node AS {end}", other_end)
+    pairs = edges.selectExpr("least(source, target)", "greatest(source, target)").distinct()
+    components = connected_components(pairs.toDF("source", "target"))
     members = materialize(
-        nodes.join(components, "page_id", "left").selectExpr(
-            "page_id", "homes", "coalesce(component, page_id) AS component"
+        nodes.join(components, "node", "left").selectExpr(
+            "page_id", "homes", "coalesce(component, node) AS component"
         )
     )
     groups = (

@@ -1,10 +1,11 @@
-"""An interpolated modified Kneser-Ney model (Chen and Goodman, 1998), made and applied by joins.
+"""An interpolated modified Kneser-Ney model (Chen and Goodman, 1998), made and applied in shards.
 
 An n-gram is counted as a column per token, the last one first, and looked up by a 64-bit hash. The
 model is stored as two *weights* per n-gram: the log of its ``back_off`` mass as a context, and the
 log of the ``lift`` above backing off that having been seen gives it. A text's log-probability is
-then the plain sum of the weights of all its n-grams of all orders: one join and one aggregation,
-whose rows grow in proportion to the corpus. Words are joined too, and back off to their shape.
+then the plain sum of the weights of all its n-grams of all orders: one shuffle to the weights and
+one back to the documents. Words are looked up too, and back off to their shape. Records travel in
+packets, and the number of passes over the corpus does not grow with it.
 
 A model finds its own training text unusually likely. Texts therefore fall into two *folds* by their
 hash, each fold has a model, and every document is scored by that of the other fold.
@@ -12,55 +13,50 @@ hash, each fold has a model, and every document is scored by that of the other f
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sized
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageloom.llm.corpus import Corpus, as_lookup, map_blocks
-from pageloom.llm.kernels.arrays import ranges, runs, stable_order
-from pageloom.llm.quality.vocabulary import (
-    END,
-    SHAPE_BITS,
-    SHAPE_MASK,
-    START,
-    encode,
-    shape_chances,
-    with_fold,
-)
-from pageloom.llm.workspace import part_count, settle, workspace
-from pageloom.operators.joins import skew_join
+from pageloom.llm.kernels.arrays import mix, ranges, runs, stable_order
+from pageloom.llm.kernels.text import blocks_of
+from pageloom.llm.packets import PACKETS, Records, Relays, unpack
+from pageloom.llm.quality import levels
+from pageloom.llm.quality.levels import FOLD_AND_SHAPE, PARTS, UNIT, WEIGHTS
+from pageloom.llm.quality.vocabulary import END, SHAPE_BITS, START, encode, shape_chances, with_fold
+from pageloom.llm.workspace import part_count, settle, shard_count, workspace
 from pageloom.sources.scratch import scratch_path, scratch_scope
 
 ORDER = 3
 # The discounts of counts 1, 2 and above where there is too little text to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-# Weights are whole millionths, so that their sums do not depend on the order of adding.
-_UNIT = 1_000_000
-# Joins are done in parts, so that only one part's shuffles are on disk at a time. A part gives each
-# shuffle partition about this many n-grams of the model, or uses of them.
-_PARTITION_GRAMS, _PARTITION_USES = 75_000, 1_000_000
-
-_TOKENS = ("token", "back_1", "back_2", "back_3")
-# The hash of an n-gram is the XOR of its tokens, each rotated by this many bits per place.
-_TURN = 13
-_FOLD_AND_SHAPE = 1 << SHAPE_BITS | SHAPE_MASK
-_FOLD = f"int(shiftright(token, {SHAPE_BITS}) & 1)"
+# A task works on about this many n-grams of the model, or uses of them, at a time.
+_PARTITION_GRAMS, _PARTITION_USES = 1_000_000, 1_000_000
+# What a use takes in a packet, roughly.
+_USE_BYTES = 8
+
 # Set in the hash of a shape, which would otherwise equal a token that is a shape of its own.
 _IS_SHAPE = 1 << 62
 
+_USES = np.dtype([(name, "<i8") for name in ("doc_id", "gram", "uses")])
+_AMOUNTS = ("tokens", "word_weight", "weight")
+_SUMS = np.dtype([(name, "<i8") for name in ("doc_id", *_AMOUNTS)])
+
 
 @dataclass(frozen=True)
 class KneserNey:
-    """The ``weights`` of the n-grams of each ``length``. Those of length 0 are of shapes."""
+    """The model's weights, as ``packets`` by ``part`` that ``relays`` take to their shards."""
 
     order: int
-    weights: DataFrame
+    packets: DataFrame
+    relays: Relays
 
     @classmethod
     def train(cls, corpus: Corpus, trusted: DataFrame, order: int = ORDER) -> KneserNey:
@@ -69,35 +65,48 @@ class KneserNey:
             raise ValueError("the order must be 2, 3 or 4")
         spark = corpus.rows.sparkSession
         folder = scratch_path(spark)
+        relays = Relays.between(shard_count(spark, corpus.likely_words, _PARTITION_GRAMS))
         with scratch_scope(spark):
             # Below the top order, an n-gram counts once for each different token that precedes it.
-            levels = [_count_grams(corpus, trusted, order)]
-            for length in range(order - 1, 0, -1):
-                levels.insert(0, settle(levels[0].groupBy(*_TOKENS[:length]).count()))
-            discounts = _discounts(levels)
-            words, shapes = _interpolate_words(levels[0], discounts[0])
-            lowest = _hashed(words, _TOKENS[:1], lift="lift").union(shapes)
-            weights = [settle(lowest, f"{folder}/words")]
-
-            # An n-gram shares its last token but one with its context and its suffix.
-            parts = part_count(spark, levels[-1].count(), _PARTITION_GRAMS)
-            for part in range(parts):
-                chosen = f"pmod(xxhash64(back_1), {parts}) = {part}"
-                with scratch_scope(spark):
-                    longer = [level.where(chosen) for level in levels[1:]]
-                    found = _interpolate(words, longer, discounts[1:])
-                    weights.append(settle(found, f"{folder}/{part}"))
-        return cls(order, reduce(DataFrame.union, weights))
+            sent, counted = _send_top_grams(corpus, trusted, order, relays), []
+            for length in range(order, 0, -1):
+                counted.insert(0, levels.count_level(sent, length, length == order, relays))
+                sent = counted[0].where("kind = 'suffixes'")
+
+            tally = levels.tallies(counted[0])
+            shapes = levels.send_weights(relays, 0, _shape_weights(tally))
+            weights, below = [spark.createDataFrame(shapes).coalesce(1)], None
+            for length, level in enumerate(counted, 1):
+                if length == 1:
+                    step = partial(_interpolate_words, tally)
+                else:
+                    step = partial(_interpolate, length, levels.tallies(level))
+                found = levels.interpolate_level(level, below, relays, step)
+                below = settle(found, f"{folder}/{length}")
+                weights.append(below.where("kind = 'weights'"))
+        return cls(order, reduce(DataFrame.union, weights), relays)
+
+    @property
+    def weights(self) -> DataFrame:
+        """The weights of the n-grams of each ``length``, as rows. Length 0 stands for shapes."""
+
+        def rows(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            yield pa.record_batch(unpack(WEIGHTS, block["payload"].to_pylist()))
+
+        schema = "length int, gram bigint, lift int, back_off int"
+        return map_blocks(self._weights_in(0, 1), rows, schema, "payload")
 
     def score(self, corpus: Corpus) -> DataFrame:
         """Each ``doc_id`` with its ``n_words`` and its ``perplexity`` per word and closing token.
 
         ``word_perplexity`` is that of the lowest order alone, which ignores what precedes a word.
         """
-        spark, per_token = corpus.rows.sparkSession, f"{_UNIT} / (sum(tokens) - 1)"
-        parts = max(1, part_count(spark, self.order * corpus.likely_words, _PARTITION_USES))
+        spark, per_token = corpus.rows.sparkSession, f"{UNIT} / (sum(tokens) - 1)"
+        uses = self.order * corpus.likely_words
+        parts = PARTS if part_count(spark, uses, _PARTITION_USES) > 1 else 1
+        homes = Relays.between(shard_count(spark, uses / parts, _PARTITION_USES))
         with workspace(spark) as keep:
-            sums = [settle(self._sum_weights(corpus, part, parts)) for part in range(parts)]
+            sums = [settle(self._sum_weights(corpus, part, parts, homes)) for part in range(parts)]
             by_document = reduce(DataFrame.union, sums).groupBy("doc_id")
             return keep(
                 by_document.agg(
@@ -107,35 +116,40 @@ class KneserNey:
                 )
             )
 
-    def _sum_weights(self, corpus: Corpus, part: int, parts: int) -> DataFrame:
+    def _weights_in(self, part: int, parts: int) -> DataFrame:
+        chosen = self.packets.where(f"part % {parts} = {part}")
+        return self.relays.carry(WEIGHTS, chosen.select("shard", "payload"))
+
+    def _sum_weights(self, corpus: Corpus, part: int, parts: int, homes: Relays) -> DataFrame:
         """Per ``doc_id``, the weights of those of its n-grams whose hash is in one part."""
-        weights = self.weights.where(f"shiftrightunsigned(gram, 32) % {parts} = {part}")
-        # Both sides come straight from a shuffle, so Spark splits the uses of a common n-gram.
-        matched = gram_uses(corpus, self.order, part, parts).join(weights.hint("merge"), "gram")
-        return matched.groupBy("doc_id").agg(
-            F.expr("sum(if(length = 0, uses, 0)) AS tokens"),
-            F.expr("sum(if(length <= 1, uses * lift, 0)) AS word_weight"),
-            F.expr("sum(uses * (lift + back_off)) AS weight"),
-        )
+        relays, size = self.relays, _PARTITION_USES
+        count = partial(_count_uses, order=self.order, part=part, parts=parts)
 
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counted = chain.from_iterable(map(count, blocks_of(batches)))
+            for table in map(pa.Table.from_batches, _bundles(counted, size)):
+                uses = {name: table[name].to_numpy() for name in _USES.names}
+                sender = int(mix(uses["doc_id"][:1])[0])
+                yield relays.send(_USES, sender, levels.shard_of(uses["gram"], relays), uses)
 
-def gram_uses(corpus: Corpus, order: int, part: int = 0, parts: int = 1) -> DataFrame:
-    """Each ``doc_id`` with the ``uses`` of its distinct shapes and n-grams, for the other fold."""
+        def add_up(packets: pa.Table) -> pa.Table:
+            return pa.table(_summed(unpack(_SUMS, packets["payload"].to_pylist()), "doc_id"))
 
-    def count(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        tokens, counts = encode(block["text"])
-        ids = np.repeat(block["doc_id"].to_numpy(), counts)
-        words, *earlier = _grams(tokens, counts, 1 - block["fold"].to_numpy(), order)
-        hashes = [words & _FOLD_AND_SHAPE | _IS_SHAPE, words]
-        for back, before in enumerate(earlier, 1):
-            hashes.append(hashes[-1] ^ (before << _TURN * back | before >> (64 - _TURN * back)))
-        for grams in hashes:
-            chosen = np.flatnonzero((grams >> 32).astype(np.uint32) % parts == part)
-            chosen = chosen[stable_order(grams[chosen])]
-            firsts, uses = runs(grams[chosen], ids[chosen])
-            columns = [ids[chosen[firsts]], grams[chosen[firsts]].view(np.int64), uses]
-            yield pa.record_batch(columns, ["doc_id", "gram", "uses"])
+        sent = with_fold(corpus.texts).mapInArrow(send, PACKETS)
+        weights = self._weights_in(part, parts).selectExpr("*", "false AS is_use")
+        both = weights.union(relays.carry(_USES, sent).selectExpr("*", "true AS is_use"))
+        ordered = both.repartition("shard").sortWithinPartitions("shard", "is_use")
+        sums = ordered.mapInArrow(lambda batches: _look_up(batches, homes, size), PACKETS)
+        schema = ", ".join(f"{name} bigint" for name in _SUMS.names)
+        return homes.carry(_SUMS, sums).groupBy("shard").applyInArrow(add_up, schema)
 
+
+def gram_uses(corpus: Corpus, order: int, part: int = 0, parts: int = 1) -> DataFrame:
+    """Each ``doc_id`` with the ``uses`` of its distinct shapes and n-grams, for the other fold.
+
+    These are, as rows, the records that scoring sends to the weights in packets.
+    """
+    count = partial(_count_uses, order=order, part=part, parts=parts)
     return map_blocks(with_fold(corpus.texts), count, "doc_id bigint, gram bigint, uses bigint")
 
 
@@ -170,93 +184,136 @@ def _grams(
     return [np.where(place < back, START, np.roll(tokens, back)) | fold for back in range(length)]
 
 
-def _hashed(
-    rows: DataFrame, tokens: tuple[str, ...], lift: str = "0", back_off: str = "0"
-) -> DataFrame:
-    """The ``length``, hash and weights of the n-grams that these columns spell."""
-    turned = (
-        f"(shiftleft({name}, {_TURN * back}) | shiftrightunsigned({name}, {64 - _TURN * back}))"
-        for back, name in enumerate(tokens[1:], 1)
-    )
-    gram = " ^ ".join([tokens[0], *turned])
-    return rows.selectExpr(
-        f"{len(tokens)} AS length", f"{gram} AS gram", f"{lift} AS lift", f"{back_off} AS back_off"
-    )
+def _count_uses(
+    block: pa.RecordBatch, order: int, part: int, parts: int
+) -> Iterator[pa.RecordBatch]:
+    tokens, counts = encode(block["text"])
+    ids = np.repeat(block["doc_id"].to_numpy(), counts)
+    spelled = _grams(tokens, counts, 1 - block["fold"].to_numpy(), order)
+    hashes = [levels.gram_hash(spelled[:length]) for length in range(1, order + 1)]
+    for grams in (spelled[0] & FOLD_AND_SHAPE | _IS_SHAPE, *hashes):
+        chosen = np.flatnonzero(levels.part_of(grams, parts) == part)
+        chosen = chosen[stable_order(mix(grams[chosen]))]
+        firsts, uses = runs(grams[chosen], ids[chosen])
+        columns = [ids[chosen[firsts]], grams[chosen[firsts]].view(np.int64), uses]
+        yield pa.record_batch(columns, ["doc_id", "gram", "uses"])
 
 
-def _count_grams(corpus: Corpus, trusted: DataFrame, order: int) -> DataFrame:
-    names = list(_TOKENS[:order])
-
+def _send_top_grams(corpus: Corpus, trusted: DataFrame, order: int, relays: Relays) -> DataFrame:
     def spell(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         tokens, counts = encode(block["text"])
         grams = _grams(tokens, counts, block["fold"].to_numpy(), order)
-        yield pa.record_batch([column[tokens != START].view(np.int64) for column in grams], names)
+        sender = int(mix(block["doc_id"].to_numpy()[:1])[0])
+        yield levels.send_grams(relays, sender, [column[tokens != START] for column in grams])[0]
 
     chosen = corpus.texts.join(as_lookup(trusted.select("doc_id")), "doc_id", "left_semi")
-    grams = map_blocks(with_fold(chosen), spell, ", ".join(f"{name} bigint" for name in names))
-    return settle(grams.groupBy(names).count())
-
-
-def _discounts(levels: list[DataFrame]) -> list[Column]:
-    """For each level of counts, the discount of a row."""
-    fold = F.expr(_FOLD)
-    rare = [
-        level.where("count <= 4").select(F.lit(length).alias("length"), fold.alias("fold"), "count")
-        for length, level in enumerate(levels)
-    ]
-    tallies = reduce(DataFrame.union, rare).groupBy("length", "fold", "count").count().collect()
-    seen = {tuple(key): number for *key, number in tallies}
-
-    def discounts(length: int, fold: int) -> list[float]:
-        return list(modified_discounts(*(seen.get((length, fold, n), 0) for n in range(1, 5))))
-
-    place = 3 * fold + F.least("count", F.lit(3)).cast("int") - 1
-    return [
-        F.lit(discounts(length, 0) + discounts(length, 1))[place] for length in range(len(levels))
-    ]
-
-
-def _interpolate_words(level: DataFrame, discount: Column) -> tuple[DataFrame, DataFrame]:
-    """Each ``token`` with its ``lift`` and probability, and per fold the weights of the shapes."""
-    place = F.expr(f"int(token & {_FOLD_AND_SHAPE})")
-    sums = np.zeros((3, _FOLD_AND_SHAPE + 1))
-    for row in level.groupBy(place).agg(F.count("*"), F.sum("count"), F.sum(discount)).collect():
-        sums[:, row[0]] = row[1:]
-    seen, counts, discounted = sums.reshape(3, 2, -1)
-    total = counts.sum(axis=1)
-    spare = np.divide(discounted.sum(axis=1), total, out=np.ones(2), where=total > 0)
-    floors = np.array([spare[fold] * shape_chances(seen[fold]) for fold in (0, 1)])
+    return map_blocks(with_fold(chosen), spell, PACKETS)
+
+
+def _discounts(tally: np.ndarray) -> np.ndarray:
+    """By fold, the discounts of counts 1 to 5."""
+    by_fold = [modified_discounts(*fold[1:5].tolist()) for fold in tally.sum(axis=1)]
+    return np.array(by_fold)[:, [0, 1, 2, 2, 2]]
+
+
+def _discount_of(tally: np.ndarray, held: Records) -> np.ndarray:
+    return _discounts(tally)[held["shape"] >> SHAPE_BITS, np.minimum(held["count"], 5) - 1]
+
+
+def _floors(tally: np.ndarray) -> np.ndarray:
+    """By fold and shape, the probability of a word that was never seen."""
+    seen, total = tally[:, :, 1:], tally[:, :, 0].sum(axis=1)
+    discounted = (seen.sum(axis=1) * _discounts(tally)).sum(axis=1)
+    spare = np.divide(discounted, total, out=np.ones(2), where=total > 0)
+    floors = np.array([spare[fold] * shape_chances(seen[fold].sum(axis=1)) for fold in (0, 1)])
     # No text has to predict its own start.
     floors[:, :END] = 1
-
-    floor = F.lit(floors.ravel())[place]
-    chance = (F.col("count") - discount) / F.lit(total)[F.expr(_FOLD)] + floor
-    lift = _weight_of(chance / floor).alias("lift")
-    words = settle(level.select("token", lift, chance.alias("backed_off")))
-    shapes = level.sparkSession.range(floors.size, numPartitions=1).toDF("token")
-    shapes = shapes.select(F.expr(f"token | {_IS_SHAPE}"), _weight_of(floor)).toDF("gram", "lift")
-    return words, shapes.selectExpr("0 AS length", "gram", "lift", "0 AS back_off")
-
-
-def _interpolate(words: DataFrame, levels: list[DataFrame], discounts: list[Column]) -> DataFrame:
-    """The weights from the levels above words: a row per seen n-gram, and one per context."""
-    weights, shorter = [], words.drop("lift")
-    for length, (level, discount) in enumerate(zip(levels, discounts), 2):
-        tokens, is_top = _TOKENS[:length], length > len(levels)
-        sums = F.sum("count").alias("total"), (F.sum(discount) / F.sum("count")).alias("spare")
-        contexts = settle(level.groupBy(*tokens[1:]).agg(*sums))
-        level = skew_join(skew_join(level, contexts, tokens[1:]), shorter, tokens[:-1])
-
-        floor = F.col("spare") * F.col("backed_off")
-        chance = (F.col("count") - discount) / F.col("total") + floor
-        lift = _weight_of(chance / floor).alias("lift")
-        seen = level.select(*tokens, lift, chance.alias("backed_off"))
-        seen = seen if is_top else settle(seen)
-        shorter, contexts = seen.drop("lift"), contexts.withColumn("back_off", _weight_of("spare"))
-        weights.append(_hashed(seen, tokens, lift="lift"))
-        weights.append(_hashed(contexts, tokens[1:], back_off="back_off"))
-    return reduce(DataFrame.union, weights)
-
-
-def _weight_of(factor: Column | str) -> Column:
-    return F.rint(F.log(factor) * _UNIT).cast("int")
+    return floors.ravel()
+
+
+def _shape_weights(tally: np.ndarray) -> Records:
+    floors = _floors(tally)
+    return _weights(0, np.arange(len(floors)) | _IS_SHAPE, lift=floors)
+
+
+def _interpolate_words(tally: np.ndarray, held: Records, _: None) -> tuple[np.ndarray, Records]:
+    """The probabilities and weights of words, which back off to their shapes."""
+    floor = _floors(tally)[held["shape"]]
+    total = tally[:, :, 0].sum(axis=1)[held["shape"] >> SHAPE_BITS]
+    chance = (held["count"] - _discount_of(tally, held)) / total + floor
+    return chance, _weights(1, held["gram"], lift=chance / floor)
+
+
+def _interpolate(
+    length: int, tally: np.ndarray, held: Records, backed_off: np.ndarray
+) -> tuple[np.ndarray, Records]:
+    """The probabilities of longer n-grams, and a row of weights for each and for each context."""
+    firsts, sizes = runs(held["context"])
+    discount = _discount_of(tally, held)
+    total = np.add.reduceat(held["count"], firsts)
+    spare = np.add.reduceat(discount, firsts) / total
+    floor = np.repeat(spare, sizes) * backed_off
+    chance = (held["count"] - discount) / np.repeat(total, sizes) + floor
+    seen = _weights(length, held["gram"], lift=chance / floor)
+    contexts = _weights(length - 1, held["context"][firsts], back_off=spare)
+    return chance, {name: np.concatenate([seen[name], contexts[name]]) for name in seen}
+
+
+def _weights(
+    length: int, grams: np.ndarray, lift: np.ndarray | float = 1, back_off: np.ndarray | float = 1
+) -> Records:
+    logs = (np.rint(np.log(factor) * UNIT).astype(np.int32) for factor in (lift, back_off))
+    return dict(zip(WEIGHTS.names, np.broadcast_arrays(length, grams.view(np.int64), *logs)))
+
+
+def _look_up(
+    batches: Iterator[pa.RecordBatch], homes: Relays, size: int
+) -> Iterator[pa.RecordBatch]:
+    """Send home what each document's uses weigh. They stream past the weights of their shard."""
+    packets = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    model, model_shard = None, None
+    for (shard, is_use), group in groupby(packets, lambda row: (row[0], row[2])):
+        payloads = (payload for _, payload, _ in group)
+        if not is_use:
+            model, model_shard = _amounts_by_hash(unpack(WEIGHTS, payloads)), shard
+        elif shard == model_shard:
+            for bundle in _bundles(payloads, size * _USE_BYTES):
+                sums = _weigh(model, unpack(_USES, bundle))
+                yield homes.send(_SUMS, shard, levels.shard_of(sums["doc_id"], homes), sums)
+
+
+def _amounts_by_hash(weights: Records) -> Records:
+    length, lift = weights["length"], weights["lift"].astype(np.int64)
+    amounts = (length == 0).astype(np.int64), lift * (length <= 1), lift + weights["back_off"]
+    return _summed({"gram": weights["gram"], **dict(zip(_AMOUNTS, amounts))}, "gram")
+
+
+def _weigh(model: Records, uses: Records) -> Records:
+    order = stable_order(uses["gram"])
+    known, sought = model["gram"].view(np.uint64), uses["gram"].view(np.uint64)[order]
+    places = np.minimum(np.searchsorted(known, sought), len(known) - 1)
+    is_known = known[places] == sought
+    rows, places = order[is_known], places[is_known]
+    amounts = {name: uses["uses"][rows] * model[name][places] for name in _AMOUNTS}
+    return _summed({"doc_id": uses["doc_id"][rows], **amounts}, "doc_id")
+
+
+def _summed(records: Records, key: str) -> Records:
+    """The sums of the amounts for each ``key``, in its order as an unsigned number."""
+    order = stable_order(records[key])
+    firsts, _ = runs(records[key][order])
+    sums = {name: np.add.reduceat(records[name][order], firsts) for name in _AMOUNTS}
+    return {key: records[key][order[firsts]], **sums}
+
+
+def _bundles(items: Iterable[Sized], size: int) -> Iterator[list]:
+    """Runs of items whose lengths add up to about ``size``."""
+    bundle, held = [], 0
+    for item in items:
+        bundle.append(item)
+        held += len(item)
+        if held >= size:
+            yield bundle
+            bundle, held = [], 0
+    if held:
+        yield bundle

@@ -80,5 +80,12 @@ def map_blocks(
     def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks_of(batches, column, size):
             yield from work(block)
+        release_memory()
 
     return rows.mapInArrow(each_block, schema)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system, so that a worker does not hold it between tasks."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

@@ -16,16 +16,15 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sized
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import chain, groupby
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageloom.llm.corpus import Corpus, as_lookup, map_blocks
+from pageloom.llm.corpus import Corpus, as_lookup, map_blocks, release_memory
 from pageloom.llm.kernels.arrays import mix, ranges, runs, stable_order
-from pageloom.llm.kernels.text import blocks_of
 from pageloom.llm.packets import PACKETS, Records, Relays, unpack
 from pageloom.llm.quality import levels
 from pageloom.llm.quality.levels import FOLD_AND_SHAPE, PARTS, UNIT, WEIGHTS
@@ -37,8 +36,11 @@ ORDER = 3
 # The discounts of counts 1, 2 and above where there is too little text to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-# A task works on about this many n-grams of the model, or uses of them, at a time.
+# A shard is sized for about this many n-grams of the model, or uses of them.
 _PARTITION_GRAMS, _PARTITION_USES = 1_000_000, 1_000_000
+# Packing or weighing a use takes some 200 bytes outside the JVM, where nothing can spill, so a
+# partition's worth of them is handled in this many bundles.
+_BUNDLES = 4
 # What a use takes in a packet, roughly.
 _USE_BYTES = 8
 
@@ -122,20 +124,17 @@ class KneserNey:
 
     def _sum_weights(self, corpus: Corpus, part: int, parts: int, homes: Relays) -> DataFrame:
         """Per ``doc_id``, the weights of those of its n-grams whose hash is in one part."""
-        relays, size = self.relays, _PARTITION_USES
-        count = partial(_count_uses, order=self.order, part=part, parts=parts)
+        relays, order, size = self.relays, self.order, _PARTITION_USES // _BUNDLES
 
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counted = chain.from_iterable(map(count, blocks_of(batches)))
-            for table in map(pa.Table.from_batches, _bundles(counted, size)):
-                uses = {name: table[name].to_numpy() for name in _USES.names}
-                sender = int(mix(uses["doc_id"][:1])[0])
-                yield relays.send(_USES, sender, levels.shard_of(uses["gram"], relays), uses)
+        def send(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            uses = _count_uses(block, order, part, parts)
+            sender = int(mix(block["doc_id"].to_numpy()[:1])[0])
+            yield relays.send(_USES, sender, levels.shard_of(uses["gram"], relays), uses)
 
         def add_up(packets: pa.Table) -> pa.Table:
             return pa.table(_summed(unpack(_SUMS, packets["payload"].to_pylist()), "doc_id"))
 
-        sent = with_fold(corpus.texts).mapInArrow(send, PACKETS)
+        sent = map_blocks(with_fold(corpus.texts), send, PACKETS)
         weights = self._weights_in(part, parts).selectExpr("*", "false AS is_use")
         both = weights.union(relays.carry(_USES, sent).selectExpr("*", "true AS is_use"))
         ordered = both.repartition("shard").sortWithinPartitions("shard", "is_use")
@@ -149,7 +148,10 @@ def gram_uses(corpus: Corpus, order: int, part: int = 0, parts: int = 1) -> Data
 
     These are, as rows, the records that scoring sends to the weights in packets.
     """
-    count = partial(_count_uses, order=order, part=part, parts=parts)
+
+    def count(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch(_count_uses(block, order, part, parts))
+
     return map_blocks(with_fold(corpus.texts), count, "doc_id bigint, gram bigint, uses bigint")
 
 
@@ -184,19 +186,18 @@ def _grams(
     return [np.where(place < back, START, np.roll(tokens, back)) | fold for back in range(length)]
 
 
-def _count_uses(
-    block: pa.RecordBatch, order: int, part: int, parts: int
-) -> Iterator[pa.RecordBatch]:
+def _count_uses(block: pa.RecordBatch, order: int, part: int, parts: int) -> Records:
     tokens, counts = encode(block["text"])
     ids = np.repeat(block["doc_id"].to_numpy(), counts)
     spelled = _grams(tokens, counts, 1 - block["fold"].to_numpy(), order)
     hashes = [levels.gram_hash(spelled[:length]) for length in range(1, order + 1)]
+    counted = []
     for grams in (spelled[0] & FOLD_AND_SHAPE | _IS_SHAPE, *hashes):
         chosen = np.flatnonzero(levels.part_of(grams, parts) == part)
         chosen = chosen[stable_order(mix(grams[chosen]))]
         firsts, uses = runs(grams[chosen], ids[chosen])
-        columns = [ids[chosen[firsts]], grams[chosen[firsts]].view(np.int64), uses]
-        yield pa.record_batch(columns, ["doc_id", "gram", "uses"])
+        counted.append((ids[chosen[firsts]], grams[chosen[firsts]].view(np.int64), uses))
+    return dict(zip(_USES.names, map(np.concatenate, zip(*counted))))
 
 
 def _send_top_grams(corpus: Corpus, trusted: DataFrame, order: int, relays: Relays) -> DataFrame:
@@ -280,6 +281,7 @@ def _look_up(
             for bundle in _bundles(payloads, size * _USE_BYTES):
                 sums = _weigh(model, unpack(_USES, bundle))
                 yield homes.send(_SUMS, shard, levels.shard_of(sums["doc_id"], homes), sums)
+    release_memory()
 
 
 def _amounts_by_hash(weights: Records) -> Records:

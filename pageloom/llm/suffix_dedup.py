@@ -11,9 +11,10 @@ into shards such that equal strings always meet, and each shard is sorted by one
 3. A shard builds its suffix array, in which equal strings are neighbours, and compares their bytes.
 
 A route with so many passages that they would overfill a shard is *crowded*, and is dealt over
-several. Nearly all its strings are repeats even there. The few that are not go on, each by its own
-hash, to a further sort, whose routes are split in the same way. Hashes decide only where a string
-is sorted, so the result is exact.
+several. Nearly all its strings are repeats even there. The others go on to a further sort by a
+longer seed, which neighbours share, so that they still travel as passages. Its routes are split in
+the same way, and only what is crowded once more goes on by the hash of the whole string. Hashes
+decide only where a string is sorted, so the result is exact.
 """
 
 from __future__ import annotations
@@ -58,7 +59,8 @@ _STRETCH_BYTES = 1024
 _SCAN_BYTES = 1 << 16
 
 # A span with its bytes and the route to its shard; or, without bytes, one that is known to repeat.
-_PASSAGES = "doc_id bigint, start bigint, end bigint, route bigint, crowded boolean, passage binary"
+# On a crowded route, ``next_seed`` is the length of the seed by which its strings go on; else 0.
+_PASSAGES = "doc_id bigint, start bigint, end bigint, route bigint, next_seed int, passage binary"
 
 
 def find_repeated_bytes(
@@ -108,7 +110,7 @@ def _route_passages(corpus: Corpus, length: int) -> DataFrame:
         parts, rows_before = [], 0
         for part in blocks_of([block], size=_SCAN_BYTES):
             texts = Texts.of(part["text"])
-            least = rolling(string_hashes(texts.data, seed_bytes), choices, np.minimum)
+            least = _seeds(texts, length, seed_bytes)
             strings = np.maximum(texts.lengths - length + 1, 0)
             starts, row = ranges(texts.starts, strings), np.repeat(np.arange(len(part)), strings)
             firsts, counts = runs(least[starts], row)
@@ -138,6 +140,11 @@ def _route_passages(corpus: Corpus, length: int) -> DataFrame:
     return find_shared(corpus.texts, seeds, passages, schema, expected, count_documents=True)
 
 
+def _seeds(texts: Texts, length: int, seed_bytes: int) -> np.ndarray:
+    """For the string of ``length`` at each position, the hash of its seed."""
+    return rolling(string_hashes(texts.data, seed_bytes), length - seed_bytes + 1, np.minimum)
+
+
 def _cut_passages(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     texts = Texts.of(block["text"])
     row, listed = list_items(block["passages"])
@@ -148,7 +155,7 @@ def _cut_passages(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             "start": start,
             "end": start + size,
             "route": listed.field("route"),
-            "crowded": np.zeros(len(row), bool),
+            "next_seed": np.zeros(len(row), np.int32),
             "passage": texts.slices(texts.starts[row] + start, size),
         }
     )
@@ -158,7 +165,7 @@ def _sort_in_passes(
     passages: DataFrame, sizes: DataFrame, length: int, crowded_above: int | None
 ) -> Iterator[DataFrame]:
     """The repeats that each pass finds. What a crowded route leaves open goes on to the next."""
-    largest_before = math.inf
+    largest_before, seed_bytes = math.inf, max(1, length * 4 // 5)
     while True:
         routes = settle(sizes.groupBy("route").agg(F.sum("size").alias("size")))
         size, largest = routes.agg(F.sum("size"), F.max("size")).fillna(0).first()
@@ -168,19 +175,26 @@ def _sort_in_passes(
         if largest <= limit or largest > largest_before / 2:
             yield _sort_shards(passages, shards, length)
             return
-        judged = settle(_sort_shards(_split_routes(passages, routes, limit), shards, length))
+        dealt = _split_routes(passages, routes, limit, seed_bytes)
+        judged = settle(_sort_shards(dealt, shards, length))
         yield judged.where("passage IS NULL")
-        passages, largest_before = judged.where("passage IS NOT NULL"), largest
+        passages = judged.where("passage IS NOT NULL")
         sizes = passages.selectExpr("route", "end - start AS size")
+        # Different strings can share a seed, so only a route of whole strings has to shrink.
+        largest_before = largest if seed_bytes == length else math.inf
+        seed_bytes = length
 
 
-def _split_routes(passages: DataFrame, routes: DataFrame, crowded_above: int) -> DataFrame:
+def _split_routes(
+    passages: DataFrame, routes: DataFrame, crowded_above: int, seed_bytes: int
+) -> DataFrame:
     """Mark the passages of each crowded route, and deal them over routes of half that size."""
     ways = F.ceil(2 * F.col("size") / crowded_above).alias("ways")
     crowded = settle(routes.select("route", ways).where("ways > 2"))
     route = F.expr("xxhash64(route, pmod(xxhash64(doc_id, start), ways))")
+    next_seed = F.expr(f"if(ways IS NULL, 0, {seed_bytes})")
     dealt = skew_join(passages, crowded, "route", "left")
-    return dealt.withColumns({"route": route, "crowded": F.isnotnull("ways")}).to(passages.schema)
+    return dealt.withColumns({"route": route, "next_seed": next_seed}).to(passages.schema)
 
 
 def _sort_shards(passages: DataFrame, shards: int, length: int) -> DataFrame:
@@ -202,17 +216,18 @@ def _sort_shard(passages: pa.Table, length: int) -> pa.Table:
             "end": ends + shift,
         }
         return pa.table(
-            placed | {"route": route, "crowded": np.zeros(len(row), bool), "passage": data}
+            placed | {"route": route, "next_seed": np.zeros(len(row), np.int32), "passage": data}
         )
 
     firsts, ends = merge_spans(starts[is_repeat], starts[is_repeat] + length)
     repeats = spans(firsts, ends, np.zeros_like(firsts), pa.nulls(len(firsts), pa.binary()))
-    is_crowded = np.repeat(passages["crowded"].to_numpy(), texts.lengths + 1)
-    if not is_crowded.any():
+    next_seeds = passages["next_seed"].to_numpy()
+    if not (seed_bytes := int(next_seeds.max())):
         return repeats
 
+    is_crowded = np.repeat(next_seeds > 0, texts.lengths + 1)
     starts = np.sort(starts[~is_repeat & is_crowded[starts]])
-    route = (string_hashes(texts.data, length)[starts] >> 32).astype(np.int64)
+    route = (mix(_seeds(texts, length, seed_bytes)[starts]) >> 32).astype(np.int64)
     firsts, counts = runs(route, starts - np.arange(len(starts)))
     starts, sizes = starts[firsts], counts + length - 1
     undecided = spans(starts, starts + sizes, route[firsts], texts.slices(starts, sizes))

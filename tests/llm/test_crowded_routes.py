@@ -34,3 +34,11 @@ def test_a_line_that_every_document_has_is_sorted_by_many_shards(spark, monkeypa
 def test_a_string_that_is_still_crowded_after_one_pass_is_split_again(spark, monkeypatch):
     texts = dict.fromkeys(range(300), prose(Random(0), 30)) | {-1: "ab" * 100, 301: "ab" * 80}
     assert len(loads_of_each_pass(spark, monkeypatch, texts, crowded_above=300)) > 2
+
+
+def test_the_strings_at_the_edges_of_common_lines_go_on_as_passages(spark, monkeypatch):
+    rng = Random(0)
+    lines = [prose(rng, 30) for _ in range(10)]
+    texts = {n: f"{prose(rng, 6)} {lines[n % 10]} {prose(rng, 6)}" for n in range(500)}
+    first, second, *_ = loads_of_each_pass(spark, monkeypatch, texts, crowded_above=4000)
+    assert sum(second) < 2 * sum(first)

@@ -34,3 +34,12 @@ def test_typed_rows_equal_those_of_a_search_by_name(spark, tmp_path, keep_types)
     searched = exports.to_rows(exports.parse_lines(lines), rows.schema)
     assert rows.collect() == searched.collect() and rows.count() == len(RECORDS)
     assert "MapType" in final_plan(searched) and "MapType" not in final_plan(rows)
+
+
+def test_parsed_rows_are_not_built_a_second_time(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), keep_types=True)
+    warehouse.start_with()
+    lines = frame(spark, "load_id bigint, line_text string", [(1, json.dumps(r)) for r in RECORDS])
+    rows, _ = warehouse.typed_rows(lines, TYPES, ["Name", "Tags", "Count"])
+    assert rows.schema == exports.add_typed_columns(warehouse.table.schema(), TYPES).toNullable()
+    assert final_plan(rows).count("Generate ") == 1

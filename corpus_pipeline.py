@@ -36,7 +36,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 20 words or more after their first use; a null text stays null."""
-    return trim_documents(docs, window=20)
+    # Left to the caller's action, the texts would go to Python in batches of a whole partition.
+    return settle(trim_documents(docs, window=20))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

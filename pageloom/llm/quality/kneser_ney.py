@@ -5,7 +5,15 @@ model is stored as two *weights* per n-gram: the log of its ``back_off`` mass as
 log of the ``lift`` above backing off that having been seen gives it. A text's log-probability is
 then the plain sum of the weights of all its n-grams of all orders: one shuffle to the weights and
 one back to the documents. Words are looked up too, and back off to their shape. Records travel in
-packets, and the number of passes over the corpus does not grow with it.
+packets.
+
+Most contexts were followed by each of their tokens just once, and these all have the same back-off
+mass. Every n-gram that a token can follow is given that *usual* mass with its lift, and only the
+other contexts have a row of their own, which holds the difference.
+
+Counts and uses take several times the space of their text. A large corpus is therefore counted and
+scored in a few passes, each of which frees what it has used up. Their number has a fixed bound, so
+the work stays in proportion to the corpus, and the scores do not depend on it.
 
 A model finds its own training text unusually likely. Texts therefore fall into two *folds* by their
 hash, each fold has a model, and every document is scored by that of the other fold.
@@ -24,12 +32,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageloom.llm.corpus import Corpus, as_lookup, map_blocks, release_memory
-from pageloom.llm.kernels.arrays import mix, ranges, runs, stable_order
-from pageloom.llm.packets import PACKETS, Records, Relays, unpack
+from pageloom.llm.kernels.arrays import mix, offsets_of, runs, stable_order
+from pageloom.llm.kernels.text import blocks_of
+from pageloom.llm.packets import PACKETS, Records, Relays, take, unpack
 from pageloom.llm.quality import levels
 from pageloom.llm.quality.levels import FOLD_AND_SHAPE, PARTS, UNIT, WEIGHTS
-from pageloom.llm.quality.vocabulary import END, SHAPE_BITS, START, encode, shape_chances, with_fold
-from pageloom.llm.workspace import part_count, settle, shard_count, workspace
+from pageloom.llm.quality.vocabulary import (
+    END,
+    SHAPE_BITS,
+    SHAPE_MASK,
+    START,
+    encode,
+    shape_chances,
+    with_fold,
+)
+from pageloom.llm.workspace import (
+    Stored,
+    part_count,
+    settle,
+    settle_packets,
+    shard_count,
+    workspace,
+)
 from pageloom.sources.scratch import scratch_path, scratch_scope
 
 ORDER = 3
@@ -43,50 +67,47 @@ _PARTITION_GRAMS, _PARTITION_USES = 1_000_000, 1_000_000
 _BUNDLES = 4
 # What a use takes in a packet, roughly.
 _USE_BYTES = 8
+# Passes are doubled until each has no more than this much text to itself, or until every part of
+# the model is looked up twice, for half of the documents each time.
+_PASS_BYTES, _MOST_PASSES = 32 << 20, 2 * PARTS
+# The hashes of this much text stay in the processor's cache.
+_PIECE_BYTES = 256 << 10
 
 # Set in the hash of a shape, which would otherwise equal a token that is a shape of its own.
 _IS_SHAPE = 1 << 62
 
-_USES = np.dtype([(name, "<i8") for name in ("doc_id", "gram", "uses")])
+_USES = np.dtype([("doc_id", "<i8"), ("gram", "<i8"), ("uses", "<i4")])
 _AMOUNTS = ("tokens", "word_weight", "weight")
 _SUMS = np.dtype([(name, "<i8") for name in ("doc_id", *_AMOUNTS)])
 
 
 @dataclass(frozen=True)
 class KneserNey:
-    """The model's weights, as ``packets`` by ``part`` that ``relays`` take to their shards."""
+    """The model's weights, as ``packets`` by ``part`` that ``relays`` take to their shards.
+
+    The shards are sized for being looked up in ``least_parts`` or more.
+    """
 
     order: int
     packets: DataFrame
     relays: Relays
+    least_parts: int = 1
 
     @classmethod
     def train(cls, corpus: Corpus, trusted: DataFrame, order: int = ORDER) -> KneserNey:
         """Estimate the model from all documents whose ``doc_id`` is in ``trusted``, unpruned."""
         if not 2 <= order <= 4:
             raise ValueError("the order must be 2, 3 or 4")
-        spark = corpus.rows.sparkSession
+        spark, parts = corpus.rows.sparkSession, min(_pass_count(corpus), PARTS)
         folder = scratch_path(spark)
-        relays = Relays.between(shard_count(spark, corpus.likely_words, _PARTITION_GRAMS))
+        grams = corpus.likely_words / parts
+        # Every shard sends packets to every other, so little text is not spread over many shards.
+        most_shards = 8 + int(8 * grams / _PARTITION_GRAMS)
+        relays = Relays.between(min(shard_count(spark, grams, _PARTITION_GRAMS), most_shards))
         with scratch_scope(spark):
-            # Below the top order, an n-gram counts once for each different token that precedes it.
-            sent, counted = _send_top_grams(corpus, trusted, order, relays), []
-            for length in range(order, 0, -1):
-                counted.insert(0, levels.count_level(sent, length, length == order, relays))
-                sent = counted[0].where("kind = 'suffixes'")
-
-            tally = levels.tallies(counted[0])
-            shapes = levels.send_weights(relays, 0, _shape_weights(tally))
-            weights, below = [spark.createDataFrame(shapes).coalesce(1)], None
-            for length, level in enumerate(counted, 1):
-                if length == 1:
-                    step = partial(_interpolate_words, tally)
-                else:
-                    step = partial(_interpolate, length, levels.tallies(level))
-                found = levels.interpolate_level(level, below, relays, step)
-                below = settle(found, f"{folder}/{length}")
-                weights.append(below.where("kind = 'weights'"))
-        return cls(order, reduce(DataFrame.union, weights), relays)
+            texts = corpus.texts.join(as_lookup(trusted.select("doc_id")), "doc_id", "left_semi")
+            weights = _estimate(_count_levels(texts, order, parts, relays), relays, folder)
+        return cls(order, weights, relays, parts)
 
     @property
     def weights(self) -> DataFrame:
@@ -105,10 +126,16 @@ class KneserNey:
         """
         spark, per_token = corpus.rows.sparkSession, f"{UNIT} / (sum(tokens) - 1)"
         uses = self.order * corpus.likely_words
-        parts = PARTS if part_count(spark, uses, _PARTITION_USES) > 1 else 1
-        homes = Relays.between(shard_count(spark, uses / parts, _PARTITION_USES))
+        overfull = part_count(spark, uses, _PARTITION_USES) > 1
+        passes = max(_pass_count(corpus), self.least_parts, 2 if overfull else 1)
+        parts = min(passes, PARTS)
+        homes = Relays.between(shard_count(spark, uses / passes, _PARTITION_USES))
         with workspace(spark) as keep:
-            sums = [settle(self._sum_weights(corpus, part, parts, homes)) for part in range(parts)]
+            sums = [
+                settle(self._sum_weights(batch, part, parts, homes))
+                for batch in _batches(corpus, passes // parts)
+                for part in range(parts)
+            ]
             by_document = reduce(DataFrame.union, sums).groupBy("doc_id")
             return keep(
                 by_document.agg(
@@ -178,37 +205,119 @@ def modified_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
-def _grams(
-    tokens: np.ndarray, counts: np.ndarray, folds: np.ndarray, length: int
-) -> list[np.ndarray]:
-    """Each token and those before it, marked with a fold; ``START`` fills in before a text."""
-    place, fold = ranges(0, counts), np.repeat(folds.astype(np.uint64) << SHAPE_BITS, counts)
-    return [np.where(place < back, START, np.roll(tokens, back)) | fold for back in range(length)]
+def _pass_count(corpus: Corpus) -> int:
+    passes = 1
+    while passes < _MOST_PASSES and corpus.n_bytes > passes * _PASS_BYTES:
+        passes *= 2
+    return passes
+
+
+def _batches(corpus: Corpus, count: int) -> Iterator[Corpus]:
+    """About equal shares of the documents, as ranges of ids so that a scan can skip the others."""
+    rest, shares = corpus.texts, [batch / count for batch in range(1, count)]
+    sizes = corpus.n_docs // count, corpus.n_bytes // count
+    borders = rest.agg(F.percentile_approx("doc_id", shares)).first()[0] if shares else None
+    for border in borders or []:
+        yield Corpus(rest.where(F.col("doc_id") <= border), *sizes)
+        rest = rest.where(F.col("doc_id") > border)
+    yield Corpus(rest, *sizes)
+
+
+def _marked(texts: pa.Array, folds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of all texts, marked with a fold, and how many each text has."""
+    tokens, counts = encode(texts)
+    tokens |= np.repeat(folds.astype(np.uint8) << SHAPE_BITS, counts)
+    return tokens, counts
+
+
+def _before(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The value one place earlier in each text; that at its ``START`` fills in before it."""
+    earlier, starts = np.roll(values, 1), offsets_of(counts)[:-1]
+    earlier[starts] = values[starts]
+    return earlier
+
+
+def _hashes(tokens: np.ndarray, counts: np.ndarray, order: int) -> Iterator[np.ndarray]:
+    """The hash of each token's shape, then length by length of the n-gram that ends in it."""
+    yield tokens & FOLD_AND_SHAPE | _IS_SHAPE
+    yield (grams := tokens)
+    for _ in range(1, order):
+        yield (grams := levels.gram_hash([tokens, _before(grams, counts)]))
 
 
 def _count_uses(block: pa.RecordBatch, order: int, part: int, parts: int) -> Records:
-    tokens, counts = encode(block["text"])
-    ids = np.repeat(block["doc_id"].to_numpy(), counts)
-    spelled = _grams(tokens, counts, 1 - block["fold"].to_numpy(), order)
-    hashes = [levels.gram_hash(spelled[:length]) for length in range(1, order + 1)]
-    counted = []
-    for grams in (spelled[0] & FOLD_AND_SHAPE | _IS_SHAPE, *hashes):
-        chosen = np.flatnonzero(levels.part_of(grams, parts) == part)
-        chosen = chosen[stable_order(mix(grams[chosen]))]
-        firsts, uses = runs(grams[chosen], ids[chosen])
-        counted.append((ids[chosen[firsts]], grams[chosen[firsts]].view(np.int64), uses))
+    def in_part(piece: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        tokens, counts = _marked(piece["text"], 1 - piece["fold"].to_numpy())
+        ids = np.repeat(piece["doc_id"].to_numpy(), counts)
+        for hashes in _hashes(tokens, counts, order):
+            chosen = np.flatnonzero(levels.part_of(hashes, parts) == part)
+            yield ids[chosen], hashes[chosen]
+
+    pieces, counted = [list(in_part(it)) for it in blocks_of([block], size=_PIECE_BYTES)], []
+    for of_one_length in zip(*pieces):
+        ids, grams = map(np.concatenate, zip(*of_one_length))
+        by_gram = stable_order(mix(grams))
+        ids, grams = ids[by_gram], grams[by_gram]
+        firsts, uses = runs(grams, ids)
+        counted.append((ids[firsts], grams[firsts].view(np.int64), uses))
     return dict(zip(_USES.names, map(np.concatenate, zip(*counted))))
 
 
-def _send_top_grams(corpus: Corpus, trusted: DataFrame, order: int, relays: Relays) -> DataFrame:
+def _send_top_grams(texts: DataFrame, order: int, parts: int, relays: Relays) -> list[Stored]:
+    """For each part, the packets of the longest n-grams."""
+
     def spell(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        tokens, counts = encode(block["text"])
-        grams = _grams(tokens, counts, block["fold"].to_numpy(), order)
+        tokens, counts = _marked(block["text"], block["fold"].to_numpy())
+        grams = [tokens]
+        for _ in range(1, order):
+            grams.append(_before(grams[-1], counts))
+        part_of, predicted = levels.part_of(grams[1], parts), tokens & SHAPE_MASK != START
         sender = int(mix(block["doc_id"].to_numpy()[:1])[0])
-        yield levels.send_grams(relays, sender, [column[tokens != START] for column in grams])[0]
-
-    chosen = corpus.texts.join(as_lookup(trusted.select("doc_id")), "doc_id", "left_semi")
-    return map_blocks(with_fold(chosen), spell, PACKETS)
+        for part in range(parts):
+            if len(chosen := np.flatnonzero(predicted & (part_of == part))):
+                packets, _ = levels.send_grams(relays, sender, [it[chosen] for it in grams])
+                yield packets.append_column("part", pa.repeat(part, len(packets)))
+
+    spelled = map_blocks(with_fold(texts), spell, f"{PACKETS}, part bigint")
+    return settle_packets(spelled, "part", parts) if parts > 1 else [Stored(spelled)]
+
+
+def _count_levels(
+    texts: DataFrame, order: int, parts: int, relays: Relays
+) -> dict[int, list[Stored]]:
+    """By length, the counted n-grams of each part. Single words are all in one."""
+    counted, words = {length: [] for length in range(order, 1, -1)}, []
+    for part, sent in enumerate(_send_top_grams(texts, order, parts, relays)):
+        # Below the top order, an n-gram counts once for each different token that precedes it.
+        for length, done in counted.items():
+            level, sent = levels.count_level(sent, length, length == order, relays, part)
+            done.append(level)
+        words.append(sent)
+    level, _ = levels.count_level(Stored.union(words), 1, False, relays)
+    return counted | {1: [level]}
+
+
+def _estimate(counted: dict[int, list[Stored]], relays: Relays, folder: str) -> DataFrame:
+    """Turn counts into packets of weights under ``folder``, freeing them part by part."""
+    order = len(counted)
+    tally = {length: levels.tallies(Stored.union(it).rows) for length, it in counted.items()}
+    usual = {length: _discounts(tally[length + 1])[:, 0] for length in range(1, order)}
+    usual[order] = np.ones(2)
+
+    step = partial(_interpolate_words, tally[1], usual[1])
+    words, chances = levels.interpolate_level(counted[1][0], None, relays, step, f"{folder}/1")
+    weights = [words]
+    for part in range(len(counted[order])):
+        below = Stored(chances.rows.where(f"part = {part}"))
+        for length in range(2, order + 1):
+            step = partial(_interpolate, length, tally[length], usual[length])
+            level, path = counted[length][part], f"{folder}/{length}-{part}"
+            found, below = levels.interpolate_level(level, below, relays, step, path)
+            weights.append(found)
+    chances.free()
+    shapes = levels.send_weights(relays, 0, _shape_weights(tally[1]))
+    packets = Stored.union(weights).rows
+    return packets.union(packets.sparkSession.createDataFrame(shapes).coalesce(1))
 
 
 def _discounts(tally: np.ndarray) -> np.ndarray:
@@ -237,36 +346,53 @@ def _shape_weights(tally: np.ndarray) -> Records:
     return _weights(0, np.arange(len(floors)) | _IS_SHAPE, lift=floors)
 
 
-def _interpolate_words(tally: np.ndarray, held: Records, _: None) -> tuple[np.ndarray, Records]:
+def _usual_mass(by_fold: np.ndarray, held: Records) -> np.ndarray:
+    """The back-off mass that each n-gram is taken to have. Nothing follows the ``END``."""
+    return np.where(held["shape"] & SHAPE_MASK == END, 1, by_fold[held["shape"] >> SHAPE_BITS])
+
+
+def _interpolate_words(
+    tally: np.ndarray, usual: np.ndarray, held: Records, _: None
+) -> tuple[np.ndarray, Records]:
     """The probabilities and weights of words, which back off to their shapes."""
     floor = _floors(tally)[held["shape"]]
     total = tally[:, :, 0].sum(axis=1)[held["shape"] >> SHAPE_BITS]
     chance = (held["count"] - _discount_of(tally, held)) / total + floor
-    return chance, _weights(1, held["gram"], lift=chance / floor)
+    return chance, _weights(1, held["gram"], chance / floor, _usual_mass(usual, held))
 
 
 def _interpolate(
-    length: int, tally: np.ndarray, held: Records, backed_off: np.ndarray
+    length: int, tally: np.ndarray, usual: np.ndarray, held: Records, backed_off: np.ndarray
 ) -> tuple[np.ndarray, Records]:
-    """The probabilities of longer n-grams, and a row of weights for each and for each context."""
-    firsts, sizes = runs(held["context"])
+    """The probabilities of longer n-grams, and weights for each and for each listed context."""
+    firsts = np.flatnonzero(held["opens"])
+    sizes = np.diff(firsts, append=len(backed_off))
     discount = _discount_of(tally, held)
     total = np.add.reduceat(held["count"], firsts)
     spare = np.add.reduceat(discount, firsts) / total
     floor = np.repeat(spare, sizes) * backed_off
     chance = (held["count"] - discount) / np.repeat(total, sizes) + floor
-    seen = _weights(length, held["gram"], lift=chance / floor)
-    contexts = _weights(length - 1, held["context"][firsts], back_off=spare)
+    seen = _weights(length, held["gram"], chance / floor, _usual_mass(usual, held))
+
+    listed = take(held, np.flatnonzero(held["listed"]))
+    contexts = _weights(length - 1, listed["context"], back_off=spare[held["listed"][firsts]])
+    # The start of a text is no n-gram of the level below, and has been given no mass there.
+    given = np.where(listed["after_start"], 1, _discounts(tally)[listed["shape"] >> SHAPE_BITS, 0])
+    contexts["back_off"] = contexts["back_off"] - _in_units(given)
     return chance, {name: np.concatenate([seen[name], contexts[name]]) for name in seen}
 
 
 def _weights(
     length: int, grams: np.ndarray, lift: np.ndarray | float = 1, back_off: np.ndarray | float = 1
 ) -> Records:
-    logs = (np.rint(np.log(factor) * UNIT).astype(np.int32) for factor in (lift, back_off))
+    logs = _in_units(lift), _in_units(back_off)
     return dict(zip(WEIGHTS.names, np.broadcast_arrays(length, grams.view(np.int64), *logs)))
 
 
+def _in_units(factors: np.ndarray | float) -> np.ndarray:
+    return np.rint(np.log(factors) * UNIT).astype(np.int32)
+
+
 def _look_up(
     batches: Iterator[pa.RecordBatch], homes: Relays, size: int
 ) -> Iterator[pa.RecordBatch]:

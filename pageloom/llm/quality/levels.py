@@ -3,6 +3,9 @@
 All n-grams of a context are in one shard. On the way down, a shard counts its n-grams and sends
 their distinct suffixes to the level below. On the way up, that level replies with the probability
 of each suffix, from which the shard makes its own weights and its replies to the level above.
+
+An n-gram shares its last token but one with its suffix and with the rest of its context. All levels
+above single words can therefore be worked through in *parts* by that token, one after the other.
 """
 
 from __future__ import annotations
@@ -17,15 +20,15 @@ from pyspark.sql import functions as F
 
 from pageloom.llm.kernels.arrays import mix, runs, stable_order
 from pageloom.llm.packets import PACKETS, Records, Relays, pack, take, unpack
-from pageloom.llm.quality.vocabulary import SHAPE_BITS, SHAPE_MASK
-from pageloom.llm.workspace import settle
+from pageloom.llm.quality.vocabulary import SHAPE_BITS, SHAPE_MASK, START
+from pageloom.llm.workspace import Stored, settle_packets
 
 FOLD_AND_SHAPE = 1 << SHAPE_BITS | SHAPE_MASK
 # Weights are whole millionths, so that their sums do not depend on the order of adding.
 UNIT = 1_000_000
 WEIGHTS = np.dtype([("length", "<i4"), ("gram", "<i8"), ("lift", "<i4"), ("back_off", "<i4")])
-# Weights can be looked up in this many passes, so that only a part of the uses is on disk at once.
-PARTS = 2
+# The most parts that a model is counted and looked up in, so that only one is shuffled at a time.
+PARTS = 4
 
 _TOKENS = ("token", "back_1", "back_2", "back_3")
 # The hash of an n-gram is the XOR of its tokens, each rotated by this many bits per place.
@@ -34,9 +37,9 @@ _TURN = 13
 # word, and bounds how many shards send the same suffix.
 _SPREAD = 64
 
-_HELD = np.dtype(
-    [("gram", "<u8"), ("context", "<u8"), ("shape", "u1"), ("count", "<i8"), ("suffix", "<i4")]
-)
+# The first n-gram of a context ``opens`` it, and bears its hash if it is ``listed``.
+_CONTEXT = [("opens", "?"), ("listed", "?"), ("after_start", "?"), ("context", "<u8")]
+_HELD = np.dtype([("gram", "<u8"), ("suffix", "<i4"), ("shape", "u1"), ("count", "<i8"), *_CONTEXT])
 _ASKED = np.dtype([("row", "<i4"), ("sender", "<i4"), ("place", "<i4")])
 _REPLY = np.dtype([("place", "<i4"), ("chance", "<f8")])
 _LABELLED = f"{PACKETS}, kind string, part int, tally array<bigint>"
@@ -54,8 +57,10 @@ def gram_hash(tokens: Sequence[np.ndarray]) -> np.ndarray:
 
 
 def part_of(grams: np.ndarray, parts: int) -> np.ndarray:
-    """The pass in which each hash is looked up."""
-    return mix(grams).astype(np.uint32) % parts
+    """The part that each token or hash of an n-gram falls into."""
+    byte = (grams >> 40).astype(np.uint8)
+    # Numpy divides many times faster than it takes remainders.
+    return byte - byte // parts * parts
 
 
 def shard_of(keys: np.ndarray, relays: Relays) -> np.ndarray:
@@ -79,26 +84,29 @@ def send_grams(
 
 def send_weights(relays: Relays, sender: int, weights: Records) -> pa.Table:
     """``WEIGHTS`` on their way to the shards in which they are looked up, part by part."""
-    parts, tables = part_of(weights["gram"], PARTS), []
-    for part in range(PARTS):
-        own = take(weights, np.flatnonzero(parts == part))
-        packets = relays.send(WEIGHTS, sender, shard_of(own["gram"], relays), own)
-        tables.append(_labelled(packets, "weights", part))
-    return pa.concat_tables(tables)
+    parts, to = part_of(weights["gram"], PARTS), shard_of(weights["gram"], relays)
+    return _send_parts(relays, WEIGHTS, "weights", sender, parts, to, weights)
+
 
+def count_level(
+    sent: Stored, length: int, is_top: bool, relays: Relays, part: int = 0
+) -> tuple[Stored, Stored]:
+    """The n-grams that each shard ``held`` with who ``asked`` for them, and their suffixes.
 
-def count_level(sent: DataFrame, length: int, is_top: bool, relays: Relays) -> DataFrame:
-    """Per shard, the n-grams it ``held``, who ``asked`` for them, and their ``suffixes``."""
+    What was ``sent`` is freed.
+    """
     layout = _sent(length)
 
     def count(packets: pa.Table) -> pa.Table:
         shard, got = packets["shard"][0].as_py(), unpack(layout, packets["payload"].to_pylist())
         tokens, counts, rows = _merged([got[name] for name in _TOKENS[:length]], got["count"])
         shapes, tables = (tokens[0] & FOLD_AND_SHAPE).astype(np.int64), []
-        held = dict(gram=gram_hash(tokens), context=0, shape=shapes, count=counts, suffix=0)
+        held = dict.fromkeys(_HELD.names, 0)
+        held |= dict(gram=gram_hash(tokens), shape=shapes, count=counts)
         if length > 1:
-            suffixes, held["suffix"] = send_grams(relays, shard, tokens[:-1], asking=True)
-            held["context"] = gram_hash(tokens[1:])
+            sender = part * relays.shards + shard
+            suffixes, held["suffix"] = send_grams(relays, sender, tokens[:-1], asking=True)
+            held |= _contexts(tokens[1:], counts)
             tables.append(_labelled(suffixes, "suffixes"))
         if not is_top:
             asked = pack(_ASKED, np.full(len(rows), shard), got | {"row": rows})
@@ -108,8 +116,11 @@ def count_level(sent: DataFrame, length: int, is_top: bool, relays: Relays) -> D
         own = pack(_HELD, np.full(len(counts), shard), held)
         return pa.concat_tables([*tables, _labelled(own, "held", tally=tally.tolist())])
 
-    arrived = relays.carry(layout, sent.select("shard", "payload"))
-    return settle(arrived.groupBy("shard").applyInArrow(count, _LABELLED))
+    arrived = relays.carry(layout, sent.rows.select("shard", "payload"))
+    counted = arrived.groupBy("shard").applyInArrow(count, _LABELLED)
+    level, suffixes = settle_packets(counted, "int(kind = 'suffixes')", 2)
+    sent.free()
+    return level, suffixes
 
 
 def tallies(level: DataFrame) -> np.ndarray:
@@ -121,9 +132,12 @@ def tallies(level: DataFrame) -> np.ndarray:
 
 
 def interpolate_level(
-    level: DataFrame, below: DataFrame | None, relays: Relays, interpolate: Interpolation
-) -> DataFrame:
-    """The ``weights`` of a counted level and its ``replies``, from those of the level ``below``."""
+    level: Stored, below: Stored | None, relays: Relays, interpolate: Interpolation, path: str
+) -> tuple[Stored, Stored]:
+    """The weights of a counted level and its replies, stored under ``path``.
+
+    The ``level`` is freed, and so are the replies from the level ``below``.
+    """
 
     def answer(packets: pa.Table) -> pa.Table:
         def opened(kind: str, layout: np.dtype) -> Records | None:
@@ -137,14 +151,47 @@ def interpolate_level(
         tables = [send_weights(relays, shard, weights)]
         if asked := opened("asked", _ASKED):
             own = {"place": asked["place"], "chance": chances[asked["row"]]}
-            tables.append(_labelled(relays.send(_REPLY, shard, asked["sender"], own), "replies"))
+            parts, to = np.divmod(asked["sender"], relays.shards)
+            tables.append(_send_parts(relays, _REPLY, "replies", shard, parts, to, own))
         return pa.concat_tables(tables)
 
-    rows = level.where("kind != 'suffixes'").select("shard", "payload", "kind")
-    if below is not None:
-        arrived = relays.carry(_REPLY, below.where("kind = 'replies'").select("shard", "payload"))
+    rows = level.rows.select("shard", "payload", "kind")
+    if below:
+        arrived = relays.carry(_REPLY, below.rows.select("shard", "payload"))
         rows = rows.union(arrived.withColumn("kind", F.lit("replies")))
-    return rows.groupBy("shard").applyInArrow(answer, _LABELLED)
+    found = rows.groupBy("shard").applyInArrow(answer, _LABELLED)
+    weights, replies = settle_packets(found, "int(kind = 'replies')", 2, path)
+    level.free()
+    if below:
+        below.free()
+    return weights, replies
+
+
+def _contexts(tokens: list[np.ndarray], counts: np.ndarray) -> Records:
+    """Mark the contexts. Only those that start a text or have a count above one are listed."""
+    hashes, after_start = gram_hash(tokens), tokens[0] & SHAPE_MASK == START
+    firsts, sizes = runs(hashes)
+    opens, listed = np.zeros((2, len(counts)), bool)
+    opens[firsts] = True
+    listed[firsts] = after_start[firsts] | (np.add.reduceat(counts, firsts) > sizes)
+    return dict(opens=opens, listed=listed, after_start=after_start, context=hashes * listed)
+
+
+def _send_parts(
+    relays: Relays,
+    layout: np.dtype,
+    kind: str,
+    sender: int,
+    parts: np.ndarray,
+    to: np.ndarray,
+    records: Records,
+) -> pa.Table:
+    tables = []
+    for part in np.flatnonzero(np.bincount(parts)).tolist():
+        own = np.flatnonzero(parts == part)
+        packets = relays.send(layout, sender, to[own], take(records, own))
+        tables.append(_labelled(packets, kind, part))
+    return pa.concat_tables(tables)
 
 
 def _sent(length: int) -> np.dtype:

@@ -4,6 +4,8 @@ A document fetches only the *chunks* of its sources that lie within a margin of
 long source is not copied to everyone who quotes a line of it. A source is asked for each chunk
 once, however many documents want it. A repeat that still agrees at the edge of its margin goes on
 to another round with a far wider one, so the words fetched stay in proportion to the words found.
+It takes along its *bounds*: on each side the word that was seen to differ, or else the nearer end
+of the two texts. However wide the margin, nothing is asked for beyond them.
 """
 
 from __future__ import annotations
@@ -39,43 +41,58 @@ def extend_repeats(texts: DataFrame, repeats: DataFrame, least_words: int) -> Da
     one are listed once, and one whose words do not agree is cut down to the parts that do.
     """
     finished, margin = [], _FIRST_MARGIN
+    # Where the texts end is known only once they are read; until then there is no upper bound.
+    repeats = repeats.withColumns(
+        {"low": F.expr("greatest(start - source_start, 0)"), "high": F.expr("bigint(NULL)")}
+    )
     while True:
         with workspace(texts.sparkSession) as keep:
             compared = keep(_extend_by(texts, repeats, margin, least_words))
-        finished.append(compared.where("NOT at_margin").drop("at_margin"))
+        finished.append(compared.where("NOT at_margin").drop("at_margin", "low", "high"))
         repeats, margin = compared.where("at_margin"), margin * _MARGIN_GROWTH
         if repeats.isEmpty():
             return reduce(DataFrame.union, finished)
 
 
 def _extend_by(texts: DataFrame, repeats: DataFrame, margin: int, least_words: int) -> DataFrame:
-    """One round: the repeats as far as their margins, and whether they end ``at_margin``."""
+    """One round: the repeats as far as their margins, and whether they end ``at_margin``.
+
+    Repeats come and go with their bounds, as the positions ``low`` to ``high`` of their own text.
+    """
 
     def listed(rows: DataFrame, name: str, fields: str) -> DataFrame:
         ordered = F.expr(f"sort_array(collect_list(struct({fields}))) AS {name}")
         # These lists compress so well that Spark could take them for a small table.
         return rows.groupBy("doc_id").agg(ordered).hint("merge")
 
-    own = listed(repeats, "repeats", "source_id, source_start - start AS shift, start, length")
-    fetched = listed(_fetch_chunks(texts, repeats, margin), "chunks", "source_id, chunk, words")
+    spans = repeats.withColumns(
+        {
+            "shift": F.expr("source_start - start"),
+            "low": F.expr(f"greatest(start - {margin}L, low)"),
+            "high": F.expr(f"least(start + length + {margin}L, high)"),
+        }
+    )
+    own = listed(spans, "repeats", "source_id, shift, start, length, low, high")
+    fetched = listed(_fetch_chunks(texts, spans), "chunks", "source_id, chunk, words, source_end")
     # Later rounds concern few documents, and should not shuffle the texts of the others.
     concerned = texts.join(as_lookup(repeats.select("doc_id")), "doc_id", "left_semi")
     return map_blocks(
         concerned.join(own, "doc_id").join(fetched, "doc_id"),
-        lambda block: _compare(block, margin, least_words),
-        f"{REPEATS}, at_margin boolean",
+        lambda block: _compare(block, least_words),
+        f"{REPEATS}, at_margin boolean, low bigint, high bigint",
     )
 
 
-def _fetch_chunks(texts: DataFrame, repeats: DataFrame, margin: int) -> DataFrame:
+def _fetch_chunks(texts: DataFrame, spans: DataFrame) -> DataFrame:
     """Each ``doc_id`` with the ``words`` of every ``chunk`` that it needs of a ``source_id``."""
-    first = f"greatest(source_start - {margin}L, 0) div {_CHUNK_WORDS}"
-    last = f"(source_start + length + {margin}L - 1) div {_CHUNK_WORDS}"
+    first = f"(low + shift) div {_CHUNK_WORDS}"
+    last = f"(high + shift - 1) div {_CHUNK_WORDS}"
     chunk = f"explode(sequence({first}, {last})) AS chunk"
-    needed = settle(repeats.selectExpr("doc_id", "source_id", chunk).distinct())
+    needed = settle(spans.selectExpr("doc_id", "source_id", chunk).distinct())
     asked = needed.groupBy("source_id").agg(F.collect_set("chunk").alias("chunks"))
     sources = texts.withColumnRenamed("doc_id", "source_id").join(asked, "source_id")
-    chunks = map_blocks(sources, _cut_chunks, "source_id bigint, chunk bigint, words binary")
+    schema = "source_id bigint, chunk bigint, words binary, source_end bigint"
+    chunks = map_blocks(sources, _cut_chunks, schema)
     return skew_join(needed, settle(chunks), ["source_id", "chunk"])
 
 
@@ -87,28 +104,36 @@ def _cut_chunks(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     first = words.offsets[row] + chunk * _CHUNK_WORDS
     last = np.minimum(first + _CHUNK_WORDS, words.offsets[row + 1]) - 1
     starts, ends = words.starts[first], words.starts[last] + words.lengths[last]
-    columns = [block["source_id"].take(row), chunk, words.texts.slices(starts, ends - starts)]
-    yield pa.record_batch(columns, ["source_id", "chunk", "words"])
+    yield pa.record_batch(
+        {
+            "source_id": block["source_id"].take(row),
+            "chunk": chunk,
+            "words": words.texts.slices(starts, ends - starts),
+            "source_end": words.counts[row],
+        }
+    )
 
 
-def _compare(block: pa.RecordBatch, margin: int, least_words: int) -> Iterator[pa.RecordBatch]:
+def _compare(block: pa.RecordBatch, least_words: int) -> Iterator[pa.RecordBatch]:
     """Compare along each *diagonal*: a document, a source and the shift between their positions."""
     words = Texts.of(block["text"]).words()
     row, repeats = list_items(block["repeats"])
-    source_id, shift, start, length = (part.to_numpy().astype(int) for part in repeats.flatten())
-    diagonal = _run_numbers(row, source_id, shift)
-    start += diagonal
-    floor, ceiling = diagonal + np.maximum(-shift, 0), diagonal + words.counts[row]
-    lows, highs = merge_spans(
-        np.maximum(start - margin, floor), np.minimum(start + length + margin, ceiling)
+    source_id, shift, start, length, low, high = (
+        part.to_numpy().astype(int) for part in repeats.flatten()
     )
+    source_places, source_words, source_ends = _fetched_words(block["chunks"])
+    source, diagonal = _run_numbers(row, source_id), _run_numbers(row, source_id, shift)
+    start += diagonal
+    source_end = source_ends[source >> _POSITION_BITS]
+    floor = diagonal + np.maximum(-shift, 0)
+    ceiling = diagonal + np.minimum(words.counts[row], source_end - shift)
+    lows, highs = merge_spans(diagonal + low, np.minimum(diagonal + high, ceiling))
 
     def repeat_on(places: np.ndarray) -> np.ndarray:
         """For each place, one of the given repeats on its diagonal."""
         return np.searchsorted(diagonal, places, "right") - 1
 
-    source_places, source_words = _fetched_words(block["chunks"])
-    to_source = (_run_numbers(row, source_id) + shift - diagonal)[repeat_on(lows)]
+    to_source = (source + shift - diagonal)[repeat_on(lows)]
     to_own = (words.offsets[row] - diagonal)[repeat_on(lows)]
     firsts = np.searchsorted(source_places, lows + to_source)
     sizes = np.searchsorted(source_places, highs + to_source) - firsts
@@ -125,6 +150,9 @@ def _compare(block: pa.RecordBatch, margin: int, least_words: int) -> Iterator[p
     on = repeat_on(starts)
     open_left = np.isin(starts, lows) & (starts > floor[on])
     open_right = np.isin(ends, highs) & (ends < ceiling[on])
+    # A word that differs stays within the bounds, so that its side is not taken for open again.
+    low = np.where(open_left, floor[on], np.maximum(starts - 1, floor[on]))
+    high = np.where(open_right, ceiling[on], np.minimum(ends + 1, ceiling[on]))
     yield pa.record_batch(
         {
             "doc_id": block["doc_id"].take(row[on]),
@@ -133,17 +161,20 @@ def _compare(block: pa.RecordBatch, margin: int, least_words: int) -> Iterator[p
             "source_id": source_id[on],
             "source_start": (starts - diagonal[on] + shift[on]).astype(np.int32),
             "at_margin": open_left | open_right,
+            "low": low - diagonal[on],
+            "high": high - diagonal[on],
         }
     )
 
 
-def _fetched_words(column: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
-    """The ascending places of all words in these lists of chunks, and the words."""
+def _fetched_words(column: pa.ListArray) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """The ascending places of all words in these chunks, the words, and where each source ends."""
     row, chunks = list_items(column)
-    source_id, chunk, data = chunks.flatten()
+    source_id, chunk, data, source_end = chunks.flatten()
     words = Texts.of(data).words()
-    firsts = _run_numbers(row, source_id.to_numpy()) + chunk.to_numpy() * _CHUNK_WORDS
-    return ranges(firsts, words.counts), words.column()
+    source = _run_numbers(row, source_id.to_numpy())
+    firsts = source + chunk.to_numpy() * _CHUNK_WORDS
+    return ranges(firsts, words.counts), words.column(), source_end.to_numpy()[runs(source)[0]]
 
 
 def _run_numbers(*columns: np.ndarray) -> np.ndarray:
